@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse
-from halfstar.models.fitting import BiasFit
+from halfstar.models.fitting import BiasFit, bias_sql
 from halfstar.models.terms import PLAIN, TERMS, Chain, Shrinkage, bias_chain, nested, partly_shrunk
 
 # Scores closer than this are equal: the difference is only the order in which partitions were summed.
@@ -70,9 +70,12 @@ def _literal(value: float | str) -> str:
 def score_chains(
     fit: BiasFit, holdout: DataFrame, chains: Sequence[Chain], contest: str | None = None, **labels: Sequence
 ) -> DataFrame:
-    """``score_predictions`` for chains of biases, which are fitted as needed."""
-    predictions = [fit.prediction_sql(chain) for chain in chains]
-    return score_predictions(fit.attach(holdout, *chains), predictions, contest, **labels)
+    """``score_predictions`` for chains of biases, which are fitted as needed. A shared bias is evaluated once."""
+    distinct = dict.fromkeys(bias for chain in chains for bias in chain)
+    names = {bias: f"bias_{position}" for position, bias in enumerate(distinct)}
+    rows = fit.attach(holdout, *chains).selectExpr("rating", *[f"{bias_sql(b)} AS {name}" for b, name in names.items()])
+    predictions = [" + ".join([f"{fit.mean!r}D", *(names[bias] for bias in chain)]) for chain in chains]
+    return score_predictions(rows, predictions, contest, **labels)
 
 
 def nested_predictions(fit: BiasFit, rows: DataFrame, chain: Chain = PLAIN) -> DataFrame:

@@ -10,6 +10,9 @@ after aggregating, and the catalogue is joined to the item totals rather than to
 Formulas are SQL text because a sweep has hundreds, and each ``Column`` operator is a call into the JVM.
 """
 
+from __future__ import annotations
+
+import copy
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.errors import NoRatingsError
 from halfstar.functions.ratings import genre_key, utc_year
 from halfstar.models.bias_model import BiasModel
-from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, TERMS, USER, Bias, Chain, Term
+from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE, Bias, Chain, Term
 from halfstar.operators.lookup import HotKeys, flag_matches, lookup
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
 from halfstar.sources.scratch import materialize
@@ -64,8 +67,8 @@ class BiasFit:
         self.min_genre_count = min_genre_count
         self._has_genres = catalogue is not None
         self._store = store
-        self._rows = train.select("user_id", "item_id", "rating", utc_year().alias("year_rated"))
-        self._hot = HotKeys(self._rows)
+        rows = train.select("user_id", "item_id", "rating", utc_year().alias("year_rated"))
+        self._inputs = dict.fromkeys(TERMS, HotKeys(rows))
 
         self.items = store("item_totals", lambda: _item_totals(train, catalogue))
         self.n_train, total = self.items.selectExpr("sum(n)", "sum(total)").first()
@@ -116,6 +119,23 @@ class BiasFit:
             tables={bias.term: self.estimates(bias=bias) for bias in chain},
         )
 
+    def narrowed_to(self, holdout: DataFrame, store: Store = store_in_scratch) -> BiasFit:
+        """A copy that fits user-genre biases only for the keys in ``holdout``, and so is good for scoring that alone.
+
+        The user-genre table is by far the largest. The extra join pays off when it is refitted many times.
+        """
+        hot, keys = self._inputs[USER_GENRE], USER_GENRE.keys
+        wanted = store("holdout_keys", lambda: self.attach(holdout).select(*keys).distinct())
+        with_genres = lookup(hot.rows, self.items.select("item_id", "genres"), ITEM.keys, hot)
+        flagged = flag_matches(with_genres, wanted, keys, "wanted", hot)
+        rows = store("holdout_key_ratings", lambda: flagged.where("wanted").select(hot.rows.columns))
+
+        narrowed = copy.copy(self)
+        narrowed._store = store
+        narrowed._inputs = self._inputs | {USER_GENRE: HotKeys(rows)}
+        narrowed._tables = {term: list(tables) for term, tables in self._tables.items()}
+        return narrowed
+
     def _tables_for(self, biases: Iterable[Bias]) -> dict[Term, DataFrame]:
         """Per term, just the columns that these biases need, after fitting them and all that they build on."""
         wanted = set(biases)
@@ -150,7 +170,7 @@ class BiasFit:
             if not self._has_genres:
                 return sums
             supported = supported_genres(self.items, self.min_genre_count)
-            return flag_matches(sums, supported, ["genres"], "supported", HotKeys(self.items.select("item_id", "genres")))
+            return flag_matches(sums, supported, ["genres"], "supported", HotKeys(self.items))
         if not self._has_genres:
             raise ValueError("the user-genre bias needs a catalogue")
         sums = self._sum_residuals(term, recipes, earlier[ITEM_YEAR].where("supported"), ITEM_YEAR.keys)
@@ -158,12 +178,13 @@ class BiasFit:
 
     def _sum_residuals(self, term: Term, recipes: Mapping[str, Chain], side: DataFrame, on: Sequence[str]) -> DataFrame:
         """Per key, the count and each recipe's sum of residuals under all its biases but the term's parent."""
-        new_keys = [key for key in term.keys if key not in self._rows.columns]
+        hot = self._inputs[term]
+        new_keys = [key for key in term.keys if key not in hot.rows.columns]
         expected = [
             f"{self.prediction_sql(tuple(bias for bias in against if bias.term != term.parent))} AS {column}"
             for column, against in recipes.items()
         ]
-        rows = lookup(self._rows, side.selectExpr(*on, *new_keys, *expected), on, self._hot)
+        rows = lookup(hot.rows, side.selectExpr(*on, *new_keys, *expected), on, hot)
         sums = [F.expr(f"sum(rating - {column}) AS {column}") for column in recipes]
         return rows.dropna(subset=term.keys).groupBy(*term.keys).agg(F.count("*").alias(count_column(term)), *sums)
 

@@ -17,16 +17,23 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import genre_key
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
-from halfstar.operators.lookup import HotKeys, flag_matches, lookup
+from halfstar.operators.lookup import HotKeys, lookup
 from halfstar.operators.ranking import best_first, number_rows, top_per_group
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 # One bit per item, with room left in a bigint to add 1 to a full mask.
 SHELF_SIZE = 62
 
+# Nearly every user has enough untouched genres among this many of the best ones.
+NEAR_GENRES = 100
+
 # A user's list of leading genres is generated in blocks of this length, which different tasks can take.
 GENRE_BLOCK = 1024
 
+# A genre as numbers: its place among genres, the position of its first item, and its number of items.
+GENRE = ["genre_rank", "start", "size"]
+
 
 def recommend(
     model: BiasModel, ratings: DataFrame, catalogue: DataFrame, k: int = 10, year: int | None = None
@@ -38,29 +45,25 @@ def recommend(
     if not 0 < k <= SHELF_SIZE:
         raise ValueError(f"k must be from 1 to {SHELF_SIZE}, not {k}")
     items, genres = _sort_catalogue(model, catalogue, year)
-    at_position = items.select("position", "item_id", "genres", "score")
+    at_position = items.select("position", "item_id", "score")
 
-    rated = ratings.select("user_id", "item_id")
-    hot = HotKeys(rated)
-    places = lookup(items, genres.select("genres", "start", "size"), ["genres"])
-    places = materialize(places.selectExpr("item_id", "start", "size", "position - start AS depth"))
-    rated = lookup(rated, places, ["item_id"], hot).dropna(subset="start")
-    shelves = _candidate_shelves(rated, model.tables[USER], genres, k, hot)
+    offers = _offered_shelves(model, ratings, items, genres, k)
+    hot = HotKeys(offers.selectExpr("user_id", "shelf AS position"))
+    shelves = offers.groupBy("user_id", "shelf", "length").agg(
+        F.bit_or("taken").alias("taken"), F.zeroifnull(F.max("taste")).alias("taste")
+    )
 
     first_free = F.expr("bit_count(taken & ~(taken + 1))")
     heads = shelves.withColumn("position", F.col("shelf") + first_free).where("position < shelf + length")
-    hot = HotKeys(heads)
     heads = lookup(heads, at_position, ["position"], hot)
-    heads = lookup(heads, model.tables[USER].selectExpr("user_id", "bias AS b_user"), USER.keys, hot)
-    heads = lookup(heads, model.tables[USER_GENRE].selectExpr(*USER_GENRE.keys, "bias AS taste"), USER_GENRE.keys, hot)
-    heads = heads.withColumn("level", F.expr("b_user + coalesce(taste, 0)") + model.mean)
+    heads = lookup(heads, model.tables[USER].select("user_id", "bias"), USER.keys, hot).dropna(subset="bias")
+    heads = heads.withColumn("level", F.col("bias") + F.col("taste") + model.mean)
     best_shelves = materialize(_top_items(heads, k).select("user_id", "rank", "shelf", "length", "taken", "level"))
 
     last_slot = F.expr(f"least(length, {k} + 1 - rank + bit_count(taken)) - 1").cast("int")
     slots = best_shelves.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
     free = slots.where("getbit(taken, slot) = 0").selectExpr("user_id", "level", "shelf + slot AS position")
-    finalists = lookup(free, at_position.drop("genres"), ["position"])
-    return _top_items(finalists, k).select("user_id", "rank", "item_id", "pred")
+    return _top_items(lookup(free, at_position, ["position"]), k).select("user_id", "rank", "item_id", "pred")
 
 
 def _top_items(candidates: DataFrame, k: int) -> DataFrame:
@@ -90,40 +93,47 @@ def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) ->
     return items, number_rows(genres, order, "genre_rank")
 
 
-def _candidate_shelves(rated: DataFrame, users: DataFrame, genres: DataFrame, k: int, hot: HotKeys) -> DataFrame:
-    """Step 1: ``user_id, shelf`` (its first position), ``length`` and ``taken``, the mask of rated items."""
-    genre_keys = ["user_id", "start", "size"]
+def _offered_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """Step 1: ``user_id``, ``shelf`` (its first position), ``length``, the mask ``taken`` and the user's ``taste``.
+
+    A shelf may come in several rows, each with part of the mask.
+    """
+    genres = genres.select("genres", *GENRE)
+    places = lookup(items, genres, ["genres"]).selectExpr("item_id", *GENRE, "position - start AS depth")
+    hot = HotKeys(ratings.select("user_id", "item_id"))
+    rated = lookup(hot.rows, materialize(places), ["item_id"], hot).dropna()
     marks = rated.selectExpr("*", f"depth div {SHELF_SIZE} AS tier", f"shiftleft(1L, depth % {SHELF_SIZE}) AS taken")
-    touched = materialize(marks.groupBy(*genre_keys).agg(F.expr("bit_or(if(tier = 0, taken, 0)) AS taken")))
-    leading = _leading_genres(touched, users, genres, k).withColumn("taken", F.lit(0))
+
+    tastes = lookup(model.tables[USER_GENRE], genres, ["genres"]).dropna()
+    touched = materialize(
+        marks.selectExpr("user_id", *GENRE, "if(tier = 0, taken, 0) AS taken", "NULL AS taste")
+        .unionByName(tastes.selectExpr("user_id", *GENRE, "0 AS taken", "bias AS taste"))
+        .groupBy("user_id", *GENRE)
+        .agg(F.bit_or("taken").alias("taken"), F.zeroifnull(F.max("taste")).alias("taste"))
+    )
+    leading = _leading_genres(touched, model.tables[USER], genres, k).selectExpr("*", "0 AS taken", "NULL AS taste")
     first = touched.unionByName(leading).withColumn("tier", F.lit(0))
 
     # Past a crowded first shelf, the search ends at the first untouched shelf, which must follow a touched one.
-    crowded = materialize(touched.where(F.bit_count("taken") > SHELF_SIZE - k))
-    deep = flag_matches(marks, crowded, ["user_id", "start"], "crowded", hot).where("crowded")
-    deep = deep.selectExpr(*genre_keys, "stack(2, tier, taken, tier + 1, 0L) AS (tier, taken)")
-
-    return (
-        first.unionByName(deep)
-        .groupBy(*genre_keys, "tier")
-        .agg(F.bit_or("taken").alias("taken"))
-        .selectExpr(
-            "user_id",
-            f"start + tier * {SHELF_SIZE} AS shelf",
-            f"least(size - tier * {SHELF_SIZE}, {SHELF_SIZE}) AS length",
-            "taken",
-        )
-    )
+    crowded = materialize(touched.where(F.bit_count("taken") > SHELF_SIZE - k).select("user_id", "genre_rank", "taste"))
+    deep = lookup(marks, crowded, ["user_id", "genre_rank"], hot).dropna(subset="taste")
+    deep = deep.selectExpr("user_id", *GENRE, "taste", "stack(2, tier, taken, tier + 1, 0L) AS (tier, taken)")
+
+    shelf, length = f"start + tier * {SHELF_SIZE} AS shelf", f"least(size - tier * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
+    return first.unionByName(deep).selectExpr("user_id", shelf, length, "taken", "taste")
 
 
 def _leading_genres(touched: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the best genres to include ``k`` in which they have rated nothing."""
-    demands = touched.selectExpr("user_id", "1 AS wanted").unionByName(users.selectExpr("user_id", f"{k} AS wanted"))
+    """For each user, enough of the best genres to include ``k`` that they have not touched."""
+    near = f"count_if(genre_rank <= {NEAR_GENRES})"
     blocks = (
-        demands.groupBy("user_id")
-        .agg(F.sum("wanted").alias("wanted"))
+        touched.select("user_id", "genre_rank")
+        .unionByName(users.select("user_id"), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.expr(f"{k} + if({k} + {near} <= {NEAR_GENRES}, {near}, count(genre_rank)) AS wanted"))
         .selectExpr("*", f"explode(sequence(1L, wanted, {GENRE_BLOCK})) AS block")
-        .repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "block")
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "block")
     )
-    ranks = blocks.selectExpr("user_id", f"explode(sequence(block, least(wanted, block + {GENRE_BLOCK - 1}))) genre_rank")
-    return lookup(ranks, genres.select("genre_rank", "start", "size"), ["genre_rank"]).dropna().drop("genre_rank")
+    block_end = f"least(wanted, block + {GENRE_BLOCK - 1})"
+    ranks = blocks.selectExpr("user_id", f"explode(sequence(block, {block_end})) AS genre_rank")
+    return lookup(ranks, genres.select(GENRE), ["genre_rank"]).dropna()

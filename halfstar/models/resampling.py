@@ -13,31 +13,25 @@ from halfstar.models.evaluation import overall_error
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import Shrinkage, bias_chain
 from halfstar.operators.lookup import HotKeys, lookup
-from halfstar.operators.splits import SplitSettings, draw_apart, draw_bucket, repair_holdout
+from halfstar.operators.splits import Draw, prepare_draws, repair_holdout, stratified_draw
 from halfstar.session import local_table, run_concurrently
 from halfstar.sources.scratch import materialize
 
 BACKTEST_SCHEMA = "year_rated int, n_train bigint, n_test bigint, n_cold bigint, rmse_mean double, rmse_model double"
 
 
-def repeated_holdout(
-    ratings: DataFrame,
-    seeds: Sequence[int],
-    train_percent: int = SplitSettings.train_percent,
-    shrinkage: Shrinkage = Shrinkage(),
-) -> DataFrame:
-    """Draw, repair, fit and score once per seed: ``seed, n_train, n_test, rmse``."""
-    buckets = {seed: f"_draw_{position}" for position, seed in enumerate(seeds)}
-    rows = materialize(ratings.withColumns({bucket: draw_bucket(seed) for seed, bucket in buckets.items()}))
+def repeated_holdout(ratings: DataFrame, draws: Sequence[Draw], shrinkage: Shrinkage = Shrinkage()) -> DataFrame:
+    """Train on each draw and score on its repaired remainder: ``seed, n_train, n_test, rmse``."""
+    prepared = prepare_draws(ratings, draws)
 
-    def score(seed: int) -> DataFrame:
-        drawn = draw_apart(rows.select(*ratings.columns, buckets[seed]), train_percent, seed, buckets[seed])
-        train, test = repair_holdout(*drawn)
+    def score(draw: Draw) -> DataFrame:
+        drawn = stratified_draw(prepared.select(*ratings.columns, draw.bucket_column), draw)
+        train, test = repair_holdout(drawn.select(*ratings.columns, "selected"), held_out=~F.col("selected"))
         fit = BiasFit(train)
         error = overall_error(fit.predict(test, bias_chain(shrinkage)[:2]))
-        return error.selectExpr(f"{seed} AS seed", f"{fit.n_train}L AS n_train", "n AS n_test", "rmse")
+        return error.selectExpr(f"{draw.seed} AS seed", f"{fit.n_train}L AS n_train", "n AS n_test", "rmse")
 
-    return reduce(DataFrame.unionByName, run_concurrently(ratings.sparkSession, score, seeds))
+    return reduce(DataFrame.unionByName, run_concurrently(ratings.sparkSession, score, draws))
 
 
 def backtest(ratings: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> DataFrame:

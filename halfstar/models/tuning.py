@@ -28,7 +28,7 @@ from halfstar.models.terms import (
 from halfstar.operators.grouping import aggregate_by_each
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import label_splits
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import ScratchFolder, materialize
 
 # The shrinkages tried for each term.
 GRIDS = {ITEM: range(0, 11), USER: range(0, 11), ITEM_YEAR: range(0, 101, 10), USER_GENRE: range(0, 11)}
@@ -92,6 +92,8 @@ def tune_by_descent(
     fit: BiasFit, test: DataFrame, start: Shrinkage = Shrinkage(), grids: Grids = GRIDS, min_gain: float = 1e-9
 ) -> StableShrinkage:
     """Retune one shrinkage at a time, refitting what depends on it, until a whole pass gains at most ``min_gain``."""
+    scratch = ScratchFolder(test.sparkSession)
+    fit = fit.narrowed_to(test, lambda _, build: scratch.store(build()))
     errors: dict[Shrinkage, float] = {}
 
     def measure(settings: Sequence[Shrinkage]) -> None:
@@ -113,6 +115,7 @@ def tune_by_descent(
             if errors[current] - errors[best] > min_gain:
                 current = best
         if current == before:
+            scratch.discard()
             return StableShrinkage(current, errors[current], passes)
 
 

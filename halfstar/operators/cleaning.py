@@ -45,10 +45,12 @@ def fill_with_zero(rows: DataFrame) -> DataFrame:
 def without_rows_of(rows: DataFrame, other: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows, repeats kept, that equal no row of ``other`` in the given columns, by default all shared ones.
 
-    Null equals null and NaN equals NaN. Each side is reduced to distinct rows before they meet, so a heap of copies
-    burdens no task, and only the overlap, which is usually small, is joined back.
+    Null equals null and NaN equals NaN. The overlap is found by grouping both sides together, so a heap of copies
+    shrinks before the shuffle, and only that overlap, which is usually small, is joined back.
     """
-    whole_row = F.struct(*(columns or [name for name in rows.columns if name in other.columns])).alias("_row")
-    overlap = other.select(whole_row).distinct().join(rows.select(whole_row).distinct(), "_row", "left_semi")
+    columns = list(columns or [name for name in rows.columns if name in other.columns])
+    sides = rows.select(*columns, F.lit(1).alias("_side")).unionByName(other.select(*columns, F.lit(2).alias("_side")))
+    whole_row = F.struct(*columns).alias("_row")
+    overlap = sides.groupBy(columns).agg(F.bit_or("_side").alias("_sides")).where("_sides = 3").select(whole_row)
     flagged = flag_matches(rows.select("*", whole_row), materialize(overlap), ["_row"], "_shared")
     return flagged.where("NOT _shared").select(rows.columns)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
-from halfstar.session import local_table
+from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -22,12 +22,6 @@ HOT_FILL = 0.5
 PIECE_FILL = 0.125
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``. For stored tables the size is measured."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 class HotKeys:
     """Finds the keys that dominate a table, on first need, and remembers them.
 
@@ -48,7 +42,7 @@ class HotKeys:
         """The number of pieces for each hot key's hash. At most ``partitions / HOT_FILL`` keys can be hot."""
         known = tuple(key for key in keys if key in self.rows.columns)
         if known not in self._pieces:
-            partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            partitions = shuffle_partitions(self.rows.sparkSession)
             hashes = self.rows.select(self.key_hash(known).alias("key_hash"))
             counts = hashes.sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
             fill = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
@@ -56,39 +50,42 @@ class HotKeys:
             self._pieces[known] = {key_hash: math.ceil(fill / PIECE_FILL) for key_hash, fill in hot.collect()}
         return self._pieces[known]
 
-    def scatter(self) -> Column:
-        """A number that differs between the rows of one key, and stays the same when a lost task is run again.
-
-        The partition number separates even exact copies of a row, which a hash of the values cannot.
-        """
-        numbers = [field.name for field in self.rows.schema if isinstance(field.dataType, NumericType)]
-        return F.xxhash64(F.spark_partition_id(), *numbers)
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 
     Every row is kept once. The added columns are null where the key is null or not in the table.
     """
-    keys = list(keys)
+    spark, keys = rows.sparkSession, list(keys)
     columns = rows.columns + [name for name in table.columns if name not in keys]
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, "left").select(columns)
-
-    hot = hot or HotKeys(rows)
-    if not hot.pieces(keys):
-        return rows.join(table, keys, "left").select(columns)
-
+    size, limit = size_in_bytes(table), broadcast_limit(spark)
+    if size <= limit:
+        table = F.broadcast(table)
+    else:
+        hot = hot or HotKeys(rows)
+        if hot.pieces(keys):
+            rows, table = _salted(rows, table, keys, hot)
+            keys.append("_salt")
+        # If each task's part of the table is known to be small, a hash join spares the rows their sort.
+        if size <= limit * shuffle_partitions(spark):
+            table = table.hint("shuffle_hash")
+    return rows.join(table, keys, "left").selectExpr(*[f"`{name}`" for name in columns])
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows into pieces numbered ``_salt``, and repeat its row of the table for every piece."""
     hot_keys = F.broadcast(local_table(rows.sparkSession, hot.pieces(keys).items(), "_hot_hash bigint, _pieces bigint"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_keys, hot.key_hash(keys) == F.col("_hot_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.withColumn("_salt", salt).drop("_hot_hash", "_pieces")
 
-    scattered = salted(rows, F.pmod(hot.scatter(), pieces))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(repeated, [*keys, "_salt"], "left").select(columns)
+    # Unlike a random number, this is the same when a lost task runs again. The partition number is in it to part
+    # exact copies of a row, which their values cannot.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    scatter = F.xxhash64(F.spark_partition_id(), *integers)
+    return with_salt(rows, F.pmod(scatter, pieces)), with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def flag_matches(

@@ -12,16 +12,21 @@ from halfstar.sources.scratch import materialize
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 ROW_BITS = 33
 
+SINGLE_TASK_ROWS = 100_000
 QUANTILE_BUCKETS = 4096
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, known_size: int | None = None) -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie get consecutive numbers.
 
     A window without partitions would run in a single task. Here the rows are range-sorted and numbered within each
     partition, and only the partitions' sizes are collected to turn those numbers into global ones. Sorting on the
-    source partition last lets even a huge run of ties span several ranges.
+    source partition last lets even a huge run of ties span several ranges. A small ``known_size`` skips all that.
     """
+    if known_size is not None and known_size <= SINGLE_TASK_ROWS:
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        return materialize(in_order.withColumn(name, F.monotonically_increasing_id() + 1))
+
     in_order = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
     stored = materialize(in_order.select(*rows.columns, F.monotonically_increasing_id().alias(name)))
     partition = F.shiftright(name, ROW_BITS).cast("int")

@@ -1,12 +1,13 @@
 """Reproducible train, test and validation splits of valid ratings.
 
-A draw takes an exact quota from each rating quartile, lowest first by the MD5 of the seed and the row. So it does
-not depend on the order or layout of the input, and any SQL engine can repeat it. A repair then moves holdout rows
-to the training side if their user or item would otherwise be unknown to the model.
+A draw takes an exact quota from each rating quartile, lowest first by a hash of the seed and the row, so it does
+not depend on the order or layout of the input. A repair then moves holdout rows to the training side if their user
+or item would otherwise be unknown to the model.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +17,56 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 from halfstar.operators.lookup import HotKeys, flag_matches
 from halfstar.operators.ranking import exact_quantiles, number_rows
+from halfstar.session import spread
 from halfstar.sources.scratch import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ID_COLUMNS = ("user_id", "item_id")
 
-# Hex digits of the draw order that form a bucket; three give 4,096 buckets per stratum.
-BUCKET_DIGITS = 3
+# The leading bits of a row's hash that form its bucket: three hex digits, or 4,096 buckets per stratum.
+BUCKET_BITS = 12
+
+
+@dataclass(frozen=True)
+class Draw:
+    """A sample of ``percent`` of each stratum, rounded up.
+
+    A ``portable`` draw orders rows by the hex MD5 of ``seed:user_id:item_id:ts:floor(2 * rating)``, which any SQL
+    engine can repeat. Otherwise it uses Spark's own hash, which is just as repeatable in Spark and much cheaper.
+    """
+
+    percent: int
+    seed: int
+    portable: bool = True
+
+    def __post_init__(self):
+        if not 0 < self.percent <= 100:
+            raise ValueError(f"percent must be from 1 to 100, not {self.percent}")
+
+    @property
+    def bucket_column(self) -> str:
+        return f"_bucket_{self.seed}_{self.portable}".replace("-", "minus")
+
+    def row_hash(self) -> Column:
+        if self.portable:
+            return F.md5(F.concat_ws(":", F.lit(self.seed), "user_id", "item_id", "ts", F.floor(F.col("rating") * 2)))
+        return F.xxhash64(F.lit(self.seed), *RATING_COLUMNS)
+
+    def bucket(self, ratings: DataFrame) -> Column:
+        """A number that ascends with ``row_hash``. It is read from ``ratings`` if ``prepare_draws`` put it there."""
+        if self.bucket_column in ratings.columns:
+            return F.col(self.bucket_column)
+        if self.portable:
+            return F.conv(F.substring(self.row_hash(), 1, BUCKET_BITS // 4), 16, 10).cast("int")
+        return F.shiftright(self.row_hash(), 64 - BUCKET_BITS).cast("int")
 
 
 @dataclass(frozen=True)
 class SplitSettings:
     """First draw the validation rows from everything, then the training rows from the rest: about 63/27/10."""
 
-    validation_percent: int = 10
-    validation_seed: int = 1
-    train_percent: int = 70
-    train_seed: int = 28
+    validation: Draw = Draw(percent=10, seed=1)
+    train: Draw = Draw(percent=70, seed=28)
 
 
 def quartile_breaks(ratings: DataFrame) -> list[float]:
@@ -65,116 +99,94 @@ def describe_strata(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def draw_order(seed: int) -> Column:
-    """The hex MD5 of ``seed:user_id:item_id:ts:half_stars``."""
-    return F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id", "ts", F.floor(F.col("rating") * 2)))
-
-
-def draw_bucket(seed: int) -> Column:
-    """The leading digits of ``draw_order``."""
-    return F.substring(draw_order(seed), 1, BUCKET_DIGITS)
+def prepare_draws(ratings: DataFrame, draws: Sequence[Draw]) -> DataFrame:
+    """Store the ratings with each draw's bucket, so that rows are hashed once and not in each of the later scans."""
+    return materialize(spread(ratings).withColumns({draw.bucket_column: draw.bucket(ratings) for draw in draws}))
 
 
-def stratified_draw(ratings: DataFrame, percent: int, seed: int, stored_bucket: str | None = None) -> DataFrame:
-    """Add ``stratum`` and ``selected``, which is true for exactly ``percent`` of each stratum, rounded up.
+def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``stratum`` and ``selected``, which is true for exactly the draw's quota of each stratum.
 
     The table is never sorted. Counting rows per hash bucket shows in which bucket each stratum's quota runs out;
     earlier buckets are selected whole and later ones not at all, so only one bucket in 4,096 has to be ranked.
-    ``stored_bucket`` names a column that already holds ``draw_bucket(seed)``, which saves hashing on every scan.
     """
-    if not 0 < percent <= 100:
-        raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    bucket = F.col(stored_bucket) if stored_bucket else draw_bucket(seed)
+    bucket = draw.bucket(ratings)
     rows = ratings.withColumn("stratum", stratum_of(quartile_breaks(ratings)))
     bucket_sizes = sorted(map(tuple, rows.groupBy("stratum", bucket).count().collect()))
     if not bucket_sizes:
         return rows.withColumn("selected", F.lit(False))
 
-    last_buckets, last_positions = _find_cutoffs(bucket_sizes, percent)
+    last_buckets, last_positions, n_contested = _find_cutoffs(bucket_sizes, draw.percent)
     last_bucket = _by_stratum(last_buckets)
     clear = rows.where(bucket != last_bucket).withColumn("selected", bucket < last_bucket)
-    contested = number_rows(rows.where(bucket == last_bucket), ["stratum", draw_order(seed), "rating"], "_position")
+    order = ["stratum", draw.row_hash(), "rating", "user_id", "item_id", "ts"]
+    contested = number_rows(rows.where(bucket == last_bucket), order, "_position", n_contested)
     decided = contested.withColumn("selected", F.col("_position") <= _by_stratum(last_positions)).drop("_position")
     return clear.unionByName(decided)
 
 
-def _find_cutoffs(bucket_sizes: list[tuple[int, str, int]], percent: int) -> tuple[dict[int, str], dict[int, int]]:
-    """Per stratum, the bucket in which the quota runs out, and its last selected position among all such buckets."""
-    last_buckets, last_positions, contested_before = {}, {}, 0
+def _find_cutoffs(bucket_sizes: list[tuple[int, int, int]], percent: int) -> tuple[dict[int, int], dict[int, int], int]:
+    """Per stratum, the contested bucket and its last selected position among all contested rows; and their number."""
+    last_buckets, last_positions, n_contested = {}, {}, 0
     for stratum, group in groupby(bucket_sizes, key=lambda row: row[0]):
         sizes = [(bucket, size) for _, bucket, size in group]
         missing = quota(sum(size for _, size in sizes), percent)
         for bucket, size in sizes:
             if size >= missing:
-                last_buckets[stratum], last_positions[stratum] = bucket, contested_before + missing
-                contested_before += size
+                last_buckets[stratum], last_positions[stratum] = bucket, n_contested + missing
+                n_contested += size
                 break
             missing -= size
-    return last_buckets, last_positions
+    return last_buckets, last_positions, n_contested
 
 
-def _by_stratum(values: dict[int, str] | dict[int, int]) -> Column:
-    return F.array(*[F.lit(values.get(stratum)) for stratum in range(max(values) + 1)])[F.col("stratum")]
+def _by_stratum(values: dict[int, int]) -> Column:
+    return F.expr(f"CASE stratum {' '.join(f'WHEN {stratum} THEN {value}' for stratum, value in values.items())} END")
 
 
-def _ids(ratings: DataFrame, trained: Column) -> DataFrame:
-    """Two rows per rating: ``(kind, id, trained)``, where ``kind`` is the position in ``ID_COLUMNS``."""
-    return ratings.select(F.posexplode(F.array(*ID_COLUMNS)).alias("kind", "id"), trained.alias("trained"))
+def _id_counts(ratings: DataFrame, held_out: Column) -> DataFrame:
+    """Per user and item: ``kind`` (its position in ``ID_COLUMNS``), ``id``, its rows ``n``, and ``unseen``."""
+    ids = ratings.select(held_out.alias("held_out"), F.posexplode(F.array(*ID_COLUMNS)).alias("kind", "id"))
+    return ids.groupBy("kind", "id").agg(F.count("*").alias("n"), F.bool_and("held_out").alias("unseen"))
 
 
-def flag_unseen(train: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Add ``unseen`` to the holdout: whether a row's user or item has no training row.
+def flag_unseen(ratings: DataFrame, held_out: Column) -> DataFrame:
+    """The held-out rows, with ``unseen``: whether a row's user or item has no row on the other side.
 
-    Only the unseen ids are joined back. They are far fewer than the known ones, and training rows are not moved.
+    Only the unseen ids are joined back. They are far fewer than the known ones, and the other side is not moved.
     """
-    ids = _ids(train, F.lit(True)).unionByName(_ids(holdout, F.lit(False)))
-    unseen = materialize(ids.groupBy("kind", "id").agg(F.max("trained").alias("trained")).where("NOT trained"))
-    flagged, hot = holdout, HotKeys(holdout)
+    unseen = materialize(_id_counts(ratings, held_out).where("unseen").select("kind", "id"))
+    flagged = ratings.where(held_out)
+    hot = HotKeys(flagged)
     for kind, key in enumerate(ID_COLUMNS):
         keys = unseen.where(F.col("kind") == kind).withColumnRenamed("id", key)
         flagged = flag_matches(flagged, keys, [key], f"_unseen_{key}", hot)
-    return flagged.select(*holdout.columns, F.greatest(*[f"_unseen_{key}" for key in ID_COLUMNS]).alias("unseen"))
+    return flagged.select(*ratings.columns, F.greatest(*[f"_unseen_{key}" for key in ID_COLUMNS]).alias("unseen"))
 
 
-def repair_holdout(train: DataFrame, holdout: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move holdout rows with an unseen user or item to training, in one pass. Returns ``(train, holdout)``."""
-    flagged = materialize(flag_unseen(train, holdout))
-    return train.unionByName(flagged.where("unseen").drop("unseen")), flagged.where("NOT unseen").drop("unseen")
-
-
-def draw_apart(
-    ratings: DataFrame, percent: int, seed: int, stored_bucket: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of a stratified draw, and all the others."""
-    drawn = stratified_draw(ratings, percent, seed, stored_bucket)
-    columns = [name for name in ratings.columns if name != stored_bucket]
-    return drawn.where("selected").select(columns), drawn.where("NOT selected").select(columns)
+def repair_holdout(ratings: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    """Part ratings into ``(train, holdout)``, moving held-out rows with an unseen user or item to training."""
+    flagged = materialize(flag_unseen(ratings, held_out))
+    moved, holdout = flagged.where("unseen").drop("unseen"), flagged.where("NOT unseen").drop("unseen")
+    return ratings.where(~held_out).unionByName(moved), holdout
 
 
 def three_way_split(ratings: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``split``: ``train``, ``test`` or ``validation``. Every holdout user and item occurs in ``train``."""
-    buckets = {"_first_draw": draw_bucket(settings.validation_seed), "_second_draw": draw_bucket(settings.train_seed)}
-    rows = materialize(ratings.withColumns(buckets))
-
-    validation, rest = draw_apart(rows, settings.validation_percent, settings.validation_seed, "_first_draw")
-    rest, validation = repair_holdout(rest, validation)
-    train, test = repair_holdout(*draw_apart(rest, settings.train_percent, settings.train_seed, "_second_draw"))
-    return label_splits(train=train, test=test, validation=validation.drop("_second_draw"))
+    rows, selected = prepare_draws(ratings, [settings.validation, settings.train]), F.col("selected")
+    rest, validation = repair_holdout(stratified_draw(rows, settings.validation), held_out=selected)
+    train, test = repair_holdout(stratified_draw(rest, settings.train), held_out=~selected)
+    return label_splits(train=train, test=test, validation=validation).select(*ratings.columns, "split")
 
 
 def label_splits(**parts: DataFrame) -> DataFrame:
     """Stack tables, repeats kept, with each one's name in a column ``split``."""
-    first, *others = (part.withColumn("split", F.lit(name)) for name, part in parts.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, [part.withColumn("split", F.lit(name)) for name, part in parts.items()])
 
 
 def check_splits(splits: DataFrame, expected_rows: int) -> None:
     """Raise ``DataCheckError`` if rows were lost or added, or if a holdout user or item is missing from ``train``."""
-    ids = _ids(splits, F.col("split") == "train").groupBy("kind", "id")
-    per_id = ids.agg(F.max("trained").alias("trained"), F.count("*").alias("n"))
-    mentions, unseen = per_id.agg(F.sum("n"), F.count_if(~F.col("trained"))).first()
+    mentions, unseen = _id_counts(splits, F.col("split") != "train").selectExpr("sum(n)", "count_if(unseen)").first()
     rows = (mentions or 0) // len(ID_COLUMNS)
     if rows != expected_rows:
         raise DataCheckError(f"the splits hold {rows} rows, but their input has {expected_rows}")
@@ -198,8 +210,8 @@ def stable_split(ratings: DataFrame, settings: SplitSettings = SplitSettings())
 
     The shares are only approximate and nothing is repaired, but it takes one scan and no shuffle.
     """
-    lot = F.pmod(F.xxhash64(F.lit(settings.validation_seed), *RATING_COLUMNS), 100 * 100)
-    validation_lots = settings.validation_percent * 100
-    train_lots = (100 - settings.validation_percent) * settings.train_percent
+    lot = F.pmod(F.xxhash64(F.lit(settings.validation.seed), *RATING_COLUMNS), 100 * 100)
+    validation_lots = settings.validation.percent * 100
+    train_lots = (100 - settings.validation.percent) * settings.train.percent
     split = F.when(lot < validation_lots, "validation").when(lot < validation_lots + train_lots, "train")
     return ratings.withColumn("split", split.otherwise("test"))

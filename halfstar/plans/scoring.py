@@ -1,4 +1,4 @@
-"""Jobs that apply a model. None of them sees the training rows."""
+"""Jobs that apply a model without fitting anything."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import is_valid
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.evaluation import overall_error
+from halfstar.models.recommend import recommend
 from halfstar.models.storage import load_model
 from halfstar.sources.folders import Location
 from halfstar.sources.tables import StoredTable
@@ -17,6 +18,14 @@ def score_requests(model_path: Location, requests: DataFrame, catalogue: DataFra
     return StoredTable(spark, output).replace(load_model(spark, model_path).predict(requests, catalogue))
 
 
+def recommend_and_save(
+    model_path: Location, ratings: DataFrame, catalogue: DataFrame, output: Location, k: int = 10
+) -> DataFrame:
+    """Write each user's ``k`` best items under a saved model, leaving out those among their ``ratings``."""
+    spark = ratings.sparkSession
+    return StoredTable(spark, output).replace(recommend(load_model(spark, model_path), ratings, catalogue, k))
+
+
 def validate_model(model: BiasModel, holdout: DataFrame, catalogue: DataFrame, output: Location) -> DataFrame:
     """Write the holdout's valid rows with their predictions. Returns ``n, n_skipped`` (rows not valid) and ``rmse``."""
     scored = StoredTable(holdout.sparkSession, output).replace(model.predict(holdout.where(is_valid()), catalogue))

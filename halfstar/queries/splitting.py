@@ -1,6 +1,9 @@
 """Splitting the rating log, and judging splits."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.models.diagnostics import term_coverage
@@ -9,6 +12,7 @@ from halfstar.operators.splits import (
     SplitSettings,
     describe_strata,
     flag_unseen,
+    label_splits,
     split_balance,
     stable_split,
     stratified_draw,
@@ -19,12 +23,12 @@ from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import new_folder
 
 SPLITS = SplitSettings()
-REPEAT_SEEDS = range(SPLITS.train_seed, SPLITS.train_seed + 5)
+REPEAT_SEEDS = range(SPLITS.train.seed, SPLITS.train.seed + 5)
 
 
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact quartile strata of the ratings, and how many rows a 10% or a 70% draw takes from each."""
-    return describe_strata(Dataset(spark, data_dir).train, [SPLITS.validation_percent, SPLITS.train_percent])
+    return describe_strata(Dataset(spark, data_dir).train, [SPLITS.validation.percent, SPLITS.train.percent])
 
 
 RATING_STRATA_SQL = f"""{sql.WITH_TABLES},
@@ -38,17 +42,13 @@ RATING_STRATA_SQL = f"""{sql.WITH_TABLES},
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a seeded sample of exactly 10% of each rating quartile, rounded up."""
-    return stratified_draw(Dataset(spark, data_dir).train, SPLITS.validation_percent, SPLITS.validation_seed)
-
-
-SPLIT_STRATIFIED_SQL = f"""{sql.WITH_TABLES}
-    SELECT user_id, item_id, rating, ts, stratum, selected FROM ({sql.drawn("train", 10, 1)})"""
+    return stratified_draw(Dataset(spark, data_dir).train, replace(SPLITS.validation, portable=False))
 
 
 def split_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move test rows with a user or item unseen in training into training, and mark which rows ``moved``."""
     data = Dataset(spark, data_dir)
-    flagged = flag_unseen(data.train, data.test)
+    flagged = flag_unseen(label_splits(train=data.train, test=data.test), F.col("split") == "test")
     holdout = flagged.selectExpr(*RATING_COLUMNS, "if(unseen, 'train', 'test') AS split", "unseen AS moved")
     return data.train.selectExpr("*", "'train' AS split", "false AS moved").unionByName(holdout)
 
@@ -96,7 +96,7 @@ HOLDOUT_COVERAGE_SQL = sql.WITH_MODEL + sql.union_all(
 
 def repeated_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the 70/30 split under five seeds, to see how much the item-and-user model's score owes to the draw."""
-    return repeated_holdout(Dataset(spark, data_dir).train, REPEAT_SEEDS)
+    return repeated_holdout(Dataset(spark, data_dir).train, [replace(SPLITS.train, seed=seed) for seed in REPEAT_SEEDS])
 
 
 REPEATED_HOLDOUT_RMSE_SQL = sql.WITH_TABLES + sql.union_all(

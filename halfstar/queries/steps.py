@@ -11,7 +11,7 @@ from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, Bias, Shrinkage
 from halfstar.models.tuning import GRIDS
 from halfstar.operators.lookup import flag_matches, lookup
-from halfstar.operators.splits import SplitSettings, draw_apart, flag_unseen, label_splits
+from halfstar.operators.splits import SplitSettings, flag_unseen, label_splits, prepare_draws, stratified_draw
 from halfstar.operators.summaries import rank_by_count, rated_items, rating_stats, supported_genres
 from halfstar.queries import sql
 from halfstar.sources.dataset import Dataset
@@ -82,9 +82,9 @@ DEVELOPMENT_RATINGS_SQL = f"""{sql.WITH_TABLES}
 
 def undrawn_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ratings that the 10% validation draw leaves behind."""
-    settings = SplitSettings()
-    _, rest = draw_apart(Dataset(spark, data_dir).train, settings.validation_percent, settings.validation_seed)
-    return rest
+    draw = SplitSettings().validation
+    drawn = stratified_draw(prepare_draws(Dataset(spark, data_dir).train, [draw]), draw)
+    return drawn.where("NOT selected").select(*RATING_COLUMNS)
 
 
 UNDRAWN_RATINGS_SQL = f"""{sql.WITH_TABLES}
@@ -93,8 +93,8 @@ UNDRAWN_RATINGS_SQL = f"""{sql.WITH_TABLES}
 
 def warm_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the test ratings whose user and item both occur in training."""
-    data = Dataset(spark, data_dir)
-    return flag_unseen(data.train, data.test).where("NOT unseen").drop("unseen")
+    flagged = flag_unseen(development_ratings(spark, data_dir), F.col("split") == "test")
+    return flagged.where("NOT unseen").select(*RATING_COLUMNS)
 
 
 WARM_TEST_RATINGS_SQL = f"""{sql.WITH_TABLES}

@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark does not cut files into splits below 4 MiB, and below 1 MiB more tasks cost more than they save.
+SMALLEST_SPLIT_BYTES = 4 << 20
+SPREAD_FROM_BYTES = 1 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
@@ -28,6 +32,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimiser's size of a table, without running a job: measured for files, and on the high side after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files are too small to be split that finely. Large tables stay put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = SPREAD_FROM_BYTES < size_in_bytes(rows) < SMALLEST_SPLIT_BYTES * cores
+    return rows.repartition(cores) if worthwhile else rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Arrow hands them to the JVM without starting a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -91,9 +91,12 @@ class VersionedFolder(Folder):
         """What the last writer noted with its commit, such as a batch number; ``None`` if there is none."""
         return (self.manifest() or {}).get("label")
 
+    def begun_versions(self) -> list[str]:
+        """Every version that was ever begun, committed or not, oldest first."""
+        return self.find(self._VERSION_PATTERN)
+
     def next_version(self) -> str:
-        """A name after every version that was ever begun, committed or not."""
-        begun = self.find(self._VERSION_PATTERN)
+        begun = self.begun_versions()
         return f"v{int(begun[-1][1:]) + 1 if begun else 1:08d}"
 
     def commit(self, version: str, manifest: dict, label: Any = None) -> None:

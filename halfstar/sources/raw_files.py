@@ -4,13 +4,18 @@ Spark's CSV reader does not fit them. It treats a leading quote in a title as qu
 looser than the format allows. So lines are read as plain text and cut with column expressions.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, in_time_range, on_scale
 from halfstar.functions.text import parse_decimal, parse_integer, split_fixed, split_literal
 from halfstar.sources.folders import Location
 
+logger = logging.getLogger(__name__)
+
 SEPARATOR = "::"
 
 
@@ -51,19 +56,23 @@ def parse_catalogue_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"item_id": parse_integer(item_id), "title": title, "genres": genres})
 
 
-def read_ratings(spark: SparkSession, path: Location, line_counts: Observation | str = "rating_lines") -> DataFrame:
-    """One typed row per line with four fields. Unreadable fields are null, and ranges are not checked.
+class RatingFiles(NamedTuple):
+    """The typed ``rows`` of rating files, with the number of all lines and of those without four fields."""
 
-    The scan also counts ``n_lines`` and ``n_malformed``, the lines without four fields. Pass an ``Observation`` to
-    get them after an action; with a name they go to Spark's query listeners.
-    """
-    well_formed = ~F.col("reason").eqNullSafe("field_count")
-    return (
-        parse_rating_lines(read_lines(spark, path))
-        .observe(line_counts, F.count("*").alias("n_lines"), F.count_if(~well_formed).alias("n_malformed"))
-        .where(well_formed)
-        .select(*RATING_COLUMNS)
-    )
+    rows: DataFrame
+    n_lines: int
+    n_malformed: int
+
+
+def read_ratings(spark: SparkSession, path: Location) -> RatingFiles:
+    """One typed row per line with four fields. Unreadable fields are null, and ranges are not checked."""
+    lines = read_lines(spark, path)
+    malformed = F.size(split_literal(F.col("line"), SEPARATOR)) != len(RATING_COLUMNS)
+    n_lines, n_malformed = lines.agg(F.count("*"), F.count_if(malformed)).first()
+    if n_malformed:
+        logger.warning("skipping %d of %d lines in %s that do not have four fields", n_malformed, n_lines, path)
+    rows = parse_rating_lines(lines).where(~F.col("reason").eqNullSafe("field_count"))
+    return RatingFiles(rows.select(*RATING_COLUMNS), n_lines, n_malformed)
 
 
 def read_catalogue(spark: SparkSession, path: Location) -> DataFrame:

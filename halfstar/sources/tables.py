@@ -30,6 +30,11 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(*self._live_versions())
 
+    def superseded_versions(self) -> list[str]:
+        """The folders that no longer belong to the table. Removing them, once no job reads them, is up to its owner."""
+        live, _ = self._live_versions()
+        return [str(self.folder / version) for version in self.folder.begun_versions() if version < live[0]]
+
     def replace(
         self,
         rows: DataFrame,
