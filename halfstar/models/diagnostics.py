@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse
-from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, genre_key, utc_year
+from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, utc_year
 from halfstar.models.fitting import BiasFit, count_column
 from halfstar.models.terms import FINAL, ITEM, PLAIN, TERMS, USER, USER_GENRE, Chain, Term
 from halfstar.operators.grouping import aggregate_by_each
-from halfstar.operators.lookup import flag_matches, lookup
+from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import label_splits
-from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
-from halfstar.sources.scratch import materialize
+from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_items
 
 # A prediction this close below a half star is in that half star's band.
 BAND_TOLERANCE = 1e-9
@@ -91,10 +90,7 @@ def term_coverage(
     sizes = {name: F.count_if(F.col("split") == name) for name in tables}
 
     items = rows.groupBy("item_id").agg(sizes["_train"].alias("n")).join(catalogue, "item_id", "left")
-    items = materialize(items.select("item_id", "n", genre_key().alias("genres")))
-    items = flag_matches(items, supported_genres(items, min_genre_count), ["genres"], "supported")
-    supported_items = materialize(items.where("supported").select("item_id", "genres"))
-    keyed = lookup(rows, supported_items, ["item_id"]).withColumn("year_rated", utc_year())
+    keyed = lookup(rows, supported_items(items, min_genre_count), ["item_id"]).withColumn("year_rated", utc_year())
 
     counts = [size.alias(name) for name, size in sizes.items()]
     per_key = aggregate_by_each(keyed, {term.name: term.keys for term in TERMS}, "term", *counts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse
@@ -15,6 +15,9 @@ TIE_TOLERANCE = 1e-12
 # Standard errors that a gain must exceed to count as more than chance.
 SIGNIFICANCE_Z = 1.96
 
+# Spark stops generating code for very wide aggregates, so more predictions than this are stacked in several rows.
+MAX_AGGREGATES = 50
+
 TERM_NAMES = [term.name for term in TERMS]
 
 
@@ -47,22 +50,41 @@ def score_predictions(
         fields |= {"first": first + 1, "size": groups.count(group), "place": position - first}
         entries.append(f"struct({', '.join(f'{_literal(value)} AS {name}' for name, value in fields.items())})")
 
-    errors = ", ".join(f"sqrt(try_divide(sum(pow({sql} - rating, 2)), count(*)))" for sql in predictions)
     return (
-        rows.selectExpr("count(*) AS n", f"array({errors}) AS errors")
+        _error_array(rows, predictions)
         .selectExpr("*", f"inline(array({', '.join(entries)}))")
         .selectExpr("*", "slice(errors, first, size) AS rivals")
         .selectExpr("*", f"transform(rivals, error -> error <= array_min(rivals) + {TIE_TOLERANCE}) AS lowest")
         .selectExpr(
             *labels,
             "n",
-            "rivals[place] AS rmse",
-            "1 - try_divide(rivals[place], rivals[0]) AS gain",
+            "get(rivals, place) AS rmse",
+            "1 - try_divide(get(rivals, place), get(rivals, 0)) AS gain",
             "array_position(lowest, true) = place + 1 AS best",
         )
     )
 
 
+def _error_array(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
+    """One row: ``n`` and ``errors``, the RMSE of each prediction. Without rows, its entries are null or absent."""
+
+    def summary(columns: Sequence[str]) -> list[Column]:
+        errors = ", ".join(f"sqrt(try_divide(sum(pow({sql} - rating, 2)), count(*)))" for sql in columns)
+        return [F.count("*").alias("n"), F.expr(f"array({errors}) AS errors")]
+
+    if len(predictions) <= MAX_AGGREGATES:
+        return rows.agg(*summary(predictions))
+
+    starts = range(0, len(predictions), MAX_AGGREGATES)
+    padded = [*predictions, *["NULL"] * MAX_AGGREGATES]
+    lines = ", ".join(f"{start}, {', '.join(padded[start : start + MAX_AGGREGATES])}" for start in starts)
+    slots = [f"slot_{slot}" for slot in range(MAX_AGGREGATES)]
+    stacked = rows.selectExpr("rating", f"stack({len(starts)}, {lines}) AS (start, {', '.join(slots)})")
+    per_line = stacked.groupBy("start").agg(*summary(slots))
+    in_order = "sort_array(collect_list(struct(start, errors)))"
+    return per_line.selectExpr("coalesce(max(n), 0) AS n", f"flatten({in_order}.errors) AS errors")
+
+
 def _literal(value: float | str) -> str:
     return f"{value!r}D" if isinstance(value, float) else repr(value)
 

@@ -23,7 +23,7 @@ from halfstar.errors import NoRatingsError
 from halfstar.functions.ratings import genre_key, utc_year
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE, Bias, Chain, Term
-from halfstar.operators.lookup import HotKeys, flag_matches, lookup
+from halfstar.operators.lookup import HotKeys, flag_matches, keep_matches, lookup
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
 from halfstar.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ class BiasFit:
         self._has_genres = catalogue is not None
         self._store = store
         rows = train.select("user_id", "item_id", "rating", utc_year().alias("year_rated"))
-        self._inputs = dict.fromkeys(TERMS, HotKeys(rows))
+        # Per term, the rows that it is fitted on, with their hot keys.
+        self._scans = dict.fromkeys(TERMS, HotKeys(rows))
 
         self.items = store("item_totals", lambda: _item_totals(train, catalogue))
         self.n_train, total = self.items.selectExpr("sum(n)", "sum(total)").first()
@@ -119,20 +120,19 @@ class BiasFit:
             tables={bias.term: self.estimates(bias=bias) for bias in chain},
         )
 
-    def narrowed_to(self, holdout: DataFrame, store: Store = store_in_scratch) -> BiasFit:
+    def narrowed_to(self, holdout: DataFrame) -> BiasFit:
         """A copy that fits user-genre biases only for the keys in ``holdout``, and so is good for scoring that alone.
 
         The user-genre table is by far the largest. The extra join pays off when it is refitted many times.
         """
-        hot, keys = self._inputs[USER_GENRE], USER_GENRE.keys
-        wanted = store("holdout_keys", lambda: self.attach(holdout).select(*keys).distinct())
+        hot = self._scans[USER_GENRE]
+        wanted = materialize(self.attach(holdout).select(*USER_GENRE.keys).distinct())
         with_genres = lookup(hot.rows, self.items.select("item_id", "genres"), ITEM.keys, hot)
-        flagged = flag_matches(with_genres, wanted, keys, "wanted", hot)
-        rows = store("holdout_key_ratings", lambda: flagged.where("wanted").select(hot.rows.columns))
+        rows = keep_matches(with_genres, wanted, USER_GENRE.keys, hot).drop("genres")
 
         narrowed = copy.copy(self)
-        narrowed._store = store
-        narrowed._inputs = self._inputs | {USER_GENRE: HotKeys(rows)}
+        narrowed._store = store_in_scratch
+        narrowed._scans = self._scans | {USER_GENRE: HotKeys(materialize(rows))}
         narrowed._tables = {term: list(tables) for term, tables in self._tables.items()}
         return narrowed
 
@@ -178,7 +178,7 @@ class BiasFit:
 
     def _sum_residuals(self, term: Term, recipes: Mapping[str, Chain], side: DataFrame, on: Sequence[str]) -> DataFrame:
         """Per key, the count and each recipe's sum of residuals under all its biases but the term's parent."""
-        hot = self._inputs[term]
+        hot = self._scans[term]
         new_keys = [key for key in term.keys if key not in hot.rows.columns]
         expected = [
             f"{self.prediction_sql(tuple(bias for bias in against if bias.term != term.parent))} AS {column}"

@@ -51,7 +51,8 @@ class _Side:
         cells = rows.groupBy(*self.keys).agg(F.count("*").alias("n"), F.sum("target").alias("total"))
         n, total, owner = F.col("n"), F.col("total"), Window.partitionBy(self.owner)
         absorbed = F.when(F.col(self.cell) != NO_CELL, n / (n + self.cell_lam)).otherwise(0.0)
-        owner_bias = F.sum((1 - absorbed) * total).over(owner) / (F.sum((1 - absorbed) * n).over(owner) + self.owner_lam)
+        rest = 1 - absorbed
+        owner_bias = F.sum(rest * total).over(owner) / (F.sum(rest * n).over(owner) + self.owner_lam)
         solved = cells.withColumns({"owner_n": F.sum(n).over(owner), "owner_bias": owner_bias})
         return solved.withColumn("cell_bias", absorbed * (total / n - F.col("owner_bias")))
 
@@ -92,7 +93,8 @@ def solve_jointly(
     if min(penalties) <= 0:
         raise ValueError("penalties must be positive, or the regression has no unique solution")
     fit = BiasFit(train, catalogue, min_genre_count)
-    rows = train.select("user_id", "item_id", (F.col("rating") - fit.mean).alias("excess"), utc_year().alias("year_rated"))
+    excess = F.col("rating") - fit.mean
+    rows = train.select("user_id", "item_id", excess.alias("excess"), utc_year().alias("year_rated"))
     if catalogue is None:
         rows = rows.withColumns({"year_rated": F.lit(NO_CELL), "genre_id": F.lit(NO_CELL)})
     else:

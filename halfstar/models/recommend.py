@@ -119,7 +119,8 @@ def _offered_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, gen
     deep = lookup(marks, crowded, ["user_id", "genre_rank"], hot).dropna(subset="taste")
     deep = deep.selectExpr("user_id", *GENRE, "taste", "stack(2, tier, taken, tier + 1, 0L) AS (tier, taken)")
 
-    shelf, length = f"start + tier * {SHELF_SIZE} AS shelf", f"least(size - tier * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
+    shelf = f"start + tier * {SHELF_SIZE} AS shelf"
+    length = f"least(size - tier * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
     return first.unionByName(deep).selectExpr("user_id", shelf, length, "taken", "taste")
 
 

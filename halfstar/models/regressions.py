@@ -31,18 +31,21 @@ def _features(chain: Chain) -> dict[str, str]:
 def fit_term_weights(fit: BiasFit, holdout: DataFrame, chain: Chain = FINAL) -> dict[str, float]:
     """Least-squares weights for an intercept and each bias; among equal optima, the smallest.
 
-    Use rows that the biases were not fitted on. One scan sums the products of the features, and the pseudo-inverse
-    of that small matrix copes with biases that are constant or duplicate each other.
+    Use rows that the biases were not fitted on. One scan gives the features' means and covariances, and the
+    pseudo-inverse of that small matrix copes with biases that are constant or duplicate each other. Plain sums of
+    products would not do: over many rows their rounding errors make a constant look like a signal.
     """
     features = _features(chain)
     columns = [*features, "rating"]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    rows = fit.attach(holdout, chain).selectExpr("rating", *[f"{sql} AS `{name}`" for name, sql in features.items()])
-    sums = rows.selectExpr(*[f"coalesce(sum(`{columns[i]}` * `{columns[j]}`), 0)" for i, j in pairs]).first()
-    products = np.zeros((len(columns), len(columns)))
-    for (i, j), value in zip(pairs, sums, strict=True):
-        products[i, j] = products[j, i] = value
-    weights = np.linalg.pinv(products[:-1, :-1], RANK_TOLERANCE, hermitian=True) @ products[:-1, -1]
+    rows = fit.attach(holdout, chain).selectExpr("rating", *[f"{sql} AS {name}" for name, sql in features.items()])
+    means, covariances = rows.agg(
+        F.array(*[F.zeroifnull(F.avg(name)) for name in columns]),
+        F.array(*[F.zeroifnull(F.covar_pop(*pair)) for pair in combinations_with_replacement(columns, 2)]),
+    ).first()
+    upper = np.zeros((len(columns), len(columns)))
+    upper[np.triu_indices(len(columns))] = covariances
+    moments = upper + np.triu(upper, 1).T + np.outer(means, means)
+    weights = np.linalg.pinv(moments[:-1, :-1], RANK_TOLERANCE, hermitian=True) @ moments[:-1, -1]
     return dict(zip(features, weights.tolist(), strict=True))
 
 

@@ -1,18 +1,21 @@
-"""Saving and loading bias models.
+"""Saving and loading models.
 
-A saved model is one Parquet table per term and a JSON manifest with the mean, the genre threshold and each term's
+A saved bias model is one Parquet table per term and a JSON manifest with the mean, the genre threshold and each term's
 keys and shrinkage. Saving again makes a new version, so a job that is reading the old one is not disturbed.
 """
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.errors import MissingOutputError
 from halfstar.models.bias_model import BiasModel
+from halfstar.models.factors import FactorModel
 from halfstar.models.terms import KEY_TYPES, TERMS, Term
 from halfstar.session import run_concurrently
-from halfstar.sources.folders import Location, VersionedFolder
+from halfstar.sources.folders import Folder, Location, VersionedFolder
+from halfstar.sources.tables import StoredTable
 
 
 def save_model(spark: SparkSession, model: BiasModel, path: Location, label: Any = None) -> None:
@@ -53,6 +56,24 @@ def extend_model(spark: SparkSession, path: Location, term: Term, new_rows: Data
     return _read_parts(folder, term, part)
 
 
+def save_factors(spark: SparkSession, model: FactorModel, path: Location) -> None:
+    """Write ``biases``, ``user_vectors`` and ``item_vectors``, with one label that ties them together."""
+    folder, label = Folder(spark, path), {"fit": uuid.uuid4().hex, "rank": model.rank}
+    StoredTable(spark, folder / "user_vectors").replace(model.users, label=label)
+    StoredTable(spark, folder / "item_vectors").replace(model.items, label=label)
+    save_model(spark, model.base, folder / "biases", label)
+
+
+def load_factors(spark: SparkSession, path: Location) -> FactorModel:
+    """Read a factor model. Vectors from different fits mean nothing together, so a half-finished save is refused."""
+    folder = Folder(spark, path)
+    base, label = load_model(spark, folder / "biases"), VersionedFolder(spark, folder / "biases").label()
+    users, items = StoredTable(spark, folder / "user_vectors"), StoredTable(spark, folder / "item_vectors")
+    if not label or users.label() != label or items.label() != label:
+        raise MissingOutputError(f"the vectors at {folder} are not those that were saved with its biases")
+    return FactorModel(base, label["rank"], users.read(), items.read())
+
+
 def _column_types(term: Term) -> dict[str, str]:
     return {key: KEY_TYPES[key] for key in term.keys} | {"n": "bigint", "bias": "double"}
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import count, product
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from halfstar.models.terms import (
 from halfstar.operators.grouping import aggregate_by_each
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import label_splits
-from halfstar.sources.scratch import ScratchFolder, materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 
 # The shrinkages tried for each term.
 GRIDS = {ITEM: range(0, 11), USER: range(0, 11), ITEM_YEAR: range(0, 101, 10), USER_GENRE: range(0, 11)}
@@ -92,31 +92,29 @@ def tune_by_descent(
     fit: BiasFit, test: DataFrame, start: Shrinkage = Shrinkage(), grids: Grids = GRIDS, min_gain: float = 1e-9
 ) -> StableShrinkage:
     """Retune one shrinkage at a time, refitting what depends on it, until a whole pass gains at most ``min_gain``."""
-    scratch = ScratchFolder(test.sparkSession)
-    fit = fit.narrowed_to(test, lambda _, build: scratch.store(build()))
     errors: dict[Shrinkage, float] = {}
-
-    def measure(settings: Sequence[Shrinkage]) -> None:
-        untried = [setting for setting in dict.fromkeys(settings) if setting not in errors]
-        if untried:
-            scores = score_chains(fit, test, list(map(bias_chain, untried)), position=range(len(untried))).collect()
-            if not scores[0].n:
-                raise NoRatingsError("cannot tune: the test table has no valid rating")
-            errors.update({untried[score.position]: score.rmse for score in scores})
-
-    current = start
-    for passes in count(1):
-        before = current
-        for term in TERMS:
-            options = [current.changed(term, lam) for lam in sorted(grids[term])]
-            measure([*options, current])
-            lowest = min(errors[option] for option in options)
-            best = next(option for option in options if errors[option] <= lowest + TIE_TOLERANCE)
-            if errors[current] - errors[best] > min_gain:
-                current = best
-        if current == before:
-            scratch.discard()
-            return StableShrinkage(current, errors[current], passes)
+    current, before, passes = start, None, 0
+    with scratch_scope(test.sparkSession):
+        narrowed = fit.narrowed_to(test)
+        while current != before:
+            before, passes = current, passes + 1
+            for term in TERMS:
+                options = [current.changed(term, lam) for lam in sorted(grids[term])]
+                errors |= _test_errors(narrowed, test, sorted({*options, current} - errors.keys()))
+                lowest = min(errors[option] for option in options)
+                best = next(option for option in options if errors[option] <= lowest + TIE_TOLERANCE)
+                if errors[current] - errors[best] > min_gain:
+                    current = best
+    return StableShrinkage(current, errors[current], passes)
+
+
+def _test_errors(fit: BiasFit, test: DataFrame, trials: Sequence[Shrinkage]) -> dict[Shrinkage, float]:
+    if not trials:
+        return {}
+    scores = score_chains(fit, test, [bias_chain(trial) for trial in trials], position=range(len(trials))).collect()
+    if not scores[0].n:
+        raise NoRatingsError("cannot tune: the test table has no valid rating")
+    return {trials[score.position]: score.rmse for score in scores}
 
 
 def sweep_genre_threshold(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, in_time_range, is_complete, is_valid, on_scale
-from halfstar.operators.lookup import flag_matches, lookup
+from halfstar.operators.lookup import keep_matches, lookup
 from halfstar.sources.scratch import materialize
 
 
@@ -52,7 +52,7 @@ def catalogue_findings(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     findings = materialize(items.select("item_id", finding.alias("finding"), "n_ratings").dropna(subset="finding"))
 
     # Distinct users are the costly part, so they are counted only for the few items with a finding.
-    affected = flag_matches(ratings.select("user_id", "item_id"), findings, ["item_id"], "affected").where("affected")
+    affected = keep_matches(ratings.select("user_id", "item_id"), findings, ["item_id"])
     users = affected.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_users"))
     return findings.join(users, "item_id", "left").fillna(0, ["n_ratings", "n_users"])
 

@@ -94,3 +94,8 @@ def flag_matches(
     """Add a never-null column that tells whether a row's key is in ``table``, which has at most one row per key."""
     marked = lookup(rows, table.select(*keys, F.lit(True).alias(flag)), keys, hot)
     return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def keep_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """The rows whose key is in ``table``, which has at most one row per key: a semi join that is safe from skew."""
+    return flag_matches(rows, table, keys, "_matched", hot).where("_matched").drop("_matched")

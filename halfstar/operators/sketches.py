@@ -77,6 +77,7 @@ def heavy_keys(rows: DataFrame, min_share: float = 0.005, error_share: float = 0
         .alias(name)
         for name in rows.columns
     ]
+    # A constant key, unlike no key, gives no row when there are no sketches to merge.
     merged = sketches.groupBy(F.lit("all")).agg(F.sum("_n").alias("_n"), *frequent)
     found = merged.unpivot("_n", rows.columns, "dimension", "keys").select("_n", "dimension", F.inline("keys"))
     return found.where(F.col("n_estimate") >= F.col("_n") * reported_share).drop("_n")

@@ -8,16 +8,15 @@ or item would otherwise be unknown to the model.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 from halfstar.operators.lookup import HotKeys, flag_matches
 from halfstar.operators.ranking import exact_quantiles, number_rows
-from halfstar.session import spread
 from halfstar.sources.scratch import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -79,10 +78,9 @@ def stratum_of(breaks: Sequence[float]) -> Column:
     return sum(((F.col("rating") > inner).cast("int") for inner in breaks[1:-1]), F.lit(0))
 
 
-def quota(size: int | Column, percent: int) -> int | Column:
+def quota(size: Column, percent: int) -> Column:
     """``ceil(size * percent / 100)`` in integers, since floating point makes 7% of 100 rows into 8."""
-    rounded_up = size * percent + 99
-    return F.call_function("div", rounded_up, F.lit(100)) if isinstance(size, Column) else rounded_up // 100
+    return F.call_function("div", size * percent + 99, F.lit(100))
 
 
 def describe_strata(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -101,7 +99,7 @@ def describe_strata(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def prepare_draws(ratings: DataFrame, draws: Sequence[Draw]) -> DataFrame:
     """Store the ratings with each draw's bucket, so that rows are hashed once and not in each of the later scans."""
-    return materialize(spread(ratings).withColumns({draw.bucket_column: draw.bucket(ratings) for draw in draws}))
+    return materialize(ratings.withColumns({draw.bucket_column: draw.bucket(ratings) for draw in draws}))
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
@@ -112,32 +110,26 @@ def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
     """
     bucket = draw.bucket(ratings)
     rows = ratings.withColumn("stratum", stratum_of(quartile_breaks(ratings)))
-    bucket_sizes = sorted(map(tuple, rows.groupBy("stratum", bucket).count().collect()))
-    if not bucket_sizes:
+    cutoffs = _cutoffs(rows.select("stratum", bucket.alias("bucket")), draw.percent)
+    if not cutoffs:
         return rows.withColumn("selected", F.lit(False))
 
-    last_buckets, last_positions, n_contested = _find_cutoffs(bucket_sizes, draw.percent)
-    last_bucket = _by_stratum(last_buckets)
+    last_bucket = _by_stratum({cutoff.stratum: cutoff.bucket for cutoff in cutoffs})
     clear = rows.where(bucket != last_bucket).withColumn("selected", bucket < last_bucket)
+
+    ends = list(accumulate(cutoff.n for cutoff in cutoffs))
+    last_position = _by_stratum({cutoff.stratum: end - cutoff.surplus for cutoff, end in zip(cutoffs, ends)})
     order = ["stratum", draw.row_hash(), "rating", "user_id", "item_id", "ts"]
-    contested = number_rows(rows.where(bucket == last_bucket), order, "_position", n_contested)
-    decided = contested.withColumn("selected", F.col("_position") <= _by_stratum(last_positions)).drop("_position")
-    return clear.unionByName(decided)
-
-
-def _find_cutoffs(bucket_sizes: list[tuple[int, int, int]], percent: int) -> tuple[dict[int, int], dict[int, int], int]:
-    """Per stratum, the contested bucket and its last selected position among all contested rows; and their number."""
-    last_buckets, last_positions, n_contested = {}, {}, 0
-    for stratum, group in groupby(bucket_sizes, key=lambda row: row[0]):
-        sizes = [(bucket, size) for _, bucket, size in group]
-        missing = quota(sum(size for _, size in sizes), percent)
-        for bucket, size in sizes:
-            if size >= missing:
-                last_buckets[stratum], last_positions[stratum] = bucket, n_contested + missing
-                n_contested += size
-                break
-            missing -= size
-    return last_buckets, last_positions, n_contested
+    contested = number_rows(rows.where(bucket == last_bucket), order, "_position", known_size=ends[-1])
+    return clear.unionByName(contested.withColumn("selected", F.col("_position") <= last_position).drop("_position"))
+
+
+def _cutoffs(rows: DataFrame, percent: int) -> list[Row]:
+    """Per stratum, in order: the ``bucket`` in which the quota runs out, its size ``n``, and its ``surplus`` rows."""
+    stratum = Window.partitionBy("stratum")
+    surplus = F.sum("n").over(stratum.orderBy("bucket")) - quota(F.sum("n").over(stratum), percent)
+    buckets = rows.groupBy("stratum", "bucket").agg(F.count("*").alias("n")).withColumn("surplus", surplus)
+    return sorted(buckets.where("surplus >= 0 AND surplus < n").collect())
 
 
 def _by_stratum(values: dict[int, int]) -> Column:
@@ -175,8 +167,10 @@ def three_way_split(ratings: DataFrame, settings: SplitSettings = SplitSettings(
     """Add ``split``: ``train``, ``test`` or ``validation``. Every holdout user and item occurs in ``train``."""
     rows, selected = prepare_draws(ratings, [settings.validation, settings.train]), F.col("selected")
     rest, validation = repair_holdout(stratified_draw(rows, settings.validation), held_out=selected)
-    train, test = repair_holdout(stratified_draw(rest, settings.train), held_out=~selected)
-    return label_splits(train=train, test=test, validation=validation).select(*ratings.columns, "split")
+    drawn = stratified_draw(rest, settings.train)
+    test = flag_unseen(drawn, held_out=~selected).withColumn("split", F.expr("if(unseen, 'train', 'test')"))
+    splits = label_splits(train=drawn.where(selected), validation=validation).unionByName(test.drop("unseen"))
+    return splits.select(*ratings.columns, "split")
 
 
 def label_splits(**parts: DataFrame) -> DataFrame:

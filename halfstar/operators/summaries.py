@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from halfstar.functions.aggregates import share
 from halfstar.functions.ratings import genre_key, single_genres, utc_date
 from halfstar.operators.cleaning import is_missing
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import keep_matches, lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -151,16 +151,22 @@ def supported_genres(items: DataFrame, min_count: int = MIN_GENRE_COUNT) -> Data
     return totals.where(F.col("n") >= min_count)
 
 
+def supported_items(items: DataFrame, min_count: int = MIN_GENRE_COUNT) -> DataFrame:
+    """From items with ``genres`` and a count ``n``: ``item_id`` and genre key of those in supported genres, stored."""
+    keyed = materialize(items.select("item_id", genre_key().alias("genres"), "n"))
+    return materialize(keep_matches(keyed, supported_genres(keyed, min_count), ["genres"]).drop("n"))
+
+
 def rank_by_count(counts: DataFrame, key: str) -> DataFrame:
     """Sum ``n`` per key and rank the keys from 1, most frequent first; ties go by key, with null last."""
     totals = counts.groupBy(key).agg(F.sum("n").alias("n"))
-    ranked = number_rows(totals, [F.desc("n"), F.asc_nulls_last(key)], "rank")
-    return ranked.select(F.col("rank").cast("int"), key, "n")
+    return number_rows(totals, [F.desc("n"), F.asc_nulls_last(key)], "rank").select("rank", key, "n")
 
 
 def rank_genres(items: DataFrame, popular_count: int = POPULAR_GENRE_COUNT) -> DataFrame:
     """From items with ``genres`` and a count ``n``: the ranked genre strings, with the ``popular`` ones marked."""
-    return rank_by_count(items, "genres").withColumn("popular", F.col("n") >= popular_count)
+    ranked = rank_by_count(items, "genres")
+    return ranked.withColumns({"rank": F.col("rank").cast("int"), "popular": F.col("n") >= popular_count})
 
 
 def single_genre_reach(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -12,14 +12,12 @@ from halfstar.operators.audit import judge_catalogue
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location
-from halfstar.sources.raw_files import parse_catalogue_lines, parse_rating_lines, read_lines
-from halfstar.sources.scratch import ScratchFolder
+from halfstar.sources.raw_files import ACCEPTED, REJECTED, parse_catalogue_lines, parse_rating_lines, read_lines
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
-ACCEPTED, REJECTED = "reason IS NULL", "reason IS NOT NULL"
-
 
 def ingest_files(
     spark: SparkSession, ratings_path: Location, catalogue_path: Location, output: Location, label: Any = None
@@ -30,31 +28,31 @@ def ingest_files(
     ``catalogue`` and, last and with ``label``, ``ratings``. An id on several catalogue lines is refused altogether:
     there is no telling which line is right, and joining on it would multiply ratings.
     """
-    folder, scratch = Folder(spark, output), ScratchFolder(spark)
-    parsed = {
-        "rating": parse_rating_lines(read_lines(spark, ratings_path)),
-        "catalogue": judge_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
+    folder = Folder(spark, output)
+    judged = {
+        "rejected_rating_lines": parse_rating_lines(read_lines(spark, ratings_path)),
+        "rejected_catalogue_lines": judge_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
     }
-
-    def sort_lines(kind: str) -> tuple[DataFrame, int]:
-        lines = scratch.store(parsed[kind].withColumn("line", F.when(F.expr(REJECTED), F.col("line"))))
-        quarantine = StoredTable(spark, folder / f"rejected_{kind}_lines")
-        quarantine.replace(lines.where(REJECTED).select("line", "reason"))
-        n_read, n_rejected = lines.selectExpr("count(*)", "count(reason)").first()
-        logger.info("read %d %s lines and rejected %d", n_read, kind, n_rejected)
-        return lines.where(ACCEPTED).drop("line", "reason"), n_read - n_rejected
-
-    (ratings, n_accepted), (entries, _) = run_concurrently(spark, sort_lines, parsed)
-
-    def check_count(written: DataFrame) -> None:
-        if (n_written := written.count()) != n_accepted:
-            raise DataCheckError(f"{n_accepted} rating lines were accepted, but {n_written} rows were written")
-
-    catalogue = StoredTable(spark, folder / "catalogue").replace(entries)
-    table = StoredTable(spark, folder / "ratings")
-    written = table.replace(with_catalogue(ratings, catalogue), label=label, check=check_count)
-    scratch.discard()
-    return written
+    with scratch_scope(spark):
+        ratings, entries = run_concurrently(spark, lambda name: _set_aside(judged[name], folder / name), judged)
+        catalogue = StoredTable(spark, folder / "catalogue").replace(entries)
+        return StoredTable(spark, folder / "ratings").replace(
+            with_catalogue(ratings, catalogue), label=label, check=lambda written: _check_count(ratings, written)
+        )
+
+
+def _set_aside(judged: DataFrame, quarantine: Folder) -> DataFrame:
+    """Write the lines that have a ``reason`` and return the others' typed columns. The text is read only once."""
+    lines = materialize(judged.withColumn("line", F.when(F.expr(REJECTED), F.col("line"))))
+    StoredTable(lines.sparkSession, quarantine).replace(lines.where(REJECTED).select("line", "reason"))
+    logger.info("%d of %d lines went to %s", *lines.selectExpr("count(reason)", "count(*)").first(), quarantine)
+    return lines.where(ACCEPTED).drop("line", "reason")
+
+
+def _check_count(accepted: DataFrame, written: DataFrame) -> None:
+    n_accepted, n_written = accepted.count(), written.count()
+    if n_accepted != n_written:
+        raise DataCheckError(f"{n_accepted} rating lines were accepted, but {n_written} rows were written")
 
 
 def quarantine_rating_lines(lines: DataFrame, output: Location) -> DataFrame:

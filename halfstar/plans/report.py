@@ -31,7 +31,7 @@ from halfstar.operators.summaries import (
 from halfstar.plans.splits import one_split
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location, VersionedFolder
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import StoredTable
 
 
@@ -41,7 +41,8 @@ def save_run(train: DataFrame, test: DataFrame, catalogue: DataFrame, output: Lo
     folder = Folder(spark, output)
     splits = with_catalogue(label_splits(train=train, test=test), catalogue)
     StoredTable(spark, folder / "splits").replace(splits, partition_by=["split"], label=run_id)
-    save_model(spark, BiasFit(train, catalogue).model(PLAIN), folder / "plain_model", run_id)
+    with scratch_scope(spark):
+        save_model(spark, BiasFit(train, catalogue).model(PLAIN), folder / "plain_model", run_id)
 
 
 def write_report(spark: SparkSession, run_path: Location, popular_count: int = POPULAR_GENRE_COUNT) -> DataFrame:
@@ -53,23 +54,23 @@ def write_report(spark: SparkSession, run_path: Location, popular_count: int = P
     folder = Folder(spark, run_path)
     splits, model = _load_run(folder)
     rows = splits.where("split IN ('train', 'test')").drop("split")
-    stats = [rating_stats(rows, "user_id"), rating_stats(rows, "item_id", "genres")]
-    users, items = run_concurrently(spark, materialize, stats)
-
-    builders = {
-        "data_dictionary": lambda: profile(rows),
-        "user_mean_histogram": lambda: histogram(users, "mean_rating"),
-        "item_mean_histogram": lambda: histogram(items, "mean_rating"),
-        "item_count_histogram": lambda: histogram(items, "n", log_scale=True),
-        "popular_genres": lambda: rank_genres(items, popular_count).where("popular").drop("popular"),
-        "model_scores": lambda: _model_scores(model, one_split(splits, "test")),
-    }
-
-    def write(name: str) -> DataFrame:
-        return StoredTable(spark, folder / "report" / name).replace(builders[name]())
-
-    tables = dict(zip(builders, run_concurrently(spark, write, builders), strict=True))
-    return StoredTable(spark, folder / "report" / "figures").replace(_figures(users, items, tables["model_scores"]))
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return StoredTable(spark, folder / "report" / name).replace(table)
+
+    with scratch_scope(spark):
+        stats = [rating_stats(rows, "user_id"), rating_stats(rows, "item_id", "genres")]
+        users, items = run_concurrently(spark, materialize, stats)
+        builders = {
+            "model_scores": lambda: _model_scores(model, one_split(splits, "test")),
+            "data_dictionary": lambda: profile(rows),
+            "user_mean_histogram": lambda: histogram(users, "mean_rating"),
+            "item_mean_histogram": lambda: histogram(items, "mean_rating"),
+            "item_count_histogram": lambda: histogram(items, "n", log_scale=True),
+            "popular_genres": lambda: rank_genres(items, popular_count).where("popular").drop("popular"),
+        }
+        model_scores, *_ = run_concurrently(spark, lambda name: write(name, builders[name]()), builders)
+        return write("figures", _figures(users, items, model_scores))
 
 
 def _load_run(folder: Folder) -> tuple[DataFrame, BiasModel]:

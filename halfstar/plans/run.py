@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar import __version__
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.storage import load_model, save_model
 from halfstar.sources.folders import Folder, Location, VersionedFolder
@@ -26,7 +27,7 @@ class Run:
         paths = [str(path) for path in inputs]
         files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        self.fingerprint = hashlib.sha256(repr((paths, tuple(listing), settings)).encode()).hexdigest()
+        self.fingerprint = hashlib.sha256(repr((__version__, paths, tuple(listing), settings)).encode()).hexdigest()
 
     def is_done(self, stage: str) -> bool:
         done = VersionedFolder(self.spark, self.folder / stage).label() == self.fingerprint

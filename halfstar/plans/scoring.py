@@ -9,6 +9,7 @@ from halfstar.models.evaluation import overall_error
 from halfstar.models.recommend import recommend
 from halfstar.models.storage import load_model
 from halfstar.sources.folders import Location
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import StoredTable
 
 
@@ -23,7 +24,8 @@ def recommend_and_save(
 ) -> DataFrame:
     """Write each user's ``k`` best items under a saved model, leaving out those among their ``ratings``."""
     spark = ratings.sparkSession
-    return StoredTable(spark, output).replace(recommend(load_model(spark, model_path), ratings, catalogue, k))
+    with scratch_scope(spark):
+        return StoredTable(spark, output).replace(recommend(load_model(spark, model_path), ratings, catalogue, k))
 
 
 def validate_model(model: BiasModel, holdout: DataFrame, catalogue: DataFrame, output: Location) -> DataFrame:

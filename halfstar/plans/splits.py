@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.splits import SplitSettings, check_splits, three_way_split
 from halfstar.plans.ingest import ingest_files
 from halfstar.sources.folders import Folder, Location
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import StoredTable
 
 
@@ -18,12 +19,13 @@ def save_splits(
 
     The table is published only if no row was lost and every holdout user and item occurs in ``train``.
     """
-    return StoredTable(ratings.sparkSession, output).replace(
-        three_way_split(ratings, settings),
-        partition_by=["split"],
-        label=label,
-        check=lambda written: check_splits(written, ratings.count()),
-    )
+    with scratch_scope(ratings.sparkSession):
+        return StoredTable(ratings.sparkSession, output).replace(
+            three_way_split(ratings, settings),
+            partition_by=["split"],
+            label=label,
+            check=lambda written: check_splits(written, ratings.count()),
+        )
 
 
 def split_raw_files(

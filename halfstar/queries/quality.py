@@ -7,7 +7,7 @@ from halfstar.operators.cleaning import fill_with_zero, with_catalogue, with_rat
 from halfstar.plans.ingest import quarantine_rating_lines
 from halfstar.queries import sql
 from halfstar.sources.dataset import RATING_TABLES, Dataset
-from halfstar.sources.raw_files import parse_catalogue_lines, parse_rating_lines
+from halfstar.sources.raw_files import ACCEPTED, parse_catalogue_lines, parse_rating_lines
 from halfstar.sources.scratch import new_folder
 
 
@@ -23,7 +23,7 @@ REJECTED_RATING_LINES_SQL = f"{sql.WITH_LINES} SELECT delivery, line, reason FRO
 def catalogue_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids on several raw catalogue lines, and how many loadable ratings a join on them would multiply."""
     data = Dataset(spark, data_dir)
-    ratings = parse_rating_lines(data.table("rating_lines")).where("reason IS NULL")
+    ratings = parse_rating_lines(data.table("rating_lines")).where(ACCEPTED)
     return key_conflicts(parse_catalogue_lines(data.table("movie_lines")), ratings)
 
 

@@ -57,7 +57,8 @@ SPLIT_REPAIR_SQL = f"""{sql.WITH_TABLES}
     SELECT user_id, item_id, rating, ts, 'train' AS split, false AS moved FROM train
     UNION ALL
     SELECT user_id, item_id, rating, ts, if(seen, 'test', 'train'), NOT seen FROM (
-        SELECT *, user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train) AS seen FROM test)"""
+        SELECT *, user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train) AS seen
+        FROM test)"""
 
 
 def split_three_way(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

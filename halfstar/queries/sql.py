@@ -115,7 +115,8 @@ def drawn(source: str, percent: int, seed: int) -> str:
         WITH edges AS ({breaks(source)})
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {order})
                   <= (count(*) OVER (PARTITION BY stratum) * {percent} + 99) // 100 AS selected
-        FROM (SELECT *, greatest(0, (SELECT count(*) FROM edges WHERE edge < rating) - 1)::INT AS stratum FROM {source})"""
+        FROM (SELECT *, greatest(0, (SELECT count(*) FROM edges WHERE edge < rating) - 1)::INT AS stratum
+              FROM {source})"""
 
 
 def repaired(draw: str, held_out: str) -> str:

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import arg_min, share, shrunk_mean
-from halfstar.functions.ratings import RATING_COLUMNS, genre_key, utc_instant, utc_year
+from halfstar.functions.ratings import RATING_COLUMNS, utc_instant, utc_year
 from halfstar.functions.text import parse_decimal, parse_integer, split_fixed
 from halfstar.models.evaluation import overall_error
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, Bias, Shrinkage
 from halfstar.models.tuning import GRIDS
-from halfstar.operators.lookup import flag_matches, lookup
+from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import SplitSettings, flag_unseen, label_splits, prepare_draws, stratified_draw
-from halfstar.operators.summaries import rank_by_count, rated_items, rating_stats, supported_genres
+from halfstar.operators.summaries import rank_by_count, rated_items, rating_stats, supported_genres, supported_items
 from halfstar.queries import sql
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.raw_files import SEPARATOR
-from halfstar.sources.scratch import materialize
 
 
 def _with_year(ratings: DataFrame) -> DataFrame:
@@ -105,10 +104,8 @@ WARM_TEST_RATINGS_SQL = f"""{sql.WITH_TABLES}
 def supported_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ratings in supported genre strings, the ones that the user-genre bias is fitted on."""
     data = Dataset(spark, data_dir)
-    items = materialize(rated_items(data.train, data.catalogue).select("item_id", "n", genre_key().alias("genres")))
-    flagged = flag_matches(items, supported_genres(items), ["genres"], "supported")
-    supported_items = materialize(flagged.where("supported").select("item_id", "genres"))
-    return lookup(data.train, supported_items, ["item_id"]).dropna(subset="genres")
+    items = supported_items(rated_items(data.train, data.catalogue))
+    return lookup(data.train, items, ["item_id"]).dropna(subset="genres")
 
 
 SUPPORTED_GENRE_RATINGS_SQL = f"""{sql.WITH_TABLES}
@@ -143,8 +140,8 @@ ITEM_YEAR_MEANS_SQL = f"""{sql.WITH_TABLES}
 
 def worst_year_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the year in which each item had its lowest mean rating; the earliest wins a tie."""
-    years = item_year_means(spark, data_dir).groupBy("item_id")
-    return years.agg(arg_min("year_rated", "mean_rating").alias("year_rated"), F.min("mean_rating").alias("mean_rating"))
+    worst = [arg_min("year_rated", "mean_rating").alias("year_rated"), F.min("mean_rating").alias("mean_rating")]
+    return item_year_means(spark, data_dir).groupBy("item_id").agg(*worst)
 
 
 WORST_YEAR_PER_ITEM_SQL = f"""
@@ -226,7 +223,7 @@ def items_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEMS_BY_POPULARITY_SQL = f"""{sql.WITH_TABLES}
-    SELECT row_number() OVER (ORDER BY count(*) DESC, item_id)::INT AS rank, item_id, count(*) AS n
+    SELECT row_number() OVER (ORDER BY count(*) DESC, item_id) AS rank, item_id, count(*) AS n
     FROM train GROUP BY item_id"""
 
 

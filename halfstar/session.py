@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,13 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark does not cut files into splits below 4 MiB, and below 1 MiB more tasks cost more than they save.
-SMALLEST_SPLIT_BYTES = 4 << 20
-SPREAD_FROM_BYTES = 1 << 20
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
@@ -46,16 +44,9 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too small to be split that finely. Large tables stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = SPREAD_FROM_BYTES < size_in_bytes(rows) < SMALLEST_SPLIT_BYTES * cores
-    return rows.repartition(cores) if worthwhile else rows
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Arrow hands them to the JVM without starting a Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
@@ -65,5 +56,7 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument) for argument in arguments
+        ]
         return [future.result() for future in futures]

@@ -18,6 +18,9 @@ logger = logging.getLogger(__name__)
 
 SEPARATOR = "::"
 
+# Conditions on rows that carry a reason for being refused, or none.
+ACCEPTED, REJECTED = "reason IS NULL", "reason IS NOT NULL"
+
 
 def read_lines(spark: SparkSession, path: Location) -> DataFrame:
     """Every line of a UTF-8 text file, or of all files under a folder, in a column ``line``."""

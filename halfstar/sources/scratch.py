@@ -6,6 +6,9 @@ the table's true size, which decides whether a later join may broadcast it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +53,21 @@ class ScratchFolder(Folder):
         file_system.cancelDeleteOnExit(path)
 
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` stores inside the block when it ends. Results must be written elsewhere by then."""
+    scratch = ScratchFolder(spark)
+    token = _scope.set(scratch)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        scratch.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as read back. They stay readable until the application ends."""
-    return ScratchFolder(rows.sparkSession).store(rows)
+    """Compute rows once and return them as read back. They last until the ``scratch_scope`` or the application ends."""
+    return (_scope.get() or ScratchFolder(rows.sparkSession)).store(rows)

@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.session import local_table
 from halfstar.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.sources.folders import Location
 from halfstar.sources.tables import KeyedTable, StoredTable
@@ -17,14 +19,19 @@ from halfstar.sources.tables import KeyedTable, StoredTable
 FILES_PER_BATCH = 1000
 
 
+def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader for files that appear in a folder. By default Spark would ignore one that is dated over a week back."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, path: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of live ratings with their ``arrived_ts``, from Parquet files that appear in a folder."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    return file_reader(spark, FEED_SCHEMA, files_per_batch).parquet(str(path))
 
 
 def read_requests(spark: SparkSession, path: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of prediction requests, from Parquet files that appear in a folder."""
-    return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    return file_reader(spark, REQUEST_SCHEMA, files_per_batch).parquet(str(path))
 
 
 def run_batches(
@@ -54,7 +61,7 @@ def run_batches(
     writer.option("checkpointLocation", str(checkpoint)).start().awaitTermination()
     for table, transform in outputs:
         if not table.exists():
-            add(table, transform(stream.sparkSession.createDataFrame([], stream.schema)), None)
+            add(table, transform(local_table(stream.sparkSession, [], stream.schema)), None)
 
 
 def totals_table(spark: SparkSession, path: Location, keys: Sequence[str]) -> KeyedTable:

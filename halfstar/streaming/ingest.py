@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import RATING_COLUMNS, SECONDS_PER_DAY, is_valid
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.sources.folders import Folder, Location
-from halfstar.sources.raw_files import parse_rating_lines
+from halfstar.sources.raw_files import ACCEPTED, REJECTED, parse_rating_lines
 from halfstar.sources.tables import StoredTable
-from halfstar.streaming.batches import FILES_PER_BATCH, run_batches
+from halfstar.streaming.batches import FILES_PER_BATCH, file_reader, run_batches
 
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -27,11 +27,11 @@ class DeliveryLoader:
         self.quarantine = StoredTable(spark, self.folder / "quarantine")
 
     def run(self, landing: Location, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None) -> None:
-        reader = self.folder.spark.readStream.schema("line string, delivery string")
-        lines = reader.option("maxFilesPerTrigger", files_per_batch).text(str(landing)).fillna("", "delivery")
+        reader = file_reader(self.folder.spark, "line string, delivery string", files_per_batch)
+        lines = reader.text(str(landing)).fillna("", "delivery")
         outputs = [
-            (self.ratings, lambda batch: batch.where("reason IS NULL").select("delivery", *RATING_COLUMNS)),
-            (self.quarantine, lambda batch: batch.where("reason IS NOT NULL").select("delivery", "line", "reason")),
+            (self.ratings, lambda batch: batch.where(ACCEPTED).select("delivery", *RATING_COLUMNS)),
+            (self.quarantine, lambda batch: batch.where(REJECTED).select("delivery", "line", "reason")),
         ]
         run_batches(parse_rating_lines(lines), outputs, self.folder / "checkpoint", interval)
 
@@ -58,8 +58,8 @@ class FeedLoader:
 
     def run(self, feed: DataFrame, catalogue: DataFrame, interval: str | None = None) -> None:
         outputs = [
-            (self.ratings, lambda batch: with_catalogue(self._unseen(batch.where("reason IS NULL")), catalogue)),
-            (self.quarantine, lambda batch: batch.where("reason IS NOT NULL")),
+            (self.ratings, lambda batch: with_catalogue(self._unseen(batch.where(ACCEPTED)), catalogue)),
+            (self.quarantine, lambda batch: batch.where(REJECTED)),
         ]
         judged = feed.withColumn("reason", feed_fault(self.max_delay))
         run_batches(judged, outputs, self.folder / "checkpoint", interval)

@@ -19,7 +19,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -56,6 +55,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Both the generated tables and the odd ones that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small(spark, small_dir) -> Dataset:
     return Dataset(spark, small_dir)

@@ -18,7 +18,8 @@ def test_missing_equals_missing_when_rows_are_subtracted(spark):
     shared = [(1, 3.0, None), (None, None, None), (2, math.nan, "a")]
     kept = [(3, None, "a"), (3, None, "a"), (1, 3.0, "")]
     other = local_table(spark, [*shared, (3, math.nan, "a")], SCHEMA)
-    assert_same_table(without_rows_of(local_table(spark, shared * 2 + kept, SCHEMA), other), local_table(spark, kept, SCHEMA))
+    rows = local_table(spark, shared * 2 + kept, SCHEMA)
+    assert_same_table(without_rows_of(rows, other), local_table(spark, kept, SCHEMA))
 
 
 def test_every_entry_of_a_repeated_id_is_refused(spark):

@@ -68,8 +68,8 @@ def saved_model(spark, tmp_path_factory):
 
 def test_ingest_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tmp_path):
     # The faulty lines are made up for the test.
-    ratings = write_lines(tmp_path / "r.dat", ["1::1::4::9", "1::1::4::9", "1::2::3::9", "1::3::3::9", "", "1::1::9::9"])
-    catalogue = write_lines(tmp_path / "c.dat", ["1::One::A", "2::Two::B", "02::Deux::B", "id::title::genres"])
+    ratings = write_lines(tmp_path / "r", ["1::1::4::9", "1::1::4::9", "1::2::3::9", "1::3::3::9", "", "1::1::9::9"])
+    catalogue = write_lines(tmp_path / "c", ["1::One::A", "2::Two::B", "02::Deux::B", "id::title::genres"])
     for _ in range(2):
         ingest_files(spark, ratings, catalogue, tmp_path / "out")
     assert rows_of(table(spark, tmp_path / "out/ratings")) == [
@@ -78,7 +78,10 @@ def test_ingest_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tmp_p
         (1, 2, 3.0, 9, None, None),
         (1, 3, 3.0, 9, None, None),
     ]
-    assert rows_of(table(spark, tmp_path / "out/rejected_rating_lines")) == [("", "field_count"), ("1::1::9::9", "rating")]
+    assert rows_of(table(spark, tmp_path / "out/rejected_rating_lines")) == [
+        ("", "field_count"),
+        ("1::1::9::9", "rating"),
+    ]
     assert rows_of(table(spark, tmp_path / "out/rejected_catalogue_lines")) == [
         ("02::Deux::B", "repeated_id"),
         ("2::Two::B", "repeated_id"),

@@ -2,17 +2,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.errors import NotConvergedError
-from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.errors import MissingOutputError, NotConvergedError
+from halfstar.models.factors import FactorSettings
+from halfstar.models.fitting import BiasFit
 from halfstar.models.joint import solve_jointly
 from halfstar.models.regressions import fit_genre_effects, fit_term_weights
-from halfstar.models.fitting import BiasFit
-from halfstar.plans.training import solve_and_save
+from halfstar.models.storage import load_factors
+from halfstar.plans.training import factorise_and_save, solve_and_save
 from halfstar.queries import learning
+from halfstar.sources.dataset import RATING_TABLES, Dataset
 from halfstar.sources.tables import StoredTable
 from tests import brute_force
 from tests.comparison import rows_of, run_sql
-from tests.samples import TINY_TEST, TINY_TRAIN, catalogue_frame, ratings_frame
+from tests.samples import INVALID_RATINGS, TINY_TEST, TINY_TRAIN, catalogue_frame, ratings_frame, write_dataset
 
 PENALTIES = {"item": 2, "user": 5, "item_year": 40, "user_genre": 8}
 
@@ -68,7 +70,7 @@ def test_a_fit_that_does_not_converge_fails_but_keeps_its_progress(spark, small,
 
 
 def test_term_weights_equal_numpys_least_squares(spark, odd_dir):
-    train, test, validation = (brute_force.load(odd_dir, name) for name in ("ratings", "test_ratings", "validation_ratings"))
+    train, test, validation = (brute_force.load(odd_dir, name) for name in RATING_TABLES)
 
     def design(rows):
         return np.column_stack([np.ones(len(rows)), brute_force.biases(train, rows)])
@@ -82,7 +84,8 @@ def test_term_weights_equal_numpys_least_squares(spark, odd_dir):
 def test_undetermined_term_weights_are_the_smallest_that_fit(spark):
     fit = BiasFit(ratings_frame(spark, TINY_TRAIN), catalogue_frame(spark))
     features = np.array([1, 0.3, 5 / 14, -0.0085034, 0])
-    weights = fit_term_weights(fit, ratings_frame(spark, TINY_TEST[3:] * 3))
+    copies = ratings_frame(spark, TINY_TEST[3:]).selectExpr("*", "explode(sequence(1, 1000000)) AS copy")
+    weights = fit_term_weights(fit, copies)
     assert list(weights.values()) == pytest.approx(5 * features / (features @ features), abs=1e-6)
 
 
@@ -90,7 +93,8 @@ def test_genre_effects_equal_a_direct_ridge_solution(spark, odd_dir):
     train = brute_force.load(odd_dir, "ratings")
     lists = train.item_id.map(run_sql("FROM movies", odd_dir).to_pandas().set_index("item_id").genres)
     design = lists.fillna("").str.get_dummies("|")
-    effects = np.linalg.solve(design.T @ design + 2 * np.eye(design.shape[1]), design.T @ (train.rating - train.rating.mean()))
+    excess = train.rating - train.rating.mean()
+    effects = np.linalg.solve(design.T @ design + 2 * np.eye(design.shape[1]), design.T @ excess)
     expected = zip(design.columns, design.sum(), [pytest.approx(effect, abs=1e-8) for effect in effects])
     assert rows_of(learning.learn_genre_effects(spark, odd_dir)) == sorted(expected)
 
@@ -128,8 +132,23 @@ def test_taste_vectors_beat_the_biases_on_held_out_ratings(spark, medium_dir, tm
     assert sorted(saved.user_id) == sorted(set(train.user_id)) and saved.user_id.max() > 2**32
 
 
-def test_taste_vectors_still_help_when_heavy_ids_are_sharded(small):
-    model = fit_factors(small.train, FactorSettings(shard_size=60))
-    rows = model.predict(small.test).toPandas()
-    assert model.users.count() == small.train.select("user_id").distinct().count()
-    assert brute_force.rmse(rows.pred - rows.rating) < 0.98 * brute_force.rmse(rows.pred_base - rows.rating)
+def test_sharded_taste_vectors_recover_a_planted_taste(spark, tmp_path):
+    # Users like the items of their own parity. User 0 rates every item and is therefore split into shards.
+    rng = np.random.default_rng(0)
+    users, items = [0, -3, 2**62, *range(1, 100)], [-8, 2**40 + 1, *range(200)]
+    pairs = [(user, item, 4.5 if (user + item) % 2 == 0 else 1.5, 1) for user in users for item in items]
+    seen = [pair for pair in pairs if rng.random() < (0.9 if pair[0] == 0 else 0.2)]
+    held_out = sorted(set(pairs) - set(seen))
+    folder = write_dataset(tmp_path / "data", ratings=seen + seen[:50] + INVALID_RATINGS, test_ratings=held_out)
+
+    data = Dataset(spark, folder)
+    model = factorise_and_save(data.train, tmp_path / "model", FactorSettings(shard_size=60))
+    rows = model.predict(data.test).toPandas()
+    assert sorted(row.user_id for row in model.users.collect()) == sorted(users)
+    assert brute_force.rmse(rows.pred_base - rows.rating) > 1.5
+    assert brute_force.rmse(rows.pred - rows.rating) < 0.4
+    assert brute_force.rmse((rows.pred - rows.rating)[rows.user_id == 0]) < 0.4
+
+    StoredTable(spark, tmp_path / "model/user_vectors").replace(model.users, label="from a save that was cut short")
+    with pytest.raises(MissingOutputError):
+        load_factors(spark, tmp_path / "model")

@@ -111,6 +111,7 @@ def no_holdout_dir(tmp_path_factory):
         "screen_extra_terms",
         "shrinkage_gain_significance",
         "sweep_genre_support",
+        "sweep_item_user_grid",
         "sweep_user",
         "validate_final_model",
     ],

@@ -51,14 +51,17 @@ def test_the_top_items_equal_those_from_scoring_every_pair(spark, monkeypatch, s
         USER_GENRE: table(taste, "user_id bigint, genres string"),
     }
     model = BiasModel(3.5, 1, 1, dict.fromkeys(TERMS, 0), tables)
-    catalogue = catalogue_frame(spark, [(item, "", None if genre == "0" else genre) for item, genre in genre_of.items()])
-    ratings = ratings_frame(spark, [(user, item, 3.0, 1) for user, items in {**rated, 99: {1}}.items() for item in items] * 2)
+    listed = [(item, "", None if genre == "0" else genre) for item, genre in genre_of.items()]
+    given = [(user, item, 3.0, 1) for user, items in rated.items() for item in items]
+    by_a_stranger = (99, 1, 3.0, 1)
+    catalogue, ratings = catalogue_frame(spark, listed), ratings_frame(spark, [*given, *given, by_a_stranger])
 
     expected = []
     for user, seen in rated.items():
-        preds = {item: 3.5 + user_bias[user] + score[item] + taste.get((user, genre), 0) for item, genre in genre_of.items()}
-        top = sorted(preds.keys() - seen, key=lambda item, preds=preds: (-preds[item], item))[:k]
-        expected += [(user, rank, item, preds[item]) for rank, item in enumerate(top, 1)]
+        level = 3.5 + user_bias[user]
+        preds = {item: level + score[item] + taste.get((user, genre), 0) for item, genre in genre_of.items()}
+        top = sorted((-pred, item) for item, pred in preds.items() if item not in seen)[:k]
+        expected += [(user, rank, item, preds[item]) for rank, (_, item) in enumerate(top, 1)]
     assert_same_table(
         recommending.recommend(model, ratings, catalogue, k),
         local_table(spark, expected, "user_id bigint, rank int, item_id bigint, pred double"),

@@ -7,11 +7,6 @@ from tests import brute_force
 from tests.comparison import run_sql
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_audiences_are_within_five_percent(spark, data_dir):
     statement = f"""{WITH_TABLES}
         SELECT genres, year_rated, count(*) AS n, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items

@@ -67,8 +67,8 @@ def test_an_impossible_draw_is_refused(percent):
         Draw(percent, 1)
 
 
-def test_the_sample_has_exact_quotas_and_favours_nobody(spark, medium_dir):
-    rows = split_stratified(spark, medium_dir).toPandas()
+def test_the_sample_has_exact_quotas_and_favours_nobody(spark, data_dir):
+    rows = split_stratified(spark, data_dir).toPandas()
     breaks = np.unique(np.quantile(rows.rating, [0, 0.25, 0.5, 0.75, 1]))
     assert (rows.stratum == np.searchsorted(breaks[1:-1], rows.rating)).all()
     for _, stratum in rows.groupby("stratum"):
@@ -119,8 +119,8 @@ def test_the_stable_split_moves_no_row_when_others_are_added(odd):
     assert len({row[:4] for row in after}) == len(after)
 
 
-def test_the_stable_split_is_even_within_every_group(spark, medium_dir):
-    rows = approx_three_way_split(spark, medium_dir).toPandas().drop_duplicates()
+def test_the_stable_split_is_even_within_every_group(spark, data_dir):
+    rows = approx_three_way_split(spark, data_dir).toPandas().drop_duplicates()
     for key in (rows.user_id, rows.item_id, rows.rating, rows.ts // (365 * 86_400)):
         for split, chance in {"train": 0.63, "test": 0.27, "validation": 0.10}.items():
             groups = (rows.split == split).groupby(key)

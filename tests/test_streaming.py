@@ -1,6 +1,7 @@
 """Each stream is stopped at the worst moment, after a write but before Spark records the batch, and then restarted."""
 
 import datetime
+import os
 from collections.abc import Callable
 
 import pytest
@@ -73,10 +74,14 @@ def test_delivered_lines_are_loaded_or_quarantined_exactly_once(spark, tmp_path,
     write_lines(tmp_path / "in/delivery=bad/a.dat", ["user::item::rating::ts"])
     loader = DeliveryLoader(spark, tmp_path / "out")
     run_with_a_stop(lambda: loader.run(tmp_path / "in", files_per_batch=1))
-    write_lines(tmp_path / "in/delivery=007/later.dat", ["2::1::0.5::3"])
+    restored_from_backup = write_lines(tmp_path / "in/delivery=007/old.dat", ["2::1::0.5::3"])
+    os.utime(restored_from_backup, (START_OF_2000, START_OF_2000))
     loader.run(tmp_path / "in")
     assert rows_of(loader.summary()) == [("007", 3, 1, 8.5, 3, 9), ("bad", 0, 1, 0.0, None, None)]
-    assert rows_of(loader.quarantine.read()) == [("007", "", "field_count"), ("bad", "user::item::rating::ts", "user_id")]
+    assert rows_of(loader.quarantine.read()) == [
+        ("007", "", "field_count"),
+        ("bad", "user::item::rating::ts", "user_id"),
+    ]
 
 
 def test_redeliveries_are_dropped_and_late_rows_set_aside(spark, tmp_path, feed_of, run_with_a_stop):

@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from halfstar.errors import DataCheckError, HalfstarError, MissingOutputError
-from halfstar.session import local_table
-from halfstar.sources.scratch import ScratchFolder, materialize, shared_folder
+from halfstar.session import local_table, run_concurrently
+from halfstar.sources.folders import Folder
+from halfstar.sources.scratch import materialize, scratch_scope, shared_folder
 from halfstar.sources.tables import StoredTable
 from halfstar.streaming.batches import totals_table
 from tests.comparison import rows_of
@@ -67,12 +68,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_have_no_lineage(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
-def test_discarding_removes_only_that_scratch_folder(spark):
-    kept, scratch = materialize(spark.range(1)), ScratchFolder(spark)
-    scratch.store(spark.range(1))
-    scratch.discard()
-    assert not scratch.exists()
-    assert kept.count() == 1
+def test_a_scope_removes_its_own_scratch_tables_even_from_other_threads(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = [materialize(spark.range(1)), *run_concurrently(spark, materialize, [spark.range(1)])]
+    assert not any(Folder(spark, path).exists() for table in inside for path in table.inputFiles())
+    assert before.count() == materialize(spark.range(1)).count() == 1
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

@@ -45,8 +45,10 @@ def test_sweeps_start_where_the_previous_step_ended_and_share_one_fit(small):
     assert scans(range(2)) == scans(range(50)) == 5
 
 
-def test_descent_follows_the_same_path_as_refitting_every_trial(spark, small_dir):
-    train, test = brute_force.load(small_dir, "ratings"), brute_force.load(small_dir, "test_ratings")
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_descent_follows_the_same_path_as_refitting_every_trial(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    train, test = brute_force.load(data_dir, "ratings"), brute_force.load(data_dir, "test_ratings")
 
     def error(lams):
         return brute_force.rmse(train.rating.mean() + brute_force.biases(train, test, lams).sum(axis=1) - test.rating)
@@ -61,4 +63,4 @@ def test_descent_follows_the_same_path_as_refitting_every_trial(spark, small_dir
 
     assert passes > 1
     expected = [(term, lam, pytest.approx(error(lams)), passes) for term, lam in sorted(zip(brute_force.KEYS, lams))]
-    assert rows_of(tune_until_stable(spark, small_dir)) == expected
+    assert rows_of(tune_until_stable(spark, data_dir)) == expected
