@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
 from halfstar.errors import HalfstarError
+from halfstar.models.storage import load_model
 from halfstar.models.terms import Shrinkage
 from halfstar.operators.summaries import MIN_GENRE_COUNT
 from halfstar.plans.ingest import ingest_files
@@ -23,13 +24,14 @@ from halfstar.plans.report import write_report
 from halfstar.plans.scoring import recommend_and_save, score_requests
 from halfstar.plans.splits import split_raw_files
 from halfstar.plans.study import run_study
-from halfstar.plans.training import fit_and_save, tune_and_validate
-from halfstar.plans.upkeep import fold_in_users
+from halfstar.plans.training import factorise_and_save, fit_and_save, solve_and_save, tune_and_validate
+from halfstar.plans.upkeep import LatestRatings, fold_in_users
 from halfstar.session import build_session
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import StoredTable
 from halfstar.streaming.batches import read_feed, read_requests
 from halfstar.streaming.ingest import DeliveryLoader, FeedLoader
+from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor
 from halfstar.streaming.scoring import RequestScorer
 
 
@@ -81,6 +83,17 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return tune_and_validate(Dataset(spark, args.data), args.output)
 
 
+def _solve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit all biases jointly to convergence, and save the model and each iteration's progress."""
+    data = Dataset(spark, args.data)
+    return solve_and_save(data.train, data.catalogue, args.output).to_frame().groupBy("term").count()
+
+
+def _factorise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn and save user and item taste vectors."""
+    return factorise_and_save(Dataset(spark, args.data).train, args.output).items
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict every row of score_requests with a saved model."""
     data = Dataset(spark, args.data)
@@ -98,6 +111,15 @@ def _fold_in(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return fold_in_users(args.model, Dataset(spark, args.data).table("rating_feed"))
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge rating_feed into a table of current ratings, which is built from ratings on the first run."""
+    data, latest = Dataset(spark, args.data), LatestRatings(spark, args.output)
+    if not latest.table.exists():
+        latest.start_from(data.table("ratings"))
+    latest.merge(data.table("rating_feed"))
+    return latest.read()
+
+
 def _stream_deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load raw rating files as they appear in folders named delivery=NAME."""
     loader = DeliveryLoader(spark, args.output)
@@ -119,6 +141,27 @@ def _stream_requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return scorer.predictions.read()
 
 
+def _stream_item_bias(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep every item's count, mean and bias current."""
+    monitor = ItemBiasMonitor(spark, args.output)
+    monitor.run(Dataset(spark, args.data).table("ratings"), read_feed(spark, args.arrivals), args.interval)
+    return monitor.read()
+
+
+def _stream_daily_error(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow a saved model's error on live ratings, day by day."""
+    monitor, model = DailyErrorMonitor(spark, args.output), load_model(spark, args.model)
+    monitor.run(model, read_feed(spark, args.arrivals), Dataset(spark, args.data).catalogue, args.interval)
+    return monitor.read()
+
+
+def _stream_genres(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow each genre string's volume and mean over a sliding week."""
+    monitor = GenrePopularityMonitor(spark, args.output)
+    monitor.run(read_feed(spark, args.arrivals), Dataset(spark, args.data).catalogue, args.interval)
+    return monitor.read()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not run through spark-submit")
@@ -145,13 +188,19 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--shrinkage", nargs=4, type=float, default=Shrinkage(), metavar=Shrinkage._fields)
     fit.add_argument("--min-genre-count", type=int, default=MIN_GENRE_COUNT)
     command("tune", _tune, "data", "output")
+    command("solve", _solve, "data", "output")
+    command("factorise", _factorise, "data", "output")
     command("score", _score, "data", "model", "output")
     command("recommend", _recommend, "data", "model", "output").add_argument("--top", type=int, default=10)
     command("fold-in", _fold_in, "data", "model")
+    command("merge", _merge, "data", "output")
     for stream in (
         command("stream-deliveries", _stream_deliveries, "arrivals", "output"),
         command("stream-feed", _stream_feed, "arrivals", "data", "output"),
         command("stream-requests", _stream_requests, "arrivals", "data", "model", "output"),
+        command("stream-item-bias", _stream_item_bias, "arrivals", "data", "output"),
+        command("stream-daily-error", _stream_daily_error, "arrivals", "data", "model", "output"),
+        command("stream-genres", _stream_genres, "arrivals", "data", "output"),
     ):
         stream.add_argument("--interval", help="keep running, and look for new files this often, such as '1 minute'")
     return parser

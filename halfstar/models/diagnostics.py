@@ -1,11 +1,11 @@
 """Where a model errs, and where it has nothing to go on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import rmse
+from halfstar.functions.aggregates import rmse, share
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, utc_year
 from halfstar.models.fitting import BiasFit, count_column
 from halfstar.models.terms import FINAL, ITEM, PLAIN, TERMS, USER, USER_GENRE, Chain, Term
@@ -78,6 +78,37 @@ def strict_errors_by_item(fit: BiasFit, holdout: DataFrame, chain: Chain = PLAIN
     )
 
 
+def ranking_quality(
+    recommendations: DataFrame, holdout: DataFrame, cutoffs: Sequence[int] = (1, 3, 5, 10), liked_from: float = 4.0
+) -> DataFrame:
+    """How often the first ``cutoff`` recommendations are items that the user went on to like in the holdout.
+
+    Returns ``cutoff, n_users, hit_rate, precision, recall``, averaged over the users who have both recommendations
+    and a liked item. Each weighs the same, so one busy account cannot decide the result.
+    """
+    pair = ["user_id", "item_id"]
+    liked = holdout.where(F.col("rating") >= liked_from).select(*pair, F.lit(True).alias("liked"))
+    pairs = liked.unionByName(recommendations.select(*pair, "rank"), allowMissingColumns=True).groupBy(pair)
+    hits = [F.count_if(F.col("liked") & (F.col("rank") <= cutoff)) for cutoff in cutoffs]
+    users = (
+        pairs.agg(F.max("liked").alias("liked"), F.min("rank").alias("rank"))
+        .groupBy("user_id")
+        .agg(F.count("liked").alias("n_liked"), F.count("rank").alias("n_recommended"), F.array(*hits).alias("hits"))
+        .where("n_liked > 0 AND n_recommended > 0")
+    )
+    by_cutoff = F.explode(F.map_from_arrays(F.lit(list(cutoffs)), "hits")).alias("cutoff", "n_hits")
+    return (
+        users.select("n_liked", by_cutoff)
+        .groupBy("cutoff")
+        .agg(
+            F.count("*").alias("n_users"),
+            share(F.col("n_hits") > 0).alias("hit_rate"),
+            F.expr("avg(n_hits / cutoff) AS precision"),
+            F.expr("avg(n_hits / n_liked) AS recall"),
+        )
+    )
+
+
 def term_coverage(
     train: DataFrame, holdouts: Mapping[str, DataFrame], catalogue: DataFrame, min_genre_count: int = MIN_GENRE_COUNT
 ) -> DataFrame:

@@ -19,13 +19,20 @@ from tests.samples import INVALID_RATINGS, TINY_TEST, TINY_TRAIN, catalogue_fram
 PENALTIES = {"item": 2, "user": 5, "item_year": 40, "user_genre": 8}
 
 
+def errors_under(solution: pd.DataFrame, rows: pd.DataFrame, mean: float) -> pd.Series:
+    """What the mean and a table of biases leave of each rating."""
+    errors = rows.rating - mean
+    for term, table in solution.groupby("term"):
+        keys = brute_force.KEYS[term]
+        errors -= rows.join(table.set_index(keys).bias, on=keys).bias.fillna(0)
+    return errors
+
+
 def assert_converged(train: pd.DataFrame, solution: pd.DataFrame, terms: list[str]) -> None:
     """Each key has a bias, and each bias is within 0.001 of its best value given all the others."""
     supported = train.groupby("genres").rating.transform("size") >= 1000
     tables = {term: solution[solution.term == term].set_index(brute_force.KEYS[term]) for term in terms}
-    train = train.assign(error=train.rating - train.rating.mean())
-    for term, table in tables.items():
-        train["error"] -= train.join(table.bias, on=brute_force.KEYS[term]).bias.fillna(0).astype(float)
+    train = train.assign(error=errors_under(solution, train, train.rating.mean()))
     assert set(solution.term) == set(terms)
     for term, table in tables.items():
         errors = (train[supported] if term == "user_genre" else train).groupby(brute_force.KEYS[term]).error
@@ -49,9 +56,24 @@ def test_item_and_user_biases_converge_and_record_their_progress(spark, odd_dir,
     assert progress[-1][1] < 0.001 < progress[0][1]
 
 
-def test_all_four_terms_converge(spark, odd_dir):
-    solution = exact_frame(learning.solve_full_regression(spark, odd_dir))
-    assert_converged(brute_force.load(odd_dir, "ratings"), solution, list(PENALTIES))
+@pytest.fixture(scope="module")
+def full_solution(spark, odd_dir):
+    return exact_frame(learning.solve_full_regression(spark, odd_dir))
+
+
+def test_all_four_terms_converge(odd_dir, full_solution):
+    assert_converged(brute_force.load(odd_dir, "ratings"), full_solution, list(PENALTIES))
+
+
+def test_both_ways_of_fitting_are_scored_on_the_validation_table(spark, odd_dir, full_solution):
+    train, validation = brute_force.load(odd_dir, "ratings"), brute_force.load(odd_dir, "validation_ratings")
+    mean = train.rating.mean()
+    joint = brute_force.rmse(errors_under(full_solution, validation, mean))
+    one_pass = brute_force.rmse(mean + brute_force.biases(train, validation).sum(axis=1) - validation.rating)
+    assert rows_of(learning.compare_joint_fit(spark, odd_dir)) == [
+        ("joint", len(validation), pytest.approx(joint)),
+        ("one_pass", len(validation), pytest.approx(one_pass)),
+    ]
 
 
 def test_the_joint_fit_is_the_ridge_solution(spark):

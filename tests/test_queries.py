@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_heavy_keys",
     "approx_profile_quantiles",
     "approx_three_way_split",
+    "compare_joint_fit",
     "learn_genre_effects",
     "learn_latent_factors",
     "learn_term_weights",
