@@ -12,6 +12,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
@@ -162,11 +163,17 @@ def _stream_genres(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return monitor.read()
 
 
+def _not_negative(text: str) -> float:
+    if not float(text) >= 0:
+        raise argparse.ArgumentTypeError(f"must be 0 or more, not {text}")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not run through spark-submit")
     parser.add_argument("--rows", type=int, default=60, help="how many result rows to print")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -185,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         command(name, job, "rating_files", "catalogue_files", "output")
     command("report", _report, "study")
     fit = command("fit", _fit, "data", "model")
-    fit.add_argument("--shrinkage", nargs=4, type=float, default=Shrinkage(), metavar=Shrinkage._fields)
+    fit.add_argument("--shrinkage", nargs=4, type=_not_negative, default=Shrinkage(), metavar=Shrinkage._fields)
     fit.add_argument("--min-genre-count", type=int, default=MIN_GENRE_COUNT)
     command("tune", _tune, "data", "output")
     command("solve", _solve, "data", "output")
@@ -217,7 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("halfstar").setLevel(logging.INFO)
     try:
         args.job(build_session(args.master), args).show(args.rows, truncate=60)
-    except HalfstarError as error:
+    except (HalfstarError, AnalysisException) as error:
         print(f"halfstar: {error}", file=sys.stderr)
         return 1
     return 0
