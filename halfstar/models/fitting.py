@@ -23,13 +23,16 @@ from halfstar.errors import NoRatingsError
 from halfstar.functions.ratings import genre_key, utc_year
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE, Bias, Chain, Term
-from halfstar.operators.lookup import HotKeys, flag_matches, keep_matches, lookup
+from halfstar.operators.lookup import HotKeys, flag_matches, keep_matches, lookup, measured
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
 from halfstar.sources.scratch import materialize
 
 # Given a name and a function that builds a table, stores the table and returns it as read back.
 Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+# The residual sums of one term's table: each column's name, and the biases that are subtracted in it.
+Recipes = Mapping[str, Chain]
+
 
 def store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
     return materialize(build())
@@ -152,7 +155,7 @@ class BiasFit:
                 selected[term] = fitted[term].selectExpr(*term.keys, *genres, count_column(term), *sums)
         return selected
 
-    def _table_with(self, term: Term, recipes: Mapping[str, Chain], earlier: Mapping[Term, DataFrame]) -> DataFrame:
+    def _table_with(self, term: Term, recipes: Recipes, earlier: Mapping[Term, DataFrame]) -> DataFrame:
         for table in self._tables[term]:
             if recipes.keys() <= set(table.columns):
                 return table
@@ -160,24 +163,30 @@ class BiasFit:
         self._tables[term].append(self._store(name, lambda: self._fit_term(term, recipes, earlier)))
         return self._tables[term][-1]
 
-    def _fit_term(self, term: Term, recipes: Mapping[str, Chain], earlier: Mapping[Term, DataFrame]) -> DataFrame:
+    def _fit_term(self, term: Term, recipes: Recipes, earlier: Mapping[Term, DataFrame]) -> DataFrame:
         if term == USER:
             return self._sum_residuals(term, recipes, earlier[ITEM], ITEM.keys)
+
         if term == ITEM_YEAR:
             sums = self._sum_residuals(term, recipes, earlier[USER], USER.keys)
             # The item's own columns stay in this table, so that the user-genre scan finds everything in one place.
-            sums = _subtract_parent(sums, term, recipes, earlier[ITEM])
+            sums = self._subtract_parent(term, recipes, sums, earlier[ITEM])
             if not self._has_genres:
                 return sums
-            supported = supported_genres(self.items, self.min_genre_count)
+            supported = measured(supported_genres(self.items, self.min_genre_count))
             return flag_matches(sums, supported, ["genres"], "supported", HotKeys(self.items))
+
         if not self._has_genres:
             raise ValueError("the user-genre bias needs a catalogue")
         sums = self._sum_residuals(term, recipes, earlier[ITEM_YEAR].where("supported"), ITEM_YEAR.keys)
-        return _subtract_parent(sums, term, recipes, earlier[USER]).selectExpr(*sums.columns)
+        return self._subtract_parent(term, recipes, sums, earlier[USER]).selectExpr(*sums.columns)
+
+    def _sum_residuals(self, term: Term, recipes: Recipes, side: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Per key, the count and each recipe's sum of residuals under all its biases but the term's parent.
 
-    def _sum_residuals(self, term: Term, recipes: Mapping[str, Chain], side: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Per key, the count and each recipe's sum of residuals under all its biases but the term's parent."""
+        ``side`` is the one table that holds those biases. Ratings that it gives no key, because their genre string
+        is not supported, are left out.
+        """
         hot = self._scans[term]
         new_keys = [key for key in term.keys if key not in hot.rows.columns]
         expected = [
@@ -188,6 +197,13 @@ class BiasFit:
         sums = [F.expr(f"sum(rating - {column}) AS {column}") for column in recipes]
         return rows.dropna(subset=term.keys).groupBy(*term.keys).agg(F.count("*").alias(count_column(term)), *sums)
 
+    def _subtract_parent(self, term: Term, recipes: Recipes, sums: DataFrame, parents: DataFrame) -> DataFrame:
+        corrected = {}
+        for column, against in recipes.items():
+            parent_bias = bias_sql(*(bias for bias in against if bias.term == term.parent))
+            corrected[column] = F.expr(f"{column} - {count_column(term)} * {parent_bias}")
+        return lookup(sums, parents, term.parent.keys, self._scans[term]).withColumns(corrected)
+
 
 def _item_totals(train: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     totals = train.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
@@ -196,14 +212,6 @@ def _item_totals(train: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     return totals.join(catalogue.select("item_id", "genres"), "item_id", "full").withColumn("genres", genre_key())
 
 
-def _subtract_parent(sums: DataFrame, term: Term, recipes: Mapping[str, Chain], parents: DataFrame) -> DataFrame:
-    corrected = {
-        column: F.expr(f"{column} - {count_column(term)} * {bias_sql(*(b for b in against if b.term == term.parent))}")
-        for column, against in recipes.items()
-    }
-    return sums.join(parents, list(term.parent.keys)).withColumns(corrected)
-
-
 def _with_dependencies(biases: Iterable[Bias]) -> Iterator[Bias]:
     """The biases and all they subtract. A scan reads every earlier term's table, so skipped terms are filled in."""
     for bias in biases:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import utc_year
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import Shrinkage, bias_chain
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, measured
 from halfstar.operators.ranking import best_first, top_per_group
 from halfstar.operators.summaries import rating_stats
 
@@ -18,7 +18,7 @@ def items_within_genres(fit: BiasFit, genre_lam: float = 2, item_lam: float = 2)
     genre_bias = F.zeroifnull(F.try_divide(F.sum("excess"), F.sum("n") + genre_lam))
     item_bias = F.zeroifnull(F.try_divide(F.expr("excess - n * b_genre"), F.col("n") + item_lam))
     return (
-        lookup(items, items.groupBy("genres").agg(genre_bias.alias("b_genre")), ["genres"])
+        lookup(items, measured(items.groupBy("genres").agg(genre_bias.alias("b_genre"))), ["genres"])
         .withColumn("b_item", item_bias)
         .withColumn("expected_rating", F.expr("b_genre + b_item") + fit.mean)
         .drop("excess")

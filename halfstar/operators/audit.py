@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, in_time_range, is_complete, is_valid, on_scale
-from halfstar.operators.lookup import keep_matches, lookup
+from halfstar.operators.lookup import keep_matches, lookup, measured
 from halfstar.sources.scratch import materialize
 
 
@@ -72,6 +72,6 @@ def key_conflicts(entries: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def judge_catalogue(entries: DataFrame) -> DataFrame:
     """Add ``reason``: ``item_id`` if the id is missing, ``repeated_id`` on every entry of such an id, else null."""
-    counted = lookup(entries, repeated_item_ids(entries).select("item_id", "n_lines"), ["item_id"])
+    counted = lookup(entries, measured(repeated_item_ids(entries).select("item_id", "n_lines")), ["item_id"])
     reason = F.when(F.isnull("item_id"), "item_id").when(F.isnotnull("n_lines"), "repeated_id")
     return counted.select(*entries.columns, reason.alias("reason"))

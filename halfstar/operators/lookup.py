@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
+from halfstar.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -51,6 +52,11 @@ class HotKeys:
         return self._pieces[known]
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store an aggregate that is probably small but is estimated from its large input, so that its true size counts."""
+    return table if size_in_bytes(table) <= broadcast_limit(table.sparkSession) else materialize(table)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 

@@ -29,11 +29,16 @@ def audience_estimates(ratings: DataFrame, dimensions: Sequence[str]) -> DataFra
         F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"),
         F.hll_sketch_agg("item_id", HLL_PRECISION).alias("items"),
     )
-    return cells.cube(*dimensions).agg(
+    estimates = cells.cube(*dimensions).agg(
         F.sum("n").alias("n_ratings"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("items")).alias("items_estimate"),
     )
+    # A cube of no rows lacks even its grand total, so a row of zeros is merged into that.
+    measures = estimates.columns[len(dimensions) :]
+    zeros = ratings.sparkSession.range(1, numPartitions=1).selectExpr(*[f"0L AS {name}" for name in measures])
+    with_total = estimates.unionByName(zeros, allowMissingColumns=True).groupBy(*dimensions)
+    return with_total.agg(*[F.max(name).alias(name) for name in measures])
 
 
 def profile_quantiles(ratings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from halfstar.functions.aggregates import share
 from halfstar.functions.ratings import genre_key, single_genres, utc_date
 from halfstar.operators.cleaning import is_missing
-from halfstar.operators.lookup import keep_matches, lookup
+from halfstar.operators.lookup import keep_matches, lookup, measured
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -154,7 +154,7 @@ def supported_genres(items: DataFrame, min_count: int = MIN_GENRE_COUNT) -> Data
 def supported_items(items: DataFrame, min_count: int = MIN_GENRE_COUNT) -> DataFrame:
     """From items with ``genres`` and a count ``n``: ``item_id`` and genre key of those in supported genres, stored."""
     keyed = materialize(items.select("item_id", genre_key().alias("genres"), "n"))
-    return materialize(keep_matches(keyed, supported_genres(keyed, min_count), ["genres"]).drop("n"))
+    return materialize(keep_matches(keyed, measured(supported_genres(keyed, min_count)), ["genres"]).drop("n"))
 
 
 def rank_by_count(counts: DataFrame, key: str) -> DataFrame:

@@ -63,7 +63,7 @@ class Folder:
     def _resolve(self, name: str | None = None):
         hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
         path = hadoop_path(f"{self.path}/{name}" if name else self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 Location = str | os.PathLike | Folder

@@ -59,6 +59,10 @@ class StoredTable:
         version = self._write(rows)
         self._commit(version, previous["base"] if previous else version, rows.schema, label)
 
+    def compact(self) -> None:
+        """Rewrite an unpartitioned table as one version, after so many appends that listing them has become slow."""
+        self.replace(self.read(), label=self.label())
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         version = self.folder.next_version()
         rows.write.parquet(str(self.folder / version), partitionBy=list(partition_by) or None)

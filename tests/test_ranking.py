@@ -37,6 +37,12 @@ def test_scores_equal_to_nine_decimals_go_by_id(spark):
     assert rows_of(top.select("g", "rank", "id")) == [("a", 1, 2), ("a", 2, 3), ("b", 1, 9)]
 
 
+def test_a_hot_group_is_cut_down_before_the_shuffle(spark, capsys):
+    top_per_group(spark.range(100).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 3).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.floats(-10, 10, allow_subnormal=False) | st.sampled_from([3.0, 3.5]), min_size=1, max_size=30))
 def test_quantiles_equal_numpys(spark, values):

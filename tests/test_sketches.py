@@ -44,6 +44,10 @@ def test_every_heavy_key_is_found_and_no_light_one(spark, data_dir):
             assert abs(estimate - counts[key]) <= 0.001 * len(train)
 
 
-@pytest.mark.parametrize("query", [approx_audience_counts, approx_heavy_keys, approx_profile_quantiles])
+def test_no_ratings_have_an_audience_of_zero(spark, empty_dir):
+    assert approx_audience_counts(spark, empty_dir).collect() == [(None, None, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("query", [approx_heavy_keys, approx_profile_quantiles])
 def test_no_ratings_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

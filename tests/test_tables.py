@@ -28,6 +28,14 @@ def test_replace_supersedes_and_append_adds(spark, tmp_path):
     assert [Path(path).name for path in table.superseded_versions()] == ["v00000001"]
 
 
+def test_compacting_keeps_the_rows_and_the_label(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for batch in range(2):
+        table.append(spark.range(1), label=batch)
+    table.compact()
+    assert (rows_of(table.read()), table.label(), len(table.superseded_versions())) == ([(0,), (0,)], 1, 2)
+
+
 def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     StoredTable(spark, tmp_path).replace(spark.range(2))
