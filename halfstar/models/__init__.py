@@ -1 +1 @@
-"""Rating predictors, and the tools to fit, tune, judge and store them."""
+"""Rating predictors, and the tools to fit, tune, score and store them."""

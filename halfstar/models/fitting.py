@@ -70,6 +70,7 @@ class BiasFit:
         self.min_genre_count = min_genre_count
         self._has_genres = catalogue is not None
         self._store = store
+        self._prepared: list[DataFrame] = []
         rows = train.select("user_id", "item_id", "rating", utc_year().alias("year_rated"))
         # Per term, the rows that it is fitted on, with their hot keys.
         self._scans = dict.fromkeys(TERMS, HotKeys(rows))
@@ -94,14 +95,23 @@ class BiasFit:
     def attach(self, rows: DataFrame, *chains: Chain) -> DataFrame:
         """Add ``year_rated``, ``genres`` and whatever the chains' predictions need, with one join per term."""
         tables = self._tables_for([Bias(ITEM), *(bias for chain in chains for bias in chain)])
-        rows = rows.drop("genres").withColumn("year_rated", utc_year())
+        if not any(rows is prepared for prepared in self._prepared):
+            added = [name for table in tables.values() for name in table.columns if name not in ("user_id", "item_id")]
+            rows = rows.drop(*added).withColumn("year_rated", utc_year())
         hot = HotKeys(rows)
         for term, table in tables.items():
-            rows = lookup(rows, table, term.keys, hot)
-            if term == ITEM and self._has_genres:
+            missing = [name for name in table.columns if name not in rows.columns]
+            if missing:
+                rows = lookup(rows, table.selectExpr(*term.keys, *missing), term.keys, hot)
+            if "genres" in missing:
                 rows = rows.withColumn("genres", genre_key())
         return rows
 
+    def prepare(self, rows: DataFrame, *chains: Chain) -> DataFrame:
+        """``attach`` and store rows that will be scored many times. For them, later calls join only what is new."""
+        self._prepared.append(materialize(self.attach(rows, *chains)))
+        return self._prepared[-1]
+
     def predict(self, rows: DataFrame, chain: Chain = FINAL) -> DataFrame:
         """``attach`` for a single chain, with its prediction in ``pred``."""
         return self.attach(rows, chain).withColumn("pred", self.prediction(chain))
@@ -134,7 +144,7 @@ class BiasFit:
         rows = keep_matches(with_genres, wanted, USER_GENRE.keys, hot).drop("genres")
 
         narrowed = copy.copy(self)
-        narrowed._store = store_in_scratch
+        narrowed._store, narrowed._prepared = store_in_scratch, []
         narrowed._scans = self._scans | {USER_GENRE: HotKeys(materialize(rows))}
         narrowed._tables = {term: list(tables) for term, tables in self._tables.items()}
         return narrowed

@@ -1,7 +1,7 @@
 """Choosing shrinkages, the genre threshold and further terms by their error on a test table."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from halfstar.models.terms import (
     FINAL,
     ITEM,
     ITEM_YEAR,
+    PLAIN,
     TERMS,
     USER,
     USER_GENRE,
@@ -71,9 +72,14 @@ def tune_greedily(
     fit: BiasFit, test: DataFrame, grids: Grids = GRIDS, store: Store = store_in_scratch
 ) -> tuple[Shrinkage, DataFrame]:
     """Sweep each term once, in order, passing every winner on. Returns the winners and all scores by ``stage``."""
+    prepared = cache(lambda: fit.prepare(test, PLAIN))
+
+    def sweep_from(settled: Shrinkage, term: Term) -> DataFrame:
+        return sweep(fit, prepared(), term, settled, grids)
+
     chosen, sweeps = Shrinkage(), []
     for term in TERMS:
-        scores = store(f"sweep_{term.name}", lambda term=term, chosen=chosen: sweep(fit, test, term, chosen, grids))
+        scores = store(f"sweep_{term.name}", partial(sweep_from, chosen, term))
         winner = scores.where("best").first()
         if winner is None:
             raise NoRatingsError("cannot tune: the test table has no valid rating")
@@ -96,11 +102,12 @@ def tune_by_descent(
     current, before, passes = start, None, 0
     with scratch_scope(test.sparkSession):
         narrowed = fit.narrowed_to(test)
+        prepared = narrowed.prepare(test, PLAIN[:2])
         while current != before:
             before, passes = current, passes + 1
             for term in TERMS:
                 options = [current.changed(term, lam) for lam in sorted(grids[term])]
-                errors |= _test_errors(narrowed, test, sorted({*options, current} - errors.keys()))
+                errors |= _test_errors(narrowed, prepared, sorted({*options, current} - errors.keys()))
                 lowest = min(errors[option] for option in options)
                 best = next(option for option in options if errors[option] <= lowest + TIE_TOLERANCE)
                 if errors[current] - errors[best] > min_gain:

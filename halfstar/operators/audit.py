@@ -70,7 +70,7 @@ def key_conflicts(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     return repeated_item_ids(entries).join(counts, "item_id", "left").fillna(0, "n_ratings")
 
 
-def judge_catalogue(entries: DataFrame) -> DataFrame:
+def check_catalogue(entries: DataFrame) -> DataFrame:
     """Add ``reason``: ``item_id`` if the id is missing, ``repeated_id`` on every entry of such an id, else null."""
     counted = lookup(entries, measured(repeated_item_ids(entries).select("item_id", "n_lines")), ["item_id"])
     reason = F.when(F.isnull("item_id"), "item_id").when(F.isnotnull("n_lines"), "repeated_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import RATING_COLUMNS
-from halfstar.operators.audit import judge_catalogue
+from halfstar.operators.audit import check_catalogue
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location
@@ -29,21 +29,21 @@ def ingest_files(
     there is no telling which line is right, and joining on it would multiply ratings.
     """
     folder = Folder(spark, output)
-    judged = {
+    checked = {
         "rejected_rating_lines": parse_rating_lines(read_lines(spark, ratings_path)),
-        "rejected_catalogue_lines": judge_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
+        "rejected_catalogue_lines": check_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
     }
     with scratch_scope(spark):
-        ratings, entries = run_concurrently(spark, lambda name: _set_aside(judged[name], folder / name), judged)
+        ratings, entries = run_concurrently(spark, lambda name: _set_aside(checked[name], folder / name), checked)
         catalogue = StoredTable(spark, folder / "catalogue").replace(entries)
         return StoredTable(spark, folder / "ratings").replace(
             with_catalogue(ratings, catalogue), label=label, check=lambda written: _check_count(ratings, written)
         )
 
 
-def _set_aside(judged: DataFrame, quarantine: Folder) -> DataFrame:
+def _set_aside(checked: DataFrame, quarantine: Folder) -> DataFrame:
     """Write the lines that have a ``reason`` and return the others' typed columns. The text is read only once."""
-    lines = materialize(judged.withColumn("line", F.when(F.expr(REJECTED), F.col("line"))))
+    lines = materialize(checked.withColumn("line", F.when(F.expr(REJECTED), F.col("line"))))
     StoredTable(lines.sparkSession, quarantine).replace(lines.where(REJECTED).select("line", "reason"))
     logger.info("%d of %d lines went to %s", *lines.selectExpr("count(reason)", "count(*)").first(), quarantine)
     return lines.where(ACCEPTED).drop("line", "reason")

@@ -17,7 +17,8 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str, output: str | None
     return quarantine_rating_lines(lines, output or new_folder(spark, "quarantine"))
 
 
-REJECTED_RATING_LINES_SQL = f"{sql.WITH_LINES} SELECT delivery, line, reason FROM judged_lines WHERE reason IS NOT NULL"
+REJECTED_RATING_LINES_SQL = f"""{sql.WITH_LINES}
+    SELECT delivery, line, reason FROM checked_lines WHERE reason IS NOT NULL"""
 
 
 def catalogue_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def catalogue_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATALOGUE_KEY_CHECK_SQL = f"""{sql.WITH_LINES}
     SELECT item_id, count(*) AS n_lines, count(DISTINCT (title, genres)) AS n_versions,
-           (SELECT count(*) FROM judged_lines j WHERE reason IS NULL AND j.item_id = e.item_id) AS n_ratings
+           (SELECT count(*) FROM checked_lines j WHERE reason IS NULL AND j.item_id = e.item_id) AS n_ratings
     FROM entries e WHERE item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1"""
 
 

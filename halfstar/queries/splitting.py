@@ -1,4 +1,4 @@
-"""Splitting the rating log, and judging splits."""
+"""Splitting the rating log, and checking splits."""
 
 from dataclasses import replace
 

@@ -151,7 +151,7 @@ WITH_LINES = f"""
         SELECT delivery, line, len(f) AS n_fields, {number("f[1]")} AS user_id, {number("f[2]")} AS item_id,
                {number("f[3]", "DOUBLE")} AS rating, {number("f[4]")} AS ts
         FROM rating_fields),
-    judged_lines AS (
+    checked_lines AS (
         SELECT *, CASE WHEN n_fields <> 4 THEN 'field_count'
                        WHEN user_id IS NULL THEN 'user_id'
                        WHEN item_id IS NULL THEN 'item_id'

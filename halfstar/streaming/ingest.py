@@ -61,8 +61,8 @@ class FeedLoader:
             (self.ratings, lambda batch: with_catalogue(self._unseen(batch.where(ACCEPTED)), catalogue)),
             (self.quarantine, lambda batch: batch.where(REJECTED)),
         ]
-        judged = feed.withColumn("reason", feed_fault(self.max_delay))
-        run_batches(judged, outputs, self.folder / "checkpoint", interval)
+        checked = feed.withColumn("reason", feed_fault(self.max_delay))
+        run_batches(checked, outputs, self.folder / "checkpoint", interval)
 
     def _unseen(self, accepted: DataFrame) -> DataFrame:
         """The distinct ratings that the table lacks.

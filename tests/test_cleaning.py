@@ -1,6 +1,6 @@
 import math
 
-from halfstar.operators.audit import judge_catalogue
+from halfstar.operators.audit import check_catalogue
 from halfstar.operators.cleaning import fill_with_zero, without_rows_of
 from halfstar.session import local_table
 from tests.comparison import assert_same_table, rows_of
@@ -24,7 +24,7 @@ def test_missing_equals_missing_when_rows_are_subtracted(spark):
 
 def test_every_entry_of_a_repeated_id_is_refused(spark):
     entries = catalogue_frame(spark, [(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (None, "c", ""), (None, "c", "")])
-    assert rows_of(judge_catalogue(entries).select("item_id", "reason")) == [
+    assert rows_of(check_catalogue(entries).select("item_id", "reason")) == [
         (None, "item_id"),
         (None, "item_id"),
         (1, "repeated_id"),

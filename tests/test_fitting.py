@@ -64,6 +64,14 @@ def test_a_fit_and_its_model_predict_alike(spark, fit, holdout):
     assert column(fit.model().predict(holdout, catalogue_frame(spark)), "pred") == close_to(FINAL_PREDICTIONS)
 
 
+def test_prepared_rows_are_joined_only_to_what_they_lack_and_only_by_their_own_fit(spark, fit, holdout):
+    prepared = fit.prepare(holdout, PLAIN)
+    assert "Join" not in fit.predict(prepared, FINAL[:2])._jdf.queryExecution().optimizedPlan().toString()
+    assert column(fit.predict(prepared), "pred") == close_to(FINAL_PREDICTIONS)
+    other_fit = BiasFit(ratings_frame(spark, [(1, 10, 2.0, 1)]), catalogue_frame(spark))
+    assert column(other_fit.predict(prepared), "pred") == [2.0] * 4
+
+
 def test_a_model_can_take_genres_from_the_rows_and_leaves_them_as_they_are(spark, fit):
     rows = with_catalogue(ratings_frame(spark, [*TINY_TEST, (9, 99, 1.0, 1)]), catalogue_frame(spark))
     predicted = fit.model().predict(rows)

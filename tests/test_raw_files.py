@@ -30,8 +30,8 @@ def test_a_line_gets_its_first_fault(spark):
         "1::2::5::0": "ts",
         "1::2::5::1": None,
     }
-    judged = parse_rating_lines(local_table(spark, [(line,) for line in expected], "line string"))
-    assert dict(judged.select("line", "reason").collect()) == expected
+    checked = parse_rating_lines(local_table(spark, [(line,) for line in expected], "line string"))
+    assert dict(checked.select("line", "reason").collect()) == expected
 
 
 def test_catalogue_text_stays_verbatim(spark, tmp_path):
