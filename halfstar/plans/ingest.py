@@ -29,11 +29,11 @@ def ingest_files(
     there is no telling which line is right, and joining on it would multiply ratings.
     """
     folder = Folder(spark, output)
-    checked = {
-        "rejected_rating_lines": parse_rating_lines(read_lines(spark, ratings_path)),
-        "rejected_catalogue_lines": check_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
-    }
     with scratch_scope(spark):
+        checked = {
+            "rejected_rating_lines": parse_rating_lines(read_lines(spark, ratings_path)),
+            "rejected_catalogue_lines": check_catalogue(parse_catalogue_lines(read_lines(spark, catalogue_path))),
+        }
         ratings, entries = run_concurrently(spark, lambda name: _set_aside(checked[name], folder / name), checked)
         catalogue = StoredTable(spark, folder / "catalogue").replace(entries)
         return StoredTable(spark, folder / "ratings").replace(

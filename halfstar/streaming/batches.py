@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.errors import DataCheckError
 from halfstar.session import local_table
 from halfstar.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.sources.folders import Location
@@ -55,6 +56,8 @@ def run_batches(
             done = table.label()
             if done is None or done < batch_id:
                 add(table, transform(batch), batch_id)
+            elif done > batch_id:
+                raise DataCheckError(f"{table.folder} is ahead of {checkpoint}; was the checkpoint lost or replaced?")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)

@@ -12,7 +12,8 @@ from halfstar.models.storage import load_model
 from halfstar.plans.training import fit_and_save
 from halfstar.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.sources.folders import VersionedFolder
-from halfstar.streaming.batches import read_feed, read_requests
+from halfstar.sources.tables import StoredTable
+from halfstar.streaming.batches import read_feed, read_requests, run_batches
 from halfstar.streaming.ingest import DeliveryLoader, FeedLoader
 from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor
 from halfstar.streaming.scoring import RequestScorer
@@ -154,6 +155,14 @@ def test_every_request_is_answered_once(spark, tmp_path, run_with_a_stop, model_
     ]
 
 
+def test_a_table_is_not_continued_from_another_checkpoint(spark, tmp_path, feed_of):
+    feed = feed_of([(1, 1, 1.0, NOW, NOW)], [(2, 2, 2.0, NOW, NOW)])
+    outputs = [(StoredTable(spark, tmp_path / "table"), lambda batch: batch)]
+    run_batches(feed, outputs, tmp_path / "checkpoint")
+    with pytest.raises(StreamingQueryException, match="is ahead of"):
+        run_batches(feed, outputs, tmp_path / "another checkpoint")
+
+
 def test_a_stream_without_files_leaves_empty_tables(spark, tmp_path, feed_of):
     loader = FeedLoader(spark, tmp_path / "out")
     loader.run(feed_of(), catalogue_frame(spark))
