@@ -29,6 +29,7 @@ def yearly_drift(fit: BiasFit, shrinkage: Shrinkage = Shrinkage()) -> DataFrame:
     """How each item's mean rating and its item-year bias changed since the previous year in which it was rated."""
     _, _, item_year, _ = bias_chain(shrinkage)
     means = rating_stats(fit.train.withColumn("year_rated", utc_year()), "item_id", "year_rated").drop("n")
+    # One row per year, so this window is small however often an item was rated.
     history = Window.partitionBy("item_id").orderBy("year_rated")
     return (
         fit.estimates(bias=item_year)

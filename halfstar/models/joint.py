@@ -47,6 +47,7 @@ class _Side:
         """The best ``owner_bias`` and ``cell_bias`` for the rows' ``target``, one row per cell.
 
         A cell's bias absorbs ``n / (n + cell_lam)`` of what its owner leaves, so the owner sees only the rest.
+        The window holds an owner's cells and not its ratings, so it stays small for the busiest user or item.
         """
         cells = rows.groupBy(*self.keys).agg(F.count("*").alias("n"), F.sum("target").alias("total"))
         n, total, owner = F.col("n"), F.col("total"), Window.partitionBy(self.owner)

@@ -1,6 +1,7 @@
 """Every query that has a statement in SQL returns what DuckDB makes of that statement."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -31,20 +32,40 @@ WITHOUT_SQL = {
 COSTLY_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def compare_with_sql(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in COSTLY_OPERATORS if operator in plan]
     assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def check(spark, request, outcomes):
+    """``compare_with_sql``, run for all selected cases of a test at once, as one tiny query leaves cores idle."""
+
+    def report_outcome(name: str, data_dir: str) -> None:
+        test = request.function
+        if (test, name) not in outcomes:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({(test, case): pool.submit(compare_with_sql, spark, case, data_dir) for case in cases})
+        outcomes[test, name].result()
+
+    return report_outcome
+
+
 def test_only_the_known_queries_lack_sql():
     assert {name for name, statement in STATEMENTS.items() if statement is None} == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(check, odd_dir, name):
+    check(name, odd_dir)
 
 
 @pytest.mark.parametrize(
@@ -63,8 +84,8 @@ def test_on_odd_rows(spark, odd_dir, name):
         "split_three_way",
     ],
 )
-def test_with_shuffled_and_salted_joins(spark, medium_dir, no_broadcast, name):
-    check(spark, name, medium_dir)
+def test_with_shuffled_and_salted_joins(check, medium_dir, no_broadcast, name):
+    check(name, medium_dir)
 
 
 @pytest.mark.parametrize(
@@ -92,8 +113,8 @@ def test_with_shuffled_and_salted_joins(spark, medium_dir, no_broadcast, name):
         "split_three_way",
     ],
 )
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(check, empty_dir, name):
+    check(name, empty_dir)
 
 
 @pytest.fixture(scope="module")
@@ -117,8 +138,8 @@ def no_holdout_dir(tmp_path_factory):
         "validate_final_model",
     ],
 )
-def test_without_valid_holdout_rows(spark, no_holdout_dir, name):
-    check(spark, name, no_holdout_dir)
+def test_without_valid_holdout_rows(check, no_holdout_dir, name):
+    check(name, no_holdout_dir)
 
 
 @pytest.mark.parametrize("name", ["train_tune_validate", "tune_until_stable"])
