@@ -49,12 +49,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file under a draft name and rename it, so that readers see all of it or nothing."""
         file_system, path = self._resolve(name)
         draft = path.suffix(".draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):

@@ -4,7 +4,7 @@ Writing a table cuts its lineage and survives the loss of any executor. Unlike a
 the table's true size, which decides whether a later join may broadcast it.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,18 +13,23 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.errors import HalfstarError
+from halfstar.session import setting
 from halfstar.sources.folders import Folder
 
+# The environment variable that names the folder for a session on a single machine.
+LOCAL_SCRATCH = "HALFSTAR_SCRATCH"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without it may name one in ``HALFSTAR_SCRATCH``."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.partition("[")[0] == "local":
+        path = os.environ.get(LOCAL_SCRATCH)
     if not path:
-        if not context.master.startswith("local"):
-            raise HalfstarError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-        path = context.getCheckpointDir()
+        raise HalfstarError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Folder(spark, path)
 
 
@@ -43,8 +48,10 @@ class ScratchFolder(Folder):
         file_system.deleteOnExit(path)
 
     def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back. The shuffle files behind them are no longer needed, and are freed at once."""
         path = str(self / uuid.uuid4().hex)
-        rows.write.parquet(path)
+        with setting(self.spark, _SHUFFLE_CLEANUP, "true"):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

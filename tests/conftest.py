@@ -11,8 +11,9 @@ from tests.samples import odd_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish before the optimising compiler would pay off.
