@@ -106,7 +106,8 @@ def to_binary(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def from_binary(column: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The flat contents and bounds of a binary or string column without nulls."""
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     flat = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return flat, (offsets - offsets[0]) // flat.itemsize
