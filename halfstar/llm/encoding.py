@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +18,10 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import bounds_of, factorize, portions, ranges
 from halfstar.llm.words import byte_class, hash_spans, in_class, span_strings, utf8
 
-CACHE_SLOTS = 1 << 22
+CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 23
 STEP_BYTES = 1 << 20
+PIECES_PER_CALL = 128
 
 _SPACE = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[\x21-\x7E\x80-\xFF]")
@@ -74,21 +74,21 @@ def word_ends(data: bytes) -> np.ndarray:
 
 
 class PieceCache:
-    """Maps the hash of a piece to its ids. A newer piece takes over a slot, and a full cache starts afresh."""
+    """Maps the hash of a piece to its ids. Each slot keeps its two newest pieces, and a full cache starts afresh."""
 
     def __init__(self, tokenizer: Tokenizer, slots: int = CACHE_SLOTS, capacity: int = CACHE_IDS):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer, self.capacity = tokenizer, capacity
-        self.hashes = np.zeros(slots, np.uint64)
-        self.spans = np.zeros((slots, 2), np.int32)
+        self.tokenizer, self.slots, self.capacity = tokenizer, slots, capacity
+        self.hashes = np.zeros((2, slots), np.uint64)
+        self.spans = np.zeros((2, slots, 2), np.int32)
         self.ids = np.empty(capacity, np.min_scalar_type(max(tokenizer.get_vocab().values())))
         self.used = 0
 
         probe = _PROBE.encode()
         cuts = np.concatenate([[0], np.flatnonzero(word_ends(probe)), [len(probe)]])
         piecewise, _ = self._tokenize(span_strings(probe, cuts[:-1], cuts[1:]))
-        self.may_cut = np.array_equal(piecewise, self._tokenize(pa.array([_PROBE]))[0])
+        self.may_cut = piecewise.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def encode(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.used >= self.capacity:
@@ -97,26 +97,35 @@ class PieceCache:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         hashes = hash_spans(data, cuts[:-1], cuts[1:])
-        slots = (hashes % np.uint64(len(self.hashes))).astype(np.int64)
-        spans = self.spans.take(slots, axis=0)
+        slots = (hashes % self.slots).astype(np.int64)
 
-        missed = np.flatnonzero(self.hashes[slots] != hashes)
+        spans, missed = self.spans[0].take(slots, axis=0), np.flatnonzero(self.hashes[0][slots] != hashes)
+        spans[missed] = self.spans[1].take(slots[missed], axis=0)
+        missed = missed[self.hashes[1][slots[missed]] != hashes[missed]]
         codes, firsts = factorize(hashes[missed])
         new = missed[firsts]
         new_spans = self._append(*self._tokenize(span_strings(data, cuts[new], cuts[new + 1])))
         spans[missed] = new_spans[codes]
-        _, winners = factorize(slots[new])
-        self.hashes[slots[new[winners]]], self.spans[slots[new[winners]]] = hashes[new[winners]], new_spans[winners]
+        self._remember(slots[new], hashes[new], new_spans)
 
         starts, sizes = spans.T
         return self.ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists, step = [], 1024
-        for first in range(0, len(pieces), step):
-            encoded = self.tokenizer.encode_batch_fast(pieces[first : first + step].to_pylist(), add_special_tokens=False)
-            lists += [piece.ids for piece in encoded]
-        return np.fromiter(chain.from_iterable(lists), self.ids.dtype), np.fromiter(map(len, lists), np.int64)
+        """The ids of all pieces and the number for each. As pre-split words, many share a call yet stay apart."""
+        ids, sizes = [np.empty(0, self.ids.dtype)], [np.empty(0, np.int64)]
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            words = pieces[first : first + PIECES_PER_CALL].to_pylist()
+            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, self.ids.dtype))
+            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _remember(self, slots: np.ndarray, hashes: np.ndarray, spans: np.ndarray) -> None:
+        _, winners = factorize(slots)
+        for table, entries in ((self.hashes, hashes), (self.spans, spans)):
+            table[1][slots[winners]] = table[0][slots[winners]]
+            table[0][slots[winners]] = entries[winners]
 
     def _append(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         first, self.used = self.used, self.used + len(ids)
