@@ -8,6 +8,7 @@ that it does not name, so further columns cannot clash with theirs.
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # A task works on this much text at a time, or on one document if that is longer.
 BATCH_BYTES = 4 << 20
 
+# What a document adds to a group besides its text, so that a group of empty texts is bounded too.
+DOCUMENT_BYTES = 64
+
 
 def text_column() -> Column:
     """The ``text`` column, with any malformed UTF-8 replaced by U+FFFD."""
@@ -43,6 +47,11 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to differ from all columns."""
+    return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves that remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -66,6 +75,10 @@ class Corpus:
             rows = materialize(rows.groupBy("doc_id").agg(F.max("text").alias("text")))
         return cls(rows, n_documents, n_bytes or 0)
 
+    def n_groups(self, group_bytes: int) -> int:
+        """Into how many groups the documents must be dealt for each to be of about that size."""
+        return max(1, math.ceil((self.n_bytes + DOCUMENT_BYTES * self.n_documents) / group_bytes))
+
 
 def map_batches(
     rows: DataFrame,
@@ -73,7 +86,7 @@ def map_batches(
     schema: str | StructType,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run ``compute`` on each partition, handing it batches in which any ``text`` column is of bounded size."""
+    """Run ``compute`` on each partition, handing it batches whose strings and binaries are of bounded size."""
     struct, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,24 +118,27 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Recor
     return rows.groupBy(*keys).applyInArrow(run, struct)
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, keep: Sequence[str]) -> DataFrame:
-    """For every row, the columns ``keep`` and then those that ``compute`` derives from the texts.
+def annotate(
+    docs: DataFrame, compute: Callable[..., Columns], schema: str, keep: Sequence[str], using: Sequence[str] = ()
+) -> DataFrame:
+    """For every row, the columns ``keep`` and then those that ``compute`` derives from ``text`` and the columns ``using``.
 
     A derived column replaces a kept one of the same name.
     """
-    derived = StructType.fromDDL(schema)
+    derived, n_inputs = StructType.fromDDL(schema), 1 + len(using)
     kept = [name for name in keep if name.lower() not in derived.names]
-    inputs = docs.select(text_column(), *[named(name).alias(f"kept_{index}") for index, name in enumerate(kept)])
+    inputs = docs.select(text_column(), *[named(name).alias(f"_{index}") for index, name in enumerate([*using, *kept])])
     result = StructType([docs.schema[name] for name in kept] + derived.fields)
-    return map_each(inputs, lambda batch: [*batch.columns[1:], *compute(batch["text"])], result)
+    return map_each(inputs, lambda batch: [*batch.columns[n_inputs:], *compute(*batch.columns[:n_inputs])], result)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if "text" in batch.column_names:
-            yield from (batch[part] for part in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit))
-        else:
-            yield batch
+        sizes = np.zeros(len(batch), np.int64)
+        for column in batch.columns:
+            if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        yield from (batch[part] for part in portions(sizes, limit))
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

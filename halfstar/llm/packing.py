@@ -4,8 +4,6 @@ Documents are dealt at random into groups of bounded size, and each group is pac
 is cut only if it is longer than a sequence: into full sequences and one remainder.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +14,6 @@ from halfstar.llm.corpus import Columns, Corpus, map_groups
 from halfstar.llm.encoding import Encoder
 
 GROUP_BYTES = 8 << 20
-
-# What a document adds to its group besides its text, so that a group of empty texts is bounded too.
-DOCUMENT_BYTES = 64
 ID_BYTES = 4
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
@@ -102,7 +97,7 @@ def pack_documents(
         return sequence_ids, filled, to_binary(padded, padded_bounds), pieces
 
     corpus = Corpus.of(docs)
-    groups = max(1, math.ceil((corpus.n_bytes + DOCUMENT_BYTES * corpus.n_documents) / group_bytes))
+    groups = corpus.n_groups(group_bytes)
     dealt = corpus.rows.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
     return map_groups(dealt, ["group"], pack_group, _SEQUENCES)
 
