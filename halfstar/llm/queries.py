@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import from_lists
-from halfstar.llm.corpus import Columns, map_each
+from halfstar.llm.corpus import Columns, Corpus, in_fold, map_each
 from halfstar.llm.encoding import Encoder, vocabulary_file
+from halfstar.llm.language_id import LanguageIdentifier
+from halfstar.llm.language_model import SubwordCorpus
+from halfstar.llm.near_duplicates import JaccardJoin
 from halfstar.llm.packing import pack_documents, piece_digests
+from halfstar.llm.phrase_index import PhraseIndex
+from halfstar.llm.quality import judge_quality, learn_references
 from halfstar.llm.substrings import remove_repeated_passages
+from halfstar.llm.surrogates import Pseudonymizer, session_key
 from halfstar.llm.token_store import TokenStore
+from halfstar.llm.toxicity import ToxicityModel
+from halfstar.llm.word_baseline import unigram_scores
 from halfstar.sources.scratch import ScratchFolder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -22,6 +30,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity after deobfuscation. The labels of one document in five are held out."""
+    docs, held_out = read_table(spark, data_dir), in_fold(5, 0)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's log probability under the attention model and a word baseline. One in seven is held out."""
+    corpus, held_out = Corpus.of(read_table(spark, data_dir)), in_fold(7, 2)
+    baseline = unigram_scores(corpus, ~held_out)
+    subwords = SubwordCorpus.of(corpus, Encoder(spark, vocabulary_file(WORD_VOCABULARY)))
+    scores = subwords.score(subwords.where(~held_out).train())
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
+    return baseline.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by plain counts and by its distance from the corpus's own language references."""
+    docs = read_table(spark, data_dir)
+    return judge_quality(docs, learn_references(docs))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a ten-word passage of the benchmark, and name the items they come from."""
+    index = PhraseIndex(spark, ScratchFolder(spark)).build(read_table(spark, data_dir))
+    return index.contamination(read_table(spark, data_dir, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 or more between their four-word shingles."""
+    join = JaccardJoin(read_table(spark, data_dir), shingle_words=4, threshold=0.85)
+    return join.components().select("doc_id", "n_shingles", "component_id")
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to earlier 20-word passages, and give a digest of what it keeps."""
     kept = remove_repeated_passages(read_table(spark, data_dir), window=20)
@@ -35,6 +86,18 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_each(store.read(), _with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, and whether it fits none. One document in four is held out of learning."""
+    docs, held_out = read_table(spark, data_dir), in_fold(4, 2)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text with its personal data and secrets replaced by surrogates."""
+    return Pseudonymizer(read_table(spark, data_dir), session_key(spark)).rewrite()
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and list where each piece of each document went."""
     encoder = Encoder(spark, vocabulary_file(BYTE_VOCABULARY))
