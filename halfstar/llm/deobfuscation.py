@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import bounds_of, combine, factorize, mix, ranges, run_bounds, to_lists
+from halfstar.llm.arrays import bounds_of, combine, factorize, mix, ranges, row_sums, run_bounds, to_lists
 from halfstar.llm.characters import (
     BOUNDARY,
     ORDER,
@@ -65,14 +65,11 @@ class Lattices:
     @classmethod
     def of(cls, codes: np.ndarray, bounds: np.ndarray) -> Lattices:
         """A position's first arc is the character itself; the last, if it may be dropped, is ``NOTHING``."""
-        sizes, is_letter = np.diff(bounds), symbol_table()[codes] != BOUNDARY
-        letters_before = bounds_of(is_letter).astype(np.int32)
-        follows_letter = letters_before[:-1] > np.repeat(letters_before[bounds[:-1]], sizes)
-        precedes_letter = letters_before[1:] < np.repeat(letters_before[bounds[1:]], sizes)
-        breaks_word = ~is_letter & follows_letter & precedes_letter
-
         n_readings, first_reading, readings = _readings()
-        n_readings = n_readings[codes] * (follows_letter | precedes_letter)
+        is_letter = symbol_table()[codes] != BOUNDARY
+        n_readings = n_readings[codes] * np.repeat(row_sums(is_letter, bounds) > 0, np.diff(bounds))
+        between_letters, between_readable = _enclosed(is_letter, bounds), _enclosed(is_letter | (n_readings > 0), bounds)
+        breaks_word = ~is_letter & np.where(n_readings > 0, between_letters, between_readable)
 
         echo = np.zeros(len(codes) + 2, bool)
         echo[2:-1] = codes[1:] == codes[:-1]
@@ -153,6 +150,12 @@ def _with_spaced_letters_joined(words: Words) -> Words:
     return Words(words.data, np.delete(words.starts, absorbed), np.delete(words.ends, absorbed - 1), bounds)
 
 
+def _enclosed(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each position has a marked one before it and another after it in its own lattice."""
+    before, sizes = bounds_of(marked).astype(np.int32), np.diff(bounds)
+    return (before[:-1] > np.repeat(before[bounds[:-1]], sizes)) & (before[1:] < np.repeat(before[bounds[1:]], sizes))
+
+
 def _spell(model: CharacterModel, histories: np.ndarray, costs: np.ndarray, paths: np.ndarray, symbols) -> None:
     """Extend some paths by a symbol each. A boundary clears the history, and costs nothing after another boundary."""
     grams = histories[paths] << SYMBOL_BITS | symbols
