@@ -20,7 +20,7 @@ from halfstar.llm.arrays import bounds_of, combine, factorize, mix, run_bounds
 from halfstar.llm.corpus import Columns, Corpus, map_each, map_groups
 from halfstar.sources.scratch import ScratchFolder
 
-BUCKET_RECORDS = 1 << 20
+BUCKET_RECORDS = 1 << 19
 MAX_FANOUT = 512
 
 # What is known about an occurrence: no other was seen, it is the earliest of several, or there is an earlier one.
@@ -108,7 +108,7 @@ class Repeats:
     def __init__(self, spark: SparkSession, lanes: int, n_records: int, send: Callable[[Buckets], DataFrame]):
         """``send`` packs about ``n_records`` occurrences for the given buckets."""
         by_key = Buckets.sized(spark, occurrence_type(lanes), _key_route, n_records)
-        self._by_document = by_document = Buckets.sized(spark, by_key.dtype, _document_route, n_records)
+        self._by_document = by_document = Buckets.sized(spark, occurrence_type(1), _document_route, n_records)
         survivors = by_key.gather(send(by_key), lambda records: by_document.pack(_repeated(records)), _PACKETS)
         self._scratch = ScratchFolder(spark)
         self._packets = self._scratch.store(survivors)
@@ -170,5 +170,9 @@ def _marked(records: np.ndarray) -> np.ndarray:
 
 
 def _repeated(records: np.ndarray) -> np.ndarray:
+    """The records of a bucket whose key repeats. Their keys have been compared, so one lane now suffices to name them."""
     codes, _ = factorize(records["key"])
-    return _marked(_in_order(records.compress((np.bincount(codes)[codes] > 1) | (records["state"] != ALONE))))
+    repeated = _marked(_in_order(records.compress((np.bincount(codes)[codes] > 1) | (records["state"] != ALONE))))
+    named = occurrences(repeated["doc_id"], repeated["place"], fingerprints(repeated))
+    named["state"] = repeated["state"]
+    return named
