@@ -17,6 +17,7 @@ Every pair must pass the Hamming bound and is then verified on its shingles' 64-
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -33,6 +34,7 @@ from halfstar.llm.arrays import (
     from_lists,
     mix,
     owners,
+    portions,
     ranges,
     row_sums,
     run_bounds,
@@ -40,7 +42,7 @@ from halfstar.llm.arrays import (
     to_lists,
 )
 from halfstar.llm.components import connected_components
-from halfstar.llm.corpus import Columns, Corpus, map_each, map_groups
+from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each
 from halfstar.llm.repeats import Repeats, fingerprints, occurrences
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialize
@@ -49,12 +51,14 @@ BLOCK_TYPE = np.dtype("<u2")
 BLOCKS_PER_WORD = 8 // BLOCK_TYPE.itemsize
 
 # One side of a tile holds about this many sets, or fewer if their sketches would exceed TILE_BYTES.
-TILE_SETS = 1024
+TILE_SETS = 256
 TILE_BYTES = 8 << 20
 
 # Only sizes the buckets in which signatures are counted.
 BYTES_PER_SIGNATURE = 10
 
+_TILE = ("band", "signature", "low", "high")
+
 
 @dataclass(frozen=True)
 class Sketching:
@@ -235,10 +239,9 @@ class JaccardJoin:
             .withColumn("other", F.explode(F.sequence(F.when(chunk < 0, 0).otherwise(-inside), outside - 1)))
         )
         tile = [F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high")]
-        tiles = dealt.select("signature", *tile, "chunk", "band", "set_id", "component", "size", "sketch")
-        return map_groups(
-            tiles, ["signature", "low", "high"], partial(_search_tile, self.sketching), "band int, left long, right long"
-        )
+        tiles = dealt.select("band", "signature", *tile, "chunk", "set_id", "component", "size", "sketch")
+        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "chunk")
+        return map_batches(in_order, partial(_search_tiles, self.sketching), "band int, left long, right long")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         ordered = candidates.groupBy(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
@@ -291,16 +294,31 @@ def _sketch_rows(sketching: Sketching, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"].take(rows), sketches.bands, np.diff(bounds)[rows], sketches.bits(), sets.take(rows)
 
 
-def _search_tile(sketching: Sketching, tile: pa.RecordBatch) -> Columns:
-    set_ids, components, sizes, chunks = (tile[name].to_numpy() for name in ("set_id", "component", "size", "chunk"))
-    sketches = from_lists(tile["sketch"])[0].view(np.uint64).reshape(len(tile), -1)
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    others = np.flatnonzero(chunks == low)
-    lefts, rights = [], []
-    for row in np.flatnonzero(chunks == high):
-        partners = others[(components[others] != components[row]) & ((low != high) | (others > row))]
-        hamming = np.bitwise_count(sketches[partners] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        close = set_ids[partners[sketching.within_reach(hamming, sizes[partners] + sizes[row])]].tolist()
-        lefts += [set_ids[row]] * len(close)
-        rights += close
-    return np.full(len(lefts), tile["band"][0].as_py()), lefts, rights
+def _search_tiles(sketching: Sketching, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Compare each row of a tile's high chunk with the rows of its low chunk that come before it."""
+    for tiles in _whole_tiles(batches):
+        column = {name: tiles[name].to_numpy() for name in tiles.column_names if name != "sketch"}
+        sketches = from_lists(tiles["sketch"])[0].view(np.uint64).reshape(len(tiles), -1)
+        bounds = run_bounds(*[column[name] for name in _TILE])
+        starts = np.repeat(bounds[:-1], np.diff(bounds))
+        n_low = np.repeat(row_sums(column["chunk"] == column["low"], bounds), np.diff(bounds))
+        n_partners = np.minimum(np.arange(len(tiles)) - starts, n_low) * (column["chunk"] == column["high"])
+        for part in portions(n_partners, TILE_BYTES // sketches[0].nbytes):
+            rows = np.repeat(np.arange(part.start, part.stop), n_partners[part])
+            pairs = np.stack([rows, ranges(starts[part], n_partners[part])])
+            pairs = pairs[:, np.not_equal(*column["component"][pairs])]
+            hamming = np.bitwise_count(np.bitwise_xor(*sketches.take(pairs, axis=0))).sum(axis=1, dtype=np.int64)
+            pairs = pairs[:, sketching.within_reach(hamming, column["size"][pairs].sum(axis=0))]
+            yield column["band"][pairs[0]], *column["set_id"][pairs]
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that each holds whole tiles of one band."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        last_tile = run_bounds(*[rows[name].to_numpy() for name in _TILE])[-2]
+        bands = run_bounds(rows["band"].to_numpy()[:last_tile])
+        yield from (rows[start:end] for start, end in zip(bands, bands[1:]))
+        rest = [rows[last_tile:]]
+    yield from rest
