@@ -8,8 +8,11 @@ holds tokens that follow similar tokens.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 from halfstar.llm.arrays import bounds_of, row_sums
 
@@ -21,8 +24,8 @@ CLASSES = 16
 NEIGHBOUR_GROUPS = 127
 CLUSTERING_STARTS, CLUSTERING_ROUNDS = 8, 20
 
-SCORING_BATCH_TOKENS = 4096
-MIN_TRAINING_BATCH_TOKENS, MAX_TRAINING_BATCH_TOKENS = 256, 4096
+SCORING_BATCH_TOKENS = 16384
+MIN_TRAINING_BATCH_TOKENS, MAX_TRAINING_BATCH_TOKENS = 256, 16384
 WANTED_STEPS = 500
 EMBEDDING_RATE = 10
 
@@ -30,6 +33,17 @@ EMBEDDING_RATE = 10
 MAX_LOGIT = 30.0
 
 
+class Layers(NamedTuple):
+    """Views of a model's parameters."""
+
+    embeddings: np.ndarray
+    query_key: np.ndarray
+    value: np.ndarray
+    distance_bias: np.ndarray
+    output: np.ndarray
+    class_bias: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """``parameters`` is one flat vector, so that copies trained side by side can be averaged."""
@@ -54,9 +68,10 @@ class AttentionModel:
         counts, random = neighbours.sum(axis=1) + 0.1, np.random.default_rng(seed)
         token_classes = _cluster(neighbours, classes, random)
         class_counts = np.bincount(token_classes, counts)
-        size = width * (len(counts) + 3 * width + len(class_counts)) + context + len(class_counts)
+        size = width * (len(counts) + 2 * width + len(class_counts)) + context + len(class_counts)
         parameters = random.normal(0, 0.5 / np.sqrt(width), size).astype(np.float32)
-        model = cls(token_classes, np.log(counts / class_counts[token_classes]), parameters, width, context, len(class_counts))
+        log_shares = np.log(counts / class_counts[token_classes])
+        model = cls(token_classes, log_shares, parameters, width, context, len(class_counts))
         *_, distance_bias, _, class_bias = model.layers(parameters)
         distance_bias[:], class_bias[:] = -np.log1p(np.arange(context)), np.log(class_counts / counts.sum())
         return model
@@ -65,12 +80,11 @@ class AttentionModel:
     def end_id(self) -> int:
         return len(self.token_classes) - 1
 
-    def layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of a flat vector: embeddings, query, key and value weights, distance bias, output weights, class bias."""
-        square, width = (self.width, self.width), self.width
-        shapes = [(self.end_id + 1, width), square, square, square, (self.context,), (width, self.n_classes), (self.n_classes,)]
+    def layers(self, flat: np.ndarray) -> Layers:
+        square, width, classes = (self.width, self.width), self.width, self.n_classes
+        shapes = [(self.end_id + 1, width), square, square, (self.context,), (width, classes), (classes,)]
         edges = bounds_of(np.array([np.prod(shape) for shape in shapes]))
-        return [flat[start:end].reshape(shape) for start, end, shape in zip(edges, edges[1:], shapes)]
+        return Layers(*[flat[start:end].reshape(shape) for start, end, shape in zip(edges, edges[1:], shapes)])
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability; each text must close with the end id.
@@ -80,16 +94,16 @@ class AttentionModel:
         """
         half, layers = self.context // 2, self.layers(self.parameters)
         inputs, targets, real, block_bounds = self._blocks(ids, bounds, half)
-        windows = np.hstack([np.roll(inputs, 1, axis=0), inputs])
-        opens_text = np.zeros(len(windows), bool)
+        inputs, opens_text = np.vstack([inputs[:1], inputs]), np.zeros(len(targets), bool)
         opens_text[block_bounds[:-1]] = True
 
-        totals, step = np.empty(len(windows)), max(1, SCORING_BATCH_TOKENS // half)
-        for first in range(0, len(windows), step):
-            batch = slice(first, first + step)
-            passed = Pass(layers, windows[batch], half, opens_text[batch])
-            scores = passed.log_chances(self.token_classes.take(targets[batch])) + self.token_log_shares.take(targets[batch])
-            totals[batch] = (scores * real[batch]) @ np.ones(half)
+        totals, step = np.empty(len(targets)), max(1, SCORING_BATCH_TOKENS // half)
+        for first in range(0, len(targets), step):
+            batch, vectors = slice(first, first + step), layers.embeddings.take(inputs[first : first + step + 1], axis=0)
+            windows = as_strided(vectors, (len(vectors) - 1, self.context, self.width), vectors.strides)
+            tokens = targets[batch].astype(np.intp)
+            scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes[tokens])
+            totals[batch] = ((scores + self.token_log_shares[tokens]) * real[batch]) @ np.ones(half)
         return row_sums(totals, block_bounds)
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> AttentionModel:
@@ -105,11 +119,12 @@ class AttentionModel:
 
         parameters = self.parameters.copy()
         layers = self.layers(parameters)
-        embeddings, dense = layers[0], parameters[layers[0].size :]
+        embeddings, dense = layers.embeddings, parameters[layers.embeddings.size :]
         momentum, energy = np.zeros_like(dense), np.zeros_like(dense)
         for step, batch in enumerate(batches, 1):
             tokens, rate = inputs[batch].astype(np.intp), learning_rate * (1 - (step - 1) / len(batches))
-            by_input, by_dense = Pass(layers, tokens, self.context).gradients(self.token_classes.take(targets[batch]), real[batch])
+            passed = Pass(layers, embeddings.take(tokens, axis=0), self.context)
+            by_input, by_dense = passed.gradients(self.token_classes.take(targets[batch]), real[batch])
             momentum += 0.1 * (by_dense - momentum)
             energy += 0.01 * (by_dense * by_dense - energy)
             dense -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)
@@ -130,28 +145,28 @@ class AttentionModel:
 
 
 class Pass:
-    """The forward pass over a batch of windows, for the last ``scored`` positions of each."""
-
-    def __init__(self, layers: list[np.ndarray], windows: np.ndarray, scored: int, opens_text: np.ndarray | None = None):
-        embeddings, query_weights, key_weights, value_weights, distance_bias, output_weights, class_bias = self.layers = layers
-        (n_windows, context), width = windows.shape, embeddings.shape[1]
-        self.inputs = embeddings.take(windows.ravel(), axis=0)
-        own = self.inputs.reshape(n_windows, context, width)[:, -scored:].reshape(-1, width)
-        self.queries = (own @ query_weights).reshape(n_windows, scored, width)
-        self.keys = (self.inputs @ key_weights).reshape(n_windows, context, width)
-        self.values = (self.inputs @ value_weights).reshape(n_windows, context, width)
-
-        self.distances = np.arange(context - scored, context)[:, None] - np.arange(context)
-        self.attention = _exp(self.queries @ self.keys.swapaxes(1, 2))
-        self.attention *= np.exp(distance_bias)[self.distances] * (self.distances >= 0)
+    """The forward pass over windows of input vectors, for the last ``scored`` positions of each.
+
+    With a single head, the query and key projections only ever appear as their product, so that is one matrix. And the
+    value projection can follow the weighted sum, where it is needed once per scored position.
+    """
+
+    def __init__(self, layers: Layers, windows: np.ndarray, scored: int, opens_text: np.ndarray | None = None):
+        self.layers, self.windows, (_, context, width) = layers, windows, windows.shape
+        self.own = windows[:, -scored:].reshape(-1, width)
+        self.queries = (self.own @ layers.query_key).reshape(-1, scored, width)
+
+        self.distances = _distances(scored, context)
+        self.attention = _exp(self.queries @ windows.swapaxes(1, 2))
+        self.attention *= np.exp(layers.distance_bias)[self.distances] * (self.distances >= 0)
         if opens_text is not None:
             self.attention[opens_text, :, : context - scored] = 0
-        self.attention_totals = _totals(self.attention)[:, None]
-        self.attended = (self.attention @ self.values).reshape(-1, width) / self.attention_totals
+        self.normalisers = np.repeat(1 / _totals(self.attention), width).reshape(-1, width)
+        self.attended = (self.attention @ windows).reshape(-1, width) * self.normalisers
 
-        self.hidden = own + self.attended
-        self.odds = _exp(self.hidden @ output_weights)
-        self.class_odds = np.exp(class_bias)
+        self.hidden = self.attended @ layers.value + self.own
+        self.odds = _exp(self.hidden @ layers.output)
+        self.class_odds = np.exp(layers.class_bias)
         self.odds_totals = self.odds @ self.class_odds
 
     def log_chances(self, classes: np.ndarray) -> np.ndarray:
@@ -163,26 +178,28 @@ class Pass:
 
         All positions must have been scored. The pass is used up.
         """
-        _, query_weights, key_weights, value_weights, _, output_weights, _ = self.layers
-        by_logits = self.odds
+        by_logits, layers, windows = self.odds, self.layers, self.windows
         by_logits *= self.class_odds
         by_logits *= (real.ravel() / self.odds_totals)[:, None]
         by_logits.ravel()[self._cells(classes)] -= real.ravel()
-        by_hidden = by_logits @ output_weights.T
+        by_hidden = by_logits @ layers.output.T
 
-        by_sum = by_hidden / self.attention_totals
-        by_scores = by_sum.reshape(self.values.shape) @ self.values.swapaxes(1, 2)
+        by_sum = by_hidden @ layers.value.T * self.normalisers
+        by_scores = by_sum.reshape(windows.shape) @ windows.swapaxes(1, 2)
         by_scores -= _totals(by_sum * self.attended).reshape(*classes.shape, 1)
         by_scores *= self.attention
-        by_queries, by_keys = by_scores @ self.keys, by_scores.swapaxes(1, 2) @ self.queries
-        by_values = self.attention.swapaxes(1, 2) @ by_sum.reshape(self.values.shape)
-
-        by_inputs, by_dense = by_hidden, []
-        for by_projection, weights in ((by_queries, query_weights), (by_keys, key_weights), (by_values, value_weights)):
-            by_inputs += by_projection.reshape(self.inputs.shape) @ weights.T
-            by_dense.append(self.inputs.T @ by_projection.reshape(self.inputs.shape))
-        by_dense.append(np.bincount(np.maximum(self.distances, 0).ravel(), by_scores.sum(axis=0).ravel()))
-        by_dense += [self.hidden.T @ by_logits, np.ones(len(by_logits), by_logits.dtype) @ by_logits]
+        by_queries = (by_scores @ windows).reshape(self.own.shape)
+        by_windows = by_scores.swapaxes(1, 2) @ self.queries
+        by_windows += self.attention.swapaxes(1, 2) @ by_sum.reshape(windows.shape)
+
+        by_inputs = by_queries @ layers.query_key.T + by_hidden + by_windows.reshape(self.own.shape)
+        by_dense = [
+            self.own.T @ by_queries,
+            self.attended.T @ by_hidden,
+            np.bincount(np.maximum(self.distances, 0).ravel(), by_scores.sum(axis=0).ravel()),
+            self.hidden.T @ by_logits,
+            np.ones(len(by_logits), by_logits.dtype) @ by_logits,
+        ]
         return by_inputs, np.concatenate([part.ravel() for part in by_dense], dtype=by_inputs.dtype)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
@@ -205,8 +222,16 @@ def _cluster(neighbours: np.ndarray, classes: int, random: np.random.Generator)
     return token_classes
 
 
+@cache
+def _distances(scored: int, context: int) -> np.ndarray:
+    """How far back each position of a window lies from each scored one; negative for the future."""
+    return np.arange(context - scored, context)[:, None] - np.arange(context)
+
+
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > MAX_LOGIT:
+        np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _totals(values: np.ndarray) -> np.ndarray:

@@ -90,7 +90,7 @@ def map_batches(
     struct, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(_cut(batches, batch_bytes)):
+        for columns in compute(cut_batches(batches, batch_bytes)):
             yield _record_batch(columns, arrow_schema)
         pa.default_memory_pool().release_unused()
 
@@ -133,7 +133,8 @@ def annotate(
     return map_each(inputs, lambda batch: [*batch.columns[n_inputs:], *compute(*batch.columns[:n_inputs])], result)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def cut_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices whose strings and binaries add up to at most ``limit`` bytes, or that are a single row."""
     for batch in batches:
         sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` vocabulary file, at a fraction of the cost of encoding every text whole.
+"""Token ids from a vocabulary file, at a fraction of the cost of encoding every text whole.
 
 Common tokenizers never merge across the end of a word, and most words of a corpus recur. So texts are cut into pieces
 at such places, and each Python worker remembers the ids of the pieces that it has seen, in a table of fixed size.
@@ -6,12 +6,15 @@ at such places, and each Python worker remembers the ids of the pieces that it h
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,6 +26,9 @@ CACHE_IDS = 1 << 23
 STEP_BYTES = 1 << 20
 PIECES_PER_CALL = 128
 
+# The pattern by which GPT-2 splits a text before merging. Rank files do not carry one.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SPACE = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[\x21-\x7E\x80-\xFF]")
 _PUNCTUATION = byte_class(rb'[.,;:!?")*#$%&]')
@@ -37,16 +43,54 @@ def vocabulary_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+class JsonVocabulary:
+    """A file of the ``tokenizers`` library. The strings of its special tokens become their ids, as is its default."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.size = max(self.tokenizer.get_vocab().values()) + 1
+
+    def encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all pieces and the number for each. As pre-split words, many share a call yet stay apart."""
+        encoded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+
+
+class RankVocabulary:
+    """A ``tiktoken`` file, with a token in Base64 and its rank on each line."""
+
+    def __init__(self, definition: str):
+        lines = (line.split(" ") for line in definition.splitlines() if line)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encode, self.size = encoding.encode_ordinary, encoding.n_vocab
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        lists = list(map(self.encode, pieces))
+        return list(chain.from_iterable(lists)), np.fromiter(map(len, lists), np.int64)
+
+
+Vocabulary = JsonVocabulary | RankVocabulary
+
+
+def parse_vocabulary(definition: str) -> Vocabulary:
+    return JsonVocabulary(definition) if definition.lstrip().startswith("{") else RankVocabulary(definition)
+
+
 class Encoder:
     """A tokenizer that tasks can use. Only the submitting process needs to see its file."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        definition = Path(path).read_text(encoding="utf-8")
         self.name = Path(path).name
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
-    def tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition.value)
+    def vocabulary(self) -> Vocabulary:
+        return parse_vocabulary(self._definition.value)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, each followed by ``end_id``, and their bounds. A null text is empty."""
@@ -76,19 +120,17 @@ def word_ends(data: bytes) -> np.ndarray:
 class PieceCache:
     """Maps the hash of a piece to its ids. Each slot keeps its two newest pieces, and a full cache starts afresh."""
 
-    def __init__(self, tokenizer: Tokenizer, slots: int = CACHE_SLOTS, capacity: int = CACHE_IDS):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer, self.slots, self.capacity = tokenizer, slots, capacity
+    def __init__(self, vocabulary: Vocabulary, slots: int = CACHE_SLOTS, capacity: int = CACHE_IDS):
+        self.vocabulary, self.slots, self.capacity = vocabulary, slots, capacity
         self.hashes = np.zeros((2, slots), np.uint64)
         self.spans = np.zeros((2, slots, 2), np.int32)
-        self.ids = np.empty(capacity, np.min_scalar_type(max(tokenizer.get_vocab().values())))
+        self.ids = np.empty(capacity, np.min_scalar_type(vocabulary.size - 1))
         self.used = 0
 
         probe = _PROBE.encode()
         cuts = np.concatenate([[0], np.flatnonzero(word_ends(probe)), [len(probe)]])
         piecewise, _ = self._tokenize(span_strings(probe, cuts[:-1], cuts[1:]))
-        self.may_cut = piecewise.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self.may_cut = piecewise.tolist() == vocabulary.encode(_PROBE)
 
     def encode(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.used >= self.capacity:
@@ -112,13 +154,12 @@ class PieceCache:
         return self.ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces and the number for each. As pre-split words, many share a call yet stay apart."""
         ids, sizes = [np.empty(0, self.ids.dtype)], [np.empty(0, np.int64)]
         for first in range(0, len(pieces), PIECES_PER_CALL):
-            words = pieces[first : first + PIECES_PER_CALL].to_pylist()
-            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self.ids.dtype))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
+            strings = pieces[first : first + PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            found, counts = self.vocabulary.encode_pieces(strings)
+            ids.append(np.array(found, self.ids.dtype))
+            sizes.append(counts)
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _remember(self, slots: np.ndarray, hashes: np.ndarray, spans: np.ndarray) -> None:
@@ -137,6 +178,4 @@ class PieceCache:
 
 @lru_cache(maxsize=1)
 def _piece_cache(definition: str) -> PieceCache:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceCache(Tokenizer.from_str(definition))
+    return PieceCache(parse_vocabulary(definition))

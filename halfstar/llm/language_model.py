@@ -22,7 +22,7 @@ from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each, map_grou
 from halfstar.llm.encoding import Encoder
 from halfstar.sources.scratch import materialize
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 24 << 20
 ROUND_GROWTH = 8
 FIRST_LEARNING_RATE, LATER_LEARNING_RATE = 0.02, 0.005
 
@@ -40,7 +40,7 @@ class SubwordCorpus:
 
     @classmethod
     def of(cls, corpus: Corpus, encoder: Encoder, shard_bytes: int = SHARD_BYTES) -> SubwordCorpus:
-        end_id = max(encoder.tokenizer().get_vocab().values()) + 1
+        end_id = encoder.vocabulary().size
 
         def encode(batch: pa.RecordBatch) -> Columns:
             ids, bounds = encoder.encode(batch["text"], end_id)

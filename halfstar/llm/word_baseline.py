@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of, factorize, find_sorted, row_sums, to_lists
-from halfstar.llm.corpus import Columns, Corpus, map_each
+from halfstar.llm.corpus import Columns, Corpus, cut_batches, map_each
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialize
 
 MAX_BROADCAST_WORDS = 4_000_000
 
+# The more text is counted at once, the fewer rows Spark has to add up.
+COUNTING_BATCH_BYTES = 32 << 20
+
 
 def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """Count the tokens of the ``training`` documents, which are their words and an end each, and score all documents.
@@ -27,7 +30,7 @@ def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int =
     log10((count + 1) / (training tokens + distinct ones + 1)). A null or empty text is the end alone. Without training
     documents every score is 0, and an empty corpus gives no rows.
     """
-    counted = map_each(corpus.rows.where(training), _count_words, "word long, n long")
+    counted = map_each(corpus.rows.where(training), _count_words, "word long, n long", COUNTING_BATCH_BYTES)
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct, ends = (n or 0 for n in counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.isnull("word"), F.col("n")))).first())
     head = counts.dropna().where(F.col("n") >= total / max_broadcast_words).toArrow().sort_by("word")
@@ -56,6 +59,5 @@ def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int =
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
     """The ends of the texts are counted as the null word."""
-    hashes = Words.of(batch["text"], lower=True).hashes.view(np.int64)
-    codes, firsts = factorize(hashes)
-    return pa.concat_arrays([pa.array(hashes[firsts]), pa.nulls(1, pa.int64())]), np.append(np.bincount(codes), len(batch))
+    hashes = [pa.array(Words.of(part["text"], lower=True).hashes.view(np.int64)) for part in cut_batches([batch])]
+    return pa.chunked_array([*hashes, pa.nulls(len(batch), pa.int64())]).value_counts().flatten()
