@@ -10,13 +10,14 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, combine, factorize, mix, run_bounds
+from halfstar.llm.arrays import bounds_of, combine, factorize, from_binary, mix, run_bounds, to_binary
 from halfstar.llm.corpus import Columns, Corpus, map_each, map_groups
 from halfstar.sources.scratch import ScratchFolder
 
@@ -26,7 +27,7 @@ MAX_FANOUT = 512
 # What is known about an occurrence: no other was seen, it is the earliest of several, or there is an earlier one.
 ALONE, FIRST, LATER = 0, 1, 2
 
-_PACKETS = "bucket long, size long, records binary"
+_PACKETS = "bucket long, size long, keys binary, rest binary"
 
 
 def occurrence_type(lanes: int) -> np.dtype:
@@ -66,7 +67,11 @@ class Buckets:
         return cls(dtype, route, math.ceil(count ** (1 / hops)), hops)
 
     def pack(self, records: np.ndarray) -> Columns:
-        """Packets for the first hop. Byte ``i`` of all records lies side by side, where the high bytes compress well."""
+        """Packets for the first hop.
+
+        Keys are random and go as they are. Of the rest, ids become differences and byte ``i`` of all records lies side
+        by side, which compresses thirteen bytes to about two.
+        """
         origin = int(combine(mix(records["doc_id"]), records["place"]).sum()) if self.hops > 1 else 0
         return self._pack(records, 0, origin)
 
@@ -83,19 +88,26 @@ class Buckets:
         digits = (self.route(records) // self.fanout**hop % self.fanout).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
         bounds = run_bounds(digits[order])
-        rows = records.take(order).view(np.uint8).reshape(-1, self.dtype.itemsize)
-        codec = pa.Codec("zstd", 1)
-        contents = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in zip(bounds, bounds[1:])]
-        first_bucket = origin % self.fanout ** (self.hops - 1) * self.fanout
-        return first_bucket + digits[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), contents
+        ordered, codec = records.take(order), pa.Codec("zstd", 1)
+        keys = np.ascontiguousarray(ordered["key"])
+        first_ids = ordered["doc_id"][bounds[:-1]]
+        ordered["doc_id"][1:] = np.diff(ordered["doc_id"])
+        ordered["doc_id"][bounds[:-1]] = first_ids
+        rows = ordered.view(np.uint8).reshape(-1, self.dtype.itemsize)[:, self.dtype["key"].itemsize :]
+        rest = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+        buckets = origin % self.fanout ** (self.hops - 1) * self.fanout + digits[order[bounds[:-1]]].astype(np.int64)
+        return buckets, np.diff(bounds), to_binary(keys.ravel(), bounds * keys.shape[1]), rest
 
     def _unpack(self, packets: pa.RecordBatch) -> np.ndarray:
-        bounds, width, codec = bounds_of(packets["size"].to_numpy()), self.dtype.itemsize, pa.Codec("zstd")
-        rows = np.empty((bounds[-1], width), np.uint8)
-        for a, b, content in zip(bounds, bounds[1:], packets["records"]):
-            planes = codec.decompress(content.as_buffer(), (b - a) * width)
-            rows[a:b] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
-        return rows.view(self.dtype).ravel()
+        bounds, codec = bounds_of(packets["size"].to_numpy()), pa.Codec("zstd")
+        records = np.empty(bounds[-1], self.dtype)
+        records["key"] = from_binary(packets["keys"], "<u8")[0].reshape(len(records), -1)
+        rows, doc_ids = records.view(np.uint8).reshape(len(records), -1), records["doc_id"]
+        for (a, b), content in zip(pairwise(bounds), packets["rest"]):
+            target = rows[a:b, self.dtype["key"].itemsize :].T
+            target[:] = np.frombuffer(codec.decompress(content.as_buffer(), target.size), np.uint8).reshape(target.shape)
+            doc_ids[a:b] = doc_ids[a:b].cumsum()
+        return records
 
 
 class Repeats:
@@ -125,12 +137,19 @@ class Repeats:
         return cls(rows.sparkSession, 1, n_records, send)
 
     def refine(self, derive: Callable[[np.ndarray], np.ndarray], n_records: int) -> Repeats:
-        """The repeats among the two-lane occurrences that ``derive`` makes of these."""
+        """The repeats among the two-lane occurrences that ``derive`` makes of these, which are used up."""
+        spark = self._packets.sparkSession
+        staging = ScratchFolder(spark)
 
         def send(buckets: Buckets) -> DataFrame:
-            return self.per_document(lambda records: buckets.pack(_marked(derive(records))), _PACKETS)
-
-        return Repeats(self._packets.sparkSession, 2, n_records, send)
+            # Storing the packets frees this table and its shuffle before the next shuffle needs the room.
+            packets = staging.store(self.per_document(lambda records: buckets.pack(_marked(derive(records))), _PACKETS))
+            self.discard()
+            return packets
+
+        refined = Repeats(spark, 2, n_records, send)
+        staging.discard()
+        return refined
 
     def per_document(self, compute: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
         """Run ``compute`` on batches that hold all records of some documents, in order of document and place."""

@@ -44,8 +44,7 @@ def repeat_levels(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[int,
         if level is None:
             level = Repeats.in_texts(corpus, partial(_all_windows, length), survivors)
         else:
-            shorter, level = level, level.refine(partial(_joined_windows, length - previous), survivors)
-            shorter.discard()
+            level = level.refine(partial(_joined_windows, length - previous), survivors)
         previous, survivors = length, level.count()
         if not survivors:
             break
