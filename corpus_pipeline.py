@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last return
-documents with the columns they came with, whatever their names. Nulls in columns other than ``doc_id`` and ``text`` pass
-through, texts of any length are read whole, and an empty table stays empty.
+documents with the columns they came with, whatever their names. Nulls in columns other than ``doc_id`` and ``text``
+pass through, texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

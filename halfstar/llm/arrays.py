@@ -1,6 +1,7 @@
 """NumPy building blocks for the work inside a task.
 
-A batch of variable-length rows is held as one flat array and its *bounds*: row ``i`` is ``flat[bounds[i]:bounds[i+1]]``.
+A batch of variable-length rows is held as one flat array and its *bounds*: row ``i`` is
+``flat[bounds[i]:bounds[i+1]]``.
 """
 
 from collections.abc import Iterator
@@ -76,7 +77,8 @@ def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys, or rows of a matrix, as they first appear: each key's number, and each one's index."""
     keys = np.ascontiguousarray(keys)
     width = keys.itemsize * (keys.shape[1] if keys.ndim > 1 else 1)
-    column = pa.Array.from_buffers(pa.uint64() if width == 8 else pa.binary(width), len(keys), [None, pa.py_buffer(keys)])
+    kind = pa.uint64() if width == 8 else pa.binary(width)
+    column = pa.Array.from_buffers(kind, len(keys), [None, pa.py_buffer(keys)])
     codes = column.dictionary_encode().indices.to_numpy().astype(np.int64)
     return codes, np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
 

@@ -99,7 +99,8 @@ class AttentionModel:
 
         totals, step = np.empty(len(targets)), max(1, SCORING_BATCH_TOKENS // half)
         for first in range(0, len(targets), step):
-            batch, vectors = slice(first, first + step), layers.embeddings.take(inputs[first : first + step + 1], axis=0)
+            batch = slice(first, first + step)
+            vectors = layers.embeddings.take(inputs[first : first + step + 1], axis=0)
             windows = as_strided(vectors, (len(vectors) - 1, self.context, self.width), vectors.strides)
             tokens = targets[batch].astype(np.intp)
             scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes[tokens])

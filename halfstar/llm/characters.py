@@ -38,7 +38,8 @@ MAX_LANGUAGES = 1000
 def categories() -> np.ndarray:
     """The Unicode category of every code point, such as ``b"Lu"``."""
     planes = (range(first, first + 0x10000) for first in range(0, sys.maxunicode, 0x10000))
-    return np.frombuffer(b"".join("".join(map(unicodedata.category, map(chr, plane))).encode() for plane in planes), "S2")
+    names = ("".join(map(unicodedata.category, map(chr, plane))) for plane in planes)
+    return np.frombuffer("".join(names).encode(), "S2")
 
 
 @cache
@@ -51,7 +52,8 @@ def in_categories(initials: bytes) -> np.ndarray:
 def symbol_table() -> np.ndarray:
     """The symbol of each code point. Letters beyond 16 bits share the numbers that Unicode reserves for surrogates."""
     codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    return np.where(in_categories(b"LM"), np.where(codes > 0xFFFF, 0xD800 + codes % 0x800, codes), BOUNDARY).astype(np.uint16)
+    folded = np.where(codes > 0xFFFF, 0xD800 + codes % 0x800, codes)
+    return np.where(in_categories(b"LM"), folded, BOUNDARY).astype(np.uint16)
 
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ class HashArray:
 
 
 class CharacterModel:
-    """For each order, the discounted probability of each n-gram and the weight that its context gives the order below."""
+    """Per order, each n-gram's discounted probability and the weight that its context gives the order below."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self.levels: list[tuple[HashArray, HashArray]] = []
@@ -147,7 +149,8 @@ def train_character_models(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dic
     table = graded.join(cutoffs, "lang").where("grade >= lowest").select("lang", "gram", "n").toArrow()
     parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in sorted(lowest)}
     return {
-        lang: CharacterModel(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy()) for lang, part in parts.items()
+        lang: CharacterModel(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy())
+        for lang, part in parts.items()
     }
 
 

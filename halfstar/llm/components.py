@@ -1,4 +1,4 @@
-"""Connected components by alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond")."""
+"""Connected components by alternating star contraction, after Kiveris et al. (2014)."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F

@@ -122,7 +122,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Recor
 def annotate(
     docs: DataFrame, compute: Callable[..., Columns], schema: str, keep: Sequence[str], using: Sequence[str] = ()
 ) -> DataFrame:
-    """For every row, the columns ``keep`` and then those that ``compute`` derives from ``text`` and the columns ``using``.
+    """For every row, the columns ``keep`` and then those that ``compute`` derives from ``text`` and ``using``.
 
     A derived column replaces a kept one of the same name.
     """

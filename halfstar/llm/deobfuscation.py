@@ -34,7 +34,9 @@ LEETSPEAK = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 # Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = {"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "ѕ": "s", "у": "y", "х": "x", "ι": "i", "ο": "o"}
+LOOKALIKES = {
+    "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "ѕ": "s", "у": "y", "х": "x", "ι": "i", "ο": "o",
+}
 
 # The channel's costs in bits. Dropping a character saves the model's bits for it, so it must not come too cheap.
 SUBSTITUTION_BITS = 3.0
@@ -68,7 +70,8 @@ class Lattices:
         n_readings, first_reading, readings = _readings()
         is_letter = symbol_table()[codes] != BOUNDARY
         n_readings = n_readings[codes] * np.repeat(row_sums(is_letter, bounds) > 0, np.diff(bounds))
-        between_letters, between_readable = _enclosed(is_letter, bounds), _enclosed(is_letter | (n_readings > 0), bounds)
+        between_letters = _enclosed(is_letter, bounds)
+        between_readable = _enclosed(is_letter | (n_readings > 0), bounds)
         breaks_word = ~is_letter & np.where(n_readings > 0, between_letters, between_readable)
 
         echo = np.zeros(len(codes) + 2, bool)
@@ -96,7 +99,7 @@ class Lattices:
         return cls(bounds, arc_bounds, arc_codes, arc_bits)
 
     def best_paths(self, model: CharacterModel) -> np.ndarray:
-        """The arc taken at each position on its lattice's cheapest path. Of equally cheap paths, the first found wins."""
+        """The arc taken at each position on its lattice's cheapest path. On a tie, the path found first wins."""
         taken, sizes, fanouts = self.arc_bounds[:-1].copy(), np.diff(self.bounds), np.diff(self.arc_bounds)
         lattices = np.flatnonzero(np.diff(self.arc_bounds[self.bounds]) > sizes)
         histories, costs, steps = np.zeros(len(lattices), np.uint64), np.zeros(len(lattices)), []

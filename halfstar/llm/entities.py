@@ -15,10 +15,14 @@ import regex
 
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): "alice anna barbara camille carmen claudia elena elizabeth emily emma fatima hannah helen isabel "
-    "jane jennifer jessica julia karen laura linda lucia maria marie mary olivia patricia priya sarah sophie susan ursula",
-    ("Latin", "male"): "ahmed andrew antonio carlos charles daniel david george hans henry jacques james javier john "
-    "joseph juan klaus lucas michael miguel nicolas oliver paul peter pierre rahul richard robert stefan steven thomas william",
+    ("Latin", "female"): (
+        "alice anna barbara camille carmen claudia elena elizabeth emily emma fatima hannah helen isabel jane jennifer "
+        "jessica julia karen laura linda lucia maria marie mary olivia patricia priya sarah sophie susan ursula"
+    ),
+    ("Latin", "male"): (
+        "ahmed andrew antonio carlos charles daniel david george hans henry jacques james javier john joseph juan "
+        "klaus lucas michael miguel nicolas oliver paul peter pierre rahul richard robert stefan steven thomas william"
+    ),
     ("Cyrillic", "female"): "анна дарья екатерина елена ирина мария наталья ольга светлана татьяна",
     ("Cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
     ("Greek", "female"): "αναστασία βασιλική δήμητρα ελένη κατερίνα μαρία",
@@ -79,7 +83,7 @@ def _ip_address(written: str) -> str | None:
 
 @dataclass(frozen=True)
 class Detector:
-    """``hint`` is a cheap pattern that picks the texts worth searching. ``read`` gives a match's value, or refuses it."""
+    """``hint`` cheaply picks the texts worth searching. ``read`` gives a match's value, or refuses it."""
 
     kind: str
     hint: str
@@ -109,7 +113,8 @@ class NameDetector:
         for person in regex.finditer(self._PERSON, text):
             if person["family"] not in person.captures("given"):
                 unlisted = f"{TITLES.get(person['title'])}_name"
-                given |= {name: "given_name" if name.lower() in NAME_GROUPS else unlisted for name in person.captures("given")}
+                for name in person.captures("given"):
+                    given[name] = "given_name" if name.lower() in NAME_GROUPS else unlisted
                 families.add(regex.sub(self._ENDING, "", person["family"]))
         for word in regex.finditer(rf"\b{self._WORD}\b", text) if families else ():
             if word[0] in given:
@@ -140,15 +145,30 @@ DETECTORS = (
         r"\b(?P<value>\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})\b",
         str.lower,
     ),
-    Detector("iban", r"[A-Z]{2}[0-9]{2}", r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
+    Detector(
+        "iban",
+        r"[A-Z]{2}[0-9]{2}",
+        r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        _iban,
+    ),
     Detector(
         "card",
         r"[0-9]{4}[ -]?[0-9]{4}",
         r"\b(?<![0-9]\.)(?P<value>[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))\b",
         _card,
     ),
-    Detector("social_security", r"[0-9]-[0-9]{2}-[0-9]{4}", r"\b(?<!-)(?P<value>[0-8][0-9]{2}-[0-9]{2}-[0-9]{4})\b", _compact),
-    Detector("ipv4", r"[0-9]\.[0-9]+\.[0-9]", r"\b(?<![0-9]\.)(?P<value>(?:[0-9]{1,3}\.){3}[0-9]{1,3})\b(?!\.[0-9])", _ip_address),
+    Detector(
+        "social_security",
+        r"[0-9]-[0-9]{2}-[0-9]{4}",
+        r"\b(?<!-)(?P<value>[0-8][0-9]{2}-[0-9]{2}-[0-9]{4})\b",
+        _compact,
+    ),
+    Detector(
+        "ipv4",
+        r"[0-9]\.[0-9]+\.[0-9]",
+        r"\b(?<![0-9]\.)(?P<value>(?:[0-9]{1,3}\.){3}[0-9]{1,3})\b(?!\.[0-9])",
+        _ip_address,
+    ),
     Detector(
         "ipv6",
         r":[0-9A-Fa-f]*:",

@@ -3,7 +3,8 @@
 An eighth of the labelled texts is kept out of the models, to calibrate two things on text that they have not seen:
 
 - *Rejection.* A text is rejected if its cross-entropy lies too many standard deviations above its language's usual
-  one. Cantelli's inequality gives the number that keeps false rejections under a chosen rate, whatever the distribution.
+  one. Cantelli's inequality gives the number that keeps false rejections under a chosen rate, whatever the
+  distribution.
 - *The score*, a softmax over the languages whose temperature minimises the log loss.
 """
 
@@ -72,15 +73,15 @@ class LanguageIdentifier:
         """For every row, the columns ``keep`` and ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
         A rejected text still names its nearest language, the first by name on a tie. A null text, a text without a
-        letter, and any text if nothing was learned, is ``und`` and rejected, with score 0 and no cross-entropy. An empty
-        table gives no rows, and kept columns with the names of the results are replaced.
+        letter, and any text if nothing was learned, is ``und`` and rejected, with score 0 and no cross-entropy. An
+        empty table gives no rows, and kept columns with the names of the results are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
         return annotate(docs, lambda texts: shared.value._judge(texts), schema, keep)
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol for each text and language, and each text's number of symbols, which is 0 without a letter."""
+        """Bits per symbol for each text and language, and each text's number of symbols, or 0 without a letter."""
         words = Words.of(texts)
         word_codes, firsts = factorize(words.hashes)
         distinct = words.strings(firsts)

@@ -151,10 +151,10 @@ class JaccardJoin:
     @cached_property
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``set_id``, the smallest id of any document with the same non-empty set."""
-        described = map_each(self.corpus.rows, partial(_describe, self.sketching), "doc_id long, n_shingles long, digest binary")
-        digests = materialize(described)
-        groups = digests.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-        copied = materialize(groups.where("n > 1").drop("n"))
+        schema = "doc_id long, n_shingles long, digest binary"
+        digests = materialize(map_each(self.corpus.rows, partial(_describe, self.sketching), schema))
+        groups = digests.where("n_shingles > 0").groupBy("digest")
+        copied = materialize(groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
         set_id = F.coalesce("first", "doc_id").alias("set_id")
         return materialize(digests.join(copied, "digest", "left").select("doc_id", "n_shingles", set_id))
 
@@ -190,7 +190,8 @@ class JaccardJoin:
         top, bottom = sketching.threshold.as_integer_ratio()
         quota = F.expr(f"n_shingles * {bottom - top} div {top} + 1 - n_unique")
         hopeful = shared.join(self.membership.where("doc_id = set_id"), "set_id").where(quota > 0)
-        rows = materialize(hopeful.select("set_id", "band", quota.alias("quota"), F.explode("signatures").alias("signature")))
+        signature = F.explode("signatures").alias("signature")
+        rows = materialize(hopeful.select("set_id", "band", quota.alias("quota"), signature))
         repeats.discard()
 
         counts = materialize(rows.groupBy("signature").count().where("count > 1"))
@@ -203,7 +204,8 @@ class JaccardJoin:
     @cached_property
     def _sketches(self) -> DataFrame:
         """The sketches and shingles of the sets that are in some bucket."""
-        texts = self.corpus.rows.join(materialize(self._buckets.select(F.col("set_id").alias("doc_id")).distinct()), "doc_id")
+        wanted = materialize(self._buckets.select(F.col("set_id").alias("doc_id")).distinct())
+        texts = self.corpus.rows.join(wanted, "doc_id")
         schema = "set_id long, band int, size long, sketch array<long>, shingles array<long>"
         return materialize(map_each(texts, partial(_sketch_rows, self.sketching), schema)).hint("merge")
 
@@ -225,13 +227,15 @@ class JaccardJoin:
         )
         # Near copies share many buckets. Of buckets with the same members, one is enough.
         rank = F.row_number().over(Window.partitionBy("band", "roster").orderBy("signature"))
-        distinct = materialize(mixed.where("n_outside > 0").withColumn("rank", rank).where("rank = 1").drop("rank", "roster"))
+        ranked = mixed.where("n_outside > 0").withColumn("rank", rank)
+        distinct = materialize(ranked.where("rank = 1").drop("rank", "roster"))
 
         sketch_bytes = self.sketching.n_blocks(np.arange(42)) * BLOCK_TYPE.itemsize
         chunk_size = F.lit(np.clip(TILE_BYTES // sketch_bytes, 1, self.tile_sets).tolist())[F.col("band")]
         inside, outside = (F.ceil(F.col(name) / chunk_size) for name in ("n_inside", "n_outside"))
         scatter, chunk, other = F.xxhash64("set_id"), F.col("chunk"), F.col("other")
-        own = F.when(F.col("component") == F.col("largest"), -1 - F.pmod(scatter, inside)).otherwise(F.pmod(scatter, outside))
+        is_inside = F.col("component") == F.col("largest")
+        own = F.when(is_inside, -1 - F.pmod(scatter, inside)).otherwise(F.pmod(scatter, outside))
         dealt = (
             members.join(distinct, ["signature", "band"])
             .join(self._sketches.drop("shingles"), ["set_id", "band"])
@@ -254,9 +258,8 @@ class JaccardJoin:
         flipped = F.zip_with("left_sketch", "right_sketch", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
         hamming = F.aggregate(flipped, F.lit(0).cast("long"), lambda so_far, bits: so_far + bits)
         common = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long")
-        measured = pairs.select(
-            "left", "right", total.alias("total"), F.when(self.sketching.within_reach(hamming, total), common).alias("common")
-        )
+        if_close = F.when(self.sketching.within_reach(hamming, total), common)
+        measured = pairs.select("left", "right", total.alias("total"), if_close.alias("common"))
         total, common = F.col("total"), F.col("common")
         linked = materialize(measured).where(self.sketching.within_reach(total - 2 * common, total))
         return linked.select("left", "right", (common / (total - common)).alias("similarity"))
@@ -284,7 +287,8 @@ def _shared_signatures(sketching: Sketching, records: np.ndarray) -> Columns:
     doc_ids, bands = records["doc_id"][bounds[:-1]], records["place"][bounds[:-1]].astype(np.int64)
     n_unique = sketching.n_blocks(bands) - np.diff(bounds)
     kept = n_unique <= sketching.tolerance(1 << bands)
-    return doc_ids[kept], bands[kept], n_unique[kept], to_lists(fingerprints(records).astype(np.int64), bounds).filter(kept)
+    signatures = to_lists(fingerprints(records).astype(np.int64), bounds)
+    return doc_ids[kept], bands[kept], n_unique[kept], signatures.filter(kept)
 
 
 def _sketch_rows(sketching: Sketching, batch: pa.RecordBatch) -> Columns:

@@ -100,7 +100,8 @@ class PhraseIndex:
         )
 
     def _search_block(self, phrases: Phrases, slop: int) -> DataFrame:
-        wanted = self.spark.createDataFrame(pa.table({"wanted": pa.concat_arrays([phrases.terms, pa.nulls(1, "string")])}))
+        terms_and_null = pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])
+        wanted = self.spark.createDataFrame(pa.table({"wanted": terms_and_null}))
         postings = self.table.read().join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "semi")
         shared = self.spark.sparkContext.broadcast(phrases)
         found = map_groups(postings, ["segment"], lambda rows: Segment(rows).search(shared.value, slop), _MATCHES)

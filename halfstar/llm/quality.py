@@ -97,10 +97,11 @@ def judge_quality(
 ) -> DataFrame:
     """For every row, the columns ``keep``, its counts, its distances and the verdict ``kept``.
 
-    The counts are ``n_words``, ``word_chars``, ``n_symbols`` (markup characters), ``n_dup_lines`` (lines with a word that
-    equal an earlier line) and ``n_repeat_words`` (words in runs of eight that the text holds twice). ``base_failed``
-    marks too few words or too many repeated ones. Any other text is kept if both distances are within their limits for
-    ``nearest_lang``, the language that suits it best (the first by name on a tie); its own ``lang`` is not read.
+    The counts are ``n_words``, ``word_chars``, ``n_symbols`` (markup characters), ``n_dup_lines`` (lines with a word
+    that equal an earlier line) and ``n_repeat_words`` (words in runs of eight that the text holds twice).
+    ``base_failed`` marks too few words or too many repeated ones. Any other text is kept if both distances are within
+    their limits for ``nearest_lang``, the language that suits it best (the first by name on a tie); its own ``lang`` is
+    not read.
 
     A null text is empty and so fails. A distance is null if the text is too short to compare. Without references, only
     the counts decide. An empty table gives no rows, and kept columns with the names of the results are replaced.

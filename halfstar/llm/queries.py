@@ -1,4 +1,4 @@
-"""Each operator applied to a whole data folder with its production settings, reduced to a table that is easy to audit."""
+"""Each operator applied to a whole data folder with its production settings, as a table that is easy to audit."""
 
 import zlib
 
@@ -55,7 +55,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in a ten-word passage of the benchmark, and name the items they come from."""
+    """Count each document's words that lie in a ten-word passage of the benchmark, and the items they come from."""
     index = PhraseIndex(spark, ScratchFolder(spark)).build(read_table(spark, data_dir))
     return index.contamination(read_table(spark, data_dir, "benchmark"), window=10).select(
         "doc_id",

@@ -105,7 +105,8 @@ class Buckets:
         rows, doc_ids = records.view(np.uint8).reshape(len(records), -1), records["doc_id"]
         for (a, b), content in zip(pairwise(bounds), packets["rest"]):
             target = rows[a:b, self.dtype["key"].itemsize :].T
-            target[:] = np.frombuffer(codec.decompress(content.as_buffer(), target.size), np.uint8).reshape(target.shape)
+            planes = codec.decompress(content.as_buffer(), target.size)
+            target[:] = np.frombuffer(planes, np.uint8).reshape(target.shape)
             doc_ids[a:b] = doc_ids[a:b].cumsum()
         return records
 
@@ -189,7 +190,7 @@ def _marked(records: np.ndarray) -> np.ndarray:
 
 
 def _repeated(records: np.ndarray) -> np.ndarray:
-    """The records of a bucket whose key repeats. Their keys have been compared, so one lane now suffices to name them."""
+    """The records of a bucket whose key repeats. Now that the keys are compared, one lane suffices to name them."""
     codes, _ = factorize(records["key"])
     repeated = _marked(_in_order(records.compress((np.bincount(codes)[codes] > 1) | (records["state"] != ALONE))))
     named = occurrences(repeated["doc_id"], repeated["place"], fingerprints(repeated))

@@ -31,7 +31,9 @@ SHORTEST_WINDOW = 5
 BYTES_PER_WORD = 6
 
 _SPANS = "doc_id long, removed_starts array<long>, removed_ends array<long>"
-_DEDUPLICATED = "doc_id long, text string, n_words long, n_removed long, removed_starts array<long>, removed_ends array<long>"
+_DEDUPLICATED = (
+    "doc_id long, text string, n_words long, n_removed long, removed_starts array<long>, removed_ends array<long>"
+)
 
 
 def repeat_levels(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[int, Repeats]]:
@@ -60,9 +62,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Doubling stops at ``window``, because every longer repeat is covered by repeats of that length.
 
     Returns per document ``text`` (the kept words, joined by single spaces), ``n_words``, ``n_removed``, and the
-    half-open spans of removed word positions as ``removed_starts`` and ``removed_ends``. A null text gives an empty one,
-    a text shorter than the window loses nothing, and an empty table gives no rows. Rows without an id are left out,
-    and rows that share one count once, with the greatest text. Other columns are ignored.
+    half-open spans of removed word positions as ``removed_starts`` and ``removed_ends``. A null text gives an empty
+    one, a text shorter than the window loses nothing, and an empty table gives no rows. Rows without an id are left
+    out, and rows that share one count once, with the greatest text. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")

@@ -45,6 +45,7 @@ SOUNDS = {
     "Greek": ("βγδθκλμνπρτφχ", "αειο", "α", "ος"),
 }
 
+_ENTITY = "tag binary, kind string, value string"
 _REWRITTEN = "text string, n_entities long, entities array<struct<kind: string, start: long, end: long>>"
 
 
@@ -60,13 +61,13 @@ class Dice:
         return options[next(self._numbers) % len(options)]
 
     def reshape(self, value: str, extra: int = 0) -> str:
-        """Replace digits by digits and letters by letters of the same case and script; hexadecimal stays hexadecimal."""
-        hexadecimal = len(value) >= 8 and set(value) <= set(string.hexdigits)
+        """Replace digits by digits and letters by letters of the same case and script. Hexadecimal stays so."""
+        latin = "abcdef" if len(value) >= 8 and set(value) <= set(string.hexdigits) else string.ascii_lowercase
 
         def replace(sign: str) -> str:
             if not sign.isalpha():
                 return self.pick(string.digits) if sign.isdigit() else sign
-            letters = "abcdef" if hexadecimal else string.ascii_lowercase if sign.isascii() else "".join(_sounds(sign)[:2])
+            letters = latin if sign.isascii() else "".join(_sounds(sign)[:2])
             return self.pick(letters.upper() if sign.isupper() else letters)
 
         return "".join(map(replace, value + "0" * extra))
@@ -161,10 +162,10 @@ class Pseudonymizer:
             pending, outcomes = entities.where(F.col("kind") != "given_name"), []
             reserved = entities.select(F.col("value").alias("surrogate"))
             # Reserved values have no kind, so they sort before the entities that would like to have them.
-            first = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")) == 1
-            won = first & ~F.col("surrogate").isin(list(NAME_GROUPS))
+            claims = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
+            won = (F.row_number().over(claims) == 1) & ~F.col("surrogate").isin(list(NAME_GROUPS))
             for attempt in range(MAX_ATTEMPTS):
-                drawn = map_each(pending, partial(_draw, key, attempt), "tag binary, kind string, value string, surrogate string")
+                drawn = map_each(pending, partial(_draw, key, attempt), f"{_ENTITY}, surrogate string")
                 contest = drawn.unionByName(reserved, allowMissingColumns=True).withColumn("won", won)
                 outcome = private.store(contest.where(F.isnotnull("kind")).withColumn("attempt", F.lit(attempt)))
                 outcomes.append(outcome.where("won AND attempt > 0").select("tag", "attempt"))
@@ -177,7 +178,7 @@ class Pseudonymizer:
 
     def _mentions(self) -> DataFrame:
         texts = self.docs.select(text_column(), F.xxhash64(text_column()).alias("text_hash"))
-        return map_each(texts, partial(_list_entities, self.key), "text_hash long, tag binary, kind string, value string")
+        return map_each(texts, partial(_list_entities, self.key), f"text_hash long, {_ENTITY}")
 
 
 def _list_entities(key: bytes, batch: pa.RecordBatch) -> Columns:
@@ -226,7 +227,7 @@ def _in_style(text: str, mention: Mention, stand_in: str) -> str:
 
 @cache
 def _sounds(letter: str) -> tuple[str, ...]:
-    return next((sounds for script, sounds in SOUNDS.items() if regex.match(rf"\p{{{script}}}", letter)), SOUNDS["Latin"])
+    return SOUNDS[next((script for script in SOUNDS if regex.match(rf"\p{{{script}}}", letter)), "Latin")]
 
 
 @cache

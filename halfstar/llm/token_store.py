@@ -38,7 +38,12 @@ class TokenStore:
         self.folder = VersionedFolder(spark, path)
 
     def write(
-        self, docs: DataFrame, encoder: Encoder, end_id: int, shards: int | None = None, stripe_bytes: int = STRIPE_BYTES
+        self,
+        docs: DataFrame,
+        encoder: Encoder,
+        end_id: int,
+        shards: int | None = None,
+        stripe_bytes: int = STRIPE_BYTES,
     ) -> TokenStore:
         """Encode every whole text, append ``end_id`` and store the ids. By default Spark chooses the number of shards.
 

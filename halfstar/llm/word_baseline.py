@@ -26,15 +26,17 @@ COUNTING_BATCH_BYTES = 32 << 20
 def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """Count the tokens of the ``training`` documents, which are their words and an end each, and score all documents.
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and ``base_score``, the sum of
-    log10((count + 1) / (training tokens + distinct ones + 1)). A null or empty text is the end alone. Without training
-    documents every score is 0, and an empty corpus gives no rows.
+    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and ``base_score``, the
+    sum of log10((count + 1) / (training tokens + distinct ones + 1)). A null or empty text is the end alone. Without
+    training documents every score is 0, and an empty corpus gives no rows.
     """
     counted = map_each(corpus.rows.where(training), _count_words, "word long, n long", COUNTING_BATCH_BYTES)
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct, ends = (n or 0 for n in counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.isnull("word"), F.col("n")))).first())
+    sizes = counts.selectExpr("sum(n)", "count(*)", "sum(n) FILTER (WHERE word IS NULL)").first()
+    total, distinct, ends = (size or 0 for size in sizes)
     head = counts.dropna().where(F.col("n") >= total / max_broadcast_words).toArrow().sort_by("word")
-    shared = counts.sparkSession.sparkContext.broadcast((head["word"].to_numpy(), np.append(np.log10(head["n"].to_numpy() + 1), 0)))
+    logs_and_default = np.append(np.log10(head["n"].to_numpy() + 1), 0)
+    shared = counts.sparkSession.sparkContext.broadcast((head["word"].to_numpy(), logs_and_default))
 
     def score_frequent_words(batch: pa.RecordBatch) -> Columns:
         (head_words, head_logs), words = shared.value, Words.of(batch["text"], lower=True)
@@ -43,9 +45,10 @@ def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int =
         rare = to_lists(hashes[logs == 0], bounds_of(row_sums(logs == 0, words.bounds)))
         return batch["doc_id"], words.counts, row_sums(logs, words.bounds), rare
 
-    partly = materialize(map_each(corpus.rows, score_frequent_words, "doc_id long, n_words long, logs double, rare array<long>"))
+    schema = "doc_id long, n_words long, logs double, rare array<long>"
+    partly = materialize(map_each(corpus.rows, score_frequent_words, schema))
     found = partly.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
-    rest = found.groupBy("doc_id").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("found_logs"))
+    rest = found.groupBy("doc_id").agg(F.expr("count(*) AS n_found"), F.expr("sum(log10(n + 1)) AS found_logs"))
     n_tokens, n_known = F.col("n_words") + 1, F.col("n_words") - F.size("rare") + F.col("n_found") + int(ends > 0)
     logs = F.col("logs") + F.col("found_logs") + math.log10(ends + 1)
     return partly.join(rest, "doc_id", "left").fillna(0, ["n_found", "found_logs"]).select(

@@ -62,7 +62,9 @@ def test_known_languages_are_told_apart_and_others_rejected(spark, identifier):
 
 def test_every_odd_row_gets_a_prediction(odd_docs):
     rows = LanguageIdentifier.fit(odd_docs).predict(odd_docs, keep=odd_docs.columns).collect()
-    assert [(row.doc_id, row.text, row.rank) for row in rows] == [(doc_id, text, "extra") for doc_id, text, _ in odd_rows()]
+    assert [(row.doc_id, row.text, row.rank) for row in rows] == [
+        (doc_id, text, "extra") for doc_id, text, _ in odd_rows()
+    ]
     blank = [(row.doc_id, row.score, row.cross_entropy, row.rejected) for row in rows if row.lang_pred == "und"]
     assert blank == [(doc_id, 0, None, True) for doc_id in (1, 2, 3, 6)]
     assert all(row.lang_pred == row.lang for row in rows if row.text and len(row.text) > 100)
@@ -70,7 +72,8 @@ def test_every_odd_row_gets_a_prediction(odd_docs):
 
 def test_ties_and_empty_tables(spark, identifier, no_docs):
     twins = docs_frame(spark, [(1, "same", "b"), (2, "same", "a")])
-    assert {(row.lang_pred, row.score) for row in LanguageIdentifier.fit(twins).predict(twins).collect()} == {("a", 0.5)}
+    tied = LanguageIdentifier.fit(twins).predict(twins).collect()
+    assert {(row.lang_pred, row.score) for row in tied} == {("a", 0.5)}
     assert {row.lang_pred for row in LanguageIdentifier.fit(no_docs).predict(twins).collect()} == {"und"}
     assert identifier.predict(no_docs).collect() == []
 

@@ -95,10 +95,14 @@ def test_averaged_shards_learn_and_every_odd_row_gets_a_score(odd_docs, no_docs,
     subwords = SubwordCorpus.of(Corpus.of(odd_docs), encoder, shard_bytes=100_000)
     model, untrained = subwords.train(), SubwordCorpus.of(Corpus.of(no_docs), encoder).train()
     assert subwords.n_shards > 2
-    assert replace(subwords, rows=subwords.rows.repartition(3)).train().parameters == pytest.approx(model.parameters, abs=1e-6)
+    assert replace(subwords, rows=subwords.rows.repartition(3)).train().parameters == pytest.approx(
+        model.parameters, abs=1e-6
+    )
 
     rows, before = rows_of(subwords.score(model)), rows_of(subwords.score(untrained))
-    assert [row[0] for row in rows] == list(texts_by_id(odd_rows())) and all(-math.inf < row[2] < 0 for row in rows + before)
+    assert [row[0] for row in rows] == list(texts_by_id(odd_rows())) and all(
+        -math.inf < row[2] < 0 for row in rows + before
+    )
     assert sum(row[2] for row in rows) > sum(row[2] for row in before) / 2
     null, empty = (next(row[1:] for row in rows if row[0] == doc_id) for doc_id in (1, 2))
     assert null == (1, pytest.approx(empty[1])) and rows[0][2] == pytest.approx(rows[-1][2])
@@ -110,7 +114,9 @@ def test_the_query_has_an_exact_baseline_and_a_model_that_generalises(spark, med
         return zlib.crc32(str(doc_id).encode()) % 7 != 2
 
     rows = sorted(language_model_scores(spark, medium_dir).collect())
-    assert [(row[0], *row[2:6]) for row in rows] == list(brute_force(read_rows(medium_dir, "documents", "doc_id", "text"), trains))
+    assert [(row[0], *row[2:6]) for row in rows] == list(
+        brute_force(read_rows(medium_dir, "documents", "doc_id", "text"), trains)
+    )
     assert all(row.held_out != trains(row.doc_id) for row in rows)
     held_out = [row for row in rows if row.held_out]
     # Token frequencies alone give a perplexity of over 300.

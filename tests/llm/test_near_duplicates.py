@@ -58,7 +58,9 @@ def test_no_link_near_the_threshold_is_lost_in_small_tiles(spark):
 
     set_ids = {row.doc_id: row.set_id for row in join.membership.collect()}
     expected = {tuple(sorted((set_ids[a], set_ids[b]))) for a, b in links_of(sets, 85) if sets[a] != sets[b]}
-    assert rows_of(join.pairs()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in sorted(expected)]
+    assert rows_of(join.pairs()) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in sorted(expected)
+    ]
 
 
 def test_a_similarity_equal_to_the_threshold_links(spark):

@@ -13,7 +13,9 @@ from tests.llm.samples import docs_frame, odd_rows, read_rows, texts_by_id
 
 def encoded(rows, encoder):
     tokenizer = encoder.vocabulary().tokenizer
-    return {doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [0] for doc_id, text in texts_by_id(rows).items()}
+    return {
+        doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [0] for doc_id, text in texts_by_id(rows).items()
+    }
 
 
 @given(st.lists(st.integers(1, 20), max_size=60))
@@ -39,7 +41,9 @@ def test_odd_rows_can_be_put_together_again_whatever_their_order(odd_docs, encod
             parts[piece.doc_id] += enumerate(ids[offset : offset + piece.length], piece.start)
             offset += piece.length
         assert offset == n_tokens <= 100 and set(ids[offset:]) <= {99_999}
-    assert {doc_id: sorted(ids) for doc_id, ids in parts.items()} == {key: list(enumerate(ids)) for key, ids in expected.items()}
+    assert {doc_id: sorted(ids) for doc_id, ids in parts.items()} == {
+        key: list(enumerate(ids)) for key, ids in expected.items()
+    }
 
 
 def test_only_a_power_of_two_goes_without_padding(spark, encoder, no_docs):
@@ -52,8 +56,11 @@ def test_only_a_power_of_two_goes_without_padding(spark, encoder, no_docs):
 
 
 def test_the_query_places_every_id_with_little_padding(spark, medium_dir, encoder):
-    ids, pieces = encoded(read_rows(medium_dir, "documents", "doc_id", "text"), encoder), packed_pieces(spark, medium_dir).collect()
+    ids = encoded(read_rows(medium_dir, "documents", "doc_id", "text"), encoder)
+    pieces = packed_pieces(spark, medium_dir).collect()
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        assert piece.ids_crc32 == zlib.crc32(
+            np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        )
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total > 0.99 * 1024 * len({piece.sequence_id for piece in pieces})

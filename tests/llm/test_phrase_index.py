@@ -40,7 +40,8 @@ def items_frame(spark, items):
 
 def test_odd_rows_and_items_match_brute_force(spark, odd_docs, tmp_path):
     shouted = ", ".join(prose(1, 60).split()[5:40]).replace("k", "K")
-    items = [(10, shouted), (10, shouted), (9, prose(1, 12)), (1, "one"), (2, "again " * 30), (3, None), (4, "?"), (None, "34 46")]
+    items = [(10, shouted), (10, shouted), (9, prose(1, 12)), (1, "one"), (2, "again " * 30)]
+    items += [(3, None), (4, "?"), (None, "34 46")]
     found = PhraseIndex(spark, tmp_path).build(odd_docs).contamination(items_frame(spark, items))
     assert rows_of(found.drop("near_items")) == list(brute_force(odd_rows(), items))
 
@@ -77,7 +78,8 @@ def test_empty_tables(spark, no_docs, tmp_path):
 
 
 def test_the_query_equals_brute_force(spark, medium_dir):
-    rows, items = read_rows(medium_dir, "documents", "doc_id", "text"), read_rows(medium_dir, "benchmark", "item_id", "text")
+    rows = read_rows(medium_dir, "documents", "doc_id", "text")
+    items = read_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
         for doc_id, n_words, n_hit, contaminated, found in brute_force(rows, items)

@@ -44,7 +44,9 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, folder, e
     tokenizer, packed = encoder.vocabulary().tokenizer, {}
     for sequence in corpus_pipeline.pack_sequences(spark, docs, str(folder)).collect():
         ids = np.frombuffer(sequence.input_ids, "<u4").tolist()
-        packed |= {(piece.doc_id, piece.start): ids[piece.offset : piece.offset + piece.length] for piece in sequence.pieces}
+        packed |= {
+            (piece.doc_id, piece.start): ids[piece.offset : piece.offset + piece.length] for piece in sequence.pieces
+        }
     joined = tokenizer.decode([token for key in sorted(packed) for token in packed[key]], skip_special_tokens=False)
     assert joined == "".join(f"{texts[doc_id]}<|endoftext|>" for doc_id in sorted(texts))
 
@@ -52,7 +54,9 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, folder, e
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_contaminated, corpus_pipeline.replace_personal_data])
 def test_later_stages_cope_with_rows_that_earlier_ones_would_drop(spark, odd_docs, folder, stage):
     kept = stage(spark, odd_docs, str(folder)).select("doc_id", "text", "lang").dropna(subset="doc_id")
-    assert sorted(map(tuple, kept.collect()), key=repr) == sorted((row for row in odd_rows() if row[0] is not None), key=repr)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        (row for row in odd_rows() if row[0] is not None), key=repr
+    )
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):

@@ -12,7 +12,8 @@ def brute_force(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     counts = Counter(runs := runs_of(words, 8))
     repeated = len({start + offset for start, run in enumerate(runs) if counts[run] > 1 for offset in range(8)})
-    symbols, failed = sum(sign in "#*$%&|<>" for sign in text or ""), len(words) < 20 or 100 * repeated > 30 * len(words)
+    symbols = sum(sign in "#*$%&|<>" for sign in text or "")
+    failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return doc_id, len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
@@ -28,9 +29,12 @@ def test_odd_rows_are_counted_as_by_brute_force(odd_docs):
 
 
 def test_each_histogram_catches_its_junk_but_spares_short_texts(spark):
-    references = learn_references(docs_frame(spark, [(n, prose(n, 200, lang), lang) for lang in SYLLABLES for n in range(30)]))
+    references = learn_references(
+        docs_frame(spark, [(n, prose(n, 200, lang), lang) for lang in SYLLABLES for n in range(30)])
+    )
     keywords = [word for word in prose(99, 900).split() if len(word) > 6]
-    texts = [prose(99, 300), prose(99, 60, "east"), prose(99, 300).replace("k", "K").title(), " ".join(keywords), " ".join(keywords[:30])]
+    shouting = prose(99, 300).title()
+    texts = [prose(99, 300), prose(99, 60, "east"), shouting, " ".join(keywords), " ".join(keywords[:30])]
     docs = docs_frame(spark, enumerate(texts))
     clean, foreign, capitals, stuffed, short = judge_quality(docs, references).collect()
     assert [(row.kept, row.nearest_lang) for row in (clean, foreign)] == [(True, "north"), (True, "east")]
@@ -47,7 +51,12 @@ def test_without_references_only_the_counts_decide(spark, no_docs):
 
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, medium_dir):
-    rows, labels = sorted(quality_verdicts(spark, medium_dir).collect()), dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
-    assert [row[:7] for row in rows] == sorted(brute_force(*row) for row in read_rows(medium_dir, "documents", "doc_id", "text"))
-    kept = {label: [row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)}
+    rows = sorted(quality_verdicts(spark, medium_dir).collect())
+    labels = dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
+    assert [row[:7] for row in rows] == sorted(
+        brute_force(*row) for row in read_rows(medium_dir, "documents", "doc_id", "text")
+    )
+    kept = {
+        label: [row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)
+    }
     assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.1

@@ -48,7 +48,9 @@ def test_nothing_to_remove(spark, rows):
 def test_doubling_goes_on_until_no_window_repeats(spark):
     words = [f"w{number}" for number in range(45)]
     rows = [(size, " ".join(words[:size])) for size in (0, 9, 10, 39, 40, 45)]
-    assert rows_of(longest_repeats(docs_frame(spark, rows), 10)) == [(0, 0), (9, 0), (10, 10), (39, 20), (40, 40), (45, 40)]
+    assert rows_of(longest_repeats(docs_frame(spark, rows), 10)) == [
+        (0, 0), (9, 0), (10, 10), (39, 20), (40, 40), (45, 40)
+    ]
 
 
 def test_a_window_that_fills_a_third_of_a_batch_is_scattered():

@@ -51,4 +51,6 @@ def test_stripes_are_read_in_parallel_and_metadata_prunes_searches(spark, encode
 def test_the_query_gives_the_checksums_of_the_files(spark, small_dir):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(WORD_VOCABULARY)))
     expected = expected_rows(read_rows(small_dir, "documents", "doc_id", "text"), tokenizer, 1)
-    assert rows_of(stored_token_ids(spark, small_dir)) == [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected]
+    assert rows_of(stored_token_ids(spark, small_dir)) == [
+        (*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected
+    ]

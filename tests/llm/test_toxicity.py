@@ -41,7 +41,9 @@ def labels_frame(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n // 5 % 4] if n % 5 == 0 else ''} {prose(-n, 9)}") for n in range(100, 500)]
-    labels = [(n, int(n % 5 == 0)) for n in range(100, 500)] + [(None, 1), (1, 0), (2, None), (10, 0), (10, 0), (999, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(100, 500)] + [
+        (None, 1), (1, 0), (2, None), (10, 0), (10, 0), (999, 1)
+    ]
     return ToxicityModel.fit(docs_frame(spark, rows + odd_rows()), labels_frame(spark, labels))
 
 
@@ -49,7 +51,8 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     # The invented language triples letters, which cannot be told from stretching them.
     plain = [re.sub(r"\w*(\w)\1\1\w* ", "", prose(7, 300)), "ja, 2024 ve: 3.50 $ (ha) ly!", ""]
     texts = [f"ja {disguise} ve" for disguise in DISGUISES] + plain + [None]
-    assert restore(pa.array(texts), model.characters).to_pylist() == [f"ja {word} ve" for word in DISGUISES.values()] + plain + [""]
+    expected = [f"ja {word} ve" for word in DISGUISES.values()] + plain + [""]
+    assert restore(pa.array(texts), model.characters).to_pylist() == expected
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
