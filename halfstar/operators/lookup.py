@@ -1,19 +1,30 @@
 """The one join that rating rows go through: a left join to a table with one row per key.
 
 Such tables (the catalogue, per-user biases) grow with the data, and a single key, such as a shared guest account,
-may hold a large part of all ratings. So a table is broadcast only if its size allows. Otherwise both sides are
-shuffled, and each hot key is spread over as many tasks as its share of the rows calls for.
+may hold a large part of all ratings. So a table is broadcast only if its size in memory was measured and allows it.
+Otherwise both sides are shuffled and merged, which can spill, and each hot key is spread over as many tasks as its
+share of the rows calls for.
 """
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import ScratchFolder, materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -22,31 +33,44 @@ MIN_SAMPLED_ROWS = 10
 HOT_FILL = 0.5
 PIECE_FILL = 0.125
 
+# Spark keeps every value in a slot of this many bytes, and the contents of a string or collection beside it.
+SLOT_BYTES = 8
+
 
 class HotKeys:
-    """Finds the keys that dominate a table, on first need, and remembers them.
+    """Finds the keys that dominate a table, from one stored sample that is drawn on first need.
 
     The sample only decides where rows are sent, never which rows match. Share one instance between lookups that
-    start from the same rows: it saves the scans, and a chain of joins is not run twice for the sake of a sample.
+    start from the same rows: they are then scanned once for all keys, and a chain of joins is not run twice.
     """
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._pieces: dict[tuple[str, ...], dict[int, int]] = {}
 
+    @cached_property
+    def _key_types(self) -> dict[str, DataType]:
+        exact = (field for field in self.rows.schema if not isinstance(field.dataType, FractionalType))
+        return {field.name: field.dataType for field in exact}
+
+    @cached_property
+    def _sample(self) -> DataFrame:
+        """In a folder of its own, since it may be first needed inside a scratch scope that this object outlives."""
+        sample = self.rows.select(*map(_quoted, self._key_types)).sample(SAMPLE_FRACTION, seed=0)
+        return ScratchFolder(self.rows.sparkSession).store(sample)
+
     def key_hash(self, keys: Sequence[str]) -> Column:
         """Identifies a key on either side of a join. Key columns that the rows gain only later are left out."""
-        schema = self.rows.schema
-        return F.xxhash64(F.lit(0), *[F.col(key).try_cast(schema[key].dataType) for key in keys if key in schema.names])
+        types = self._key_types
+        return F.xxhash64(F.lit(0), *[F.col(key).try_cast(types[key]) for key in keys if key in types])
 
     def pieces(self, keys: Sequence[str]) -> dict[int, int]:
         """The number of pieces for each hot key's hash. At most ``partitions / HOT_FILL`` keys can be hot."""
-        known = tuple(key for key in keys if key in self.rows.columns)
+        known = tuple(key for key in keys if key in self._key_types)
         if known not in self._pieces:
             partitions = shuffle_partitions(self.rows.sparkSession)
-            hashes = self.rows.select(self.key_hash(known).alias("key_hash"))
-            counts = hashes.sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
-            fill = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+            counts = self._sample.groupBy(self.key_hash(known).alias("key_hash")).count()
+            fill = F.col("count") * partitions / self._sample.agg(F.count("*")).scalar()
             hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (fill >= HOT_FILL)).select("key_hash", fill)
             self._pieces[known] = {key_hash: math.ceil(fill / PIECE_FILL) for key_hash, fill in hot.collect()}
         return self._pieces[known]
@@ -57,25 +81,35 @@ def measured(table: DataFrame) -> DataFrame:
     return table if size_in_bytes(table) <= broadcast_limit(table.sparkSession) else materialize(table)
 
 
+def decoded_bytes(table: DataFrame) -> int:
+    """The size of a table's rows in memory, which can be thousands of times that of its compressed files.
+
+    One task reads the table, so this is for tables whose files are small.
+    """
+    contents = [_content_bytes(F.col(_quoted(field.name)), field.dataType) for field in table.schema]
+    row_bytes = F.lit(SLOT_BYTES * (len(contents) + 1)).cast("long") + sum(contents)
+    return table.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 
     Every row is kept once. The added columns are null where the key is null or not in the table.
     """
-    spark, keys = rows.sparkSession, list(keys)
+    keys, limit = list(keys), broadcast_limit(rows.sparkSession)
     columns = rows.columns + [name for name in table.columns if name not in keys]
-    size, limit = size_in_bytes(table), broadcast_limit(spark)
-    if size <= limit:
+    looks_small = size_in_bytes(table) <= limit
+    if looks_small and decoded_bytes(table) <= limit:
         table = F.broadcast(table)
     else:
         hot = hot or HotKeys(rows)
         if hot.pieces(keys):
             rows, table = _salted(rows, table, keys, hot)
             keys.append("_salt")
-        # If each task's part of the table is known to be small, a hash join spares the rows their sort.
-        if size <= limit * shuffle_partitions(spark):
-            table = table.hint("shuffle_hash")
-    return rows.join(table, keys, "left").selectExpr(*[f"`{name}`" for name in columns])
+        if looks_small:
+            # Left to itself, the planner would broadcast it on the strength of its size on disk.
+            table = table.hint("merge")
+    return rows.join(table, keys, "left").selectExpr(*map(_quoted, columns))
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -83,15 +117,36 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys
     hot_keys = F.broadcast(local_table(rows.sparkSession, hot.pieces(keys).items(), "_hot_hash bigint, _pieces bigint"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, hot.key_hash(keys) == F.col("_hot_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_hash", "_pieces")
-
-    # Unlike a random number, this is the same when a lost task runs again. The partition number is in it to part
-    # exact copies of a row, which their values cannot.
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    scatter = F.xxhash64(F.spark_partition_id(), *integers)
-    return with_salt(rows, F.pmod(scatter, pieces)), with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    def marked(side: DataFrame) -> DataFrame:
+        return side.join(hot_keys, hot.key_hash(keys) == F.col("_hot_hash"), "left").drop("_hot_hash")
+
+    # Only its position can part a row from its exact copies. Hot rows are first put in an order that follows from their
+    # values, so a lost task deals them the same way when it runs again. The integers lead, as they cannot round.
+    integers = [_quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    order = [F.when(pieces > 1, F.xxhash64(F.lit(0), *names)) for names in (integers, map(_quoted, rows.columns))]
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces)
+    dealt = marked(rows).sortWithinPartitions(*order).withColumn("_salt", salt)
+    repeated = marked(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop("_pieces"), repeated.drop("_pieces")
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column | int:
+    """What a value needs besides its slot."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(kind, StructType):
+        return sum(SLOT_BYTES + _content_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _content_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: F.lit(SLOT_BYTES) + _content_bytes(item, kind.elementType))
+        return F.zeroifnull(F.aggregate(sizes, F.lit(SLOT_BYTES).cast("long"), lambda total, size: total + size))
+    return 0
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"
 
 
 def flag_matches(

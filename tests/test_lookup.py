@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import HotKeys, flag_matches, lookup
-from halfstar.session import local_table
-from tests.comparison import assert_same_table, rows_of
+from halfstar.operators.lookup import HotKeys, decoded_bytes, flag_matches, lookup
+from halfstar.session import broadcast_limit, local_table, size_in_bytes
+from halfstar.sources.scratch import materialize
+from tests.comparison import assert_same_table, rows_of, rows_read
 
 N_ROWS = 90_000
 
@@ -48,6 +49,35 @@ def test_a_hot_key_is_spread_and_the_result_is_a_plain_left_join(spark, no_broad
     assert task_sizes.max() < N_ROWS / 4
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    titles = materialize(spark.range(500).selectExpr("id", "repeat('again ', 20000) AS title"))
+    assert size_in_bytes(titles) < broadcast_limit(spark) < decoded_bytes(titles)
+    plan = plan_of(lookup(spark.range(10**6), titles, ["id"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_nested_values_count_towards_the_decoded_size(spark):
+    nested = spark.range(2).selectExpr("array(struct(repeat('x', 1000), map(1, repeat('y', 1000)))) AS value")
+    assert 4000 < decoded_bytes(nested) < 4400
+
+
+@pytest.mark.parametrize("partitions", [1, 10])
+def test_exact_copies_stay_spread_over_a_chain_of_joins(spark, no_broadcast, fixed_partitions, partitions):
+    rows = spark.range(N_ROWS, numPartitions=partitions).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    hot = HotKeys(rows)
+    for step in range(4):
+        rows = lookup(rows, names(spark).withColumnRenamed("name", f"name_{step}"), ["key"], hot)
+    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    copies = placed.task[placed.key == 7].value_counts()
+    assert len(placed) == N_ROWS and copies.max() < copies.sum() / 3
+
+
+def test_the_hot_keys_of_all_key_sets_cost_one_scan(spark):
+    hot = HotKeys(materialize(skewed_rows(spark, "7")))
+    key_sets = [["key"], ["payload"], ["key", "payload"]]
+    assert N_ROWS <= rows_read(spark, lambda: list(map(hot.pieces, key_sets))) < 1.1 * N_ROWS
+
+
 def test_only_dominant_keys_are_hot(spark):
     assert len(HotKeys(skewed_rows(spark, "7")).pieces(["key"])) == 1
     assert not HotKeys(spark.range(N_ROWS)).pieces(["id"])
