@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -81,9 +82,18 @@ class VersionedFolder(Folder):
 
     _VERSION_PATTERN = "v" + "[0-9]" * 8
 
+    def __init__(self, spark: SparkSession, path: Location):
+        super().__init__(spark, path)
+        self._committed: list[str] = []
+
     def versions(self) -> list[str]:
-        """The committed versions, oldest first."""
-        return [match.split("/")[0] for match in self.find(f"{self._VERSION_PATTERN}/{MANIFEST}")]
+        """The committed versions, oldest first. The folder is listed once; later calls only look beyond the newest."""
+        if not self._committed:
+            self._committed = [match.split("/")[0] for match in self.find(f"{self._VERSION_PATTERN}/{MANIFEST}")]
+        else:
+            newer = [name for name in self._begun_after(self._committed[-1]) if (self / name / MANIFEST).exists()]
+            self._committed = self._committed + newer
+        return self._committed
 
     def manifest(self, version: str | None = None) -> dict | None:
         """The manifest of a version, by default the newest; ``None`` if nothing was committed yet."""
@@ -99,8 +109,17 @@ class VersionedFolder(Folder):
         return self.find(self._VERSION_PATTERN)
 
     def next_version(self) -> str:
-        begun = self.begun_versions()
-        return f"v{int(begun[-1][1:]) + 1 if begun else 1:08d}"
+        committed = self.versions()
+        begun = committed[-1:] + self._begun_after(committed[-1]) if committed else self.begun_versions()
+        return _version_name(int(begun[-1][1:]) + 1 if begun else 1)
 
     def commit(self, version: str, manifest: dict, label: Any = None) -> None:
         (self / version).write_json(MANIFEST, {**manifest, "label": label})
+
+    def _begun_after(self, version: str) -> list[str]:
+        names = map(_version_name, count(int(version[1:]) + 1))
+        return list(takewhile(lambda name: (self / name).exists(), names))
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"

@@ -1,9 +1,9 @@
 """Job outputs: Parquet tables whose writes take effect all at once or not at all."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.errors import MissingOutputError
@@ -33,7 +33,8 @@ class StoredTable:
     def superseded_versions(self) -> list[str]:
         """The folders that no longer belong to the table. Removing them, once no job reads them, is up to its owner."""
         live, _ = self._live_versions()
-        return [str(self.folder / version) for version in self.folder.begun_versions() if version < live[0]]
+        earlier = {version for version in self.folder.begun_versions() if version < live[-1]}
+        return [str(self.folder / version) for version in sorted(earlier.difference(live))]
 
     def replace(
         self,
@@ -55,9 +56,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: Any = None) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
-        previous = self.folder.manifest()
+        previous = self.folder.manifest() or {}
         version = self._write(rows)
-        self._commit(version, previous["base"] if previous else version, rows.schema, label)
+        self._commit(version, previous.get("base", version), rows.schema, label, previous.get("kept", []))
 
     def compact(self) -> None:
         """Rewrite an unpartitioned table as one version, after so many appends that listing them has become slow."""
@@ -68,8 +69,9 @@ class StoredTable:
         rows.write.parquet(str(self.folder / version), partitionBy=list(partition_by) or None)
         return version
 
-    def _commit(self, version: str, base: str, schema: StructType, label: Any) -> None:
-        self.folder.commit(version, {"base": base, "schema": schema.jsonValue()}, label)
+    def _commit(self, version: str, base: str, schema: StructType, label: Any, kept: Sequence[str] = ()) -> None:
+        """The table then consists of the versions from ``base`` on, and of the older ones that are ``kept``."""
+        self.folder.commit(version, {"base": base, "kept": kept, "schema": schema.jsonValue()}, label)
 
     def _live_versions(self) -> tuple[list[str], StructType]:
         versions = self.folder.versions()
@@ -78,7 +80,8 @@ class StoredTable:
         manifest = self.folder.manifest(versions[-1])
         if manifest["base"] not in versions:
             raise MissingOutputError(f"the table at {self.folder} has lost its version {manifest['base']}")
-        return versions[versions.index(manifest["base"]) :], StructType.fromJson(manifest["schema"])
+        live = manifest.get("kept", []) + versions[versions.index(manifest["base"]) :]
+        return live, StructType.fromJson(manifest["schema"])
 
     def _scan(self, versions: Sequence[str], schema: StructType) -> DataFrame:
         paths = [str(self.folder / version) for version in versions]
@@ -88,9 +91,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, changed by upserts whose cost follows the batch and not the table.
 
-    An upsert stores only its own rows. ``combine`` reduces rows of equal key to one; it is applied to the changed
-    keys on reading, and must not depend on the order or grouping of its input. Once ``max_pending`` upserts have
-    piled up, the next one folds them into a new base version. Keys must not be null.
+    An upsert stores only its own rows. ``combine`` reduces rows of equal key to one; it is applied on reading, in a
+    single scan, and must not depend on the order or grouping of its input. Once ``max_pending`` upserts have piled up,
+    the next one merges the newest versions. It takes in an older version only if that is no larger than the newer ones
+    together, so the table is rewritten only when the changes have grown to its own size.
     """
 
     def __init__(
@@ -107,18 +111,43 @@ class KeyedTable(StoredTable):
         self.max_pending = max_pending
 
     def read(self) -> DataFrame:
-        (base_version, *pending), schema = self._live_versions()
-        base = self._scan([base_version], schema)
-        if not pending:
-            return base
-        changes = self._scan(pending, schema)
-        touched = base.join(changes, self.keys, "left_semi").unionByName(changes)
-        return base.join(changes, self.keys, "left_anti").unionByName(self.combine(touched)).select(schema.names)
+        live, schema = self._live_versions()
+        rows = self._scan(live, schema)
+        return self.combine(rows).select(schema.names) if len(live) > 1 else rows
 
     def upsert(self, rows: DataFrame, label: Any = None) -> None:
         """Merge rows into the table, creating it if need be."""
         live, schema = self._live_versions() if self.exists() else ([], None)
-        if len(live) > self.max_pending:
-            self.replace(self.combine(self._scan(live, schema).unionByName(rows)), label=label)
-        else:
+        if len(live) <= self.max_pending:
             self.append(self.combine(rows), label)
+            return
+        sizes = [(self.folder / version).size() for version in live]
+        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(live) - 1)
+        merged = self.combine(self._scan(live[first:], schema).unionByName(rows))
+        version = self._write(merged)
+        self._commit(version, version, merged.schema, label, kept=live[:first])
+
+
+class PartitionedTable(StoredTable):
+    """A table whose versions have a folder per value of an integer expression, such as the day of each row."""
+
+    _COLUMN = "part"
+
+    def __init__(self, spark: SparkSession, path: Location, part: Column):
+        super().__init__(spark, path)
+        self.part = part
+        self._listings: dict[str, list[str]] = {}
+
+    def read_parts(self, values: Collection[int]) -> DataFrame:
+        """The rows of some parts. No file of another part is listed or opened."""
+        return self._scan(*self._live_versions(), {f"{self._COLUMN}={value}" for value in values})
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return super()._write(rows.withColumn(self._COLUMN, self.part).hint("rebalance", self._COLUMN), [self._COLUMN])
+
+    def _scan(self, versions: Sequence[str], schema: StructType, wanted: Collection[str] | None = None) -> DataFrame:
+        for version in set(versions) - self._listings.keys():
+            self._listings[version] = (self.folder / version).find(f"{self._COLUMN}=*")
+        folders = [(version, part) for version in versions for part in self._listings[version]]
+        chosen = [f"{version}/{part}" for version, part in folders if wanted is None or part in wanted]
+        return super()._scan(chosen, schema)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from halfstar.errors import DataCheckError
 from halfstar.session import local_table
 from halfstar.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
-from halfstar.sources.folders import Location
+from halfstar.sources.folders import Folder, Location
 from halfstar.sources.tables import KeyedTable, StoredTable
 
 FILES_PER_BATCH = 1000
@@ -44,20 +44,23 @@ def run_batches(
     """For each output, turn every batch into rows and add them to the table: upserted if it is keyed, else appended.
 
     Spark repeats a batch that was under way at a stop. A table commits the batch's number together with its rows,
-    so it skips the repeat if it has the batch already. A stream that ends without a batch leaves empty tables.
+    so it skips the repeat if it has the batch already. Numbers mean nothing across checkpoints, so it commits the
+    checkpoint's id too, and refuses any other. A stream that ends without a batch leaves empty tables.
     """
 
-    def add(table: StoredTable, rows: DataFrame, batch_id: int | None) -> None:
+    def add(table: StoredTable, rows: DataFrame, label: dict | None) -> None:
         write = table.upsert if isinstance(table, KeyedTable) else table.append
-        write(rows, batch_id)
+        write(rows, label)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for table, transform in outputs:
-            done = table.label()
-            if done is None or done < batch_id:
-                add(table, transform(batch), batch_id)
-            elif done > batch_id:
+        label = {"query": Folder(stream.sparkSession, checkpoint).read_json("metadata")["id"], "batch": batch_id}
+        progress = [table.label() for table, _ in outputs]
+        for (table, _), done in zip(outputs, progress):
+            if done is not None and (done["query"] != label["query"] or done["batch"] > batch_id):
                 raise DataCheckError(f"{table.folder} is ahead of {checkpoint}; was the checkpoint lost or replaced?")
+        for (table, transform), done in zip(outputs, progress):
+            if done != label:
+                add(table, transform(batch), label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)

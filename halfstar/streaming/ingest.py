@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_COLUMNS, SECONDS_PER_DAY, is_valid
+from halfstar.functions.ratings import RATING_COLUMNS, SECONDS_PER_DAY, is_valid, utc_date
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.sources.folders import Folder, Location
 from halfstar.sources.raw_files import ACCEPTED, REJECTED, parse_rating_lines
-from halfstar.sources.tables import StoredTable
+from halfstar.sources.tables import PartitionedTable, StoredTable
 from halfstar.streaming.batches import FILES_PER_BATCH, file_reader, run_batches
 
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
@@ -53,7 +53,7 @@ class FeedLoader:
     def __init__(self, spark: SparkSession, output: Location, max_delay: int = MAX_DELAY_SECONDS):
         self.folder = Folder(spark, output)
         self.max_delay = max_delay
-        self.ratings = StoredTable(spark, self.folder / "ratings")
+        self.ratings = PartitionedTable(spark, self.folder / "ratings", F.unix_date(utc_date()))
         self.quarantine = StoredTable(spark, self.folder / "quarantine")
 
     def run(self, feed: DataFrame, catalogue: DataFrame, interval: str | None = None) -> None:
@@ -67,12 +67,11 @@ class FeedLoader:
     def _unseen(self, accepted: DataFrame) -> DataFrame:
         """The distinct ratings that the table lacks.
 
-        A redelivery has the ``ts`` of its original, and accepted rows are recent. So the batch's time range is pushed
-        into the scan, and Parquet's statistics skip all of the table but its last days.
+        A redelivery has the ``ts`` of its original, so only the UTC days of the batch are read. Valid times span fewer
+        than 25,000 days, and accepted rows are recent, so these are few.
         """
         ratings = accepted.select(*RATING_COLUMNS).distinct()
         if not self.ratings.exists():
             return ratings
-        first, last = accepted.agg(F.min("ts"), F.max("ts")).first()
-        recent = self.ratings.read().where(F.col("ts").between(F.lit(first), F.lit(last)))
-        return ratings.join(recent, list(RATING_COLUMNS), "left_anti")
+        days = [day for (day,) in accepted.select(self.ratings.part).distinct().collect()]
+        return ratings.join(self.ratings.read_parts(days), list(RATING_COLUMNS), "left_anti")

@@ -39,7 +39,7 @@ def run_with_a_stop(monkeypatch):
 
     def commit_and_stop(folder, version, manifest, label=None):
         commit(folder, version, manifest, label)
-        if label == 1:
+        if label and label["batch"] == 1:
             raise RuntimeError("stopped in the second batch")
 
     def run(job: Callable[[], None]) -> None:
@@ -163,6 +163,31 @@ def test_a_table_is_not_continued_from_another_checkpoint(spark, tmp_path, feed_
         run_batches(feed, outputs, tmp_path / "another checkpoint")
 
 
+def test_a_new_checkpoint_is_refused_even_after_a_single_batch(spark, tmp_path, feed_of):
+    feed_of([(1, 1, 1.0, NOW, NOW)])
+    feed, table = read_feed(spark, tmp_path / "feed"), StoredTable(spark, tmp_path / "table")
+    outputs = [(table, lambda batch: batch.select("user_id"))]
+    run_batches(feed, outputs, tmp_path / "checkpoint")
+    write_parquet(tmp_path / "feed/new.parquet", [(2, 2, 2.0, NOW, NOW)], FEED_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="lost or replaced"):
+        run_batches(feed, outputs, tmp_path / "another checkpoint")
+    run_batches(feed, outputs, tmp_path / "checkpoint")
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
+def test_the_search_for_redeliveries_opens_only_the_days_of_the_batch(spark, tmp_path, feed_of):
+    long_ago = NOW - 90 * DAY
+    feed = feed_of([(1, 10, 1.0, long_ago, long_ago), (2, 10, 2.0, NOW, NOW)])
+    loader = FeedLoader(spark, tmp_path / "out")
+    loader.run(feed, catalogue_frame(spark))
+    (old_file,) = (tmp_path / "out/ratings").glob(f"*/part={long_ago // DAY}/*.parquet")
+    old_file.write_text("made up for the test: opening this file would fail")
+
+    write_parquet(tmp_path / "feed/new.parquet", [(2, 10, 2.0, NOW, NOW), (3, 10, 3.0, NOW, NOW)], FEED_SCHEMA)
+    loader.run(feed, catalogue_frame(spark))
+    assert rows_of(loader.ratings.read_parts([NOW // DAY]).select("user_id")) == [(2,), (3,)]
+
+
 def test_a_stream_without_files_leaves_empty_tables(spark, tmp_path, feed_of):
     loader = FeedLoader(spark, tmp_path / "out")
     loader.run(feed_of(), catalogue_frame(spark))

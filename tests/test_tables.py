@@ -90,3 +90,23 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(HalfstarError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_small_upserts_never_rewrite_a_large_table_and_a_read_scans_it_once(spark, tmp_path):
+    table = totals_table(spark, tmp_path, ["key"])
+    table.replace(spark.range(100_000).selectExpr("id AS key", "1L AS n"))
+    for step in range(40):
+        table.upsert(local_table(spark, [(step % 2, 1)], "key bigint, n bigint"))
+    rows = totals_table(spark, tmp_path, ["key"]).read()
+    folders = {Path(path).parent.name for path in rows.inputFiles()}
+    assert "v00000001" in folders and len(folders) <= table.max_pending + 1
+    assert not folders & {Path(path).name for path in table.superseded_versions()}
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert (rows_of(rows.where("n > 1")), rows.count()) == ([(0, 21), (1, 21)], 100_000)
+
+
+def test_a_table_sees_what_another_handle_commits(spark, tmp_path):
+    reader, writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
+    for size in (1, 2):
+        writer.replace(spark.range(size))
+        assert reader.read().count() == size
