@@ -58,7 +58,16 @@ def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float], sp
     the values usually lie; values outside it only cost another pass.
     """
     values = rows.select(F.col(column).cast("double").alias("value"))
-    buckets = _count_buckets(values, *span)
+    return quantiles_from_buckets(values, _count_buckets(values, *span), fractions)
+
+
+def quantiles_from_buckets(
+    values: DataFrame, buckets: list[tuple[int, float, float]], fractions: Sequence[float]
+) -> list[float]:
+    """``exact_quantiles`` of the column ``value``, given the size, least and greatest value of ascending buckets.
+
+    The table is read only if a wanted position lies in a bucket with several values.
+    """
     total = sum(size for size, _, _ in buckets)
     if not total:
         return []

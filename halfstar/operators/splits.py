@@ -5,33 +5,44 @@ not depend on the order or layout of the input. A repair then moves holdout rows
 or item would otherwise be unknown to the model.
 """
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 from halfstar.operators.lookup import HotKeys, flag_matches
-from halfstar.operators.ranking import exact_quantiles, number_rows
+from halfstar.operators.ranking import exact_quantiles, number_rows, quantiles_from_buckets
 from halfstar.sources.scratch import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ID_COLUMNS = ("user_id", "item_id")
 
-# The leading bits of a row's hash that form its bucket: three hex digits, or 4,096 buckets per stratum.
-BUCKET_BITS = 12
+# The leading bits of a row's hash that form its bucket: two hex digits, or 256 buckets per stratum.
+BUCKET_BITS = 8
+
+# Ratings are counted in this many bands of the scale at once, fine enough to part tenths and quarters of stars.
+RATING_BANDS = 128
+
+
+def portable_hash(seed: int) -> Column:
+    """The hex MD5 of ``seed:user_id:item_id:ts:floor(2 * rating)``, which any SQL engine can repeat."""
+    return F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id", "ts", F.floor(F.col("rating") * 2)))
 
 
 @dataclass(frozen=True)
 class Draw:
     """A sample of ``percent`` of each stratum, rounded up.
 
-    A ``portable`` draw orders rows by the hex MD5 of ``seed:user_id:item_id:ts:floor(2 * rating)``, which any SQL
-    engine can repeat. Otherwise it uses Spark's own hash, which is just as repeatable in Spark and much cheaper.
+    A ``portable`` draw orders rows by ``portable_hash``. Otherwise it uses Spark's own hash, which is just as
+    repeatable in Spark and much cheaper.
     """
 
     percent: int
@@ -47,9 +58,7 @@ class Draw:
         return f"_bucket_{self.seed}_{self.portable}".replace("-", "minus")
 
     def row_hash(self) -> Column:
-        if self.portable:
-            return F.md5(F.concat_ws(":", F.lit(self.seed), "user_id", "item_id", "ts", F.floor(F.col("rating") * 2)))
-        return F.xxhash64(F.lit(self.seed), *RATING_COLUMNS)
+        return portable_hash(self.seed) if self.portable else F.xxhash64(F.lit(self.seed), *RATING_COLUMNS)
 
     def bucket(self, ratings: DataFrame) -> Column:
         """A number that ascends with ``row_hash``. It is read from ``ratings`` if ``prepare_draws`` put it there."""
@@ -102,34 +111,83 @@ def prepare_draws(ratings: DataFrame, draws: Sequence[Draw]) -> DataFrame:
     return materialize(ratings.withColumns({draw.bucket_column: draw.bucket(ratings) for draw in draws}))
 
 
-def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
+class Strata(NamedTuple):
+    """The quartile ``breaks`` of some ratings, and each stratum's rows per bucket of a draw."""
+
+    breaks: list[float]
+    sizes: dict[int, Counter]
+
+    @property
+    def n_rows(self) -> int:
+        return sum(map(Counter.total, self.sizes.values()))
+
+
+class _Cutoff(NamedTuple):
+    """The ``bucket`` in which a stratum's quota runs out, its size ``n``, and its ``surplus`` rows."""
+
+    stratum: int
+    bucket: int
+    n: int
+    surplus: int
+
+
+def stratified_draw(ratings: DataFrame, draw: Draw, store: bool = False, strata: Strata | None = None) -> DataFrame:
     """Add ``stratum`` and ``selected``, which is true for exactly the draw's quota of each stratum.
 
     The table is never sorted. Counting rows per hash bucket shows in which bucket each stratum's quota runs out;
-    earlier buckets are selected whole and later ones not at all, so only one bucket in 4,096 has to be ranked.
+    earlier buckets are selected whole and later ones not at all, so only one bucket in 256 has to be ranked. With
+    ``store``, the rows are written with a folder per side, so that reading one side does not scan the other.
+    A caller that has counted the ``strata`` already can pass them in.
     """
     bucket = draw.bucket(ratings)
-    rows = ratings.withColumn("stratum", stratum_of(quartile_breaks(ratings)))
-    cutoffs = _cutoffs(rows.select("stratum", bucket.alias("bucket")), draw.percent)
+    breaks, sizes = strata or count_strata(ratings, draw)
+    rows = ratings.withColumn("stratum", stratum_of(breaks))
+    cutoffs = [_cutoff(stratum, sizes[stratum], draw.percent) for stratum in sorted(sizes)]
     if not cutoffs:
         return rows.withColumn("selected", F.lit(False))
 
     last_bucket = _by_stratum({cutoff.stratum: cutoff.bucket for cutoff in cutoffs})
-    clear = rows.where(bucket != last_bucket).withColumn("selected", bucket < last_bucket)
+    rows = rows.withColumn("draw_side", F.sign(bucket - last_bucket).cast("int")).drop(draw.bucket_column)
+    if store:
+        rows = materialize(rows, partition_by=["draw_side"])
+    clear = rows.where("draw_side != 0").withColumn("selected", F.col("draw_side") < 0)
 
     ends = list(accumulate(cutoff.n for cutoff in cutoffs))
     last_position = _by_stratum({cutoff.stratum: end - cutoff.surplus for cutoff, end in zip(cutoffs, ends)})
     order = ["stratum", draw.row_hash(), "rating", "user_id", "item_id", "ts"]
-    contested = number_rows(rows.where(bucket == last_bucket), order, "_position", known_size=ends[-1])
-    return clear.unionByName(contested.withColumn("selected", F.col("_position") <= last_position).drop("_position"))
+    contested = number_rows(rows.where("draw_side = 0"), order, "_position", known_size=ends[-1])
+    decided = contested.withColumn("selected", F.col("_position") <= last_position).drop("_position")
+    return clear.unionByName(decided).drop("draw_side")
+
+
+def count_strata(ratings: DataFrame, draw: Draw) -> Strata:
+    """Find the breaks and the sizes.
+
+    One scan counts the rows per bucket and narrow band of ratings, which gives both. Only ratings so finely graded that
+    a break falls inside a band need further scans.
+    """
+
+    def count_by(band: Column) -> list[Row]:
+        cells = ratings.groupBy(band.alias("band"), draw.bucket(ratings).alias("bucket"))
+        return sorted(cells.agg(F.expr("count(*) n"), F.expr("min(rating) lo"), F.expr("max(rating) hi")).collect())
+
+    cells = count_by(F.width_bucket("rating", F.lit(LOWEST_RATING), F.lit(HIGHEST_RATING), RATING_BANDS))
+    bands = [list(band) for _, band in groupby(cells, lambda cell: cell.band)]
+    totals = [(sum(c.n for c in band), min(c.lo for c in band), max(c.hi for c in band)) for band in bands]
+    breaks = sorted(set(quantiles_from_buckets(ratings.selectExpr("rating AS value"), totals, QUARTILES)))
+    if any(lo <= edge < hi for _, lo, hi in totals for edge in breaks[1:-1]):
+        cells = count_by(stratum_of(breaks))
+    sizes = defaultdict(Counter)
+    for cell in cells:
+        sizes[bisect_left(breaks[1:-1], cell.lo)][cell.bucket] += cell.n
+    return Strata(breaks, sizes)
 
 
-def _cutoffs(rows: DataFrame, percent: int) -> list[Row]:
-    """Per stratum, in order: the ``bucket`` in which the quota runs out, its size ``n``, and its ``surplus`` rows."""
-    stratum = Window.partitionBy("stratum")
-    surplus = F.sum("n").over(stratum.orderBy("bucket")) - quota(F.sum("n").over(stratum), percent)
-    buckets = rows.groupBy("stratum", "bucket").agg(F.count("*").alias("n")).withColumn("surplus", surplus)
-    return sorted(buckets.where("surplus >= 0 AND surplus < n").collect())
+def _cutoff(stratum: int, sizes: Counter, percent: int) -> _Cutoff:
+    buckets, wanted = sorted(sizes), -(-sizes.total() * percent // 100)
+    ends = list(accumulate(sizes[bucket] for bucket in buckets))
+    last = bisect_left(ends, wanted)
+    return _Cutoff(stratum, buckets[last], sizes[buckets[last]], ends[last] - wanted)
 
 
 def _by_stratum(values: dict[int, int]) -> Column:
@@ -163,14 +221,18 @@ def repair_holdout(ratings: DataFrame, held_out: Column) -> tuple[DataFrame, Dat
     return ratings.where(~held_out).unionByName(moved), holdout
 
 
-def three_way_split(ratings: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+def three_way_split(
+    ratings: DataFrame, settings: SplitSettings = SplitSettings(), strata: Strata | None = None
+) -> DataFrame:
     """Add ``split``: ``train``, ``test`` or ``validation``. Every holdout user and item occurs in ``train``."""
-    rows, selected = prepare_draws(ratings, [settings.validation, settings.train]), F.col("selected")
-    rest, validation = repair_holdout(stratified_draw(rows, settings.validation), held_out=selected)
-    drawn = stratified_draw(rest, settings.train)
+    rows, selected = ratings.withColumn(settings.train.bucket_column, settings.train.bucket(ratings)), F.col("selected")
+    drawn = stratified_draw(rows, settings.validation, store=True, strata=strata)
+    rest, validation = repair_holdout(drawn, held_out=selected)
+    drawn = stratified_draw(rest.drop("selected"), settings.train, store=True)
     test = flag_unseen(drawn, held_out=~selected).withColumn("split", F.expr("if(unseen, 'train', 'test')"))
-    splits = label_splits(train=drawn.where(selected), validation=validation).unionByName(test.drop("unseen"))
-    return splits.select(*ratings.columns, "split")
+    train = drawn.where(selected).select(ratings.columns)
+    settled = label_splits(train=train, validation=validation.select(ratings.columns))
+    return settled.unionByName(test.select(settled.columns))
 
 
 def label_splits(**parts: DataFrame) -> DataFrame:
@@ -195,8 +257,9 @@ def split_balance(splits: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),
     )
-    one_row_per_split = F.broadcast(splits.groupBy("split").count())
-    return counts.join(one_row_per_split, "split").withColumn("share", F.col("n_rows") / F.col("count")).drop("count")
+    counts = materialize(counts)
+    one_row_per_split = F.broadcast(counts.groupBy("split").agg(F.sum("n_rows").alias("size")))
+    return counts.join(one_row_per_split, "split").withColumn("share", F.col("n_rows") / F.col("size")).drop("size")
 
 
 def stable_split(ratings: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:

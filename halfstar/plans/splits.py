@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.splits import SplitSettings, check_splits, three_way_split
+from halfstar.operators.splits import SplitSettings, check_splits, count_strata, three_way_split
 from halfstar.plans.ingest import ingest_files
 from halfstar.sources.folders import Folder, Location
 from halfstar.sources.scratch import scratch_scope
@@ -19,12 +19,13 @@ def save_splits(
 
     The table is published only if no row was lost and every holdout user and item occurs in ``train``.
     """
+    strata = count_strata(ratings, settings.validation)
     with scratch_scope(ratings.sparkSession):
         return StoredTable(ratings.sparkSession, output).replace(
-            three_way_split(ratings, settings),
+            three_way_split(ratings, settings, strata),
             partition_by=["split"],
             label=label,
-            check=lambda written: check_splits(written, ratings.count()),
+            check=lambda written: check_splits(written, strata.n_rows),
         )
 
 

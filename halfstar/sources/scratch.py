@@ -6,7 +6,7 @@ the table's true size, which decides whether a later join may broadcast it.
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,11 +47,11 @@ class ScratchFolder(Folder):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows and read them back. The shuffle files behind them are no longer needed, and are freed at once."""
         path = str(self / uuid.uuid4().hex)
         with setting(self.spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -75,6 +75,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and return them as read back. They last until the ``scratch_scope`` or the application ends."""
-    return (_scope.get() or ScratchFolder(rows.sparkSession)).store(rows)
+    return (_scope.get() or ScratchFolder(rows.sparkSession)).store(rows, partition_by)

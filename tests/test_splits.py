@@ -18,9 +18,10 @@ from halfstar.operators.splits import (
     stratified_draw,
     three_way_split,
 )
-from halfstar.queries.splitting import approx_three_way_split, split_stratified
-from tests.comparison import assert_same_table, rows_of
-from tests.samples import ratings_frame
+from halfstar.queries.splitting import SPLIT_THREE_WAY_SQL, approx_three_way_split, split_stratified, split_three_way
+from halfstar.sources.dataset import Dataset
+from tests.comparison import assert_same_table, rows_of, rows_read, run_sql
+from tests.samples import ratings_frame, write_dataset
 
 
 def pairs(spark, *user_items):
@@ -125,3 +126,14 @@ def test_the_stable_split_is_even_within_every_group(spark, data_dir):
         for split, chance in {"train": 0.63, "test": 0.27, "validation": 0.10}.items():
             groups = (rows.split == split).groupby(key)
             assert_plausible_count(groups.sum(), groups.size(), chance)
+
+
+def test_finely_graded_ratings_are_split_like_any_others(spark, tmp_path):
+    ratings = [(row % 31, row % 17, 3 + row % 401 / 1e4, 1 + row) for row in range(2000)]
+    folder = write_dataset(tmp_path, ratings=ratings)
+    assert_same_table(split_three_way(spark, folder), run_sql(SPLIT_THREE_WAY_SQL, folder))
+
+
+def test_splitting_checking_and_describing_read_the_ratings_under_ten_times(spark, medium_dir, no_broadcast):
+    n_ratings = Dataset(spark, medium_dir).table("ratings").count()
+    assert n_ratings < rows_read(spark, lambda: split_three_way(spark, medium_dir).collect()) < 10 * n_ratings
