@@ -1,29 +1,59 @@
 """A fitted additive model: the mean rating and one table of biases per term."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.errors import DataCheckError
 from halfstar.functions.aggregates import shrunk_mean
-from halfstar.functions.ratings import genre_key, utc_year
-from halfstar.models.terms import ITEM, KEY_TYPES, USER, USER_GENRE, Term
+from halfstar.functions.ratings import genre_key, utc_date, utc_year
+from halfstar.models.terms import ITEM, ITEM_YEAR, KEY_TYPES, TERMS, USER, Term
 from halfstar.operators.cleaning import with_genre_key
 from halfstar.operators.lookup import HotKeys, flag_matches, lookup
 from halfstar.session import local_table
 
 
+class Method(StrEnum):
+    """How a model was fitted, which decides what a new user's bias must be fitted against."""
+
+    ONE_PASS = "one_pass"
+    SHRUNK_THROUGHOUT = "shrunk_throughout"
+    JOINT = "joint"
+    CUSTOM = "custom"
+
+
+def column_types(term: Term) -> dict[str, str]:
+    return {key: KEY_TYPES[key] for key in term.keys} | {"n": "bigint", "bias": "double"}
+
+
+def table_schema(term: Term) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in column_types(term).items())
+
+
 @dataclass(frozen=True)
 class BiasModel:
-    """Each table holds its term's keys, ``n`` (the training rows behind the estimate) and ``bias``."""
+    """Each table holds its term's keys, ``n`` (the training rows behind the estimate) and ``bias``.
+
+    A model of custom terms keeps their ``definitions`` in JSON form.
+    """
 
     mean: float
     n_train: int
     min_genre_count: int
     shrinkage: Mapping[Term, float]
     tables: Mapping[Term, DataFrame]
+    method: Method = Method.ONE_PASS
+    definitions: Sequence[Mapping] = ()
+
+    def table(self, term: Term) -> DataFrame:
+        """A term's table; an empty one if the model lacks the term."""
+        if term in self.tables:
+            return self.tables[term]
+        return local_table(next(iter(self.tables.values())).sparkSession, [], table_schema(term))
 
     def predict(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
         """Add ``pred`` to rows of ``user_id, item_id, ts``, keeping every row.
@@ -32,10 +62,12 @@ class BiasModel:
         has a bias of 0, so ``pred`` is never null; it is not clipped to the rating scale. Genres come from the
         ``catalogue`` or, without one, from the rows' own ``genres`` column.
         """
-        scored = rows.withColumn("year_rated", utc_year())
+        keys = {key for term in self.tables for key in term.keys}
+        dates = {"year_rated": utc_year(), "rated_on": utc_date()}
+        scored = rows.withColumns({key: value for key, value in dates.items() if key in keys})
         hot = HotKeys(scored.drop("genres"))
         scored = scored.withColumnRenamed("genres", "_own_genres")
-        if USER_GENRE in self.tables:
+        if "genres" in keys:
             if catalogue is not None:
                 scored = with_genre_key(scored, catalogue, hot)
             elif "genres" in rows.columns:
@@ -54,13 +86,21 @@ class BiasModel:
     def new_user_biases(self, ratings: DataFrame) -> DataFrame:
         """Rows for the user table, for the users in valid ``ratings`` that it lacks. Nothing else is refitted.
 
-        As in the default chain, they are fitted against the plain item bias, which follows from the shrunk one.
+        They are fitted against what the known users were: the plain item bias, which follows from the shrunk one, or
+        the shrunk one itself, or in a joint model the item and item-year biases. A model of custom terms is refused.
         """
-        hot = HotKeys(ratings)
-        newcomers = flag_matches(ratings, self.tables[USER], USER.keys, "known", hot).where("NOT known")
-        plain = F.col("bias") * (F.col("n") + self.shrinkage[ITEM]) / F.col("n")
-        rows = lookup(newcomers, self.tables[ITEM].select("item_id", plain.alias("plain")), ITEM.keys, hot)
-        residual = F.col("rating") - self.mean - F.zeroifnull("plain")
+        if self.method == Method.CUSTOM:
+            raise DataCheckError("users cannot be folded into a model of custom terms; fit it again instead")
+        hot = HotKeys(ratings.select("user_id", "item_id", "rating", utc_year().alias("year_rated")))
+        rows = flag_matches(hot.rows, self.tables[USER], USER.keys, "known", hot).where("NOT known")
+        withheld = self.shrinkage[ITEM] if self.method == Method.ONE_PASS else 0
+        subtracted = {ITEM: F.col("bias") * (F.col("n") + withheld) / F.col("n")}
+        if self.method == Method.JOINT:
+            subtracted[ITEM_YEAR] = F.col("bias")
+        residual = F.col("rating") - self.mean
+        for term, bias in subtracted.items():
+            rows = lookup(rows, self.table(term).select(*term.keys, bias.alias(f"b_{term.name}")), term.keys, hot)
+            residual -= F.zeroifnull(f"b_{term.name}")
         return rows.groupBy("user_id").agg(
             F.count("*").alias("n"), shrunk_mean(residual, self.shrinkage[USER]).alias("bias")
         )
@@ -68,12 +108,14 @@ class BiasModel:
     def to_frame(self, include_mean: bool = True) -> DataFrame:
         """All estimates in one table: ``term``, every key column (null where the term has none), ``n, bias``."""
         tables = {term.name: table for term, table in self.tables.items()}
+        used = {key for term in (*TERMS, *self.tables) for key in term.keys}
+        key_types = {key: kind for key, kind in KEY_TYPES.items() if key in used}
         if include_mean:
             spark = next(iter(tables.values())).sparkSession
             tables["mean"] = local_table(spark, [(self.n_train, self.mean)], "n bigint, bias double")
 
         def widened(name: str, table: DataFrame) -> DataFrame:
-            keys = [key if key in table.columns else f"CAST(NULL AS {kind}) {key}" for key, kind in KEY_TYPES.items()]
+            keys = [key if key in table.columns else f"CAST(NULL AS {kind}) {key}" for key, kind in key_types.items()]
             return table.selectExpr(f"'{name}' AS term", *keys, "n", "bias")
 
         return reduce(DataFrame.unionByName, [widened(name, table) for name, table in tables.items()])

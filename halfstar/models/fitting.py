@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import NoRatingsError
 from halfstar.functions.ratings import genre_key, utc_year
-from halfstar.models.bias_model import BiasModel
+from halfstar.models.bias_model import BiasModel, Method
 from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE, Bias, Chain, Term
 from halfstar.operators.lookup import HotKeys, flag_matches, keep_matches, lookup, measured
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
@@ -131,6 +131,7 @@ class BiasFit:
             min_genre_count=self.min_genre_count,
             shrinkage={bias.term: bias.lam for bias in chain},
             tables={bias.term: self.estimates(bias=bias) for bias in chain},
+            method=_method_of(chain),
         )
 
     def narrowed_to(self, holdout: DataFrame) -> BiasFit:
@@ -215,6 +216,11 @@ class BiasFit:
         return lookup(sums, parents, term.parent.keys, self._scans[term]).withColumns(corrected)
 
 
+def _method_of(chain: Chain) -> Method:
+    against = next((bias.against for bias in chain if bias.term == USER), None)
+    return {chain[:1]: Method.SHRUNK_THROUGHOUT, (Bias(ITEM),): Method.ONE_PASS}.get(against, Method.CUSTOM)
+
+
 def _item_totals(train: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     totals = train.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     if catalogue is None:

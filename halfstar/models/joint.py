@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import NotConvergedError
 from halfstar.functions.ratings import utc_year
-from halfstar.models.bias_model import BiasModel
+from halfstar.models.bias_model import BiasModel, Method
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE, Shrinkage
 from halfstar.operators.lookup import HotKeys, lookup
@@ -112,7 +112,8 @@ def solve_jointly(
     if catalogue is not None:
         tables[ITEM_YEAR] = item_side.cells(items)
         tables[USER_GENRE] = lookup(user_side.cells(users), genre_ids, ["genre_id"]).drop("genre_id")
-    return BiasModel(fit.mean, fit.n_train, min_genre_count, {term: penalties.of(term) for term in tables}, tables)
+    shrinkage = {term: penalties.of(term) for term in tables}
+    return BiasModel(fit.mean, fit.n_train, min_genre_count, shrinkage, tables, Method.JOINT)
 
 
 def _alternate(

@@ -1,27 +1,24 @@
 """Small linear models over many rows: weights for the biases, and effects of single genres."""
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
+from halfstar.errors import NotConvergedError
 from halfstar.functions.ratings import single_genres
 from halfstar.models.fitting import BiasFit, bias_sql
 from halfstar.models.terms import FINAL, Chain
-from halfstar.session import local_table
+from halfstar.operators.lookup import HotKeys, lookup
 from halfstar.sources.scratch import materialize
 
 # Directions with less than this part of the largest variance are rounding noise, and get no weight.
 RANK_TOLERANCE = 1e-13
 
-# The regression keeps one coefficient per genre name in memory.
-MAX_GENRE_NAMES = 1_000_000
-
-EFFECT_SCHEMA = "genre string, n bigint, effect double"
+# The genre effects are solved when none is further than this from its best value given all the others.
+EFFECT_TOLERANCE = 1e-12
 
 
 def _features(chain: Chain) -> dict[str, str]:
@@ -55,30 +52,60 @@ def predict_weighted(fit: BiasFit, rows: DataFrame, weights: dict[str, float], c
     return fit.attach(rows, chain).withColumn("pred", F.expr(blend))
 
 
-def fit_genre_effects(train: DataFrame, catalogue: DataFrame, penalty: float = 2) -> DataFrame:
+def fit_genre_effects(
+    train: DataFrame,
+    catalogue: DataFrame,
+    penalty: float = 2,
+    tolerance: float = EFFECT_TOLERANCE,
+    max_iterations: int = 500,
+) -> DataFrame:
     """What each single genre adds to the mean rating, by ridge regression: ``genre, n, effect``.
 
-    Ratings with the same genre string have the same features, so they are reduced to one weighted row first.
+    Ratings with the same genre string have the same features, so they are reduced to one weighted row first. The normal
+    equations are then solved by conjugate gradients with a diagonal preconditioner, in the form of Chronopoulos and
+    Gear that needs one pass per iteration. Every vector is a column of a table, and only three numbers leave the
+    cluster. Raises ``NotConvergedError`` if the gradient is not within ``tolerance`` after ``max_iterations``.
     """
-    spark = train.sparkSession
+    if not penalty > 0:
+        raise ValueError("the penalty must be positive, or the regression has no unique solution")
     items = train.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     per_string = items.join(catalogue, "item_id", "left").groupBy("genres")
-    lists = materialize(per_string.agg(single_genres().alias("names"), F.expr("sum(n) n"), F.expr("sum(total) total")))
-
-    per_name = lists.select(F.explode("names").alias("genre"), "n").groupBy("genre").agg(F.sum("n").alias("n"))
-    counts = dict(sorted(per_name.limit(MAX_GENRE_NAMES + 1).collect()))
-    if len(counts) > MAX_GENRE_NAMES:
-        raise DataCheckError(f"the catalogue has over {MAX_GENRE_NAMES} genre names; is its genres column free text?")
-    if not counts:
-        return local_table(spark, [], EFFECT_SCHEMA)
-
-    # The penalty enters as one row per genre with a label of 0, since MLlib would rescale its own by the labels'
-    # spread. The row without genres changes no optimum; it keeps MLlib from dropping a feature as constant.
-    mean = lists.selectExpr("sum(total) / sum(n)").first()[0]
-    observed = lists.select("names", (F.expr("total / n") - mean).alias("label"), F.col("n").alias("weight")).dropna()
-    priors = [([name], 0.0, float(penalty)) for name in counts] + [([], 0.0, 1.0)]
-    examples = observed.unionByName(local_table(spark, priors, "names array<string>, label double, weight double"))
-    encoder = CountVectorizerModel.from_vocabulary(list(counts), "names", "features")
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14)
-    effects = regression.fit(encoder.transform(examples)).coefficients.toArray().tolist()
-    return local_table(spark, zip(counts, counts.values(), effects, strict=True), EFFECT_SCHEMA)
+    lists = per_string.agg(single_genres().alias("names"), F.expr("sum(n) n"), F.expr("sum(total) total"))
+    lists = materialize(lists.drop("genres").withColumn("list_id", F.monotonically_increasing_id()))
+    entries = HotKeys(lists.select("list_id", F.explode("names").alias("genre"), "n", "total"))
+
+    excess = F.col("total") - F.col("n") * lists.selectExpr("sum(total) / sum(n)").scalar()
+    per_genre = entries.rows.withColumn("excess", excess).groupBy("genre")
+    start = per_genre.agg(F.sum("n").alias("n"), F.sum("excess").alias("slope"))
+    state = materialize(start.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image"))
+    move, step, previous_gain = F.col("slope") / (F.col("n") + penalty), 1.0, math.inf
+    for _ in range(max_iterations):
+        progress, imaged = Observation(), _with_image(state.withColumn("move", move), entries, penalty)
+        sums = ["sum(slope * move) AS gain", "sum(image * move) AS curvature", "max(abs(move)) AS gap"]
+        state = materialize(imaged.observe(progress, *map(F.expr, sums)))
+        if (progress.get["gap"] or 0) <= tolerance:
+            return state.select("genre", "n", "effect")
+        gain = progress.get["gain"]
+        momentum, previous_gain = gain / previous_gain, gain
+        step = gain / (progress.get["curvature"] - momentum * gain / step)
+        direction = F.col("move") + momentum * F.col("direction")
+        direction_image = F.col("image") + momentum * F.col("direction_image")
+        state = state.select(
+            "genre",
+            "n",
+            (F.col("slope") - step * direction_image).alias("slope"),
+            (F.col("effect") + step * direction).alias("effect"),
+            direction.alias("direction"),
+            direction_image.alias("direction_image"),
+        )
+    raise NotConvergedError(
+        f"the genre effects are not within {tolerance} of the optimum after {max_iterations} iterations"
+    )
+
+
+def _with_image(state: DataFrame, entries: HotKeys, penalty: float) -> DataFrame:
+    """Add ``image``: the product of the normal equations' matrix, which is never built, and the column ``move``."""
+    moves = lookup(entries.rows.drop("total"), state.select("genre", "move"), ["genre"], entries)
+    per_list = moves.select("genre", (F.col("n") * F.sum("move").over(Window.partitionBy("list_id"))).alias("image"))
+    stacked = state.withColumn("image", penalty * F.col("move")).unionByName(per_list, allowMissingColumns=True)
+    return stacked.groupBy("genre").agg(*[F.sum(name).alias(name) for name in stacked.columns if name != "genre"])

@@ -1,7 +1,8 @@
 """Saving and loading models.
 
-A saved bias model is one Parquet table per term and a JSON manifest with the mean, the genre threshold and each term's
-keys and shrinkage. Saving again makes a new version, so a job that is reading the old one is not disturbed.
+A saved bias model is one Parquet table per term and a JSON manifest with the mean, the fitting method, the genre
+threshold and each term's keys and shrinkage. Saving again makes a new version, so a job that is reading the old one is
+not disturbed.
 """
 
 import uuid
@@ -10,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.errors import MissingOutputError
-from halfstar.models.bias_model import BiasModel
+from halfstar.models.bias_model import BiasModel, Method, column_types, table_schema
 from halfstar.models.factors import FactorModel
-from halfstar.models.terms import KEY_TYPES, TERMS, Term
+from halfstar.models.terms import Term
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location, VersionedFolder
 from halfstar.sources.tables import StoredTable
@@ -28,20 +29,22 @@ def save_model(spark: SparkSession, model: BiasModel, path: Location, label: Any
         for term, part in zip(model.tables, parts, strict=True)
     }
     manifest = {"mean": model.mean, "n_train": model.n_train, "min_genre_count": model.min_genre_count, "terms": terms}
-    folder.commit(version, manifest, label)
+    folder.commit(version, manifest | {"method": model.method, "definitions": model.definitions}, label)
 
 
 def load_model(spark: SparkSession, path: Location) -> BiasModel:
     """Read the newest version of a model. Raises ``MissingOutputError`` if it is absent or has lost any file."""
     folder = VersionedFolder(spark, path)
     manifest = _complete_manifest(folder)
-    saved = {term: manifest["terms"][term.name] for term in TERMS if term.name in manifest["terms"]}
+    saved = {Term(name, tuple(entry["keys"])): entry for name, entry in manifest["terms"].items()}
     return BiasModel(
         mean=manifest["mean"],
         n_train=manifest["n_train"],
         min_genre_count=manifest["min_genre_count"],
         shrinkage={term: entry["shrinkage"] for term, entry in saved.items()},
         tables={term: _read_parts(folder, term, entry["parts"]) for term, entry in saved.items()},
+        method=Method(manifest.get("method", Method.ONE_PASS)),
+        definitions=manifest.get("definitions", ()),
     )
 
 
@@ -74,21 +77,16 @@ def load_factors(spark: SparkSession, path: Location) -> FactorModel:
     return FactorModel(base, label["rank"], users.read(), items.read())
 
 
-def _column_types(term: Term) -> dict[str, str]:
-    return {key: KEY_TYPES[key] for key in term.keys} | {"n": "bigint", "bias": "double"}
-
-
 def _write_part(folder: VersionedFolder, version: str, term: Term, rows: DataFrame) -> dict[str, int]:
     """Write rows of a term. Returns their relative path and their size, by which lost files are noticed."""
     part = f"{version}/{term.name}"
-    typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in _column_types(term).items()])
+    typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(term).items()])
     typed.write.parquet(str(folder / part))
     return {part: (folder / part).size()}
 
 
 def _read_parts(folder: VersionedFolder, term: Term, parts: dict[str, int]) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in _column_types(term).items())
-    return folder.spark.read.schema(schema).parquet(*[str(folder / part) for part in parts])
+    return folder.spark.read.schema(table_schema(term)).parquet(*[str(folder / part) for part in parts])
 
 
 def _complete_manifest(folder: VersionedFolder) -> dict:

@@ -9,7 +9,7 @@ A *chain* is the sequence of biases that one model adds up.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
@@ -19,7 +19,7 @@ class Term:
 
     name: str
     keys: tuple[str, ...]
-    parent: Term | None = None
+    parent: Term | None = field(default=None, compare=False)
 
 
 ITEM = Term("item", ("item_id",))
@@ -28,7 +28,7 @@ ITEM_YEAR = Term("item_year", ("item_id", "year_rated"), ITEM)
 USER_GENRE = Term("user_genre", ("user_id", "genres"), USER)
 TERMS = (ITEM, USER, ITEM_YEAR, USER_GENRE)
 
-KEY_TYPES = {"user_id": "bigint", "item_id": "bigint", "year_rated": "int", "genres": "string"}
+KEY_TYPES = {"user_id": "bigint", "item_id": "bigint", "year_rated": "int", "genres": "string", "rated_on": "date"}
 
 
 @dataclass(frozen=True)

@@ -3,17 +3,18 @@ import pandas as pd
 import pytest
 
 from halfstar.errors import MissingOutputError, NotConvergedError
-from halfstar.models.factors import FactorSettings
+from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.fitting import BiasFit
 from halfstar.models.joint import solve_jointly
 from halfstar.models.regressions import fit_genre_effects, fit_term_weights
-from halfstar.models.storage import load_factors
+from halfstar.models.storage import load_factors, load_model
 from halfstar.plans.training import factorise_and_save, solve_and_save
 from halfstar.queries import learning
+from halfstar.session import setting
 from halfstar.sources.dataset import RATING_TABLES, Dataset
 from halfstar.sources.tables import StoredTable
 from tests import brute_force
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.samples import INVALID_RATINGS, TINY_TEST, TINY_TRAIN, catalogue_frame, ratings_frame, write_dataset
 
 PENALTIES = {"item": 2, "user": 5, "item_year": 40, "user_genre": 8}
@@ -54,6 +55,7 @@ def test_item_and_user_biases_converge_and_record_their_progress(spark, odd_dir,
     progress = rows_of(StoredTable(spark, tmp_path / "progress").read())
     assert [iteration for iteration, _ in progress] == list(range(1, len(progress) + 1))
     assert progress[-1][1] < 0.001 < progress[0][1]
+    assert load_model(spark, tmp_path / "model").method == "joint"
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +142,19 @@ def test_genre_effects_with_too_many_names_for_the_normal_equations(spark):
         assert effect == pytest.approx((1 + int(genre) % 5 - mean) * n / (n + 2), abs=1e-6)
 
 
+def test_thousands_of_overlapping_genres_converge_or_fail_clearly(spark):
+    rng = np.random.default_rng(0)
+    names, stars = (np.arange(4200)[:, None] + [0, 1, 50]) % 4200, rng.integers(1, 6, 4200).astype(float)
+    ratings = ratings_frame(spark, [(1, item, rating, 1) for item, rating in enumerate(stars)])
+    catalogue = catalogue_frame(spark, [(item, "", "|".join(map(str, row))) for item, row in enumerate(names)])
+    found = fit_genre_effects(ratings, catalogue, tolerance=1e-8).selectExpr("int(genre)", "effect")
+    effects = np.array([effect for _, effect in rows_of(found)])
+    errors = stars - stars.mean() - effects[names].sum(axis=1)
+    assert np.abs(np.bincount(names.ravel(), np.repeat(errors, 3)) - 2 * effects).max() < 1e-7
+    with pytest.raises(NotConvergedError):
+        fit_genre_effects(ratings, catalogue, max_iterations=2)
+
+
 def test_taste_vectors_beat_the_biases_on_held_out_ratings(spark, medium_dir, tmp_path):
     train, test = brute_force.load(medium_dir, "ratings"), brute_force.load(medium_dir, "test_ratings")
     rows = learning.learn_latent_factors(spark, medium_dir, str(tmp_path)).toPandas()
@@ -154,8 +169,8 @@ def test_taste_vectors_beat_the_biases_on_held_out_ratings(spark, medium_dir, tm
     assert sorted(saved.user_id) == sorted(set(train.user_id)) and saved.user_id.max() > 2**32
 
 
-def test_sharded_taste_vectors_recover_a_planted_taste(spark, tmp_path):
-    # Users like the items of their own parity. User 0 rates every item and is therefore split into shards.
+def test_taste_vectors_recover_a_planted_taste(spark, tmp_path):
+    # Users like the items of their own parity. User 0 rates nearly every item.
     rng = np.random.default_rng(0)
     users, items = [0, -3, 2**62, *range(1, 100)], [-8, 2**40 + 1, *range(200)]
     pairs = [(user, item, 4.5 if (user + item) % 2 == 0 else 1.5, 1) for user in users for item in items]
@@ -164,7 +179,7 @@ def test_sharded_taste_vectors_recover_a_planted_taste(spark, tmp_path):
     folder = write_dataset(tmp_path / "data", ratings=seen + seen[:50] + INVALID_RATINGS, test_ratings=held_out)
 
     data = Dataset(spark, folder)
-    model = factorise_and_save(data.train, tmp_path / "model", FactorSettings(shard_size=60))
+    model = factorise_and_save(data.train, tmp_path / "model")
     rows = model.predict(data.test).toPandas()
     assert sorted(row.user_id for row in model.users.collect()) == sorted(users)
     assert brute_force.rmse(rows.pred_base - rows.rating) > 1.5
@@ -174,3 +189,20 @@ def test_sharded_taste_vectors_recover_a_planted_taste(spark, tmp_path):
     StoredTable(spark, tmp_path / "model/user_vectors").replace(model.users, label="from a save that was cut short")
     with pytest.raises(MissingOutputError):
         load_factors(spark, tmp_path / "model")
+
+
+def test_every_item_gets_its_least_squares_vector_however_the_work_is_spread(spark, odd):
+    settings = FactorSettings(rank=3, iterations=1)
+    model = fit_factors(odd.train, settings)
+    pairs = model.base.predict(odd.train).selectExpr("user_id", "item_id", "rating - pred AS residual").toPandas()
+    residuals, users = pairs.groupby(["item_id", "user_id"]).residual.mean(), dict(model.users.collect())
+    for item, vector in model.items.collect():
+        raters = np.array([users[user] for user in residuals[item].index])
+        ridge = settings.penalty * len(raters) * np.eye(settings.rank)
+        assert vector == pytest.approx(np.linalg.solve(raters.T @ raters + ridge, raters.T @ residuals[item]))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(
+        spark, "spark.sql.shuffle.partitions", "3"
+    ):
+        spread = fit_factors(odd.train.repartition(5), settings)
+    assert_same_table(model.predict(odd.test), spread.predict(odd.test))
