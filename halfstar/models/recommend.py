@@ -3,20 +3,25 @@
 For one user, predictions within a genre string differ only by an item score that is the same for everybody. So each
 genre's items are sorted once and cut into *shelves*, and what a user has rated on a shelf is a bit mask. Then:
 
-1. A user's top ``k`` can only lie on a few shelves: the first shelf of each genre they have rated in, further
-   shelves where they have nearly emptied the first, and the first shelf of the ``k`` best other genres.
-2. The best unrated item on each such shelf is scored, and the ``k`` best shelves are kept.
+1. A user's top ``k`` can only lie on a few shelves: the first ones of each genre they have rated in, further shelves
+   where they have nearly emptied those, and the first ones of the ``k`` best other genres.
+2. The best unrated item on each such shelf is scored, and the ``k`` best shelves are kept, with all that tie.
 3. The shelf in place ``j`` can supply at most ``k + 1 - j`` items, which are scored and ranked.
+4. Predictions that agree to nine decimals tie and go by id. So a candidate can lose to a *rival*: an item with a
+   slightly lower score and a smaller id. The rare rivals join the final ranking.
 
-The work is linear in ratings, items and users. Item scores that agree to nine decimals count as equal.
+The work is linear in ratings, items and users, and the ratings are joined once.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import genre_key
 from halfstar.models.bias_model import BiasModel
-from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
+from halfstar.models.terms import ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE
 from halfstar.operators.lookup import HotKeys, lookup
 from halfstar.operators.ranking import best_first, number_rows, top_per_group
 from halfstar.session import shuffle_partitions
@@ -31,8 +36,12 @@ NEAR_GENRES = 100
 # A user's list of leading genres is generated in blocks of this length, which different tasks can take.
 GENRE_BLOCK = 1024
 
+# Scores further apart than this cannot give predictions that agree to nine decimals.
+TIE_WIDTH = 1.001e-9
+
 # A genre as numbers: its place among genres, the position of its first item, and its number of items.
 GENRE = ["genre_rank", "start", "size"]
+SHELF_KEY = ["user_id", "genre_rank", "tier"]
 
 
 def recommend(
@@ -40,49 +49,49 @@ def recommend(
 ) -> DataFrame:
     """For each of the model's users, the ``k`` best catalogue items that are not among their ``ratings``.
 
-    Returns ``user_id, rank, item_id, pred``. Predictions are for ``year``, by default the last one trained on.
+    Returns ``user_id, rank, item_id, pred``. Predictions are for ``year``, by default the last one trained on. Any of
+    the four standard terms that the model lacks counts as 0; a model with other terms is refused.
     """
-    if not 0 < k <= SHELF_SIZE:
-        raise ValueError(f"k must be from 1 to {SHELF_SIZE}, not {k}")
+    if k < 1:
+        raise ValueError(f"k must be 1 or more, not {k}")
+    if not model.tables.keys() <= set(TERMS):
+        raise DataCheckError("recommendations need a model whose terms are among the four standard ones")
     items, genres = _sort_catalogue(model, catalogue, year)
-    at_position = items.select("position", "item_id", "score")
-
-    offers = _offered_shelves(model, ratings, items, genres, k)
-    hot = HotKeys(offers.selectExpr("user_id", "shelf AS position"))
-    shelves = offers.groupBy("user_id", "shelf", "length").agg(
-        F.bit_or("taken").alias("taken"), F.zeroifnull(F.max("taste")).alias("taste")
-    )
-
-    first_free = F.expr("bit_count(taken & ~(taken + 1))")
-    heads = shelves.withColumn("position", F.col("shelf") + first_free).where("position < shelf + length")
-    heads = lookup(heads, at_position, ["position"], hot)
-    heads = lookup(heads, model.tables[USER].select("user_id", "bias"), USER.keys, hot).dropna(subset="bias")
-    heads = heads.withColumn("level", F.col("bias") + F.col("taste") + model.mean)
-    best_shelves = materialize(_top_items(heads, k).select("user_id", "rank", "shelf", "length", "taken", "level"))
-
-    last_slot = F.expr(f"least(length, {k} + 1 - rank + bit_count(taken)) - 1").cast("int")
+    touched = _touched_shelves(model, ratings, items, genres)
+    offers = materialize(_offered_shelves(touched, model.table(USER), genres, k))
+    at_position, hot = items.select("position", "item_id", "score"), HotKeys(offers)
+
+    heads = lookup(offers, items.select("position", "score"), ["position"], hot)
+    heads = lookup(heads, model.table(USER).select("user_id", "bias"), USER.keys, hot).dropna(subset="bias")
+    pred = (F.col("bias") + F.col("taste") + model.mean + F.col("score")).alias("pred")
+    place = F.rank().over(Window.partitionBy("user_id").orderBy(best_first("pred", "position")[0]))
+    placed = heads.select("*", pred).withColumn("place", place).where(F.col("place") <= k)
+    best_shelves = materialize(placed.drop("score", "pred"))
+
+    last_slot = F.expr(f"least(length, {k} + 1 - place + bit_count(taken)) - 1").cast("int")
     slots = best_shelves.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
-    free = slots.where("getbit(taken, slot) = 0").selectExpr("user_id", "level", "shelf + slot AS position")
-    return _top_items(lookup(free, at_position, ["position"]), k).select("user_id", "rank", "item_id", "pred")
+    free = slots.where("getbit(taken, slot) = 0").selectExpr("user_id", "bias", "taste", "shelf + slot AS position")
+    candidates = lookup(free, at_position, ["position"]).select("user_id", "item_id", pred)
 
-
-def _top_items(candidates: DataFrame, k: int) -> DataFrame:
-    predicted = candidates.withColumn("pred", F.col("level") + F.col("score"))
-    return top_per_group(predicted, ["user_id"], best_first("pred", "item_id"), k)
+    rivals = _rivals(best_shelves, items)
+    if not rivals.isEmpty():
+        challengers = _unrated(free.drop("taste").join(rivals, "position"), touched)
+        candidates = candidates.unionByName(challengers.select("user_id", "item_id", pred)).distinct()
+    ranked = top_per_group(candidates, ["user_id"], best_first("pred", "item_id"), k)
+    return ranked.select("user_id", "rank", "item_id", "pred")
 
 
 def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) -> tuple[DataFrame, DataFrame]:
-    """Items with a ``position`` by genre and score; genres with their ``start``, ``size`` and a ``genre_rank``."""
-    item_years = model.tables[ITEM_YEAR]
-    if year is None:
-        year = item_years.agg(F.max("year_rated")).first()[0]
-    in_year = item_years.where(F.col("year_rated") == year).selectExpr("item_id", "bias AS year_bias")
+    """Items with a ``position`` by genre and score, a shelf's ``tier`` and ``slot``, and their genre; and genres."""
+    item_years = model.table(ITEM_YEAR)
+    chosen_year = item_years.agg(F.max("year_rated")).scalar() if year is None else F.lit(year)
+    in_year = item_years.where(F.col("year_rated") == chosen_year).selectExpr("item_id", "bias AS year_bias")
     scored = (
-        catalogue.join(model.tables[ITEM], "item_id", "left")
+        catalogue.join(model.table(ITEM), "item_id", "left")
         .join(in_year, "item_id", "left")
         .select("item_id", genre_key().alias("genres"), F.expr("coalesce(bias, 0) + coalesce(year_bias, 0) AS score"))
     )
-    order = best_first("score", "item_id")
+    order = [F.desc("score"), F.asc("item_id")]
     items = number_rows(scored, ["genres", *order], "position")
     genres = items.groupBy("genres").agg(
         F.min("position").alias("start"),
@@ -90,45 +99,53 @@ def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) ->
         F.min_by("score", "position").alias("score"),
         F.min_by("item_id", "position").alias("item_id"),
     )
-    return items, number_rows(genres, order, "genre_rank")
-
+    genres = number_rows(genres, order, "genre_rank").select("genres", *GENRE)
+    shelving = [f"(position - start) div {SHELF_SIZE} AS tier", f"int((position - start) % {SHELF_SIZE}) AS slot"]
+    return materialize(lookup(items, genres, ["genres"]).drop("genres").selectExpr("*", *shelving)), genres
+
+
+def _touched_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per user and shelf, the mask ``taken``. A genre's first shelf also carries the user's ``taste``, if any."""
+    rated = lookup(ratings.select("user_id", "item_id"), items.drop("position", "score"), ["item_id"]).dropna()
+    tastes = lookup(model.table(USER_GENRE), genres, ["genres"]).dropna()
+    return materialize(
+        rated.selectExpr("user_id", *GENRE, "tier", "shiftleft(1L, slot) AS taken", "NULL AS taste")
+        .unionByName(tastes.selectExpr("user_id", *GENRE, "0 AS tier", "0 AS taken", "bias AS taste"))
+        .groupBy("user_id", *GENRE, "tier")
+        .agg(F.bit_or("taken").alias("taken"), F.max("taste").alias("taste"))
+    )
 
-def _offered_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genres: DataFrame, k: int) -> DataFrame:
-    """Step 1: ``user_id``, ``shelf`` (its first position), ``length``, the mask ``taken`` and the user's ``taste``.
 
-    A shelf may come in several rows, each with part of the mask.
-    """
-    genres = genres.select("genres", *GENRE)
-    places = lookup(items, genres, ["genres"]).selectExpr("item_id", *GENRE, "position - start AS depth")
-    hot = HotKeys(ratings.select("user_id", "item_id"))
-    rated = lookup(hot.rows, materialize(places), ["item_id"], hot).dropna()
-    marks = rated.selectExpr("*", f"depth div {SHELF_SIZE} AS tier", f"shiftleft(1L, depth % {SHELF_SIZE}) AS taken")
-
-    tastes = lookup(model.tables[USER_GENRE], genres, ["genres"]).dropna()
-    touched = materialize(
-        marks.selectExpr("user_id", *GENRE, "if(tier = 0, taken, 0) AS taken", "NULL AS taste")
-        .unionByName(tastes.selectExpr("user_id", *GENRE, "0 AS taken", "bias AS taste"))
-        .groupBy("user_id", *GENRE)
+def _offered_shelves(touched: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """Step 1: ``user_id``, ``shelf`` (its start), ``length``, ``taken``, ``taste`` and the best free ``position``."""
+    span, fronts = math.ceil(k / SHELF_SIZE), touched.where("tier = 0")
+    leading = _leading_genres(fronts, users, genres, k).selectExpr("*", "0 AS tier", "0 AS taken", "NULL AS taste")
+    crowded = F.bit_count("taken") > SHELF_SIZE - k
+
+    # Past a first shelf with too few free items, the search ends with the untouched shelves that follow a touched one.
+    tastes = fronts.where(crowded).select("user_id", "genre_rank", F.zeroifnull("taste").alias("taste"))
+    deeper = lookup(touched.where("tier > 0").drop("taste"), materialize(tastes), ["user_id", "genre_rank"])
+    steps = F.when(crowded | (F.col("tier") > 0), span).otherwise(0)
+
+    shelf = f"start + (tier + step) * {SHELF_SIZE} AS shelf"
+    length = f"least(size - (tier + step) * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
+    return (
+        fronts.unionByName(leading)
+        .unionByName(deeper if span > 1 else deeper.dropna(subset="taste"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+        .selectExpr("user_id", shelf, length, "if(step = 0, taken, 0) AS taken", "taste")
+        .groupBy("user_id", "shelf", "length")
         .agg(F.bit_or("taken").alias("taken"), F.zeroifnull(F.max("taste")).alias("taste"))
+        .withColumn("position", F.expr("shelf + bit_count(taken & ~(taken + 1))"))
+        .where("position < shelf + length")
     )
-    leading = _leading_genres(touched, model.tables[USER], genres, k).selectExpr("*", "0 AS taken", "NULL AS taste")
-    first = touched.unionByName(leading).withColumn("tier", F.lit(0))
-
-    # Past a crowded first shelf, the search ends at the first untouched shelf, which must follow a touched one.
-    crowded = materialize(touched.where(F.bit_count("taken") > SHELF_SIZE - k).select("user_id", "genre_rank", "taste"))
-    deep = lookup(marks, crowded, ["user_id", "genre_rank"], hot).dropna(subset="taste")
-    deep = deep.selectExpr("user_id", *GENRE, "taste", "stack(2, tier, taken, tier + 1, 0L) AS (tier, taken)")
-
-    shelf = f"start + tier * {SHELF_SIZE} AS shelf"
-    length = f"least(size - tier * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
-    return first.unionByName(deep).selectExpr("user_id", shelf, length, "taken", "taste")
 
 
-def _leading_genres(touched: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the best genres to include ``k`` that they have not touched."""
+def _leading_genres(fronts: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """For each user, enough of the best genres to include ``k`` with no taste and an untouched first shelf."""
     near = f"count_if(genre_rank <= {NEAR_GENRES})"
     blocks = (
-        touched.select("user_id", "genre_rank")
+        fronts.select("user_id", "genre_rank")
         .unionByName(users.select("user_id"), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.expr(f"{k} + if({k} + {near} <= {NEAR_GENRES}, {near}, count(genre_rank)) AS wanted"))
@@ -138,3 +155,25 @@ def _leading_genres(touched: DataFrame, users: DataFrame, genres: DataFrame, k:
     block_end = f"least(wanted, block + {GENRE_BLOCK - 1})"
     ranks = blocks.selectExpr("user_id", f"explode(sequence(block, {block_end})) AS genre_rank")
     return lookup(ranks, genres.select(GENRE), ["genre_rank"]).dropna()
+
+
+def _rivals(best_shelves: DataFrame, items: DataFrame) -> DataFrame:
+    """Step 4: for each ``position`` on anybody's best shelves, the rows of ``items`` that could overtake it.
+
+    Scores meet through the distinct values in neighbouring cells, so a heap of equal scores makes no pairs.
+    """
+    cell = F.floor(F.col("score") / TIE_WIDTH)
+    shelves = best_shelves.select("shelf", "length").distinct()
+    positions = shelves.selectExpr("explode(sequence(shelf, shelf + length - 1)) AS position")
+    ahead = items.join(positions, "position", "semi").withColumn("cell", F.explode(F.array(cell, cell - 1)))
+    ahead = ahead.selectExpr("position", "cell", "item_id AS its_id", "score AS its_score")
+    scores = items.select("score", cell.alias("cell")).distinct()
+    close = ahead.join(scores, "cell").where(f"score < its_score AND its_score - score <= {TIE_WIDTH}D")
+    return materialize(close.join(items.drop("position"), "score").where("item_id < its_id").select(items.columns))
+
+
+def _unrated(pairs: DataFrame, touched: DataFrame) -> DataFrame:
+    """The pairs of a user and a shelved item that were not rated, with the user's ``taste`` for the item's genre."""
+    masked = lookup(pairs, touched.select(*SHELF_KEY, "taken"), SHELF_KEY).where("getbit(coalesce(taken, 0), slot) = 0")
+    tastes = touched.where("tier = 0").select("user_id", "genre_rank", "taste")
+    return lookup(masked, tastes, ["user_id", "genre_rank"]).fillna(0, "taste")

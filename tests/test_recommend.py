@@ -2,15 +2,24 @@ import random
 
 import pytest
 
+from halfstar.errors import DataCheckError
 from halfstar.models import recommend as recommending
-from halfstar.models.bias_model import BiasModel
-from halfstar.models.terms import ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE
+from halfstar.models.bias_model import BiasModel, table_schema
+from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE, Term
 from halfstar.session import local_table
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, rows_of
 from tests.samples import catalogue_frame, ratings_frame
 
 
-@pytest.mark.parametrize(("shelf_size", "near_genres", "k"), [(62, 100, 10), (4, 5, 3)])
+def model_of(spark, biases) -> BiasModel:
+    def table(term):
+        rows = [(*(key if isinstance(key, tuple) else [key]), 1, bias) for key, bias in biases[term].items()]
+        return local_table(spark, rows, table_schema(term))
+
+    return BiasModel(3.5, 1, 1, dict.fromkeys(biases, 0), {term: table(term) for term in biases})
+
+
+@pytest.mark.parametrize(("shelf_size", "near_genres", "k"), [(62, 100, 10), (4, 5, 3), (62, 100, 100), (4, 5, 13)])
 def test_the_top_items_equal_those_from_scoring_every_pair(spark, monkeypatch, shelf_size, near_genres, k):
     monkeypatch.setattr(recommending, "SHELF_SIZE", shelf_size)
     monkeypatch.setattr(recommending, "NEAR_GENRES", near_genres)
@@ -40,17 +49,7 @@ def test_the_top_items_equal_those_from_scoring_every_pair(spark, monkeypatch, s
     taste = {key: rng.randrange(-24, 24) / 8 for key in sorted(tasted) if rng.random() < 0.7}
     taste |= {(3, "Drama"): 4.0, (4, "Drama"): 4.0, (7, "Drama"): -4.0}
 
-    def table(biases, keys):
-        rows = [(*(key if isinstance(key, tuple) else [key]), 1, bias) for key, bias in biases.items()]
-        return local_table(spark, rows, f"{keys}, n bigint, bias double")
-
-    tables = {
-        ITEM: table(item_bias, "item_id bigint"),
-        USER: table(user_bias, "user_id bigint"),
-        ITEM_YEAR: table(year_bias, "item_id bigint, year_rated int"),
-        USER_GENRE: table(taste, "user_id bigint, genres string"),
-    }
-    model = BiasModel(3.5, 1, 1, dict.fromkeys(TERMS, 0), tables)
+    model = model_of(spark, {ITEM: item_bias, USER: user_bias, ITEM_YEAR: year_bias, USER_GENRE: taste})
     listed = [(item, "", None if genre == "0" else genre) for item, genre in genre_of.items()]
     given = [(user, item, 3.0, 1) for user, items in rated.items() for item in items]
     by_a_stranger = (99, 1, 3.0, 1)
@@ -66,3 +65,38 @@ def test_the_top_items_equal_those_from_scoring_every_pair(spark, monkeypatch, s
         recommending.recommend(model, ratings, catalogue, k),
         local_table(spark, expected, "user_id bigint, rank int, item_id bigint, pred double"),
     )
+
+
+def test_a_model_of_items_and_users_ranks_by_the_rounded_prediction(spark):
+    model = model_of(spark, {ITEM: {1: 0.5 + 4e-10, 2: 0.5 + 6e-10}, USER: {7: 3e-10, 8: 0.0}})
+    catalogue = catalogue_frame(spark, [(1, "", "Drama"), (2, "", "Drama")])
+    top = recommending.recommend(model, ratings_frame(spark, []), catalogue, k=1)
+    assert rows_of(top.select("user_id", "item_id")) == [(7, 1), (8, 2)]
+
+
+def test_many_near_ties_across_genres_and_shelves(spark, monkeypatch):
+    monkeypatch.setattr(recommending, "SHELF_SIZE", 4)
+    rng = random.Random(0)
+    genre_of = {item: rng.choice(["Drama", f"rare {rng.randrange(20)}"]) for item in range(80)}
+    score = {item: rng.randrange(3) / 8 + rng.randrange(8) * 2e-10 for item in genre_of}
+    user_bias = {user: (user + 0.3) * 1e-10 for user in range(30)}
+    rated = {(user, item) for user in user_bias for item in genre_of if rng.random() < 0.4}
+    taste = {(user, genre_of[item]): rng.randrange(-1, 2) / 8 for user, item in sorted(rated)}
+    model = model_of(spark, {ITEM: score, USER: user_bias, USER_GENRE: taste})
+
+    expected = []
+    for user, bias in user_bias.items():
+        preds = {
+            item: round(bias + taste.get((user, genre), 0) + 3.5 + score[item], 9) for item, genre in genre_of.items()
+        }
+        top = sorted((-pred, item) for item, pred in preds.items() if (user, item) not in rated)[:3]
+        expected += [(user, rank, item) for rank, (_, item) in enumerate(top, 1)]
+    ratings = ratings_frame(spark, [(*pair, 3.0, 1) for pair in rated])
+    catalogue = catalogue_frame(spark, [(item, "", genre) for item, genre in genre_of.items()])
+    assert rows_of(recommending.recommend(model, ratings, catalogue, k=3).drop("pred")) == expected
+
+
+def test_a_model_with_other_terms_is_refused(spark):
+    model = model_of(spark, {Term("genre", ("genres",)): {"Drama": 1.0}})
+    with pytest.raises(DataCheckError, match="standard"):
+        recommending.recommend(model, ratings_frame(spark, []), catalogue_frame(spark))
