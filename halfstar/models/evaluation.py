@@ -57,7 +57,7 @@ def score_predictions(
             *labels,
             "n",
             "rivals[place] AS rmse",
-            "1 - try_divide(rivals[place], rivals[0]) AS gain",
+            f"if(rivals[0] > {TIE_TOLERANCE}, 1 - rivals[place] / rivals[0], NULL) AS gain",
             "array_position(lowest, true) = place + 1 AS best",
         )
     )

@@ -25,6 +25,9 @@ HISTOGRAM_BINS = 30
 CONSTANT_BIN_WIDTH = 0.1
 BIN_EDGE_TOLERANCE = 1e-8
 
+# Means of equal ratings differ by rounding. Values within this share of each other count as constant.
+CONSTANT_TOLERANCE = 1e-10
+
 
 def profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """A data dictionary from one scan: each column's type, missing cells and range.
@@ -111,7 +114,8 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS, log_scal
     if least is None:
         origin, width, n_bins = 0.0, CONSTANT_BIN_WIDTH, 0
     else:
-        width = (greatest - least) / (bins - 1) or CONSTANT_BIN_WIDTH
+        constant = math.isclose(least, greatest, rel_tol=CONSTANT_TOLERANCE)
+        width = CONSTANT_BIN_WIDTH if constant else (greatest - least) / (bins - 1)
         origin = width / 2 + math.floor((least - width / 2) / width) * width
         n_bins = max(1, math.ceil((greatest - origin) / width - BIN_EDGE_TOLERANCE))
 

@@ -47,7 +47,7 @@ MODEL_LADDER_SQL = sql.WITH_MODEL + sql.union_all(
     [
         f"""
         SELECT {step} AS step, '{name}' AS model, count(*) AS n, {sql.rmse(prediction)} AS rmse,
-               1 - rmse / nullif({sql.rmse("mu")}, 0) AS gain
+               if({sql.rmse("mu")} > 1e-12, 1 - rmse / {sql.rmse("mu")}, NULL) AS gain
         FROM {sql.scored("test")}"""
         for step, (name, prediction) in enumerate(zip(MODEL_NAMES, sql.PLAIN_PREDICTIONS), 1)
     ]

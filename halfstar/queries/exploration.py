@@ -17,7 +17,8 @@ WITH_STATS = f"""{sql.WITH_TABLES},
 def _histogram_sql(values: str, edge: str = "{}") -> str:
     return f"""{WITH_STATS},
     layout AS (
-        SELECT if(min(x) = max(x), 0.1, (max(x) - min(x)) / 29) AS w, w / 2 + floor((min(x) - w / 2) / w) * w AS origin
+        SELECT if(max(x) - min(x) <= 1e-10 * max(abs(x)), 0.1, (max(x) - min(x)) / 29) AS w,
+               w / 2 + floor((min(x) - w / 2) / w) * w AS origin
         FROM ({values})),
     binned AS (SELECT greatest(0, ceil((x - origin) / w - 1e-8) - 1)::INT AS bin FROM ({values}), layout),
     bins AS (SELECT unnest(range(max(bin) + 1))::INT AS bin FROM binned)
