@@ -3,13 +3,17 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, in_time_range, is_complete, is_valid, on_scale
 from halfstar.operators.lookup import keep_matches, lookup, measured
 from halfstar.sources.scratch import materialize
 
+# A delivery is flagged from this many rejected lines, if their share is over this multiple of the usual one.
+MIN_REJECTED_LINES = 5
+REJECT_RATE_FACTOR = 3
+
 
 def audit_ratings(tables: Mapping[str, DataFrame], catalogue: DataFrame) -> DataFrame:
     """One row per named rating table, with its counts of faulty rows, repeats and unlisted items."""
@@ -75,3 +79,19 @@ def check_catalogue(entries: DataFrame) -> DataFrame:
     counted = lookup(entries, measured(repeated_item_ids(entries).select("item_id", "n_lines")), ["item_id"])
     reason = F.when(F.isnull("item_id"), "item_id").when(F.isnotnull("n_lines"), "repeated_id")
     return counted.select(*entries.columns, reason.alias("reason"))
+
+
+def delivery_reject_rates(
+    lines: DataFrame, min_rejected: int = MIN_REJECTED_LINES, factor: float = REJECT_RATE_FACTOR
+) -> DataFrame:
+    """Per ``delivery`` of parsed lines: its share of rejected lines, the median share of all earlier ones, and a flag.
+
+    Deliveries are in the order of their names, and the first is never flagged. The window sees one row per delivery,
+    whose number follows the calendar and not the volume.
+    """
+    counts = lines.groupBy("delivery").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
+    rate = F.col("n_rejected") / F.col("n_lines")
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    rates = counts.withColumns({"reject_rate": rate, "usual_rate": F.percentile(rate, 0.5).over(earlier)})
+    unusual = (F.col("n_rejected") >= min_rejected) & (rate > factor * F.col("usual_rate") + 1e-12)
+    return rates.withColumn("flagged", unusual.eqNullSafe(True))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.audit import audit_ratings, catalogue_findings, key_conflicts
+from halfstar.operators.audit import audit_ratings, catalogue_findings, delivery_reject_rates, key_conflicts
 from halfstar.operators.cleaning import fill_with_zero, with_catalogue, with_rating_time, without_rows_of
 from halfstar.plans.ingest import quarantine_rating_lines
 from halfstar.queries import sql
@@ -21,6 +21,21 @@ REJECTED_RATING_LINES_SQL = f"""{sql.WITH_LINES}
     SELECT delivery, line, reason FROM checked_lines WHERE reason IS NOT NULL"""
 
 
+def reject_rate_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the daily deliveries whose share of rejected lines is over three times the median of the earlier ones."""
+    return delivery_reject_rates(parse_rating_lines(Dataset(spark, data_dir).table("daily_lines")))
+
+
+REJECT_RATE_BY_DELIVERY_SQL = f"""{sql.WITH_LINES.replace("FROM rating_lines", "FROM daily_lines")},
+    rates AS (
+        SELECT delivery, count(*) AS n_lines, count(reason) AS n_rejected, n_rejected / n_lines AS reject_rate
+        FROM checked_lines GROUP BY delivery),
+    compared AS (
+        SELECT *, (SELECT median(reject_rate) FROM rates earlier WHERE earlier.delivery < rates.delivery) AS usual_rate
+        FROM rates)
+    SELECT *, coalesce(n_rejected >= 5 AND reject_rate > 3 * usual_rate + 1e-12, false) AS flagged FROM compared"""
+
+
 def catalogue_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids on several raw catalogue lines, and how many loadable ratings a join on them would multiply."""
     data = Dataset(spark, data_dir)

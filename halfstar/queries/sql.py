@@ -104,13 +104,26 @@ def sweep(term: str, holdout: str = "test") -> str:
     return with_best(scores, "lam")
 
 
+def greedy_tuning() -> str:
+    """Table expressions with a ``curve_<term>`` per term, each built on the earlier winners, and the winners' model."""
+    lams, curves = [0, 0, 0, 0], []
+    for position, term in enumerate(SWEEPS):
+        curves.append(f"curve_{term} AS MATERIALIZED (WITH {fitted(lams=lams)} {sweep(term)})")
+        lams[position] = f"(SELECT lam FROM curve_{term} WHERE best)"
+    return ", ".join([*curves, fitted(lams=lams)])
+
+
+def portable_hash(seed: int) -> str:
+    return f"md5(concat_ws(':', {seed}, user_id, item_id, ts, floor(2 * rating)::BIGINT))"
+
+
 def breaks(source: str) -> str:
     return f"SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edge FROM {source}"
 
 
 def drawn(source: str, percent: int, seed: int) -> str:
     """Rows with their ``stratum`` and whether a stratified draw ``selected`` them."""
-    order = f"md5(concat_ws(':', {seed}, user_id, item_id, ts, floor(2 * rating)::BIGINT)), rating"
+    order = f"{portable_hash(seed)}, rating"
     return f"""
         WITH edges AS ({breaks(source)})
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {order})

@@ -21,6 +21,7 @@ SCHEMAS = {
     "rating_feed": FEED_SCHEMA,
     "score_requests": REQUEST_SCHEMA,
     "rating_lines": "line string, delivery string",
+    "daily_lines": "line string, delivery string",
     "movie_lines": "line string",
 }
 

@@ -151,5 +151,10 @@ def odd_tables() -> dict[str, list[tuple]]:
             (line, rng.choice(["drop_1", "007", "a b/c=d", ""]))
             for line in ["::".join(map(str, row)) for row in ratings(1800, [7])] + ODD_RATING_LINES * 2
         ],
+        "daily_lines": [
+            *[("1::2::3::9", f"day {day}") for day in range(7) for _ in range(40)],
+            *[("1,2,3,9", f"day {day}") for day, faults in enumerate([2, 1, 4, 9, 0, 6, 30]) for _ in range(faults)],
+            *[(line, delivery) for line in ODD_RATING_LINES for delivery in ("\uff3a", "\U0001f39e")],
+        ],
         "movie_lines": [(line,) for line in ["::".join(map(str, row)) for row in movies] + ODD_CATALOGUE_LINES],
     }

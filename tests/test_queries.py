@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.cli import available_queries
 from halfstar.errors import NoRatingsError
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.samples import INVALID_RATINGS, TINY_CATALOGUE, TINY_TRAIN, write_dataset
 
 QUERIES = available_queries()
@@ -105,6 +105,7 @@ def test_with_shuffled_and_salted_joins(check, medium_dir, no_broadcast, name):
         "profile_table",
         "rating_quality_audit",
         "rating_strata",
+        "reject_rate_by_delivery",
         "rejected_rating_lines",
         "share_item_mean",
         "share_user_mean",
@@ -152,3 +153,32 @@ def test_tuning_needs_test_ratings(spark, no_holdout_dir, name):
 def test_fitting_needs_training_ratings(spark, empty_dir, name):
     with pytest.raises(NoRatingsError, match="training"):
         QUERIES[name](spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def constant_dir(tmp_path_factory):
+    ratings = [(user, item, 3.3, 1) for user in range(40) for item in range(user + 1)]
+    return write_dataset(tmp_path_factory.mktemp("constant"), ratings=ratings, test_ratings=ratings[::7])
+
+
+@pytest.mark.parametrize("name", ["hist_user_mean", "hist_item_mean"])
+def test_constant_ratings_fill_one_bin(spark, constant_dir, name):
+    assert rows_of(QUERIES[name](spark, constant_dir)) == [(0, pytest.approx(3.25), pytest.approx(3.35), 40)]
+
+
+def test_nothing_can_be_gained_on_constant_ratings(spark, constant_dir):
+    assert [row.gain for row in QUERIES["model_ladder"](spark, constant_dir).collect()] == [None] * 5
+
+
+def test_thresholds_include_their_bound_and_genres_come_in_order(spark, tmp_path):
+    sizes = {"Western": 1000, "Action": 999, "Spy": 1200, "Comedy": 1000, "Drama": 1100, "Noir": 100, "War": 99}
+    ratings = [(user, item, 3.0, 1) for item, size in enumerate(sizes.values()) for user in range(size)]
+    folder = write_dataset(tmp_path, ratings=ratings, movies=[(item, "", genre) for item, genre in enumerate(sizes)])
+    ordered = QUERIES["supported_genres_by_size"](spark, folder).collect()
+    assert [row.genres for row in ordered] == ["Spy", "Drama", "Comedy", "Western"]
+    assert sorted(row.item_id for row in QUERIES["well_known_items"](spark, folder).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_cross_validation_needs_two_folds(spark, tmp_path):
+    with pytest.raises(NoRatingsError, match="two folds"):
+        QUERIES["cross_validated_shrinkage"](spark, write_dataset(tmp_path, ratings=TINY_TRAIN[:1] * 3))
