@@ -7,25 +7,36 @@ result; the whole result is in its output folder.
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
 from halfstar.errors import HalfstarError
+from halfstar.models.custom_terms import TermDefinition, parse_terms
 from halfstar.models.storage import load_model
 from halfstar.models.terms import Shrinkage
+from halfstar.operators.splits import SplitSettings
 from halfstar.operators.summaries import MIN_GENRE_COUNT
 from halfstar.plans.ingest import ingest_files
-from halfstar.plans.report import write_report
+from halfstar.plans.report import write_report, write_results
 from halfstar.plans.scoring import recommend_and_save, score_requests
 from halfstar.plans.splits import split_raw_files
-from halfstar.plans.study import run_study
-from halfstar.plans.training import factorise_and_save, fit_and_save, solve_and_save, tune_and_validate
+from halfstar.plans.study import StudySettings, run_study
+from halfstar.plans.training import (
+    cross_validate_and_save,
+    factorise_and_save,
+    fit_and_save,
+    fit_terms_and_save,
+    solve_and_save,
+    tune_and_validate,
+)
 from halfstar.plans.upkeep import LatestRatings, fold_in_users
 from halfstar.session import build_session
 from halfstar.sources.dataset import Dataset
@@ -64,7 +75,8 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run or resume the whole study from raw text files."""
-    return run_study(spark, args.rating_files, args.catalogue_files, args.output)
+    settings = StudySettings(SplitSettings(), None if args.tune else Shrinkage(*args.shrinkage), args.min_genre_count)
+    return run_study(spark, args.rating_files, args.catalogue_files, args.output, settings)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,6 +84,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_report(spark, args.study)
 
 
+def _results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write only the model scores, shrinkage curves and validation score of a saved study."""
+    return write_results(spark, args.study)
+
+
 def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and save a model with given shrinkages."""
     data, shrinkage = Dataset(spark, args.data), Shrinkage(*args.shrinkage)
@@ -79,6 +96,18 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return model.to_frame().groupBy("term").count()
 
 
+def _fit_terms(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit and save a model whose terms a JSON file defines."""
+    data = Dataset(spark, args.data)
+    return fit_terms_and_save(data.train, data.catalogue, args.terms, args.model).to_frame().groupBy("term").count()
+
+
+def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose the shrinkages by cross-validation, and save the model refitted with them."""
+    data = Dataset(spark, args.data)
+    return cross_validate_and_save(data.table("ratings"), data.catalogue, args.output, args.folds)
+
+
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Choose the shrinkages, save the tuned model and validate it."""
     return tune_and_validate(Dataset(spark, args.data), args.output)
@@ -169,9 +198,23 @@ def _not_negative(text: str) -> float:
     return float(text)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be 1 or more, not {text}")
+    return int(text)
+
+
+def _terms_file(path: str) -> list[TermDefinition]:
+    try:
+        return parse_terms(json.loads(Path(path).read_text()))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not run through spark-submit")
+    parser.add_argument("--scratch", help="a folder for intermediate tables, if spark.checkpoint.dir is not set")
     parser.add_argument("--rows", type=int, default=60, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
@@ -188,17 +231,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data", metavar="DATA")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result here")
 
-    for name, job in {"ingest": _ingest, "split": _split, "study": _study}.items():
-        command(name, job, "rating_files", "catalogue_files", "output")
+    raw_paths = "rating_files", "catalogue_files", "output"
+    command("ingest", _ingest, *raw_paths)
+    command("split", _split, *raw_paths)
+    study = command("study", _study, *raw_paths)
+    study.add_argument("--tune", action="store_true", help="choose the shrinkages on the test split instead")
     command("report", _report, "study")
-    fit = command("fit", _fit, "data", "model")
-    fit.add_argument("--shrinkage", nargs=4, type=_not_negative, default=Shrinkage(), metavar=Shrinkage._fields)
-    fit.add_argument("--min-genre-count", type=int, default=MIN_GENRE_COUNT)
+    command("results", _results, "study")
+    for fit in (study, command("fit", _fit, "data", "model")):
+        fit.add_argument("--shrinkage", nargs=4, type=_not_negative, default=Shrinkage(), metavar=Shrinkage._fields)
+        fit.add_argument("--min-genre-count", type=int, default=MIN_GENRE_COUNT)
+    command("fit-terms", _fit_terms, "data", "model").add_argument("terms", type=_terms_file, metavar="TERMS")
     command("tune", _tune, "data", "output")
+    command("cross-validate", _cross_validate, "data", "output").add_argument("--folds", type=_positive, default=5)
     command("solve", _solve, "data", "output")
     command("factorise", _factorise, "data", "output")
     command("score", _score, "data", "model", "output")
-    command("recommend", _recommend, "data", "model", "output").add_argument("--top", type=int, default=10)
+    command("recommend", _recommend, "data", "model", "output").add_argument("--top", type=_positive, default=10)
     command("fold-in", _fold_in, "data", "model")
     command("merge", _merge, "data", "output")
     for stream in (
@@ -222,8 +271,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
     try:
-        args.job(build_session(args.master), args).show(args.rows, truncate=60)
+        args.job(build_session(args.master, settings), args).show(args.rows, truncate=60)
     except (HalfstarError, AnalysisException) as error:
         print(f"halfstar: {error}", file=sys.stderr)
         return 1

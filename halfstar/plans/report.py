@@ -1,22 +1,21 @@
 """The report's figures and tables, made from a saved run alone.
 
-A saved run is a folder with a table ``splits`` and a ``plain_model`` that carry the same label. ``run_study`` writes
-one, and so does ``save_run`` for tables that are already split.
+A saved run is a folder with the tables ``splits`` and ``scores`` and a ``plain_model``, all with the same label.
+``run_study`` writes one, and so does ``save_run`` for tables that are already split. No report fits or scores anything.
 """
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.errors import MissingOutputError
 from halfstar.functions.ratings import genre_key
-from halfstar.models.bias_model import BiasModel
-from halfstar.models.evaluation import score_predictions
+from halfstar.models.evaluation import TERM_NAMES, TIE_TOLERANCE, score_chains
 from halfstar.models.fitting import BiasFit
 from halfstar.models.storage import load_model, save_model
-from halfstar.models.terms import PLAIN
+from halfstar.models.terms import PLAIN, nested
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.operators.splits import label_splits
 from halfstar.operators.summaries import (
@@ -28,64 +27,120 @@ from halfstar.operators.summaries import (
     rating_stats,
     user_shares,
 )
-from halfstar.plans.splits import one_split
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location, VersionedFolder
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import StoredTable
 
+MODEL_NAMES = ["mean", *TERM_NAMES]
+
 
 def save_run(train: DataFrame, test: DataFrame, catalogue: DataFrame, output: Location) -> None:
-    """Fit the plain model on valid training ratings, and save it together with both tables."""
+    """Fit the plain model on valid training ratings, and save it together with both tables and its test scores."""
     spark, run_id = train.sparkSession, uuid.uuid4().hex
     folder = Folder(spark, output)
     splits = with_catalogue(label_splits(train=train, test=test), catalogue)
     StoredTable(spark, folder / "splits").replace(splits, partition_by=["split"], label=run_id)
     with scratch_scope(spark):
-        save_model(spark, BiasFit(train, catalogue).model(PLAIN), folder / "plain_model", run_id)
+        fit = BiasFit(train, catalogue)
+        save_model(spark, fit.model(PLAIN), folder / "plain_model", run_id)
+        chains = nested(PLAIN)
+        scores = score_chains(fit, test, chains, stage=["plain"] * len(chains), setting=range(len(chains)))
+        StoredTable(spark, folder / "scores").replace(scores.drop("gain"), label=run_id)
 
 
 def write_report(spark: SparkSession, run_path: Location, popular_count: int = POPULAR_GENRE_COUNT) -> DataFrame:
     """Write the report's tables into the run's subfolder ``report``, and return its ``figure, amount`` table.
 
-    It describes the train and test splits together. The validation split is left unread, so that nothing learned
-    from the report can leak into the final score.
+    It describes the train and test splits together, and adds all that ``write_results`` writes. The validation split
+    is left unread.
     """
     folder = Folder(spark, run_path)
-    splits, model = _load_run(folder)
+    splits, scores = _load_run(folder)
     rows = splits.where("split IN ('train', 'test')").drop("split")
-
-    def write(name: str, table: DataFrame) -> DataFrame:
-        return StoredTable(spark, folder / "report" / name).replace(table)
-
+    write = partial(_write, folder)
     with scratch_scope(spark):
         stats = [rating_stats(rows, "user_id"), rating_stats(rows, "item_id", "genres")]
         users, items = run_concurrently(spark, materialize, stats)
         builders = {
-            "model_scores": lambda: _model_scores(model, one_split(splits, "test")),
             "data_dictionary": lambda: profile(rows),
             "user_mean_histogram": lambda: histogram(users, "mean_rating"),
             "item_mean_histogram": lambda: histogram(items, "mean_rating"),
             "item_count_histogram": lambda: histogram(items, "n", log_scale=True),
             "popular_genres": lambda: rank_genres(items, popular_count).where("popular").drop("popular"),
         }
-        model_scores, *_ = run_concurrently(spark, lambda name: write(name, builders[name]()), builders)
-        return write("figures", _figures(users, items, model_scores))
+        run_concurrently(spark, lambda name: write(name, builders[name]()), builders)
+        write_results(spark, run_path)
+        return write("figures", _figures(users, items, scores.where("stage = 'plain'")))
 
 
-def _load_run(folder: Folder) -> tuple[DataFrame, BiasModel]:
-    splits, model_folder = StoredTable(folder.spark, folder / "splits"), folder / "plain_model"
-    rows, model = splits.read(), load_model(folder.spark, model_folder)
-    if splits.label() != VersionedFolder(folder.spark, model_folder).label():
-        raise MissingOutputError(f"the run at {folder} is incomplete: its model was fitted on earlier splits")
-    return rows, model
+def write_results(spark: SparkSession, run_path: Location) -> DataFrame:
+    """Lay out a run's saved scores as ``section, model, lam, n, rmse, rmse_change, best``, and return them.
 
-
-def _model_scores(model: BiasModel, test: DataFrame) -> DataFrame:
-    names = ["mean", *(term.name for term in model.tables)]
-    addends = [f"{model.mean!r}D", *(f"b_{name}" for name in names[1:])]
-    predictions = [" + ".join(addends[: n_terms + 1]) for n_terms in range(len(names))]
-    return score_predictions(model.predict(test), predictions, n_terms=range(len(names)), model=names).drop("best")
+    The sections are the nested ``plain`` models, the shrinkage ``curve`` of each term, the ``regularised`` models at
+    the shrinkages of the final model, and its ``validation`` score. ``rmse_change`` follows all but the curves from row
+    to row. ``best`` marks each curve's minimum and the best plain or regularised model. The subfolder ``report``
+    receives ``results``, ``model_scores``, ``<term>_curve``, ``regularised_scores`` and ``validation_score``; for a run
+    that was not a whole study, only the first two have rows.
+    """
+    folder = Folder(spark, run_path)
+    _, scores = _load_run(folder)
+    stage, setting = F.col("stage"), F.col("setting")
+    chosen = F.lit(False)
+    if not scores.where(stage == "validation").isEmpty():
+        _check_label(folder, "final_model")
+        for term, lam in load_model(spark, folder / "final_model").shrinkage.items():
+            chosen |= (stage == term.name) & (setting == lam)
+
+    def section(name: str, condition: Column, model: Column, lam: Column, step: Column) -> DataFrame:
+        labels = {"section": F.lit(name), "model": model, "lam": lam, "step": step}
+        return scores.where(condition).select(*[value.alias(key) for key, value in labels.items()], "n", "rmse", "best")
+
+    none, term_number = F.lit(None), F.array_position(F.lit(TERM_NAMES), stage)
+    ladder = (
+        section("plain", stage == "plain", F.lit(MODEL_NAMES)[setting.cast("int")], none, setting)
+        .union(section("regularised", chosen, stage, setting, len(MODEL_NAMES) + term_number))
+        .union(section("validation", stage == "validation", F.lit("final"), none, F.lit(2 * len(MODEL_NAMES))))
+    )
+    # The ladder has ten rows at most.
+    in_order = Window.partitionBy(F.isnull("step")).orderBy("step")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    test_error = F.when(F.col("section") != "validation", F.col("rmse"))
+    is_lowest = test_error <= F.min(test_error).over(whole) + TIE_TOLERANCE
+    ladder = (
+        ladder.withColumn("lowest", F.when(is_lowest, F.col("step")))
+        .withColumn("best", F.min("lowest").over(whole).eqNullSafe(F.col("step")))
+        .withColumn("rmse_change", F.col("rmse") - F.lag("rmse").over(in_order))
+    )
+    sweeps = section("curve", stage.isin(TERM_NAMES), stage, setting, none)
+    stacked = ladder.unionByName(sweeps, allowMissingColumns=True)
+    results = _write(folder, "results", stacked.select("section", "model", "lam", "n", "rmse", "rmse_change", "best"))
+
+    parts = {"model_scores": "plain", "regularised_scores": "regularised", "validation_score": "validation"}
+    tables = {name: results.where(F.col("section") == part).drop("section") for name, part in parts.items()}
+    curves = results.where("section = 'curve'")
+    for term in TERM_NAMES:
+        tables[f"{term}_curve"] = curves.where(F.col("model") == term).select("lam", "rmse", "best")
+    run_concurrently(spark, lambda name: _write(folder, name, tables[name]), tables)
+    return results
+
+
+def _write(folder: Folder, name: str, table: DataFrame) -> DataFrame:
+    return StoredTable(folder.spark, folder / "report" / name).replace(table)
+
+
+def _load_run(folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """The splits and scores of a complete run."""
+    splits, scores = (StoredTable(folder.spark, folder / name).read() for name in ("splits", "scores"))
+    load_model(folder.spark, folder / "plain_model")
+    for name in ("plain_model", "scores"):
+        _check_label(folder, name)
+    return splits, scores
+
+
+def _check_label(folder: Folder, name: str) -> None:
+    if VersionedFolder(folder.spark, folder / name).label() != VersionedFolder(folder.spark, folder / "splits").label():
+        raise MissingOutputError(f"the run at {folder} is incomplete: its {name} is missing or from earlier splits")
 
 
 def _figures(users: DataFrame, items: DataFrame, scores: DataFrame) -> DataFrame:
@@ -99,5 +154,5 @@ def _figures(users: DataFrame, items: DataFrame, scores: DataFrame) -> DataFrame
             "share_ge_100 items_count_ge_100",
         ),
     ]
-    errors = scores.selectExpr("concat('rmse_', n_terms) AS figure", "rmse AS amount")
+    errors = scores.selectExpr("concat('rmse_', setting) AS figure", "rmse AS amount")
     return reduce(DataFrame.unionByName, [row.unpivot([], None, "figure", "amount") for row in summaries], errors)

@@ -3,25 +3,35 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.errors import NoRatingsError
 from halfstar.models.evaluation import overall_error, score_chains
 from halfstar.models.fitting import BiasFit
+from halfstar.models.storage import load_model
 from halfstar.models.terms import PLAIN, TERMS, Shrinkage, bias_chain, nested
-from halfstar.models.tuning import GRIDS, Grids, sweep_chains
+from halfstar.models.tuning import GRIDS, Grids, sweep_chains, tune_greedily
 from halfstar.operators.splits import SplitSettings
 from halfstar.operators.summaries import MIN_GENRE_COUNT
 from halfstar.plans.ingest import ingest_files
 from halfstar.plans.run import Run
 from halfstar.plans.splits import one_split, save_splits
-from halfstar.sources.folders import Location
+from halfstar.sources.folders import Folder, Location
+from halfstar.sources.tables import StoredTable
+
+SPLITS = ("train", "test", "validation")
 
 
 @dataclass(frozen=True)
 class StudySettings:
-    """``shrinkage`` is that of the final model; the ``grids`` show how its neighbours would have done."""
+    """``shrinkage`` is that of the final model; the ``grids`` show how its neighbours would have done.
+
+    With a ``shrinkage`` of ``None`` the study chooses it: the best of each grid in turn, which the later terms build
+    on.
+    """
 
     splits: SplitSettings = SplitSettings()
-    shrinkage: Shrinkage = Shrinkage()
+    shrinkage: Shrinkage | None = Shrinkage()
     min_genre_count: int = MIN_GENRE_COUNT
     grids: Grids = field(default_factory=GRIDS.copy)
 
@@ -39,7 +49,7 @@ def run_study(
     ``setting`` as its shrinkage. Stage ``validation`` scores the saved final model once, last, without refitting.
 
     ``output`` receives what ``ingest_files`` writes, then ``splits``, ``plain_model``, ``final_model`` and
-    ``scores``. It is a saved run from which ``write_report`` can work.
+    ``scores``. It is a saved run from which ``write_report`` can work. Choosing needs rows in all three splits.
     """
     run = Run(spark, output, [ratings_path, catalogue_path], settings)
     if not run.is_done("ratings"):
@@ -47,11 +57,15 @@ def run_study(
     if not run.is_done("splits"):
         save_splits(run.read("ratings"), run.folder / "splits", settings.splits, run.fingerprint)
     splits = run.read("splits").drop("title")
+    if settings.shrinkage is None:
+        for name in SPLITS:
+            if one_split(splits, name).isEmpty():
+                raise NoRatingsError(f"cannot tune and validate: the {name} split is empty")
 
     fit = BiasFit(one_split(splits, "train"), run.read("catalogue"), settings.min_genre_count, run.work_table)
-    test_scores = run.work_table("test_scores", lambda: _test_scores(fit, one_split(splits, "test"), settings))
+    shrinkage, test_scores = _score_on_test(run, fit, one_split(splits, "test"), settings)
     run.model("plain_model", lambda: fit.model(PLAIN))
-    final_model = run.model("final_model", lambda: fit.model(bias_chain(settings.shrinkage)))
+    final_model = run.model("final_model", lambda: fit.model(bias_chain(shrinkage)))
 
     def all_scores() -> DataFrame:
         error = overall_error(final_model.predict(one_split(splits, "validation")))
@@ -61,10 +75,32 @@ def run_study(
     return run.table("scores", all_scores)
 
 
-def _test_scores(fit: BiasFit, test: DataFrame, settings: StudySettings) -> DataFrame:
+def final_estimates(spark: SparkSession, run_path: Location) -> DataFrame:
+    """Every estimate of a finished study's final model, with its term's shrinkage and the model's validation error."""
+    folder = Folder(spark, run_path)
+    model = load_model(spark, folder / "final_model")
+    validation = StoredTable(spark, folder / "scores").read().where("stage = 'validation'").select("rmse").scalar()
+    lam = F.coalesce(*[F.when(F.col("term") == term.name, lam) for term, lam in model.shrinkage.items()])
+    estimates = model.to_frame()
+    keys = estimates.drop("n", "bias").columns
+    return estimates.select(
+        *keys, lam.alias("lam"), "n", F.col("bias").alias("estimate"), validation.alias("validation_rmse")
+    )
+
+
+def _score_on_test(run: Run, fit: BiasFit, test: DataFrame, settings: StudySettings) -> tuple[Shrinkage, DataFrame]:
+    """The final shrinkages and all test scores. With given shrinkages, one scan of the test split yields them all."""
+
+    def score(trials: list[tuple]) -> DataFrame:
+        stages, values, chains = zip(*trials)
+        return score_chains(fit, test, chains, contest="stage", stage=stages, setting=values).drop("gain")
+
     trials = [("plain", len(chain), chain) for chain in nested(PLAIN)]
+    if settings.shrinkage is None:
+        chosen, sweeps = tune_greedily(fit, test, settings.grids, run.work_table)
+        plain = run.work_table("plain_scores", lambda: score(trials))
+        return chosen, plain.unionByName(sweeps.withColumnRenamed("lam", "setting"))
     for term in TERMS:
         grid = sorted(settings.grids[term])
         trials += [(term.name, *trial) for trial in zip(grid, sweep_chains(term, grid, settings.shrinkage))]
-    stages, values, chains = zip(*trials)
-    return score_chains(fit, test, chains, contest="stage", stage=stages, setting=values).drop("gain")
+    return settings.shrinkage, run.work_table("test_scores", lambda: score(trials))

@@ -1,23 +1,25 @@
 """The batch jobs: what they write, and how they behave when run again or after a stop."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from halfstar.errors import MissingOutputError
+from halfstar.errors import DataCheckError, MissingOutputError, NoRatingsError
 from halfstar.models import tuning
+from halfstar.models.bias_model import Method
 from halfstar.models.fitting import BiasFit
-from halfstar.models.storage import load_model
+from halfstar.models.storage import load_model, save_model
 from halfstar.models.terms import ITEM_YEAR, TERMS, USER, Shrinkage
 from halfstar.plans import study
 from halfstar.plans.ingest import ingest_files
-from halfstar.plans.report import write_report
+from halfstar.plans.report import write_report, write_results
 from halfstar.plans.run import Run
-from halfstar.plans.scoring import score_requests
+from halfstar.plans.scoring import score_requests, validate_model
 from halfstar.plans.splits import split_raw_files
-from halfstar.plans.training import fit_and_save, tune_and_validate
+from halfstar.plans.training import fit_and_save, refit_as_data_grows, tune_and_validate
 from halfstar.plans.upkeep import LatestRatings, fold_in_users
 from halfstar.sources.folders import VersionedFolder
 from halfstar.sources.tables import StoredTable
@@ -25,6 +27,7 @@ from tests import brute_force
 from tests.comparison import assert_same_table, rows_of
 from tests.samples import (
     INVALID_RATINGS,
+    START_OF_2000,
     TINY_TEST,
     TINY_TRAIN,
     catalogue_frame,
@@ -125,6 +128,28 @@ def test_a_stopped_study_resumes_without_redoing_a_stage(spark, raw_files, finis
     assert {version.name for version in versions(tmp_path)} == {"v00000001"}
 
 
+def test_a_tuned_study_saves_its_winners_and_reports_them_without_the_rows(spark, raw_files, tmp_path):
+    scores = study.run_study(spark, *raw_files, tmp_path / "run", study.StudySettings(shrinkage=None))
+    winners = {row.stage: row for row in scores.where("best").collect()}
+    shrinkage = load_model(spark, tmp_path / "run/final_model").shrinkage
+    assert shrinkage == {term: winners[term.name].setting for term in TERMS} != dict(zip(TERMS, Shrinkage()))
+
+    run = shutil.copytree(tmp_path / "run", tmp_path / "copy", ignore=shutil.ignore_patterns("split=*", "ratings"))
+    assert write_results(spark, run).count() == 54
+    regularised = rows_of(table(spark, run / "report/regularised_scores").select("model", "lam", "rmse"))
+    assert regularised == sorted((term.name, lam, winners[term.name].rmse) for term, lam in shrinkage.items())
+    assert table(spark, run / "report/validation_score").first().rmse == winners["validation"].rmse
+    for term in TERMS:
+        curve = scores.where(scores.stage == term.name).selectExpr("setting AS lam", "rmse", "best")
+        assert_same_table(table(spark, run / f"report/{term.name}_curve"), curve)
+
+
+def test_a_study_cannot_tune_with_an_empty_split(spark, tmp_path):
+    ratings, catalogue = write_lines(tmp_path / "r", ["1::1::4::9"]), write_lines(tmp_path / "c", ["1::One::A"])
+    with pytest.raises(NoRatingsError, match="test split is empty"):
+        study.run_study(spark, ratings, catalogue, tmp_path / "run", study.StudySettings(shrinkage=None))
+
+
 def test_changed_inputs_or_settings_make_a_stage_stale(spark, tmp_path):
     source, build = write_lines(tmp_path / "in/a.dat", ["x"]).parent, Mock(return_value=spark.range(1))
 
@@ -203,6 +228,32 @@ def test_folding_in_adds_new_users_once_and_keeps_known_ones(spark, saved_model,
     assert rows_of(load_model(spark, path).tables[USER]) == [*known, newcomer]
 
 
+def test_folding_in_follows_the_way_that_the_model_was_fitted(spark, saved_model, tmp_path):
+    model, feed = load_model(spark, saved_model), ratings_frame(spark, [(7, 10, 5.0, START_OF_2000)])
+    cold = model.predict(feed, catalogue_frame(spark)).first()
+    assert cold.b_item_year
+    for method, expected in {Method.JOINT: cold.pred, Method.SHRUNK_THROUGHOUT: 3.5 + cold.b_item}.items():
+        save_model(spark, replace(model, method=method), tmp_path)
+        assert rows_of(fold_in_users(tmp_path, feed)) == [(7, 1, pytest.approx((5 - expected) / 6))]
+    with pytest.raises(DataCheckError, match="custom terms"):
+        replace(model, method=Method.CUSTOM).new_user_biases(feed)
+
+
+def test_validation_saves_every_valid_row_with_its_prediction(spark, saved_model, tmp_path):
+    holdout = ratings_frame(spark, TINY_TEST + INVALID_RATINGS)
+    validate_model(load_model(spark, saved_model), holdout, catalogue_frame(spark), tmp_path)
+    predictions = [pytest.approx(pred, abs=1e-6) for pred in (3.813589, 3.032691, 3.040070, 4.194255)]
+    saved = table(spark, tmp_path).select(*holdout.columns, "pred")
+    assert rows_of(saved) == [(*row, pred) for row, pred in zip(TINY_TEST, predictions)]
+
+
+def test_refitting_leaves_a_loadable_model_per_version(spark, tmp_path):
+    additions = [ratings_frame(spark, rows) for rows in (TINY_TRAIN[:2], TINY_TRAIN[2:], TINY_TEST)]
+    refit_as_data_grows(additions, additions[-1], catalogue_frame(spark), tmp_path)
+    models = [load_model(spark, tmp_path / f"version_{version}") for version in (1, 2, 3)]
+    assert [(model.n_train, model.tables[USER].count()) for model in models] == [(2, 1), (8, 4), (12, 4)]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 0, 1)])
 def test_merges_may_come_in_any_order_and_twice(spark, tmp_path, order):
     batches = [
