@@ -5,6 +5,9 @@ documents with the columns they came with, whatever their names. Nulls in column
 pass through, texts of any length are read whole, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.phrase_index import PhraseIndex
 from halfstar.llm.queries import BYTE_VOCABULARY, read_table
 from halfstar.llm.surrogates import Pseudonymizer, session_key
+from halfstar.session import build_session
 from halfstar.sources.scratch import ScratchFolder, materialize, scratch_scope
+from halfstar.sources.tables import StoredTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -98,3 +103,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", metavar="DATA", help="a folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", metavar="OUTPUT")
+    args = parser.parse_args(arguments)
+    spark = build_session()
+    StoredTable(spark, args.output).replace(run(spark, args.data))
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import StoredTable
 from tests.llm.samples import docs_frame, odd_rows, prose
 from tests.samples import write_parquet
 
@@ -64,6 +65,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
 
 
-def test_the_whole_pipeline_keeps_most_documents(spark, small_dir):
-    pieces = corpus_pipeline.run(spark, small_dir).select(F.inline("pieces"))
+def test_the_whole_pipeline_keeps_most_documents(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path)])
+    pieces = StoredTable(spark, tmp_path).read().select(F.inline("pieces"))
     assert 160 < pieces.select("doc_id").distinct().count() < 190

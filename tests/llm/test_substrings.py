@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from halfstar.llm import repeats
-from halfstar.llm.queries import deduplicated_passages
+from halfstar.llm.__main__ import main
 from halfstar.llm.substrings import longest_repeats, remove_repeated_passages
+from halfstar.sources.tables import StoredTable
 from tests.comparison import rows_of
 from tests.llm.samples import docs_frame, odd_rows, prose, read_rows, runs_of, texts_by_id, words_of
 
@@ -59,7 +60,8 @@ def test_a_window_that_fills_a_third_of_a_batch_is_scattered():
     assert max(Counter((repeats._key_route(records) % 20).tolist()).values()) < 1.2 * 30_000 / 20
 
 
-def test_the_query_digests_the_kept_words(spark, small_dir):
+def test_the_query_digests_the_kept_words_from_the_command_line(spark, small_dir, tmp_path):
     expected = brute_force(read_rows(small_dir, "documents", "doc_id", "text"), 20)
     digests = [(doc_id, *counts, hashlib.sha256(kept.encode()).hexdigest()) for doc_id, kept, *counts in expected]
-    assert rows_of(deduplicated_passages(spark, small_dir)) == digests
+    main(["deduplicated_passages", small_dir, str(tmp_path)])
+    assert rows_of(StoredTable(spark, tmp_path).read()) == digests
