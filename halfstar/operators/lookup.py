@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
-from halfstar.sources.scratch import ScratchFolder, materialize
+from halfstar.sources.scratch import ScratchFolder, current_scope, materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -46,6 +46,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
+        self._scope = current_scope()
         self._pieces: dict[tuple[str, ...], dict[int, int]] = {}
 
     @cached_property
@@ -55,9 +56,9 @@ class HotKeys:
 
     @cached_property
     def _sample(self) -> DataFrame:
-        """In a folder of its own, since it may be first needed inside a scratch scope that this object outlives."""
+        """Kept in the scratch scope in which this object was made, as it may be first needed in a shorter one."""
         sample = self.rows.select(*map(_quoted, self._key_types)).sample(SAMPLE_FRACTION, seed=0)
-        return ScratchFolder(self.rows.sparkSession).store(sample)
+        return (self._scope or ScratchFolder(self.rows.sparkSession)).store(sample)
 
     def key_hash(self, keys: Sequence[str]) -> Column:
         """Identifies a key on either side of a join. Key columns that the rows gain only later are left out."""

@@ -75,6 +75,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
+def current_scope() -> ScratchFolder | None:
+    return _scope.get()
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and return them as read back. They last until the ``scratch_scope`` or the application ends."""
-    return (_scope.get() or ScratchFolder(rows.sparkSession)).store(rows, partition_by)
+    return (current_scope() or ScratchFolder(rows.sparkSession)).store(rows, partition_by)

@@ -15,6 +15,7 @@ from halfstar.errors import DataCheckError
 from halfstar.session import local_table
 from halfstar.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.sources.folders import Folder, Location
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import KeyedTable, StoredTable
 
 FILES_PER_BATCH = 1000
@@ -58,9 +59,10 @@ def run_batches(
         for (table, _), done in zip(outputs, progress):
             if done is not None and (done["query"] != label["query"] or done["batch"] > batch_id):
                 raise DataCheckError(f"{table.folder} is ahead of {checkpoint}; was the checkpoint lost or replaced?")
-        for (table, transform), done in zip(outputs, progress):
-            if done != label:
-                add(table, transform(batch), label)
+        with scratch_scope(stream.sparkSession):
+            for (table, transform), done in zip(outputs, progress):
+                if done != label:
+                    add(table, transform(batch), label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
