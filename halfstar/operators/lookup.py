@@ -70,10 +70,11 @@ class HotKeys:
         known = tuple(key for key in keys if key in self._key_types)
         if known not in self._pieces:
             partitions = shuffle_partitions(self.rows.sparkSession)
-            counts = self._sample.groupBy(self.key_hash(known).alias("key_hash")).count()
-            fill = F.col("count") * partitions / self._sample.agg(F.count("*")).scalar()
-            hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (fill >= HOT_FILL)).select("key_hash", fill)
-            self._pieces[known] = {key_hash: math.ceil(fill / PIECE_FILL) for key_hash, fill in hot.collect()}
+            counts = self._sample.select(self.key_hash(known).alias("key_hash")).rollup("key_hash").count()
+            largest = dict(counts.orderBy(F.desc("count")).limit(int(partitions / HOT_FILL) + 1).collect())
+            average = largest.pop(None, 0) / partitions
+            hot = {key_hash: n for key_hash, n in largest.items() if n >= max(MIN_SAMPLED_ROWS, HOT_FILL * average)}
+            self._pieces[known] = {key_hash: math.ceil(n / (PIECE_FILL * average)) for key_hash, n in hot.items()}
         return self._pieces[known]
 
 
