@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -166,6 +167,6 @@ def _ship_library(context: SparkContext) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in root.rglob("*.py"):
                 archive.write(source, source.relative_to(root.parent))
-        folder = ScratchFolder(SparkSession.active())
-        folder.write_bytes("halfstar-library.zip", content.getvalue())
-        context.addPyFile(str(folder / "halfstar-library.zip"))
+        folder, name = ScratchFolder(SparkSession.active()), f"halfstar-{uuid.uuid4().hex}.zip"
+        folder.write_bytes(name, content.getvalue())
+        context.addPyFile(str(folder / name))

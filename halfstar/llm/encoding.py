@@ -25,6 +25,7 @@ CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 23
 STEP_BYTES = 1 << 20
 PIECES_PER_CALL = 128
+MAX_RANKED_PIECE = 4096
 
 # The pattern by which GPT-2 splits a text before merging. Rank files do not carry one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,13 +63,23 @@ class JsonVocabulary:
 
 
 class RankVocabulary:
-    """A ``tiktoken`` file, with a token in Base64 and its rank on each line."""
+    """A ``tiktoken`` file, with a token in Base64 and its rank on each line.
+
+    That library overflows its stack on very long words, so a piece is encoded in parts of ``MAX_RANKED_PIECE``
+    characters.
+    """
 
     def __init__(self, definition: str):
         lines = (line.split(" ") for line in definition.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.encode, self.size = encoding.encode_ordinary, encoding.n_vocab
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.size = self.encoding.n_vocab
+
+    def encode(self, text: str) -> list[int]:
+        ids = []
+        for start in range(0, len(text), MAX_RANKED_PIECE):
+            ids += self.encoding.encode_ordinary(text[start : start + MAX_RANKED_PIECE])
+        return ids
 
     def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
         lists = list(map(self.encode, pieces))

@@ -44,3 +44,9 @@ def test_cached_pieces_give_the_ids_of_whole_texts(tiny_cache, texts):
     ids, bounds = tiny_cache.encode(*utf8(pa.array(texts, pa.string())))
     expected = [tiny_cache.vocabulary.encode(text or "") for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:])[:-1]] == expected
+
+
+def test_a_run_of_a_million_spaces_survives_a_rank_vocabulary():
+    vocabulary, text = parse_vocabulary(vocabulary_file(MULTILINGUAL_VOCABULARY).read_text()), f"a{' ' * 1_200_000}b"
+    ids, _ = PieceCache(vocabulary, slots=8).encode(*utf8(pa.array([text])))
+    assert vocabulary.encoding.decode(ids.tolist()) == text
