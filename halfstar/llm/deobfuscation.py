@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import bounds_of, combine, factorize, mix, ranges, row_sums, run_bounds, to_lists
+from halfstar.llm.arrays import bounds_of, combine, factorize, mix, portions, ranges, row_sums, run_bounds, to_lists
 from halfstar.llm.characters import (
     BOUNDARY,
     ORDER,
@@ -51,6 +52,9 @@ MIN_SPACED_LETTERS = 3
 # A longer run without white space is no word, and is decoded in parts of this length.
 MAX_LATTICE_LENGTH = 64
 
+# Lattices are searched together up to this many arcs, which bounds the paths in memory.
+ARCS_PER_SEARCH = 1 << 17
+
 NOTHING = sys.maxunicode + 1
 _HISTORY = np.uint64((1 << SYMBOL_BITS * (ORDER - 1)) - 1)
 
@@ -100,18 +104,26 @@ class Lattices:
 
     def best_paths(self, model: CharacterModel) -> np.ndarray:
         """The arc taken at each position on its lattice's cheapest path. On a tie, the path found first wins."""
-        taken, sizes, fanouts = self.arc_bounds[:-1].copy(), np.diff(self.bounds), np.diff(self.arc_bounds)
-        lattices = np.flatnonzero(np.diff(self.arc_bounds[self.bounds]) > sizes)
+        taken, n_arcs = self.arc_bounds[:-1].copy(), np.diff(self.arc_bounds[self.bounds])
+        ambiguous = np.flatnonzero(n_arcs > np.diff(self.bounds))
+        for part in portions(n_arcs[ambiguous], ARCS_PER_SEARCH):
+            for positions, arcs in self._search(ambiguous[part], model):
+                taken[positions] = arcs
+        return taken
+
+    def _search(self, lattices: np.ndarray, model: CharacterModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keep the cheapest path per lattice and history at each step, then yield the winners' arcs from the end."""
         histories, costs, steps = np.zeros(len(lattices), np.uint64), np.zeros(len(lattices)), []
         alive = np.arange(len(lattices))
         while len(alive):
             positions = self.bounds[lattices[alive]] + len(steps)
-            parents, arcs = np.repeat(alive, fanouts[positions]), ranges(self.arc_bounds[positions], fanouts[positions])
+            fanouts = self.arc_bounds[positions + 1] - self.arc_bounds[positions]
+            parents, arcs = np.repeat(alive, fanouts), ranges(self.arc_bounds[positions], fanouts)
             lattices, histories, costs = lattices[parents], histories[parents], costs[parents] + self.arc_bits[arcs]
 
             spelled = np.flatnonzero(self.arc_codes[arcs] != NOTHING)
             _spell(model, histories, costs, spelled, symbol_table()[self.arc_codes[arcs[spelled]]])
-            ending = sizes[lattices] == len(steps) + 1
+            ending = self.bounds[lattices + 1] - self.bounds[lattices] == len(steps) + 1
             _spell(model, histories, costs, np.flatnonzero(ending), BOUNDARY)
 
             best = _cheapest(combine(mix(histories), lattices), costs)
@@ -122,9 +134,8 @@ class Lattices:
         winners = np.empty(0, np.int64)
         for positions, arcs, parents, ended in reversed(steps):
             winners = np.concatenate([winners, ended])
-            taken[positions[winners]] = arcs[winners]
+            yield positions[winners], arcs[winners]
             winners = parents[winners]
-        return taken
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
