@@ -43,7 +43,7 @@ from halfstar.llm.arrays import (
 )
 from halfstar.llm.components import connected_components
 from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each
-from halfstar.llm.repeats import Repeats, fingerprints, occurrences
+from halfstar.llm.repeats import TEXT_BATCH_BYTES, Repeats, fingerprints, occurrences
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ BLOCKS_PER_WORD = 8 // BLOCK_TYPE.itemsize
 
 # One side of a tile holds about this many sets, or fewer if their sketches would exceed TILE_BYTES.
 TILE_SETS = 256
-TILE_BYTES = 8 << 20
+TILE_BYTES = 2 << 20
 
 # Only sizes the buckets in which signatures are counted.
 BYTES_PER_SIGNATURE = 10
@@ -152,7 +152,7 @@ class JaccardJoin:
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``set_id``, the smallest id of any document with the same non-empty set."""
         schema = "doc_id long, n_shingles long, digest binary"
-        digests = materialize(map_each(self.corpus.rows, partial(_describe, self.sketching), schema))
+        digests = materialize(map_each(self.corpus.rows, partial(_describe, self.sketching), schema, TEXT_BATCH_BYTES))
         groups = digests.where("n_shingles > 0").groupBy("digest")
         copied = materialize(groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
         set_id = F.coalesce("first", "doc_id").alias("set_id")
@@ -207,7 +207,9 @@ class JaccardJoin:
         wanted = materialize(self._buckets.select(F.col("set_id").alias("doc_id")).distinct())
         texts = self.corpus.rows.join(wanted, "doc_id")
         schema = "set_id long, band int, size long, sketch array<long>, shingles array<long>"
-        return materialize(map_each(texts, partial(_sketch_rows, self.sketching), schema)).hint("merge")
+        sketched = map_each(texts, partial(_sketch_rows, self.sketching), schema, TEXT_BATCH_BYTES)
+        # Near copies compress so well that the size of the files must not decide on a broadcast.
+        return materialize(sketched).hint("merge")
 
     def _close_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs of a bucket that lie in different components and pass the Hamming bound.

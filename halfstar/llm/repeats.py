@@ -24,6 +24,9 @@ from halfstar.sources.scratch import ScratchFolder
 BUCKET_RECORDS = 1 << 19
 MAX_FANOUT = 512
 
+# Fingerprinting needs some forty times a text's size in memory, so it gets smaller batches than other work.
+TEXT_BATCH_BYTES = 2 << 20
+
 # What is known about an occurrence: no other was seen, it is the earliest of several, or there is an earlier one.
 ALONE, FIRST, LATER = 0, 1, 2
 
@@ -133,7 +136,7 @@ class Repeats:
         rows = corpus.rows.sortWithinPartitions("doc_id")
 
         def send(buckets: Buckets) -> DataFrame:
-            return map_each(rows, lambda batch: buckets.pack(_marked(extract(batch))), _PACKETS)
+            return map_each(rows, lambda batch: buckets.pack(_marked(extract(batch))), _PACKETS, TEXT_BATCH_BYTES)
 
         return cls(rows.sparkSession, 1, n_records, send)
 
