@@ -63,8 +63,8 @@ class AttentionModel:
 
         ``neighbours`` counts each token (a row) by its neighbour group. The last token is the end of a text.
         """
-        if context < 2 or context % 2:
-            raise ValueError("the context must be an even number of tokens")
+        if min(context, width) < 2 or context % 2 or width % 2:
+            raise ValueError("the context and the width must be positive and even")
         counts, random = neighbours.sum(axis=1) + 0.1, np.random.default_rng(seed)
         token_classes = _cluster(neighbours, classes, random)
         class_counts = np.bincount(token_classes, counts)
@@ -103,8 +103,8 @@ class AttentionModel:
             vectors = layers.embeddings.take(inputs[first : first + step + 1], axis=0)
             windows = as_strided(vectors, (len(vectors) - 1, self.context, self.width), vectors.strides)
             tokens = targets[batch].astype(np.intp)
-            scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes[tokens])
-            totals[batch] = ((scores + self.token_log_shares[tokens]) * real[batch]) @ np.ones(half)
+            scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes.take(tokens))
+            totals[batch] = _totals((scores + self.token_log_shares.take(tokens)) * real[batch])
         return row_sums(totals, block_bounds)
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> AttentionModel:
@@ -123,14 +123,16 @@ class AttentionModel:
         embeddings, dense = layers.embeddings, parameters[layers.embeddings.size :]
         momentum, energy = np.zeros_like(dense), np.zeros_like(dense)
         for step, batch in enumerate(batches, 1):
-            tokens, rate = inputs[batch].astype(np.intp), learning_rate * (1 - (step - 1) / len(batches))
+            tokens, rate = inputs.take(batch, axis=0).astype(np.intp), learning_rate * (1 - (step - 1) / len(batches))
+            classes = self.token_classes.take(targets.take(batch, axis=0))
             passed = Pass(layers, embeddings.take(tokens, axis=0), self.context)
-            by_input, by_dense = passed.gradients(self.token_classes.take(targets[batch]), real[batch])
+            by_input, by_dense = passed.gradients(classes, real.take(batch, axis=0))
             momentum += 0.1 * (by_dense - momentum)
             energy += 0.01 * (by_dense * by_dense - energy)
             dense -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)
-            moves = np.clip(by_input.T, -1, 1, order="C") * (-rate * token_rates[tokens.ravel()])
-            for column, move in zip(embeddings.T, moves):
+            moves = _clipped(by_input, 1) * np.repeat(-rate * token_rates[tokens], self.width).reshape(by_input.shape)
+            # Seen as complex numbers, two coordinates are scattered at once.
+            for column, move in zip(embeddings.view(np.complex64).T, moves.view(np.complex64).T):
                 np.add.at(column, tokens.ravel(), move)
         return replace(self, parameters=parameters)
 
@@ -185,7 +187,8 @@ class Pass:
         by_logits.ravel()[self._cells(classes)] -= real.ravel()
         by_hidden = by_logits @ layers.output.T
 
-        by_sum = by_hidden @ layers.value.T * self.normalisers
+        by_sum = by_hidden @ layers.value.T
+        by_sum *= self.normalisers
         by_scores = by_sum.reshape(windows.shape) @ windows.swapaxes(1, 2)
         by_scores -= _totals(by_sum * self.attended).reshape(*classes.shape, 1)
         by_scores *= self.attention
@@ -193,13 +196,15 @@ class Pass:
         by_windows = by_scores.swapaxes(1, 2) @ self.queries
         by_windows += self.attention.swapaxes(1, 2) @ by_sum.reshape(windows.shape)
 
-        by_inputs = by_queries @ layers.query_key.T + by_hidden + by_windows.reshape(self.own.shape)
+        by_inputs = by_windows.reshape(self.own.shape)
+        by_inputs += by_hidden
+        by_inputs += by_queries @ layers.query_key.T
         by_dense = [
             self.own.T @ by_queries,
             self.attended.T @ by_hidden,
-            np.bincount(np.maximum(self.distances, 0).ravel(), by_scores.sum(axis=0).ravel()),
+            np.bincount(np.maximum(self.distances, 0).ravel(), _column_totals(by_scores)),
             self.hidden.T @ by_logits,
-            np.ones(len(by_logits), by_logits.dtype) @ by_logits,
+            _column_totals(by_logits),
         ]
         return by_inputs, np.concatenate([part.ravel() for part in by_dense], dtype=by_inputs.dtype)
 
@@ -230,11 +235,22 @@ def _distances(scored: int, context: int) -> np.ndarray:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > MAX_LOGIT:
-        np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp(_clipped(logits, MAX_LOGIT), out=logits)
+
+
+def _clipped(values: np.ndarray, limit: float) -> np.ndarray:
+    """Clips in place. Looking is cheaper than clipping, which is seldom needed."""
+    if values.max() > limit:
+        values[values > limit] = limit
+    if values.min() < -limit:
+        values[values < -limit] = -limit
+    return values
 
 
 def _totals(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis. For short rows, a product with ones is several times faster than ``sum``."""
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _column_totals(values: np.ndarray) -> np.ndarray:
+    return np.ones(len(values), values.dtype) @ values.reshape(len(values), -1)

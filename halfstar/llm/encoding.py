@@ -150,7 +150,7 @@ class PieceCache:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         hashes = hash_spans(data, cuts[:-1], cuts[1:])
-        slots = (hashes % self.slots).astype(np.int64)
+        slots = ((hashes >> 32) * self.slots >> 32).view(np.int64)
 
         spans, missed = self.spans[0].take(slots, axis=0), np.flatnonzero(self.hashes[0][slots] != hashes)
         spans[missed] = self.spans[1].take(slots[missed], axis=0)
@@ -162,7 +162,7 @@ class PieceCache:
         self._remember(slots[new], hashes[new], new_spans)
 
         starts, sizes = spans.T
-        return self.ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        return self.ids.take(ranges(starts, sizes)), bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, self.ids.dtype)], [np.empty(0, np.int64)]

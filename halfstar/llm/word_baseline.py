@@ -1,23 +1,24 @@
 """The add-one unigram model of words, a yardstick for the scores of a real language model.
 
-The vocabulary grows with the corpus, so it stays a table. Only words with at least a fixed share of all tokens are
-broadcast, which bounds their number; the others are joined, and being rare they cannot skew that join. A word is a run
-of anything but ASCII white space, with A to Z in lower case, and is identified by a 64-bit hash.
+The vocabulary grows with the corpus, so it stays a table. A bounded number of the commonest words is broadcast, and the
+others are joined. A word is a run of anything but ASCII white space, with A to Z in lower case, and is identified by a
+64-bit hash.
 """
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, factorize, find_sorted, row_sums, to_lists
+from halfstar.llm.arrays import bounds_of, row_sums, to_lists
 from halfstar.llm.corpus import Columns, Corpus, cut_batches, map_each
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialize
 
-MAX_BROADCAST_WORDS = 4_000_000
+MAX_BROADCAST_WORDS = 2_000_000
 
 # The more text is counted at once, the fewer rows Spark has to add up.
 COUNTING_BATCH_BYTES = 32 << 20
@@ -31,17 +32,17 @@ def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int =
     training documents every score is 0, and an empty corpus gives no rows.
     """
     counted = map_each(corpus.rows.where(training), _count_words, "word long, n long", COUNTING_BATCH_BYTES)
-    counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    # Each task has counted its words already, so Spark need not try to combine them before the shuffle.
+    counts = materialize(counted.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     sizes = counts.selectExpr("sum(n)", "count(*)", "sum(n) FILTER (WHERE word IS NULL)").first()
     total, distinct, ends = (size or 0 for size in sizes)
-    head = counts.dropna().where(F.col("n") >= total / max_broadcast_words).toArrow().sort_by("word")
-    logs_and_default = np.append(np.log10(head["n"].to_numpy() + 1), 0)
-    shared = counts.sparkSession.sparkContext.broadcast((head["word"].to_numpy(), logs_and_default))
+    shared = counts.sparkSession.sparkContext.broadcast(_frequent_words(counts.dropna(), max_broadcast_words))
 
     def score_frequent_words(batch: pa.RecordBatch) -> Columns:
-        (head_words, head_logs), words = shared.value, Words.of(batch["text"], lower=True)
-        codes, firsts = factorize(hashes := words.hashes.view(np.int64))
-        logs = head_logs[find_sorted(head_words, hashes[firsts])][codes]
+        (slot_words, slot_logs), words = shared.value, Words.of(batch["text"], lower=True)
+        hashes = words.hashes.view(np.int64)
+        slots = hashes & (len(slot_words) - 1)
+        logs = slot_logs.take(slots) * (slot_words.take(slots) == hashes)
         rare = to_lists(hashes[logs == 0], bounds_of(row_sums(logs == 0, words.bounds)))
         return batch["doc_id"], words.counts, row_sums(logs, words.bounds), rare
 
@@ -60,6 +61,19 @@ def unigram_scores(corpus: Corpus, training: Column, max_broadcast_words: int =
     )
 
 
+def _frequent_words(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``limit`` words and their log10(count + 1), indexed by their low bits. The commonest wins a slot."""
+    grade = F.floor(F.log2("n"))
+    sizes = dict(counts.groupBy(grade).count().collect())
+    lowest = next(low for low in count() if sum(size for own, size in sizes.items() if own >= low) <= limit)
+    head = counts.where(grade >= lowest).toArrow().sort_by([("n", "descending")])
+    size = 2 << len(head).bit_length()
+    slots, winners = np.unique(head["word"].to_numpy() & (size - 1), return_index=True)
+    words, logs = np.zeros(size, np.int64), np.zeros(size)
+    words[slots], logs[slots] = head["word"].to_numpy()[winners], np.log10(head["n"].to_numpy()[winners] + 1)
+    return words, logs
+
+
 def _count_words(batch: pa.RecordBatch) -> Columns:
     """The ends of the texts are counted as the null word."""
     hashes = [pa.array(Words.of(part["text"], lower=True).hashes.view(np.int64)) for part in cut_batches([batch])]
