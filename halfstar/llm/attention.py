@@ -130,7 +130,7 @@ class AttentionModel:
             momentum += 0.1 * (by_dense - momentum)
             energy += 0.01 * (by_dense * by_dense - energy)
             dense -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)
-            moves = _clipped(by_input, 1) * np.repeat(-rate * token_rates[tokens], self.width).reshape(by_input.shape)
+            moves = by_input.clip(-1, 1) * np.repeat(-rate * token_rates[tokens], self.width).reshape(by_input.shape)
             # Seen as complex numbers, two coordinates are scattered at once.
             for column, move in zip(embeddings.view(np.complex64).T, moves.view(np.complex64).T):
                 np.add.at(column, tokens.ravel(), move)
@@ -235,16 +235,7 @@ def _distances(scored: int, context: int) -> np.ndarray:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(_clipped(logits, MAX_LOGIT), out=logits)
-
-
-def _clipped(values: np.ndarray, limit: float) -> np.ndarray:
-    """Clips in place. Looking is cheaper than clipping, which is seldom needed."""
-    if values.max() > limit:
-        values[values > limit] = limit
-    if values.min() < -limit:
-        values[values < -limit] = -limit
-    return values
+    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
 
 def _totals(values: np.ndarray) -> np.ndarray:

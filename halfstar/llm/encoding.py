@@ -76,10 +76,10 @@ class RankVocabulary:
         self.size = self.encoding.n_vocab
 
     def encode(self, text: str) -> list[int]:
-        ids = []
-        for start in range(0, len(text), MAX_RANKED_PIECE):
-            ids += self.encoding.encode_ordinary(text[start : start + MAX_RANKED_PIECE])
-        return ids
+        if len(text) <= MAX_RANKED_PIECE:
+            return self.encoding.encode_ordinary(text)
+        parts = (text[start : start + MAX_RANKED_PIECE] for start in range(0, len(text), MAX_RANKED_PIECE))
+        return list(chain.from_iterable(map(self.encode, parts)))
 
     def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
         lists = list(map(self.encode, pieces))
