@@ -59,7 +59,7 @@ def recommend(
     items, genres = _sort_catalogue(model, catalogue, year)
     touched = _touched_shelves(model, ratings, items, genres)
     offers = materialize(_offered_shelves(touched, model.table(USER), genres, k))
-    at_position, hot = items.select("position", "item_id", "score"), HotKeys(offers)
+    at_position, hot = items.select("position", "item_id", "score"), HotKeys(offers.select("user_id", "position"))
 
     heads = lookup(offers, items.select("position", "score"), ["position"], hot)
     heads = lookup(heads, model.table(USER).select("user_id", "bias"), USER.keys, hot).dropna(subset="bias")

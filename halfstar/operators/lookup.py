@@ -12,19 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
 from halfstar.sources.scratch import ScratchFolder, current_scope, materialize
+from halfstar.sources.sizes import decoded_bytes
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -33,9 +25,6 @@ MIN_SAMPLED_ROWS = 10
 HOT_FILL = 0.5
 PIECE_FILL = 0.125
 
-# Spark keeps every value in a slot of this many bytes, and the contents of a string or collection beside it.
-SLOT_BYTES = 8
-
 
 class HotKeys:
     """Finds the keys that dominate a table, from one stored sample that is drawn on first need.
@@ -83,16 +72,6 @@ def measured(table: DataFrame) -> DataFrame:
     return table if size_in_bytes(table) <= broadcast_limit(table.sparkSession) else materialize(table)
 
 
-def decoded_bytes(table: DataFrame) -> int:
-    """The size of a table's rows in memory, which can be thousands of times that of its compressed files.
-
-    One task reads the table, so this is for tables whose files are small.
-    """
-    contents = [_content_bytes(F.col(_quoted(field.name)), field.dataType) for field in table.schema]
-    row_bytes = F.lit(SLOT_BYTES * (len(contents) + 1)).cast("long") + sum(contents)
-    return table.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 
@@ -132,21 +111,6 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys
     return dealt.drop("_pieces"), repeated.drop("_pieces")
 
 
-def _content_bytes(value: Column, kind: DataType) -> Column | int:
-    """What a value needs besides its slot."""
-    if isinstance(kind, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(value)).cast("long")
-    if isinstance(kind, StructType):
-        return sum(SLOT_BYTES + _content_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, MapType):
-        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _content_bytes(F.map_entries(value), ArrayType(entry))
-    if isinstance(kind, ArrayType):
-        sizes = F.transform(value, lambda item: F.lit(SLOT_BYTES) + _content_bytes(item, kind.elementType))
-        return F.zeroifnull(F.aggregate(sizes, F.lit(SLOT_BYTES).cast("long"), lambda total, size: total + size))
-    return 0
-
-
 def _quoted(name: str) -> str:
     return f"`{name}`"
 

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import HotKeys, decoded_bytes, flag_matches, lookup
+from halfstar.operators.lookup import HotKeys, flag_matches, lookup
 from halfstar.session import broadcast_limit, local_table, size_in_bytes
 from halfstar.sources.scratch import materialize
+from halfstar.sources.sizes import decoded_bytes
 from tests.comparison import assert_same_table, rows_of, rows_read
 
 N_ROWS = 90_000
@@ -56,6 +57,13 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_footers_size_stored_strings_but_not_derived_ones(spark):
+    stored = materialize(spark.range(1000).selectExpr("id", "'abcd' AS name"))
+    assert decoded_bytes(stored) == decoded_bytes(stored.distinct()) == 1000 * (24 + 4)
+    assert rows_read(spark, lambda: decoded_bytes(stored.where("id > 5").selectExpr("name", "id * 2"))) == 0
+    assert decoded_bytes(stored.selectExpr("repeat(name, 10) AS name")) == 1000 * (16 + 40)
+
+
 def test_nested_values_count_towards_the_decoded_size(spark):
     nested = spark.range(2).selectExpr("array(struct(repeat('x', 1000), map(1, repeat('y', 1000)))) AS value")
     assert 4000 < decoded_bytes(nested) < 4400
