@@ -1,8 +1,8 @@
 """A small causal self-attention language model over subword ids, with its forward and backward pass in NumPy.
 
 There is one attention head with a learned bias per distance and a residual connection. The output is factored as in
-Goodman (2001): the network predicts the next token's class, and counts give the token's share of its class. A class
-holds tokens that follow similar tokens.
+Goodman (2001): the network predicts the next token's class, and counts give the token's share of its class after such a
+token as the one before it. A class holds tokens that follow similar tokens.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ WIDTH = 8
 CONTEXT = 16
 CLASSES = 16
 
-# To form the classes, each token is counted by the id of the token before it modulo this prime.
+# For the classes and shares, each token is counted by its neighbour group: the id before it modulo this prime.
 NEIGHBOUR_GROUPS = 127
 CLUSTERING_STARTS, CLUSTERING_ROUNDS = 8, 20
 
@@ -59,7 +59,7 @@ class AttentionModel:
     def untrained(
         cls, neighbours: np.ndarray, width: int = WIDTH, context: int = CONTEXT, classes: int = CLASSES, seed: int = 0
     ) -> AttentionModel:
-        """A model that predicts about the smoothed frequency of each token.
+        """A model that predicts about the smoothed frequency of each class.
 
         ``neighbours`` counts each token (a row) by its neighbour group. The last token is the end of a text.
         """
@@ -70,7 +70,7 @@ class AttentionModel:
         class_counts = np.bincount(token_classes, counts)
         size = width * (len(counts) + 2 * width + len(class_counts)) + context + len(class_counts)
         parameters = random.normal(0, 0.5 / np.sqrt(width), size).astype(np.float32)
-        log_shares = np.log(counts / class_counts[token_classes])
+        log_shares = _log_shares(neighbours, token_classes, counts / class_counts[token_classes])
         model = cls(token_classes, log_shares, parameters, width, context, len(class_counts))
         *_, distance_bias, _, class_bias = model.layers(parameters)
         distance_bias[:], class_bias[:] = -np.log1p(np.arange(context)), np.log(class_counts / counts.sum())
@@ -92,7 +92,7 @@ class AttentionModel:
         Windows overlap by half. Each scores only its second half, so every token is scored once, and with at least
         half a context before it wherever its text is long enough.
         """
-        half, layers = self.context // 2, self.layers(self.parameters)
+        half, layers, groups = self.context // 2, self.layers(self.parameters), self.token_log_shares.shape[1]
         inputs, targets, real, block_bounds = self._blocks(ids, bounds, half)
         inputs, opens_text = np.vstack([inputs[:1], inputs]), np.zeros(len(targets), bool)
         opens_text[block_bounds[:-1]] = True
@@ -104,7 +104,8 @@ class AttentionModel:
             windows = as_strided(vectors, (len(vectors) - 1, self.context, self.width), vectors.strides)
             tokens = targets[batch].astype(np.intp)
             scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes.take(tokens))
-            totals[batch] = _totals((scores + self.token_log_shares.take(tokens)) * real[batch])
+            shares = self.token_log_shares.take(tokens * groups + inputs[1:][batch] % groups)
+            totals[batch] = _totals((scores + shares) * real[batch])
         return row_sums(totals, block_bounds)
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> AttentionModel:
@@ -228,6 +229,15 @@ def _cluster(neighbours: np.ndarray, classes: int, random: np.random.Generator)
     return token_classes
 
 
+def _log_shares(neighbours: np.ndarray, token_classes: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """Each token's share of its class in each neighbour group, smoothed toward its overall share by Witten-Bell."""
+    log_shares = np.empty(neighbours.shape, np.float32)
+    for group, counts in enumerate(neighbours.T):
+        totals, priors = np.bincount(token_classes, counts), np.bincount(token_classes, counts > 0) + 1
+        log_shares[:, group] = np.log((counts + priors[token_classes] * overall) / (totals + priors)[token_classes])
+    return log_shares
+
+
 @cache
 def _distances(scored: int, context: int) -> np.ndarray:
     """How far back each position of a window lies from each scored one; negative for the future."""

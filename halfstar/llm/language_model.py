@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +40,12 @@ class SubwordCorpus:
     n_shards: int
 
     @classmethod
-    def of(cls, corpus: Corpus, encoder: Encoder, shard_bytes: int = SHARD_BYTES) -> SubwordCorpus:
+    def of(cls, corpus: Corpus, encoder: Encoder, shard_bytes: int = SHARD_BYTES, lower: bool = False) -> SubwordCorpus:
+        """``lower`` puts A to Z in lower case first, as the word baseline does."""
         end_id = encoder.vocabulary().size
 
         def encode(batch: pa.RecordBatch) -> Columns:
-            ids, bounds = encoder.encode(batch["text"], end_id)
+            ids, bounds = encoder.encode(pc.ascii_lower(batch["text"]) if lower else batch["text"], end_id)
             return batch["doc_id"], to_binary(ids.astype(np.min_scalar_type(end_id)), bounds)
 
         rows = materialize(map_each(corpus.rows, encode, "doc_id long, ids binary"))

@@ -42,7 +42,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's log probability under the attention model and a word baseline. One in seven is held out."""
     corpus, held_out = Corpus.of(read_table(spark, data_dir)), in_fold(7, 2)
     baseline = unigram_scores(corpus, ~held_out)
-    subwords = SubwordCorpus.of(corpus, Encoder(spark, vocabulary_file(MULTILINGUAL_VOCABULARY)))
+    subwords = SubwordCorpus.of(corpus, Encoder(spark, vocabulary_file(MULTILINGUAL_VOCABULARY)), lower=True)
     scores = subwords.score(subwords.where(~held_out).train())
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
     return baseline.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *columns)

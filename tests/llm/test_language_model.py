@@ -14,16 +14,16 @@ from halfstar.llm.language_model import SubwordCorpus
 from halfstar.llm.queries import language_model_scores
 from halfstar.llm.word_baseline import unigram_scores
 from tests.comparison import rows_of
-from tests.llm.samples import odd_rows, read_rows, texts_by_id, words_of
+from tests.llm.samples import docs_frame, odd_rows, read_rows, texts_by_id, words_of
 
-VOCABULARY = 12
+VOCABULARY, GROUPS = 12, 5
 
 
 @pytest.fixture
 def model():
     """Random weights in double precision."""
     rng = np.random.default_rng(0)
-    start = AttentionModel.untrained(rng.integers(0, 9, (VOCABULARY, 5)) ** 3, width=4, context=6, classes=3)
+    start = AttentionModel.untrained(rng.integers(0, 9, (VOCABULARY, GROUPS)) ** 3, width=4, context=6, classes=3)
     return replace(start, parameters=rng.normal(0, 0.7, len(start.parameters)))
 
 
@@ -33,7 +33,7 @@ def next_token_chances(model, before):
     inputs = embeddings[before]
     weights = np.exp(inputs @ (inputs[-1] @ query_key) + distance_bias[: len(before)][::-1])
     odds = np.exp((inputs[-1] + weights @ inputs @ value / weights.sum()) @ output + class_bias)
-    return (odds / odds.sum())[model.token_classes] * np.exp(model.token_log_shares)
+    return (odds / odds.sum())[model.token_classes] * np.exp(model.token_log_shares[:, before[-1] % GROUPS])
 
 
 def test_overlapping_windows_score_each_token_once_from_its_own_past(model):
@@ -76,6 +76,20 @@ def test_attention_learns_what_the_previous_token_cannot_tell():
     assert math.log(4) - 0.01 < -model.log_probabilities(ids, bounds).mean() < 1.3 * math.log(4)
 
 
+def test_tokens_of_one_class_are_told_apart_by_the_token_before():
+    # The only training text is 0, 1, 2 and the end, fifty times.
+    model = AttentionModel.untrained(50 * np.roll(np.eye(4, dtype=int), 1, axis=0), classes=1)
+    seen, reversed_text = model.log_probabilities(np.array([0, 1, 2, 3, 2, 1, 0, 3]), np.array([0, 4, 8]))
+    assert seen == pytest.approx(4 * math.log(50.5 / 52), abs=1e-5)
+    assert reversed_text == pytest.approx(4 * math.log(0.5 / 52))
+
+
+def test_lower_case_is_optional_and_changes_only_a_to_z(spark, encoder):
+    corpus = Corpus.of(docs_frame(spark, enumerate(["The Été", "the Été", "the été", None])))
+    for lower, n_distinct in ((False, 4), (True, 3)):
+        assert SubwordCorpus.of(corpus, encoder, lower=lower).rows.select("ids").distinct().count() == n_distinct
+
+
 def brute_force(rows, trains):
     tokens = {doc_id: [*words_of(text, lower=True), None] for doc_id, text in texts_by_id(rows).items()}
     counts = Counter(token for doc_id, own in tokens.items() if trains(doc_id) for token in own)
@@ -120,4 +134,4 @@ def test_the_query_has_an_exact_baseline_and_a_model_that_generalises(spark, med
     assert all(row.held_out != trains(row.doc_id) for row in rows)
     held_out = [row for row in rows if row.held_out]
     # Token frequencies alone give a perplexity of over 300.
-    assert 10 ** -(sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out)) < 150
+    assert 10 ** -(sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out)) < 85
