@@ -74,6 +74,10 @@ def _phone(written: str) -> str | None:
     return digits if 7 <= len(digits := _compact(written)) <= 13 else None
 
 
+def _password(written: str) -> str | None:
+    return written if _compact(written) else None
+
+
 def _ip_address(written: str) -> str | None:
     try:
         return ipaddress.ip_address(written).compressed
@@ -91,8 +95,14 @@ class Detector:
     read: Callable[[str], str | None] = str
 
     def find(self, text: str) -> Iterator[Mention]:
-        for match in regex.finditer(self.pattern, text):
-            if value := self.read(match["value"]):
+        """A refused match may have taken in neighbouring words, so it is tried without its last ones and its first."""
+        pattern, start = regex.compile(self.pattern), 0
+        while match := pattern.search(text, start):
+            start = match.start() + 1
+            while match and not (value := self.read(match["value"])):
+                match = pattern.match(text, match.start(), max(text.rfind(" ", *match.span()), start))
+            if match:
+                start = match.end()
                 yield Mention(*match.span("value"), self.kind, value)
 
 
@@ -124,7 +134,7 @@ class NameDetector:
 
 
 _SECRET_NAMES = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
-_KEY_PREFIXES = r"gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|AIza|Bearer "
+_KEY_PREFIXES = r"gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|AIza|eyJ|Bearer "
 
 # Where matches overlap, the one that starts first wins, then the longer one, then the one listed first.
 DETECTORS = (
@@ -139,10 +149,21 @@ DETECTORS = (
         rf"A[KS]IA|{_KEY_PREFIXES}",
         rf"\b(?:A[KS]IA(?P<value>[A-Z0-9]{{16}})\b|(?:{_KEY_PREFIXES})(?P<value>[A-Za-z0-9_.-]{{19,}}[A-Za-z0-9]))",
     ),
+    Detector(
+        "secret",
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+(?:[\w-]+: .*\s+)*+(?P<value>[A-Za-z0-9+/=\s]{16,})",
+    ),
+    Detector(
+        "secret",
+        r"://[^\s/:@]*:",
+        r"://[^\s/:@]{0,64}:(?P<value>[^\s/@]{1,256})@",
+        _password,
+    ),
     Detector(
         "email",
         "@",
-        r"\b(?P<value>\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})\b",
+        r"\b(?P<value>\w[\w.%+-]{0,63}+@(?<!://[^\s/:@]{0,64}:[^\s/@]{1,256}@)(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})\b",
         str.lower,
     ),
     Detector(
