@@ -2,7 +2,8 @@
 
 It minimises ``sum(error^2) + sum(lam * bias^2)`` with the mean held fixed. The unknowns form two sides: items with
 their years, and users with their genres. Given one side, the other has a closed-form optimum per item or user, so the
-sides are solved in turn, each with one join and one aggregate and nothing of the model on a single machine.
+sides are solved in turn, each with one join and one aggregate and nothing of the model on a single machine. Ratings
+that share all their biases are first reduced to one weighted row, so no iteration pays for repeats.
 
 Left alone, this is slow to settle one thing: raising all item biases and lowering all user biases by the same amount
 changes no prediction. The best such shift is known exactly and is applied in each iteration, which halves their number.
@@ -44,12 +45,12 @@ class _Side:
         return [self.owner, self.cell]
 
     def solve(self, rows: DataFrame) -> DataFrame:
-        """The best ``owner_bias`` and ``cell_bias`` for the rows' ``target``, one row per cell.
+        """The best ``owner_bias`` and ``cell_bias`` for the rows' ``target`` and ``weight``, one row per cell.
 
         A cell's bias absorbs ``n / (n + cell_lam)`` of what its owner leaves, so the owner sees only the rest.
         The window holds an owner's cells and not its ratings, so it stays small for the busiest user or item.
         """
-        cells = rows.groupBy(*self.keys).agg(F.count("*").alias("n"), F.sum("target").alias("total"))
+        cells = rows.groupBy(*self.keys).agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * target) AS total"))
         n, total, owner = F.col("n"), F.col("total"), Window.partitionBy(self.owner)
         absorbed = F.when(F.col(self.cell) != NO_CELL, n / (n + self.cell_lam)).otherwise(0.0)
         rest = 1 - absorbed
@@ -94,15 +95,18 @@ def solve_jointly(
     if min(penalties) <= 0:
         raise ValueError("penalties must be positive, or the regression has no unique solution")
     fit = BiasFit(train, catalogue, min_genre_count)
-    excess = F.col("rating") - fit.mean
-    rows = train.select("user_id", "item_id", excess.alias("excess"), utc_year().alias("year_rated"))
+    dated = train.withColumn("year_rated", F.lit(NO_CELL) if catalogue is None else utc_year())
+    rows = dated.groupBy("user_id", "item_id", "year_rated").agg(
+        F.count("*").alias("weight"), F.avg(F.col("rating") - fit.mean).alias("excess")
+    )
     if catalogue is None:
-        rows = rows.withColumns({"year_rated": F.lit(NO_CELL), "genre_id": F.lit(NO_CELL)})
+        rows = materialize(rows.withColumn("genre_id", F.lit(NO_CELL)))
     else:
         supported = supported_genres(fit.items, min_genre_count)
         genre_ids = materialize(supported.select("genres", F.monotonically_increasing_id().alias("genre_id")))
         item_genres = materialize(lookup(fit.items, genre_ids, ["genres"]).select("item_id", "genre_id").dropna())
-        rows = materialize(lookup(rows, item_genres, ["item_id"]).fillna(NO_CELL, "genre_id"))
+        hot = HotKeys(train.select("item_id"))
+        rows = materialize(lookup(rows, item_genres, ["item_id"], hot).fillna(NO_CELL, "genre_id"))
 
     item_side = _Side("item_id", "year_rated", penalties.item, penalties.item_year)
     user_side = _Side("user_id", "genre_id", penalties.user, penalties.user_genre)

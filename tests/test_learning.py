@@ -78,11 +78,15 @@ def test_both_ways_of_fitting_are_scored_on_the_validation_table(spark, odd_dir,
     ]
 
 
-def test_the_joint_fit_is_the_ridge_solution(spark):
-    rows = pd.DataFrame(TINY_TRAIN, columns=["user_id", "item_id", "rating", "ts"])
+@pytest.mark.parametrize("further_stars", [[], [0.5, 0.5, 4.0] * 3])
+def test_the_joint_fit_is_the_ridge_solution_however_often_a_pair_is_rated(spark, further_stars):
+    user, item, _, ts = TINY_TRAIN[0]
+    given = [*TINY_TRAIN, *[(user, item, stars, ts) for stars in further_stars]]
+    rows = pd.DataFrame(given, columns=["user_id", "item_id", "rating", "ts"])
+    excess = rows.rating - rows.rating.mean()
     design = np.hstack([pd.get_dummies(rows.item_id), pd.get_dummies(rows.user_id)]).astype(float)
-    expected = np.linalg.solve(design.T @ design + np.diag([2] * 3 + [5] * 4), design.T @ (rows.rating - 3.5))
-    model = solve_jointly(ratings_frame(spark, TINY_TRAIN), tolerance=1e-5)
+    expected = np.linalg.solve(design.T @ design + np.diag([2] * 3 + [5] * 4), design.T @ excess)
+    model = solve_jointly(ratings_frame(spark, given), tolerance=1e-5)
     assert [row[-1] for row in rows_of(model.to_frame(include_mean=False))] == pytest.approx(expected, abs=1e-4)
 
 
