@@ -76,6 +76,36 @@ def test_a_disguised_insult_is_found_at_the_end_of_any_text(spark, model):
     assert all(0 < row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
 
 
+def fitted(spark, toxic, harmless, **options):
+    rows = list(enumerate(toxic + harmless))
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows]
+    return ToxicityModel.fit(docs_frame(spark, rows), labels_frame(spark, labels), **options)
+
+
+def varied_passage():
+    """6,561 different made-up words."""
+    return " ".join(map("".join, product("bcdfgkmpt", "aeiouywxz", repeat=2)))
+
+
+def test_thousands_of_stronger_cues_do_not_crowd_out_an_insult(spark):
+    toxic = [f"{varied_passage()} {prose(n, 9)}" for n in range(10)] + [f"{prose(n, 9)} idiot" for n in range(10, 18)]
+    model = fitted(spark, toxic, [prose(n, 300) for n in range(100, 600)])
+    unseen = docs_frame(spark, [(1, f"{prose(50, 30)} idiot"), (2, prose(50, 30))])
+    assert rows_of(model.score(unseen).drop("score")) == [(1, 1), (2, 0)]
+    assert len(model.hazards) > 6561
+
+
+def test_copies_of_a_text_are_one_example_with_their_usual_label(spark):
+    copied, harmless = f"{varied_passage()} loser", [prose(n, 100) for n in range(100, 300)]
+    toxic = [f"{prose(n, 30)} idiot" for n in range(20)]
+    unseen = docs_frame(spark, [(1, f"{prose(50, 30)} idiot"), (2, prose(50, 30))])
+    once = fitted(spark, [*toxic, copied], harmless, max_examples=221)
+    often = fitted(spark, toxic + [copied] * 300 + harmless[:1], harmless + harmless[:1] * 5, max_examples=221)
+    expected, found = rows_of(once.score(unseen)), rows_of(often.score(unseen))
+    assert [predicted for *_, predicted in found] == [1, 0]
+    assert [score for _, score, _ in found] == pytest.approx([score for _, score, _ in expected])
+
+
 def test_without_examples_nothing_is_toxic(spark, odd_docs, no_docs):
     untrained = ToxicityModel.fit(no_docs, labels_frame(spark, []))
     assert {row.predicted for row in untrained.score(odd_docs).collect()} == {0}
