@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -29,8 +29,6 @@ ORDER = 4
 SYMBOL_BITS = 16
 BOUNDARY = 0
 
-# All models of one training together keep at most this many n-grams, which bounds what is broadcast.
-MAX_NGRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 
 
@@ -96,20 +94,37 @@ class HashArray:
         return self.values[find_sorted(self.hashes, mix(keys))]
 
 
+@dataclass(frozen=True)
+class FullCounts:
+    """What a pruned model takes from all n-grams: each kept one's context total, the discount, and the order below."""
+
+    context_totals: np.ndarray
+    discount: float
+    lower_grams: np.ndarray
+    lower_counts: np.ndarray
+
+
 class CharacterModel:
     """Per order, each n-gram's discounted probability and the weight that its context gives the order below."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, full: FullCounts | None = None):
+        """``full`` is needed only if some n-grams were left out. Their probability then goes to the order below."""
         self.levels: list[tuple[HashArray, HashArray]] = []
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
             contexts, of_gram, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
-            totals = np.bincount(of_gram, counts)
+            totals = kept = np.bincount(of_gram, counts)
+            if full and order == ORDER:
+                totals = np.zeros(len(contexts))
+                totals[of_gram] = full.context_totals
+                discount, lower = full.discount, (full.lower_grams, full.lower_counts)
+            else:
+                discount = _discount(np.sum(counts == 1), np.sum(counts == 2))
+                # A lower order counts how many different symbols precede an n-gram, not how often it occurs.
+                lower = np.unique(_last(grams, order - 1), return_counts=True)
             own = HashArray.of(grams, (counts - discount) / totals[of_gram], default=0)
-            self.levels.insert(0, (own, HashArray.of(contexts, discount * followers / totals, default=1)))
-            # A lower order counts how many different symbols precede an n-gram, not how often it occurs.
-            grams, counts = np.unique(_last(grams, order - 1), return_counts=True)
+            lower_weight = HashArray.of(contexts, (totals - kept + discount * followers) / totals, default=1)
+            self.levels.insert(0, (own, lower_weight))
+            grams, counts = lower
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The negative base-2 logarithm of the probability of each n-gram's last symbol, given the others."""
@@ -128,30 +143,69 @@ def languages_of(rows: DataFrame) -> list[str]:
     return sorted(row.lang for row in found)
 
 
-def train_character_models(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, CharacterModel]:
-    """A model for each value of ``lang`` whose texts have letters, counted over all rows.
+def train_character_models(docs: DataFrame, max_ngrams: int | None = None) -> dict[str, CharacterModel]:
+    """A model for each value of ``lang`` whose texts have letters, with every n-gram of every row.
 
-    The languages share ``max_ngrams`` evenly. One that has more loses its rarest, for which its lower orders stand in.
+    A caller who wants smaller models can set ``max_ngrams``, the number of n-grams of the highest order that all
+    languages share. One that outgrows its share loses its rarest, for which its lower orders stand in. These are never
+    pruned, and like the context totals and discounts they are counted from all n-grams.
     """
     rows = docs.select(text_column(), F.col("lang").cast("string")).dropna()
     counted = map_each(rows, _count_ngrams, "lang string, gram long, n long")
     totals = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     languages = languages_of(totals)
+    if max_ngrams is not None:
+        return _pruned_models(totals, languages, max_ngrams)
+    table = totals.toArrow()
+    return {lang: CharacterModel(*_columns_of(table, lang, "n")) for lang in languages}
 
+
+def _pruned_models(totals: DataFrame, languages: list[str], max_ngrams: int) -> dict[str, CharacterModel]:
     # Grades follow the logarithm of the count, with ties spread by hash, so a small histogram finds each cut-off.
     graded = totals.withColumn("grade", F.floor(4 * F.log2("n")) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8)))
-    lowest, kept = {}, defaultdict(int)
+    rare = [F.count_if(F.col("n") == n) for n in (1, 2)]
+    summary = totals.groupBy("lang").agg(F.count("*"), *rare).collect()
+    discounts = {lang: _discount(once, twice) for lang, _, once, twice in summary}
+    shares = _shares({lang: size for lang, size, *_ in summary}, max_ngrams)
+    lowest, seen = {}, Counter()
     for lang, grade, size in sorted(graded.groupBy("lang", "grade").count().collect(), reverse=True):
-        kept[lang] += size
-        if kept[lang] * len(languages) <= max_ngrams:
+        seen[lang] += size
+        if seen[lang] <= shares[lang]:
             lowest[lang] = grade
-    cutoffs = F.broadcast(local_table(docs.sparkSession, lowest.items(), "lang string, lowest long"))
-    table = graded.join(cutoffs, "lang").where("grade >= lowest").select("lang", "gram", "n").toArrow()
-    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in sorted(lowest)}
-    return {
-        lang: CharacterModel(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy())
-        for lang, part in parts.items()
-    }
+    cutoffs = F.broadcast(local_table(totals.sparkSession, lowest.items(), "lang string, lowest long"))
+
+    context = F.shiftrightunsigned("gram", SYMBOL_BITS).alias("context")
+    contexts = totals.groupBy("lang", context).agg(F.sum("n").alias("total"))
+    common = graded.join(cutoffs, "lang").where("grade >= lowest").select("lang", "gram", "n", context)
+    kept = common.join(contexts, ["lang", "context"]).drop("context").toArrow()
+    ending = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (ORDER - 1)) - 1).alias("gram")
+    lower = totals.groupBy("lang", ending).count().toArrow()
+
+    models = {}
+    for lang in languages:
+        grams, counts, context_totals = _columns_of(kept, lang, "n", "total")
+        full = FullCounts(context_totals, discounts[lang], *_columns_of(lower, lang, "count"))
+        models[lang] = CharacterModel(grams, counts, full)
+    return models
+
+
+def _shares(sizes: dict[str, int], room: int) -> dict[str, int]:
+    """Even shares of the room, with what the smaller languages leave unused going to the larger."""
+    shares = {}
+    for lang in sorted(sizes, key=lambda lang: (sizes[lang], lang)):
+        shares[lang] = min(sizes[lang], room // (len(sizes) - len(shares)))
+        room -= shares[lang]
+    return shares
+
+
+def _columns_of(table: pa.Table, lang: str, *names: str) -> tuple[np.ndarray, ...]:
+    """One language's n-grams, and the named columns beside them."""
+    part = table.filter(pc.equal(table["lang"], lang))
+    return part["gram"].to_numpy().view(np.uint64), *(part[name].to_numpy() for name in names)
+
+
+def _discount(once: int, twice: int) -> float:
+    return np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
 
 
 def _count_ngrams(batch: pa.RecordBatch) -> Columns:

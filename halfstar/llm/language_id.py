@@ -20,14 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import factorize, row_sums
-from halfstar.llm.characters import (
-    MAX_NGRAMS,
-    CharacterModel,
-    code_points,
-    in_categories,
-    ngrams,
-    train_character_models,
-)
+from halfstar.llm.characters import CharacterModel, code_points, in_categories, ngrams, train_character_models
 from halfstar.llm.corpus import Columns, annotate, map_each, text_column
 from halfstar.llm.words import Words
 
@@ -52,11 +45,11 @@ class LanguageIdentifier:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int = MAX_NGRAMS) -> LanguageIdentifier:
+    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int | None = None) -> LanguageIdentifier:
         """Learn from all rows that have a ``text`` and a ``lang``; repeated rows all count.
 
         Texts go to calibration by their hash, so copies never lie on both sides, unless a language has no other text.
-        A language without calibration texts rejects nothing.
+        A language without calibration texts rejects nothing. Every n-gram is kept unless ``max_ngrams`` is set.
         """
         if not 0 < false_rejections < 1:
             raise ValueError("the rate of false rejections must lie between 0 and 1")

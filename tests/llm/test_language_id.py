@@ -53,6 +53,30 @@ def test_the_models_share_a_bounded_number_of_ngrams(spark, monkeypatch):
         characters.languages_of(docs)
 
 
+def test_many_small_languages_take_no_ngrams_from_a_large_one(spark):
+    # Random ideographs and language tags, made up for the test.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x4E40, 12_000)))
+    docs = docs_frame(spark, [(0, text, "large")] + [(n, "ja", f"tag {n}") for n in range(1, 200)])
+    grams, _ = ngrams(pa.array([text]))
+    whole = characters.CharacterModel(*np.unique(grams, return_counts=True))
+    for models in (train_character_models(docs), train_character_models(docs, max_ngrams=13_000)):
+        assert len(models) == 200 and np.array_equal(models["large"].bits(grams), whole.bits(grams))
+
+
+@pytest.mark.parametrize("max_ngrams", [0, 100])
+def test_a_pruned_model_still_counts_every_ngram(spark, max_ngrams):
+    text = prose(1, 500)
+    docs, grams = docs_frame(spark, [(1, text, "x")]), np.unique(ngrams(pa.array([text]))[0])
+    whole, pruned = train_character_models(docs)["x"], train_character_models(docs, max_ngrams)["x"]
+    for expected, found in zip(whole.levels[:-1], pruned.levels[:-1]):
+        assert all(np.array_equal(one.values, other.values) for one, other in zip(expected, found))
+    kept = grams[pruned.levels[-1][0][grams] > 0]
+    assert 0.8 * max_ngrams <= len(kept) <= max_ngrams
+    assert np.array_equal(pruned.levels[-1][0][kept], whole.levels[-1][0][kept])
+    for context in np.concatenate([kept[::5], grams[::50]]) >> 16:
+        assert np.exp2(-pruned.bits(context << 16 | np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1)
+
+
 def test_known_languages_are_told_apart_and_others_rejected(spark, identifier):
     foreign = [(0, "we would much rather be writing in quite another language today", None), (1, "中文 文本 " * 9, None)]
     rows = identifier.predict(docs_frame(spark, labelled(range(1000, 1100)) + foreign), keep=["lang"]).collect()
