@@ -7,6 +7,7 @@ ASCII, with A to Z in lower case. Terms are compared as strings, so matches are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,13 +27,14 @@ from halfstar.sources.folders import Location
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import StoredTable
 
-# Test items are searched in blocks of this much text, or of one item if that is longer. A block is what is broadcast.
+# Test items are searched in blocks of about this much text: at most twice as much, or one item if that is longer.
 BLOCK_BYTES = 1 << 20
 ITEM_OVERHEAD_BYTES = 32
 MAX_CANDIDATES = 1 << 19
 
 # A row with a term holds its positions in the segment as 32-bit numbers. The one row without lists the documents.
 _INDEX = "segment long, term string, positions binary, doc_ids array<long>, n_words array<long>"
+_BLOCKS = "block long, terms array<string>, codes binary, bounds binary, starts binary, item_ids array<string>"
 _MATCHES = "doc_id long, item_id string, start long, end long, gaps long"
 
 
@@ -67,7 +69,9 @@ class PhraseIndex:
         """
         if window < 1 or slop < 0:
             raise ValueError("the window must be positive and the slop must not be negative")
-        found = [self._search_block(Phrases.of(block, window), slop) for block in _blocks(items, block_bytes)]
+        blocks = _blocks(items, window, block_bytes)
+        numbers = sorted(row.block for row in blocks.select("block").collect())
+        found = [self._search_block(blocks.where(F.col("block") == number), window, slop) for number in numbers]
         return reduce(DataFrame.unionByName, found) if found else local_table(self.spark, [], _MATCHES)
 
     def contamination(self, items: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
@@ -99,15 +103,20 @@ class PhraseIndex:
             F.sort_array(F.coalesce(F.array_except("all_items", "items"), none)).alias("near_items"),
         )
 
-    def _search_block(self, phrases: Phrases, slop: int) -> DataFrame:
-        terms_and_null = pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])
-        wanted = self.spark.createDataFrame(pa.table({"wanted": terms_and_null}))
-        postings = self.table.read().join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "semi")
-        shared = self.spark.sparkContext.broadcast(phrases)
-        found = map_groups(postings, ["segment"], lambda rows: Segment(rows).search(shared.value, slop), _MATCHES)
-        stored = materialize(found)
-        shared.unpersist()
-        return stored
+    def _search_block(self, block: DataFrame, window: int, slop: int) -> DataFrame:
+        """Each segment meets a copy of the stored block. Only the hashes of the block's terms are broadcast."""
+        index = self.table.read()
+        terms_and_null = block.select(F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term"))
+        wanted = terms_and_null.select(F.xxhash64("term").alias("wanted"))
+        postings = index.join(F.broadcast(wanted), F.xxhash64("term") == F.col("wanted"), "semi")
+        packed = block.drop("block").select(F.struct("*").alias("phrases")).hint("shuffle_replicate_nl")
+        copies = index.where(F.col("doc_ids").isNotNull()).select("segment").crossJoin(packed)
+
+        def search(rows: pa.RecordBatch) -> Columns:
+            return Segment(rows).search(Phrases.of(rows["phrases"].drop_null()[0], window), slop)
+
+        together = postings.unionByName(copies, allowMissingColumns=True)
+        return materialize(map_groups(together, ["segment"], search, _MATCHES))
 
 
 @dataclass(frozen=True)
@@ -119,17 +128,11 @@ class Phrases:
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: list[tuple[str | None, str]], window: int) -> Phrases:
-        item_ids, texts = (pa.array(column, pa.string()) for column in zip(*items))
-        words = Words.of(texts, ALPHANUMERIC, lower=True)
-        encoded = words.strings().dictionary_encode()
-        runs = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-        rows = owners(bounds_of(runs))
-        places = ranges(words.bounds[:-1], runs)[:, None] + np.arange(window)
-        places[places >= words.bounds[rows + 1, None]] = len(words)
-        terms = np.append(encoded.indices.to_numpy(), np.int32(-1))[places]
-        distinct = np.unique(np.column_stack([rows.astype(np.int32), terms]), axis=0)
-        return cls(encoded.dictionary, distinct[:, 1:], item_ids.take(distinct[:, 0]))
+    def of(cls, block: pa.StructScalar, window: int) -> Phrases:
+        """Spell out the runs of a stored block."""
+        codes, bounds, starts = (np.frombuffer(block[name].as_py(), "<i4") for name in ("codes", "bounds", "starts"))
+        rows, words = _runs(codes, bounds, starts, window)
+        return cls(block["terms"].values, words, block["item_ids"].values.take(rows))
 
 
 class Segment:
@@ -205,14 +208,34 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield np.full(len(terms), segment), terms, lists, nothing, nothing
 
 
-def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[str | None, str]]]:
+def _blocks(items: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Store the items' distinct runs, as found by Spark tasks, in one row per block.
+
+    ``codes`` numbers each word by its place in ``terms``, ``bounds`` divides the words among the ``item_ids``, and
+    ``starts`` holds the first word of each run.
+    """
     rows = items.select(F.col("item_id").cast("string"), text_column()).where(F.col("text").isNotNull())
-    block, size = [], 0
-    for item_id, text in rows.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text.encode()) + ITEM_OVERHEAD_BYTES
-        if size >= limit:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    n_bytes = rows.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
+    dealt = rows.repartition(math.ceil(n_bytes / block_bytes))
+    blocks = map_batches(dealt, lambda batches: _pack_blocks(batches, window), _BLOCKS, 2 * block_bytes)
+    return materialize(blocks, partition_by=["block"])
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+        words = Words.of(batch["text"], ALPHANUMERIC, lower=True)
+        encoded = words.strings().dictionary_encode()
+        n_runs = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
+        codes, starts = encoded.indices.to_numpy(), ranges(words.bounds[:-1], n_runs)
+        rows, runs = _runs(codes, words.bounds, starts, window)
+        _, distinct = np.unique(np.column_stack([rows.astype(np.int32), runs]), axis=0, return_index=True)
+        numbers = [[column.astype("<i4").tobytes()] for column in (codes, words.bounds, starts[distinct])]
+        yield [block], [encoded.dictionary.to_pylist()], *numbers, [batch["item_id"].to_pylist()]
+
+
+def _runs(codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The item in which each run starts, and the run's codes, with -1 beyond that item's end."""
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    places = starts[:, None] + np.arange(window)
+    places[places >= bounds[rows + 1, None]] = len(codes)
+    return rows, np.append(codes, np.int32(-1))[places]

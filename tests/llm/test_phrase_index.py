@@ -64,6 +64,22 @@ def test_matches_with_gaps_in_several_blocks_never_cross_documents(spark, tmp_pa
     assert rows_of(found) == sorted(expected) and max(gaps for *_, gaps in expected) == slop
 
 
+def test_items_are_read_and_split_only_in_tasks(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 40)) for n in range(12)]
+    items = [(n, prose(n, 25)) for n in range(0, 24, 3)]
+    index, frame = PhraseIndex(spark, tmp_path).build(docs_frame(spark, rows)), items_frame(spark, items)
+
+    def refuse(*_, **__):
+        raise AssertionError("the items must stay on the executors")
+
+    # Tasks run in processes of their own, which these replacements do not reach.
+    monkeypatch.setattr(type(frame), "toLocalIterator", refuse)
+    monkeypatch.setattr("halfstar.llm.words.Words.of", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    found = rows_of(index.contamination(frame).drop("near_items"))
+    assert found == list(brute_force(rows, items)) and sum(row[3] for row in found) == 4
+
+
 def test_an_interrupted_passage_is_near_but_not_contaminated(spark, tmp_path):
     index = PhraseIndex(spark, tmp_path).build(docs_frame(spark, [(1, "a b c d x e f")]))
     assert rows_of(index.contamination(items_frame(spark, [(7, "a b c d e f")]))) == [(1, 7, 0, False, [], ["7"])]
