@@ -10,7 +10,7 @@ from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COL
 from halfstar.models.fitting import BiasFit, count_column
 from halfstar.models.terms import FINAL, ITEM, PLAIN, TERMS, USER, USER_GENRE, Chain, Term
 from halfstar.operators.grouping import aggregate_by_each
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, sized
 from halfstar.operators.splits import label_splits
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_items
 
@@ -120,7 +120,7 @@ def term_coverage(
     rows = label_splits(**{name: table.select(*RATING_COLUMNS) for name, table in tables.items()})
     sizes = {name: F.count_if(F.col("split") == name) for name in tables}
 
-    items = rows.groupBy("item_id").agg(sizes["_train"].alias("n")).join(catalogue, "item_id", "left")
+    items = rows.groupBy("item_id").agg(sizes["_train"].alias("n")).join(sized(catalogue), "item_id", "left")
     keyed = lookup(rows, supported_items(items, min_genre_count), ["item_id"]).withColumn("year_rated", utc_year())
 
     counts = [size.alias(name) for name, size in sizes.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import utc_year
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import Shrinkage, bias_chain
-from halfstar.operators.lookup import lookup, measured
+from halfstar.operators.lookup import lookup, measured, sized
 from halfstar.operators.ranking import best_first, top_per_group
 from halfstar.operators.summaries import rating_stats
 
@@ -51,5 +51,5 @@ def genre_charts(fit: BiasFit, catalogue: DataFrame, k: int = 10, lam: float = 2
     score = (F.col("total") - F.col("n") * fit.mean) / (F.col("n") + lam) + fit.mean
     rated = fit.items.dropna(subset="n").withColumn("score", score)
     charts = top_per_group(rated, ["genres"], best_first("score", "item_id"), k)
-    titled = charts.join(catalogue.select("item_id", "title"), "item_id", "left")
+    titled = charts.join(sized(catalogue.select("item_id", "title")), "item_id", "left")
     return titled.select("genres", "rank", "item_id", "title", "n", "score")

@@ -11,7 +11,7 @@ from halfstar.errors import NotConvergedError
 from halfstar.functions.ratings import single_genres
 from halfstar.models.fitting import BiasFit, bias_sql
 from halfstar.models.terms import FINAL, Chain
-from halfstar.operators.lookup import HotKeys, lookup
+from halfstar.operators.lookup import HotKeys, lookup, sized
 from halfstar.sources.scratch import materialize
 
 # Directions with less than this part of the largest variance are rounding noise, and get no weight.
@@ -69,7 +69,7 @@ def fit_genre_effects(
     if not penalty > 0:
         raise ValueError("the penalty must be positive, or the regression has no unique solution")
     items = train.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    per_string = items.join(catalogue, "item_id", "left").groupBy("genres")
+    per_string = items.join(sized(catalogue.select("item_id", "genres")), "item_id", "left").groupBy("genres")
     lists = per_string.agg(single_genres().alias("names"), F.expr("sum(n) n"), F.expr("sum(total) total"))
     lists = materialize(lists.drop("genres").withColumn("list_id", F.monotonically_increasing_id()))
     entries = HotKeys(lists.select("list_id", F.explode("names").alias("genre"), "n", "total"))

@@ -72,6 +72,12 @@ def measured(table: DataFrame) -> DataFrame:
     return table if size_in_bytes(table) <= broadcast_limit(table.sparkSession) else materialize(table)
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """Mark one side of a join without hot keys: broadcast if its decoded size allows it, and merged otherwise."""
+    limit = broadcast_limit(table.sparkSession)
+    return table.hint("broadcast" if size_in_bytes(table) <= limit and decoded_bytes(table) <= limit else "merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 

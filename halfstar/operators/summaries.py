@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from halfstar.functions.aggregates import share
 from halfstar.functions.ratings import genre_key, single_genres, utc_date
 from halfstar.operators.cleaning import is_missing
-from halfstar.operators.lookup import keep_matches, lookup, measured
+from halfstar.operators.lookup import keep_matches, lookup, measured, sized
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def profile_with_catalogue(ratings: DataFrame, catalogue: DataFrame) -> DataFram
 
 def rated_items(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each rated item's number of ratings ``n``, with its catalogue columns, which are null if it is unlisted."""
-    return ratings.groupBy("item_id").agg(F.count("*").alias("n")).join(catalogue, "item_id", "left")
+    return ratings.groupBy("item_id").agg(F.count("*").alias("n")).join(sized(catalogue), "item_id", "left")
 
 
 def rating_stats(ratings: DataFrame, *keys: str) -> DataFrame:
@@ -79,7 +79,7 @@ def headline_numbers(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     per_item = ratings.groupBy("item_id").agg(
         F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    items = materialize(per_item.join(catalogue.select("item_id", "genres"), "item_id", "left"))
+    items = materialize(per_item.join(sized(catalogue.select("item_id", "genres")), "item_id", "left"))
     genre_strings = items.select("genres").dropna().distinct()
     genre_names = genre_strings.select(F.explode(single_genres())).distinct()
     users = ratings.select("user_id").distinct()
@@ -179,7 +179,7 @@ def single_genre_reach(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     genre = F.explode(single_genres()).alias("genre")
     items = ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     volume = (
-        items.join(genres, "item_id")
+        items.join(sized(genres), "item_id")
         .select(genre, "n", "total")
         .groupBy("genre")
         .agg(F.sum("n").alias("n_ratings"), F.count("*").alias("n_items"), F.expr("sum(total) / sum(n) AS mean_rating"))

@@ -2,9 +2,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.operators.summaries import histogram, rank_genres, rated_items, supported_genres
+from halfstar.operators.summaries import histogram, profile_with_catalogue, rank_genres, rated_items, supported_genres
 from halfstar.queries.exploration import share_user_mean
-from halfstar.session import local_table
+from halfstar.session import broadcast_limit, local_table, size_in_bytes
+from halfstar.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.samples import TINY_TRAIN, catalogue_frame, ratings_frame
 
@@ -59,3 +60,12 @@ def test_the_validity_filter_reaches_the_parquet_scan(spark, small_dir, capsys):
     share_user_mean(spark, small_dir).explain("formatted")
     (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert "GreaterThanOrEqual(rating,0.5)" in pushed and "LessThanOrEqual(ts,2147483647)" in pushed
+
+
+@pytest.mark.parametrize(("repeats", "broadcast"), [(1, True), (20_000, False)])
+def test_the_profile_broadcasts_a_catalogue_only_if_it_is_small_in_memory(spark, repeats, broadcast):
+    titles = spark.range(500).selectExpr("id AS item_id", f"repeat('again ', {repeats}) AS title", "'Drama' AS genres")
+    catalogue, ratings = materialize(titles), spark.range(10**10).selectExpr("id AS item_id")
+    plan = profile_with_catalogue(ratings, catalogue)._jdf.queryExecution().executedPlan().toString()
+    assert size_in_bytes(catalogue) < broadcast_limit(spark)
+    assert ("Broadcast" in plan, "SortMergeJoin" in plan) == (broadcast, not broadcast)
