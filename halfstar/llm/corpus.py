@@ -14,6 +14,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import halfstar
-from halfstar.llm.arrays import portions
+from halfstar.llm.arrays import portions, run_bounds
 from halfstar.sources.scratch import ScratchFolder, materialize
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -121,7 +123,12 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Recor
 
 
 def annotate(
-    docs: DataFrame, compute: Callable[..., Columns], schema: str, keep: Sequence[str], using: Sequence[str] = ()
+    docs: DataFrame,
+    compute: Callable[..., Columns],
+    schema: str,
+    keep: Sequence[str],
+    using: Sequence[str] = (),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """For every row, the columns ``keep`` and then those that ``compute`` derives from ``text`` and ``using``.
 
@@ -131,7 +138,11 @@ def annotate(
     kept = [name for name in keep if name.lower() not in derived.names]
     inputs = docs.select(text_column(), *[named(name).alias(f"_{index}") for index, name in enumerate([*using, *kept])])
     result = StructType([docs.schema[name] for name in kept] + derived.fields)
-    return map_each(inputs, lambda batch: [*batch.columns[n_inputs:], *compute(*batch.columns[:n_inputs])], result)
+
+    def extend(batch: pa.RecordBatch) -> Columns:
+        return *batch.columns[n_inputs:], *compute(*batch.columns[:n_inputs])
+
+    return map_each(inputs, extend, result, batch_bytes)
 
 
 def cut_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -144,6 +155,17 @@ def cut_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
         yield from (batch[part] for part in portions(sizes, limit))
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of equal values of an integer column. A run is streamed, so it may be of any size."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            yield from ((keys[start], batch[start:end]) for start, end in pairwise(run_bounds(keys)))
+
+    return (map(itemgetter(1), run) for _, run in groupby(slices(), itemgetter(0)))
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

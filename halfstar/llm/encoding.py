@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import bounds_of, factorize, portions, ranges
@@ -25,11 +27,19 @@ CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 23
 STEP_BYTES = 1 << 20
 PIECES_PER_CALL = 128
-MAX_RANKED_PIECE = 4096
 
 # The pattern by which GPT-2 splits a text before merging. Rank files do not carry one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space that are much longer than this overflow the stack of tiktoken's own matcher.
+_LONG_BLANK = 1000
+
+# Appended to a SentencePiece model, this sets normalizer_spec.add_dummy_prefix to false.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+
+# Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 _SPACE = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[\x21-\x7E\x80-\xFF]")
 _PUNCTUATION = byte_class(rb'[.,;:!?")*#$%&]')
@@ -45,12 +55,13 @@ def vocabulary_file(name: str) -> Path:
 
 
 class JsonVocabulary:
-    """A file of the ``tokenizers`` library. The strings of its special tokens become their ids, as is its default."""
+    """A file of the ``tokenizers`` library. The strings of special tokens become their ids unless ``plain``."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes, plain: bool = False):
+        self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
         self.size = max(self.tokenizer.get_vocab().values()) + 1
 
     def encode(self, text: str) -> list[int]:
@@ -61,58 +72,101 @@ class JsonVocabulary:
         encoded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """Each entry, decoded as a byte-level one. An entry in another alphabet stands for its own UTF-8."""
+        shifted = enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), 0x100)
+        alphabet = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in shifted}
+        entries = (self.tokenizer.id_to_token(number) or "" for number in range(self.size))
+        return pa.array([bytes(map(alphabet.get, e)) if set(e) <= alphabet.keys() else e.encode() for e in entries])
 
-class RankVocabulary:
-    """A ``tiktoken`` file, with a token in Base64 and its rank on each line.
 
-    That library overflows its stack on very long words, so a piece is encoded in parts of ``MAX_RANKED_PIECE``
-    characters.
-    """
+class RankVocabulary:
+    """A ``tiktoken`` file, with a token in Base64 and its rank on each line."""
 
-    def __init__(self, definition: str):
-        lines = (line.split(" ") for line in definition.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, definition: bytes):
+        lines = (line.split(b" ") for line in definition.splitlines() if line)
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.encoding = self._encoding(SPLIT_PATTERN)
         self.size = self.encoding.n_vocab
 
     def encode(self, text: str) -> list[int]:
-        if len(text) <= MAX_RANKED_PIECE:
+        """A text that the library could not split is split here by the same pattern, and merged word by word."""
+        if len(text) < _LONG_BLANK or not regex.search(rf"\s{{{_LONG_BLANK}}}", text):
             return self.encoding.encode_ordinary(text)
-        parts = (text[start : start + MAX_RANKED_PIECE] for start in range(0, len(text), MAX_RANKED_PIECE))
-        return list(chain.from_iterable(map(self.encode, parts)))
+        return list(chain.from_iterable(map(self._unsplit.encode_ordinary, regex.findall(SPLIT_PATTERN, text))))
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        return _flattened(list(map(self.encode, pieces)))
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank, b"") for rank in range(self.size)])
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding(r"[\s\S]+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+
+class PieceVocabulary:
+    """A SentencePiece model. Like the others it adds nothing to a text, so the usual leading space is the caller's."""
+
+    def __init__(self, definition: bytes):
+        self.processor = SentencePieceProcessor(model_proto=definition + _NO_DUMMY_PREFIX)
+        self.size = self.processor.get_piece_size()
+
+    def encode(self, text: str) -> list[int]:
+        return self.processor.encode(text)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
-        lists = list(map(self.encode, pieces))
-        return list(chain.from_iterable(lists)), np.fromiter(map(len, lists), np.int64)
+        return _flattened(self.processor.encode(pieces, num_threads=1))
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        def spelled(number: int) -> bytes:
+            piece = self.processor.id_to_piece(number)
+            return bytes.fromhex(piece[3:5]) if self.processor.is_byte(number) else piece.replace("▁", " ").encode()
 
+        return pa.array(map(spelled, range(self.size)), pa.binary())
 
-Vocabulary = JsonVocabulary | RankVocabulary
 
+Vocabulary = JsonVocabulary | RankVocabulary | PieceVocabulary
 
-def parse_vocabulary(definition: str) -> Vocabulary:
-    return JsonVocabulary(definition) if definition.lstrip().startswith("{") else RankVocabulary(definition)
+
+def parse_vocabulary(definition: bytes, plain: bool = False) -> Vocabulary:
+    """Of the three formats, only a SentencePiece model is binary."""
+    if b"\0" in definition:
+        return PieceVocabulary(definition)
+    return JsonVocabulary(definition, plain) if definition.lstrip().startswith(b"{") else RankVocabulary(definition)
 
 
 class Encoder:
-    """A tokenizer that tasks can use. Only the submitting process needs to see its file."""
+    """A tokenizer that tasks can use. Only the submitting process needs to see its file.
+
+    With ``plain``, the strings of special tokens in a text are ordinary text.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        self.name = Path(path).name
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, plain: bool = False):
+        self.name, self.plain = Path(path).name, plain
+        self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
 
     def vocabulary(self) -> Vocabulary:
-        return parse_vocabulary(self._definition.value)
+        return _piece_cache(self._definition.value, self.plain).vocabulary
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The 32-bit ids of all texts, each followed by ``end_id``, and their bounds. A null text is empty."""
-        cache = _piece_cache(self._definition.value)
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The 32-bit ids of all texts, each followed by any ``end_id``, and their bounds. A null text is empty."""
+        cache = _piece_cache(self._definition.value, self.plain)
         data, text_bounds = utf8(texts)
         ids, sizes = [np.empty(0, "<u4")], np.empty(len(texts), np.int64)
         for part in portions(np.diff(text_bounds), STEP_BYTES):
             edges = text_bounds[part.start : part.stop + 1]
             found, bounds = cache.encode(data[edges[0] : edges[-1]], edges - edges[0])
-            ids.append(np.insert(found.astype("<u4"), bounds[1:], end_id))
-            sizes[part] = np.diff(bounds) + 1
+            ids.append(found if end_id is None else np.insert(found.astype("<u4"), bounds[1:], end_id))
+            sizes[part] = np.diff(bounds) + (end_id is not None)
         return np.concatenate(ids), bounds_of(sizes)
 
 
@@ -187,6 +241,10 @@ class PieceCache:
         return np.column_stack([first + bounds_of(sizes)[:-1], sizes])
 
 
-@lru_cache(maxsize=1)
-def _piece_cache(definition: str) -> PieceCache:
-    return PieceCache(parse_vocabulary(definition))
+def _flattened(lists: list[list[int]]) -> tuple[list[int], np.ndarray]:
+    return list(chain.from_iterable(lists)), np.fromiter(map(len, lists), np.int64)
+
+
+@lru_cache(maxsize=2)
+def _piece_cache(definition: bytes, plain: bool) -> PieceCache:
+    return PieceCache(parse_vocabulary(definition, plain))

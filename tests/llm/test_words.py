@@ -30,7 +30,7 @@ def test_words_and_windows_have_equal_hashes_exactly_if_they_are_equal(texts):
 def tiny_cache(request):
     """So small that pieces collide and it starts afresh all the time. The last tokenizer must not be cut."""
     known = request.param is not None
-    vocabulary = parse_vocabulary(vocabulary_file(request.param or BYTE_VOCABULARY).read_text())
+    vocabulary = parse_vocabulary(vocabulary_file(request.param or BYTE_VOCABULARY).read_bytes())
     if not known:
         vocabulary.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     cache = PieceCache(vocabulary, slots=8, capacity=200)
@@ -47,6 +47,6 @@ def test_cached_pieces_give_the_ids_of_whole_texts(tiny_cache, texts):
 
 
 def test_a_run_of_a_million_spaces_survives_a_rank_vocabulary():
-    vocabulary, text = parse_vocabulary(vocabulary_file(MULTILINGUAL_VOCABULARY).read_text()), f"a{' ' * 1_200_000}b"
+    vocabulary, text = parse_vocabulary(vocabulary_file(MULTILINGUAL_VOCABULARY).read_bytes()), f"a{' ' * 1_200_000}b"
     ids, _ = PieceCache(vocabulary, slots=8).encode(*utf8(pa.array([text])))
     assert vocabulary.encoding.decode(ids.tolist()) == text
