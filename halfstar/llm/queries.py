@@ -1,12 +1,17 @@
 """Each operator applied to a whole data folder with its production settings, as a table that is easy to audit."""
 
+import hashlib
 import zlib
+from functools import cache, partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import from_lists
+from halfstar.llm.alignment import LinkStatistics, TokenAligner
+from halfstar.llm.arrays import bounds_of, from_binary, from_lists
 from halfstar.llm.corpus import Columns, Corpus, in_fold, map_each
 from halfstar.llm.encoding import Encoder, vocabulary_file
 from halfstar.llm.language_id import LanguageIdentifier
@@ -16,6 +21,7 @@ from halfstar.llm.packing import pack_documents, piece_digests
 from halfstar.llm.phrase_index import PhraseIndex
 from halfstar.llm.quality import judge_quality, learn_references
 from halfstar.llm.substrings import remove_repeated_passages
+from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.llm.surrogates import Pseudonymizer, session_key
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.toxicity import ToxicityModel
@@ -25,6 +31,7 @@ from halfstar.sources.scratch import ScratchFolder
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -105,6 +112,42 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(pack_documents(read_table(spark, data_dir), encoder, end_id=0, capacity=1024))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    encoders = [Encoder(spark, vocabulary_file(name), plain=True) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
+    aligner, counts = TokenAligner(*encoders), ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    aligned = aligner.align(read_table(spark, data_dir))
+    schema = aligned.select(*counts, "pairs", "pair_links").schema.add("groups_sha256", "string")
+    digested = map_each(aligned, partial(_with_group_digests, max(aligner.size_a, aligner.size_b)), schema)
+    return LinkStatistics(aligner, digested).scores().select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes that each document loses to 400-byte strings that occur twice, and give a digest of the rest."""
+    kept = remove_repeated_bytes(read_table(spark, data_dir), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _with_group_digests(n_ids: int, batch: pa.RecordBatch) -> Columns:
+    """Replace the ids and groups by the SHA-256 of their notation, such as ``1,2|7;3|8,9``. No tokens, no digest."""
+    lists = ["ids_a", "ids_b", "group_sizes_a", "group_sizes_b"]
+    (a, bounds_a), (b, bounds_b), *group_sizes = (from_binary(batch[name], "<i4") for name in lists)
+    halves = np.column_stack([sizes for sizes, _ in group_sizes]).ravel()
+    is_second_half = np.arange(len(halves)) % 2 == 1
+    from_b, words = np.repeat(is_second_half, halves), np.empty(len(a) + len(b), np.int32)
+    words[np.flatnonzero(~from_b)], words[np.flatnonzero(from_b)] = a, b
+    words[bounds_of(halves)[1:] - 1] += n_ids * (1 + is_second_half)
+    notation, offsets = from_binary(_numerals(n_ids).take(words), np.uint8)
+    spans = pairwise(offsets[bounds_a + bounds_b])
+    digests = [hashlib.sha256(notation[start : end - 1]).hexdigest() if end > start else "" for start, end in spans]
+    return *batch.drop_columns(lists).columns, digests
+
+
+@cache
+def _numerals(n_ids: int) -> pa.Array:
+    return pa.array([f"{number}{mark}" for mark in ",|;" for number in range(n_ids)])
+
+
 def _with_checksums(batch: pa.RecordBatch) -> Columns:
     ids, bounds = from_lists(batch["ids"])
     checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(bounds, bounds[1:])]
