@@ -2,34 +2,64 @@
 
 A model knows letters, in lower case, and the boundary between words, which stands for everything else. An n-gram of
 four 16-bit symbols is packed into one 64-bit number, newest symbol lowest. It never reaches back beyond its word.
+
+The interpolation is stored in additive form. A symbol costs 16 bits to begin with. At each order, a known context adds
+the bits of the weight that it leaves to the order below, and a known n-gram takes off what its own count gains over
+that. So every *entry* stands alone, and the arrays can be cut into *shards* by ranges of hashes. Spark estimates all
+entries, and only a caller who has checked the size ever brings the shards together.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
-from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
-from halfstar.llm.arrays import bounds_of, combine, factorize, find_sorted, mix, owners, to_binary
-from halfstar.llm.corpus import Columns, map_each, text_column
+from halfstar.llm.arrays import (
+    bounds_of,
+    combine,
+    factorize,
+    find_sorted,
+    from_binary,
+    mix,
+    owners,
+    row_sums,
+    run_bounds,
+    to_binary,
+)
+from halfstar.llm.blocks import TextBlocks
+from halfstar.llm.corpus import Columns, map_batches, map_each, map_groups, sorted_groups, text_column
 from halfstar.llm.words import Words, utf8
-from halfstar.session import local_table
+from halfstar.operators.lookup import lookup
 from halfstar.sources.scratch import materialize
 
 ORDER = 4
 SYMBOL_BITS = 16
 BOUNDARY = 0
 
-MAX_LANGUAGES = 1000
+# Costs are whole numbers, this many to the bit, so their sums are exact in any order.
+BIT = 1 << 20
+
+SHARD_BYTES = 16 << 20
+ENTRY_BYTES = 12
+MODEL_OVERHEAD_BYTES = 1024
+
+Alphabet = Callable[[], np.ndarray]
+
+# An entry's slot is its order for an n-gram, and ORDER more for a context.
+_SLOTS = np.arange(1, 2 * ORDER + 1)[:, None]
+_MASKS = np.array([(1 << SYMBOL_BITS * order) - 1 for order in range(1, ORDER + 1)], np.uint64)[:, None]
+_ARRAYS = "shard long, lang string, hashes binary, costs binary"
 
 
 @cache
@@ -54,6 +84,13 @@ def symbol_table() -> np.ndarray:
     return np.where(in_categories(b"LM"), folded, BOUNDARY).astype(np.uint16)
 
 
+@cache
+def compact_symbol_table() -> np.ndarray:
+    """Only 59 symbols, which bound a model's size: the boundary, a to z, and 32 that all other letters share."""
+    symbols = symbol_table()
+    return np.where(symbols > 0x7F, 0x80 + symbols % 32, symbols).astype(np.uint16)
+
+
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all strings and their bounds. A null string is empty."""
     codes = np.frombuffer(utf8(strings)[0].decode().encode("utf-32-le"), "<u4")
@@ -66,10 +103,10 @@ def from_code_points(codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return to_binary(data, bounds_of(widths)[bounds]).view(pa.string())
 
 
-def ngrams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(strings: pa.Array, alphabet: Alphabet = symbol_table) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each letter and at the end of each word, and the bounds of each string's n-grams."""
     codes, bounds = code_points(pc.binary_join_element_wise(pc.utf8_lower(strings), "", " "))
-    grams = symbols = symbol_table()[codes].astype(np.uint64)
+    grams = symbols = alphabet()[codes].astype(np.uint64)
     continues = symbols[:-1] != BOUNDARY
     for _ in range(ORDER - 1):
         history, grams = (grams[:-1] << SYMBOL_BITS) * continues, symbols.copy()
@@ -79,140 +116,170 @@ def ngrams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class HashArray:
-    """A map from 64-bit keys to numbers: ascending hashes, and their values followed by a default."""
+class CharacterModel:
+    """One language's entries, or some of them: ascending hashes, and their costs followed by a 0 for all others."""
 
     hashes: np.ndarray
-    values: np.ndarray
+    entry_costs: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> HashArray:
-        order = np.argsort(hashes := mix(keys))
-        return cls(hashes[order], np.append(values[order], default).astype(np.float32))
+    def untrained(cls) -> CharacterModel:
+        return cls(np.empty(0, np.uint64), np.zeros(1, np.int32))
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[find_sorted(self.hashes, mix(keys))]
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        return self.entry_costs[find_sorted(self.hashes, hashes.ravel())].reshape(hashes.shape)
 
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The negative base-2 logarithm of the chance of each n-gram's last symbol after the others, times ``BIT``."""
+        return _gram_costs(self[_entry_hashes(grams)])
 
-@dataclass(frozen=True)
-class FullCounts:
-    """What a pruned model takes from all n-grams: each kept one's context total, the discount, and the order below."""
 
-    context_totals: np.ndarray
-    discount: float
-    lower_grams: np.ndarray
-    lower_counts: np.ndarray
+class Spelling:
+    """The n-grams of a batch of texts, with each distinct word, n-gram and entry worked on once.
 
-
-class CharacterModel:
-    """Per order, each n-gram's discounted probability and the weight that its context gives the order below."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, full: FullCounts | None = None):
-        """``full`` is needed only if some n-grams were left out. Their probability then goes to the order below."""
-        self.levels: list[tuple[HashArray, HashArray]] = []
-        for order in range(ORDER, 0, -1):
-            contexts, of_gram, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
-            totals = kept = np.bincount(of_gram, counts)
-            if full and order == ORDER:
-                totals = np.zeros(len(contexts))
-                totals[of_gram] = full.context_totals
-                discount, lower = full.discount, (full.lower_grams, full.lower_counts)
-            else:
-                discount = _discount(np.sum(counts == 1), np.sum(counts == 2))
-                # A lower order counts how many different symbols precede an n-gram, not how often it occurs.
-                lower = np.unique(_last(grams, order - 1), return_counts=True)
-            own = HashArray.of(grams, (counts - discount) / totals[of_gram], default=0)
-            lower_weight = HashArray.of(contexts, (totals - kept + discount * followers) / totals, default=1)
-            self.levels.insert(0, (own, lower_weight))
-            grams, counts = lower
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The negative base-2 logarithm of the probability of each n-gram's last symbol, given the others."""
-        probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
-        for order, (own, lower_weight) in enumerate(self.levels, 1):
-            keys = _last(grams, order)
-            probability = own[keys] + lower_weight[keys >> SYMBOL_BITS] * probability
-        return -np.log2(probability)
-
-
-def languages_of(rows: DataFrame) -> list[str]:
-    """The sorted values of ``lang`` other than null. More than ``MAX_LANGUAGES`` means that it holds something else."""
-    found = rows.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise DataCheckError(f"the column lang has over {MAX_LANGUAGES} different values")
-    return sorted(row.lang for row in found)
-
-
-def train_character_models(docs: DataFrame, max_ngrams: int | None = None) -> dict[str, CharacterModel]:
-    """A model for each value of ``lang`` whose texts have letters, with every n-gram of every row.
-
-    A caller who wants smaller models can set ``max_ngrams``, the number of n-grams of the highest order that all
-    languages share. One that outgrows its share loses its rarest, for which its lower orders stand in. These are never
-    pruned, and like the context totals and discounts they are counted from all n-grams.
+    ``entries`` are the ascending hashes of all entries that can bear on the texts, and ``lengths`` is each text's
+    number of symbols, or 0 if it has no letter.
     """
-    rows = docs.select(text_column(), F.col("lang").cast("string")).dropna()
-    counted = map_each(rows, _count_ngrams, "lang string, gram long, n long")
-    totals = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    languages = languages_of(totals)
-    if max_ngrams is not None:
-        return _pruned_models(totals, languages, max_ngrams)
-    table = totals.toArrow()
-    return {lang: CharacterModel(*_columns_of(table, lang, "n")) for lang in languages}
-
-
-def _pruned_models(totals: DataFrame, languages: list[str], max_ngrams: int) -> dict[str, CharacterModel]:
-    # Grades follow the logarithm of the count, with ties spread by hash, so a small histogram finds each cut-off.
-    graded = totals.withColumn("grade", F.floor(4 * F.log2("n")) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8)))
-    rare = [F.count_if(F.col("n") == n) for n in (1, 2)]
-    summary = totals.groupBy("lang").agg(F.count("*"), *rare).collect()
-    discounts = {lang: _discount(once, twice) for lang, _, once, twice in summary}
-    shares = _shares({lang: size for lang, size, *_ in summary}, max_ngrams)
-    lowest, seen = {}, Counter()
-    for lang, grade, size in sorted(graded.groupBy("lang", "grade").count().collect(), reverse=True):
-        seen[lang] += size
-        if seen[lang] <= shares[lang]:
-            lowest[lang] = grade
-    cutoffs = F.broadcast(local_table(totals.sparkSession, lowest.items(), "lang string, lowest long"))
-
-    context = F.shiftrightunsigned("gram", SYMBOL_BITS).alias("context")
-    contexts = totals.groupBy("lang", context).agg(F.sum("n").alias("total"))
-    common = graded.join(cutoffs, "lang").where("grade >= lowest").select("lang", "gram", "n", context)
-    kept = common.join(contexts, ["lang", "context"]).drop("context").toArrow()
-    ending = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (ORDER - 1)) - 1).alias("gram")
-    lower = totals.groupBy("lang", ending).count().toArrow()
-
-    models = {}
-    for lang in languages:
-        grams, counts, context_totals = _columns_of(kept, lang, "n", "total")
-        full = FullCounts(context_totals, discounts[lang], *_columns_of(lower, lang, "count"))
-        models[lang] = CharacterModel(grams, counts, full)
-    return models
-
-
-def _shares(sizes: dict[str, int], room: int) -> dict[str, int]:
-    """Even shares of the room, with what the smaller languages leave unused going to the larger."""
-    shares = {}
-    for lang in sorted(sizes, key=lambda lang: (sizes[lang], lang)):
-        shares[lang] = min(sizes[lang], room // (len(sizes) - len(shares)))
-        room -= shares[lang]
-    return shares
-
-
-def _columns_of(table: pa.Table, lang: str, *names: str) -> tuple[np.ndarray, ...]:
-    """One language's n-grams, and the named columns beside them."""
-    part = table.filter(pc.equal(table["lang"], lang))
-    return part["gram"].to_numpy().view(np.uint64), *(part[name].to_numpy() for name in names)
-
-
-def _discount(once: int, twice: int) -> float:
-    return np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
-
-
-def _count_ngrams(batch: pa.RecordBatch) -> Columns:
+
+    def __init__(self, texts: pa.Array):
+        words = Words.of(texts)
+        self._word_codes, firsts = factorize(words.hashes)
+        self._word_bounds, distinct = words.bounds, words.strings(firsts)
+        grams, self._gram_bounds = ngrams(distinct)
+        self._gram_codes, firsts = factorize(grams)
+        self.entries, self._entry_codes = np.unique(_entry_hashes(grams[firsts]), return_inverse=True)
+
+        codes, code_bounds = code_points(distinct)
+        has_letter = self._per_text(in_categories(b"L")[codes], code_bounds) > 0
+        self.lengths = self._per_text(grams > 0, self._gram_bounds) * has_letter
+
+    def bits(self, model: CharacterModel) -> np.ndarray:
+        """The bits that each whole text takes under a model."""
+        costs = _gram_costs(model[self.entries][self._entry_codes])
+        return self._per_text(costs[self._gram_codes], self._gram_bounds) / BIT
+
+    def _per_text(self, values: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        return row_sums(row_sums(values, word_bounds)[self._word_codes], self._word_bounds)
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of any number of languages as a stored table, with one row of arrays per shard and language."""
+
+    arrays: DataFrame
+    n_languages: int
+    n_shards: int
+    n_bytes: int
+
+    @classmethod
+    def train(
+        cls, docs: DataFrame, alphabet: Alphabet = symbol_table, shard_bytes: int = SHARD_BYTES
+    ) -> CharacterModels:
+        """A model for each value of ``lang`` whose texts have letters, with every n-gram of every row."""
+        rows = docs.select(text_column(), F.col("lang").cast("string")).dropna()
+        counted = map_each(rows, partial(_count_ngrams, alphabet), "lang string, gram long, n long")
+        entries = materialize(_entries(materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))))
+        n_entries, n_languages = entries.agg(F.count("*"), F.count_distinct("lang")).first()
+        n_bytes = ENTRY_BYTES * n_entries + MODEL_OVERHEAD_BYTES * n_languages
+        n_shards = max(1, math.ceil(n_bytes / shard_bytes))
+        hashed = map_each(entries, partial(_hash_entries, n_shards), "shard long, lang string, hash long, cost int")
+        return cls(materialize(map_groups(hashed, ["shard"], _pack_shard, _ARRAYS)), n_languages, n_shards, n_bytes)
+
+    def collect(self) -> dict[str, CharacterModel]:
+        """All models in one process, where they take ``n_bytes``."""
+        return assemble(self.arrays.toArrow())
+
+    def excerpts(self, blocks: TextBlocks) -> DataFrame:
+        """For each ``block``, the entries that bear on its texts, in rows like those of ``arrays``.
+
+        A block sends each shard the hashes that fall into its range. Shards are copied until the copies are as large
+        as the texts, and each copy answers its share of the blocks one by one, so a common n-gram is no hot key.
+        """
+        n_copies = max(1, min(blocks.n_blocks, blocks.n_bytes // max(self.n_bytes, 1)))
+        asked = map_groups(blocks.rows, ["block"], partial(_ask, self.n_shards), "block long, shard long, hashes binary")
+        requests = asked.withColumn("copy", F.col("block") % n_copies)
+        copies = self.arrays.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+        together = copies.unionByName(requests, allowMissingColumns=True)
+        numbered = together.withColumn("copy", F.col("shard") * n_copies + F.col("copy"))
+        in_order = numbered.repartition("copy").sortWithinPartitions("copy", F.asc_nulls_first("block"))
+        return map_batches(in_order, _answer, f"block long, {_ARRAYS}")
+
+
+def assemble(arrays: pa.Table) -> dict[str, CharacterModel]:
+    """Join each language's rows of arrays into a model. The languages come in order of their names."""
+    arrays = arrays.sort_by([("lang", "ascending"), ("shard", "ascending")])
+    hashes, bounds = from_binary(arrays["hashes"].combine_chunks(), np.uint64)
+    costs, _ = from_binary(arrays["costs"].combine_chunks(), np.int32)
+    languages = arrays["lang"].combine_chunks().dictionary_encode()
+    spans = pairwise(bounds[run_bounds(languages.indices.to_numpy())])
+    return {
+        lang: CharacterModel(hashes[start:end].copy(), np.append(costs[start:end], np.int32(0)))
+        for lang, (start, end) in zip(languages.dictionary.to_pylist(), spans)
+    }
+
+
+def _entries(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney smoothing as rows of ``lang, slot, key, cost``. No context or ending has over 65,536 n-grams."""
+    levels = [counts.withColumn("slot", F.lit(ORDER))]
+    for order in range(ORDER - 1, 0, -1):
+        # A lower order counts how many different symbols precede an n-gram, not how often it occurs.
+        shorter = levels[-1].groupBy("lang", _ending(order).alias("gram")).agg(F.count("*").alias("n"))
+        levels.append(shorter.withColumn("slot", F.lit(order)))
+    grams = materialize(reduce(DataFrame.union, levels))
+
+    n, discount, weight = F.col("n"), F.col("discount"), F.col("weight")
+    estimate = (F.count_if(n == 1) + 1) / (F.count_if(n == 1) + 2 * F.count_if(n == 2) + 2)
+    clipped = F.least(F.greatest(estimate, F.lit(0.1)), F.lit(0.9))
+    discounts = materialize(grams.groupBy("lang", "slot").agg(clipped.alias("discount")))
+    context = F.shiftrightunsigned("gram", SYMBOL_BITS)
+    rivals = Window.partitionBy("lang", "slot", context)
+    shares = {
+        "own": (n - discount) / F.sum(n).over(rivals),
+        "weight": discount * F.count("*").over(rivals) / F.sum(n).over(rivals),
+        "leads": F.col("gram") == F.min("gram").over(rivals),
+    }
+    grams = materialize(lookup(grams, discounts, ["lang", "slot"]).withColumns(shares))
+
+    entries, below = [grams.where("leads").select("lang", F.col("slot") + ORDER, context, _cost(weight))], None
+    for order in range(1, ORDER + 1):
+        level = grams.where(F.col("slot") == order).withColumn("ending", _ending(order - 1))
+        if below is None:
+            level = level.withColumn("lower", F.lit(2.0**-SYMBOL_BITS))
+        else:
+            level = level.join(below.hint("merge"), ["lang", "ending"])
+        inherited = weight * F.col("lower")
+        entries.append(level.select("lang", "slot", "gram", _cost(1 + F.col("own") / inherited)))
+        below = level.select("lang", F.col("gram").alias("ending"), (F.col("own") + inherited).alias("lower"))
+    return reduce(DataFrame.union, entries).toDF("lang", "slot", "key", "cost")
+
+
+def _ending(symbols: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << SYMBOL_BITS * symbols) - 1)
+
+
+def _cost(factor: Column) -> Column:
+    return F.rint(-F.log2(factor) * BIT).cast("int")
+
+
+def _entry_hashes(grams: np.ndarray) -> np.ndarray:
+    """A row for each slot: the hashes of the n-grams' endings, and then those of the endings' contexts."""
+    endings = grams & _MASKS
+    return combine(mix(np.concatenate([endings, endings >> SYMBOL_BITS])), _SLOTS)
+
+
+def _gram_costs(entry_costs: np.ndarray) -> np.ndarray:
+    return entry_costs.sum(axis=0, dtype=np.int64) + SYMBOL_BITS * BIT
+
+
+def _shards(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    return (hashes >> 33).astype(np.int64) * n_shards >> 31
+
+
+def _count_ngrams(alphabet: Alphabet, batch: pa.RecordBatch) -> Columns:
     words, labels = Words.of(batch["text"]), batch["lang"].dictionary_encode()
     languages = labels.indices.to_numpy()[words.rows]
     word_codes, firsts = factorize(combine(words.hashes, languages))
-    grams, bounds = ngrams(words.strings(firsts))
+    grams, bounds = ngrams(words.strings(firsts), alphabet)
     of_gram = owners(bounds)
     languages = languages[firsts][of_gram]
     codes, firsts = factorize(combine(mix(grams), languages))
@@ -220,5 +287,39 @@ def _count_ngrams(batch: pa.RecordBatch) -> Columns:
     return labels.dictionary.take(languages[firsts]), grams[firsts].view(np.int64), counts
 
 
-def _last(grams: np.ndarray, symbols: int) -> np.ndarray:
-    return grams & np.uint64((1 << SYMBOL_BITS * symbols) - 1)
+def _hash_entries(n_shards: int, batch: pa.RecordBatch) -> Columns:
+    hashes = combine(mix(batch["key"].to_numpy().view(np.uint64)), batch["slot"].to_numpy())
+    return _shards(hashes, n_shards), batch["lang"], hashes.view(np.int64), batch["cost"]
+
+
+def _pack_shard(shard: pa.RecordBatch) -> Columns:
+    hashes, languages = shard["hash"].to_numpy().view(np.uint64), shard["lang"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((hashes, languages))
+    bounds = run_bounds(languages[order])
+    firsts = shard.take(order[bounds[:-1]])
+    packed = to_binary(hashes[order], bounds), to_binary(shard["cost"].to_numpy()[order], bounds)
+    return firsts["shard"], firsts["lang"], *packed
+
+
+def _ask(n_shards: int, block: pa.RecordBatch) -> Columns:
+    wanted = Spelling(block["text"]).entries
+    shards = _shards(wanted, n_shards)
+    bounds = run_bounds(shards)
+    return np.full(len(bounds) - 1, block["block"][0].as_py()), shards[bounds[:-1]], to_binary(wanted, bounds)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for copy in sorted_groups(batches, "copy"):
+        held = {}
+        for row in (row for batch in copy for row in batch.to_pylist()):
+            hashes = np.frombuffer(row["hashes"], np.uint64)
+            if row["block"] is None:
+                held[row["lang"]] = hashes, np.frombuffer(row["costs"], np.int32)
+                continue
+            answers = []
+            for lang, (known, costs) in held.items():
+                places = find_sorted(known, hashes)
+                if len(found := places[places >= 0]):
+                    answers.append((row["block"], row["shard"], lang, known[found].tobytes(), costs[found].tobytes()))
+            if answers:
+                yield [list(column) for column in zip(*answers)]

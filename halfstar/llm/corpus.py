@@ -55,6 +55,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
 
 
+def digest_of(*columns: Column | str) -> Column:
+    """The SHA-256 of some string columns, by which results are joined back to texts. Null counts as empty."""
+    parts = [F.sha2(F.coalesce(column, F.lit("")), 256) for column in columns]
+    return F.unhex(parts[0] if len(parts) == 1 else F.sha2(F.concat(*parts), 256)).alias("digest")
+
+
+class Kept:
+    """Columns that pass through an operator under neutral ``aliases``. A result replaces a column of its name."""
+
+    def __init__(self, names: Sequence[str], results: Sequence[str]):
+        names = [name for name in names if name.lower() not in results]
+        self.aliases = [f"kept_{index}" for index in range(len(names))]
+        self.hidden = [named(name).alias(alias) for name, alias in zip(names, self.aliases)]
+        self.restored = [F.col(alias).alias(name) for name, alias in zip(names, self.aliases)]
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves that remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 
 from halfstar.llm.arrays import bounds_of, combine, factorize, mix, portions, ranges, row_sums, run_bounds, to_lists
 from halfstar.llm.characters import (
+    BIT,
     BOUNDARY,
     ORDER,
     SYMBOL_BITS,
@@ -174,7 +175,7 @@ def _spell(model: CharacterModel, histories: np.ndarray, costs: np.ndarray, path
     """Extend some paths by a symbol each. A boundary clears the history, and costs nothing after another boundary."""
     grams = histories[paths] << SYMBOL_BITS | symbols
     codes, firsts = factorize(grams)
-    costs[paths] += (model.bits(grams[firsts]) * (grams[firsts] != 0))[codes]
+    costs[paths] += (model.costs(grams[firsts]) / BIT * (grams[firsts] != 0))[codes]
     histories[paths] = (grams & _HISTORY) * (symbols != BOUNDARY)
 
 

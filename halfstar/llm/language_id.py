@@ -6,23 +6,28 @@ An eighth of the labelled texts is kept out of the models, to calibrate two thin
   one. Cantelli's inequality gives the number that keeps false rejections under a chosen rate, whatever the
   distribution.
 - *The score*, a softmax over the languages whose temperature minimises the log loss.
+
+Small models are broadcast. Larger ones stay in their shards, and each block of texts fetches the entries that it
+needs. Both ways give the same results, so neither the number of languages nor that of n-grams has a limit.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import factorize, row_sums
-from halfstar.llm.characters import CharacterModel, code_points, in_categories, ngrams, train_character_models
-from halfstar.llm.corpus import Columns, annotate, map_each, text_column
-from halfstar.llm.words import Words
+from halfstar.llm.blocks import BLOCK_BYTES, MAX_BROADCAST_BYTES, TextBlocks
+from halfstar.llm.characters import SHARD_BYTES, CharacterModel, CharacterModels, Spelling, assemble
+from halfstar.llm.corpus import Columns, Kept, annotate, text_column
+from halfstar.operators.lookup import HotKeys, flag_matches, lookup
+from halfstar.sources.scratch import materialize
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 8
@@ -35,105 +40,138 @@ NOISY_LENGTH = 500
 PRIOR_SPREAD = 0.25
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """How much one process holds at a time. None of these changes a result."""
+
+    broadcast_bytes: int = MAX_BROADCAST_BYTES
+    shard_bytes: int = SHARD_BYTES
+    block_bytes: int = BLOCK_BYTES
+    panel_languages: int = 8
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language: its model, its usual cross-entropy, and the excess over that at which a long text is rejected."""
+    """``limits`` has each language's ``usual`` cross-entropy, and the ``allowance`` over it for a very long text."""
 
-    models: dict[str, CharacterModel]
-    usual: np.ndarray
-    allowance: np.ndarray
-    temperature: float = 1.0
+    models: CharacterModels
+    limits: DataFrame
+    temperature: int
+    sizes: Sizes
 
     @classmethod
-    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int | None = None) -> LanguageIdentifier:
-        """Learn from all rows that have a ``text`` and a ``lang``; repeated rows all count.
+    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, sizes: Sizes = Sizes()) -> LanguageIdentifier:
+        """Learn from all rows that have a ``text`` and a ``lang``; repeated rows all count, and every n-gram is kept.
 
         Texts go to calibration by their hash, so copies never lie on both sides, unless a language has no other text.
-        A language without calibration texts rejects nothing. Every n-gram is kept unless ``max_ngrams`` is set.
+        A language without calibration texts rejects nothing.
         """
         if not 0 < false_rejections < 1:
             raise ValueError("the rate of false rejections must lie between 0 and 1")
         rows = docs.select(text_column(), F.col("lang").cast("string")).dropna()
         drawn = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-        models = train_character_models(rows.where(~drawn), max_ngrams)
-        learned = F.col("lang").isin(list(models))
-        if not rows.where(~learned).isEmpty():
-            models = train_character_models(rows.where(~drawn | ~learned), max_ngrams)
-        lenient = cls(models, np.zeros(len(models)), np.full(len(models), np.inf))
-        return lenient._calibrated(rows.where(drawn & learned), false_rejections) if models else lenient
+        provided = materialize(rows.where(~drawn & F.col("text").rlike(r"\p{L}")).select("lang").distinct())
+        rows = flag_matches(rows, provided, ["lang"], "provided", HotKeys(rows.select("lang")))
+        spared = drawn & F.col("provided")
+
+        models = CharacterModels.train(rows.where(~spared), shard_bytes=sizes.shard_bytes)
+        spare_texts = rows.where(spared).select("text", F.col("lang").alias("label"))
+        compared = _compared(spare_texts, models, TEMPERATURES, sizes)
+        return cls(models, *_calibrate(compared.where("length > 0 AND own IS NOT NULL"), false_rejections), sizes)
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row, the columns ``keep`` and ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
-        A rejected text still names its nearest language, the first by name on a tie. A null text, a text without a
-        letter, and any text if nothing was learned, is ``und`` and rejected, with score 0 and no cross-entropy. An
-        empty table gives no rows, and kept columns with the names of the results are replaced.
+        A text of any length is scored whole. A rejected text still names its nearest language, the first by name on a
+        tie. A null text, a text without a letter, and any text if nothing was learned, is ``und`` and rejected, with
+        score 0 and no cross-entropy. Repeated rows get equal results. An empty table gives no rows, and kept columns
+        with the names of the results are replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return annotate(docs, lambda texts: shared.value._judge(texts), schema, keep)
-
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol for each text and language, and each text's number of symbols, or 0 without a letter."""
-        words = Words.of(texts)
-        word_codes, firsts = factorize(words.hashes)
-        distinct = words.strings(firsts)
-
-        def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-            return row_sums(row_sums(values, bounds)[word_codes], words.bounds)
-
-        grams, gram_bounds = ngrams(distinct)
-        codes, code_bounds = code_points(distinct)
-        lengths = per_text(grams > 0, gram_bounds) * (per_text(in_categories(b"L")[codes], code_bounds) > 0)
-        gram_codes, firsts = factorize(grams)
-        bits = np.empty((len(texts), len(self.models)))
-        for index, model in enumerate(self.models.values()):
-            bits[:, index] = per_text(model.bits(grams[firsts])[gram_codes], gram_bounds)
-        return bits / np.maximum(lengths, 1)[:, None], lengths
-
-    def _judge(self, texts: pa.Array) -> Columns:
-        if not self.models:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts)), np.ones(len(texts), bool)
-        entropies, lengths = self.cross_entropies(texts)
-        best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
-        scores = np.exp(_log_posteriors(entropies, lengths, self.temperature).max(axis=1))
-        rejected = blank | (lowest > self.usual[best] + self.allowance[best] / np.sqrt(_reliability(lengths)))
-        names = pa.array([*self.models, UNDETERMINED]).take(np.where(blank, len(self.models), best))
-        return names, np.where(blank, 0, scores), pa.array(lowest, mask=blank), rejected
-
-    def _calibrated(self, rows: DataFrame, false_rejections: float) -> LanguageIdentifier:
-        shared = rows.sparkSession.sparkContext.broadcast(self)
-        losses = [f"loss_{temperature}" for temperature in TEMPERATURES]
-        schema = f"language int, weight double, bits double, {', '.join(f'{loss} double' for loss in losses)}"
-        trials = map_each(rows, lambda batch: shared.value._trials(batch), schema)
-        moments = [F.count_if(F.col("weight") > 0), *[F.sum(F.col("weight") * F.pow("bits", k)) for k in range(3)]]
-        totals = trials.groupBy("language").agg(*moments, *map(F.sum, losses)).collect()
-
-        usual, allowance, total_loss = self.usual.copy(), self.allowance.copy(), np.zeros(len(TEMPERATURES))
-        for language, n, weight, first, second, *loss in totals:
-            total_loss += loss
-            if n:
-                usual[language] = first / weight
-                variance = (second - first * first / weight + PRIOR_SPREAD**2) / n
-                allowance[language] = math.sqrt(variance * (1 / false_rejections - 1))
-        return replace(self, usual=usual, allowance=allowance, temperature=TEMPERATURES[total_loss.argmin()])
-
-    def _trials(self, batch: pa.RecordBatch) -> Columns:
-        """Texts that look more like another language may be mislabelled, so they get no weight in the moments."""
-        entropies, lengths = self.cross_entropies(batch["text"])
-        index = {lang: number for number, lang in enumerate(self.models)}
-        truth = np.array([index[lang] for lang in batch["lang"].to_pylist()])
-        own = np.arange(len(batch)), truth
-        weights = _reliability(lengths) * (lengths > 0) * (entropies.argmin(axis=1) == truth)
-        losses = [-_log_posteriors(entropies, lengths, temperature)[own] for temperature in TEMPERATURES]
-        return truth, weights, entropies[own], *losses
-
-
-def _reliability(lengths: np.ndarray) -> np.ndarray:
-    """The variance of a very long text's cross-entropy as a share of the variance at this length."""
-    return 1 / (1 + NOISY_LENGTH / np.maximum(lengths, 1))
-
-
-def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:
-    evidence = (entropies.min(axis=1, keepdims=True) - entropies) * (lengths[:, None] * math.log(2) / temperature)
-    return evidence - np.log(np.exp(evidence).sum(axis=1, keepdims=True))
+        judged = (F.col("length") > 0) & F.isnotnull("nearest")
+        entropy = F.when(judged, F.col("lowest") / F.col("length"))
+        limit = F.col("usual") + F.col("allowance") / F.sqrt(_reliability())
+        results = {
+            "lang_pred": F.when(judged, F.col("nearest")).otherwise(UNDETERMINED),
+            "score": F.when(judged, 1 / F.col(f"odds_{self.temperature}")).otherwise(0.0),
+            "cross_entropy": entropy,
+            "rejected": ~judged | (entropy > limit).eqNullSafe(True),
+        }
+        kept = Kept(keep, list(results))
+        rows = docs.select(*kept.hidden, text_column(), F.lit(None).cast("string").alias("label"))
+        compared = _compared(rows, self.models, [self.temperature], self.sizes, self.limits)
+        return compared.select(*kept.restored, *[column.alias(name) for name, column in results.items()])
+
+
+def _compared(
+    rows: DataFrame, models: CharacterModels, temperatures: Sequence[int], sizes: Sizes, limits: DataFrame | None = None
+) -> DataFrame:
+    """Compare the ``text`` of every row with every language.
+
+    That adds the text's ``length``, the ``nearest`` language with its ``limits`` and its bits (``lowest``), the bits
+    under the row's ``label`` (``own``), and per temperature the odds of all languages together against the nearest.
+    """
+    odds = {f"odds_{temperature}": temperature for temperature in temperatures}
+    schema = f"length long, nearest string, lowest double, own double, {', '.join(f'{name} double' for name in odds)}"
+    if models.n_bytes <= sizes.broadcast_bytes:
+        shared = rows.sparkSession.sparkContext.broadcast(models.collect())
+        keep = [name for name in rows.columns if name != "text"]
+        compared = annotate(rows, lambda *inputs: _compare(shared.value, temperatures, *inputs), schema, keep, ["label"])
+        return compared if limits is None else compared.join(F.broadcast(limits), "nearest", "left")
+
+    def compare_panel(arrays: pa.Table, texts: pa.Array, labels: pa.Array) -> Columns:
+        return _compare(assemble(arrays), temperatures, texts, labels)
+
+    blocks = TextBlocks(rows, ["text", "label"], sizes.block_bytes)
+    n_panels = math.ceil(models.n_languages / sizes.panel_languages)
+    by_panel = blocks.compare(models.excerpts(blocks), n_panels, compare_panel, schema)
+    behind = F.col("lowest") - F.min("lowest").over(Window.partitionBy("digest"))
+    merged = by_panel.withColumn("behind", behind).groupBy("digest").agg(
+        F.max("length").alias("length"),
+        F.min_by("nearest", F.when(F.isnotnull("nearest"), F.struct("lowest", "nearest"))).alias("nearest"),
+        F.min("lowest").alias("lowest"),
+        F.min("own").alias("own"),
+        *[F.sum(F.col(name) * F.pow(2.0, -F.col("behind") / scale)).alias(name) for name, scale in odds.items()],
+    )
+    return blocks.attach(merged if limits is None else lookup(materialize(merged), limits, ["nearest"]))
+
+
+def _compare(
+    models: dict[str, CharacterModel], temperatures: Sequence[int], texts: pa.Array, labels: pa.Array
+) -> Columns:
+    """The languages are taken one after another, so memory does not grow with their number."""
+    spelling, names, scales = Spelling(texts), pa.array(list(models), pa.string()), np.array(temperatures)[:, None]
+    labelled = pc.index_in(labels, names).fill_null(-1).to_numpy()
+    nearest, lowest, own = np.full(len(texts), -1), np.full(len(texts), np.inf), np.zeros(len(texts))
+    odds = np.zeros((len(temperatures), len(texts)))
+    for index, model in enumerate(models.values()):
+        bits = spelling.bits(model)
+        nearest[bits < lowest], own[labelled == index] = index, bits[labelled == index]
+        before, lowest = lowest, np.minimum(lowest, bits)
+        odds = odds * np.exp2((lowest - before) / scales) + np.exp2((lowest - bits) / scales)
+    nearest_names, lowest = names.take(pa.array(nearest, mask=nearest < 0)), pa.array(lowest, mask=nearest < 0)
+    return spelling.lengths, nearest_names, lowest, pa.array(own, mask=labelled < 0), *odds
+
+
+def _calibrate(trials: DataFrame, false_rejections: float) -> tuple[DataFrame, int]:
+    """The limits and the temperature. Texts that look more like another language may be mislabelled, and set no limit."""
+    weight, entropy = F.when(F.col("nearest") == F.col("label"), _reliability()), F.col("own") / F.col("length")
+    regret = (F.col("own") - F.col("lowest")) * math.log(2)
+    losses = {f"loss_{scale}": regret / scale + F.log(f"odds_{scale}") for scale in TEMPERATURES}
+    moments = {f"moment_{power}": weight * F.pow(entropy, power) for power in range(3)}
+    sums = [F.sum(column).alias(name) for name, column in (moments | losses).items()]
+    totals = materialize(trials.groupBy("label").agg(F.count(weight).alias("n"), *sums))
+
+    total_losses = totals.agg(*[F.zeroifnull(F.sum(name)) for name in losses]).first()
+    total_weight, first, second = map(F.col, moments)
+    variance = (second - first * first / total_weight + PRIOR_SPREAD**2) / F.col("n")
+    limits = totals.where("n > 0").select(
+        F.col("label").alias("nearest"),
+        (first / total_weight).alias("usual"),
+        F.sqrt(variance * (1 / false_rejections - 1)).alias("allowance"),
+    )
+    return limits, TEMPERATURES[np.argmin(list(total_losses))]
+
+
+def _reliability() -> Column:
+    """The variance of a very long text's cross-entropy as a share of the variance at this ``length``."""
+    return 1 / (1 + NOISY_LENGTH / F.greatest("length", F.lit(1)))

@@ -1,15 +1,17 @@
 import math
 from collections import Counter
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
-from halfstar.llm import characters
-from halfstar.llm.characters import ngrams, train_character_models
-from halfstar.llm.language_id import LanguageIdentifier
+from halfstar.llm.characters import BIT, CharacterModels, ngrams
+from halfstar.llm.language_id import TEMPERATURES, LanguageIdentifier, Sizes
 from halfstar.llm.queries import predicted_languages
+from tests.comparison import assert_same_table, rows_of
 from tests.llm.samples import SYLLABLES, docs_frame, odd_rows, prose, read_rows, runs_of
 
 
@@ -37,44 +39,84 @@ def kneser_ney(counts: Counter, gram: tuple) -> float:
 
 def test_the_hash_arrays_hold_the_textbook_model(spark):
     text, unseen = prose(1, 200), f"{prose(2, 5)} quiz"
-    model = train_character_models(docs_frame(spark, [(1, f"{text.upper()}!", "x"), (2, "other", "y")]))["x"]
+    model = CharacterModels.train(docs_frame(spark, [(1, f"{text.upper()}!", "x"), (2, "other", "y")])).collect()["x"]
     expected = [-math.log2(kneser_ney(Counter(spelled(text)), gram)) for gram in spelled(unseen)]
     grams, _ = ngrams(pa.array([unseen]))
-    assert model.bits(grams) == pytest.approx(expected, abs=1e-4)
-    assert np.exp2(-model.bits(grams[2] << 16 | np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1)
+    assert model.costs(grams) / BIT == pytest.approx(expected, abs=1e-4)
+    every_next_symbol = grams[2] << 16 | np.arange(1 << 16, dtype=np.uint64)
+    assert np.exp2(-model.costs(every_next_symbol) / BIT).sum() == pytest.approx(1)
 
 
-def test_the_models_share_a_bounded_number_of_ngrams(spark, monkeypatch):
-    docs = docs_frame(spark, labelled(range(50)))
-    models = train_character_models(docs, max_ngrams=300)
-    assert all(80 < len(models[lang].levels[-1][0].hashes) <= 100 for lang in SYLLABLES)
-    monkeypatch.setattr(characters, "MAX_LANGUAGES", 2)
-    with pytest.raises(DataCheckError):
-        characters.languages_of(docs)
-
-
-def test_many_small_languages_take_no_ngrams_from_a_large_one(spark):
+def test_every_ngram_is_kept_in_shards_of_bounded_size(spark):
     # Random ideographs and language tags, made up for the test.
     text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x4E40, 12_000)))
+    alone = CharacterModels.train(docs_frame(spark, [(0, text, "large")])).collect()["large"]
     docs = docs_frame(spark, [(0, text, "large")] + [(n, "ja", f"tag {n}") for n in range(1, 200)])
-    grams, _ = ngrams(pa.array([text]))
-    whole = characters.CharacterModel(*np.unique(grams, return_counts=True))
-    for models in (train_character_models(docs), train_character_models(docs, max_ngrams=13_000)):
-        assert len(models) == 200 and np.array_equal(models["large"].bits(grams), whole.bits(grams))
-
-
-@pytest.mark.parametrize("max_ngrams", [0, 100])
-def test_a_pruned_model_still_counts_every_ngram(spark, max_ngrams):
-    text = prose(1, 500)
-    docs, grams = docs_frame(spark, [(1, text, "x")]), np.unique(ngrams(pa.array([text]))[0])
-    whole, pruned = train_character_models(docs)["x"], train_character_models(docs, max_ngrams)["x"]
-    for expected, found in zip(whole.levels[:-1], pruned.levels[:-1]):
-        assert all(np.array_equal(one.values, other.values) for one, other in zip(expected, found))
-    kept = grams[pruned.levels[-1][0][grams] > 0]
-    assert 0.8 * max_ngrams <= len(kept) <= max_ngrams
-    assert np.array_equal(pruned.levels[-1][0][kept], whole.levels[-1][0][kept])
-    for context in np.concatenate([kept[::5], grams[::50]]) >> 16:
-        assert np.exp2(-pruned.bits(context << 16 | np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1)
+    models = CharacterModels.train(docs, shard_bytes=50_000)
+    endings = {gram[-order:] for gram in spelled(text) for order in range(1, 5)}
+    assert len(alone.hashes) == len(endings) + len({ending[:-1] for ending in endings})
+
+    among_others, (grams, _) = models.collect()["large"], ngrams(pa.array([text]))
+    assert models.n_languages == 200 and np.array_equal(among_others.costs(grams), alone.costs(grams))
+    shard_sizes = models.arrays.groupBy("shard").agg(F.sum(F.length("hashes") + F.length("costs"))).collect()
+    assert len(shard_sizes) == models.n_shards > 10 and max(size for _, size in shard_sizes) < 50_000
+
+
+def brute_force_predictions(training, spared, texts):
+    counts = {lang: Counter(gram for _, text, own in training if own == lang for gram in spelled(text)) for lang in "ab"}
+    cost = cache(lambda lang, gram: -math.log2(kneser_ney(counts[lang], gram)))
+
+    def measure(text):
+        grams = spelled(text)
+        return {lang: sum(cost(lang, gram) for gram in grams) for lang in counts}, len(grams)
+
+    def posterior(bits, lang, temperature):
+        return 1 / sum(2 ** ((bits[lang] - other) / temperature) for other in bits.values())
+
+    trials, limits = [(lang, *measure(text)) for _, text, lang in spared], {}
+    temperature = max(TEMPERATURES, key=lambda t: sum(math.log(posterior(bits, lang, t)) for lang, bits, _ in trials))
+    for lang in counts:
+        fitting = [(bits[lang] / n, n / (n + 500)) for own, bits, n in trials if own == lang == min(bits, key=bits.get)]
+        usual = sum(entropy * weight for entropy, weight in fitting) / sum(weight for _, weight in fitting)
+        spread = sum(weight * (entropy - usual) ** 2 for entropy, weight in fitting) + 0.25**2
+        limits[lang] = usual, math.sqrt(99 * spread / len(fitting))
+    for bits, n in map(measure, texts):
+        lang = min(bits, key=bits.get)
+        rejected = bits[lang] / n > limits[lang][0] + limits[lang][1] * math.sqrt(1 + 500 / n)
+        score, entropy = (pytest.approx(x, abs=1e-4) for x in (posterior(bits, lang, temperature), bits[lang] / n))
+        yield lang, score, entropy, rejected
+
+
+def test_predictions_scores_and_rejections_equal_brute_force(spark):
+    def dialect(n):
+        return n, f"{prose(n, 6 - 2 * (n % 2))} {prose(n, 4 + 2 * (n % 2), 'south')}", "ab"[n % 2]
+
+    docs = docs_frame(spark, map(dialect, range(160)))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
+    training, spared = (docs.where(side).select("doc_id", "text", "lang").collect() for side in (~drawn, drawn))
+    texts = [f"{dialect(n)[1]} {'wow ' * (n % 5 * 2)}" for n in range(200, 230)]
+    rows = LanguageIdentifier.fit(docs).predict(docs_frame(spark, enumerate(texts)), keep=[]).collect()
+    assert list(map(tuple, rows)) == list(brute_force_predictions(training, spared, texts))
+    assert len({(row.lang_pred, row.rejected) for row in rows}) > 2 and min(row.score for row in rows) < 0.9
+
+
+def test_sharded_models_give_the_results_of_broadcast_ones(spark, identifier, monkeypatch):
+    docs = docs_frame(spark, odd_rows() + labelled(range(1000, 1030)) + [(0, "quite another language", None)])
+    expected = identifier.predict(docs, keep=["doc_id", "rank"]).toArrow()
+    monkeypatch.delattr(CharacterModels, "collect")
+    sharded = LanguageIdentifier.fit(docs_frame(spark, labelled(range(300))), sizes=Sizes(0, 4000, 20_000, 2))
+    assert sharded.models.n_shards > 3 and sharded.temperature == identifier.temperature
+    assert_same_table(sharded.limits, identifier.limits)
+    assert_same_table(sharded.predict(docs, keep=["doc_id", "rank"]), expected, tolerance=1e-12)
+
+
+def test_over_a_thousand_languages_are_told_apart(spark):
+    # Each made-up language has three ideographs of its own.
+    rows = [(n, "".join(chr(0x4E00 + 3 * n + k) for k in (0, 1, 2, 1)), f"tag {n}") for n in range(1001)]
+    docs = docs_frame(spark, rows)
+    broadcast = LanguageIdentifier.fit(docs)
+    for model in (broadcast, replace(broadcast, sizes=Sizes(broadcast_bytes=0, panel_languages=100))):
+        assert rows_of(model.predict(docs).select("doc_id", "lang_pred")) == [(n, lang) for n, _, lang in rows]
 
 
 def test_known_languages_are_told_apart_and_others_rejected(spark, identifier):

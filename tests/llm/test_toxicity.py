@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm.characters import code_points, ngrams
+from halfstar.llm.characters import BIT, code_points, ngrams
 from halfstar.llm.deobfuscation import NOTHING, Lattices, restore
 from halfstar.llm.queries import toxicity_scores
 from halfstar.llm.toxicity import ToxicityModel
@@ -62,7 +62,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
     def cost(arcs):
         text = "".join(chr(code) for code in lattices.arc_codes[list(arcs)] if code != NOTHING)
-        return lattices.arc_bits[list(arcs)].sum() + model.characters.bits(ngrams(pa.array([text]))[0]).sum()
+        return lattices.arc_bits[list(arcs)].sum() + model.characters.costs(ngrams(pa.array([text]))[0]).sum() / BIT
 
     taken, arcs = lattices.best_paths(model.characters), list(map(range, lattices.arc_bounds, lattices.arc_bounds[1:]))
     for first, end in zip(lattices.bounds, lattices.bounds[1:]):
