@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import combine, covered, factorize, find_sorted, owners, row_sums
-from halfstar.llm.characters import categories, code_points, in_categories, languages_of
-from halfstar.llm.corpus import Columns, annotate, map_each, text_column
+from halfstar.llm.blocks import MAX_BROADCAST_BYTES, TextBlocks
+from halfstar.llm.characters import categories, code_points, in_categories
+from halfstar.llm.corpus import Columns, Kept, annotate, map_each, text_column
 from halfstar.llm.words import Words, byte_class, in_class, utf8
 from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import materialize
@@ -33,6 +35,9 @@ REPEAT_WINDOW = 8
 # Shares are rounded to this many steps, so that their exact median needs only a small histogram.
 SHARE_STEPS = 2000
 
+# What a reference takes in memory besides 16 bytes for each common word.
+REFERENCE_OVERHEAD_BYTES = 1024
+
 _IS_MARKUP = byte_class(f"[{MARKUP}]".encode())
 _VERDICTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -61,7 +66,20 @@ class Reference:
     word_shares: np.ndarray
 
 
-def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> dict[str, Reference]:
+@dataclass(frozen=True)
+class References:
+    """A stored table with a row for each of any number of languages, and the most bins of any word histogram."""
+
+    rows: DataFrame
+    n_languages: int
+    word_bins: int
+
+    @property
+    def n_bytes(self) -> int:
+        return self.n_languages * (16 * self.word_bins + REFERENCE_OVERHEAD_BYTES)
+
+
+def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> References:
     """A reference for each ``lang`` from all its texts that have words; repeated rows all count.
 
     A class's share is its median over the texts, which junk in the corpus hardly moves. Word shares are pooled.
@@ -70,30 +88,23 @@ def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> dict[
     counted = map_each(rows, _tally, "lang string, character_class int, value long, n long")
     tallies = materialize(counted.groupBy("lang", "character_class", "value").agg(F.sum("n").alias("n")))
     shares, words = tallies.where("character_class >= 0"), tallies.where("character_class < 0")
-    languages = languages_of(shares)
 
-    medians = shares.groupBy("lang", "character_class").agg(F.percentile("value", 0.5, F.col("n"))).collect()
-    class_shares = {lang: np.zeros(len(CHARACTER_CLASSES)) for lang in languages}
-    for lang, character_class, median in medians:
-        class_shares[lang][character_class] = max(median, 0.5)
-    totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
-    common = {lang: {} for lang in languages}
-    for row in top_per_group(words, ["lang"], [F.desc("n"), "value"], common_words).collect():
-        common[row.lang][row.value % 2**64] = row.n
-
-    def reference(lang: str) -> Reference:
-        hashes, counts = zip(*sorted(common[lang].items()))
-        word_shares = np.array([*counts, totals[lang] - sum(counts)]) / totals[lang]
-        return Reference(class_shares[lang] / class_shares[lang].sum(), np.array(hashes, np.uint64), word_shares)
-
-    return {lang: reference(lang) for lang in languages}
+    medians = shares.groupBy("lang", "character_class").agg(F.percentile("value", 0.5, F.col("n")).alias("median"))
+    in_order = F.sort_array(F.collect_list(F.struct("character_class", "median")))
+    classes = medians.groupBy("lang").agg(in_order["median"].alias("medians"))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("all_words"))
+    commonest = top_per_group(words, ["lang"], [F.desc("n"), "value"], common_words)
+    common = commonest.groupBy("lang").agg(F.collect_list(F.struct("value", "n")).alias("common"))
+    table = materialize(classes.join(totals, "lang").join(common, "lang"))
+    return References(table, *table.agg(F.count("*"), F.zeroifnull(F.max(F.size("common"))) + 1).first())
 
 
 def judge_quality(
     docs: DataFrame,
-    references: dict[str, Reference],
+    references: References,
     rules: QualityRules = QualityRules(),
     keep: Sequence[str] = ("doc_id",),
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every row, the columns ``keep``, its counts, its distances and the verdict ``kept``.
 
@@ -103,11 +114,29 @@ def judge_quality(
     their limits for ``nearest_lang``, the language that suits it best (the first by name on a tie); its own ``lang`` is
     not read.
 
-    A null text is empty and so fails. A distance is null if the text is too short to compare. Without references, only
-    the counts decide. An empty table gives no rows, and kept columns with the names of the results are replaced.
+    A text of any length is counted whole. A null text is empty and so fails. A distance is null if the text is too
+    short to compare. Without references, only the counts decide. Repeated rows get equal results. An empty table gives
+    no rows, and kept columns with the names of the results are replaced.
+
+    References beyond ``broadcast_bytes`` meet the texts in panels of that size, with the same result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(references)
-    return annotate(docs, lambda texts: _judge(texts, shared.value, rules), _VERDICTS, keep)
+    results, word_bins, schema = StructType.fromDDL(_VERDICTS).names, references.word_bins, f"{_VERDICTS}, strain double"
+    kept = Kept(keep, results)
+    rows = docs.select(*kept.hidden, text_column())
+    if references.n_bytes <= broadcast_bytes:
+        shared = docs.sparkSession.sparkContext.broadcast(_by_language(references.rows.toArrow()))
+        judged = annotate(rows, lambda texts: _judge(texts, shared.value, word_bins, rules), schema, kept.aliases)
+    else:
+        blocks = TextBlocks(rows)
+        by_panel = blocks.compare(
+            blocks.for_each_block(references.rows),
+            math.ceil(references.n_bytes / broadcast_bytes),
+            lambda panel, texts: _judge(texts, _by_language(panel), word_bins, rules),
+            schema,
+        )
+        best = F.min_by(F.struct(*results), F.struct("strain", "nearest_lang")).alias("best")
+        judged = blocks.attach(by_panel.dropna(subset="strain").groupBy("digest").agg(best).select("digest", "best.*"))
+    return judged.select(*kept.restored, *results)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -122,7 +151,17 @@ def class_counts(texts: pa.Array) -> np.ndarray:
     return _histograms(owners(bounds), _class_table()[codes], len(texts), len(CHARACTER_CLASSES))
 
 
-def _judge(texts: pa.Array, references: dict[str, Reference], rules: QualityRules) -> Columns:
+def _by_language(table: pa.Table) -> dict[str, Reference]:
+    references = {}
+    for row in table.sort_by("lang").to_pylist():
+        hashes, counts = zip(*sorted((word["value"] % 2**64, word["n"]) for word in row["common"]))
+        classes, words = np.maximum(row["medians"], 0.5), np.array([*counts, row["all_words"] - sum(counts)])
+        references[row["lang"]] = Reference(classes / classes.sum(), np.array(hashes, np.uint64), words / words.sum())
+    return references
+
+
+def _judge(texts: pa.Array, references: dict[str, Reference], word_bins: int, rules: QualityRules) -> Columns:
+    """The verdicts, and the *strain*: the greater of the nearest language's distances, as a share of its limit."""
     words, classes = Words.of(texts), class_counts(texts)
     n_words, n_characters, n_repeat_words = words.counts, classes.sum(axis=1), _repeated_words(words)
     data, byte_bounds = utf8(texts)
@@ -132,18 +171,8 @@ def _judge(texts: pa.Array, references: dict[str, Reference], rules: QualityRule
     failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     counts = n_words, n_characters - white_space, n_symbols, n_dup_lines, n_repeat_words, failed
     if not references:
-        return *counts, ~failed, *[pa.nulls(len(texts))] * 3
+        return *counts, ~failed, *[pa.nulls(len(texts))] * 4
 
-    hashes = _folded_hashes(words)
-    codes, firsts = factorize(hashes)
-    distances = np.empty((2, len(references), len(texts)))
-    for index, reference in enumerate(references.values()):
-        bins = find_sorted(reference.common_words, hashes[firsts]) % len(reference.word_shares)
-        word_counts = _histograms(words.rows, bins[codes], len(texts), len(reference.word_shares))
-        distances[0, index] = jensen_shannon(classes, reference.class_shares)
-        distances[1, index] = jensen_shannon(word_counts, reference.word_shares)
-
-    word_bins = max(len(reference.word_shares) for reference in references.values())
     limits = np.stack(
         [
             _limit(rules.max_character_distance, len(CHARACTER_CLASSES), n_characters),
@@ -151,14 +180,24 @@ def _judge(texts: pa.Array, references: dict[str, Reference], rules: QualityRule
         ]
     )
     compared = np.stack([n_characters >= rules.min_characters_to_compare, n_words >= rules.min_words_to_compare])
-    strain = (distances * (compared / limits)[:, None]).max(axis=0)
-    nearest = strain.argmin(axis=0)
-    reported = distances[:, nearest, np.arange(len(texts))]
+    hashes = _folded_hashes(words)
+    codes, firsts = factorize(hashes)
+    nearest, least, reported = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf), np.zeros(limits.shape)
+    for index, reference in enumerate(references.values()):
+        bins = find_sorted(reference.common_words, hashes[firsts]) % len(reference.word_shares)
+        word_counts = _histograms(words.rows, bins[codes], len(texts), len(reference.word_shares))
+        distances = np.stack(
+            [jensen_shannon(classes, reference.class_shares), jensen_shannon(word_counts, reference.word_shares)]
+        )
+        strain = (distances * (compared / limits)).max(axis=0)
+        closer = strain < least
+        nearest[closer], least[closer], reported[:, closer] = index, strain[closer], distances[:, closer]
     return (
         *counts,
-        ~failed & (strain.min(axis=0) <= 1),
+        ~failed & (least <= 1),
         pa.array(list(references)).take(pa.array(nearest, mask=~compared.any(axis=0))),
         *[pa.array(distance, mask=~known) for distance, known in zip(reported, compared)],
+        least,
     )
 
 

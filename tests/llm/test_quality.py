@@ -1,10 +1,14 @@
-from collections import Counter
+import math
+import statistics
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from halfstar.llm.quality import jensen_shannon, judge_quality, learn_references
 from halfstar.llm.queries import quality_verdicts
+from tests.comparison import rows_of
 from tests.llm.samples import SYLLABLES, docs_frame, odd_rows, prose, read_rows, runs_of, words_of
 
 
@@ -17,6 +21,67 @@ def brute_force(doc_id, text):
     return doc_id, len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def class_histogram(text):
+    def class_of(sign):
+        named = {"#*$%&|<>": 8, ".,;:'\"()-": 6, "\t\n\v\f\r": 5}
+        general = {"Lu": 2, "L": 1, "M": 1, "N": 3, "Z": 4, "P": 7, "S": 7}
+        category = unicodedata.category(sign)
+        by_category = general.get(category) or general.get(category[0], 0)
+        return next((number for signs, number in named.items() if sign in signs), by_category)
+
+    counts = Counter(map(class_of, text))
+    return [counts[number] for number in range(9)]
+
+
+def distance(one, other):
+    pairs = [(a / sum(one), b / sum(other)) for a, b in zip(one, other)]
+    return math.sqrt(sum(share * math.log2(2 * share / sum(pair)) for pair in pairs for share in pair if share) / 2)
+
+
+def brute_force_verdicts(training, texts, n_common):
+    by_language, references = defaultdict(list), {}
+    for _, text, lang in training:
+        by_language[lang].append(text)
+    for lang, own in by_language.items():
+        steps = zip(*[[round(2000 * n / len(text)) for n in class_histogram(text)] for text in own])
+        words = Counter(word for text in own for word in words_of(text, lower=True))
+        *common, (_, next_count) = words.most_common(n_common + 1)
+        assert next_count < common[-1][1]
+        references[lang] = [max(statistics.median(column), 0.5) for column in steps], dict(common), words.total()
+
+    for text in texts:
+        words, outcomes = Counter(words_of(text, lower=True)), []
+        for lang, (classes, common, total) in references.items():
+            own = [words[word] for word in common]
+            by_words = distance([*own, words.total() - sum(own)], [*common.values(), total - sum(common.values())])
+            tests = [(distance(class_histogram(text), classes), 8, len(text), 100), (by_words, n_common, words.total(), 50)]
+            strains = [d / math.sqrt(0.25**2 + k / (8 * math.log(2) * n)) * (n >= least) for d, k, n, least in tests]
+            outcomes.append((max(strains), lang, *[pytest.approx(d) if n >= least else None for d, _, n, least in tests]))
+        strain, *nearest = min(outcomes)
+        yield not brute_force(0, text)[-1] and strain <= 1, *nearest
+
+
+def test_distances_and_verdicts_equal_brute_force(spark):
+    training = [(n, f"{prose(n, 150, lang).capitalize()}.", lang) for lang in SYLLABLES for n in range(21)]
+    texts = [prose(90 + n, size, lang) for n, size in enumerate([25, 49, 50, 400]) for lang in SYLLABLES]
+    texts += [f"{prose(n, 200 - n)} {prose(n, n).upper()}" for n in range(0, 200, 10)]
+    texts += [f"{prose(n, 200 - n)} {' '.join(f'{k}%' for k in range(n))}" for n in range(0, 200, 10)]
+    references = learn_references(docs_frame(spark, training), common_words=8)
+    rows = judge_quality(docs_frame(spark, enumerate(texts)), references).collect()
+    assert [row[7:] for row in rows] == list(brute_force_verdicts(training, texts, 8))
+    assert 15 < sum(row.kept for row in rows) < 35
+
+
+def test_over_a_thousand_languages_give_the_same_verdicts_in_panels(spark, odd_docs):
+    # The language tags are made up for the test.
+    tagged = [(n, prose(n % 900, 60, list(SYLLABLES)[n % 3]), f"tag {n}") for n in range(1001)]
+    references = learn_references(docs_frame(spark, tagged))
+    docs = odd_docs.dropna(subset="doc_id").union(docs_frame(spark, tagged[20:50]))
+    expected = judge_quality(docs, references, keep=["doc_id", "rank"])
+    in_panels = judge_quality(docs, references, keep=["doc_id", "rank"], broadcast_bytes=200_000)
+    assert references.n_languages == 1001 and rows_of(in_panels) == rows_of(expected)
+
+
 def test_the_distance_at_known_points():
     counts = np.array([[3, 3, 0], [0, 0, 9], [4, 0, 0]])
     assert jensen_shannon(counts, np.array([0.5, 0.5, 0])) == pytest.approx([0, 1, 0.557923], abs=1e-6)
