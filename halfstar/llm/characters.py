@@ -38,10 +38,9 @@ from halfstar.llm.arrays import (
     to_binary,
 )
 from halfstar.llm.blocks import TextBlocks
-from halfstar.llm.corpus import Columns, map_batches, map_each, map_groups, sorted_groups, text_column
+from halfstar.llm.corpus import Columns, map_batches, map_each, map_groups, sorted_groups, stored, text_column
 from halfstar.llm.words import Words, utf8
 from halfstar.operators.lookup import lookup
-from halfstar.sources.scratch import materialize
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -178,12 +177,12 @@ class CharacterModels:
         """A model for each value of ``lang`` whose texts have letters, with every n-gram of every row."""
         rows = docs.select(text_column(), F.col("lang").cast("string")).dropna()
         counted = map_each(rows, partial(_count_ngrams, alphabet), "lang string, gram long, n long")
-        entries = materialize(_entries(materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))))
+        entries = stored(_entries(stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))))
         n_entries, n_languages = entries.agg(F.count("*"), F.count_distinct("lang")).first()
         n_bytes = ENTRY_BYTES * n_entries + MODEL_OVERHEAD_BYTES * n_languages
         n_shards = max(1, math.ceil(n_bytes / shard_bytes))
         hashed = map_each(entries, partial(_hash_entries, n_shards), "shard long, lang string, hash long, cost int")
-        return cls(materialize(map_groups(hashed, ["shard"], _pack_shard, _ARRAYS)), n_languages, n_shards, n_bytes)
+        return cls(stored(map_groups(hashed, ["shard"], _pack_shard, _ARRAYS)), n_languages, n_shards, n_bytes)
 
     def collect(self) -> dict[str, CharacterModel]:
         """All models in one process, where they take ``n_bytes``."""
@@ -225,12 +224,12 @@ def _entries(counts: DataFrame) -> DataFrame:
         # A lower order counts how many different symbols precede an n-gram, not how often it occurs.
         shorter = levels[-1].groupBy("lang", _ending(order).alias("gram")).agg(F.count("*").alias("n"))
         levels.append(shorter.withColumn("slot", F.lit(order)))
-    grams = materialize(reduce(DataFrame.union, levels))
+    grams = stored(reduce(DataFrame.union, levels))
 
     n, discount, weight = F.col("n"), F.col("discount"), F.col("weight")
     estimate = (F.count_if(n == 1) + 1) / (F.count_if(n == 1) + 2 * F.count_if(n == 2) + 2)
     clipped = F.least(F.greatest(estimate, F.lit(0.1)), F.lit(0.9))
-    discounts = materialize(grams.groupBy("lang", "slot").agg(clipped.alias("discount")))
+    discounts = stored(grams.groupBy("lang", "slot").agg(clipped.alias("discount")))
     context = F.shiftrightunsigned("gram", SYMBOL_BITS)
     rivals = Window.partitionBy("lang", "slot", context)
     shares = {
@@ -238,7 +237,7 @@ def _entries(counts: DataFrame) -> DataFrame:
         "weight": discount * F.count("*").over(rivals) / F.sum(n).over(rivals),
         "leads": F.col("gram") == F.min("gram").over(rivals),
     }
-    grams = materialize(lookup(grams, discounts, ["lang", "slot"]).withColumns(shares))
+    grams = stored(lookup(grams, discounts, ["lang", "slot"]).withColumns(shares))
 
     entries, below = [grams.where("leads").select("lang", F.col("slot") + ORDER, context, _cost(weight))], None
     for order in range(1, ORDER + 1):
