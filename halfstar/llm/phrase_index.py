@@ -1,16 +1,20 @@
 """A positional inverted index of a training corpus, and the search for benchmark passages in it.
 
 The index is split by document into *segments* of a few megabytes of text, so even the most common term has only short
-posting lists and a search runs in all segments side by side. Words are runs of letters, digits and characters beyond
-ASCII, with A to Z in lower case. Terms are compared as strings, so matches are exact.
+posting lists. Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. Terms are
+compared as strings, so matches are exact. A search takes the same steps for a benchmark of any size:
+
+1. The benchmark's terms are counted over the whole corpus, and each phrase is *anchored* at its rarest.
+2. One join brings the phrases to the posting lists of their anchors. A list has a bit mask of the words seen around
+   its term, so most lists that cannot hold a phrase are passed over right there.
+3. Only the segments that are left intersect their offset-adjusted lists, for only the phrases that reached them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +23,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, from_binary, owners, portions, ranges, to_binary
-from halfstar.llm.corpus import Columns, Corpus, map_batches, map_groups, text_column
+from halfstar.llm.arrays import bounds_of, factorize, from_binary, mix, owners, portions, ranges, to_binary, to_lists
+from halfstar.llm.corpus import Columns, Corpus, digest_of, map_batches, map_each, sorted_groups, stored, text_column
 from halfstar.llm.words import ALPHANUMERIC, Words
-from halfstar.session import local_table
+from halfstar.operators.lookup import lookup, sized
 from halfstar.sources.folders import Location
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import StoredTable
 
-# Test items are searched in blocks of about this much text: at most twice as much, or one item if that is longer.
-BLOCK_BYTES = 1 << 20
-ITEM_OVERHEAD_BYTES = 32
+# A list's mask covers this many words on either side of each occurrence: 32 bits for those before, 32 for those after.
+NEIGHBOURHOOD = 4
+
+# An anchor that has more pairs of a phrase and a list than this is joined in several tasks.
+PAIRS_PER_TASK = 1 << 26
+
+# The most numbers that a sieve broadcasts, however many values it is made from.
+SIEVE_HOLES = 1 << 21
+
+ITEM_BATCH_BYTES = 256 << 10
 MAX_CANDIDATES = 1 << 19
 
-# A row with a term holds its positions in the segment as 32-bit numbers. The one row without lists the documents.
-_INDEX = "segment long, term string, positions binary, doc_ids array<long>, n_words array<long>"
-_BLOCKS = "block long, terms array<string>, codes binary, bounds binary, starts binary, item_ids array<string>"
-_MATCHES = "doc_id long, item_id string, start long, end long, gaps long"
+# A row with a term holds its n positions in the segment as 32-bit numbers. The one row without lists the documents.
+_INDEX = "segment long, term string, n int, neighbours long, positions binary, doc_ids array<long>, n_words array<long>"
+_PHRASES = "item_id string, phrase string, term string, wanted long"
+_MATCHES = "doc_id long, items array<struct<item_id: string>>, start long, end long, gaps long"
 
 
 class PhraseIndex:
@@ -59,7 +70,7 @@ class PhraseIndex:
         listed = self.table.read().where(F.col("doc_ids").isNotNull())
         return listed.select(F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), "n_words")))
 
-    def search(self, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def search(self, items: DataFrame, window: int = 10, slop: int = 0, task_pairs: int = PAIRS_PER_TASK) -> DataFrame:
         """Find every run of ``window`` words of every item (``item_id``, ``text``); a shorter item is one run.
 
         A run matches where its words stand in order with at most ``slop`` other words among them. There is one row for
@@ -69,10 +80,24 @@ class PhraseIndex:
         """
         if window < 1 or slop < 0:
             raise ValueError("the window must be positive and the slop must not be negative")
-        blocks = _blocks(items, window, block_bytes)
-        numbers = sorted(row.block for row in blocks.select("block").collect())
-        found = [self._search_block(blocks.where(F.col("block") == number), window, slop) for number in numbers]
-        return reduce(DataFrame.unionByName, found) if found else local_table(self.spark, [], _MATCHES)
+        rows = items.select(F.col("item_id").cast("string"), text_column()).select("*", digest_of("text"))
+        uses = stored(map_each(rows, _list_terms, "digest binary, term string").distinct())
+        index = _sieved(self.table.read(), uses, "term")
+        lists = index.dropna(subset="term")
+        counts = stored(lists.groupBy("term").agg(F.sum("n").alias("n"), F.count("*").alias("n_lists")))
+
+        known = lookup(uses, counts, ["term"]).dropna().groupBy("digest")
+        per_text = stored(known.agg(F.collect_list(F.struct("term", "n")).alias("counts")))
+        counted = lookup(rows, per_text, ["digest"])
+        anchored = map_each(counted, partial(_anchor_phrases, window, slop), _PHRASES, ITEM_BATCH_BYTES)
+        phrases = anchored.groupBy("phrase", "term", "wanted").agg(F.collect_list(F.struct("item_id")).alias("items"))
+
+        probes = _probes(stored(phrases), lists, counts, task_pairs)
+        postings = _sieved(index, probes, "segment").drop("n", "neighbours")
+        together = postings.unionByName(probes, allowMissingColumns=True).repartition("segment")
+        in_order = together.sortWithinPartitions("segment", F.isnotnull("phrase"))
+        matches = materialize(map_batches(in_order, partial(_search_segments, window, slop), _MATCHES))
+        return matches.select("doc_id", F.inline("items"), "start", "end", "gaps")
 
     def contamination(self, items: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
         """Per document: ``n_words``, ``n_hit`` (words inside exact matches), ``contaminated`` (any such word), and the
@@ -103,36 +128,21 @@ class PhraseIndex:
             F.sort_array(F.coalesce(F.array_except("all_items", "items"), none)).alias("near_items"),
         )
 
-    def _search_block(self, block: DataFrame, window: int, slop: int) -> DataFrame:
-        """Each segment meets a copy of the stored block. Only the hashes of the block's terms are broadcast."""
-        index = self.table.read()
-        terms_and_null = block.select(F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term"))
-        wanted = terms_and_null.select(F.xxhash64("term").alias("wanted"))
-        postings = index.join(F.broadcast(wanted), F.xxhash64("term") == F.col("wanted"), "semi")
-        packed = block.drop("block").select(F.struct("*").alias("phrases")).hint("shuffle_replicate_nl")
-        copies = index.where(F.col("doc_ids").isNotNull()).select("segment").crossJoin(packed)
-
-        def search(rows: pa.RecordBatch) -> Columns:
-            return Segment(rows).search(Phrases.of(rows["phrases"].drop_null()[0], window), slop)
-
-        together = postings.unionByName(copies, allowMissingColumns=True)
-        return materialize(map_groups(together, ["segment"], search, _MATCHES))
-
 
 @dataclass(frozen=True)
 class Phrases:
-    """The distinct word runs of some items. Row ``p`` of ``words`` holds numbers of ``terms``, and then -1 if short."""
+    """Row ``p`` of ``words`` holds numbers of ``terms``, and then -1 if the phrase is short."""
 
     terms: pa.Array
     words: np.ndarray
-    item_ids: pa.Array
+    items: pa.Array
 
     @classmethod
-    def of(cls, block: pa.StructScalar, window: int) -> Phrases:
-        """Spell out the runs of a stored block."""
-        codes, bounds, starts = (np.frombuffer(block[name].as_py(), "<i4") for name in ("codes", "bounds", "starts"))
-        rows, words = _runs(codes, bounds, starts, window)
-        return cls(block["terms"].values, words, block["item_ids"].values.take(rows))
+    def of(cls, probes: pa.RecordBatch, window: int) -> Phrases:
+        found = Words.of(probes["phrase"])
+        encoded, words = found.strings().dictionary_encode(), np.full((len(probes), window), -1, np.int32)
+        words[found.rows, ranges(0, found.counts)] = encoded.indices.to_numpy()
+        return cls(encoded.dictionary, words, probes["items"])
 
 
 class Segment:
@@ -165,7 +175,7 @@ class Segment:
         whole = ends <= self.doc_bounds[docs + 1]
         numbers, starts, ends, docs = numbers[whole], starts[whole], ends[whole], docs[whole]
         gaps, origins = ends - starts - (phrases.words[numbers] >= 0).sum(axis=1), self.doc_bounds[docs]
-        return self.doc_ids[docs], phrases.item_ids.take(numbers), starts - origins, ends - origins, gaps
+        return self.doc_ids[docs], phrases.items.take(numbers), starts - origins, ends - origins, gaps
 
     def _intersect(self, lists: np.ndarray, by_rarity: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
         """Shift each list by its word's offset and intersect them, rarest first, to within ``slop`` positions."""
@@ -196,46 +206,87 @@ class Segment:
         return self.postings[np.searchsorted(self.postings, (lists << 32) + positions)] - (lists << 32)
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose value is null or wanted, and those few more that share a hash with one. It shuffles none of them."""
+    hole = F.pmod(F.xxhash64(column), F.lit(SIEVE_HOLES))
+    values = wanted.select(F.explode(F.array(column, F.lit(None))).alias(column))
+    holes = materialize(values.select(hole.alias("hole")).distinct())
+    return rows.join(F.broadcast(holes), hole == F.col("hole"), "semi")
+
+
+def _probes(phrases: DataFrame, lists: DataFrame, counts: DataFrame, task_pairs: int) -> DataFrame:
+    """Each phrase with every ``segment`` in which its anchor occurs among the right neighbours."""
+    n_stripes = F.least(F.ceil(F.col("count") * F.col("n_lists") / task_pairs), "n_lists").alias("n_stripes")
+    anchors = stored(phrases.groupBy("term").count().join(sized(counts), "term").select("term", n_stripes))
+    occurrences = stored(_sieved(lists, anchors, "term").select("term", "segment", "neighbours"))
+    dealt = lookup(occurrences, anchors, ["term"]).withColumn("stripe", F.pmod(F.xxhash64("segment"), "n_stripes"))
+    every_stripe = F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1))
+    repeated = lookup(phrases, anchors, ["term"]).withColumn("stripe", every_stripe)
+    fitting = dealt.join(repeated.hint("merge"), ["term", "stripe"]).where("neighbours & wanted = wanted")
+    return materialize(fitting.select("segment", "phrase", "items"))
+
+
 def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for segment, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
         words = Words.of(batch["text"], ALPHANUMERIC, lower=True)
-        yield [segment], [None], [None], [batch["doc_id"].to_numpy()], [words.counts]
+        yield [segment], *[[None]] * 4, [batch["doc_id"].to_numpy()], [words.counts]
 
         encoded = words.strings().dictionary_encode()
         terms, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        positions = np.sort(codes << 32 | np.arange(len(words))).astype("<u4")
-        lists, nothing = to_binary(positions, bounds_of(np.bincount(codes))), pa.nulls(len(terms))
-        yield np.full(len(terms), segment), terms, lists, nothing, nothing
+        positions, bounds = np.sort(codes << 32 | np.arange(len(words))).astype("<u4"), bounds_of(np.bincount(codes))
+        bits, masks = _term_bits(terms)[codes], np.zeros((2, len(words)), np.uint32)
+        for distance in range(1, NEIGHBOURHOOD + 1):
+            masks[0, distance:] |= bits[:-distance]
+            masks[1, :-distance] |= bits[distance:]
+        neighbours, nothing = np.bitwise_or.reduceat(_joined(*masks)[positions], bounds[:-1]), pa.nulls(len(terms))
+        lists = terms, np.diff(bounds), neighbours, to_binary(positions, bounds)
+        yield np.full(len(terms), segment), *lists, nothing, nothing
 
 
-def _blocks(items: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Store the items' distinct runs, as found by Spark tasks, in one row per block.
+def _list_terms(batch: pa.RecordBatch) -> Columns:
+    words = Words.of(batch["text"], ALPHANUMERIC, lower=True)
+    distinct = _first_in_each_row(words.strings(), words.rows)
+    return batch["digest"].take(words.rows[distinct]), words.strings(distinct)
 
-    ``codes`` numbers each word by its place in ``terms``, ``bounds`` divides the words among the ``item_ids``, and
-    ``starts`` holds the first word of each run.
-    """
-    rows = items.select(F.col("item_id").cast("string"), text_column()).where(F.col("text").isNotNull())
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    dealt = rows.repartition(math.ceil(n_bytes / block_bytes))
-    blocks = map_batches(dealt, lambda batches: _pack_blocks(batches, window), _BLOCKS, 2 * block_bytes)
-    return materialize(blocks, partition_by=["block"])
 
+def _anchor_phrases(window: int, slop: int, batch: pa.RecordBatch) -> Columns:
+    """Each item's distinct runs whose words are all in the corpus, their anchors, and the masks that these must have."""
+    words, known = Words.of(batch["text"], ALPHANUMERIC, lower=True), batch["counts"].flatten()
+    terms, n_runs = words.strings(), np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
+    counts = known.field("n").take(pc.index_in(terms, known.field("term"))).fill_null(0).to_numpy()
+    rows, starts = owners(bounds_of(n_runs)), ranges(words.bounds[:-1], n_runs)
+    sizes = np.minimum(words.counts[rows], window)
+    phrases = pc.binary_join(to_lists(terms.take(ranges(starts, sizes)), bounds_of(sizes)), " ")
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-        words = Words.of(batch["text"], ALPHANUMERIC, lower=True)
-        encoded = words.strings().dictionary_encode()
-        n_runs = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-        codes, starts = encoded.indices.to_numpy(), ranges(words.bounds[:-1], n_runs)
-        rows, runs = _runs(codes, words.bounds, starts, window)
-        _, distinct = np.unique(np.column_stack([rows.astype(np.int32), runs]), axis=0, return_index=True)
-        numbers = [[column.astype("<i4").tobytes()] for column in (codes, words.bounds, starts[distinct])]
-        yield [block], [encoded.dictionary.to_pylist()], *numbers, [batch["item_id"].to_pylist()]
-
-
-def _runs(codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The item in which each run starts, and the run's codes, with -1 beyond that item's end."""
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    places = starts[:, None] + np.arange(window)
-    places[places >= bounds[rows + 1, None]] = len(codes)
-    return rows, np.append(codes, np.int32(-1))[places]
+    offsets = np.minimum(np.arange(window), sizes[:, None] - 1)
+    rarest = counts[starts[:, None] + offsets].argmin(axis=1)
+    distances = offsets - rarest[:, None]
+    bits = _term_bits(terms)[starts[:, None] + offsets] * (np.abs(distances) + slop <= NEIGHBOURHOOD)
+    wanted = _joined(*[np.bitwise_or.reduce(bits * side, axis=1) for side in (distances < 0, distances > 0)])
+
+    kept = _first_in_each_row(phrases, rows)
+    kept = kept[counts[(starts + rarest)[kept]] > 0]
+    return batch["item_id"].take(rows[kept]), phrases.take(kept), terms.take((starts + rarest)[kept]), wanted[kept]
+
+
+def _search_segments(window: int, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A segment's lists come first, and then its phrases, of which there may be any number."""
+    for rows in sorted_groups(batches, "segment"):
+        lists, segment = [], None
+        for batch in rows:
+            lists.append(batch.filter(pc.is_null(batch["phrase"])))
+            if len(probes := batch[batch["phrase"].null_count :]):
+                segment = segment or Segment(pa.concat_batches(lists))
+                yield segment.search(Phrases.of(probes, window), slop)
+
+
+def _term_bits(terms: pa.Array) -> np.ndarray:
+    return np.uint32(1) << (Words.of(terms).hashes % 32).astype(np.uint32)
+
+
+def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return after.astype(np.int64) << 32 | before
+
+
+def _first_in_each_row(strings: pa.Array, rows: np.ndarray) -> np.ndarray:
+    return factorize(mix(rows << 32 | strings.dictionary_encode().indices.to_numpy()))[1]

@@ -6,6 +6,7 @@ import pytest
 from halfstar.llm.phrase_index import PhraseIndex
 from halfstar.llm.queries import benchmark_overlap
 from halfstar.session import local_table
+from halfstar.sources.scratch import ScratchFolder
 from tests.comparison import rows_of
 from tests.llm.samples import docs_frame, odd_rows, prose, read_rows, runs_of, texts_by_id, words_of
 
@@ -46,8 +47,8 @@ def test_odd_rows_and_items_match_brute_force(spark, odd_docs, tmp_path):
     assert rows_of(found.drop("near_items")) == list(brute_force(odd_rows(), items))
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_matches_with_gaps_in_several_blocks_never_cross_documents(spark, tmp_path, slop):
+@pytest.mark.parametrize("slop", [0, 2, 5])
+def test_matches_with_gaps_in_several_stripes_never_cross_documents(spark, tmp_path, slop):
     rng = random.Random(slop)
     rows = [(doc_id, " ".join(rng.choices("aaaabbcde", k=rng.randrange(25)))) for doc_id in range(40)]
     items = [(item_id, " ".join(rng.choices("aabcdef", k=rng.randrange(1, 7)))) for item_id in range(20)]
@@ -60,7 +61,7 @@ def test_matches_with_gaps_in_several_blocks_never_cross_documents(spark, tmp_pa
                 expected += [(doc_id, str(item_id), start, end, end - start - len(phrase))] if end else []
 
     PhraseIndex(spark, tmp_path).build(docs_frame(spark, rows))
-    found = PhraseIndex(spark, tmp_path).search(items_frame(spark, items), window=4, slop=slop, block_bytes=400)
+    found = PhraseIndex(spark, tmp_path).search(items_frame(spark, items), window=4, slop=slop, task_pairs=2)
     assert rows_of(found) == sorted(expected) and max(gaps for *_, gaps in expected) == slop
 
 
@@ -80,6 +81,26 @@ def test_items_are_read_and_split_only_in_tasks(spark, tmp_path, monkeypatch):
     assert found == list(brute_force(rows, items)) and sum(row[3] for row in found) == 4
 
 
+def test_a_larger_benchmark_reads_the_index_no_more_often_and_probes_few_segments(spark, tmp_path, monkeypatch):
+    rows, stored = [(n, prose(n, 300)) for n in range(400)], []
+    index = PhraseIndex(spark, tmp_path).build(docs_frame(spark, rows).repartition(8))
+    store = ScratchFolder.store
+    monkeypatch.setattr(ScratchFolder, "store", lambda *arguments: stored.append(arguments[1]) or store(*arguments))
+
+    def index_scans(n_items):
+        items = [(n, prose(n, 100)) for n in range(395, 395 + n_items)]
+        stored.clear()
+        found = index.contamination(items_frame(spark, items)).drop("near_items")
+        assert rows_of(found) == list(brute_force(rows, items))
+        plans = [table._jdf.queryExecution().sparkPlan().toString() for table in stored]
+        assert not [plan for plan in plans if "CartesianProduct" in plan or "NestedLoop" in plan]
+        return sum(any(str(tmp_path) in path for path in table.inputFiles()) for table in stored)
+
+    assert index_scans(6) == index_scans(4000) == 3
+    (probes,) = (table for table in stored if table.columns == ["segment", "phrase", "items"])
+    assert probes.count() < 0.1 * 8 * 4000 * 91
+
+
 def test_an_interrupted_passage_is_near_but_not_contaminated(spark, tmp_path):
     index = PhraseIndex(spark, tmp_path).build(docs_frame(spark, [(1, "a b c d x e f")]))
     assert rows_of(index.contamination(items_frame(spark, [(7, "a b c d e f")]))) == [(1, 7, 0, False, [], ["7"])]
