@@ -1,36 +1,38 @@
 """A small causal self-attention language model over subword ids, with its forward and backward pass in NumPy.
 
-There is one attention head with a learned bias per distance and a residual connection. The output is factored as in
-Goodman (2001): the network predicts the next token's class, and counts give the token's share of its class after such a
-token as the one before it. A class holds tokens that follow similar tokens.
+There is one attention head with a learned bias per distance and a residual connection. A hierarchical softmax over the
+whole vocabulary turns the outcome into the probability of the next token. All parameters are rows of one matrix, and
+all learn by one rule: AdaGrad with one running sum of squares, the *energy*, for each row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
-from halfstar.llm.arrays import bounds_of, row_sums
+from halfstar.llm.arrays import bounds_of, row_sums, run_bounds
+from halfstar.llm.softmax import TokenTree, TreePass, exp_in_place, row_totals, sum_runs
 
-WIDTH = 8
+WIDTH = 16
 CONTEXT = 16
-CLASSES = 16
+BRANCHES = 24
 
-# For the classes and shares, each token is counted by its neighbour group: the id before it modulo this prime.
-NEIGHBOUR_GROUPS = 127
-CLUSTERING_STARTS, CLUSTERING_ROUNDS = 8, 20
+SCORING_BATCH_TOKENS = 8192
+TRAINING_BATCH_TOKENS = 4096
 
-SCORING_BATCH_TOKENS = 16384
-MIN_TRAINING_BATCH_TOKENS, MAX_TRAINING_BATCH_TOKENS = 256, 16384
-WANTED_STEPS = 500
-EMBEDDING_RATE = 10
+# Every position depends on the two projections, so they take shorter steps.
+LEARNING_RATE = 0.5
+PROJECTION_LEARNING_RATE = 0.05
 
-# Logits are clipped to this size, which spares the softmax a search for their maximum.
-MAX_LOGIT = 30.0
+# The energy that every row starts with, which keeps the first steps of rare tokens short.
+FIRST_ENERGY = 0.1
+
+# A step is sized as if its gradient had already come this often, so that a sudden large one cannot throw a row far.
+DAMPING = 30
 
 
 class Layers(NamedTuple):
@@ -40,51 +42,40 @@ class Layers(NamedTuple):
     query_key: np.ndarray
     value: np.ndarray
     distance_bias: np.ndarray
-    output: np.ndarray
-    class_bias: np.ndarray
+    edges: np.ndarray
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """``parameters`` is one flat vector, so that copies trained side by side can be averaged."""
-
-    token_classes: np.ndarray
-    token_log_shares: np.ndarray
-    parameters: np.ndarray
-    width: int
+    tree: TokenTree
     context: int
-    n_classes: int
+    parameters: np.ndarray
+    energies: np.ndarray
 
     @classmethod
     def untrained(
-        cls, neighbours: np.ndarray, width: int = WIDTH, context: int = CONTEXT, classes: int = CLASSES, seed: int = 0
+        cls, counts: np.ndarray, width: int = WIDTH, context: int = CONTEXT, branches: int = BRANCHES, seed: int = 0
     ) -> AttentionModel:
-        """A model that predicts about the smoothed frequency of each class.
-
-        ``neighbours`` counts each token (a row) by its neighbour group. The last token is the end of a text.
-        """
-        if min(context, width) < 2 or context % 2 or width % 2:
-            raise ValueError("the context and the width must be positive and even")
-        counts, random = neighbours.sum(axis=1) + 0.1, np.random.default_rng(seed)
-        token_classes = _cluster(neighbours, classes, random)
-        class_counts = np.bincount(token_classes, counts)
-        size = width * (len(counts) + 2 * width + len(class_counts)) + context + len(class_counts)
-        parameters = random.normal(0, 0.5 / np.sqrt(width), size).astype(np.float32)
-        log_shares = _log_shares(neighbours, token_classes, counts / class_counts[token_classes])
-        model = cls(token_classes, log_shares, parameters, width, context, len(class_counts))
-        *_, distance_bias, _, class_bias = model.layers(parameters)
-        distance_bias[:], class_bias[:] = -np.log1p(np.arange(context)), np.log(class_counts / counts.sum())
+        """A model that gives all branches of a node the same chance. The last token counted is the end of a text."""
+        if min(context, width, branches) < 2 or context % 2 or width % 2:
+            raise ValueError("the context and the width must be positive and even, and a node needs two branches")
+        tree = TokenTree.of(counts, branches)
+        n_rows = _first_rows(tree, width, context)[-1]
+        parameters = np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(width), (n_rows, width)).astype(np.float32)
+        model = cls(tree, context, parameters, np.full(n_rows, FIRST_ENERGY, np.float32))
+        model.layers.distance_bias[:], model.layers.edges[:] = -np.log1p(np.arange(context)), 0
+        # What all embeddings have in common serves the edges as a bias.
+        model.layers.embeddings[:, 0] = 1
         return model
 
     @property
     def end_id(self) -> int:
-        return len(self.token_classes) - 1
+        return len(self.tree) - 1
 
-    def layers(self, flat: np.ndarray) -> Layers:
-        square, width, classes = (self.width, self.width), self.width, self.n_classes
-        shapes = [(self.end_id + 1, width), square, square, (self.context,), (width, classes), (classes,)]
-        edges = bounds_of(np.array([np.prod(shape) for shape in shapes]))
-        return Layers(*[flat[start:end].reshape(shape) for start, end, shape in zip(edges, edges[1:], shapes)])
+    @property
+    def layers(self) -> Layers:
+        layers = Layers(*np.split(self.parameters, self._first_rows[1:-1]))
+        return layers._replace(distance_bias=layers.distance_bias.ravel()[: self.context])
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability; each text must close with the end id.
@@ -92,7 +83,7 @@ class AttentionModel:
         Windows overlap by half. Each scores only its second half, so every token is scored once, and with at least
         half a context before it wherever its text is long enough.
         """
-        half, layers, groups = self.context // 2, self.layers(self.parameters), self.token_log_shares.shape[1]
+        half, layers = self.context // 2, self.layers
         inputs, targets, real, block_bounds = self._blocks(ids, bounds, half)
         inputs, opens_text = np.vstack([inputs[:1], inputs]), np.zeros(len(targets), bool)
         opens_text[block_bounds[:-1]] = True
@@ -101,41 +92,49 @@ class AttentionModel:
         for first in range(0, len(targets), step):
             batch = slice(first, first + step)
             vectors = layers.embeddings.take(inputs[first : first + step + 1], axis=0)
-            windows = as_strided(vectors, (len(vectors) - 1, self.context, self.width), vectors.strides)
-            tokens = targets[batch].astype(np.intp)
-            scores = Pass(layers, windows, half, opens_text[batch]).log_chances(self.token_classes.take(tokens))
-            shares = self.token_log_shares.take(tokens * groups + inputs[1:][batch] % groups)
-            totals[batch] = _totals((scores + shares) * real[batch])
+            windows = as_strided(vectors, (len(vectors) - 1, self.context, vectors.shape[2]), vectors.strides)
+            hidden = AttentionPass(layers, windows, half, opens_text[batch]).hidden
+            scores = TreePass(self.tree, layers.edges, hidden, targets[batch].ravel().astype(np.intp)).log_chances()
+            totals[batch] = row_totals(scores.reshape(-1, half) * real[batch])
         return row_sums(totals, block_bounds)
 
-    def trained(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> AttentionModel:
-        """The model after one pass over all given tokens in shuffled windows, at a rate that falls to zero.
-
-        The dense layers learn by Adam. Embeddings get sparse steps, which are shorter for more frequent tokens.
+    def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some windows, the distinct rows on which the real positions' summed loss depends, and its gradient."""
+        layers, tokens, scored = self.layers, inputs.astype(np.intp), np.flatnonzero(real)
+        attention = AttentionPass(layers, layers.embeddings.take(tokens, axis=0), self.context)
+        hidden, wanted = attention.hidden.take(scored, axis=0), targets.take(scored).astype(np.intp)
+        by_hidden = np.zeros_like(attention.hidden)
+        by_hidden[scored], edges, by_edges = TreePass(self.tree, layers.edges, hidden, wanted).gradients()
+        by_inputs, by_dense = attention.gradients(by_hidden)
+
+        packed = np.sort(tokens.ravel() << 32 | np.arange(tokens.size))
+        bounds, (_, first_dense, *_, first_edge, _) = run_bounds(packed >> 32), self._first_rows
+        by_embeddings = sum_runs(by_inputs.take(packed & 0xFFFFFFFF, axis=0), bounds)
+        rows = [packed[bounds[:-1]] >> 32, np.arange(first_dense, first_edge), first_edge + edges]
+        return np.concatenate(rows), np.concatenate([by_embeddings, by_dense, by_edges])
+
+    def trained(self, ids: np.ndarray, bounds: np.ndarray, progress: tuple[float, float] = (0, 1)) -> AttentionModel:
+        """The model after one pass over all given tokens in shuffled windows.
+
+        The rate falls to zero over a whole training, of which this pass is the part between the two ``progress`` marks.
         """
-        inputs, targets, real, _ = self._blocks(ids, bounds, self.context)
-        batch_tokens = np.clip(inputs.size // WANTED_STEPS, MIN_TRAINING_BATCH_TOKENS, MAX_TRAINING_BATCH_TOKENS)
-        batches = np.array_split(np.random.default_rng(0).permutation(len(inputs)), max(1, inputs.size // batch_tokens))
-        per_batch = np.bincount(ids, minlength=self.end_id + 1) * (batch_tokens / len(ids))
-        token_rates = (EMBEDDING_RATE / np.sqrt(1 + per_batch)).astype(np.float32)
-
-        parameters = self.parameters.copy()
-        layers = self.layers(parameters)
-        embeddings, dense = layers.embeddings, parameters[layers.embeddings.size :]
-        momentum, energy = np.zeros_like(dense), np.zeros_like(dense)
-        for step, batch in enumerate(batches, 1):
-            tokens, rate = inputs.take(batch, axis=0).astype(np.intp), learning_rate * (1 - (step - 1) / len(batches))
-            classes = self.token_classes.take(targets.take(batch, axis=0))
-            passed = Pass(layers, embeddings.take(tokens, axis=0), self.context)
-            by_input, by_dense = passed.gradients(classes, real.take(batch, axis=0))
-            momentum += 0.1 * (by_dense - momentum)
-            energy += 0.01 * (by_dense * by_dense - energy)
-            dense -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)
-            moves = by_input.clip(-1, 1) * np.repeat(-rate * token_rates[tokens], self.width).reshape(by_input.shape)
-            # Seen as complex numbers, two coordinates are scattered at once.
-            for column, move in zip(embeddings.view(np.complex64).T, moves.view(np.complex64).T):
-                np.add.at(column, tokens.ravel(), move)
-        return replace(self, parameters=parameters)
+        blocks = self._blocks(ids, bounds, self.context)[:3]
+        order, size = np.random.default_rng(0).permutation(len(blocks[0])), -(-TRAINING_BATCH_TOKENS // self.context)
+        model = replace(self, parameters=self.parameters.copy(), energies=self.energies.copy())
+        rates = np.full(len(self.energies), LEARNING_RATE, np.float32)
+        rates[self._first_rows[1] : self._first_rows[3]] = PROJECTION_LEARNING_RATE
+        for first in range(0, len(order), size):
+            rows, gradient = model.gradient(*[column.take(order[first : first + size], axis=0) for column in blocks])
+            squares = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            model.energies[rows] += squares
+            left = 1 - float(np.interp(first, (0, len(order)), progress))
+            gradient *= (left * rates[rows] / np.sqrt(model.energies[rows] + DAMPING * squares))[:, None]
+            model.parameters[rows] = np.subtract(model.parameters.take(rows, axis=0), gradient, out=gradient)
+        return model
+
+    @cached_property
+    def _first_rows(self) -> np.ndarray:
+        return _first_rows(self.tree, self.parameters.shape[1], self.context)
 
     def _blocks(self, ids: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
         """Each text padded to whole blocks: inputs, targets, which of them are real, and the bounds in blocks."""
@@ -148,8 +147,8 @@ class AttentionModel:
         return np.roll(targets, 1), targets, real, block_bounds
 
 
-class Pass:
-    """The forward pass over windows of input vectors, for the last ``scored`` positions of each.
+class AttentionPass:
+    """The forward pass over windows of input vectors, to a ``hidden`` vector for the last ``scored`` positions of each.
 
     With a single head, the query and key projections only ever appear as their product, so that is one matrix. And the
     value projection can follow the weighted sum, where it is needed once per scored position.
@@ -161,97 +160,41 @@ class Pass:
         self.queries = (self.own @ layers.query_key).reshape(-1, scored, width)
 
         self.distances = _distances(scored, context)
-        self.attention = _exp(self.queries @ windows.swapaxes(1, 2))
+        self.attention = exp_in_place(self.queries @ windows.swapaxes(1, 2))
         self.attention *= np.exp(layers.distance_bias)[self.distances] * (self.distances >= 0)
         if opens_text is not None:
             self.attention[opens_text, :, : context - scored] = 0
-        self.normalisers = np.repeat(1 / _totals(self.attention), width).reshape(-1, width)
-        self.attended = (self.attention @ windows).reshape(-1, width) * self.normalisers
-
-        self.hidden = self.attended @ layers.value + self.own
-        self.odds = _exp(self.hidden @ layers.output)
-        self.class_odds = np.exp(layers.class_bias)
-        self.odds_totals = self.odds @ self.class_odds
-
-    def log_chances(self, classes: np.ndarray) -> np.ndarray:
-        odds = self.odds.take(self._cells(classes)) * self.class_odds.take(classes.ravel())
-        return np.log(odds / self.odds_totals).reshape(classes.shape)
-
-    def gradients(self, classes: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the real positions' summed loss by each input vector, and by the dense layers as one vector.
-
-        All positions must have been scored. The pass is used up.
-        """
-        by_logits, layers, windows = self.odds, self.layers, self.windows
-        by_logits *= self.class_odds
-        by_logits *= (real.ravel() / self.odds_totals)[:, None]
-        by_logits.ravel()[self._cells(classes)] -= real.ravel()
-        by_hidden = by_logits @ layers.output.T
-
-        by_sum = by_hidden @ layers.value.T
-        by_sum *= self.normalisers
-        by_scores = by_sum.reshape(windows.shape) @ windows.swapaxes(1, 2)
-        by_scores -= _totals(by_sum * self.attended).reshape(*classes.shape, 1)
+        self.attention *= (1 / row_totals(self.attention)).reshape(-1, scored, 1)
+        self.attended = (self.attention @ windows).reshape(-1, width)
+        self.hidden = self.attended @ layers.value
+        self.hidden += self.own
+
+    def gradients(self, by_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient by each input vector, and by the rows of the dense layers. All positions must have been scored."""
+        layers, windows, width = self.layers, self.windows, self.own.shape[1]
+        by_attended = (by_hidden @ layers.value.T).reshape(windows.shape)
+        by_scores = by_attended @ windows.swapaxes(1, 2)
+        by_scores -= row_totals(by_scores * self.attention).reshape(*windows.shape[:2], 1)
         by_scores *= self.attention
         by_queries = (by_scores @ windows).reshape(self.own.shape)
         by_windows = by_scores.swapaxes(1, 2) @ self.queries
-        by_windows += self.attention.swapaxes(1, 2) @ by_sum.reshape(windows.shape)
+        by_windows += self.attention.swapaxes(1, 2) @ by_attended
 
         by_inputs = by_windows.reshape(self.own.shape)
         by_inputs += by_hidden
         by_inputs += by_queries @ layers.query_key.T
-        by_dense = [
-            self.own.T @ by_queries,
-            self.attended.T @ by_hidden,
-            np.bincount(np.maximum(self.distances, 0).ravel(), _column_totals(by_scores)),
-            self.hidden.T @ by_logits,
-            _column_totals(by_logits),
-        ]
-        return by_inputs, np.concatenate([part.ravel() for part in by_dense], dtype=by_inputs.dtype)
-
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(0, self.odds.size, self.odds.shape[1]) + classes.ravel()
-
-
-def _cluster(neighbours: np.ndarray, classes: int, random: np.random.Generator) -> np.ndarray:
-    """Number the tokens' classes without gaps, by k-means under the log loss from several random starts."""
-    seen = np.flatnonzero(neighbours.any(axis=1))
-    counts, outcomes = neighbours[seen].astype(np.float64), []
-    for _ in range(CLUSTERING_STARTS):
-        labels = random.integers(classes, size=len(seen))
-        for _ in range(CLUSTERING_ROUNDS):
-            centres = np.eye(classes)[labels].T @ counts + 0.5
-            fits = counts @ np.log(centres / centres.sum(axis=1, keepdims=True)).T
-            labels = fits.argmax(axis=1)
-        outcomes.append((fits.max(axis=1).sum(), labels))
-    token_classes = np.zeros(len(neighbours), np.intp)
-    token_classes[seen] = np.unique(max(outcomes, key=lambda outcome: outcome[0])[1], return_inverse=True)[1]
-    return token_classes
-
-
-def _log_shares(neighbours: np.ndarray, token_classes: np.ndarray, overall: np.ndarray) -> np.ndarray:
-    """Each token's share of its class in each neighbour group, smoothed toward its overall share by Witten-Bell."""
-    log_shares = np.empty(neighbours.shape, np.float32)
-    for group, counts in enumerate(neighbours.T):
-        totals, priors = np.bincount(token_classes, counts), np.bincount(token_classes, counts > 0) + 1
-        log_shares[:, group] = np.log((counts + priors[token_classes] * overall) / (totals + priors)[token_classes])
-    return log_shares
+        by_pairs = np.ones(len(windows), windows.dtype) @ by_scores.reshape(len(windows), -1)
+        by_distance = np.bincount(self.distances.clip(0).ravel(), by_pairs, -(-windows.shape[1] // width) * width)
+        by_dense = self.own.T @ by_queries, self.attended.T @ by_hidden, by_distance.reshape(-1, width)
+        return by_inputs, np.concatenate(by_dense, dtype=windows.dtype)
+
+
+def _first_rows(tree: TokenTree, width: int, context: int) -> np.ndarray:
+    """The row at which each layer starts, and the number of all rows."""
+    return bounds_of(np.array([len(tree), width, width, -(-context // width), tree.n_nodes * tree.branches]))
 
 
 @cache
 def _distances(scored: int, context: int) -> np.ndarray:
     """How far back each position of a window lies from each scored one; negative for the future."""
     return np.arange(context - scored, context)[:, None] - np.arange(context)
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-
-
-def _totals(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows, a product with ones is several times faster than ``sum``."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def _column_totals(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values.reshape(len(values), -1)

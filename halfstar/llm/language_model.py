@@ -1,8 +1,8 @@
 """Train the self-attention model on a whole corpus, and score texts with it.
 
-Training is one epoch of local SGD with parameter averaging. Documents are dealt by hash into shards of bounded size.
-In each round, every task trains a copy of the model on one shard, and Spark averages their changes. Each round has
-eight times the shards of the one before, so that copies start close together and the rounds stay few.
+Training is one epoch of local updates with parameter averaging, by the same rule at every size. Documents are dealt by
+hash into a fixed number of rounds, and each round into shards of bounded size. Every shard trains a copy of the model,
+and Spark averages each row of parameters over the copies that changed it. A larger corpus only has more copies.
 """
 
 from __future__ import annotations
@@ -18,26 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import from_binary, to_binary
-from halfstar.llm.attention import CLASSES, CONTEXT, NEIGHBOUR_GROUPS, WIDTH, AttentionModel
+from halfstar.llm.attention import BRANCHES, CONTEXT, WIDTH, AttentionModel
 from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each, map_groups
 from halfstar.llm.encoding import Encoder
 from halfstar.sources.scratch import materialize
 
-SHARD_BYTES = 24 << 20
-ROUND_GROWTH = 8
-FIRST_LEARNING_RATE, LATER_LEARNING_RATE = 0.02, 0.005
+ROUNDS = 4
+SHARD_BYTES = 8 << 20
+
+# Changes are averaged as whole multiples of this, so that their sums are exact in any order.
+CHANGE_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
 class SubwordCorpus:
-    """A corpus stored as ``doc_id`` and ``ids``, so that it is tokenized once. The last id closes every text.
+    """A corpus stored as ``doc_id``, ``ids`` and ``round``, so that it is tokenized once.
 
-    A null or empty text is that end id alone. For null and repeated ids, see ``Corpus.of``.
+    The last id closes every text. A null or empty text is that end id alone, and a very long one is learned and scored
+    whole. Rows without an id are left out, and rows that share one count once, with the greatest text. Other columns
+    are ignored, and an empty table gives no scores.
     """
 
     rows: DataFrame
     vocabulary_size: int
-    n_shards: int
+    n_copies: int
 
     @classmethod
     def of(cls, corpus: Corpus, encoder: Encoder, shard_bytes: int = SHARD_BYTES, lower: bool = False) -> SubwordCorpus:
@@ -48,19 +52,19 @@ class SubwordCorpus:
             ids, bounds = encoder.encode(pc.ascii_lower(batch["text"]) if lower else batch["text"], end_id)
             return batch["doc_id"], to_binary(ids.astype(np.min_scalar_type(end_id)), bounds)
 
-        rows = materialize(map_each(corpus.rows, encode, "doc_id long, ids binary"))
-        return cls(rows, end_id + 1, corpus.n_groups(shard_bytes))
+        encoded = map_each(corpus.rows, encode, "doc_id long, ids binary")
+        rows = materialize(encoded.withColumn("round", F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))), ["round"])
+        return cls(rows, end_id + 1, corpus.n_groups(ROUNDS * shard_bytes))
 
     def where(self, condition: Column) -> SubwordCorpus:
         return replace(self, rows=self.rows.where(condition))
 
-    def train(self, width: int = WIDTH, context: int = CONTEXT, classes: int = CLASSES) -> AttentionModel:
+    def train(self, width: int = WIDTH, context: int = CONTEXT, branches: int = BRANCHES) -> AttentionModel:
         """Learn from every token once. The outcome does not depend on partitioning. Without rows it stays untrained."""
-        model, first = AttentionModel.untrained(self._neighbour_counts(), width, context, classes), 0
-        dealt = self.rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.n_shards)))
-        while first < self.n_shards:
-            end, rate = first * ROUND_GROWTH + 1, LATER_LEARNING_RATE if first else FIRST_LEARNING_RATE
-            model, first = _averaged_round(model, dealt.where(F.col("shard").between(first, end - 1)), rate), end
+        model = AttentionModel.untrained(self._token_counts(), width, context, branches)
+        dealt = self.rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "round"), F.lit(self.n_copies)))
+        for number in range(ROUNDS):
+            model = _averaged_round(model, dealt.where(F.col("round") == number), number)
         return model
 
     def score(self, model: AttentionModel) -> DataFrame:
@@ -73,38 +77,42 @@ class SubwordCorpus:
 
         return map_each(self.rows, judge, "doc_id long, n_subwords long, score double")
 
-    def _neighbour_counts(self) -> np.ndarray:
-        """How often each token follows each group of tokens. The vocabulary bounds what is collected."""
-        end_id, n_cells = self.vocabulary_size - 1, self.vocabulary_size * NEIGHBOUR_GROUPS
+    def _token_counts(self) -> np.ndarray:
+        """How often each token occurs. The vocabulary bounds what is collected."""
+        size = self.vocabulary_size
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            cells = np.zeros(n_cells, np.int64)
+            seen = np.zeros(size, np.int64)
             for batch in batches:
-                ids = from_binary(batch["ids"], np.min_scalar_type(end_id))[0]
-                np.add.at(cells, ids.astype(np.int64) * NEIGHBOUR_GROUPS + np.roll(ids, 1) % NEIGHBOUR_GROUPS, 1)
-            filled = np.flatnonzero(cells)
-            yield filled, cells[filled]
+                seen += np.bincount(from_binary(batch["ids"], np.min_scalar_type(size - 1))[0], minlength=size)
+            yield np.flatnonzero(seen), seen[seen > 0]
 
-        totals = map_batches(self.rows, count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        cells = np.zeros(n_cells, np.int64)
-        cells[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-        return cells.reshape(-1, NEIGHBOUR_GROUPS)
+        counted = map_batches(self.rows.select("ids"), count, "token int, n long")
+        totals, counts = counted.groupBy("token").agg(F.sum("n").alias("n")).toArrow(), np.zeros(size, np.int64)
+        counts[totals["token"].to_numpy()] = totals["n"].to_numpy()
+        return counts
 
 
-def _averaged_round(model: AttentionModel, shards: DataFrame, learning_rate: float) -> AttentionModel:
-    """Each shard reports its changes times its number of tokens, and that number itself under the index -1."""
-    shared = shards.sparkSession.sparkContext.broadcast(model)
+def _averaged_round(model: AttentionModel, shards: DataFrame, number: int) -> AttentionModel:
+    """Each copy reports the rows that it changed. The size of the model bounds what is collected."""
+    shared, state = shards.sparkSession.sparkContext.broadcast(model), _state(model)
+    names = [f"change_{column}" for column in range(state.shape[1])]
 
     def train_copy(shard: pa.RecordBatch) -> Columns:
         start = shared.value
         ids, bounds = from_binary(shard.sort_by("doc_id")["ids"], np.min_scalar_type(start.end_id))
-        change = start.trained(ids, bounds, learning_rate).parameters.astype(np.float64) - start.parameters
-        changed = np.flatnonzero(change)
-        return np.append(changed, -1), np.append(change[changed], 1) * len(ids)
-
-    changes = map_groups(shards, ["shard"], train_copy, "index int, change double")
-    summed = materialize(changes.groupBy("index").agg(F.sum("change").alias("change"))).toArrow()
-    totals = np.zeros(len(model.parameters) + 1)
-    totals[summed["index"].to_numpy()] = summed["change"].to_numpy()
+        changes = _state(start.trained(ids, bounds, (number / ROUNDS, (number + 1) / ROUNDS))) - _state(start)
+        rows = np.flatnonzero(changes.any(axis=1))
+        return rows, *np.rint(changes[rows] / CHANGE_STEP).astype(np.int64).T
+
+    reported = map_groups(shards, ["shard"], train_copy, ", ".join(f"{name} long" for name in ["row", *names]))
+    means = [(F.sum(name) * CHANGE_STEP / F.count("*")).cast("float").alias(name) for name in names]
+    rows, *changes = (column.to_numpy() for column in materialize(reported.groupBy("row").agg(*means)).toArrow().columns)
+    state[rows] += np.column_stack(changes)
     shared.unpersist()
-    return replace(model, parameters=(model.parameters + totals[:-1] / max(totals[-1], 1)).astype(np.float32))
+    return replace(model, parameters=state[:, :-1].copy(), energies=np.exp(state[:, -1]))
+
+
+def _state(model: AttentionModel) -> np.ndarray:
+    """Each row of parameters, followed by the logarithm of its energy."""
+    return np.column_stack([model.parameters, np.log(model.energies)])

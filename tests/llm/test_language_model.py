@@ -2,38 +2,41 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of
-from halfstar.llm.attention import AttentionModel, Pass
+from halfstar.llm.attention import AttentionModel
 from halfstar.llm.corpus import Corpus
+from halfstar.llm.encoding import parse_vocabulary, vocabulary_file
 from halfstar.llm.language_model import SubwordCorpus
-from halfstar.llm.queries import language_model_scores
+from halfstar.llm.queries import MULTILINGUAL_VOCABULARY, language_model_scores
 from halfstar.llm.word_baseline import unigram_scores
 from tests.comparison import rows_of
 from tests.llm.samples import docs_frame, odd_rows, read_rows, texts_by_id, words_of
 
-VOCABULARY, GROUPS = 12, 5
+VOCABULARY, BRANCHES = 13, 3
 
 
 @pytest.fixture
 def model():
     """Random weights in double precision."""
     rng = np.random.default_rng(0)
-    start = AttentionModel.untrained(rng.integers(0, 9, (VOCABULARY, GROUPS)) ** 3, width=4, context=6, classes=3)
-    return replace(start, parameters=rng.normal(0, 0.7, len(start.parameters)))
+    start = AttentionModel.untrained(rng.integers(0, 9, VOCABULARY) ** 3, width=4, context=6, branches=BRANCHES)
+    return replace(start, parameters=rng.normal(0, 0.7, start.parameters.shape))
 
 
 def next_token_chances(model, before):
     """The model written out for a single position."""
-    embeddings, query_key, value, distance_bias, output, class_bias = model.layers(model.parameters)
+    (embeddings, query_key, value, distance_bias, edges), tree = model.layers, model.tree
     inputs = embeddings[before]
     weights = np.exp(inputs @ (inputs[-1] @ query_key) + distance_bias[: len(before)][::-1])
-    odds = np.exp((inputs[-1] + weights @ inputs @ value / weights.sum()) @ output + class_bias)
-    return (odds / odds.sum())[model.token_classes] * np.exp(model.token_log_shares[:, before[-1] % GROUPS])
+    odds = np.exp(edges @ (inputs[-1] + weights @ inputs @ value / weights.sum())).reshape(-1, BRANCHES)
+    chances = (odds / odds.sum(axis=1, keepdims=True)).ravel()
+    return chances[tree.first_edges] * [chances[tree.edges[start:end]].prod() for start, end in pairwise(tree.bounds)]
 
 
 def test_overlapping_windows_score_each_token_once_from_its_own_past(model):
@@ -50,38 +53,31 @@ def test_overlapping_windows_score_each_token_once_from_its_own_past(model):
 
 def test_the_gradients_equal_finite_differences(model):
     rng = np.random.default_rng(2)
-    tokens, classes = rng.integers(0, VOCABULARY, (3, 6)), rng.integers(0, model.n_classes, (3, 6))
-    real = rng.random((3, 6)) < 0.8
-
-    def forward(parameters):
-        layers = model.layers(parameters)
-        return Pass(layers, layers.embeddings[tokens], 6)
+    (inputs, targets), real = rng.integers(0, VOCABULARY, (2, 5, 6)), rng.random((5, 6)) < 0.8
 
     def loss(change):
-        return -(forward(model.parameters + change).log_chances(classes) * real).sum()
+        changed = replace(model, parameters=model.parameters + change.reshape(model.parameters.shape))
+        scored = zip(*np.nonzero(real))
+        return -sum(math.log(next_token_chances(changed, inputs[row, : at + 1])[targets[row, at]]) for row, at in scored)
 
-    by_inputs, by_dense = forward(model.parameters).gradients(classes, real)
-    gradient = np.append(np.eye(VOCABULARY)[tokens.ravel()].T @ by_inputs, by_dense)
-    steps = 1e-6 * np.eye(len(model.parameters))
-    assert gradient == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in steps], abs=1e-5)
+    gradient = np.zeros(model.parameters.shape)
+    rows, gradient[rows] = model.gradient(inputs, targets, real)
+    steps = 1e-6 * np.eye(gradient.size)
+    assert gradient.ravel() == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in steps], abs=1e-5)
 
 
 def test_attention_learns_what_the_previous_token_cannot_tell():
     # Each text is a random token, a constant one, and the first again.
-    firsts = np.random.default_rng(3).integers(0, 4, 6000)
-    ids, bounds = np.column_stack([firsts, [4] * 6000, firsts, [5] * 6000]).ravel(), np.arange(0, 24_001, 4)
-    model = AttentionModel.untrained(np.diag(np.bincount(ids)), context=4, classes=60)
-    for _ in range(4):
-        model = model.trained(ids, bounds, 0.02)
-    assert math.log(4) - 0.01 < -model.log_probabilities(ids, bounds).mean() < 1.3 * math.log(4)
+    firsts = np.random.default_rng(3).integers(0, 4, 100_000)
+    ids = np.column_stack(np.broadcast_arrays(firsts, 4, firsts, 5)).ravel()
+    bounds = np.arange(0, len(ids) + 1, 4)
+    model = AttentionModel.untrained(np.bincount(ids), context=4).trained(ids, bounds)
+    assert math.log(4) - 0.01 < -model.log_probabilities(ids, bounds).mean() < 1.05 * math.log(4)
 
 
-def test_tokens_of_one_class_are_told_apart_by_the_token_before():
-    # The only training text is 0, 1, 2 and the end, fifty times.
-    model = AttentionModel.untrained(50 * np.roll(np.eye(4, dtype=int), 1, axis=0), classes=1)
-    seen, reversed_text = model.log_probabilities(np.array([0, 1, 2, 3, 2, 1, 0, 3]), np.array([0, 4, 8]))
-    assert seen == pytest.approx(4 * math.log(50.5 / 52), abs=1e-5)
-    assert reversed_text == pytest.approx(4 * math.log(0.5 / 52))
+def test_counts_shape_the_tree_but_give_no_probability():
+    model = AttentionModel.untrained(np.array([900, 40, 30, 20, 10]), branches=3)
+    assert next_token_chances(model, [4]) == pytest.approx([1 / 3, 1 / 3, 1 / 9, 1 / 9, 1 / 9])
 
 
 def test_lower_case_is_optional_and_changes_only_a_to_z(spark, encoder):
@@ -106,9 +102,9 @@ def test_the_baseline_is_exact_however_few_words_are_broadcast(odd_docs, trained
 
 
 def test_averaged_shards_learn_and_every_odd_row_gets_a_score(odd_docs, no_docs, encoder):
-    subwords = SubwordCorpus.of(Corpus.of(odd_docs), encoder, shard_bytes=100_000)
+    subwords = SubwordCorpus.of(Corpus.of(odd_docs), encoder, shard_bytes=20_000)
     model, untrained = subwords.train(), SubwordCorpus.of(Corpus.of(no_docs), encoder).train()
-    assert subwords.n_shards > 2
+    assert subwords.n_copies > 2
     assert replace(subwords, rows=subwords.rows.repartition(3)).train().parameters == pytest.approx(
         model.parameters, abs=1e-6
     )
@@ -123,7 +119,20 @@ def test_averaged_shards_learn_and_every_odd_row_gets_a_score(odd_docs, no_docs,
     assert subwords.where(F.lit(False)).score(model).collect() == []
 
 
-def test_the_query_has_an_exact_baseline_and_a_model_that_generalises(spark, medium_dir):
+def bigram_log10(training, held_out, size):
+    """The score of a bigram model with interpolated Kneser-Ney smoothing."""
+    pairs, firsts = Counter(pairwise(training)), Counter(training[:-1])
+    followers, leaders = Counter(first for first, _ in pairs), Counter(second for _, second in pairs)
+
+    def chance(first, second):
+        lower = (leaders[second] + 0.01) / (len(pairs) + 0.01 * size)
+        own = max(pairs[first, second] - 0.75, 0)
+        return (own + 0.75 * followers[first] * lower) / firsts[first] if firsts[first] else lower
+
+    return sum(math.log10(chance(*pair)) for pair in pairwise(training[-1:] + held_out))
+
+
+def test_the_query_has_an_exact_baseline_and_a_model_that_beats_a_bigram(spark, medium_dir):
     def trains(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 7 != 2
 
@@ -135,3 +144,9 @@ def test_the_query_has_an_exact_baseline_and_a_model_that_generalises(spark, med
     held_out = [row for row in rows if row.held_out]
     # Token frequencies alone give a perplexity of over 300.
     assert 10 ** -(sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out)) < 85
+
+    vocabulary, ids = parse_vocabulary(vocabulary_file(MULTILINGUAL_VOCABULARY).read_bytes()), {True: [], False: []}
+    for doc_id, text in read_rows(medium_dir, "documents", "doc_id", "text"):
+        ids[trains(doc_id)] += [*vocabulary.encode((text or "").encode().lower().decode()), vocabulary.size]
+    assert sum(row.n_subwords for row in held_out) == len(ids[False])
+    assert sum(row.score for row in held_out) > 0.98 * bigram_log10(ids[True], ids[False], vocabulary.size + 1)
