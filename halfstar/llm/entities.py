@@ -3,51 +3,16 @@
 from __future__ import annotations
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
-from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "alice anna barbara camille carmen claudia elena elizabeth emily emma fatima hannah helen isabel jane jennifer "
-        "jessica julia karen laura linda lucia maria marie mary olivia patricia priya sarah sophie susan ursula"
-    ),
-    ("Latin", "male"): (
-        "ahmed andrew antonio carlos charles daniel david george hans henry jacques james javier john joseph juan "
-        "klaus lucas michael miguel nicolas oliver paul peter pierre rahul richard robert stefan steven thomas william"
-    ),
-    ("Cyrillic", "female"): "анна дарья екатерина елена ирина мария наталья ольга светлана татьяна",
-    ("Cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
-    ("Greek", "female"): "αναστασία βασιλική δήμητρα ελένη κατερίνα μαρία",
-    ("Greek", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης",
-}
-NAME_GROUPS = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
-
-# Forms of address, and the gender that they reveal.
-TITLES = {
-    "Mr": "male", "Herr": "male", "Monsieur": "male", "Sr": "male", "Señor": "male",
-    "Mrs": "female", "Ms": "female", "Frau": "female", "Madame": "female", "Mme": "female", "Sra": "female",
-    "Señora": "female", "Dr": "neutral", "Prof": "neutral",
-}
-
-# Endings that show the gender of a Russian or Greek family name. Only the stem before them is personal.
-FAMILY_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης ας η"
-
-
-class Mention(NamedTuple):
-    """A span of a text. Mentions with the same ``kind`` and ``value`` are one entity, however they are written."""
-
-    start: int
-    end: int
-    kind: str
-    value: str
+from halfstar.llm.names import Mention, name_searches
 
 
 def luhn_remainder(digits: str) -> int:
@@ -106,33 +71,6 @@ class Detector:
                 yield Mention(*match.span("value"), self.kind, value)
 
 
-class NameDetector:
-    """Finds people by a listed given name or a title, and then every other mention of the parts of their names."""
-
-    _GIVEN = "|".join(name.capitalize() for name in NAME_GROUPS)
-    _WORD = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-    _REST = rf"(?: (?P<given>{_GIVEN})| \p{{Lu}}\.){{0,2}} (?P<family>{_WORD})"
-    _TITLE = rf"(?P<title>{'|'.join(TITLES)})\.?"
-    _PERSON = rf"\b(?:{_TITLE}(?: (?P<given>{_WORD}))?|(?P<given>{_GIVEN})){_REST}\b"
-    _ENDING = rf"(?<=...)(?:{'|'.join(FAMILY_ENDINGS.split())})$"
-
-    hint = rf"(?:{_GIVEN}|{'|'.join(TITLES)})\.? "
-
-    def find(self, text: str) -> Iterator[Mention]:
-        given, families = {}, set()
-        for person in regex.finditer(self._PERSON, text):
-            if person["family"] not in person.captures("given"):
-                unlisted = f"{TITLES.get(person['title'])}_name"
-                for name in person.captures("given"):
-                    given[name] = "given_name" if name.lower() in NAME_GROUPS else unlisted
-                families.add(regex.sub(self._ENDING, "", person["family"]))
-        for word in regex.finditer(rf"\b{self._WORD}\b", text) if families else ():
-            if word[0] in given:
-                yield Mention(*word.span(), given[word[0]], word[0].lower())
-            elif (stem := regex.sub(self._ENDING, "", word[0])) in families:
-                yield Mention(word.start(), word.start() + len(stem), "family_name", stem.lower())
-
-
 _SECRET_NAMES = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
 _KEY_PREFIXES = r"gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|AIza|eyJ|Bearer "
 
@@ -196,28 +134,42 @@ DETECTORS = (
         r"\b(?<!:)(?P<value>[23Ff][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){1,7})\b(?!:[0-9A-Fa-f])",
         _ip_address,
     ),
-    # The country code is no part of the value, so a number is the same entity with and without it.
+    # Neither a country code nor the 0 that replaces it is part of the value, so a number is one entity with either.
     Detector(
         "phone",
-        r"\+[0-9]|[0-9]{3}[.-][0-9]{4}",
+        r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}",
         r"(?<![\w+])(?:\+[17][ .-]?\(?(?P<value>[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{2}[ -]?[0-9]{2})"
-        r"|\+[2-689][0-9][ .-]?\(?(?P<value>[0-9](?:[ .()-]{0,2}[0-9]){6,11})"
-        r"|\(?(?P<value>[0-9]{3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}))\b",
+        r"|\+[2-689][0-9][ .-]?(?:\(0\) ?|\()?(?P<value>[0-9](?:[ .()-]{0,2}[0-9]){6,11})"
+        r"|\(?(?P<value>[0-9]{3}(?:\) ?|[.-])[0-9]{3}[ .-][0-9]{4}|[2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4}))\b",
+        _phone,
+    ),
+    Detector(
+        "phone",
+        r"0[1-9][0-9]{0,3}\)?[ ./-][0-9]{2}",
+        r"(?<![\w+]|[0-9][ .,/-])\(?0(?P<value>[1-9](?P<mark>[ .-])[0-9]{2}(?:(?P=mark)[0-9]{2}){3}"
+        r"|[1-9][0-9]{1,3}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4})\b(?![ .,/-][0-9])",
         _phone,
     ),
-    NameDetector(),
 )
 
 
-def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
-    """For each text that has any: its row number, the text, and its mentions in order and without overlaps."""
-    hinted = [pc.match_substring_regex(texts, detector.hint).fill_null(False) for detector in DETECTORS]
-    worthwhile = np.column_stack([hint.to_numpy(zero_copy_only=False) for hint in hinted])
-    for row in np.flatnonzero(worthwhile.any(axis=1)).tolist():
-        text, mentions = texts[row].as_py(), []
-        found = chain.from_iterable(DETECTORS[index].find(text) for index in np.flatnonzero(worthwhile[row]))
-        for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
+def find_mentions(texts: pa.Array, ordinary: Container[str] = ()) -> Iterator[tuple[int, str, list[Mention]]]:
+    """For each text that has any: its row number, the text, and its mentions in order and without overlaps.
+
+    ``ordinary`` holds the words, in lower case, that are no sign of a name when they are capitalised.
+    """
+    found = defaultdict(list)
+    for detector in DETECTORS:
+        hinted = pc.match_substring_regex(texts, detector.hint).fill_null(False).to_numpy(zero_copy_only=False)
+        for row in np.flatnonzero(hinted).tolist():
+            found[row] += detector.find(texts[row].as_py())
+    for row, search in name_searches(texts):
+        found[row] += search.people(ordinary)
+
+    for row in sorted(found):
+        mentions = []
+        for mention in sorted(found[row], key=lambda mention: (mention.start, -mention.end)):
             if not mentions or mentions[-1].end <= mention.start:
                 mentions.append(mention)
         if mentions:
-            yield row, text, mentions
+            yield row, texts[row].as_py(), mentions

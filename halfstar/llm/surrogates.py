@@ -1,240 +1,255 @@
 """Replace personal data with made-up data of the same kind, so that texts stay natural and references stay intact.
 
-A surrogate is derived from a secret key, the entity and an attempt number, so every task gives an entity the same one.
-Spark then checks all entities of the corpus against each other. One whose surrogate is a real value of the corpus, or
-belongs to another entity, moves on to its next attempt. Only those few exceptions have to reach the texts.
+Each entity walks through the values of its format in an order that follows from a secret key, so every task gives it
+the same first surrogate. Spark then checks all entities of the corpus against each other. One whose surrogate is a real
+value of the corpus, or belongs to another entity, walks on. Only those exceptions have to reach the texts.
+
+Every word of a name is an entity of its own. So relatives keep sharing a family name, different people stay different,
+and ``Smith, John``, ``J. Smith`` and ``john.smith@`` still fit together.
 """
 
 from __future__ import annotations
 
 import hmac
-import ipaddress
-import logging
-import string
-from collections.abc import Mapping, Sequence
-from functools import cache, cached_property, partial, reduce
-from itertools import count
+import math
+import os
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
-from halfstar.llm.corpus import Columns, annotate, map_each, text_column, unused_name
-from halfstar.llm.entities import GIVEN_NAMES, NAME_GROUPS, Mention, find_mentions, iban_remainder, luhn_remainder
-from halfstar.sources.scratch import ScratchFolder, materialize
+from halfstar.errors import DataCheckError, HalfstarError
+from halfstar.llm.corpus import Columns, map_batches, map_each, stored
+from halfstar.llm.entities import find_mentions
+from halfstar.llm.facts import MAX_BROADCAST_BYTES, Facts
+from halfstar.llm.formats import format_of, mailbox_readings, name_at, other_letter
+from halfstar.llm.names import Mention, doubtful_words, ordinary_words
+from halfstar.operators.lookup import flag_matches, lookup
+from halfstar.sources.scratch import ScratchFolder, current_scope, scratch_scope
 
 KEY_SETTING = "spark.halfstar.surrogate.secret"
-TRIAL_KEY = "for trials only"
-
-MAX_ATTEMPTS = 40
-
-# Short formats can run out of free values, so from this attempt on a surrogate may be longer than its original.
-STRICT_ATTEMPTS = 4
+KEY_VARIABLE = "HALFSTAR_SURROGATE_SECRET"
 
-# Up to this many exceptions, of 17 bytes each, are broadcast. More are joined to the texts that need them.
-MAX_BROADCAST_EXCEPTIONS = 200_000
+DRAWS_PER_BATCH = 10_000
 
-# For each script: consonants, vowels, and the endings of female and male given names.
-SOUNDS = {
-    "Latin": ("bdfghklmnprstvz", "aeiou", "a", "o"),
-    "Cyrillic": ("бвгдзклмнпрст", "аеиоу", "а", "ий"),
-    "Greek": ("βγδθκλμνπρτφχ", "αειο", "α", "ος"),
-}
-
-_ENTITY = "tag binary, kind string, value string"
+_ENTITIES = "entities array<struct<tag: string, kind: string, value: string>>"
 _REWRITTEN = "text string, n_entities long, entities array<struct<kind: string, start: long, end: long>>"
 
 
-class Dice:
-    """A keyed source of choices: HMAC-SHA-256 in counter mode."""
-
-    def __init__(self, key: bytes, *seed: object):
-        seeded = hmac.digest(key, repr(seed).encode(), "sha256")
-        blocks = (hmac.digest(seeded, str(counter).encode(), "sha256") for counter in count())
-        self._numbers = (int.from_bytes(block[at : at + 4]) for block in blocks for at in range(0, 32, 4))
-
-    def pick(self, options: Sequence):
-        return options[next(self._numbers) % len(options)]
-
-    def reshape(self, value: str, extra: int = 0) -> str:
-        """Replace digits by digits and letters by letters of the same case and script. Hexadecimal stays so."""
-        latin = "abcdef" if len(value) >= 8 and set(value) <= set(string.hexdigits) else string.ascii_lowercase
-
-        def replace(sign: str) -> str:
-            if not sign.isalpha():
-                return self.pick(string.digits) if sign.isdigit() else sign
-            letters = latin if sign.isascii() else "".join(_sounds(sign)[:2])
-            return self.pick(letters.upper() if sign.isupper() else letters)
-
-        return "".join(map(replace, value + "0" * extra))
-
-
-def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The stand-in for an entity, in the same canonical form as its value."""
-    dice, extra = Dice(key, kind, value, attempt), attempt // STRICT_ATTEMPTS
-    match kind:
-        case "given_name":
-            return _name_rotation(key)[value]
-        case "family_name" | "female_name" | "male_name" | "neutral_name":
-            consonants, vowels, female, male = _sounds(value[0])
-            ending = {"female_name": female, "male_name": male}.get(kind, "")
-            length = (max(len(value) - len(ending), 4) + 2 * extra) | bool(ending)
-            return "".join(dice.pick(vowels if place % 2 else consonants) for place in range(length)) + ending
-        case "email":
-            mailbox, _, domain = value.rpartition("@")
-            host, _, top_level = domain.rpartition(".")
-            return f"{dice.reshape(mailbox, extra)}@{Dice(key, 'host', host).reshape(host)}.{top_level}"
-        case "card":
-            body = value[0] + dice.reshape(value[1:-1])
-            return f"{body}{-luhn_remainder(body + '0') % 10}"
-        case "iban":
-            account = dice.reshape(value[4:])
-            return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02d}{account}"
-        case "ipv4":
-            widths = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-            return ".".join(str(dice.pick(range(256) if extra else widths[len(part)])) for part in value.split("."))
-        case "ipv6":
-            digits = (sign if sign == ":" else dice.pick("123456789abcdef") for sign in value[1:])
-            return ipaddress.ip_address(value[0] + "".join(digits)).compressed
-        case "phone" | "social_security":
-            return dice.pick("234578") + dice.reshape(value[1:], extra)
-        case _:
-            return dice.reshape(value, extra)
+class MissingKeyError(HalfstarError):
+    """No secret key was given, and with a public one anyone could test guesses at the originals."""
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The key in the setting ``spark.halfstar.surrogate.secret``, or else, with a warning, a public one for trials."""
-    key = spark.conf.get(KEY_SETTING, None)
+    """The key in the setting ``spark.halfstar.surrogate.secret``, or else in ``HALFSTAR_SURROGATE_SECRET``."""
+    key = spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE)
     if not key:
-        logging.getLogger(__name__).warning("%s is not set, so anyone can test guesses at the originals", KEY_SETTING)
-    return (key or TRIAL_KEY).encode()
+        raise MissingKeyError(f"surrogates need a secret key in {KEY_SETTING} or {KEY_VARIABLE}")
+    return key.encode()
+
 
+def entity_tag(key: bytes, kind: str, value: str) -> str:
+    """Names an entity without revealing it. A name is one entity whichever gender a text takes it for."""
+    kind = "name" if kind.endswith("_name") else kind
+    return f"#{hmac.digest(key, f'tag:{kind}:{value}'.encode(), 'sha256')[:16].hex()}"
 
-def entity_tag(key: bytes, kind: str, value: str) -> bytes:
-    """Names an entity without revealing it."""
-    return hmac.digest(key, f"tag:{kind}:{value}".encode(), "sha256")[:16]
+
+def surrogates_of(
+    key: bytes, kind: str, value: str, first: int = 0, names: Mapping[str, str] | None = None
+) -> Iterator[str]:
+    """An entity's walk from the attempt ``first`` on, in the canonical form of its value. That of a name never ends."""
+    if kind.endswith("_name"):
+        return (name_at(key, kind, value, attempt) for attempt in count(first))
+    values = format_of(key, kind, value, names)
+    return (values[attempt] for attempt in range(first, values.size))
 
 
 class Pseudonymizer:
     """Gives every entity of a corpus one surrogate, and different entities different ones.
 
-    A surrogate keeps its original's script, capitals and separators, a valid checksum, and the gender of a name. None
-    equals a real value of the corpus, except that listed given names trade places with others of their gender.
+    A surrogate keeps its original's script, capitals and separators, a valid checksum, and the gender of a given name.
+    Only a name may change its length. No surrogate equals a real value of the corpus, unless those fill over half of
+    a format and must therefore trade places. The job fails only if a format has no value left at all.
     """
 
-    def __init__(self, docs: DataFrame, key: bytes, max_broadcast: int = MAX_BROADCAST_EXCEPTIONS):
+    def __init__(self, docs: DataFrame, key: bytes, broadcast_bytes: int = MAX_BROADCAST_BYTES):
         if not key:
-            raise ValueError("surrogates need a secret key")
-        self.docs, self.key, self.max_broadcast = docs, key, max_broadcast
+            raise MissingKeyError("surrogates need a secret key")
+        self.docs, self.key, self.broadcast_bytes = docs, key, broadcast_bytes
 
     def rewrite(self, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row, the columns ``keep``, the new ``text``, ``n_entities``, and the kind and new span of each.
 
-        A text without personal data, be it null or empty, stays exactly as it is. Repeated rows get equal results
-        whatever their ids. An empty table gives no rows, and kept columns with the names of the results are replaced.
+        A text of any length is searched to its end. One without personal data, be it null or empty, stays exactly as
+        it is. Repeated rows get equal results whatever their ids. An empty table gives no rows, and kept columns with
+        the names of the results are replaced.
         """
-        key = self.key
-        if self.exceptions.count() <= self.max_broadcast:
-            attempts = {bytes(tag): attempt for tag, attempt in self.exceptions.collect()}
-            shared = self.docs.sparkSession.sparkContext.broadcast(attempts)
-            return annotate(self.docs, lambda texts: _rewrite(key, texts, shared.value), _REWRITTEN, keep)
-
-        text_hash, attempts = unused_name(self.docs, "text_hash"), unused_name(self.docs, "attempts")
-        needed = self._mentions().join(self.exceptions, "tag").groupBy(F.col("text_hash").alias(text_hash))
-        per_text = materialize(needed.agg(F.collect_set(F.struct("tag", "attempt")).alias(attempts)))
-        supplied = self.docs.withColumn(text_hash, F.xxhash64(text_column())).join(per_text, text_hash, "left")
-        return annotate(supplied, partial(_rewrite_with, key), _REWRITTEN, keep, using=[attempts])
+        exceptions = self.exceptions.withColumnRenamed("tag", "key")
+        table = exceptions.unionByName(self._ordinary_words, allowMissingColumns=True)
+        facts = Facts(table, partial(_needs, self.key), _surrogates_by_key, self.broadcast_bytes)
+        return facts.annotate(self.docs, partial(_rewrite, self.key), _REWRITTEN, keep)
 
     @cached_property
     def exceptions(self) -> DataFrame:
-        """The ``tag`` and final ``attempt`` of each entity whose first surrogate collided.
+        """The ``tag`` and ``surrogate`` of each entity for which a task could not work that out by itself.
 
-        Of entities that draw the same surrogate, the first by kind and value keeps it. The tables with real values
-        that this needs are removed before it returns.
+        These are the entities that collided, names whose gender the texts disagree on (the majority decides), and mail
+        addresses that spell a name. The tables with real values that this needs are removed before it returns.
         """
-        private, key = ScratchFolder(self.docs.sparkSession), self.key
-        try:
-            entities = private.store(self._mentions().select("tag", "kind", "value").distinct())
-            pending, outcomes = entities.where(F.col("kind") != "given_name"), []
-            reserved = entities.select(F.col("value").alias("surrogate"))
-            # Reserved values have no kind, so they sort before the entities that would like to have them.
-            claims = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
-            won = (F.row_number().over(claims) == 1) & ~F.col("surrogate").isin(list(NAME_GROUPS))
-            for attempt in range(MAX_ATTEMPTS):
-                drawn = map_each(pending, partial(_draw, key, attempt), f"{_ENTITY}, surrogate string")
-                contest = drawn.unionByName(reserved, allowMissingColumns=True).withColumn("won", won)
-                outcome = private.store(contest.where(F.isnotnull("kind")).withColumn("attempt", F.lit(attempt)))
-                outcomes.append(outcome.where("won AND attempt > 0").select("tag", "attempt"))
-                pending, reserved = outcome.where("NOT won"), reserved.union(outcome.where("won").select("surrogate"))
-                if pending.isEmpty():
-                    return materialize(reduce(DataFrame.union, outcomes))
-            raise DataCheckError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
-        finally:
-            private.discard()
-
-    def _mentions(self) -> DataFrame:
-        texts = self.docs.select(text_column(), F.xxhash64(text_column()).alias("text_hash"))
-        return map_each(texts, partial(_list_entities, self.key), f"text_hash long, {_ENTITY}")
-
-
-def _list_entities(key: bytes, batch: pa.RecordBatch) -> Columns:
-    found = [(row, kind, value) for row, _, mentions in find_mentions(batch["text"]) for _, _, kind, value in mentions]
-    rows, kinds, values = zip(*dict.fromkeys(found)) if found else ([], [], [])
-    tags = [entity_tag(key, kind, value) for kind, value in zip(kinds, values)]
-    return batch["text_hash"].take(np.array(rows, np.int64)), tags, kinds, values
-
-
-def _draw(key: bytes, attempt: int, batch: pa.RecordBatch) -> Columns:
-    entities = zip(batch["kind"].to_pylist(), batch["value"].to_pylist())
-    return batch["tag"], batch["kind"], batch["value"], [surrogate(key, *entity, attempt) for entity in entities]
-
-
-def _rewrite_with(key: bytes, texts: pa.Array, exceptions: pa.ListArray) -> Columns:
-    return _rewrite(key, texts, {entry["tag"]: entry["attempt"] for entry in exceptions.flatten().to_pylist()})
-
-
-def _rewrite(key: bytes, texts: pa.Array, attempts: Mapping[bytes, int]) -> Columns:
+        spark, key = self.docs.sparkSession, self.key
+        words = Facts(self._ordinary_words, doubtful_words, _keys, self.broadcast_bytes)
+        result = current_scope() or ScratchFolder(spark)
+        with scratch_scope(spark):
+            listed = words.annotate(self.docs, partial(_list_entities, key), _ENTITIES, keep=[])
+            votes = listed.select(F.inline("entities")).groupBy("tag", "value", "kind").count()
+            kind = F.max_by("kind", F.struct(F.col("kind") != "neutral_name", "count", "kind")).alias("kind")
+            entities = stored(votes.groupBy("tag", "value").agg(kind, (F.count("*") > 1).alias("irregular")))
+
+            is_name, no_names = F.col("kind").endswith("_name"), F.lit(None).cast("map<string, string>")
+            names = _assign(entities.where(is_name).withColumn("names", no_names), key)
+            others = _assign(_with_spelled_names(entities.where(~is_name), names), key)
+            return result.store(names.union(others).where("irregular OR attempt > 0").select("tag", "surrogate"))
+
+    @cached_property
+    def _ordinary_words(self) -> DataFrame:
+        return ordinary_words(self.docs)
+
+
+def _assign(entities: DataFrame, key: bytes) -> DataFrame:
+    """``tag, value, irregular`` and the ``attempt`` and ``surrogate`` at which each entity's walk ends.
+
+    In each round an entity claims the first free value among its next attempts, which are twice as many as before. Of
+    several claims to a value, that with the least tag wins, and the others walk on from there.
+    """
+    described = entities.select("tag", "kind", "value", "names", "irregular")
+    schema = f"{described.schema.toDDL()}, format long, room double"
+    measured = stored(map_each(described, partial(_measure, key), schema))
+    crowded = stored(measured.groupBy("format", "room").count().where("2 * count > room"))
+    taken = flag_matches(measured, crowded, ["format"], "trades").where("NOT trades").selectExpr("value AS surrogate")
+    pending, outcomes = measured.withColumn("attempt", F.lit(0).cast("long")), []
+    stuck = not crowded.where("count > room").isEmpty()
+    for width in (1 << number for number in count()):
+        if stuck:
+            raise DataCheckError("the corpus holds so many values of one format that no surrogate is left for some")
+        drawn = stored(map_batches(pending, partial(_draw, key, width), "tag string, drawn long, surrogate string"))
+        free = drawn.join(taken, "surrogate", "anti").groupBy("tag")
+        claims = stored(free.agg(F.min("drawn").alias("drawn"), F.min_by("surrogate", "drawn").alias("claim")))
+        winners = claims.groupBy(F.col("claim").alias("surrogate")).agg(F.min("tag").alias("tag"))
+        outcome = stored(pending.join(claims, "tag", "left").join(winners, "tag", "left"))
+        won = outcome.dropna(subset="surrogate")
+        outcomes.append(won.selectExpr("tag", "value", "irregular", "drawn AS attempt", "surrogate"))
+        taken = taken.union(won.select("surrogate"))
+        onward = F.coalesce(F.col("drawn") + 1, F.col("attempt") + width)
+        pending = outcome.where(F.isnull("surrogate")).withColumn("attempt", onward).select(pending.columns)
+        n_pending, stuck = pending.agg(F.count("*"), F.bool_or(F.col("attempt") >= F.col("room"))).first()
+        if not n_pending:
+            return reduce(DataFrame.union, outcomes)
+
+
+def _with_spelled_names(entities: DataFrame, names: DataFrame) -> DataFrame:
+    """Give each mail address the surrogates of the ``names`` that its mailbox may consist of."""
+    pieces = stored(map_each(entities.where("kind = 'email'"), _mailbox_pieces, "tag string, value string"))
+    found = lookup(pieces, names.select("value", "surrogate"), ["value"]).dropna()
+    spelled = found.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    return entities.join(spelled, "tag", "left").withColumn("irregular", F.isnotnull("names"))
+
+
+def _entities_in(mentions: Sequence[Mention]) -> dict[tuple[str, str], None]:
+    parts = (part for mention in mentions for part in mention.parts or [mention])
+    return dict.fromkeys((part.kind, part.value) for part in parts if part.kind not in ("letter", "initial"))
+
+
+def _list_entities(key: bytes, texts: pa.Array, ordinary: set[str]) -> Columns:
+    listed = [None] * len(texts)
+    for row, _, mentions in find_mentions(texts, ordinary):
+        listed[row] = [(entity_tag(key, *entity), *entity) for entity in _entities_in(mentions)]
+    return [listed]
+
+
+def _needs(key: bytes, texts: pa.Array) -> tuple[list[int], list[str]]:
+    """The doubtful words, and the tags of all that may be an entity. Ordinary words only ever take names away."""
+    rows, keys = doubtful_words(texts)
+    named = [(row, ("neutral_name", word)) for row, word in zip(rows, keys)]
+    named += [(row, entity) for row, _, mentions in find_mentions(texts) for entity in _entities_in(mentions)]
+    return rows + [row for row, _ in named], keys + [entity_tag(key, *entity) for _, entity in named]
+
+
+def _keys(facts: pa.Table) -> set[str]:
+    return set(facts["key"].to_pylist())
+
+
+def _surrogates_by_key(facts: pa.Table) -> dict[str, str | None]:
+    """Tags with their surrogates, and ordinary words with none."""
+    return dict(zip(facts["key"].to_pylist(), facts["surrogate"].to_pylist()))
+
+
+def _mailbox_pieces(batch: pa.RecordBatch) -> Columns:
+    rows, pieces = [], []
+    for row, address in enumerate(batch["value"].to_pylist()):
+        runs = regex.findall(r"\p{L}+", address.rpartition("@")[0])
+        found = sorted({piece for run in runs for reading in mailbox_readings(run) for piece in reading if piece[1:]})
+        rows += [row] * len(found)
+        pieces += found
+    return batch["tag"].take(np.array(rows, np.int64)), pieces
+
+
+def _measure(key: bytes, batch: pa.RecordBatch) -> Columns:
+    """Add a number for each entity's format, and how many values that has."""
+    formats, rooms = np.zeros(len(batch), np.uint64), np.full(len(batch), math.inf)
+    for row, entity in enumerate(batch.to_pylist(maps_as_pydicts="strict")):
+        if not entity["kind"].endswith("_name"):
+            values = format_of(key, entity["kind"], entity["value"], entity["names"])
+            formats[row], rooms[row] = xxhash.xxh3_64_intdigest(values.name.encode()), values.size
+    return *batch.columns, formats.view(np.int64), rooms
+
+
+def _draw(key: bytes, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def draws(entity: dict) -> Iterator[tuple]:
+        walk = surrogates_of(key, entity["kind"], entity["value"], entity["attempt"], entity["names"])
+        numbered = enumerate(islice(walk, width), entity["attempt"])
+        return ((entity["tag"], attempt, value) for attempt, value in numbered if value != entity["value"])
+
+    rows = (row for batch in batches for entity in batch.to_pylist(maps_as_pydicts="strict") for row in draws(entity))
+    while some := list(islice(rows, DRAWS_PER_BATCH)):
+        yield [list(column) for column in zip(*some)]
+
+
+def _rewrite(key: bytes, texts: pa.Array, facts: Mapping[str, str | None]) -> Columns:
     new_texts, spans = [], [[] for _ in range(len(texts))]
-    for row, text, mentions in find_mentions(texts):
+    for row, text, mentions in find_mentions(texts, facts):
+        stand_ins = {}
+        for kind, value in _entities_in(mentions):
+            stand_ins[kind, value] = facts.get(entity_tag(key, kind, value)) or next(surrogates_of(key, kind, value))
+            if kind.endswith("_name"):
+                stand_ins["initial", value] = stand_ins[kind, value][0]
+
         pieces, done, shift = [], 0, 0
         for mention in mentions:
-            attempt = attempts.get(entity_tag(key, mention.kind, mention.value), 0)
-            written = _in_style(text, mention, surrogate(key, mention.kind, mention.value, attempt))
-            pieces += [text[done : mention.start], written]
-            spans[row].append((mention.kind, mention.start + shift, mention.start + shift + len(written)))
-            done, shift = mention.end, shift + len(written) - (mention.end - mention.start)
+            start = mention.start + shift
+            for part in mention.parts or [mention]:
+                stand_in = other_letter(key, part.value) if part.kind == "letter" else stand_ins[part.kind, part.value]
+                pieces += [text[done : part.start], _in_style(text[part.start : part.end], part, stand_in)]
+                done, shift = part.end, shift + len(pieces[-1]) - (part.end - part.start)
+            spans[row].append((mention.kind, start, mention.end + shift))
         new_texts.append("".join([*pieces, text[done:]]))
     counts = np.array([len(found) for found in spans])
     return pc.replace_with_mask(texts, counts > 0, pa.array(new_texts, texts.type)), counts, spans
 
 
-def _in_style(text: str, mention: Mention, stand_in: str) -> str:
+def _in_style(written: str, mention: Mention, stand_in: str) -> str:
     """Write a surrogate with the capitals and separators of the mention that it replaces."""
-    written = text[mention.start : mention.end]
     if written == mention.value:
         return stand_in
-    if mention.kind.endswith("_name"):
-        return stand_in.capitalize()
+    if mention.kind.endswith("_name") or mention.kind in ("letter", "initial"):
+        return stand_in.upper() if written.isupper() else stand_in.capitalize()
     if mention.kind in ("email", "ipv6"):
         return stand_in.upper() if written.isupper() else stand_in
     signs = iter(stand_in)
-    return "".join(next(signs) if sign.isalnum() else sign for sign in written) + "".join(signs)
-
-
-@cache
-def _sounds(letter: str) -> tuple[str, ...]:
-    return SOUNDS[next((script for script in SOUNDS if regex.match(rf"\p{{{script}}}", letter)), "Latin")]
-
-
-@cache
-def _name_rotation(key: bytes) -> dict[str, str]:
-    """Each listed name moves on to the next of its script and gender in a keyed order, so no two can collide."""
-    rotation = {}
-    for names in GIVEN_NAMES.values():
-        order = sorted(names.split(), key=partial(entity_tag, key, "order"))
-        rotation |= zip(order, order[1:] + order[:1])
-    return rotation
+    return "".join(next(signs) if sign.isalnum() else sign for sign in written)

@@ -2,6 +2,7 @@ import pytest
 
 from halfstar.llm.encoding import Encoder, vocabulary_file
 from halfstar.llm.queries import BYTE_VOCABULARY
+from halfstar.llm.surrogates import KEY_VARIABLE
 from tests.llm.samples import docs_frame, odd_rows
 
 
@@ -18,3 +19,8 @@ def no_docs(spark):
 @pytest.fixture(scope="session")
 def encoder(spark):
     return Encoder(spark, vocabulary_file(BYTE_VOCABULARY))
+
+
+@pytest.fixture(autouse=True)
+def surrogate_key(monkeypatch):
+    monkeypatch.setenv(KEY_VARIABLE, "a key made up for the tests")
