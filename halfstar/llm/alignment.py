@@ -7,9 +7,9 @@ tell which token of one vocabulary best stands for each token of the other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,13 +34,19 @@ MAX_BROADCAST_PAIRS = 2_000_000
 # A task adds up this many links before it hands their counts to Spark.
 COUNTING_BATCH_LINKS = 4 << 20
 
-_ALIGNED = (
-    "n_a long, n_b long, n_groups long, n_links long, ids_a binary, ids_b binary, "
-    "group_sizes_a binary, group_sizes_b binary, pairs binary, pair_links binary"
-)
 _SCORES = "n_best long, count_sum long"
 
 
+class GroupFormat(NamedTuple):
+    """How groups are written: ``compute`` makes the columns of ``schema`` from the four columns of ``GROUP_LISTS``."""
+
+    compute: Callable[..., Columns]
+    schema: str
+
+
+GROUP_LISTS = GroupFormat(lambda *lists: lists, "ids_a binary, ids_b binary, group_sizes_a binary, group_sizes_b binary")
+
+
 class Tokens(NamedTuple):
     """The ids of a batch of texts, their bounds, and the offset at which each token ends in the joined texts."""
 
@@ -92,20 +98,22 @@ class TokenAligner:
         self.size_a, self.size_b = a.vocabulary().size, b.vocabulary().size
         self.pair_type = np.dtype("<u4" if self.size_a * self.size_b <= 1 << 32 else "<i8")
 
-    def align(self, docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    def align(self, docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), form: GroupFormat = GROUP_LISTS) -> DataFrame:
         """For every row, the columns ``keep``, the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and lists.
 
         The lists are binaries of little-endian 32-bit numbers: ``ids_a`` and ``ids_b``; ``group_sizes_a`` and
         ``group_sizes_b``, the tokens in each group; and ``pair_links``, the number of links for each of the distinct
         ``pairs``. Those ascend, and are numbers of ``pair_type``: the id in ``a`` times ``size_b`` plus that in ``b``.
+        Another ``form`` replaces the first four lists before they leave the task.
 
         A text that is null, empty, or not spelled exactly by the tokens of both has no tokens. A very long text is
         aligned whole, repeated rows get equal results, and an empty table gives no rows. Kept columns with the names
         of the results are replaced.
         """
-        return annotate(docs, self._align, _ALIGNED, keep, batch_bytes=TEXT_BATCH_BYTES)
+        schema = f"n_a long, n_b long, n_groups long, n_links long, {form.schema}, pairs binary, pair_links binary"
+        return annotate(docs, partial(self._align, form), schema, keep, batch_bytes=TEXT_BATCH_BYTES)
 
-    def _align(self, texts: pa.Array) -> Columns:
+    def _align(self, form: GroupFormat, texts: pa.Array) -> Columns:
         spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "").fill_null("")
         (a, exact_a), (b, exact_b) = _tokenize(self.a, spaced), _tokenize(self.b, spaced)
         if not (exact := exact_a & exact_b).all():
@@ -117,10 +125,11 @@ class TokenAligner:
         links = np.sort(((owners(a.bounds) * self.size_a + a.ids) * self.size_b)[in_a] + b.ids[in_b])
         runs, link_bounds = run_bounds(links), np.searchsorted(in_a, a.bounds)
         pair_bounds = np.searchsorted(runs, link_bounds)
+        ids = [to_binary(tokens.ids, tokens.bounds) for tokens in (a, b)]
+        sizes = [to_binary(np.diff(cuts).astype("<u4"), group_bounds) for cuts in (groups.cuts_a, groups.cuts_b)]
         return (
             *map(np.diff, (a.bounds, b.bounds, group_bounds, link_bounds)),
-            *[to_binary(tokens.ids, tokens.bounds) for tokens in (a, b)],
-            *[to_binary(np.diff(cuts).astype("<u4"), group_bounds) for cuts in (groups.cuts_a, groups.cuts_b)],
+            *form.compute(*ids, *sizes),
             to_binary((links[runs[:-1]] % n_pairs).astype(self.pair_type), pair_bounds),
             to_binary(np.diff(runs).astype("<u4"), pair_bounds),
         )

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.alignment import LinkStatistics, TokenAligner
+from halfstar.llm.alignment import GroupFormat, LinkStatistics, TokenAligner
 from halfstar.llm.arrays import bounds_of, from_binary, from_lists
 from halfstar.llm.corpus import Columns, Corpus, in_fold, map_each
 from halfstar.llm.encoding import Encoder, vocabulary_file
@@ -116,10 +116,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
     encoders = [Encoder(spark, vocabulary_file(name), plain=True) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
     aligner, counts = TokenAligner(*encoders), ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
-    aligned = aligner.align(read_table(spark, data_dir))
-    schema = aligned.select(*counts, "pairs", "pair_links").schema.add("groups_sha256", "string")
-    digested = map_each(aligned, partial(_with_group_digests, max(aligner.size_a, aligner.size_b)), schema)
-    return LinkStatistics(aligner, digested).scores().select(*counts, "n_best", "count_sum", "groups_sha256")
+    digests = GroupFormat(partial(_group_digests, max(aligner.size_a, aligner.size_b)), "groups_sha256 string")
+    aligned = aligner.align(read_table(spark, data_dir), form=digests)
+    return LinkStatistics(aligner, aligned).scores().select(*counts, "n_best", "count_sum", "groups_sha256")
 
 
 def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +127,9 @@ def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _with_group_digests(n_ids: int, batch: pa.RecordBatch) -> Columns:
-    """Replace the ids and groups by the SHA-256 of their notation, such as ``1,2|7;3|8,9``. No tokens, no digest."""
-    lists = ["ids_a", "ids_b", "group_sizes_a", "group_sizes_b"]
-    (a, bounds_a), (b, bounds_b), *group_sizes = (from_binary(batch[name], "<i4") for name in lists)
+def _group_digests(n_ids: int, *lists: pa.Array) -> Columns:
+    """The SHA-256 of each text's groups in a notation such as ``1,2|7;3|8,9``. No tokens, no digest."""
+    (a, bounds_a), (b, bounds_b), *group_sizes = (from_binary(column, "<i4") for column in lists)
     halves = np.column_stack([sizes for sizes, _ in group_sizes]).ravel()
     is_second_half = np.arange(len(halves)) % 2 == 1
     from_b, words = np.repeat(is_second_half, halves), np.empty(len(a) + len(b), np.int32)
@@ -139,8 +137,7 @@ def _with_group_digests(n_ids: int, batch: pa.RecordBatch) -> Columns:
     words[bounds_of(halves)[1:] - 1] += n_ids * (1 + is_second_half)
     notation, offsets = from_binary(_numerals(n_ids).take(words), np.uint8)
     spans = pairwise(offsets[bounds_a + bounds_b])
-    digests = [hashlib.sha256(notation[start : end - 1]).hexdigest() if end > start else "" for start, end in spans]
-    return *batch.drop_columns(lists).columns, digests
+    return [[hashlib.sha256(notation[start : end - 1]).hexdigest() if end > start else "" for start, end in spans]]
 
 
 @cache
