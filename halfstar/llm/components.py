@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from halfstar.sources.scratch import materialize
+from halfstar.llm.corpus import stored
+from halfstar.operators.lookup import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest reachable node) for the links in the columns ``left`` and ``right``.
 
     The smallest node of each component is not listed. The number of rounds grows with the logarithm of the size of a
-    component. A node's neighbours are only ever combined by a minimum or met in a join of two stored tables, which
-    adaptive execution splits, so no task needs all of them.
+    component. A node's neighbours are only ever combined by a minimum or met in a join that spreads hot keys,
+    so no task needs all of them.
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("smaller"))
     edges = edges.where(F.col("node") != F.col("smaller"))
@@ -20,16 +21,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if finished:
             return parents.withColumnRenamed("parent", "component")
         # A node's larger neighbours move to its smallest neighbour.
-        moved = edges.join(parents.withColumnRenamed("node", "smaller"), "smaller", "left")
-        edges = materialize(moved.select("node", F.coalesce("parent", "smaller").alias("smaller")))
+        moved = lookup(edges, parents.withColumnRenamed("node", "smaller"), ["smaller"])
+        edges = stored(moved.select("node", F.coalesce("parent", "smaller").alias("smaller")))
 
         parents, finished = _parents(edges)
         if finished:
             return parents.withColumnRenamed("parent", "component")
         # A node's smaller neighbours move to the smallest of them.
         mover = F.when(F.col("smaller") == F.col("parent"), F.col("node")).otherwise(F.col("smaller"))
-        moved = edges.join(parents, "node").select(mover.alias("node"), F.col("parent").alias("smaller"))
-        edges = materialize(moved.distinct())
+        moved = lookup(edges, parents, ["node"]).select(mover.alias("node"), F.col("parent").alias("smaller"))
+        edges = stored(moved.distinct())
 
 
 def _parents(edges: DataFrame) -> tuple[DataFrame, bool]:
@@ -41,5 +42,5 @@ def _parents(edges: DataFrame) -> tuple[DataFrame, bool]:
     )
     progress = Observation()
     children = nodes.where(F.col("parent").isNotNull()).observe(progress, F.count_if("unsettled").alias("unsettled"))
-    parents = materialize(children.drop("unsettled"))
+    parents = stored(children.drop("unsettled"))
     return parents, not progress.get["unsettled"]

@@ -10,7 +10,10 @@ may be ``k`` at most, then by the pigeonhole principle the two agree on at least
 3. Each set picks its ``k + 1`` rarest signatures. Most sets have that many to themselves, and are done.
 4. Sets that picked the same signature form a *bucket*. Each is compared with the bucket's most typical member, which
    links a group of near copies with linear work.
-5. Buckets that still span several components are searched in tiles of bounded size, across components only.
+5. Where many components are left in a bucket, as pages from one template are, a set's *private* shingles are counted:
+   those that no other component has. They bound its intersection with any rival. A set with too many is a *loner*,
+   which can link only with a smaller set that is none, so loners are never compared with each other.
+6. Buckets that still span several components are searched in tiles of bounded size, across components only.
 
 Every pair must pass the Hamming bound and is then verified on its shingles' 64-bit hashes.
 """
@@ -24,6 +27,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +49,7 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each
 from halfstar.llm.repeats import TEXT_BATCH_BYTES, Repeats, fingerprints, occurrences
 from halfstar.llm.words import Words
+from halfstar.operators.lookup import flag_matches, lookup
 from halfstar.sources.scratch import materialize
 
 BLOCK_TYPE = np.dtype("<u2")
@@ -54,6 +59,9 @@ BLOCKS_PER_WORD = 8 // BLOCK_TYPE.itemsize
 TILE_SETS = 256
 TILE_BYTES = 2 << 20
 
+# With this many members outside its largest component, a bucket's pairs cost less than counting private shingles.
+FEW_RIVALS = 16
+
 # Only sizes the buckets in which signatures are counted.
 BYTES_PER_SIGNATURE = 10
 
@@ -136,9 +144,11 @@ class JaccardJoin:
     """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
-    is one shingle. A null text or one without words has an empty set and is linked with nothing, and an empty table
-    gives no rows. Rows without an id are left out, and rows that share one count once, with the greatest text. Other
-    columns are ignored.
+    is one shingle, and a very long one is shingled whole. A null text or one without words has an empty set and is
+    linked with nothing, and an empty table gives no rows. Rows without an id are left out, and rows that share one
+    count once, with the greatest text. Other columns are ignored.
+
+    ``comparisons.value`` counts the pairs that the search in tiles has looked at.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS):
@@ -147,6 +157,7 @@ class JaccardJoin:
         self.corpus = Corpus.of(docs)
         self.sketching = Sketching(shingle_words, Fraction(threshold).limit_denominator(10_000))
         self.tile_sets = tile_sets
+        self.comparisons = docs.sparkSession.sparkContext.accumulator(0)
 
     @cached_property
     def membership(self) -> DataFrame:
@@ -156,13 +167,13 @@ class JaccardJoin:
         groups = digests.where("n_shingles > 0").groupBy("digest")
         copied = materialize(groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
         set_id = F.coalesce("first", "doc_id").alias("set_id")
-        return materialize(digests.join(copied, "digest", "left").select("doc_id", "n_shingles", set_id))
+        return materialize(lookup(digests, copied, ["digest"]).select("doc_id", "n_shingles", set_id))
 
     def components(self) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``set_id``."""
         most_typical = F.max_by("set_id", F.struct("typicality", F.bitwise_not("set_id"))).alias("pivot")
         pivots = materialize(self._buckets.groupBy("signature").agg(most_typical))
-        others = self._buckets.join(pivots, "signature").where("set_id != pivot")
+        others = lookup(self._buckets, pivots, ["signature"]).where("set_id != pivot")
         links = self._verified(others.select("band", F.col("pivot").alias("left"), F.col("set_id").alias("right")))
         components = connected_components(links)
 
@@ -197,7 +208,7 @@ class JaccardJoin:
         counts = materialize(rows.groupBy("signature").count().where("count > 1"))
         per_set = Window.partitionBy("set_id", "band")
         rank = F.row_number().over(per_set.orderBy(F.asc_nulls_first("count"), "signature"))
-        picked = rows.join(counts, "signature", "left").withColumn("rank", rank).where("rank <= quota AND count > 1")
+        picked = lookup(rows, counts, ["signature"]).withColumn("rank", rank).where("rank <= quota AND count > 1")
         # The more of its picks a set shares, the less it strays from the others, and the more of them it will link.
         return materialize(picked.select("signature", "band", "set_id", F.count("*").over(per_set).alias("typicality")))
 
@@ -218,36 +229,54 @@ class JaccardJoin:
         tile holds one of the latter and one chunk that is not above it, so the largest component never meets itself.
         """
         members = materialize(members.select("signature", "band", "set_id", "component"))
-        parts = members.groupBy("signature", "band", "component").agg(
-            F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(seed) for seed in ("x", "y")]
-        )
-        mixed = parts.groupBy("signature", "band").agg(
-            F.max_by("component", F.struct("n", "component")).alias("largest"),
-            F.max("n").alias("n_inside"),
-            (F.sum("n") - F.max("n")).alias("n_outside"),
-            F.struct(F.bit_xor("x"), F.bit_xor("y")).alias("roster"),
-        )
-        # Near copies share many buckets. Of buckets with the same members, one is enough.
-        rank = F.row_number().over(Window.partitionBy("band", "roster").orderBy("signature"))
-        ranked = mixed.where("n_outside > 0").withColumn("rank", rank)
-        distinct = materialize(ranked.where("rank = 1").drop("rank", "roster"))
+        buckets, crowded = _open_buckets(members), F.col("n_outside") > min(FEW_RIVALS, self.tile_sets)
+        if not buckets.where(crowded).isEmpty():
+            marked = materialize(lookup(members, buckets, ["signature", "band"]).dropna(subset="n_outside"))
+            calm = marked.where(~crowded).select(members.columns)
+            members = materialize(calm.unionByName(self._hopeful(marked.where(crowded)).select(members.columns)))
+            buckets = _open_buckets(members)
 
         sketch_bytes = self.sketching.n_blocks(np.arange(42)) * BLOCK_TYPE.itemsize
         chunk_size = F.lit(np.clip(TILE_BYTES // sketch_bytes, 1, self.tile_sets).tolist())[F.col("band")]
         inside, outside = (F.ceil(F.col(name) / chunk_size) for name in ("n_inside", "n_outside"))
         scatter, chunk, other = F.xxhash64("set_id"), F.col("chunk"), F.col("other")
-        is_inside = F.col("component") == F.col("largest")
+        is_inside = F.col("component").eqNullSafe(F.col("largest"))
         own = F.when(is_inside, -1 - F.pmod(scatter, inside)).otherwise(F.pmod(scatter, outside))
         dealt = (
-            members.join(distinct, ["signature", "band"])
+            lookup(members, buckets, ["signature", "band"])
+            .dropna(subset="n_outside")
             .join(self._sketches.drop("shingles"), ["set_id", "band"])
             .withColumn("chunk", own)
             .withColumn("other", F.explode(F.sequence(F.when(chunk < 0, 0).otherwise(-inside), outside - 1)))
         )
         tile = [F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high")]
-        tiles = dealt.select("band", "signature", *tile, "chunk", "set_id", "component", "size", "sketch")
+        group = [F.zeroifnull("component").alias("component"), F.isnull("component").cast("int").alias("loner")]
+        tiles = dealt.select("band", "signature", *tile, "chunk", "set_id", *group, "size", "sketch")
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "chunk")
-        return map_batches(in_order, partial(_search_tiles, self.sketching), "band int, left long, right long")
+        search = partial(_search_tiles, self.sketching, self.comparisons)
+        return map_batches(in_order, search, "band int, left long, right long")
+
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members that their private shingles leave a chance. Loners outside the largest component get a null one.
+
+        A set's ``reach`` is the greatest size of a partner that its other shingles could make similar to it. The
+        smaller of two linked sets must reach the larger, and hence its own size, which a loner does not.
+        """
+        sets = materialize(members.groupBy("set_id", "component").agg(F.min("band").alias("band")))
+        shingle = F.explode("shingles").alias("shingle")
+        shingles = sets.join(self._sketches, ["set_id", "band"]).select("set_id", "component", "size", shingle)
+        owned = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("private"))
+        flagged = flag_matches(shingles, materialize(owned.where("NOT private")), ["shingle"], "shared")
+        top, bottom = self.sketching.threshold.as_integer_ratio()
+        reach = F.expr(f"count_if(shared) * {bottom + top} div {top} - size AS reach")
+        measured = materialize(members.join(flagged.groupBy("set_id", "size").agg(reach).hint("merge"), "set_id"))
+
+        loner = F.col("reach") < F.col("size")
+        partners = measured.where(~loner).groupBy("signature")
+        extremes = materialize(partners.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
+        in_range = F.expr("reach >= least_size AND size <= most_reach")
+        kept = lookup(measured, extremes, ["signature"]).where(~loner | in_range)
+        return kept.withColumn("component", F.when(~loner | F.expr("component = largest"), F.col("component")))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         ordered = candidates.groupBy(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
@@ -267,8 +296,25 @@ class JaccardJoin:
         return linked.select("left", "right", (common / (total - common)).alias("similarity"))
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the ``largest`` one, and the members inside and outside it."""
+    parts = members.groupBy("signature", "band", "component").agg(
+        F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(seed) for seed in ("x", "y")]
+    )
+    mixed = parts.groupBy("signature", "band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.max("n").alias("n_inside"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.struct(F.bit_xor("x"), F.bit_xor("y")).alias("roster"),
+    )
+    # Near copies share many buckets. Of buckets with the same members, one is enough.
+    rank = F.row_number().over(Window.partitionBy("band", "roster").orderBy("signature"))
+    ranked = mixed.where("n_outside > 0").withColumn("rank", rank)
+    return materialize(ranked.where("rank = 1").drop("rank", "roster"))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    joined = lookup(rows, components.withColumnRenamed("node", "set_id"), ["set_id"])
     return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
@@ -300,7 +346,7 @@ def _sketch_rows(sketching: Sketching, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"].take(rows), sketches.bands, np.diff(bounds)[rows], sketches.bits(), sets.take(rows)
 
 
-def _search_tiles(sketching: Sketching, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _search_tiles(sketching: Sketching, looked_at: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Compare each row of a tile's high chunk with the rows of its low chunk that come before it."""
     for tiles in _whole_tiles(batches):
         column = {name: tiles[name].to_numpy() for name in tiles.column_names if name != "sketch"}
@@ -309,10 +355,11 @@ def _search_tiles(sketching: Sketching, batches: Iterator[pa.RecordBatch]) -> It
         starts = np.repeat(bounds[:-1], np.diff(bounds))
         n_low = np.repeat(row_sums(column["chunk"] == column["low"], bounds), np.diff(bounds))
         n_partners = np.minimum(np.arange(len(tiles)) - starts, n_low) * (column["chunk"] == column["high"])
+        looked_at.add(int(n_partners.sum()))
         for part in portions(n_partners, TILE_BYTES // sketches[0].nbytes):
             rows = np.repeat(np.arange(part.start, part.stop), n_partners[part])
             pairs = np.stack([rows, ranges(starts[part], n_partners[part])])
-            pairs = pairs[:, np.not_equal(*column["component"][pairs])]
+            pairs = pairs[:, np.not_equal(*column["component"][pairs]) | np.not_equal(*column["loner"][pairs])]
             hamming = np.bitwise_count(np.bitwise_xor(*sketches.take(pairs, axis=0))).sum(axis=1, dtype=np.int64)
             pairs = pairs[:, sketching.within_reach(hamming, column["size"][pairs].sum(axis=0))]
             yield column["band"][pairs[0]], *column["set_id"][pairs]

@@ -63,6 +63,36 @@ def test_no_link_near_the_threshold_is_lost_in_small_tiles(spark):
     ]
 
 
+def templated_page(seed, n_words=400, n_changed=14):
+    words, rng = [f"w{place}" for place in range(n_words)], random.Random(seed)
+    for place in rng.sample(range(n_words), n_changed):
+        words[place] = f"x{rng.randrange(50_000)}"
+    return " ".join(words)
+
+
+def test_comparisons_grow_no_faster_than_the_pages_from_one_template(spark):
+    def comparisons(n_pages):
+        pages = [(n, templated_page(n)) for n in range(n_pages)]
+        copies = [(-1 - n, f"{text} and more") for n, text in pages[::100]]
+        join = JaccardJoin(docs_frame(spark, pages + copies).repartition(8), 4, 0.85)
+        linked = join.components().where("doc_id != component_id").select("doc_id", "component_id")
+        assert rows_of(linked) == [(n, -1 - n) for n, _ in pages[::100]]
+        return join.comparisons.value
+
+    few, many = comparisons(2000), comparisons(8000)
+    assert 0 < many < 4.5 * few and many < 20 * 8000
+
+
+def test_loners_still_link_with_smaller_sets(spark):
+    """Long tails of their own make loners of some pages, which only the shortest pages are similar to."""
+    rng = random.Random(0)
+    tails = [" ".join(f"t{n}.{k}" for k in range(rng.choice([0, 3, 10, 12, 14, 16, 18]))) for n in range(80)]
+    rows = [(n, f"{templated_page(n, 100, rng.randrange(3))} {tail}") for n, tail in enumerate(tails)]
+    join, sets = JaccardJoin(docs_frame(spark, rows), 1, 0.85, tile_sets=4), shingle_sets(rows, 1)
+    distinct = {doc_id: own for doc_id, own in sets.items() if list(sets.values()).index(own) == doc_id}
+    assert rows_of(join.pairs().drop("similarity")) == links_of(distinct, 85)
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
