@@ -3,21 +3,27 @@
 Each word becomes a *lattice*: every character has an arc for each thing that the writer may have meant, be it itself, a
 letter that it resembles, or nothing at all. An arc costs the bits of that disguise, and a character language model adds
 the bits of what the path spells. All words of a batch are decoded together, one character position at a time.
+
+A long lattice, such as a whole spaced-out text, is cut into *chunks* that are searched side by side. Each hands its
+surviving states to the next, which is searched again if they are not what it assumed (Maleki et al., 2014). The path is
+therefore the same for any length of the chunks.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from halfstar.llm.arrays import bounds_of, combine, factorize, mix, portions, ranges, row_sums, run_bounds, to_lists
+from halfstar.llm.arrays import bounds_of, factorize, portions, ranges, row_sums, run_bounds, to_lists
 from halfstar.llm.characters import (
     BIT,
     BOUNDARY,
@@ -25,8 +31,8 @@ from halfstar.llm.characters import (
     SYMBOL_BITS,
     CharacterModel,
     code_points,
+    compact_symbol_table,
     from_code_points,
-    symbol_table,
 )
 from halfstar.llm.words import Words
 
@@ -48,16 +54,25 @@ STRAY_SIGN_BITS = 10.0
 DOUBLED_LETTER_BITS = 8.0
 STRETCHED_LETTER_BITS = 2.0
 
+# Spaced-out letters do not show where words end. They are rather cut too often, and each such cut is written as a tab.
 MIN_SPACED_LETTERS = 3
+SPACING_BITS = 4.0
+GUESSED_BREAK = b"\t"
+
+# The model must have been trained on these symbols.
+ALPHABET = compact_symbol_table
 
-# A longer run without white space is no word, and is decoded in parts of this length.
-MAX_LATTICE_LENGTH = 64
+# A lattice whose chunks do not agree after this many sweeps starts anew with longer ones.
+CHUNK_LENGTH = 64
+SWEEPS = 5
+CHUNK_GROWTH = 8
 
-# Lattices are searched together up to this many arcs, which bounds the paths in memory.
-ARCS_PER_SEARCH = 1 << 17
+# Chunks are searched together up to this many arcs, which bounds the paths in memory.
+ARCS_PER_SEARCH = 1 << 16
 
 NOTHING = sys.maxunicode + 1
-_HISTORY = np.uint64((1 << SYMBOL_BITS * (ORDER - 1)) - 1)
+_HISTORY_BITS = SYMBOL_BITS * (ORDER - 1)
+_HISTORY = np.uint64((1 << _HISTORY_BITS) - 1)
 
 
 @dataclass(frozen=True)
@@ -73,7 +88,7 @@ class Lattices:
     def of(cls, codes: np.ndarray, bounds: np.ndarray) -> Lattices:
         """A position's first arc is the character itself; the last, if it may be dropped, is ``NOTHING``."""
         n_readings, first_reading, readings = _readings()
-        is_letter = symbol_table()[codes] != BOUNDARY
+        is_letter = ALPHABET()[codes] != BOUNDARY
         n_readings = n_readings[codes] * np.repeat(row_sums(is_letter, bounds) > 0, np.diff(bounds))
         between_letters = _enclosed(is_letter, bounds)
         between_readable = _enclosed(is_letter | (n_readings > 0), bounds)
@@ -89,66 +104,180 @@ class Lattices:
         arc_bounds = bounds_of(1 + n_readings + droppable)
         arc_codes, arc_bits = np.empty(arc_bounds[-1], np.uint32), np.zeros(arc_bounds[-1], np.float32)
         arc_codes[arc_bounds[:-1]] = codes
-        arc_bits[arc_bounds[:-1][breaks_word]] = BROKEN_WORD_BITS
+        spacing = breaks_word & (codes <= ord(" "))
+        arc_codes[arc_bounds[:-1][spacing]] = ord(GUESSED_BREAK)
+        arc_bits[arc_bounds[:-1][breaks_word & ~spacing]] = BROKEN_WORD_BITS
 
         at = np.flatnonzero(n_readings)
         arcs = ranges(arc_bounds[at] + 1, n_readings[at])
         arc_codes[arcs], arc_bits[arcs] = readings[ranges(first_reading[codes[at]], n_readings[at])], SUBSTITUTION_BITS
 
         at = np.flatnonzero(droppable)
-        kinds = [stretched[at], repeated[at], n_readings[at] > 0]
+        kinds = [stretched[at], repeated[at], n_readings[at] > 0, spacing[at]]
         arc_codes[arc_bounds[at + 1] - 1] = NOTHING
         arc_bits[arc_bounds[at + 1] - 1] = np.select(
-            kinds, [STRETCHED_LETTER_BITS, DOUBLED_LETTER_BITS, STRAY_SIGN_BITS], SEPARATOR_BITS
+            kinds, [STRETCHED_LETTER_BITS, DOUBLED_LETTER_BITS, STRAY_SIGN_BITS, SPACING_BITS], SEPARATOR_BITS
         )
         return cls(bounds, arc_bounds, arc_codes, arc_bits)
 
-    def best_paths(self, model: CharacterModel) -> np.ndarray:
-        """The arc taken at each position on its lattice's cheapest path. On a tie, the path found first wins."""
-        taken, n_arcs = self.arc_bounds[:-1].copy(), np.diff(self.arc_bounds[self.bounds])
-        ambiguous = np.flatnonzero(n_arcs > np.diff(self.bounds))
-        for part in portions(n_arcs[ambiguous], ARCS_PER_SEARCH):
-            for positions, arcs in self._search(ambiguous[part], model):
-                taken[positions] = arcs
+    def best_paths(self, model: CharacterModel, chunk_length: int = CHUNK_LENGTH) -> np.ndarray:
+        """The arc taken at each position on its lattice's cheapest path. Ties go to the lesser history, then arc."""
+        taken = self.arc_bounds[:-1].copy()
+        pending = np.flatnonzero(np.diff(self.arc_bounds[self.bounds]) > np.diff(self.bounds))
+        while len(pending):
+            pending = ChunkSearch(self, model, pending, chunk_length).decode_into(taken)
+            chunk_length *= CHUNK_GROWTH
         return taken
 
-    def _search(self, lattices: np.ndarray, model: CharacterModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Keep the cheapest path per lattice and history at each step, then yield the winners' arcs from the end."""
-        histories, costs, steps = np.zeros(len(lattices), np.uint64), np.zeros(len(lattices)), []
-        alive = np.arange(len(lattices))
-        while len(alive):
-            positions = self.bounds[lattices[alive]] + len(steps)
-            fanouts = self.arc_bounds[positions + 1] - self.arc_bounds[positions]
-            parents, arcs = np.repeat(alive, fanouts), ranges(self.arc_bounds[positions], fanouts)
-            lattices, histories, costs = lattices[parents], histories[parents], costs[parents] + self.arc_bits[arcs]
-
-            spelled = np.flatnonzero(self.arc_codes[arcs] != NOTHING)
-            _spell(model, histories, costs, spelled, symbol_table()[self.arc_codes[arcs[spelled]]])
-            ending = self.bounds[lattices + 1] - self.bounds[lattices] == len(steps) + 1
-            _spell(model, histories, costs, np.flatnonzero(ending), BOUNDARY)
-
-            best = _cheapest(combine(mix(histories), lattices), costs)
-            lattices, histories, costs, ending = lattices[best], histories[best], costs[best], ending[best]
-            steps.append((self.bounds[lattices] + len(steps), arcs[best], parents[best], np.flatnonzero(ending)))
-            alive = np.flatnonzero(~ending)
-
-        winners = np.empty(0, np.int64)
-        for positions, arcs, parents, ended in reversed(steps):
-            winners = np.concatenate([winners, ended])
-            yield positions[winners], arcs[winners]
-            winners = parents[winners]
-
-
-def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
-    """The most probable plain wording of each text, in lower case and with single spaces. A null text is empty."""
+
+class Step(NamedTuple):
+    """The paths that survive a position: their ascending states, costs, last arcs, and places in the step before.
+
+    A state holds a chunk's number within its search above the last symbols that the path has spelled.
+    """
+
+    states: np.ndarray
+    costs: np.ndarray
+    arcs: np.ndarray
+    parents: np.ndarray
+
+    @property
+    def numbers(self) -> np.ndarray:
+        return (self.states >> _HISTORY_BITS).astype(np.int64)
+
+
+# The histories with which paths enter a chunk, and how much more than the cheapest each has cost.
+Entry = tuple[tuple[int, int], ...]
+_FRESH: Entry = ((BOUNDARY, 0),)
+
+
+class Crossing(NamedTuple):
+    """What a chunk hands to the next, and for each history that leaves it the one with which that path came in."""
+
+    onward: Entry
+    origins: dict[int, int]
+
+
+class ChunkSearch:
+    """Some lattices in chunks of one length. Chunks with the same arcs and the same entry are searched only once."""
+
+    def __init__(self, lattices: Lattices, model: CharacterModel, chosen: np.ndarray, chunk_length: int):
+        n_chunks = -(-np.diff(lattices.bounds)[chosen] // chunk_length)
+        self.lattices, self.model, self.owners = lattices, model, np.repeat(chosen, n_chunks)
+        self.starts = lattices.bounds[self.owners] + chunk_length * ranges(0, n_chunks)
+        left = lattices.bounds[self.owners + 1] - self.starts
+        self.sizes, self.closes = np.minimum(left, chunk_length), left <= chunk_length
+
+        chained = np.flatnonzero(np.repeat(n_chunks > 1, n_chunks)).tolist()
+        self.contents = {chunk: self._digest(chunk) for chunk in chained}
+        self.entries = dict.fromkeys(chained, _FRESH)
+        self.crossings: dict[tuple[bytes, Entry], Crossing] = {}
+
+    def decode_into(self, taken: np.ndarray) -> np.ndarray:
+        """Write the best paths of the lattices whose chunks come to agree, and return the other lattices."""
+        stale = self._hand_over()
+        for _ in range(SWEEPS):
+            distinct = {self._question(chunk): chunk for chunk in stale}
+            for part in self._portions(np.array(list(distinct.values()), np.int64)):
+                self._cross(part)
+            stale = stale and self._hand_over()
+        settled, exits = ~np.isin(self.owners, self.owners[stale]), np.zeros(len(self.owners), np.uint64)
+        for chunk in np.flatnonzero(settled & ~self.closes)[::-1].tolist():
+            exits[chunk] = self.crossings[self._question(chunk + 1)].origins[int(exits[chunk + 1])]
+        for part in self._portions(np.flatnonzero(settled)):
+            self._trace(part, exits[part], taken)
+        return np.unique(self.owners[stale])
+
+    def _digest(self, chunk: int) -> bytes:
+        lattices, start = self.lattices, self.starts[chunk]
+        bounds = lattices.arc_bounds[start : start + self.sizes[chunk] + 1]
+        arcs = slice(bounds[0], bounds[-1])
+        parts = self.closes[chunk], bounds - bounds[0], lattices.arc_codes[arcs], lattices.arc_bits[arcs]
+        return xxhash.xxh3_128_digest(b"".join(part.tobytes() for part in parts))
+
+    def _question(self, chunk: int) -> tuple[bytes, Entry]:
+        return self.contents[chunk], self.entries[chunk]
+
+    def _hand_over(self) -> list[int]:
+        """Pass entries on wherever a crossing is known, and return the chunks whose crossing is not."""
+        stale = []
+        for chunk in self.entries:
+            if not (crossing := self.crossings.get(self._question(chunk))):
+                stale.append(chunk)
+            elif not self.closes[chunk]:
+                self.entries[chunk + 1] = crossing.onward
+        return stale
+
+    def _portions(self, chunks: np.ndarray) -> list[np.ndarray]:
+        arc_bounds, starts = self.lattices.arc_bounds, self.starts[chunks]
+        n_arcs = arc_bounds[starts + self.sizes[chunks]] - arc_bounds[starts]
+        return [chunks[part] for part in portions(n_arcs, ARCS_PER_SEARCH)]
+
+    def _forward(self, chunks: np.ndarray) -> list[Step]:
+        """The entries, and then the cheapest path into each state after each position."""
+        lattices, sizes = self.lattices, self.sizes[chunks]
+        entries = (self.entries.get(chunk, _FRESH) for chunk in chunks.tolist())
+        paths = [(number << _HISTORY_BITS | state, cost) for number, own in enumerate(entries) for state, cost in own]
+        states, costs = np.array(paths, np.uint64).T
+        steps = [Step(states, costs.astype(np.int64), *np.zeros((2, len(paths)), np.int64))]
+        for offset in range(sizes.max()):
+            alive = np.flatnonzero(sizes[steps[-1].numbers] > offset)
+            positions = self.starts[chunks[steps[-1].numbers[alive]]] + offset
+            fanouts = lattices.arc_bounds[positions + 1] - lattices.arc_bounds[positions]
+            parents, arcs = np.repeat(alive, fanouts), ranges(lattices.arc_bounds[positions], fanouts)
+            numbers, histories = steps[-1].numbers[parents], steps[-1].states[parents] & _HISTORY
+            costs = steps[-1].costs[parents] + (lattices.arc_bits[arcs] * BIT).astype(np.int64)
+
+            spelled = np.flatnonzero(lattices.arc_codes[arcs] != NOTHING)
+            _spell(self.model, histories, costs, spelled, ALPHABET()[lattices.arc_codes[arcs[spelled]]])
+            if len(ending := np.flatnonzero(self.closes[chunks[numbers]] & (sizes[numbers] == offset + 1))):
+                _spell(self.model, histories, costs, ending, BOUNDARY)
+
+            states = numbers.astype(np.uint64) << _HISTORY_BITS | histories
+            order = np.lexsort((costs, states))
+            best = order[run_bounds(states[order])[:-1]]
+            steps.append(Step(states[best], costs[best], arcs[best], parents[best]))
+        return steps
+
+    def _cross(self, chunks: np.ndarray) -> None:
+        """Find the crossings of some chunks.
+
+        Paths that take the same arcs differ only in the costs of their next few symbols. So a path that trails by more
+        than these can cost is out of the race for good.
+        """
+        dearest_symbol = SYMBOL_BITS * BIT + ORDER * int(self.model.entry_costs.max())
+        steps = self._forward(chunks)
+        entered = steps[0].states & _HISTORY
+        for size, step in enumerate(steps[1:], 1):
+            entered, leaving = entered[step.parents], np.flatnonzero(self.sizes[chunks[step.numbers]] == size)
+            columns = chunks[step.numbers], step.states & _HISTORY, step.costs, entered
+            owners, histories, costs, entered_from = (column[leaving].tolist() for column in columns)
+            for first, end in pairwise(run_bounds(step.numbers[leaving]).tolist()):
+                own, least = histories[first:end], min(costs[first:end])
+                trailing = zip(own, (cost - least for cost in costs[first:end]))
+                onward = tuple((history, cost) for history, cost in trailing if cost <= ORDER * dearest_symbol)
+                origins = dict(zip(own, entered_from[first:end]))
+                self.crossings[self._question(owners[first])] = Crossing(onward, origins)
+
+    def _trace(self, chunks: np.ndarray, exits: np.ndarray, taken: np.ndarray) -> None:
+        """Follow the path back that leaves each chunk with the given history."""
+        goals, winners = np.arange(len(chunks), dtype=np.uint64) << _HISTORY_BITS | exits, np.empty(0, np.int64)
+        for offset, step in reversed(list(enumerate(self._forward(chunks)[1:]))):
+            winners = np.append(winners, np.searchsorted(step.states, goals[self.sizes[chunks] == offset + 1]))
+            taken[self.starts[chunks[step.numbers[winners]]] + offset] = step.arcs[winners]
+            winners = step.parents[winners]
+
+
+def restore(texts: pa.Array, model: CharacterModel, chunk_length: int = CHUNK_LENGTH) -> pa.Array:
+    """The most probable plain wording of each text, in lower case. A null text is empty.
+
+    Words are parted by one space, or by ``GUESSED_BREAK`` where the text did not show the break.
+    """
     words = _with_spaced_letters_joined(Words.of(texts))
     word_codes, firsts = factorize(words.hashes)
     codes, bounds = code_points(pc.utf8_lower(words.strings(firsts)))
-
-    parts = -(-np.diff(bounds) // MAX_LATTICE_LENGTH)
-    part_bounds = np.append(np.repeat(bounds[:-1], parts) + ranges(0, parts) * MAX_LATTICE_LENGTH, len(codes))
-    lattices = Lattices.of(codes, part_bounds)
-    spelled = lattices.arc_codes[lattices.best_paths(model)]
+    lattices = Lattices.of(codes, bounds)
+    spelled = lattices.arc_codes[lattices.best_paths(model, chunk_length)]
     restored = from_code_points(spelled[spelled != NOTHING], bounds_of(spelled != NOTHING)[bounds])
     return pc.binary_join(to_lists(restored.take(word_codes), words.bounds), " ")
 
@@ -175,20 +304,10 @@ def _spell(model: CharacterModel, histories: np.ndarray, costs: np.ndarray, path
     """Extend some paths by a symbol each. A boundary clears the history, and costs nothing after another boundary."""
     grams = histories[paths] << SYMBOL_BITS | symbols
     codes, firsts = factorize(grams)
-    costs[paths] += (model.costs(grams[firsts]) / BIT * (grams[firsts] != 0))[codes]
+    costs[paths] += (model.costs(grams[firsts]) * (grams[firsts] != 0))[codes]
     histories[paths] = (grams & _HISTORY) * (symbols != BOUNDARY)
 
 
-def _cheapest(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The index of the cheapest path into each state."""
-    codes, firsts = factorize(states)
-    lowest, chosen = np.full(len(firsts), np.inf), np.full(len(firsts), len(states))
-    np.minimum.at(lowest, codes, costs)
-    ties = np.flatnonzero(costs == lowest[codes])
-    np.minimum.at(chosen, codes[ties], ties)
-    return chosen
-
-
 @cache
 def _readings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every code point, how many letters it may stand for and where they start in the third array."""

@@ -1,9 +1,11 @@
 """The insults and their disguises are made up for the tests."""
 
+import math
 import random
 import re
 import shutil
 import zlib
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm.characters import BIT, code_points, ngrams
-from halfstar.llm.deobfuscation import NOTHING, Lattices, restore
+from halfstar.llm.deobfuscation import ALPHABET, NOTHING, Lattices, restore
 from halfstar.llm.queries import toxicity_scores
 from halfstar.llm.toxicity import ToxicityModel
 from halfstar.session import local_table
@@ -38,9 +40,13 @@ def labels_frame(spark, rows):
     return local_table(spark, rows, "doc_id bigint, toxic int")
 
 
+def example(n):
+    return f"{prose(n, 30)} {INSULTS[n // 5 % 4] if n % 5 == 0 else ''} {prose(-n, 9)}"
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 30)} {INSULTS[n // 5 % 4] if n % 5 == 0 else ''} {prose(-n, 9)}") for n in range(100, 500)]
+    rows = [(n, example(n)) for n in range(100, 500)]
     labels = [(n, int(n % 5 == 0)) for n in range(100, 500)] + [
         (None, 1), (1, 0), (2, None), (10, 0), (10, 0), (999, 1)
     ]
@@ -62,13 +68,71 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
     def cost(arcs):
         text = "".join(chr(code) for code in lattices.arc_codes[list(arcs)] if code != NOTHING)
-        return lattices.arc_bits[list(arcs)].sum() + model.characters.costs(ngrams(pa.array([text]))[0]).sum() / BIT
+        grams, _ = ngrams(pa.array([text]), ALPHABET)
+        return lattices.arc_bits[list(arcs)].sum() + model.characters.costs(grams).sum() / BIT
 
     taken, arcs = lattices.best_paths(model.characters), list(map(range, lattices.arc_bounds, lattices.arc_bounds[1:]))
     for first, end in zip(lattices.bounds, lattices.bounds[1:]):
         assert cost(taken[first:end]) == pytest.approx(min(map(cost, product(*arcs[first:end]))))
 
 
+def test_the_restored_text_is_the_same_for_any_chunk_length(model):
+    rng = random.Random(1)
+    texts = ["-" * 58 + "w0rthl3ss", " ".join(f"{prose(3, 40)} loser".replace(" ", "")), "x" * 900, "a." * 200]
+    texts += ["".join(rng.choices("sstuiiodkja10$.*", k=size)) for size in range(1, 200, 9)]
+    whole = restore(pa.array(texts), model.characters, chunk_length=1000)
+    assert whole[0].as_py().endswith("-worthless") and whole[1].as_py().endswith("\tloser")
+    assert all(restore(pa.array(texts), model.characters, length) == whole for length in (1, 2, 7, 64))
+
+
+def plain_scores(examples, texts):
+    def cues_of(word):
+        return [word] + [word[:size] + b"*" for size in range(4, min(len(word), 9))]
+
+    def words_in(text):
+        return set(re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode()))
+
+    counted = [(cue, toxic) for text, toxic in examples for word in words_in(text) for cue in cues_of(word)]
+    uses, hits, reliability = Counter(cue for cue, _ in counted), Counter(cue for cue, toxic in counted if toxic), {}
+    share = (hits.total() + 1) / (uses.total() + 2)
+    for cue, n in uses.items():
+        if hits[cue] >= max(2, n * share + 4 * math.sqrt(n * share * (1 - share)), 2 * n * share / (1 + share)):
+            precision = (hits[cue] + 1) / (n + 2)
+            reliability[cue] = precision - 2 * math.sqrt(precision * (1 - precision) / n)
+
+    def best_cues(text):
+        known = (reliability.keys() & cues_of(word) for word in words_in(text))
+        return [max(sorted(cues), key=reliability.get) for cues in known if cues]
+
+    def score(cues):
+        return 1 - (1 - base) * math.prod(1 - chances.get(cue, 0) for cue in cues)
+
+    used = Counter(cue for text, _ in examples for cue in best_cues(text))
+    suspects, base = [best_cues(text) for text, toxic in examples if toxic], 0.5 / (len(examples) + 2)
+    supported = [cue for cue in used if sum(cue in cues for cues in suspects) >= 2]
+    chances = {cue: sum(cues.count(cue) for cues in suspects) / (used[cue] + 1) for cue in supported}
+    for _ in range(12):
+        credit = {cue: sum(cues.count(cue) * chances[cue] / score(cues) for cues in suspects) for cue in chances}
+        base = (sum(base / score(cues) for cues in suspects) + 0.5) / (len(examples) + 2)
+        chances = {cue: max(credit[cue] - 0.75, 0) / used[cue] for cue in chances}
+    return [score(best_cues(text)) for text in texts]
+
+
+def test_scores_equal_a_plain_noisy_or_whether_cues_are_broadcast_or_joined(spark, odd_docs):
+    rng, strengths = random.Random(2), {"idiot": 0.9, "twit": 0.6, "worthless": 0.7}
+    insults = [[word for word in strengths if rng.random() < 0.08] for _ in range(600)]
+    texts = [" ".join([prose(n, 20, "south"), *own]) for n, own in enumerate(insults)]
+    verdicts = [rng.random() < 0.02 or any(rng.random() < strengths[word] for word in own) for own in insults[:500]]
+    model = fitted(spark, *[[text for text, toxic in zip(texts, verdicts) if toxic == side] for side in (True, False)])
+    restored = restore(pa.array(texts), model.characters).to_pylist()
+
+    unseen = docs_frame(spark, enumerate(texts[500:], 100))
+    expected = plain_scores(list(zip(restored, verdicts)), restored[500:])
+    assert [score for _, score, _ in rows_of(model.score(unseen))] == pytest.approx(expected) and len(set(expected)) > 3
+    docs = unseen.union(odd_docs)
+    assert rows_of(model.score(docs, ["doc_id", "rank"], 0)) == rows_of(model.score(docs, ["doc_id", "rank"]))
+
+
 def test_a_disguised_insult_is_found_at_the_end_of_any_text(spark, model):
     toxic = [(0, f"{prose(7, 50)} {disguise}") for disguise in DISGUISES] + [(0, f"{prose(8, 30_000)} 1diot")]
     rows = model.score(docs_frame(spark, toxic + odd_rows()), keep=["doc_id", "score"]).collect()
@@ -76,6 +140,12 @@ def test_a_disguised_insult_is_found_at_the_end_of_any_text(spark, model):
     assert all(0 < row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
 
 
+def test_an_insult_is_found_when_all_letters_are_one_space_apart(spark, model):
+    rows = [(n, " ".join(example(n).replace(" ", ""))) for n in range(1000, 1100)]
+    predicted = rows_of(model.score(docs_frame(spark, rows)).drop("score"))
+    assert predicted == [(n, int(n % 5 == 0)) for n, _ in rows]
+
+
 def fitted(spark, toxic, harmless, **options):
     rows = list(enumerate(toxic + harmless))
     labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows]
@@ -92,7 +162,7 @@ def test_thousands_of_stronger_cues_do_not_crowd_out_an_insult(spark):
     model = fitted(spark, toxic, [prose(n, 300) for n in range(100, 600)])
     unseen = docs_frame(spark, [(1, f"{prose(50, 30)} idiot"), (2, prose(50, 30))])
     assert rows_of(model.score(unseen).drop("score")) == [(1, 1), (2, 0)]
-    assert len(model.hazards) > 6561
+    assert model.cues.count() > 6561
 
 
 def test_copies_of_a_text_are_one_example_with_their_usual_label(spark):
@@ -106,6 +176,15 @@ def test_copies_of_a_text_are_one_example_with_their_usual_label(spark):
     assert [score for _, score, _ in found] == pytest.approx([score for _, score, _ in expected])
 
 
+def test_hundreds_of_near_copies_weigh_as_much_as_one(spark):
+    copied = f"{prose(1, 400, 'south')} idiot"
+    toxic = [f"{prose(n, 30)} idiot" for n in range(20)] + [f"{copied} {number}" for number in range(400)]
+    model = fitted(spark, toxic, [prose(n, 40, ["north", "south"][n % 2]) for n in range(100, 400)])
+    unseen = [f"{prose(50, 30)} idiot"] + [prose(n, 400, "south") for n in range(500, 600)]
+    assert [row[-1] for row in rows_of(model.score(docs_frame(spark, enumerate(unseen))))] == [1] + [0] * 100
+    assert model.cues.count() < 5
+
+
 def test_without_examples_nothing_is_toxic(spark, odd_docs, no_docs):
     untrained = ToxicityModel.fit(no_docs, labels_frame(spark, []))
     assert {row.predicted for row in untrained.score(odd_docs).collect()} == {0}
