@@ -22,6 +22,10 @@ from halfstar.llm.encoding import Encoder
 from halfstar.session import local_table
 from halfstar.sources.folders import Location, VersionedFolder
 
+# A shard is made from this much text, or from less where that gives every core one.
+SHARD_BYTES = 128 << 20
+MIN_SHARD_BYTES = 2 << 20
+
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX_ENTRY = 1000
 BLOOM_FALSE_POSITIVES = 0.01
@@ -45,7 +49,7 @@ class TokenStore:
         shards: int | None = None,
         stripe_bytes: int = STRIPE_BYTES,
     ) -> TokenStore:
-        """Encode every whole text, append ``end_id`` and store the ids. By default Spark chooses the number of shards.
+        """Encode every whole text, append ``end_id`` and store the ids. By default the corpus's size sets the shards.
 
         A null or empty text is stored as the end id alone, and an empty table as an empty store. Rows without an id
         are left out, and rows that share one are stored once, with the greatest text. Other columns are ignored.
@@ -58,8 +62,9 @@ class TokenStore:
                 yield batch["doc_id"], written + bounds[:-1], np.diff(bounds), to_lists(ids.view("<i4"), bounds)
                 written += len(ids)
 
-        rows = Corpus.of(docs).rows
-        ranged = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")
+        corpus = Corpus.of(docs)
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, corpus.n_groups(MIN_SHARD_BYTES))
+        ranged = corpus.rows.repartitionByRange(shards or max(corpus.n_groups(SHARD_BYTES), busy_cores), "doc_id")
         encoded = map_batches(ranged.sortWithinPartitions("doc_id"), encode_shard, _ENCODED)
         options = {
             "compression": "zstd",

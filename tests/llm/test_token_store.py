@@ -54,3 +54,11 @@ def test_the_query_gives_the_checksums_of_the_files(spark, small_dir):
     assert rows_of(stored_token_ids(spark, small_dir)) == [
         (*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected
     ]
+
+
+def test_the_shards_follow_the_size_of_the_corpus(spark, encoder, tmp_path, monkeypatch):
+    docs = docs_frame(spark, [(doc_id, "x" * 36) for doc_id in range(200)])
+    TokenStore(spark, tmp_path / "one").write(docs, encoder, end_id=1)
+    monkeypatch.setattr("halfstar.llm.token_store.SHARD_BYTES", 1000)
+    TokenStore(spark, tmp_path / "many").write(docs, encoder, end_id=1)
+    assert [len(list(tmp_path.glob(f"{name}/*/*.orc"))) for name in ("one", "many")] == [1, 20]
