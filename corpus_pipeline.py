@@ -6,47 +6,58 @@ pass through, texts of any length are read whole, and an empty table stays empty
 """
 
 import argparse
+import logging
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import unused_name
 from halfstar.llm.encoding import Encoder, vocabulary_file
 from halfstar.llm.language_id import LanguageIdentifier
 from halfstar.llm.near_duplicates import JaccardJoin
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.phrase_index import PhraseIndex
 from halfstar.llm.queries import BYTE_VOCABULARY, read_table
-from halfstar.llm.surrogates import Pseudonymizer, session_key
+from halfstar.llm.surrogates import MissingKeyError, Pseudonymizer, session_key
+from halfstar.operators.lookup import sized
 from halfstar.session import build_session
 from halfstar.sources.scratch import ScratchFolder, materialize, scratch_scope
 from halfstar.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every row whose text fits none of them.
 
-    Null texts and texts without a letter go, and if no row has a ``lang``, all do. A row's own ``lang`` and ``doc_id``
-    do not decide its fate, so repeated rows share theirs.
+    Null texts and texts without a letter go. A row's own ``lang`` and ``doc_id`` do not decide its fate, so repeated
+    rows share theirs. If no text with a letter has a ``lang``, nothing can be judged: all rows stay, with a warning.
     """
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
-    judged = LanguageIdentifier.fit(docs).predict(wrapped, keep=["document"])
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.models.n_languages:
+        log.warning("no document has both a lang and a letter, so none is dropped for its language")
+        return docs
+    judged = identifier.predict(docs.select(F.struct("*").alias("document"), "text"), keep=["document"])
     return judged.where(~F.col("rejected")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group linked by a similarity of 0.8 or more between five-word shingles.
 
-    Texts without words resemble nothing and stay. Rows without an id go, and of rows that share one, the one with the
-    greatest text stays.
+    Texts without words resemble nothing and stay. Rows without an id go. Of rows that share one, that with the greatest
+    text stays, and on a tie the one that is greatest when written as JSON.
     """
+    identified, folder = docs.dropna(subset="doc_id"), ScratchFolder(spark)
     with scratch_scope(spark):
         groups = JaccardJoin(docs, shingle_words=5, threshold=0.8).components()
-        survivors = ScratchFolder(spark).store(groups.where("doc_id = component_id").select("doc_id"))
-    rank, order = unused_name(docs, "rank"), Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    single = docs.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
-    return single.join(survivors, single["doc_id"] == survivors["doc_id"], "semi")
+        dropped = folder.store(groups.where("doc_id != component_id").select("doc_id"))
+    repeated = folder.store(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return _without(identified, dropped)
+    rivals = identified.join(sized(repeated), "doc_id", "semi").select(F.struct(identified["*"]).alias("row"))
+    chosen = rivals.groupBy("row.doc_id").agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
+    return _without(_without(identified, repeated).union(chosen.select("row.*")), dropped)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,16 +70,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     overlap = PhraseIndex(spark, folder).build(docs).search(read_table(spark, sf_dir, "benchmark"), window=10)
     contaminated = materialize(overlap.select("doc_id").distinct())
     folder.discard()
-    return docs.where(F.isnotnull("doc_id")).join(contaminated, docs["doc_id"] == contaminated["doc_id"], "anti")
+    return _without(docs.dropna(subset="doc_id"), contaminated)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates, and bring ``n_chars`` of the changed texts up to date.
 
-    Every row stays, repeated or not, and a text without such data, null or empty included, is unchanged.
+    Every row stays, repeated or not, and a text without such data, null or empty included, is unchanged. Without a
+    configured key, a secret one is drawn for this run, so surrogates will differ from those of any other.
     """
+    try:
+        key = session_key(spark)
+    except MissingKeyError as reason:
+        log.warning("%s; using a random one, which cannot be repeated", reason)
+        key = secrets.token_bytes()
     wrapped = docs.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text")
-    rewritten = Pseudonymizer(wrapped, session_key(spark)).rewrite(keep=["document"])
+    rewritten = Pseudonymizer(wrapped, key).rewrite(keep=["document"])
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_entities") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -83,6 +100,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, encoder, end_id, capacity=1024, pad_id=end_id)
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(sized(ids), docs["doc_id"] == ids["doc_id"], "anti")
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("near_duplicates", drop_near_duplicates),
