@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from halfstar.llm.surrogates import KEY_VARIABLE
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import StoredTable
+from tests.comparison import rows_of
 from tests.llm.samples import docs_frame, odd_rows, prose
 from tests.samples import write_parquet
 
@@ -60,6 +62,26 @@ def test_later_stages_cope_with_rows_that_earlier_ones_would_drop(spark, odd_doc
     )
 
 
+def test_without_any_lang_the_first_stage_warns_and_drops_nothing(spark, odd_docs, folder, caplog):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, str(folder))) == rows_of(docs)
+    assert "none is dropped" in caplog.text
+
+
+def test_of_rows_with_equal_id_and_text_the_greatest_stays(spark, folder):
+    rows = [(1, "same", "b"), (1, "same", "c"), (1, "same", "a"), (1, "less", "d"), (2, "other", None)]
+    docs = docs_frame(spark, rows).select("lang", "doc_id", "text", F.create_map("rank", "doc_id").alias("row"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(folder)).sort("doc_id").collect()
+    assert list(map(tuple, kept)) == [("c", 1, "same", {"extra": 1}), (None, 2, "other", {"extra": 2})]
+
+
+def test_without_a_key_each_run_draws_a_secret_one(spark, folder, monkeypatch):
+    monkeypatch.delenv(KEY_VARIABLE)
+    docs = docs_frame(spark, [(1, "ha@example.org")])
+    texts = {corpus_pipeline.replace_personal_data(spark, docs, str(folder)).first().text for _ in range(2)}
+    assert len(texts - {"ha@example.org"}) == 2
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     write_parquet(folder / "documents.parquet", [], "doc_id bigint, text string, lang string")
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
