@@ -44,7 +44,9 @@ class GroupFormat(NamedTuple):
     schema: str
 
 
-GROUP_LISTS = GroupFormat(lambda *lists: lists, "ids_a binary, ids_b binary, group_sizes_a binary, group_sizes_b binary")
+GROUP_LISTS = GroupFormat(
+    lambda *lists: lists, "ids_a binary, ids_b binary, group_sizes_a binary, group_sizes_b binary"
+)
 
 
 class Tokens(NamedTuple):

@@ -170,7 +170,7 @@ class AttentionPass:
         self.hidden += self.own
 
     def gradients(self, by_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient by each input vector, and by the rows of the dense layers. All positions must have been scored."""
+        """The gradient by each input vector, and by the rows of the dense layers. All positions must be scored."""
         layers, windows, width = self.layers, self.windows, self.own.shape[1]
         by_attended = (by_hidden @ layers.value.T).reshape(windows.shape)
         by_scores = by_attended @ windows.swapaxes(1, 2)

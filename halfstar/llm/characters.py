@@ -59,6 +59,7 @@ Alphabet = Callable[[], np.ndarray]
 _SLOTS = np.arange(1, 2 * ORDER + 1)[:, None]
 _MASKS = np.array([(1 << SYMBOL_BITS * order) - 1 for order in range(1, ORDER + 1)], np.uint64)[:, None]
 _ARRAYS = "shard long, lang string, hashes binary, costs binary"
+_REQUESTS = "block long, shard long, hashes binary"
 
 
 @cache
@@ -195,7 +196,7 @@ class CharacterModels:
         as the texts, and each copy answers its share of the blocks one by one, so a common n-gram is no hot key.
         """
         n_copies = max(1, min(blocks.n_blocks, blocks.n_bytes // max(self.n_bytes, 1)))
-        asked = map_groups(blocks.rows, ["block"], partial(_ask, self.n_shards), "block long, shard long, hashes binary")
+        asked = map_groups(blocks.rows, ["block"], partial(_ask, self.n_shards), _REQUESTS)
         requests = asked.withColumn("copy", F.col("block") % n_copies)
         copies = self.arrays.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
         together = copies.unionByName(requests, allowMissingColumns=True)

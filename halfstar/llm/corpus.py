@@ -104,7 +104,7 @@ class Corpus:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize``, but a table that turns out tiny is one partition, which is grouped and joined without shuffles."""
+    """``materialize``, but a table that turns out tiny is one partition, so work on it needs no shuffle."""
     table = materialize(rows)
     return table.coalesce(1) if size_in_bytes(table) <= ONE_TASK_BYTES else table
 

@@ -37,7 +37,7 @@ SOUNDS = {
 }
 
 # The closed sets within which initials and Chinese family names trade places.
-LETTER_SETS = (string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω", CHINESE_FAMILIES)
+LETTER_SETS = (string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω", *CHINESE_FAMILIES)
 
 # The numbers of one, two and three digits in an IPv4 address.
 OCTETS = {width: [str(number) for number in range(256) if len(str(number)) == width] for width in (1, 2, 3)}
@@ -98,13 +98,14 @@ class Format:
 
 
 def format_of(key: bytes, kind: str, value: str, names: Mapping[str, str] | None = None) -> Format:
-    """The format of an entity other than a name. A mailbox that spells one of ``names`` spells its surrogate instead."""
+    """The format of an entity other than a name. A mailbox that spells one of ``names`` spells its surrogate."""
     dice, finish = Dice(key, kind, value), str
     match kind:
         case "email":
             mailbox, _, domain = value.rpartition("@")
             host, _, top_level = domain.rpartition(".")
-            own, shared = dice.turned(_mailbox_places(mailbox, names or {})), Dice(key, "host", host).turned(_like(host))
+            own = dice.turned(_mailbox_places(mailbox, names or {}))
+            shared = Dice(key, "host", host).turned(_like(host))
             return Format([*own, "@", *shared, [f".{top_level}"]], dice.number())
         case "card":
             places, finish = [value[0], *_like(value[1:-1])], lambda body: f"{body}{-luhn_remainder(body + '0') % 10}"

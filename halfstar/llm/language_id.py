@@ -115,7 +115,7 @@ def _compared(
     if models.n_bytes <= sizes.broadcast_bytes:
         shared = rows.sparkSession.sparkContext.broadcast(models.collect())
         keep = [name for name in rows.columns if name != "text"]
-        compared = annotate(rows, lambda *inputs: _compare(shared.value, temperatures, *inputs), schema, keep, ["label"])
+        compared = annotate(rows, lambda *batch: _compare(shared.value, temperatures, *batch), schema, keep, ["label"])
         return compared if limits is None else compared.join(F.broadcast(limits), "nearest", "left")
 
     def compare_panel(arrays: pa.Table, texts: pa.Array, labels: pa.Array) -> Columns:
@@ -153,7 +153,7 @@ def _compare(
 
 
 def _calibrate(trials: DataFrame, false_rejections: float) -> tuple[DataFrame, int]:
-    """The limits and the temperature. Texts that look more like another language may be mislabelled, and set no limit."""
+    """The limits and the temperature. Texts nearer to another language may be mislabelled, and set no limit."""
     weight, entropy = F.when(F.col("nearest") == F.col("label"), _reliability()), F.col("own") / F.col("length")
     regret = (F.col("own") - F.col("lowest")) * math.log(2)
     losses = {f"loss_{scale}": regret / scale + F.log(f"odds_{scale}") for scale in TEMPERATURES}

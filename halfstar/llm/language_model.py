@@ -107,7 +107,8 @@ def _averaged_round(model: AttentionModel, shards: DataFrame, number: int) -> At
 
     reported = map_groups(shards, ["shard"], train_copy, ", ".join(f"{name} long" for name in ["row", *names]))
     means = [(F.sum(name) * CHANGE_STEP / F.count("*")).cast("float").alias(name) for name in names]
-    rows, *changes = (column.to_numpy() for column in materialize(reported.groupBy("row").agg(*means)).toArrow().columns)
+    averaged = materialize(reported.groupBy("row").agg(*means)).toArrow()
+    rows, *changes = (column.to_numpy() for column in averaged.columns)
     state[rows] += np.column_stack(changes)
     shared.unpersist()
     return replace(model, parameters=state[:, :-1].copy(), energies=np.exp(state[:, -1]))

@@ -1,9 +1,9 @@
 """Find people's names by their shape and context, most of which are in no list.
 
 In scripts with capitals, every run of capitalised words, initials and particles is a candidate, and earns points: for a
-title or a telling phrase beside it, for capitals that the start of a sentence does not explain, for being spelled out in
-a mail address, and for each word that is not *ordinary*. The corpus itself says which words are ordinary: those that it
-often writes in lower case. Chinese and Arabic names are found from common family or given names, titles and phrases.
+title or a telling phrase beside it, for capitals that the start of a sentence does not explain, for being spelled out
+in a mail address, and for each word that is not *ordinary*. The corpus itself says which words are ordinary: those that
+it often writes in lower case. Chinese and Arabic names are found from common family or given names, titles and phrases.
 
 A person is one mention whose *parts* are the words of the name. Once found, a word is a name throughout its text.
 """
@@ -72,8 +72,8 @@ SEQUELS = "a dit|added|aged|asked|dijo|explained|replied|sagte|said|says|told|wa
 
 # Words that are capitalised without being part of a person's name, however small the corpus.
 FUNCTION_WORDS = (
-    "a after an and as at but by dear for from he hello hi i if in it of on or our she so that the then there they this "
-    "to we when with you monday tuesday wednesday thursday friday saturday sunday january february july september "
+    "a after an and as at but by dear for from he hello hi i if in it of on or our she so that the then there they "
+    "this to we when with you monday tuesday wednesday thursday friday saturday sunday january february july september "
     "october november december"
 )
 
@@ -87,8 +87,8 @@ INSTITUTION_WORDS = (
 # The most common Chinese family names, then the traditional forms of the first ones, and what stands around a name.
 CHINESE_FAMILIES = (
     "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈"
-    "姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严覃武戴莫孔向汤"
-    "張劉陳楊黃趙吳孫馬羅鄭謝"
+    "姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严覃武戴莫孔向汤",
+    "張劉陳楊黃趙吳孫馬羅鄭謝",
 )
 CHINESE_LEADS = "我叫|名叫|我是|姓名|联系人|联系|作者"
 CHINESE_SEQUELS = "说|表示|认为"
@@ -124,14 +124,15 @@ _GAP_AFTER_ABBREVIATION = regex.compile(rf"\.|\.?{_GAP.pattern}")
 _IN_SENTENCE = regex.compile(r"(?<=[\p{Ll}\p{N},;:] [(\"“]?)")
 _LEAD = regex.compile(rf"(?<=\b(?i:{LEADS})[,:]?\s{{1,4}})")
 _SEQUEL = regex.compile(rf",? (?:(?:{SEQUELS})\b|<\w[\w.+-]*@|\(?[1-9][0-9][,)] )")
-_MAILBOX = regex.compile(r"(?<=\b(?P<mailbox>[\w.+-]{1,64}))@")
+_MAILBOX = regex.compile(r"@(?<=\b([\w.+-]{1,64})@)")
 _FAMILY_ENDING = regex.compile(rf"(?<=...)(?:{_any_of(FAMILY_ENDINGS)})$")
+_CLOSING, _SENTENCE_END = byte_class(rb"""[.,;:!?)"']"""), byte_class(rb"[.:!?\n]")
 _FUNCTION_WORDS, _INSTITUTION_WORDS = set(FUNCTION_WORDS.split()), set(INSTITUTION_WORDS.split())
 
 _HAN, _ARABIC = r"\p{Han}", r"\p{Arabic}"
 _HAN_TITLE = rf"(?P<title>{_any_of(_ALL_TITLES, _HAN)})"
 _CHINESE_NAME = regex.compile(
-    rf"[{CHINESE_FAMILIES}](?:{_HAN}{{0,2}}?(?={_HAN_TITLE})|{_HAN}{{1,2}}?(?={CHINESE_SEQUELS})"
+    rf"[{''.join(CHINESE_FAMILIES)}](?:{_HAN}{{0,2}}?(?={_HAN_TITLE})|{_HAN}{{1,2}}?(?={CHINESE_SEQUELS})"
     rf"|(?<!{_HAN}.){_HAN}{{1,2}}(?!{_HAN})|(?<=(?:{CHINESE_LEADS}).){_HAN}(?:(?![的是和在]){_HAN})?)"
 )
 _ARABIC_GIVEN = rf"(?P<word>{_any_of(_ALL_GIVEN, _ARABIC)})\b"
@@ -211,9 +212,11 @@ class NameSearch:
 
         def part(token: Token, family: Token) -> Mention:
             if not token.is_initial:
-                return Mention(token.start, token.end - len(token.word) + len(token.stem), kinds[token.stem], token.stem)
-            meant = given_names.get((token.word, family.stem), family.stem)
-            return Mention(token.start, token.end, *(("letter", token.word) if meant == family.stem else ("initial", meant)))
+                ending = len(token.word) - len(token.stem)
+                return Mention(token.start, token.end - ending, kinds[token.stem], token.stem)
+            if (meant := given_names.get((token.word, family.stem), family.stem)) != family.stem:
+                return Mention(token.start, token.end, "initial", meant)
+            return Mention(token.start, token.end, "letter", token.word)
 
         def recurs(token: Token) -> bool:
             return token.stem in kinds and (token.word not in ordinary or self._in_sentence(token))
@@ -319,7 +322,7 @@ class NameSearch:
         for match in _ARABIC_NAME.finditer(self.text):
             words, title = match.captures("word"), TITLE_GENDERS.get(match["title"])
             kinds = [_kind(word, title, place == 0) for place, word in enumerate(words)]
-            yield _person([Mention(*span, *rest) for span, *rest in zip(match.spans("word"), kinds, words)], match.end())
+            yield _person(list(map(Mention, match.starts("word"), match.ends("word"), kinds, words)), match.end())
 
 
 def name_searches(texts: pa.Array) -> Iterator[tuple[int, NameSearch]]:
@@ -336,16 +339,14 @@ def doubtful_words(texts: pa.Array) -> tuple[list[int], list[str]]:
 
 def ordinary_words(docs: DataFrame) -> DataFrame:
     """As ``key``, every doubtful word that the corpus as a whole shows to be ordinary."""
-    counted = map_each(docs.select(text_column()), _count_cases, "key string, lower long, capital long, doubtful boolean")
+    texts = docs.select(text_column())
+    counted = map_each(texts, _count_cases, "key string, lower long, capital long, doubtful boolean")
     totals = counted.groupBy("key").agg(
         F.sum("lower").alias("lower"), F.sum("capital").alias("capital"), F.max("doubtful").alias("doubtful")
     )
     return materialize(totals.where(f"doubtful AND lower > 0 AND capital <= {CAPITALS_RATIO} * lower").select("key"))
 
 
-_CLOSING, _SENTENCE_END = byte_class(rb"""[.,;:!?)"']"""), byte_class(rb"[.:!?\n]")
-
-
 def _count_cases(batch: pa.RecordBatch) -> Columns:
     """Per word, how often it is in lower case and how often it is capitalised in mid-sentence."""
     words = Words.of(batch["text"])
@@ -364,7 +365,8 @@ def _count_cases(batch: pa.RecordBatch) -> Columns:
 
     doubtful = pa.array(sorted(set(doubtful_words(batch["text"])[1])), pa.string())
     keys, none = pa.concat_arrays([pc.utf8_lower(written.take(counted)), doubtful]), np.zeros(len(doubtful), np.int64)
-    return keys, np.append(lower[counted], none), np.append(capital[counted], none), np.arange(len(keys)) >= len(counted)
+    is_doubtful = np.arange(len(keys)) >= len(counted)
+    return keys, np.append(lower[counted], none), np.append(capital[counted], none), is_doubtful
 
 
 def _kind(word: str, title: str | None, is_given: bool) -> str:

@@ -207,7 +207,7 @@ class Segment:
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose value is null or wanted, and those few more that share a hash with one. It shuffles none of them."""
+    """The rows whose value is null or wanted, and the few more that share a hash with one. None is shuffled."""
     hole = F.pmod(F.xxhash64(column), F.lit(SIEVE_HOLES))
     values = wanted.select(F.explode(F.array(column, F.lit(None))).alias(column))
     holes = materialize(values.select(hole.alias("hole")).distinct())
@@ -250,7 +250,7 @@ def _list_terms(batch: pa.RecordBatch) -> Columns:
 
 
 def _anchor_phrases(window: int, slop: int, batch: pa.RecordBatch) -> Columns:
-    """Each item's distinct runs whose words are all in the corpus, their anchors, and the masks that these must have."""
+    """Each item's distinct runs whose words are all in the corpus, their anchors, and the masks that those need."""
     words, known = Words.of(batch["text"], ALPHANUMERIC, lower=True), batch["counts"].flatten()
     terms, n_runs = words.strings(), np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
     counts = known.field("n").take(pc.index_in(terms, known.field("term"))).fill_null(0).to_numpy()

@@ -120,8 +120,8 @@ def judge_quality(
 
     References beyond ``broadcast_bytes`` meet the texts in panels of that size, with the same result.
     """
-    results, word_bins, schema = StructType.fromDDL(_VERDICTS).names, references.word_bins, f"{_VERDICTS}, strain double"
-    kept = Kept(keep, results)
+    results, schema = StructType.fromDDL(_VERDICTS).names, f"{_VERDICTS}, strain double"
+    kept, word_bins = Kept(keep, results), references.word_bins
     rows = docs.select(*kept.hidden, text_column())
     if references.n_bytes <= broadcast_bytes:
         shared = docs.sparkSession.sparkContext.broadcast(_by_language(references.rows.toArrow()))

@@ -156,8 +156,8 @@ def _assign(entities: DataFrame, key: bytes) -> DataFrame:
 def _with_spelled_names(entities: DataFrame, names: DataFrame) -> DataFrame:
     """Give each mail address the surrogates of the ``names`` that its mailbox may consist of."""
     pieces = stored(map_each(entities.where("kind = 'email'"), _mailbox_pieces, "tag string, value string"))
-    found = lookup(pieces, names.select("value", "surrogate"), ["value"]).dropna()
-    spelled = found.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    found = lookup(pieces, names.select("value", "surrogate"), ["value"]).dropna().groupBy("tag")
+    spelled = found.agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
     return entities.join(spelled, "tag", "left").withColumn("irregular", F.isnotnull("names"))
 
 

@@ -63,7 +63,7 @@ def test_every_ngram_is_kept_in_shards_of_bounded_size(spark):
 
 
 def brute_force_predictions(training, spared, texts):
-    counts = {lang: Counter(gram for _, text, own in training if own == lang for gram in spelled(text)) for lang in "ab"}
+    counts = {lang: Counter(spelled(" ".join(row.text for row in training if row.lang == lang))) for lang in "ab"}
     cost = cache(lambda lang, gram: -math.log2(kneser_ney(counts[lang], gram)))
 
     def measure(text):

@@ -58,7 +58,8 @@ def test_the_gradients_equal_finite_differences(model):
     def loss(change):
         changed = replace(model, parameters=model.parameters + change.reshape(model.parameters.shape))
         scored = zip(*np.nonzero(real))
-        return -sum(math.log(next_token_chances(changed, inputs[row, : at + 1])[targets[row, at]]) for row, at in scored)
+        chances = [next_token_chances(changed, inputs[row, : at + 1])[targets[row, at]] for row, at in scored]
+        return -np.log(chances).sum()
 
     gradient = np.zeros(model.parameters.shape)
     rows, gradient[rows] = model.gradient(inputs, targets, real)

@@ -23,7 +23,7 @@ SENTENCES = [
     "The parcel went to {} by mistake.",
     "Yesterday {} moved house.",
     "Nobody had heard from {}.",
-    'It is too early, {} said.',
+    "It is too early, {} said.",
     "Please return the keys to {}, who lives upstairs.",
     "Photograph: {}",
 ]
@@ -51,8 +51,9 @@ def people_in(text, ordinary=()):
 @pytest.mark.parametrize(
     "name",
     [
-        *["Kevin Johnson", "Margaret Wilson", "Wei Zhang", "JOHN SMITH", "Smith, John", "Anna von Berg", "J. K. Okafor"],
-        *["Maria Garcia Lopez", "John Fitzgerald Miller", "Борис Ильич Орлов", "王小明", "محمد بن راشد الخطيب"],
+        *["Kevin Johnson", "Margaret Wilson", "Wei Zhang", "JOHN SMITH", "Smith, John", "Anna von Berg"],
+        *["J. K. Okafor", "Maria Garcia Lopez", "John Fitzgerald Miller"],
+        *["Борис Ильич Орлов", "王小明", "محمد بن راشد الخطيب"],
     ],
 )
 def test_a_name_is_found_whole(name):
@@ -77,7 +78,7 @@ def test_context_decides_what_shape_cannot(text, expected):
 
 
 def test_the_corpus_says_which_words_are_ordinary(spark, odd_docs):
-    texts = ["Deep Water and Kevin Baker", "deep, cold water.", "the baker met " + "Kevin Baker and " * 5, "kevin@x.org"]
+    texts = ["Deep Water and Kevin Baker", "deep, wet water.", "the baker met " + "Kevin Baker and " * 5, "kevin@x.org"]
     docs = odd_docs.union(docs_frame(spark, enumerate(texts)))
     assert {row.key for row in ordinary_words(docs).collect()} == {"deep", "water"}
 

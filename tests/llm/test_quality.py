@@ -54,9 +54,11 @@ def brute_force_verdicts(training, texts, n_common):
         for lang, (classes, common, total) in references.items():
             own = [words[word] for word in common]
             by_words = distance([*own, words.total() - sum(own)], [*common.values(), total - sum(common.values())])
-            tests = [(distance(class_histogram(text), classes), 8, len(text), 100), (by_words, n_common, words.total(), 50)]
+            by_classes = distance(class_histogram(text), classes)
+            tests = [(by_classes, 8, len(text), 100), (by_words, n_common, words.total(), 50)]
             strains = [d / math.sqrt(0.25**2 + k / (8 * math.log(2) * n)) * (n >= least) for d, k, n, least in tests]
-            outcomes.append((max(strains), lang, *[pytest.approx(d) if n >= least else None for d, _, n, least in tests]))
+            reported = [pytest.approx(d) if n >= least else None for d, _, n, least in tests]
+            outcomes.append((max(strains), lang, *reported))
         strain, *nearest = min(outcomes)
         yield not brute_force(0, text)[-1] and strain <= 1, *nearest
 
