@@ -22,7 +22,7 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import genre_key
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE
-from halfstar.operators.lookup import HotKeys, lookup
+from halfstar.operators.lookup import HotKeys, lookup, sized
 from halfstar.operators.ranking import best_first, number_rows, top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
@@ -73,9 +73,9 @@ def recommend(
     free = slots.where("getbit(taken, slot) = 0").selectExpr("user_id", "bias", "taste", "shelf + slot AS position")
     candidates = lookup(free, at_position, ["position"]).select("user_id", "item_id", pred)
 
-    rivals = _rivals(best_shelves, items)
-    if not rivals.isEmpty():
-        challengers = _unrated(free.drop("taste").join(rivals, "position"), touched)
+    near_ties = _near_ties(items)
+    if not near_ties.isEmpty() and not (rivals := _rivals(near_ties, best_shelves, items)).isEmpty():
+        challengers = _unrated(materialize(free.drop("taste").join(sized(rivals), "position")), touched)
         candidates = candidates.unionByName(challengers.select("user_id", "item_id", pred)).distinct()
     ranked = top_per_group(candidates, ["user_id"], best_first("pred", "item_id"), k)
     return ranked.select("user_id", "rank", "item_id", "pred")
@@ -92,14 +92,15 @@ def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) ->
         .select("item_id", genre_key().alias("genres"), F.expr("coalesce(bias, 0) + coalesce(year_bias, 0) AS score"))
     )
     order = [F.desc("score"), F.asc("item_id")]
-    items = number_rows(scored, ["genres", *order], "position")
+    n_items = catalogue.count()
+    items = number_rows(scored, ["genres", *order], "position", n_items)
     genres = items.groupBy("genres").agg(
         F.min("position").alias("start"),
         F.count("*").alias("size"),
         F.min_by("score", "position").alias("score"),
         F.min_by("item_id", "position").alias("item_id"),
     )
-    genres = number_rows(genres, order, "genre_rank").select("genres", *GENRE)
+    genres = number_rows(genres, order, "genre_rank", n_items).select("genres", *GENRE)
     shelving = [f"(position - start) div {SHELF_SIZE} AS tier", f"int((position - start) % {SHELF_SIZE}) AS slot"]
     return materialize(lookup(items, genres, ["genres"]).drop("genres").selectExpr("*", *shelving)), genres
 
@@ -157,19 +158,29 @@ def _leading_genres(fronts: DataFrame, users: DataFrame, genres: DataFrame, k: i
     return lookup(ranks, genres.select(GENRE), ["genre_rank"]).dropna()
 
 
-def _rivals(best_shelves: DataFrame, items: DataFrame) -> DataFrame:
-    """Step 4: for each ``position`` on anybody's best shelves, the rows of ``items`` that could overtake it.
+def _near_ties(items: DataFrame) -> DataFrame:
+    """Each ``its_score`` with a slightly lower ``score`` that some item with a smaller id has. Mostly there is none.
 
-    Scores meet through the distinct values in neighbouring cells, so a heap of equal scores makes no pairs.
+    Only distinct scores in neighbouring cells meet, so a heap of equal scores is one row.
     """
     cell = F.floor(F.col("score") / TIE_WIDTH)
+    scores = items.groupBy("score").agg(F.min("item_id").alias("least_id"), F.max("item_id").alias("greatest_id"))
+    near_cells = F.explode(F.array(cell, cell - 1)).alias("cell")
+    ahead = scores.select(F.col("score").alias("its_score"), "greatest_id", near_cells)
+    pairs = ahead.join(scores.select("score", "least_id", cell.alias("cell")), "cell")
+    close = f"score < its_score AND its_score - score <= {TIE_WIDTH}D AND least_id < greatest_id"
+    return materialize(pairs.where(close).select("its_score", "score"))
+
+
+def _rivals(near_ties: DataFrame, best_shelves: DataFrame, items: DataFrame) -> DataFrame:
+    """Step 4: for each ``position`` on anybody's best shelves, the rows of ``items`` that could overtake it."""
     shelves = best_shelves.select("shelf", "length").distinct()
     positions = shelves.selectExpr("explode(sequence(shelf, shelf + length - 1)) AS position")
-    ahead = items.join(positions, "position", "semi").withColumn("cell", F.explode(F.array(cell, cell - 1)))
-    ahead = ahead.selectExpr("position", "cell", "item_id AS its_id", "score AS its_score")
-    scores = items.select("score", cell.alias("cell")).distinct()
-    close = ahead.join(scores, "cell").where(f"score < its_score AND its_score - score <= {TIE_WIDTH}D")
-    return materialize(close.join(items.drop("position"), "score").where("item_id < its_id").select(items.columns))
+    leaders = items.selectExpr("position", "item_id AS its_id", "score AS its_score")
+    threatened = leaders.join(positions, "position", "semi").join(sized(near_ties), "its_score").groupBy("score")
+    ahead = materialize(threatened.agg(F.collect_list(F.struct("position", "its_id")).alias("ahead")))
+    pairs = lookup(items.drop("position"), ahead, ["score"]).select("*", F.inline("ahead"))
+    return materialize(pairs.where("item_id < its_id").select(items.columns))
 
 
 def _unrated(pairs: DataFrame, touched: DataFrame) -> DataFrame:
