@@ -55,12 +55,13 @@ class BiasModel:
             return self.tables[term]
         return local_table(next(iter(self.tables.values())).sparkSession, [], table_schema(term))
 
-    def predict(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def predict(self, rows: DataFrame, catalogue: DataFrame | None = None, with_counts: bool = False) -> DataFrame:
         """Add ``pred`` to rows of ``user_id, item_id, ts``, keeping every row.
 
         Also adds each term's ``b_<term>`` and the flags ``cold_user`` and ``cold_item``. A key that is null or unseen
         has a bias of 0, so ``pred`` is never null; it is not clipped to the rating scale. Genres come from the
-        ``catalogue`` or, without one, from the rows' own ``genres`` column.
+        ``catalogue`` or, without one, from the rows' own ``genres`` column. ``with_counts`` also adds ``n_<term>``,
+        the training rows behind each bias.
         """
         keys = {key for term in self.tables for key in term.keys}
         dates = {"year_rated": utc_year(), "rated_on": utc_date()}
@@ -76,23 +77,33 @@ class BiasModel:
                 raise ValueError("this model needs a catalogue, or rows with a genres column")
 
         for term, table in self.tables.items():
-            scored = lookup(scored, table.selectExpr(*term.keys, f"bias AS _{term.name}"), term.keys, hot)
+            values = [f"bias AS _{term.name}", *[f"n AS _n_{term.name}"] * with_counts]
+            scored = lookup(scored, table.selectExpr(*term.keys, *values), term.keys, hot)
+        counts = {f"n_{term.name}": f"coalesce(_n_{term.name}, 0)" for term in self.tables if with_counts}
         biases = {f"b_{term.name}": f"coalesce(_{term.name}, 0D)" for term in self.tables}
         cold = {f"cold_{term.name}": f"_{term.name} IS NULL" for term in (USER, ITEM) if term in self.tables}
-        added = {**biases, "pred": " + ".join([f"{self.mean!r}D", *biases.values()]), **cold}
+        added = {**biases, "pred": " + ".join([f"{self.mean!r}D", *biases.values()]), **cold, **counts}
         restored = scored.drop("genres").withColumnRenamed("_own_genres", "genres")
         return restored.select(*rows.drop(*added).columns, *[F.expr(f"{sql} AS {name}") for name, sql in added.items()])
 
     def new_user_biases(self, ratings: DataFrame) -> DataFrame:
-        """Rows for the user table, for the users in valid ``ratings`` that it lacks. Nothing else is refitted.
+        """Rows for the user table, for the users in valid ``ratings`` that it lacks. Nothing else is refitted."""
+        hot = HotKeys(ratings.select("user_id", "item_id", utc_year().alias("year_rated")))
+        newcomers = flag_matches(ratings, self.table(USER), USER.keys, "_known", hot).where("NOT _known")
+        return self.user_residuals(newcomers, hot).groupBy("user_id").agg(
+            F.count("*").alias("n"), shrunk_mean(F.col("residual"), self.shrinkage[USER]).alias("bias")
+        )
+
+    def user_residuals(self, ratings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The ``user_id`` of each valid rating, and the ``residual`` of which a user's bias is the shrunk mean.
 
-        They are fitted against what the known users were: the plain item bias, which follows from the shrunk one, or
-        the shrunk one itself, or in a joint model the item and item-year biases. A model of custom terms is refused.
+        It is taken against what the known users were: the plain item bias, which follows from the shrunk one, or the
+        shrunk one itself, or in a joint model the item and item-year biases. A model of custom terms is refused.
         """
         if self.method == Method.CUSTOM:
             raise DataCheckError("users cannot be folded into a model of custom terms; fit it again instead")
-        hot = HotKeys(ratings.select("user_id", "item_id", "rating", utc_year().alias("year_rated")))
-        rows = flag_matches(hot.rows, self.tables[USER], USER.keys, "known", hot).where("NOT known")
+        rows = ratings.select("user_id", "item_id", "rating", utc_year().alias("year_rated"))
+        hot = hot or HotKeys(rows)
         withheld = self.shrinkage[ITEM] if self.method == Method.ONE_PASS else 0
         subtracted = {ITEM: F.col("bias") * (F.col("n") + withheld) / F.col("n")}
         if self.method == Method.JOINT:
@@ -101,9 +112,7 @@ class BiasModel:
         for term, bias in subtracted.items():
             rows = lookup(rows, self.table(term).select(*term.keys, bias.alias(f"b_{term.name}")), term.keys, hot)
             residual -= F.zeroifnull(f"b_{term.name}")
-        return rows.groupBy("user_id").agg(
-            F.count("*").alias("n"), shrunk_mean(residual, self.shrinkage[USER]).alias("bias")
-        )
+        return rows.select("user_id", residual.alias("residual"))
 
     def to_frame(self, include_mean: bool = True) -> DataFrame:
         """All estimates in one table: ``term``, every key column (null where the term has none), ``n, bias``."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.errors import MissingOutputError
 from halfstar.models.bias_model import BiasModel, Method, column_types, table_schema
 from halfstar.models.factors import FactorModel
+from halfstar.models.intervals import IntervalModel
 from halfstar.models.terms import Term
 from halfstar.session import run_concurrently
 from halfstar.sources.folders import Folder, Location, VersionedFolder
@@ -59,6 +60,30 @@ def extend_model(spark: SparkSession, path: Location, term: Term, new_rows: Data
     return _read_parts(folder, term, part)
 
 
+def link_model(spark: SparkSession, parent: Location, name: str, alias: str) -> None:
+    """Make the folder ``alias`` stand for the model ``name`` beside it, as that is now.
+
+    Only a manifest is written, so the switch is atomic, and later versions of ``name`` do not affect it.
+    """
+    manifest = _complete_manifest(VersionedFolder(spark, Folder(spark, parent) / name))
+    for entry in manifest["terms"].values():
+        entry["parts"] = {f"../{name}/{part}": size for part, size in entry["parts"].items()}
+    folder = VersionedFolder(spark, Folder(spark, parent) / alias)
+    folder.commit(folder.next_version(), manifest | {"source": name}, manifest["label"])
+
+
+def save_intervals(spark: SparkSession, model: IntervalModel, path: Location) -> None:
+    """Write the bias model with the margins and coverages in its manifest, so that they can never part."""
+    save_model(spark, model.model, path, {"margins": model.margins, "coverages": model.coverages})
+
+
+def load_intervals(spark: SparkSession, path: Location) -> IntervalModel:
+    model, label = load_model(spark, path), VersionedFolder(spark, path).label()
+    if not isinstance(label, dict) or "margins" not in label:
+        raise MissingOutputError(f"the model at {path} was saved without intervals")
+    return IntervalModel(model, label["margins"], label["coverages"])
+
+
 def save_factors(spark: SparkSession, model: FactorModel, path: Location) -> None:
     """Write ``biases``, ``user_vectors`` and ``item_vectors``, with one label that ties them together."""
     folder, label = Folder(spark, path), {"fit": uuid.uuid4().hex, "rank": model.rank}

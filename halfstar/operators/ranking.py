@@ -1,12 +1,13 @@
 """Exact ranks and quantiles that never gather a table in one task."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.session import local_table
 from halfstar.sources.scratch import materialize
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
@@ -77,6 +78,25 @@ def quantiles_from_buckets(
     return [below + (above - below) * weight for below, above, weight in neighbours]
 
 
+def order_statistics(rows: DataFrame, rank_of: Callable[[int], int]) -> dict[int, float]:
+    """For each of a fixed few values of ``group``, its ``rank_of(n)``-th smallest ``value``, if it has that many.
+
+    Like ``exact_quantiles`` this zooms in on buckets, but for all groups in the same passes.
+    """
+    extents = rows.groupBy("group").agg(F.count("*"), F.min("value"), F.max("value")).collect()
+    searches = {group: (rank_of(n), lo, hi) for group, n, lo, hi in extents if 1 <= rank_of(n) <= n}
+    while spans := [(group, lo, hi) for group, (_, lo, hi) in searches.items() if lo < hi]:
+        limits = F.broadcast(local_table(rows.sparkSession, spans, "group int, lo double, hi double"))
+        inside = rows.join(limits, "group").where("value BETWEEN lo AND hi")
+        buckets = inside.groupBy("group", F.width_bucket("value", "lo", "hi", QUANTILE_BUCKETS))
+        ranks = {group: searches[group][0] for group, _, _ in spans}
+        for group, _, n, lo, hi in sorted(buckets.agg(F.count("*"), F.min("value"), F.max("value")).collect()):
+            if 0 < ranks[group] <= n:
+                searches[group] = ranks[group], lo, hi
+            ranks[group] -= n
+    return {group: value for group, (_, value, _) in searches.items()}
+
+
 def _count_buckets(values: DataFrame, lo: float, hi: float) -> list[tuple[int, float, float]]:
     """The size, least and greatest value of each occupied bucket, in ascending order."""
     bucket = F.width_bucket("value", F.lit(lo), F.lit(hi), QUANTILE_BUCKETS)

@@ -7,7 +7,7 @@ from halfstar.functions.ratings import is_valid
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.evaluation import overall_error
 from halfstar.models.recommend import recommend
-from halfstar.models.storage import load_model
+from halfstar.models.storage import load_intervals, load_model
 from halfstar.sources.folders import Location
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import StoredTable
@@ -19,6 +19,14 @@ def score_requests(model_path: Location, requests: DataFrame, catalogue: DataFra
     return StoredTable(spark, output).replace(load_model(spark, model_path).predict(requests, catalogue))
 
 
+def score_with_intervals(
+    model_path: Location, requests: DataFrame, catalogue: DataFrame, output: Location
+) -> DataFrame:
+    """Like ``score_requests``, but with a model's saved margins: the result is that of ``IntervalModel.predict``."""
+    spark = requests.sparkSession
+    return StoredTable(spark, output).replace(load_intervals(spark, model_path).predict(requests, catalogue))
+
+
 def recommend_and_save(
     model_path: Location, ratings: DataFrame, catalogue: DataFrame, output: Location, k: int = 10
 ) -> DataFrame:

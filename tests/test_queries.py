@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "learn_genre_effects",
     "learn_latent_factors",
     "learn_term_weights",
+    "segment_users_by_taste",
     "solve_full_regression",
     "solve_item_user_biases",
     "split_stratified",
@@ -78,6 +79,9 @@ def test_on_odd_rows(check, odd_dir, name):
         "holdout_coverage",
         "holdout_minus_training",
         "model_ladder_reg",
+        "predict_with_intervals",
+        "prune_to_dense_core",
+        "rating_history_features",
         "recommend_top_items",
         "score_with_saved_model",
         "single_genre_stats",
@@ -103,6 +107,8 @@ def test_with_shuffled_and_salted_joins(check, medium_dir, no_broadcast, name):
         "model_mean",
         "popular_genres",
         "profile_table",
+        "prune_to_dense_core",
+        "rating_history_features",
         "rating_quality_audit",
         "rating_strata",
         "reject_rate_by_delivery",

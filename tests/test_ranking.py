@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.operators.ranking import best_first, exact_quantiles, number_rows, top_per_group
+from halfstar.operators.ranking import best_first, exact_quantiles, number_rows, order_statistics, top_per_group
 from halfstar.session import local_table
 from tests.comparison import rows_of
 
@@ -57,3 +57,10 @@ def test_quantiles_of_values_that_crowd_into_one_bucket(spark):
 
 def test_no_rows_have_no_quantiles(spark):
     assert exact_quantiles(spark.range(0), "id", FRACTIONS, (0, 1)) == []
+
+
+def test_order_statistics_of_several_groups_are_exact(spark):
+    values = {0: [0.1 + step * 2e-17 for step in range(300)] + [9.0], 1: [2.0] * 50 + [-1.0] * 50, 2: [5.0]}
+    pairs = [(group, value) for group in values for value in values[group]]
+    rows = local_table(spark, pairs, "group int, value double")
+    assert order_statistics(rows, lambda n: n // 2 + 2) == {0: values[0][151], 1: 2.0}
