@@ -27,6 +27,11 @@ def read_lines(spark: SparkSession, path: Location) -> DataFrame:
     return spark.read.schema("line string").text(str(path), recursiveFileLookup=True)
 
 
+def read_deliveries(spark: SparkSession, path: Location) -> DataFrame:
+    """Every ``line`` of the text files in folders named ``delivery=NAME``, with that name in ``delivery``."""
+    return spark.read.schema("line string, delivery string").text(str(path)).fillna("", "delivery")
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed rating columns and ``reason``, the line's first fault, which is null for a valid rating.
 
