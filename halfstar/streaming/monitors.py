@@ -1,11 +1,14 @@
 """Streams that keep statistics current. They store counts and sums, and derive means and errors on reading."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_valid, utc_date
 from halfstar.models.bias_model import BiasModel
-from halfstar.models.terms import Shrinkage
+from halfstar.models.storage import load_model, save_model
+from halfstar.models.terms import USER, USER_GENRE, Shrinkage
 from halfstar.operators.cleaning import with_genre_key
 from halfstar.sources.folders import Folder, Location
 from halfstar.streaming.batches import run_batches, totals_table
@@ -42,6 +45,39 @@ class ItemBiasMonitor:
         return totals.select("item_id", "n", (total / n).alias("mean_rating"), bias.alias("b_shrunk"))
 
 
+class UserBiasMonitor:
+    """Every user's shrunk bias over a model's training rows and all live ratings since.
+
+    The mean and the item biases stay frozen, so a rating changes only its own user. The history is never read: a
+    user's total follows from the count and the bias in the model.
+    """
+
+    def __init__(self, spark: SparkSession, output: Location):
+        self.folder = Folder(spark, output)
+        self.totals = totals_table(spark, self.folder / "user_totals", ["user_id"])
+
+    def run(self, model_path: Location, feed: DataFrame, interval: str | None = None) -> None:
+        """The first run copies what it needs of the saved model, so a later refit cannot mix into the totals."""
+        spark = self.folder.spark
+        if not self.totals.exists():
+            given = load_model(spark, model_path)
+            tables = {term: table for term, table in given.tables.items() if term != USER_GENRE}
+            save_model(spark, replace(given, tables=tables), self.folder / "model")
+            total = F.col("bias") * (F.col("n") + given.shrinkage[USER])
+            self.totals.replace(tables[USER].select("user_id", "n", F.expr("0L AS n_feed"), total.alias("total")))
+        model = load_model(spark, self.folder / "model")
+
+        def per_rating(batch: DataFrame) -> DataFrame:
+            return model.user_residuals(batch).selectExpr("user_id", "1L AS n", "1L AS n_feed", "residual AS total")
+
+        run_batches(feed.where(is_valid()), [(self.totals, per_rating)], self.folder / "checkpoint", interval)
+
+    def read(self) -> DataFrame:
+        """``user_id``, all their ratings ``n``, the live ones ``n_feed``, and ``b_shrunk``."""
+        lam = load_model(self.folder.spark, self.folder / "model").shrinkage[USER]
+        return self.totals.read().selectExpr("user_id", "n", "n_feed", f"total / (n + {float(lam)!r}D) AS b_shrunk")
+
+
 class DailyErrorMonitor:
     """A fixed model's error on live ratings per UTC day of rating. A late rating revises its own day."""
 

@@ -15,7 +15,7 @@ from halfstar.sources.folders import VersionedFolder
 from halfstar.sources.tables import StoredTable
 from halfstar.streaming.batches import read_feed, read_requests, run_batches
 from halfstar.streaming.ingest import DeliveryLoader, FeedLoader
-from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor
+from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor, UserBiasMonitor
 from halfstar.streaming.scoring import RequestScorer
 from tests.comparison import rows_of
 from tests.samples import (
@@ -39,7 +39,7 @@ def run_with_a_stop(monkeypatch):
 
     def commit_and_stop(folder, version, manifest, label=None):
         commit(folder, version, manifest, label)
-        if label and label["batch"] == 1:
+        if label and label.get("batch") == 1:
             raise RuntimeError("stopped in the second batch")
 
     def run(job: Callable[[], None]) -> None:
@@ -192,3 +192,22 @@ def test_a_stream_without_files_leaves_empty_tables(spark, tmp_path, feed_of):
     loader = FeedLoader(spark, tmp_path / "out")
     loader.run(feed_of(), catalogue_frame(spark))
     assert loader.ratings.read().count() == loader.quarantine.read().count() == 0
+
+
+def test_user_biases_follow_the_feed_against_frozen_item_biases(spark, tmp_path, feed_of, run_with_a_stop):
+    # The mean is 3, and the plain item biases are 1 and -1.
+    history = [(1, 10, 5.0, 9), (2, 10, 3.0, 9), (1, 20, 2.0, 9), (3, 20, 2.0, 9)]
+    fit_and_save(ratings_frame(spark, history), None, tmp_path / "fitted")
+    again = (1, 20, 4.0, 5, NOW)
+    feed = feed_of([again, (4, 99, 1.0, NOW, NOW)], [again, (2, 10, 9.0, NOW, NOW)], [(4, 10, 2.5, NOW, NOW)])
+    monitor = UserBiasMonitor(spark, tmp_path / "out")
+
+    def run_and_refit():
+        try:
+            monitor.run(tmp_path / "fitted", feed)
+        finally:
+            fit_and_save(ratings_frame(spark, TINY_TRAIN), None, tmp_path / "fitted")
+
+    run_with_a_stop(run_and_refit)
+    expected = [(1, 4, 2, 5 / 9), (2, 1, 0, -1 / 6), (3, 1, 0, 0), (4, 2, 2, -3.5 / 7)]
+    assert rows_of(monitor.read()) == [pytest.approx(row) for row in expected]
