@@ -20,30 +20,36 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar import queries
 from halfstar.errors import HalfstarError
 from halfstar.models.custom_terms import TermDefinition, parse_terms
-from halfstar.models.storage import load_model
+from halfstar.models.intervals import CONFIDENCE, GROUPS
+from halfstar.models.segments import N_SEGMENTS
+from halfstar.models.storage import load_intervals, load_model
 from halfstar.models.terms import Shrinkage
+from halfstar.operators.dense_core import MIN_PARTNERS
 from halfstar.operators.splits import SplitSettings
 from halfstar.operators.summaries import MIN_GENRE_COUNT
 from halfstar.plans.ingest import ingest_files
+from halfstar.plans.preparation import write_dense_core, write_history_features, write_taste_segments
+from halfstar.plans.promotion import retrain_and_promote
 from halfstar.plans.report import write_report, write_results
-from halfstar.plans.scoring import recommend_and_save, score_requests
+from halfstar.plans.scoring import recommend_and_save, score_requests, score_with_intervals
 from halfstar.plans.splits import split_raw_files
 from halfstar.plans.study import StudySettings, run_study
 from halfstar.plans.training import (
     cross_validate_and_save,
     factorise_and_save,
     fit_and_save,
+    fit_intervals_and_save,
     fit_terms_and_save,
     solve_and_save,
     tune_and_validate,
 )
 from halfstar.plans.upkeep import LatestRatings, fold_in_users
-from halfstar.session import build_session
+from halfstar.session import build_session, local_table
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import StoredTable
 from halfstar.streaming.batches import read_feed, read_requests
 from halfstar.streaming.ingest import DeliveryLoader, FeedLoader
-from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor
+from halfstar.streaming.monitors import DailyErrorMonitor, GenrePopularityMonitor, ItemBiasMonitor, UserBiasMonitor
 from halfstar.streaming.scoring import RequestScorer
 
 
@@ -130,6 +136,42 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score_requests(args.model, data.table("score_requests"), data.catalogue, args.output)
 
 
+def _fit_intervals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit and save a model together with the margins of its prediction intervals."""
+    fit_intervals_and_save(Dataset(spark, args.data), args.model, args.confidence)
+    saved = load_intervals(spark, args.model)
+    rows = [(*bands, *figures) for bands, *figures in zip(GROUPS, saved.margins, saved.coverages)]
+    return local_table(spark, rows, "user_band string, item_band string, margin double, coverage double")
+
+
+def _score_intervals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Predict every row of score_requests with the interval that a saved model gives it."""
+    data = Dataset(spark, args.data)
+    return score_with_intervals(args.model, data.table("score_requests"), data.catalogue, args.output)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain on new raw deliveries, and put the new model into OUTPUT/in_service if it proves better."""
+    return retrain_and_promote(spark, args.rating_files, args.catalogue_files, args.deliveries, args.output)
+
+
+def _core(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep only the users and items that all have enough ratings among themselves."""
+    return write_dense_core(Dataset(spark, args.data).train, args.output, args.min_partners)
+
+
+def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write every rating with the counts and means of the ratings before it."""
+    data = Dataset(spark, args.data)
+    return write_history_features(data.train, data.catalogue, args.output)
+
+
+def _segment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Group the users by their taste for single genres."""
+    data = Dataset(spark, args.data)
+    return write_taste_segments(data.train, data.catalogue, args.output, args.segments)
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write each user's best unrated items under a saved model."""
     data = Dataset(spark, args.data)
@@ -178,6 +220,13 @@ def _stream_item_bias(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return monitor.read()
 
 
+def _stream_user_bias(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep every user's bias current against a saved model's item biases."""
+    monitor = UserBiasMonitor(spark, args.output)
+    monitor.run(args.model, read_feed(spark, args.arrivals), args.interval)
+    return monitor.read()
+
+
 def _stream_daily_error(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow a saved model's error on live ratings, day by day."""
     monitor, model = DailyErrorMonitor(spark, args.output), load_model(spark, args.model)
@@ -204,6 +253,12 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _probability(text: str) -> float:
+    if not 0 < float(text) < 1:
+        raise argparse.ArgumentTypeError(f"must lie between 0 and 1, not {text}")
+    return float(text)
+
+
 def _terms_file(path: str) -> list[TermDefinition]:
     try:
         return parse_terms(json.loads(Path(path).read_text()))
@@ -248,6 +303,13 @@ def _parser() -> argparse.ArgumentParser:
     command("factorise", _factorise, "data", "output")
     command("score", _score, "data", "model", "output")
     command("recommend", _recommend, "data", "model", "output").add_argument("--top", type=_positive, default=10)
+    intervals = command("fit-intervals", _fit_intervals, "data", "model")
+    intervals.add_argument("--confidence", type=_probability, default=CONFIDENCE)
+    command("score-intervals", _score_intervals, "data", "model", "output")
+    command("promote", _promote, "rating_files", "catalogue_files", "deliveries", "output")
+    command("core", _core, "data", "output").add_argument("--min-partners", type=_positive, default=MIN_PARTNERS)
+    command("features", _features, "data", "output")
+    command("segment", _segment, "data", "output").add_argument("--segments", type=_positive, default=N_SEGMENTS)
     command("fold-in", _fold_in, "data", "model")
     command("merge", _merge, "data", "output")
     for stream in (
@@ -255,6 +317,7 @@ def _parser() -> argparse.ArgumentParser:
         command("stream-feed", _stream_feed, "arrivals", "data", "output"),
         command("stream-requests", _stream_requests, "arrivals", "data", "model", "output"),
         command("stream-item-bias", _stream_item_bias, "arrivals", "data", "output"),
+        command("stream-user-bias", _stream_user_bias, "arrivals", "model", "output"),
         command("stream-daily-error", _stream_daily_error, "arrivals", "data", "model", "output"),
         command("stream-genres", _stream_genres, "arrivals", "data", "output"),
     ):
