@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
-from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes
+from halfstar.session import broadcast_limit, local_table, shuffle_partitions, size_in_bytes, unsplit_if_tiny
 from halfstar.sources.scratch import ScratchFolder, current_scope, materialize
 from halfstar.sources.sizes import decoded_bytes
 
@@ -47,7 +47,7 @@ class HotKeys:
     def _sample(self) -> DataFrame:
         """Kept in the scratch scope in which this object was made, as it may be first needed in a shorter one."""
         sample = self.rows.select(*map(_quoted, self._key_types)).sample(SAMPLE_FRACTION, seed=0)
-        return (self._scope or ScratchFolder(self.rows.sparkSession)).store(sample)
+        return unsplit_if_tiny((self._scope or ScratchFolder(self.rows.sparkSession)).store(sample))
 
     def key_hash(self, keys: Sequence[str]) -> Column:
         """Identifies a key on either side of a join. Key columns that the rows gain only later are left out."""

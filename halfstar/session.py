@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+# One task is quicker than any shuffle for a table of keys and counts whose files are no larger than this.
+ONE_TASK_BYTES = 1 << 20
+
 # Every job gives the same rows without these settings; they only make it faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +61,11 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def unsplit_if_tiny(table: DataFrame) -> DataFrame:
+    """A stored table of keys and counts as one partition if it is tiny, so that work on it needs no shuffle."""
+    return table.coalesce(1) if size_in_bytes(table) <= ONE_TASK_BYTES else table
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Arrow hands them to the JVM without starting a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
