@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 import halfstar
 from halfstar.llm.arrays import portions, run_bounds
-from halfstar.session import size_in_bytes
+from halfstar.session import unsplit_if_tiny
 from halfstar.sources.scratch import ScratchFolder, materialize
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -40,9 +40,6 @@ BATCH_BYTES = 4 << 20
 # What a document adds to a group besides its text, so that a group of empty texts is bounded too.
 DOCUMENT_BYTES = 64
 
-# One task is quicker than any shuffle for a table of keys and counts whose files are no larger than this.
-ONE_TASK_BYTES = 1 << 20
-
 
 def text_column() -> Column:
     """The ``text`` column, with any malformed UTF-8 replaced by U+FFFD."""
@@ -104,9 +101,8 @@ class Corpus:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize``, but a table that turns out tiny is one partition, so work on it needs no shuffle."""
-    table = materialize(rows)
-    return table.coalesce(1) if size_in_bytes(table) <= ONE_TASK_BYTES else table
+    """``materialize`` for a table of keys and counts, which may turn out tiny."""
+    return unsplit_if_tiny(materialize(rows))
 
 
 def map_batches(

@@ -46,7 +46,7 @@ from halfstar.llm.arrays import (
     to_lists,
 )
 from halfstar.llm.components import connected_components
-from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each
+from halfstar.llm.corpus import Columns, Corpus, map_batches, map_each, stored
 from halfstar.llm.repeats import TEXT_BATCH_BYTES, Repeats, fingerprints, occurrences
 from halfstar.llm.words import Words
 from halfstar.operators.lookup import flag_matches, lookup
@@ -165,14 +165,14 @@ class JaccardJoin:
         schema = "doc_id long, n_shingles long, digest binary"
         digests = materialize(map_each(self.corpus.rows, partial(_describe, self.sketching), schema, TEXT_BATCH_BYTES))
         groups = digests.where("n_shingles > 0").groupBy("digest")
-        copied = materialize(groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+        copied = stored(groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
         set_id = F.coalesce("first", "doc_id").alias("set_id")
         return materialize(lookup(digests, copied, ["digest"]).select("doc_id", "n_shingles", set_id))
 
     def components(self) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``set_id``."""
         most_typical = F.max_by("set_id", F.struct("typicality", F.bitwise_not("set_id"))).alias("pivot")
-        pivots = materialize(self._buckets.groupBy("signature").agg(most_typical))
+        pivots = stored(self._buckets.groupBy("signature").agg(most_typical))
         others = lookup(self._buckets, pivots, ["signature"]).where("set_id != pivot")
         links = self._verified(others.select("band", F.col("pivot").alias("left"), F.col("set_id").alias("right")))
         components = connected_components(links)
@@ -205,17 +205,17 @@ class JaccardJoin:
         rows = materialize(hopeful.select("set_id", "band", quota.alias("quota"), signature))
         repeats.discard()
 
-        counts = materialize(rows.groupBy("signature").count().where("count > 1"))
+        counts = stored(rows.groupBy("signature").count().where("count > 1"))
         per_set = Window.partitionBy("set_id", "band")
         rank = F.row_number().over(per_set.orderBy(F.asc_nulls_first("count"), "signature"))
         picked = lookup(rows, counts, ["signature"]).withColumn("rank", rank).where("rank <= quota AND count > 1")
         # The more of its picks a set shares, the less it strays from the others, and the more of them it will link.
-        return materialize(picked.select("signature", "band", "set_id", F.count("*").over(per_set).alias("typicality")))
+        return stored(picked.select("signature", "band", "set_id", F.count("*").over(per_set).alias("typicality")))
 
     @cached_property
     def _sketches(self) -> DataFrame:
         """The sketches and shingles of the sets that are in some bucket."""
-        wanted = materialize(self._buckets.select(F.col("set_id").alias("doc_id")).distinct())
+        wanted = stored(self._buckets.select(F.col("set_id").alias("doc_id")).distinct())
         texts = self.corpus.rows.join(wanted, "doc_id")
         schema = "set_id long, band int, size long, sketch array<long>, shingles array<long>"
         sketched = map_each(texts, partial(_sketch_rows, self.sketching), schema, TEXT_BATCH_BYTES)
@@ -228,12 +228,12 @@ class JaccardJoin:
         A bucket's largest component is cut into chunks numbered from -1 down, and the rest into chunks from 0 up. A
         tile holds one of the latter and one chunk that is not above it, so the largest component never meets itself.
         """
-        members = materialize(members.select("signature", "band", "set_id", "component"))
+        members = stored(members.select("signature", "band", "set_id", "component"))
         buckets, crowded = _open_buckets(members), F.col("n_outside") > min(FEW_RIVALS, self.tile_sets)
         if not buckets.where(crowded).isEmpty():
-            marked = materialize(lookup(members, buckets, ["signature", "band"]).dropna(subset="n_outside"))
+            marked = stored(lookup(members, buckets, ["signature", "band"]).dropna(subset="n_outside"))
             calm = marked.where(~crowded).select(members.columns)
-            members = materialize(calm.unionByName(self._hopeful(marked.where(crowded)).select(members.columns)))
+            members = stored(calm.unionByName(self._hopeful(marked.where(crowded)).select(members.columns)))
             buckets = _open_buckets(members)
 
         sketch_bytes = self.sketching.n_blocks(np.arange(42)) * BLOCK_TYPE.itemsize
@@ -262,18 +262,18 @@ class JaccardJoin:
         A set's ``reach`` is the greatest size of a partner that its other shingles could make similar to it. The
         smaller of two linked sets must reach the larger, and hence its own size, which a loner does not.
         """
-        sets = materialize(members.groupBy("set_id", "component").agg(F.min("band").alias("band")))
+        sets = stored(members.groupBy("set_id", "component").agg(F.min("band").alias("band")))
         shingle = F.explode("shingles").alias("shingle")
         shingles = sets.join(self._sketches, ["set_id", "band"]).select("set_id", "component", "size", shingle)
         owned = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("private"))
         flagged = flag_matches(shingles, materialize(owned.where("NOT private")), ["shingle"], "shared")
         top, bottom = self.sketching.threshold.as_integer_ratio()
         reach = F.expr(f"count_if(shared) * {bottom + top} div {top} - size AS reach")
-        measured = materialize(members.join(flagged.groupBy("set_id", "size").agg(reach).hint("merge"), "set_id"))
+        measured = stored(members.join(flagged.groupBy("set_id", "size").agg(reach).hint("merge"), "set_id"))
 
         loner = F.col("reach") < F.col("size")
         partners = measured.where(~loner).groupBy("signature")
-        extremes = materialize(partners.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
+        extremes = stored(partners.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
         in_range = F.expr("reach >= least_size AND size <= most_reach")
         kept = lookup(measured, extremes, ["signature"]).where(~loner | in_range)
         return kept.withColumn("component", F.when(~loner | F.expr("component = largest"), F.col("component")))
@@ -292,7 +292,7 @@ class JaccardJoin:
         if_close = F.when(self.sketching.within_reach(hamming, total), common)
         measured = pairs.select("left", "right", total.alias("total"), if_close.alias("common"))
         total, common = F.col("total"), F.col("common")
-        linked = materialize(measured).where(self.sketching.within_reach(total - 2 * common, total))
+        linked = stored(measured).where(self.sketching.within_reach(total - 2 * common, total))
         return linked.select("left", "right", (common / (total - common)).alias("similarity"))
 
 
@@ -310,7 +310,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     # Near copies share many buckets. Of buckets with the same members, one is enough.
     rank = F.row_number().over(Window.partitionBy("band", "roster").orderBy("signature"))
     ranked = mixed.where("n_outside > 0").withColumn("rank", rank)
-    return materialize(ranked.where("rank = 1").drop("rank", "roster"))
+    return stored(ranked.where("rank = 1").drop("rank", "roster"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

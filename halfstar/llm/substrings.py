@@ -63,8 +63,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Returns per document ``text`` (the kept words, joined by single spaces), ``n_words``, ``n_removed``, and the
     half-open spans of removed word positions as ``removed_starts`` and ``removed_ends``. A null text gives an empty
-    one, a text shorter than the window loses nothing, and an empty table gives no rows. Rows without an id are left
-    out, and rows that share one count once, with the greatest text. Other columns are ignored.
+    one, a text shorter than the window loses nothing, a very long one is searched whole, and an empty table gives no
+    rows. Rows without an id are left out, and rows that share one count once, with the greatest text. Other columns
+    are ignored.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
