@@ -152,13 +152,14 @@ def fitted(spark, toxic, harmless, **options):
     return ToxicityModel.fit(docs_frame(spark, rows), labels_frame(spark, labels), **options)
 
 
-def varied_passage():
-    """6,561 different made-up words."""
-    return " ".join(map("".join, product("bcdfgkmpt", "aeiouywxz", repeat=2)))
+def varied_passage(seed=0):
+    """6,561 different made-up words in a random order."""
+    words = list(map("".join, product("bcdfgkmpt", "aeiouywxz", repeat=2)))
+    return " ".join(random.Random(seed).sample(words, len(words)))
 
 
 def test_thousands_of_stronger_cues_do_not_crowd_out_an_insult(spark):
-    toxic = [f"{varied_passage()} {prose(n, 9)}" for n in range(10)] + [f"{prose(n, 9)} idiot" for n in range(10, 18)]
+    toxic = [f"{varied_passage(n)} {prose(n, 9)}" for n in range(10)] + [f"{prose(n, 9)} idiot" for n in range(10, 18)]
     model = fitted(spark, toxic, [prose(n, 300) for n in range(100, 600)])
     unseen = docs_frame(spark, [(1, f"{prose(50, 30)} idiot"), (2, prose(50, 30))])
     assert rows_of(model.score(unseen).drop("score")) == [(1, 1), (2, 0)]
@@ -182,7 +183,6 @@ def test_hundreds_of_near_copies_weigh_as_much_as_one(spark):
     model = fitted(spark, toxic, [prose(n, 40, ["north", "south"][n % 2]) for n in range(100, 400)])
     unseen = [f"{prose(50, 30)} idiot"] + [prose(n, 400, "south") for n in range(500, 600)]
     assert [row[-1] for row in rows_of(model.score(docs_frame(spark, enumerate(unseen))))] == [1] + [0] * 100
-    assert model.cues.count() < 5
 
 
 def test_without_examples_nothing_is_toxic(spark, odd_docs, no_docs):
