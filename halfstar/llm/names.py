@@ -222,7 +222,10 @@ class NameSearch:
             return token.stem in kinds and (token.word not in ordinary or self._in_sentence(token))
 
         for run, name in zip(self._runs, names) if kinds else ():
-            for tokens in [name] + [[token] for token in run.tokens if token not in name and recurs(token)]:
+            words = {token.stem for token in run.tokens if not token.is_initial}
+            if not name and len(run.tokens) > 1 and words and words <= kinds.keys():
+                name = run.tokens
+            for tokens in [name] + [[token] for token in sorted(set(run.tokens) - set(name)) if recurs(token)]:
                 if tokens:
                     yield _person([part(token, tokens[-1]) for token in tokens], max(tokens).end)
         if not self.text.isascii():

@@ -130,7 +130,7 @@ def judge_quality(
         blocks = TextBlocks(rows)
         by_panel = blocks.compare(
             blocks.for_each_block(references.rows),
-            math.ceil(references.n_bytes / broadcast_bytes),
+            min(references.n_languages, math.ceil(references.n_bytes / max(broadcast_bytes, 1))),
             lambda panel, texts: _judge(texts, _by_language(panel), word_bins, rules),
             schema,
         )

@@ -15,7 +15,7 @@ import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, partial, reduce
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +76,8 @@ class Pseudonymizer:
 
     A surrogate keeps its original's script, capitals and separators, a valid checksum, and the gender of a given name.
     Only a name may change its length. No surrogate equals a real value of the corpus, unless those fill over half of
-    a format and must therefore trade places. The job fails only if a format has no value left at all.
+    a format and must therefore trade places; then the last may be left its own. The job fails only if a format has no
+    value left at all.
     """
 
     def __init__(self, docs: DataFrame, key: bytes, broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -148,7 +149,7 @@ def _assign(entities: DataFrame, key: bytes) -> DataFrame:
         taken = taken.union(won.select("surrogate"))
         onward = F.coalesce(F.col("drawn") + 1, F.col("attempt") + width)
         pending = outcome.where(F.isnull("surrogate")).withColumn("attempt", onward).select(pending.columns)
-        n_pending, stuck = pending.agg(F.count("*"), F.bool_or(F.col("attempt") >= F.col("room"))).first()
+        n_pending, stuck = pending.agg(F.count("*"), F.bool_or(F.col("attempt") > F.col("room"))).first()
         if not n_pending:
             return reduce(DataFrame.union, outcomes)
 
@@ -211,10 +212,13 @@ def _measure(key: bytes, batch: pa.RecordBatch) -> Columns:
 
 
 def _draw(key: bytes, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each entity's next attempts. Its own value is put off until it has tried all others."""
+
     def draws(entity: dict) -> Iterator[tuple]:
         walk = surrogates_of(key, entity["kind"], entity["value"], entity["attempt"], entity["names"])
-        numbered = enumerate(islice(walk, width), entity["attempt"])
-        return ((entity["tag"], attempt, value) for attempt, value in numbered if value != entity["value"])
+        for attempt, value in enumerate(islice(chain(walk, [entity["value"]]), width), entity["attempt"]):
+            if value != entity["value"] or attempt == entity["room"]:
+                yield entity["tag"], attempt, value
 
     rows = (row for batch in batches for entity in batch.to_pylist(maps_as_pydicts="strict") for row in draws(entity))
     while some := list(islice(rows, DRAWS_PER_BATCH)):
@@ -234,7 +238,7 @@ def _rewrite(key: bytes, texts: pa.Array, facts: Mapping[str, str | None]) -> Co
         for mention in mentions:
             start = mention.start + shift
             for part in mention.parts or [mention]:
-                stand_in = other_letter(key, part.value) if part.kind == "letter" else stand_ins[part.kind, part.value]
+                stand_in = stand_ins.get((part.kind, part.value)) or other_letter(key, part.value[0])
                 pieces += [text[done : part.start], _in_style(text[part.start : part.end], part, stand_in)]
                 done, shift = part.end, shift + len(pieces[-1]) - (part.end - part.start)
             spans[row].append((mention.kind, start, mention.end + shift))

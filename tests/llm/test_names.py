@@ -67,6 +67,7 @@ def test_a_name_is_found_whole(name):
         ("Ask Mr. Brown. Brown bread is what Brown bakes.", ["Brown", "Brown"]),
         ("Dear Okafor, and Dear Customer, and only Nakamura.", ["Okafor"]),
         ("Rose Brown <rose.brown@example.org>", ["Rose Brown"]),
+        ("Wei Zhang won. W. Zhang lost. ZHANG, W. drew.", ["Wei Zhang", "W. Zhang", "ZHANG, W"]),
         ("Name: Okafor, Chidi", ["Okafor, Chidi"]),
         ("at John F. Okafor Airport in San Marino under the Apache License", ["John F. Okafor"]),
         ("请联系张伟先生。张伟的电话在王先生那里。", ["张伟", "张伟", "王"]),
