@@ -20,7 +20,7 @@ MIN_PARTNERS = 10
 
 # Whoever has fewer than this many times the minimum is fragile.
 FRAGILE_FACTOR = 3
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 250_000
 
 PAIR = ["user_id", "item_id"]
 COUNTS = {"user_id": "n_user_items", "item_id": "n_item_users"}
