@@ -7,6 +7,7 @@ all learn by one rule: AdaGrad with one running sum of squares, the *energy*, fo
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
 from halfstar.llm.arrays import bounds_of, row_sums, run_bounds
-from halfstar.llm.softmax import TokenTree, TreePass, exp_in_place, row_totals, sum_runs
+from halfstar.llm.softmax import LOG2_E, TILE_ROWS, TokenTree, TreePass, powers_in_place, row_totals, to_base_2
 
 WIDTH = 16
 CONTEXT = 16
@@ -103,13 +104,14 @@ class AttentionModel:
         layers, tokens, scored = self.layers, inputs.astype(np.intp), np.flatnonzero(real)
         attention = AttentionPass(layers, layers.embeddings.take(tokens, axis=0), self.context)
         hidden, wanted = attention.hidden.take(scored, axis=0), targets.take(scored).astype(np.intp)
-        by_hidden = np.zeros_like(attention.hidden)
-        by_hidden[scored], edges, by_edges = TreePass(self.tree, layers.edges, hidden, wanted).gradients()
+        by_scored, edges, by_edges = TreePass(self.tree, layers.edges, hidden, wanted).gradients()
+        by_hidden = by_scored.take(np.cumsum(real) - 1, axis=0)
+        by_hidden[np.flatnonzero(~real)] = 0
         by_inputs, by_dense = attention.gradients(by_hidden)
 
         packed = np.sort(tokens.ravel() << 32 | np.arange(tokens.size))
         bounds, (_, first_dense, *_, first_edge, _) = run_bounds(packed >> 32), self._first_rows
-        by_embeddings = sum_runs(by_inputs.take(packed & 0xFFFFFFFF, axis=0), bounds)
+        by_embeddings = _sum_runs(by_inputs.take(packed & 0xFFFFFFFF, axis=0), bounds)
         rows = [packed[bounds[:-1]] >> 32, np.arange(first_dense, first_edge), first_edge + edges]
         return np.concatenate(rows), np.concatenate([by_embeddings, by_dense, by_edges])
 
@@ -156,37 +158,49 @@ class AttentionPass:
 
     def __init__(self, layers: Layers, windows: np.ndarray, scored: int, opens_text: np.ndarray | None = None):
         self.layers, self.windows, (_, context, width) = layers, windows, windows.shape
-        self.own = windows[:, -scored:].reshape(-1, width)
-        self.queries = (self.own @ layers.query_key).reshape(-1, scored, width)
+        self.own = windows[:, -scored:]
+        self.queries = self.own @ layers.query_key
 
-        self.distances = _distances(scored, context)
-        self.attention = exp_in_place(self.queries @ windows.swapaxes(1, 2))
+        self.keys, self.distances = to_base_2(windows), _distances(scored, context)
+        self.attention = powers_in_place(self.queries @ self.keys)
         self.attention *= np.exp(layers.distance_bias)[self.distances] * (self.distances >= 0)
         if opens_text is not None:
             self.attention[opens_text, :, : context - scored] = 0
         self.attention *= (1 / row_totals(self.attention)).reshape(-1, scored, 1)
-        self.attended = (self.attention @ windows).reshape(-1, width)
-        self.hidden = self.attended @ layers.value
-        self.hidden += self.own
+        self.attended = self.attention @ windows
+        hidden = self.attended @ layers.value
+        hidden += self.own
+        self.hidden = hidden.reshape(-1, width)
 
     def gradients(self, by_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient by each input vector, and by the rows of the dense layers. All positions must be scored."""
-        layers, windows, width = self.layers, self.windows, self.own.shape[1]
-        by_attended = (by_hidden @ layers.value.T).reshape(windows.shape)
-        by_scores = by_attended @ windows.swapaxes(1, 2)
-        by_scores -= row_totals(by_scores * self.attention).reshape(*windows.shape[:2], 1)
+        layers, windows, (n_windows, context, width) = self.layers, self.windows, self.windows.shape
+        by_attended = by_hidden.reshape(windows.shape) @ layers.value.T.copy()
+        by_scores = by_attended @ self.keys
+        by_scores -= row_totals(by_scores * self.attention).reshape(n_windows, context, 1)
         by_scores *= self.attention
-        by_queries = (by_scores @ windows).reshape(self.own.shape)
+        by_scores *= 1 / LOG2_E
+        by_queries = by_scores @ windows
         by_windows = by_scores.swapaxes(1, 2) @ self.queries
         by_windows += self.attention.swapaxes(1, 2) @ by_attended
-
-        by_inputs = by_windows.reshape(self.own.shape)
+        by_windows += by_queries @ layers.query_key.T.copy()
+        by_inputs = by_windows.reshape(-1, width)
         by_inputs += by_hidden
-        by_inputs += by_queries @ layers.query_key.T
-        by_pairs = np.ones(len(windows), windows.dtype) @ by_scores.reshape(len(windows), -1)
-        by_distance = np.bincount(self.distances.clip(0).ravel(), by_pairs, -(-windows.shape[1] // width) * width)
-        by_dense = self.own.T @ by_queries, self.attended.T @ by_hidden, by_distance.reshape(-1, width)
-        return by_inputs, np.concatenate(by_dense, dtype=windows.dtype)
+
+        def summed_products(inputs: np.ndarray, by_outputs: np.ndarray) -> np.ndarray:
+            tiles = -1, math.gcd(len(by_inputs), TILE_ROWS), width
+            return (inputs.reshape(tiles).swapaxes(1, 2) @ by_outputs.reshape(tiles)).sum(axis=0)
+
+        by_pairs = np.ones(n_windows, windows.dtype) @ by_scores.reshape(n_windows, -1)
+        by_distance = np.bincount(self.distances.clip(0).ravel(), by_pairs, -(-context // width) * width)
+        by_dense = [summed_products(self.own, by_queries), summed_products(self.attended, by_hidden)]
+        return by_inputs, np.concatenate([*by_dense, by_distance.reshape(-1, width)], dtype=windows.dtype)
+
+
+def _sum_runs(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows, none of which is empty. Seen as complex numbers, two columns are added at once."""
+    pairs = rows.view(np.result_type(rows.dtype, np.complex64))
+    return np.add.reduceat(pairs, bounds[:-1], axis=0).view(rows.dtype)
 
 
 def _first_rows(tree: TokenTree, width: int, context: int) -> np.ndarray:

@@ -8,31 +8,33 @@ tree, so that common tokens cost one small softmax and most others two.
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from halfstar.llm.arrays import bounds_of, owners, ranges, run_bounds
+from halfstar.llm.arrays import bounds_of, ranges, run_bounds
 
-# Logits are clipped to this size, which spares a softmax the search for their maximum.
-MAX_LOGIT = 30.0
+# Logits are taken to base 2, whose powers are quicker. Clipping them spares a softmax the search for each maximum.
+LOG2_E = math.log2(math.e)
+MAX_LOGIT = 30 * LOG2_E
 
-# A node is on average given this many tiles of visits. Fewer would need more padding.
-TILES_PER_NODE = 2
+# Matrix products are several times quicker in tiles of no more than this many rows.
+TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
 class TokenTree:
     """Branch ``b`` of node ``n`` is *edge* ``n * branches + b``, and node 0 is the root.
 
-    Token ``t`` leaves the root by ``first_edges[t]``, and goes on by ``edges[bounds[t]:bounds[t + 1]]``.
+    ``paths[d, t]`` is the edge that token ``t`` takes at depth ``d``, or -1 if it has reached its leaf by then.
     """
 
     branches: int
     n_nodes: int
-    first_edges: np.ndarray
-    edges: np.ndarray
-    bounds: np.ndarray
+    paths: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray, branches: int) -> TokenTree:
@@ -49,88 +51,110 @@ class TokenTree:
 
         upward = [edge_into[: len(counts)]]
         while (upward[-1] >= branches).any():
-            upward.append(np.where(upward[-1] >= branches, edge_into[n_leaves + upward[-1] // branches], upward[-1]))
-        paths = np.column_stack(upward)
-        return cls(branches, n_nodes, upward[-1], paths[paths >= branches], bounds_of((paths >= branches).sum(axis=1)))
+            upward.append(edge_into[n_leaves + upward[-1].clip(0) // branches])
+        # Nodes are numbered from the root down, so a path's edges ascend. As an unsigned number, -1 sorts last.
+        return cls(branches, n_nodes, np.sort(np.array(upward).view(np.uint64), axis=0).view(np.int64))
 
     def __len__(self) -> int:
-        return len(self.first_edges)
+        return self.paths.shape[1]
 
 
 class TreePass:
     """The forward pass from ``hidden`` vectors to their ``tokens``. ``weights`` has a row for each edge.
 
-    All positions pass the root, in one matrix product. Their *visits* to other nodes are sorted by node and padded to
-    *tiles* of equal size, so that those take one batched product.
+    A position *visits* every node on its token's path. The visits get *slots* in the order of their nodes, padded to
+    *tiles* of a few sizes, so that all nodes with tiles of one size take a single batched matrix product.
     """
 
     def __init__(self, tree: TokenTree, weights: np.ndarray, hidden: np.ndarray, tokens: np.ndarray):
-        branches, width = tree.branches, hidden.shape[1]
-        matrices = weights.reshape(-1, branches, width)
-        self.root = Choices(hidden, matrices[0], np.arange(len(tokens)), tree.first_edges.take(tokens))
-
-        starts = tree.bounds.take(tokens)
-        self.n_visits = tree.bounds.take(tokens + 1) - starts
-        edges = tree.edges.take(ranges(starts, self.n_visits))
-        self.visitors = owners(bounds_of(self.n_visits))
-        packed = np.sort(edges // branches << 32 | np.arange(len(edges)))
-        node_bounds = run_bounds(packed >> 32)
-        self.nodes, node_visits = packed[node_bounds[:-1]] >> 32, np.diff(node_bounds)
-
-        tile_size = 1 + len(edges) // (TILES_PER_NODE * len(self.nodes) + 1)
-        self.tile_bounds = bounds_of(-(-node_visits // tile_size))
-        slots = np.empty(len(edges), np.intp)
-        slots[packed & 0xFFFFFFFF] = ranges(tile_size * self.tile_bounds[:-1], node_visits)
-        tiled = np.zeros((self.tile_bounds[-1], tile_size), np.intp)
-        tiled.ravel()[slots] = self.visitors
-        tile_matrices = matrices.take(np.repeat(self.nodes, np.diff(self.tile_bounds)), axis=0)
-        self.deeper = Choices(hidden.take(tiled, axis=0), tile_matrices, slots, edges % branches)
+        self.visitors, edges = [np.arange(len(tokens))], [tree.paths[0].take(tokens)]
+        for level in tree.paths[1:]:
+            onward = level.take(tokens.take(self.visitors[-1]))
+            if not len(deeper := np.flatnonzero(onward >= 0)):
+                break
+            self.visitors.append(self.visitors[-1].take(deeper))
+            edges.append(onward.take(deeper))
+        edges, self.positions = np.concatenate(edges), np.concatenate(self.visitors)
+        nodes = edges // tree.branches
+        self._lay_out(nodes.astype(np.min_scalar_type(tree.n_nodes)))
+
+        occupants = np.zeros(self.slot_bounds[-1], np.intp)
+        occupants[self.slots] = self.positions
+        self.vectors = hidden.take(occupants, axis=0)
+        self.matrices = weights.reshape(tree.n_nodes, tree.branches, -1).take(self.tile_nodes, axis=0)
+        self.odds, scaled = np.empty((len(occupants), tree.branches), hidden.dtype), to_base_2(self.matrices)
+        for tiles, vectors, logits in self._by_size(self.vectors, self.odds):
+            np.matmul(vectors, scaled[tiles], out=logits)
+        self.totals = row_totals(powers_in_place(self.odds)).take(self.slots)
+        self.cells = (self.slots - nodes) * tree.branches + edges
 
     def log_chances(self) -> np.ndarray:
-        return self.root.log_chances() + np.bincount(self.visitors, self.deeper.log_chances(), len(self.n_visits))
+        return np.bincount(self.positions, np.log(self.odds.take(self.cells) / self.totals))
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gradient of the summed loss by each hidden vector; the edges of all nodes visited; and that by these."""
-        (by_hidden, by_root), (by_slots, by_tiles) = self.root.gradients(), self.deeper.gradients()
-        (branches, width), first_visits = by_root.shape, bounds_of(self.n_visits)
-        for depth in range(self.n_visits.max()):
-            deep = np.flatnonzero(self.n_visits > depth)
-            by_hidden[deep] += by_slots.reshape(-1, width).take(self.deeper.slots[first_visits[deep] + depth], axis=0)
-        by_nodes = sum_runs(by_tiles.reshape(len(by_tiles), branches * width), self.tile_bounds)
-        edges = np.append(0, self.nodes)[:, None] * branches + np.arange(branches)
-        return by_hidden, edges.ravel(), np.concatenate([by_root, by_nodes.reshape(-1, width)])
+        """The gradient of the summed loss by each hidden vector; the edges of all nodes visited; and that by these.
 
-
-class Choices:
-    """Softmaxes of ``vectors`` times ``matrices``. Only the rows ``slots`` count, and they choose ``turns``."""
-
-    def __init__(self, vectors: np.ndarray, matrices: np.ndarray, slots: np.ndarray, turns: np.ndarray):
-        self.vectors, self.matrices, self.slots = vectors, matrices, slots
-        self.odds = exp_in_place(vectors @ matrices.swapaxes(-1, -2))
-        self.cells, self.totals = slots * self.odds.shape[-1] + turns, row_totals(self.odds).take(slots)
-
-    def log_chances(self) -> np.ndarray:
-        return np.log(self.odds.take(self.cells) / self.totals)
-
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the summed loss by the vectors and by the matrices. The odds are used up."""
-        by_logits, scales = self.odds, np.zeros(self.odds.shape[:-1], self.odds.dtype)
-        scales.ravel()[self.slots] = 1 / self.totals
-        by_logits *= scales[..., None]
+        The pass is used up.
+        """
+        by_logits, scales = self.odds, np.zeros(len(self.odds), self.odds.dtype)
+        scales[self.slots] = 1 / self.totals
+        by_logits *= scales[:, None]
         by_logits.ravel()[self.cells] -= 1
-        return by_logits @ self.matrices, by_logits.swapaxes(-1, -2) @ self.vectors
-
-
-def exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+        by_slots, by_tiles = self.vectors, np.empty_like(self.matrices)
+        for tiles, vectors, own in self._by_size(self.vectors, by_logits):
+            np.matmul(own.swapaxes(1, 2), vectors, out=by_tiles[tiles])
+            np.matmul(own, self.matrices[tiles], out=vectors)
+
+        # From the deepest level up, each visit passes its gradient on to the same position's visit above it.
+        levels = np.split(self.slots, bounds_of(list(map(len, self.visitors)))[1:-1])
+        by_hidden = by_slots.take(levels.pop(), axis=0)
+        for slots, (above, below) in zip(reversed(levels), reversed(list(pairwise(self.visitors)))):
+            sources = np.full(len(self.visitors[0]), len(below))
+            sources[below] = np.arange(len(below))
+            by_hidden = np.append(by_hidden, 0 * by_hidden[:1], axis=0).take(sources.take(above), axis=0)
+            by_hidden += by_slots.take(slots, axis=0)
+
+        (_, branches, width), bounds = by_tiles.shape, run_bounds(self.tile_nodes)
+        by_nodes = by_tiles.take(bounds[:-1], axis=0)
+        for node in np.flatnonzero(np.diff(bounds) > 1).tolist():
+            by_nodes[node] = by_tiles[bounds[node] : bounds[node + 1]].sum(axis=0)
+        edges = self.tile_nodes[bounds[:-1], None] * branches + np.arange(branches)
+        return by_hidden, edges.ravel(), by_nodes.reshape(-1, width)
+
+    def _lay_out(self, nodes: np.ndarray) -> None:
+        """A node's tiles have the next power of two of rows, up to ``TILE_ROWS``."""
+        visits = np.bincount(nodes)
+        visited = np.flatnonzero(visits)
+        visits = visits[visited]
+        sizes = np.minimum(1 << np.frexp(visits - 1)[1], TILE_ROWS)
+        by_size, n_tiles, firsts = np.argsort(sizes, kind="stable"), -(-visits // sizes), np.empty_like(visits)
+        tile_owners = np.repeat(by_size, n_tiles[by_size])
+        self.tile_nodes, self.slot_bounds = visited[tile_owners], bounds_of(sizes[tile_owners])
+        self.size_bounds = run_bounds(sizes[tile_owners]).tolist()
+        firsts[by_size] = bounds_of((n_tiles * sizes)[by_size])[:-1]
+        self.slots = np.empty(len(nodes), np.intp)
+        self.slots[np.argsort(nodes, kind="stable")] = ranges(firsts, visits)
+
+    def _by_size(self, *per_slot: np.ndarray) -> Iterator[tuple]:
+        """The tiles of each size, and their part of some arrays with a row per slot, as a stack of matrices."""
+        for first, end in pairwise(self.size_bounds):
+            rows = slice(self.slot_bounds[first], self.slot_bounds[end])
+            yield slice(first, end), *[array[rows].reshape(end - first, -1, array.shape[1]) for array in per_slot]
+
+
+def to_base_2(matrices: np.ndarray) -> np.ndarray:
+    """The transposes, scaled so that products with them are logits to base 2. A copy multiplies faster than a view."""
+    transposed = matrices.swapaxes(1, 2).copy()
+    transposed *= LOG2_E
+    return transposed
+
+
+def powers_in_place(logits: np.ndarray) -> np.ndarray:
+    if max(logits.max(), -logits.min()) > MAX_LOGIT:
+        logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def row_totals(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis. For short rows, a product with ones is several times faster than ``sum``."""
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def sum_runs(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each run of rows, none of which is empty. Seen as complex numbers, two columns are added at once."""
-    pairs = rows.view(np.result_type(rows.dtype, np.complex64))
-    return np.add.reduceat(pairs, bounds[:-1], axis=0).view(rows.dtype)

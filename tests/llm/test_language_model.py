@@ -36,7 +36,7 @@ def next_token_chances(model, before):
     weights = np.exp(inputs @ (inputs[-1] @ query_key) + distance_bias[: len(before)][::-1])
     odds = np.exp(edges @ (inputs[-1] + weights @ inputs @ value / weights.sum())).reshape(-1, BRANCHES)
     chances = (odds / odds.sum(axis=1, keepdims=True)).ravel()
-    return chances[tree.first_edges] * [chances[tree.edges[start:end]].prod() for start, end in pairwise(tree.bounds)]
+    return np.append(chances, 1)[tree.paths].prod(axis=0)
 
 
 def test_overlapping_windows_score_each_token_once_from_its_own_past(model):
