@@ -1,22 +1,31 @@
 """What was known just before each rating was given: features for other models that leak nothing of the future.
 
 A running total per key is a window, which would put a busy key into one task. So time is cut into *periods* that hold
-equally many ratings. A busy key has a window per period, and gets the totals of its earlier periods from a small table.
+about equally many ratings. A busy key has a window per period, which starts with an *opening* row: the totals of its
+earlier periods. Genres arrive in opening rows too, so nothing is joined to the ratings. They are shuffled three times:
+by period, by item and by user.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_COLUMNS, SECONDS_PER_DAY, utc_year
-from halfstar.operators.cleaning import with_genre_key
-from halfstar.operators.lookup import HotKeys, lookup
+from halfstar.functions.ratings import RATING_COLUMNS, genre_key, utc_year
+from halfstar.operators.lookup import HotKeys, sized
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 PERIODS_PER_PARTITION = 4
+RATINGS_PER_TASK = 500_000
+
+# The part of a key that is not cut into periods, and the time of an opening row, which precedes every rating.
+WHOLE = -1
+OPENING_TS = -(2**62)
 
 # The keys of each feature. Those with the same first key share a shuffle.
 HISTORIES = {
@@ -26,6 +35,8 @@ HISTORIES = {
     "user_genre": ["user_id", "genres"],
 }
 
+Histories = Mapping[str, Sequence[str]]
+
 
 def history_features(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give every valid rating the count ``n_<name>`` and the ``mean_<name>`` of ratings with a strictly smaller ``ts``.
@@ -34,57 +45,78 @@ def history_features(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     A mean is null where the count is 0. Rows of the same second never see each other.
     """
     rows = ratings.select(*RATING_COLUMNS)
-    hot = HotKeys(rows)
-    timed = lookup(with_genre_key(rows, catalogue, hot), _seconds(rows), ["ts"], hot)
-    # Rows of one second need not meet, so a second that is a period of its own may be dealt out at will.
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pieces"))
-    features = timed = materialize(timed.withColumns({"year_rated": utc_year(), "piece": dealt}).drop("pieces"))
+    hot, n_tasks = HotKeys(rows), max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / RATINGS_PER_TASK))
+    timed = _with_parts(rows, PERIODS_PER_PARTITION * n_tasks)
 
-    def with_parts(table: DataFrame, parent: str) -> DataFrame:
+    def keyed(table: DataFrame, parent: str) -> DataFrame:
         busy = hot.key_hash([parent]).isin(list(hot.pieces([parent])))
-        period, piece = (F.when(busy, F.col(name)).otherwise(-1) for name in ("period", "piece"))
-        return table.withColumns({"own_period": period, "own_piece": piece})
-
-    for name, keys in sorted(HISTORIES.items()):
-        periods = with_parts(timed, keys[0]).where("own_period >= 0").groupBy(*keys, "own_period")
-        carried = _with_earlier(periods.agg(*_totals()), keys, "own_period").drop("n", "total")
-        window = Window.partitionBy(*keys, "own_period", "own_piece").orderBy("ts")
-        past = window.rangeBetween(Window.unboundedPreceding, -1)
-        n = F.count("*").over(past) + F.zeroifnull("n_before")
-        total = F.zeroifnull(F.sum("rating").over(past)) + F.zeroifnull("total_before")
-        features = lookup(with_parts(features, keys[0]), materialize(carried), [*keys, "own_period"], hot)
-        features = features.withColumns({f"n_{name}": n, f"total_{name}": total}).drop("n_before", "total_before")
+        return table.withColumns({"own_part": F.when(busy, F.col("part")).otherwise(WHOLE), "year_rated": utc_year()})
+
+    of_all = {"all": []}
+    of_items, of_users = (
+        {name: keys for name, keys in HISTORIES.items() if keys[0] == parent} for parent in ("item_id", "user_id")
+    )
+    features = timed.withColumn("own_part", F.col("part"))
+    features = _with_past(features, _openings(features, of_all), of_all, n_tasks)
+
+    openings = _openings(keyed(timed, "item_id"), of_items)
+    busy_parts = sized(openings.where("history = 'item'").select("item_id", "own_part"))
+    listed = catalogue.select("item_id", "genres").join(busy_parts, "item_id", "left").fillna(WHOLE, "own_part")
+    openings = openings.unionByName(listed, allowMissingColumns=True)
+    features = _with_past(keyed(features, "item_id"), openings, of_items, n_tasks, handed_on=["genres"])
+    # Storing the rows frees the first two shuffles before the widest one needs the room.
+    features = keyed(materialize(features.withColumn("genres", genre_key()).drop("year_rated")), "user_id")
+    features = _with_past(features.drop("part", "year_rated"), _openings(features, of_users), of_users, n_tasks)
 
     pairs = [(f"n_{name}", f"try_divide(total_{name}, n_{name}) AS mean_{name}") for name in ("all", *HISTORIES)]
     return features.selectExpr(*RATING_COLUMNS, *[column for pair in pairs for column in pair])
 
 
-def _seconds(rows: DataFrame) -> DataFrame:
-    """Per ``ts``: the count and total of all earlier ratings, its ``period``, and into how many ``pieces`` it is dealt.
+def _with_parts(rows: DataFrame, n_periods: int) -> DataFrame:
+    """Add ``part``: the period in its upper 32 bits and, for a crowded second, a piece of it in the lower ones.
 
-    A day has 86,400 seconds and valid times span 24,856 days, which bounds both windows.
+    The quantiles only decide where rows are sent, never what they see, so they need not be exact.
     """
-    seconds = materialize(rows.groupBy("ts").agg(*_totals())).withColumn("day", F.expr(f"ts div {SECONDS_PER_DAY}"))
-    per_day = seconds.groupBy("day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    days = materialize(_with_earlier(per_day, [], "day"))
-    n_periods = PERIODS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    size = math.ceil((days.agg(F.sum("n")).first()[0] or 1) / n_periods)
-
-    earlier_days = F.broadcast(days.selectExpr("day", "n_before AS n_days", "total_before AS total_days"))
-    placed = _with_earlier(seconds, ["day"], "ts").join(earlier_days, "day").selectExpr(
-        "ts",
-        "n_days + n_before AS n_all",
-        "total_days + total_before AS total_all",
-        f"2 * ((n_days + n_before) div {size}) + if(n > {size}, 1, 0) AS period",
-        f"ceil(n / {size}) AS pieces",
-    )
-    return materialize(placed)
-
-
-def _totals() -> list[Column]:
-    return [F.count("*").alias("n"), F.sum("rating").alias("total")]
-
-
-def _with_earlier(totals: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.withColumns({f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in ("n", "total")})
+    cuts = Counter(rows.approxQuantile("ts", [step / n_periods for step in range(1, n_periods)], 0.25 / n_periods))
+    crowded = {ts: n + 1 for ts, n in cuts.items() if n > 1}
+    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(ts + 1 for ts in crowded)})
+    periods = Bucketizer(splits=splits, inputCol="ts", outputCol="part", handleInvalid="keep").transform(rows)
+    part = F.shiftleft(F.col("part").cast("long"), 32)
+    if not crowded:
+        return periods.withColumn("part", part)
+    # Rows of one second need not meet, so a second that is a period of its own may be dealt out at will.
+    pieces = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))[F.col("ts").cast("double")]
+    piece = F.zeroifnull(F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces))
+    return materialize(periods.withColumn("part", part + piece))
+
+
+def _openings(rows: DataFrame, histories: Histories) -> DataFrame:
+    """Per ``history``, busy key and ``own_part``: the count ``n`` and the sum ``rating`` of its earlier periods."""
+    tables, period = [], F.shiftright("own_part", 32)
+    for name, keys in histories.items():
+        parts = rows.where(F.col("own_part") != WHOLE).groupBy(*keys, "own_part")
+        totals = parts.agg(F.count("*").alias("n"), F.sum("rating").alias("rating"))
+        earlier = Window.partitionBy(*keys).orderBy(period).rangeBetween(Window.unboundedPreceding, -1)
+        sums = [F.sum(column).over(earlier).alias(column) for column in ("n", "rating")]
+        tables.append(totals.select(F.lit(name).alias("history"), *keys, "own_part", *sums))
+    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables))
+
+
+def _with_past(
+    rows: DataFrame, openings: DataFrame, histories: Histories, n_tasks: int, handed_on: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``n_<name>`` and ``total_<name>`` in one shuffle, and the columns that the openings have ``handed_on``."""
+    shared_keys, is_rating = min(histories.values(), key=len), F.col("ts") != OPENING_TS
+
+    def past(total: Column, keys: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys, "own_part").orderBy("ts")
+        return total.over(window.rangeBetween(Window.unboundedPreceding, -1))
+
+    added = {name: past(F.first(name, ignorenulls=True), shared_keys) for name in handed_on}
+    for name, keys in histories.items():
+        counts = is_rating | (F.col("history") == name)
+        added[f"n_{name}"] = F.zeroifnull(past(F.sum(F.when(is_rating, 1).when(counts, F.col("n"))), keys))
+        added[f"total_{name}"] = F.zeroifnull(past(F.sum(F.when(counts, F.col("rating"))), keys))
+    together = rows.unionByName(openings.withColumn("ts", F.lit(OPENING_TS)), allowMissingColumns=True)
+    placed = together.repartition(n_tasks, *shared_keys, "own_part")
+    return placed.withColumns(added).where(is_rating).drop("history", "n", "own_part")

@@ -27,8 +27,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows Spark reads from files during a job, intermediate tables included."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Spark's figures for each stage of a job."""
     context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "counting rows read")
+    context.setJobGroup(group, "measuring a job")
     try:
         job()
     finally:
@@ -36,7 +49,7 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
