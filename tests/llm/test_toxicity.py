@@ -201,3 +201,12 @@ def test_the_query_finds_held_out_toxic_documents_without_their_labels(spark, me
     pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
     shutil.copy(f"{medium_dir}/documents.parquet", tmp_path)
     assert rows_of(toxicity_scores(spark, str(tmp_path))) == rows
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    words = varied_passage().split()
+    common, insults = words[:250], words[250:350]
+    toxic = [f"{insult} {common[2 * n + copy]}" for n, insult in enumerate(insults) for copy in range(2)]
+    model = fitted(spark, toxic, list(map(" ".join, product(common, repeat=2))))
+    unseen = docs_frame(spark, enumerate([common[0], *insults]))
+    assert [row[-1] for row in rows_of(model.score(unseen))] == [0] + [1] * len(insults)
