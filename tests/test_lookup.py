@@ -102,3 +102,20 @@ def test_hot_keys_can_come_from_before_an_earlier_join(spark, no_broadcast):
 def test_flags_are_never_null(spark):
     rows = local_table(spark, [(1,), (None,), (-1,)], "key int")
     assert rows_of(flag_matches(rows, names(spark), ["key"], "known")) == [(None, False), (-1, False), (1, True)]
+
+
+def test_rows_are_never_sorted_for_a_stored_table_and_a_hot_key_is_still_spread(spark, no_broadcast):
+    rows = spark.range(N_ROWS).selectExpr("if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS key", "id AS payload")
+    table = materialize(spark.range(4000).selectExpr("id AS key", "concat('name ', id) AS name"))
+    joined = lookup(rows, table, ["key"])
+    assert "Sort" not in plan_of(joined)
+    assert_same_table(joined, rows.join(table, "key", "left"))
+    assert joined.select(F.spark_partition_id().alias("task"), "name").toPandas().task.value_counts().max() < N_ROWS / 4
+
+
+def test_more_rows_get_more_tasks(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.lookup.ROWS_PER_TASK", N_ROWS // 30)
+    rows, table = spark.range(N_ROWS), spark.range(N_ROWS).selectExpr("id", "-id AS value")
+    for side in (table, materialize(table)):
+        placed = lookup(rows, side, ["id"]).select(F.spark_partition_id().alias("task"), "value").toPandas()
+        assert placed.task.value_counts().max() < N_ROWS / 20
