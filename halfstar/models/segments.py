@@ -2,6 +2,7 @@
 
 A user's *taste* has one value per single genre: the shrunk mean of what the item and user biases leave unexplained in
 their ratings of it. Tastes and centres are sparse tables throughout, so neither users nor genres need be few.
+The tastes are dealt by user once and then stay in place; a round shuffles and writes one row per user.
 """
 
 from __future__ import annotations
@@ -9,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import NotConvergedError
 from halfstar.functions.ratings import single_genres
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import ITEM, USER, Shrinkage
-from halfstar.operators.lookup import HotKeys, lookup
+from halfstar.operators.lookup import HotKeys, lookup, sized
 from halfstar.session import local_table
 from halfstar.sources.scratch import ScratchFolder, materialize
 
@@ -45,8 +47,9 @@ def genre_tastes(
 ) -> DataFrame:
     """``user_id, genre, value`` for each genre that a user has rated, and per user a row that has only their ``n``."""
     hot, users = HotKeys(ratings), model.tables[USER]
-    rows = lookup(ratings, model.tables[ITEM].select("item_id", "bias"), ITEM.keys, hot)
-    rows = lookup(rows, catalogue.select("item_id", "genres"), ITEM.keys, hot)
+    item_biases = sized(model.tables[ITEM].select("item_id", "bias"))
+    items = materialize(catalogue.select("item_id", "genres").join(item_biases, "item_id", "left"))
+    rows = lookup(ratings.select("user_id", "item_id", "rating"), items, ITEM.keys, hot)
     excess = (F.col("rating") - model.mean - F.zeroifnull("bias")).alias("excess")
     by_genre = rows.select("user_id", F.explode(single_genres()).alias("genre"), excess).groupBy("user_id", "genre")
     sums = by_genre.agg(F.count("*").alias("count"), F.sum("excess").alias("excess"))
@@ -63,7 +66,16 @@ def find_segments(tastes: DataFrame, k: int = N_SEGMENTS, restless_share: float
     """
     if k < 1:
         raise ValueError(f"k must be 1 or more, not {k}")
-    spark, hot, previous = tastes.sparkSession, HotKeys(tastes.select("genre")), None
+    hot = HotKeys(tastes.select("user_id", "genre"))
+    by_user = tastes.repartition(hot.n_tasks, "user_id").sortWithinPartitions("user_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        return _settle(by_user, k, restless_share, hot)
+    finally:
+        by_user.unpersist()
+
+
+def _settle(tastes: DataFrame, k: int, restless_share: float, hot: HotKeys) -> Segments:
+    spark, previous = tastes.sparkSession, None
     rows = tastes.withColumn("segment", F.pmod(F.xxhash64("user_id"), F.lit(k)).cast("int"))
     counts = dict(rows.dropna(subset="n").groupBy("segment").count().collect())
     sizes = [counts.get(segment, 0) for segment in range(k)]
@@ -91,7 +103,8 @@ def find_segments(tastes: DataFrame, k: int = N_SEGMENTS, restless_share: float
             empty = next_sizes.index(0)
             segment = F.when(F.col("user_id") == outlier, empty).otherwise(segment)
             next_sizes[home], next_sizes[empty] = next_sizes[home] - 1, 1
-        rows, sizes = measured.select(*tastes.columns, segment.alias("segment")), next_sizes
+        moved = measured.select("user_id", segment.alias("segment"))
+        rows, sizes = tastes.join(moved.hint("merge"), "user_id"), next_sizes
     raise NotConvergedError(f"users were still changing segments after {MAX_ROUNDS} rounds")
 
 
@@ -102,18 +115,20 @@ def _centres(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _measured(rows: DataFrame, centres: DataFrame, sizes: Sequence[int], hot: HotKeys) -> DataFrame:
-    """Add each user's ``nearest`` segment, their length's ``square``, and the squared ``own`` and ``least`` gap."""
+    """Per user: the ``nearest`` segment, their length's ``square``, and the squared ``own`` and ``least`` gap."""
     lengths = centres.selectExpr(*[f"sum(pow(means[{segment}], 2))" for segment in range(len(sizes))]).first()
-    user = Window.partitionBy("user_id")
-    square = F.zeroifnull(F.sum(F.pow("value", 2)).over(user))
+    square = F.zeroifnull(F.sum(F.pow("value", 2)))
     distances = [
-        square + (length or 0) - 2 * F.zeroifnull(F.expr(f"sum(value * means[{segment}])").over(user))
+        square + (length or 0) - 2 * F.zeroifnull(F.expr(f"sum(value * means[{segment}])"))
         for segment, length in enumerate(lengths)
     ]
     in_use = F.array(*[distance if size else F.lit(None).cast("double") for distance, size in zip(distances, sizes)])
-    compared = lookup(rows, centres, ["genre"], hot).select(*rows.columns, square.alias("square"), in_use.alias("gaps"))
-    return compared.selectExpr(
-        *rows.columns,
+    own = [F.max(name).alias(name) for name in ("n", "segment")]
+    per_user = lookup(rows, centres, ["genre"], hot).groupBy("user_id")
+    return per_user.agg(*own, square.alias("square"), in_use.alias("gaps")).selectExpr(
+        "user_id",
+        "n",
+        "segment",
         "square",
         "gaps[segment] AS own",
         "array_min(gaps) AS least",
