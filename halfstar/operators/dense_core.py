@@ -3,16 +3,19 @@
 Pairs of a user and an item are peeled off in rounds until nobody is short. One loss can bring on the next in a long
 chain, which would take a round per link. Chains run through *fragile* users and items, which have few partners to
 spare, so in each round tasks follow them to the end among the fragile pairs that they hold.
+
+The pairs are stored and counted once. A round shuffles only those that are at risk, and subtracts its losses.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import HotKeys, lookup
+from halfstar.operators.lookup import HotKeys, flag_possible, lookup, sized
 from halfstar.session import run_concurrently
 from halfstar.sources.scratch import ScratchFolder, materialize
 
@@ -31,25 +34,47 @@ def dense_core(ratings: DataFrame, min_partners: int = MIN_PARTNERS, task_pairs:
 
     Both ``n_user_items`` and ``n_item_users`` are at least ``min_partners``. The core is unique, and may be empty.
     """
-    spark, folder = ratings.sparkSession, ScratchFolder(ratings.sparkSession)
-    pairs = folder.store(ratings.select(PAIR).distinct())
-    hot = HotKeys(ratings.select(PAIR))
+    spark = ratings.sparkSession
+    lasting, folder, previous = ScratchFolder(spark), ScratchFolder(spark), None
+    pairs = lasting.store(ratings.select(PAIR).dropna().distinct())
+    hot, counts, lost = HotKeys(ratings.select(PAIR)), {}, None
 
     def count_partners(key: str) -> tuple[DataFrame, int, int]:
-        table, n = folder.store(pairs.groupBy(key).agg(F.count("*").alias(COUNTS[key]))), F.col(COUNTS[key])
+        name, n = COUNTS[key], F.col(COUNTS[key])
+        if lost is None:
+            table = folder.store(pairs.groupBy(key).agg(F.count("*").alias(name)))
+        else:
+            changes = counts[key].union(lost.select(key, F.lit(-1)))
+            table = folder.store(changes.groupBy(key).agg(F.sum(n).alias(name)).where(n > 0))
         fragile_pairs = F.zeroifnull(F.sum(F.when(n < FRAGILE_FACTOR * min_partners, n)))
         return table, *table.agg(F.count_if(n < min_partners), fragile_pairs).first()
 
     while True:
         (users, items), n_short, n_fragile = zip(*run_concurrently(spark, count_partners, PAIR))
+        if previous:
+            previous.discard()
         if not any(n_short):
             users, items = materialize(users), materialize(items)
             folder.discard()
+            lasting.discard()
             return _with_counts(ratings.drop(*COUNTS.values()), users, items, hot).dropna(subset=list(COUNTS.values()))
-        counted = folder.store(_with_counts(pairs, users, items, hot))
+        counts = dict(zip(PAIR, (users, items)))
+        counted = _with_counts(_at_risk(pairs, counts, min_partners), users, items, hot).dropna()
+        if lost is not None:
+            # A lost pair has an end that is short, and so has no count left after one more round.
+            counted = counted.join(sized(lost), PAIR, "anti")
+        counted = folder.store(counted)
+        survivors = _peeled(counted, min_partners, math.ceil(max(min(n_fragile), 1) / task_pairs))
         previous, folder = folder, ScratchFolder(spark)
-        pairs = folder.store(_peeled(counted, min_partners, math.ceil(max(min(n_fragile), 1) / task_pairs)))
-        previous.discard()
+        lost = folder.store(counted.select(PAIR).join(survivors.hint("merge"), PAIR, "anti"))
+
+
+def _at_risk(pairs: DataFrame, counts: Mapping[str, DataFrame], min_partners: int) -> DataFrame:
+    """All pairs with a short end or two fragile ones, and a few others."""
+    for key, table in counts.items():
+        for state, limit in (("short", min_partners), ("fragile", FRAGILE_FACTOR * min_partners)):
+            pairs = flag_possible(pairs, table.where(F.col(COUNTS[key]) < limit), key, f"{state}_{key}")
+    return pairs.where("short_user_id OR short_item_id OR (fragile_user_id AND fragile_item_id)").select(PAIR)
 
 
 def _with_counts(rows: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys) -> DataFrame:
