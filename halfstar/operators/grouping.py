@@ -1,10 +1,16 @@
-"""Aggregating by several alternative keys in one scan."""
+"""Aggregating by several alternative keys in one scan, and over very many groups."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import setting, shuffle_partitions
+from halfstar.sources.scratch import materialize
+
+GROUPS_PER_TASK = 1_000_000
+
 
 def aggregate_by_each(
     rows: DataFrame, key_sets: Mapping[str, Sequence[str]], label: str, *aggregates: Column
@@ -19,3 +25,12 @@ def aggregate_by_each(
         names.append(F.when(F.grouping_id() == grouping_id, name))
     grouped = rows.groupingSets([list(keys) for keys in key_sets.values()], *columns)
     return grouped.agg(F.coalesce(*names).alias(label), *aggregates)
+
+
+def in_bounded_tasks(summary: DataFrame, n_groups: int) -> DataFrame:
+    """A small summary of about ``n_groups`` groups, computed with more partitions if the session's are too few."""
+    n_tasks = math.ceil(n_groups / GROUPS_PER_TASK)
+    if n_tasks <= shuffle_partitions(summary.sparkSession):
+        return summary
+    with setting(summary.sparkSession, "spark.sql.shuffle.partitions", str(n_tasks)):
+        return materialize(summary)

@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from halfstar.functions.aggregates import share
 from halfstar.functions.ratings import genre_key, single_genres, utc_date
 from halfstar.operators.cleaning import is_missing
+from halfstar.operators.grouping import in_bounded_tasks
 from halfstar.operators.lookup import keep_matches, lookup, measured, sized
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
@@ -191,4 +192,5 @@ def single_genre_reach(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("genre")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
+    audience = in_bounded_tasks(audience, ratings.count())
     return volume.join(audience, "genre").select("genre", "n_ratings", "n_users", "n_items", "mean_rating")
