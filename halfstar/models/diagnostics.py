@@ -9,7 +9,7 @@ from halfstar.functions.aggregates import rmse, share
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, utc_year
 from halfstar.models.fitting import BiasFit, count_column
 from halfstar.models.terms import FINAL, ITEM, PLAIN, TERMS, USER, USER_GENRE, Chain, Term
-from halfstar.operators.grouping import aggregate_by_each
+from halfstar.operators.grouping import aggregate_by_each, in_bounded_tasks
 from halfstar.operators.lookup import lookup, sized
 from halfstar.operators.splits import label_splits
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_items
@@ -135,4 +135,4 @@ def term_coverage(
         for term in TERMS
     ]
     coverage = per_key.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
-    return coverage.withColumn("share_missing", F.try_divide("n_missing", "n"))
+    return in_bounded_tasks(coverage, rows.count()).withColumn("share_missing", F.try_divide("n_missing", "n"))
