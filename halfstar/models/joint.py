@@ -2,80 +2,101 @@
 
 It minimises ``sum(error^2) + sum(lam * bias^2)`` with the mean held fixed. The unknowns form two sides: items with
 their years, and users with their genres. Given one side, the other has a closed-form optimum per item or user, so the
-sides are solved in turn, each with one join and one aggregate and nothing of the model on a single machine. Ratings
-that share all their biases are first reduced to one weighted row, so no iteration pays for repeats.
+sides are solved in turn, with nothing of the model on a single machine. The ratings are laid out once in
+``RatingBlocks``, so an iteration shuffles only biases and their sums, and stores one number per item and year.
 
 Left alone, this is slow to settle one thing: raising all item biases and lowering all user biases by the same amount
 changes no prediction. The best such shift is known exactly and is applied in each iteration, which halves their number.
 """
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import NotConvergedError
-from halfstar.functions.ratings import utc_year
 from halfstar.models.bias_model import BiasModel, Method
+from halfstar.models.blocks import ITEMS, NO_CELL, PACKET_SCHEMA, USERS, Home, RatingBlocks
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE, Shrinkage
-from halfstar.operators.lookup import HotKeys, lookup
-from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_genres
-from halfstar.sources.scratch import ScratchFolder, materialize
+from halfstar.operators.summaries import MIN_GENRE_COUNT
+from halfstar.sources.scratch import ScratchFolder, current_scope, materialize
 
 logger = logging.getLogger(__name__)
 
-# The cell number of rows that have no bias below their item or user.
-NO_CELL = -1
+# Biases travel with this many binary digits beyond the tolerance. Further ones are noise that does not compress.
+SPARE_BITS = 30
+
+_SOLVED_SCHEMA = "owner long, cell long, n long, bias double"
 
 
 @dataclass(frozen=True)
 class _Side:
-    """Items or users (``owner``), whose rows are divided into numbered cells: years or supported genres."""
+    """Items or users, the *owners*, whose ratings are divided into numbered cells: years or supported genres."""
 
-    owner: str
-    cell: str
+    mean: float
     owner_lam: float
     cell_lam: float
+    tolerance: float
 
-    @property
-    def keys(self) -> list[str]:
-        return [self.owner, self.cell]
+    def totals(self, home: Home, shift: float | None = None) -> np.ndarray:
+        """What the mean and the other side leave of each cell: as just received, or as kept and then shifted."""
+        others = home.received()[0] if shift is None else home.kept() - home.n * shift
+        return home.total - home.n * self.mean - others
 
-    def solve(self, rows: DataFrame) -> DataFrame:
-        """The best ``owner_bias`` and ``cell_bias`` for the rows' ``target`` and ``weight``, one row per cell.
+    def solve(self, home: Home, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best bias of each owner, and that of each cell.
 
         A cell's bias absorbs ``n / (n + cell_lam)`` of what its owner leaves, so the owner sees only the rest.
-        The window holds an owner's cells and not its ratings, so it stays small for the busiest user or item.
         """
-        cells = rows.groupBy(*self.keys).agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * target) AS total"))
-        n, total, owner = F.col("n"), F.col("total"), Window.partitionBy(self.owner)
-        absorbed = F.when(F.col(self.cell) != NO_CELL, n / (n + self.cell_lam)).otherwise(0.0)
+        owner = _owner_numbers(home)
+        absorbed = np.where(home.cell != NO_CELL, home.n / (home.n + self.cell_lam), 0)
         rest = 1 - absorbed
-        owner_bias = F.sum(rest * total).over(owner) / (F.sum(rest * n).over(owner) + self.owner_lam)
-        solved = cells.withColumns({"owner_n": F.sum(n).over(owner), "owner_bias": owner_bias})
-        return solved.withColumn("cell_bias", absorbed * (total / n - F.col("owner_bias")))
+        owner_bias = np.bincount(owner, rest * totals) / (np.bincount(owner, rest * home.n) + self.owner_lam)
+        return owner_bias, absorbed * (totals / home.n - owner_bias[owner])
+
+    def effects(self, home: Home, shift: float | None = None) -> np.ndarray:
+        """What this side adds to the prediction of a rating in each cell."""
+        owner_bias, cell_bias = self.solve(home, self.totals(home, shift))
+        step = 2.0 ** (math.frexp(self.tolerance)[1] - 1 - SPARE_BITS)
+        return np.rint((owner_bias[_owner_numbers(home)] + cell_bias) / step) * step
+
+    def review(self, home: Home, shift: float) -> pa.Table:
+        """Keep the sums just received, with the most that they would ``move`` any one bias, and the ``imbalance``.
+
+        That is by how much the other side's penalised owner biases exceed this one's. As the other side is optimal,
+        its part equals the sum of all errors.
+        """
+        owner, totals, fresh = _owner_numbers(home), self.totals(home, shift), self.totals(home)
+        owner_bias, cell_bias = self.solve(home, totals)
+        slope = fresh - totals
+        cell_moves = np.abs(slope) / (home.n + self.cell_lam) * (home.cell != NO_CELL)
+        owner_moves = np.abs(np.bincount(owner, slope)) / (np.bincount(owner, home.n) + self.owner_lam)
+        imbalance = (fresh - home.n * (owner_bias[owner] + cell_bias)).sum() - self.owner_lam * owner_bias.sum()
+        kept = home.keep(home.received()[0]).append_column("move", [[max(cell_moves.max(), owner_moves.max())]])
+        return kept.append_column("imbalance", [[imbalance]])
 
-    def remaining_error(self, solved: DataFrame, fresh: DataFrame, shift: float) -> float:
-        """The most that any one bias of ``solved`` would move, given the totals in ``fresh`` without their shift."""
-        both = solved.join(fresh.selectExpr(*self.keys, "total AS fresh_total"), self.keys)
-        slope = F.col("fresh_total") - F.col("n") * shift - F.col("total")
-        cell_move = F.when(F.col(self.cell) != NO_CELL, F.abs(slope) / (F.col("n") + self.cell_lam))
-        owner_move = F.abs(F.sum(slope)) / (F.sum("n") + self.owner_lam)
-        moves = both.groupBy(self.owner).agg(F.greatest(owner_move, F.max(cell_move)).alias("move"))
-        return moves.agg(F.max("move")).first()[0]
+    def penalty(self, home: Home) -> pa.Table:
+        return pa.table({"penalty": [float(self.owner_lam * len(np.unique(home.owner)))]})
 
-    def penalty_weights(self, solved: DataFrame, sign: int) -> DataFrame:
-        weight = F.col("n") / F.col("owner_n") * self.owner_lam
-        return solved.select(weight.alias("weight"), (F.col("owner_bias") * sign).alias("bias"))
+    def biases(self, home: Home, shift: float | None = None) -> pa.Table:
+        """A row for each cell that has a bias, and one under ``NO_CELL`` for each owner."""
+        owner_bias, cell_bias = self.solve(home, self.totals(home, shift))
+        ids, starts = np.unique(home.owner, return_index=True)
+        names = ["owner", "cell", "n", "bias"]
+        owners = pa.table([ids, np.full_like(ids, NO_CELL), np.add.reduceat(home.n, starts), owner_bias], names)
+        cells = pa.table([home.owner, home.cell, home.n, cell_bias], names).filter(home.cell != NO_CELL)
+        return pa.concat_tables([owners, cells])
 
-    def owners(self, solved: DataFrame) -> DataFrame:
-        return solved.groupBy(self.owner).agg(F.sum("n").alias("n"), F.max("owner_bias").alias("bias"))
 
-    def cells(self, solved: DataFrame) -> DataFrame:
-        return solved.where(F.col(self.cell) != NO_CELL).selectExpr(*self.keys, "n", "cell_bias AS bias")
+def _owner_numbers(home: Home) -> np.ndarray:
+    return np.r_[0, np.cumsum(home.owner[1:] != home.owner[:-1])]
 
 
 def solve_jointly(
@@ -86,71 +107,71 @@ def solve_jointly(
     tolerance: float = 1e-3,
     max_iterations: int = 200,
     on_iteration: Callable[[int, float], None] | None = None,
+    fit: BiasFit | None = None,
 ) -> BiasModel:
-    """Fit all four terms or, without a ``catalogue``, only the item and user biases.
+    """Fit all four terms or, without a ``catalogue``, only the item and user biases. Ids must be integers.
 
     Stops when no single bias is further than ``tolerance`` from its best value given all the others. That distance
     goes to ``on_iteration`` with the iteration's number. Raises ``NotConvergedError`` after ``max_iterations``.
+    A caller that has a ``fit`` of the same tables and threshold can pass it in, to share its layout of the ratings.
     """
     if min(penalties) <= 0:
         raise ValueError("penalties must be positive, or the regression has no unique solution")
-    fit = BiasFit(train, catalogue, min_genre_count)
-    dated = train.withColumn("year_rated", F.lit(NO_CELL) if catalogue is None else utc_year())
-    rows = dated.groupBy("user_id", "item_id", "year_rated").agg(
-        F.count("*").alias("weight"), F.avg(F.col("rating") - fit.mean).alias("excess")
-    )
+    fit = fit or BiasFit(train, catalogue, min_genre_count)
     if catalogue is None:
-        rows = materialize(rows.withColumn("genre_id", F.lit(NO_CELL)))
+        folder = current_scope() or ScratchFolder(train.sparkSession)
+        blocks = RatingBlocks(train.withColumn("year_rated", F.lit(NO_CELL)), fit.n_train, fit.items, None, folder)
     else:
-        supported = supported_genres(fit.items, min_genre_count)
-        genre_ids = materialize(supported.select("genres", F.monotonically_increasing_id().alias("genre_id")))
-        item_genres = materialize(lookup(fit.items, genre_ids, ["genres"]).select("item_id", "genre_id").dropna())
-        hot = HotKeys(train.select("item_id"))
-        rows = materialize(lookup(rows, item_genres, ["item_id"], hot).fillna(NO_CELL, "genre_id"))
-
-    item_side = _Side("item_id", "year_rated", penalties.item, penalties.item_year)
-    user_side = _Side("user_id", "genre_id", penalties.user, penalties.user_genre)
-    items, users = _alternate(rows, item_side, user_side, tolerance, max_iterations, on_iteration)
-
-    tables = {ITEM: item_side.owners(items), USER: user_side.owners(users)}
+        blocks = fit.blocks()
+
+    item_side = _Side(fit.mean, penalties.item, penalties.item_year, tolerance)
+    user_side = _Side(fit.mean, penalties.user, penalties.user_genre, tolerance)
+    items, users = _alternate(blocks, item_side, user_side, tolerance, max_iterations, on_iteration)
+
+    is_owner = F.col("cell") == NO_CELL
+    item_id, user_id = (F.col("owner").cast(train.schema[key].dataType).alias(key) for key in ("item_id", "user_id"))
+    tables = {
+        ITEM: items.where(is_owner).select(item_id, "n", "bias"),
+        USER: users.where(is_owner).select(user_id, "n", "bias"),
+    }
     if catalogue is not None:
-        tables[ITEM_YEAR] = item_side.cells(items)
-        tables[USER_GENRE] = lookup(user_side.cells(users), genre_ids, ["genre_id"]).drop("genre_id")
+        year, genre_id = F.col("cell").cast("int").alias("year_rated"), F.col("cell").alias("genre_id")
+        tables[ITEM_YEAR] = items.where(~is_owner).select(item_id, year, "n", "bias")
+        tables[USER_GENRE] = blocks.with_genres(users.where(~is_owner).select(user_id, genre_id, "n", "bias"))
     shrinkage = {term: penalties.of(term) for term in tables}
     return BiasModel(fit.mean, fit.n_train, min_genre_count, shrinkage, tables, Method.JOINT)
 
 
 def _alternate(
-    rows: DataFrame,
+    blocks: RatingBlocks,
     item_side: _Side,
     user_side: _Side,
     tolerance: float,
     max_iterations: int,
     on_iteration: Callable[[int, float], None] | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The solved item and user cells. The users are exactly optimal for the items, so only the items are checked."""
-    hot = HotKeys(rows)
+    """The solved items and users. The users are exactly optimal for the items, so only the items are checked."""
+    penalties = blocks.visit(ITEMS, None, item_side.penalty, "penalty double")
+    penalties = penalties.union(blocks.visit(USERS, None, user_side.penalty, "penalty double"))
+    spark, total_penalty = penalties.sparkSession, penalties.selectExpr("sum(penalty)").first()[0]
 
-    def net_of(side: _Side, solved: DataFrame, shift: float = 0.0) -> DataFrame:
-        known = lookup(rows, solved.selectExpr(*side.keys, "owner_bias + cell_bias AS known"), side.keys, hot)
-        return known.withColumn("target", F.col("excess") - F.col("known") + shift)
-
-    scratch = ScratchFolder(rows.sparkSession)
-    items = scratch.store(item_side.solve(rows.withColumnRenamed("excess", "target")))
+    scratch, kept, shift = ScratchFolder(spark), None, 0.0
     for iteration in range(1, max_iterations + 1):
-        users = scratch.store(user_side.solve(net_of(item_side, items)))
-        weights = user_side.penalty_weights(users, 1).unionByName(item_side.penalty_weights(items, -1))
-        shift = weights.selectExpr("sum(weight * bias) / sum(weight)").first()[0]
-
-        next_scratch = ScratchFolder(rows.sparkSession)
-        next_items = next_scratch.store(item_side.solve(net_of(user_side, users, shift)))
-        remaining = item_side.remaining_error(items, next_items, shift)
+        to_users = blocks.send(ITEMS, kept, partial(item_side.effects, shift=shift))
+        to_items = blocks.send(USERS, to_users, user_side.effects)
+        inbox = to_items if kept is None else to_items.union(kept)
+        next_scratch, schema = ScratchFolder(spark), f"{PACKET_SCHEMA}, move double, imbalance double"
+        reviews = next_scratch.store(blocks.visit(ITEMS, inbox, partial(item_side.review, shift=shift), schema))
+        remaining, imbalance = reviews.selectExpr("max(move)", "sum(imbalance)").first()
         logger.info("joint fit, iteration %d: remaining error %.6f", iteration, remaining)
         if on_iteration:
             on_iteration(iteration, remaining)
         if remaining < tolerance:
+            items = materialize(blocks.visit(ITEMS, kept, partial(item_side.biases, shift=shift), _SOLVED_SCHEMA))
+            users = materialize(blocks.visit(USERS, to_users, user_side.biases, _SOLVED_SCHEMA))
+            scratch.discard()
             next_scratch.discard()
             return items, users
         scratch.discard()
-        scratch, items = next_scratch, next_items
+        scratch, kept, shift = next_scratch, reviews.drop("move", "imbalance"), imbalance / total_penalty
     raise NotConvergedError(f"the biases are not within {tolerance} of the optimum after {max_iterations} iterations")
