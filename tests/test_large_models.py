@@ -2,6 +2,9 @@
 
 import pytest
 
+from halfstar.models.fitting import BiasFit
+from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
+from halfstar.models.tuning import tune_by_descent
 from halfstar.queries import learning
 from halfstar.session import setting
 from halfstar.sources.dataset import Dataset
@@ -24,3 +27,16 @@ def test_the_same_rows_within_a_shuffle_budget(spark, medium_dir, name):
         shuffled = rows_shuffled(spark, lambda: results.append(query(spark, medium_dir).toArrow()))
     assert shuffled < budget * Dataset(spark, medium_dir).train.count()
     assert_same_table(results[0], run_sql(statement, medium_dir) if statement else query(spark, medium_dir))
+
+
+def test_descent_does_not_shuffle_the_ratings_for_every_trial(spark, medium_dir):
+    data, found = Dataset(spark, medium_dir), []
+    grids = {ITEM: [2, 3], USER: [4, 5], ITEM_YEAR: [40], USER_GENRE: [8]}
+
+    def descend():
+        found.append(tune_by_descent(BiasFit(data.train, data.catalogue), data.test, grids=grids))
+
+    with setting(spark, *BROADCAST_LIMIT):
+        assert rows_shuffled(spark, descend) < 5 * data.train.count()
+    descend()
+    assert found[0] == found[1]._replace(rmse=pytest.approx(found[1].rmse, abs=1e-12))
