@@ -16,6 +16,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold", "24k"
 # Each query with its module, and the rows that it may shuffle per training rating.
 BUDGETS = {
     "compare_joint_fit": (learning, 1.5),
+    "solve_full_regression": (learning, 1),
 }
 
 
