@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import NoRatingsError
-from halfstar.functions.ratings import RATING_COLUMNS, utc_date
+from halfstar.functions.ratings import RATING_COLUMNS, utc_date, utc_year
 from halfstar.models.evaluation import TIE_TOLERANCE, score_chains, score_predictions
 from halfstar.models.fitting import BiasFit, Store, bias_sql, store_in_scratch
+from halfstar.models.gathering import gather
 from halfstar.models.terms import (
     FINAL,
     ITEM,
@@ -164,9 +165,9 @@ def screen_terms(
     a key the squared test error is a quadratic in the bias, so it follows from sums over both tables' residuals.
     """
     rows = label_splits(train=fit.train.select(*RATING_COLUMNS), test=test.select(*RATING_COLUMNS))
-    residuals = fit.predict(rows, chain).withColumns(
+    residuals = _predicted_with_keys(fit, rows, chain, {key for keys in candidates.values() for key in keys})
+    residuals = residuals.withColumns(
         {
-            "rated_on": utc_date(),
             "train_error": F.expr("if(split = 'train', rating - pred, NULL)"),
             "test_error": F.expr("if(split = 'test', rating - pred, NULL)"),
         }
@@ -189,3 +190,15 @@ def screen_terms(
         F.sqrt(F.try_divide(F.abs(squared_error), F.sum("n_test"))).alias("rmse"),
         F.sqrt(F.try_divide(F.sum("test_squares"), F.sum("n_test"))).alias("rmse_base"),
     )
+
+
+def _predicted_with_keys(fit: BiasFit, rows: DataFrame, chain: Chain, keys: set[str]) -> DataFrame:
+    """``split, rating, pred`` and the keys. These only serve for grouping, so a large fit gives numbers for them."""
+    if not (fit.is_large and chain):
+        return fit.predict(rows, chain).withColumn("rated_on", utc_date())
+    numbers = {"year_rated": utc_year(), "rated_on": F.unix_date(utc_date()), "is_test": F.col("split") == "test"}
+    tables = {term: table.drop("n") for term, table in fit.model(chain).tables.items()}
+    catalogue, keep = fit.items if "genres" in fit.items.columns else None, sorted(keys - {"genres"})
+    gathered = gather(rows.withColumns(numbers), tables, catalogue, fit.n_train, ["is_test", *keep])
+    restored = {"split": F.expr("if(is_test = 1, 'test', 'train')"), "pred": F.col("bias") + fit.mean}
+    return gathered.withColumnRenamed("genre_id", "genres").withColumns(restored)

@@ -5,7 +5,7 @@ import pytest
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
 from halfstar.models.tuning import tune_by_descent
-from halfstar.queries import learning
+from halfstar.queries import learning, tuning
 from halfstar.session import setting
 from halfstar.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_shuffled, run_sql
@@ -17,6 +17,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold", "24k"
 BUDGETS = {
     "compare_joint_fit": (learning, 1.5),
     "solve_full_regression": (learning, 1),
+    "screen_extra_terms": (tuning, 2.5),
 }
 
 
