@@ -10,7 +10,8 @@ genre's items are sorted once and cut into *shelves*, and what a user has rated
 4. Predictions that agree to nine decimals tie and go by id. So a candidate can lose to a *rival*: an item with a
    slightly lower score and a smaller id. The rare rivals join the final ranking.
 
-The work is linear in ratings, items and users, and the ratings are joined once.
+The work is linear in ratings, items and users. Only ratings that can matter are shuffled: those of items on a first
+shelf, and those of the few users whose search goes deeper.
 """
 
 import math
@@ -22,7 +23,7 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import genre_key
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE
-from halfstar.operators.lookup import HotKeys, lookup, sized
+from halfstar.operators.lookup import HotKeys, lookup, sift, sized
 from halfstar.operators.ranking import best_first, number_rows, top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
@@ -57,11 +58,11 @@ def recommend(
     if not model.tables.keys() <= set(TERMS):
         raise DataCheckError("recommendations need a model whose terms are among the four standard ones")
     items, genres = _sort_catalogue(model, catalogue, year)
-    touched = _touched_shelves(model, ratings, items, genres)
-    offers = materialize(_offered_shelves(touched, model.table(USER), genres, k))
-    at_position, hot = items.select("position", "item_id", "score"), HotKeys(offers.select("user_id", "position"))
+    fronts = _first_shelves(model, ratings, items, genres)
+    offers = materialize(_offered_shelves(fronts, ratings, items, model.table(USER), genres, k))
+    hot = HotKeys(offers.select("user_id", "position"))
 
-    heads = lookup(offers, items.select("position", "score"), ["position"], hot)
+    heads = lookup(offers, _at_positions(items.select("position", "score"), offers), ["position"], hot)
     heads = lookup(heads, model.table(USER).select("user_id", "bias"), USER.keys, hot).dropna(subset="bias")
     pred = (F.col("bias") + F.col("taste") + model.mean + F.col("score")).alias("pred")
     place = F.rank().over(Window.partitionBy("user_id").orderBy(best_first("pred", "position")[0]))
@@ -71,11 +72,14 @@ def recommend(
     last_slot = F.expr(f"least(length, {k} + 1 - place + bit_count(taken)) - 1").cast("int")
     slots = best_shelves.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
     free = slots.where("getbit(taken, slot) = 0").selectExpr("user_id", "bias", "taste", "shelf + slot AS position")
+    at_position = _at_positions(items.select("position", "item_id", "score"), free)
     candidates = lookup(free, at_position, ["position"]).select("user_id", "item_id", pred)
 
     near_ties = _near_ties(items)
     if not near_ties.isEmpty() and not (rivals := _rivals(near_ties, best_shelves, items)).isEmpty():
-        challengers = _unrated(materialize(free.drop("taste").join(sized(rivals), "position")), touched)
+        pairs = materialize(free.drop("taste").join(sized(rivals), "position"))
+        touched = fronts.unionByName(_deeper_shelves(ratings, items, pairs), allowMissingColumns=True)
+        challengers = _unrated(pairs, materialize(sift(touched, pairs, "user_id")[0]))
         candidates = candidates.unionByName(challengers.select("user_id", "item_id", pred)).distinct()
     ranked = top_per_group(candidates, ["user_id"], best_first("pred", "item_id"), k)
     return ranked.select("user_id", "rank", "item_id", "pred")
@@ -105,27 +109,47 @@ def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) ->
     return materialize(lookup(items, genres, ["genres"]).drop("genres").selectExpr("*", *shelving)), genres
 
 
-def _touched_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per user and shelf, the mask ``taken``. A genre's first shelf also carries the user's ``taste``, if any."""
+def _at_positions(items: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The items at the wanted positions. Users mostly want the same few, which can then be broadcast."""
+    return materialize(items.join(wanted.select("position").distinct(), "position", "semi"))
+
+
+def _rated_slots(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """For each rating of one of the items: the user, the shelf, and the item's bit in ``taken``."""
     rated = lookup(ratings.select("user_id", "item_id"), items.drop("position", "score"), ["item_id"]).dropna()
+    return rated.selectExpr("user_id", *GENRE, "tier", "shiftleft(1L, slot) AS taken")
+
+
+def _deeper_shelves(ratings: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """The mask ``taken`` for each later shelf on which one of the ``users`` has rated. A few more users may appear."""
+    rated = _rated_slots(sift(ratings.select("user_id", "item_id"), users, "user_id")[0], items.where("tier > 0"))
+    return materialize(rated.groupBy("user_id", *GENRE, "tier").agg(F.bit_or("taken").alias("taken")))
+
+
+def _first_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per user and genre, the mask ``taken`` of its first shelf and the user's ``taste``, if there is either."""
+    shelved = materialize(items.where("tier = 0"))
+    rated = _rated_slots(sift(ratings.select("user_id", "item_id"), shelved, "item_id")[0], shelved)
     tastes = lookup(model.table(USER_GENRE), genres, ["genres"]).dropna()
     return materialize(
-        rated.selectExpr("user_id", *GENRE, "tier", "shiftleft(1L, slot) AS taken", "NULL AS taste")
+        rated.selectExpr("*", "NULL AS taste")
         .unionByName(tastes.selectExpr("user_id", *GENRE, "0 AS tier", "0 AS taken", "bias AS taste"))
         .groupBy("user_id", *GENRE, "tier")
         .agg(F.bit_or("taken").alias("taken"), F.max("taste").alias("taste"))
     )
 
 
-def _offered_shelves(touched: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+def _offered_shelves(
+    fronts: DataFrame, ratings: DataFrame, items: DataFrame, users: DataFrame, genres: DataFrame, k: int
+) -> DataFrame:
     """Step 1: ``user_id``, ``shelf`` (its start), ``length``, ``taken``, ``taste`` and the best free ``position``."""
-    span, fronts = math.ceil(k / SHELF_SIZE), touched.where("tier = 0")
+    span = math.ceil(k / SHELF_SIZE)
     leading = _leading_genres(fronts, users, genres, k).selectExpr("*", "0 AS tier", "0 AS taken", "NULL AS taste")
     crowded = F.bit_count("taken") > SHELF_SIZE - k
 
     # Past a first shelf with too few free items, the search ends with the untouched shelves that follow a touched one.
-    tastes = fronts.where(crowded).select("user_id", "genre_rank", F.zeroifnull("taste").alias("taste"))
-    deeper = lookup(touched.where("tier > 0").drop("taste"), materialize(tastes), ["user_id", "genre_rank"])
+    tastes = materialize(fronts.where(crowded).select("user_id", "genre_rank", F.zeroifnull("taste").alias("taste")))
+    deeper = lookup(_deeper_shelves(ratings, items, users if span > 1 else tastes), tastes, ["user_id", "genre_rank"])
     steps = F.when(crowded | (F.col("tier") > 0), span).otherwise(0)
 
     shelf = f"start + (tier + step) * {SHELF_SIZE} AS shelf"

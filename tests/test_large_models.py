@@ -19,6 +19,7 @@ BUDGETS = {
     "solve_full_regression": (learning, 1),
     "screen_extra_terms": (tuning, 2.5),
     "refit_on_more_data": (serving, 3),
+    "recommend_top_items": (serving, 7),
 }
 
 
