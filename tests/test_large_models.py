@@ -20,6 +20,7 @@ BUDGETS = {
     "screen_extra_terms": (tuning, 2.5),
     "refit_on_more_data": (serving, 3),
     "recommend_top_items": (serving, 7),
+    "recommendation_quality": (serving, 7.5),
 }
 
 
