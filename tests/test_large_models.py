@@ -21,6 +21,7 @@ BUDGETS = {
     "refit_on_more_data": (serving, 3),
     "recommend_top_items": (serving, 7),
     "recommendation_quality": (serving, 7.5),
+    "train_tune_validate": (tuning, 2.5),
 }
 
 
