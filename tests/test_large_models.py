@@ -22,6 +22,7 @@ BUDGETS = {
     "recommend_top_items": (serving, 7),
     "recommendation_quality": (serving, 7.5),
     "train_tune_validate": (tuning, 2.5),
+    "solve_item_user_biases": (learning, 1),
 }
 
 
