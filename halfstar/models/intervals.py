@@ -82,19 +82,20 @@ class IntervalModel:
             "coverage": _of_group(self.coverages),
         }
         own = rows.select(F.struct(*rows.drop(*added).columns).alias("own"), "user_id", "item_id", "ts")
-        return _grouped(self.model, own, catalogue).select("own.*", *[added[name].alias(name) for name in added])
+        scored = _grouped(self.model.predict(own, catalogue, with_counts=True))
+        return scored.select("own.*", *[added[name].alias(name) for name in added])
 
 
-def _grouped(model: BiasModel, rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _grouped(scored: DataFrame) -> DataFrame:
     def band(count: str) -> Column:
         return sum((F.col(count) >= least).cast("int") for least in BANDS.values()) - 1
 
-    scored = model.predict(rows, catalogue, with_counts=True)
     return scored.withColumn("group", band("n_user") * len(BANDS) + band("n_item"))
 
 
 def _errors(model: BiasModel, ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    return _grouped(model, ratings, catalogue).select("group", F.abs(F.col("pred") - F.col("rating")).alias("value"))
+    scored = _grouped(model.evaluate(ratings, catalogue, with_counts=True))
+    return scored.select("group", F.abs(F.col("pred") - F.col("rating")).alias("value"))
 
 
 def _of_group(values: Sequence, kind: str = "double") -> Column:

@@ -23,6 +23,7 @@ BUDGETS = {
     "recommendation_quality": (serving, 7.5),
     "train_tune_validate": (tuning, 2.5),
     "solve_item_user_biases": (learning, 1),
+    "predict_with_intervals": (serving, 2.5),
 }
 
 
