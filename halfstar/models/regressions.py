@@ -34,7 +34,7 @@ def fit_term_weights(fit: BiasFit, holdout: DataFrame, chain: Chain = FINAL) ->
     """
     features = _features(chain)
     columns = [*features, "rating"]
-    rows = fit.attach(holdout, chain).selectExpr("rating", *[f"{sql} AS {name}" for name, sql in features.items()])
+    rows = fit.for_scoring(holdout, chain).selectExpr("rating", *[f"{sql} AS {name}" for name, sql in features.items()])
     means, covariances = rows.agg(
         F.array(*[F.zeroifnull(F.avg(name)) for name in columns]),
         F.array(*[F.zeroifnull(F.covar_pop(*pair)) for pair in combinations_with_replacement(columns, 2)]),
@@ -46,10 +46,15 @@ def fit_term_weights(fit: BiasFit, holdout: DataFrame, chain: Chain = FINAL) ->
     return dict(zip(features, weights.tolist(), strict=True))
 
 
-def predict_weighted(fit: BiasFit, rows: DataFrame, weights: dict[str, float], chain: Chain = FINAL) -> DataFrame:
-    """Like ``BiasFit.predict``, with the weights from ``fit_term_weights`` instead of a plain sum."""
+def predict_weighted(
+    fit: BiasFit, rows: DataFrame, weights: dict[str, float], chain: Chain = FINAL, keep_rows: bool = True
+) -> DataFrame:
+    """Like ``BiasFit.predict``, with the weights from ``fit_term_weights`` instead of a plain sum.
+
+    Without ``keep_rows``, the only one of their columns that is sure to stay is ``rating``, which is cheaper.
+    """
     blend = " + ".join(f"{weights[name]!r}D * {sql}" for name, sql in _features(chain).items())
-    return fit.attach(rows, chain).withColumn("pred", F.expr(blend))
+    return (fit.attach if keep_rows else fit.for_scoring)(rows, chain).withColumn("pred", F.expr(blend))
 
 
 def fit_genre_effects(

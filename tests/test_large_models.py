@@ -26,6 +26,7 @@ BUDGETS = {
     "predict_with_intervals": (serving, 2.5),
     "compare_bias_chains": (accuracy, 1.5),
     "report_from_saved_run": (reporting, 3.5),
+    "learn_term_weights": (learning, 1.5),
 }
 
 
