@@ -28,7 +28,7 @@ def repeated_holdout(ratings: DataFrame, draws: Sequence[Draw], shrinkage: Shrin
         drawn = stratified_draw(prepared.select(*ratings.columns, draw.bucket_column), draw)
         train, test = repair_holdout(drawn.select(*ratings.columns, "selected"), held_out=~F.col("selected"))
         fit = BiasFit(train)
-        error = overall_error(fit.predict(test, bias_chain(shrinkage)[:2]))
+        error = overall_error(fit.model(bias_chain(shrinkage)[:2]).evaluate(test))
         return error.selectExpr(f"{draw.seed} AS seed", f"{fit.n_train}L AS n_train", "n AS n_test", "rmse")
 
     return reduce(DataFrame.unionByName, run_concurrently(ratings.sparkSession, score, draws))

@@ -5,7 +5,7 @@ import pytest
 from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
 from halfstar.models.tuning import tune_by_descent
-from halfstar.queries import accuracy, learning, reporting, serving, tuning
+from halfstar.queries import accuracy, learning, reporting, serving, splitting, tuning
 from halfstar.session import setting
 from halfstar.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_shuffled, run_sql
@@ -23,6 +23,7 @@ BUDGETS = {
     "recommendation_quality": (serving, 7.5),
     "train_tune_validate": (tuning, 2.5),
     "solve_item_user_biases": (learning, 1),
+    "repeated_holdout_rmse": (splitting, 4),
     "predict_with_intervals": (serving, 2.5),
     "compare_bias_chains": (accuracy, 1.5),
     "report_from_saved_run": (reporting, 3.5),
