@@ -49,7 +49,8 @@ class _Table(NamedTuple):
 
 def suits_packets(ratings: DataFrame, n_train: int) -> bool:
     """Whether a model of ``n_train`` ratings is beyond broadcasting, and the ids are such as packets can hold."""
-    many = n_train * TABLE_BYTES_PER_RATING > broadcast_limit(ratings.sparkSession)
+    # Packets count on broadcasting the genre numbers, so a session with broadcasting off keeps the joins.
+    many = 0 <= broadcast_limit(ratings.sparkSession) < n_train * TABLE_BYTES_PER_RATING
     return many and all(dict(ratings.dtypes).get(owner) == "bigint" for owner in _OWNERS)
 
 
