@@ -1,10 +1,14 @@
 """The documents and the address in them are made up for the tests."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from halfstar.llm.corpus import map_each
+from halfstar.llm.encoding import PieceCache
 from halfstar.llm.surrogates import KEY_VARIABLE
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import StoredTable
@@ -91,3 +95,13 @@ def test_the_whole_pipeline_keeps_most_documents(spark, small_dir, tmp_path):
     corpus_pipeline.main([small_dir, str(tmp_path)])
     pieces = StoredTable(spark, tmp_path).read().select(F.inline("pieces"))
     assert 160 < pieces.select("doc_id").distinct().count() < 190
+
+
+def test_workers_free_the_tokenizer_of_the_packing_stage_when_they_move_on(spark, folder, monkeypatch):
+    def count_tokenizers(_):
+        return [[sum(type(held) is PieceCache for held in gc.get_objects())]]
+
+    # A variable of their own gives these tasks new workers, which no other test has used.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", str(folder))
+    assert corpus_pipeline.pack_sequences(spark, docs_frame(spark, CLEAN), str(folder)).collect()
+    assert set(rows_of(map_each(spark.range(8, numPartitions=8), count_tokenizers, "n long"))) == {(0,)}
