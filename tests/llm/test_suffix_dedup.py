@@ -91,6 +91,22 @@ def test_a_crowded_anchor_is_sharded_again_and_nothing_is_lost(spark, monkeypatc
     assert rows_of(found.drop("text")) == list(brute_force(rows, 40)) and anchors[:2] == [10, 25]
 
 
+def test_texts_that_share_only_a_short_line_are_not_sorted(spark, monkeypatch):
+    # Random bytes around a made-up line that is longer than an anchor, and two texts that do share a window.
+    rng, sizes, search = random.Random(0), [], RepeatSearch._sorted_shards
+    line, passage = rng.randbytes(65).hex(), rng.randbytes(200).hex()
+    shared = [passage] * 2 + [line] * 200
+    rows = [(n, f"{rng.randbytes(200).hex()}{part}{rng.randbytes(200).hex()}") for n, part in enumerate(shared)]
+
+    def watched(self, excerpts, stretch_bytes):
+        sizes.extend(len(row.data) for row in excerpts.collect())
+        return search(self, excerpts, stretch_bytes)
+
+    monkeypatch.setattr(RepeatSearch, "_sorted_shards", watched)
+    assert rows_of(remove_repeated_bytes(docs_frame(spark, rows)).drop("text")) == list(brute_force(rows, 400))
+    assert 800 <= sum(sizes) < 5000
+
+
 def test_a_cut_character_is_replaced_in_the_text_and_matches_stay_within_documents(spark):
     docs = docs_frame(spark, [(1, "abcé"), (2, "abcè"), (3, "xy"), (4, "zw"), (5, "xyzw")])
     assert [row[-1] for row in rows_of(remove_repeated_bytes(docs, 4))] == ["�", "�", "xy", "zw", "xyzw"]
