@@ -30,7 +30,7 @@ from halfstar.sources.scratch import ScratchFolder, current_scope, materialize
 
 logger = logging.getLogger(__name__)
 
-# Biases travel with this many binary digits beyond the tolerance. Further ones are noise that does not compress.
+# Biases travel with this many binary digits beyond the remaining error. Further ones are noise that does not compress.
 SPARE_BITS = 30
 
 _SOLVED_SCHEMA = "owner long, cell long, n long, bias double"
@@ -43,7 +43,6 @@ class _Side:
     mean: float
     owner_lam: float
     cell_lam: float
-    tolerance: float
 
     def totals(self, home: Home, shift: float | None = None) -> np.ndarray:
         """What the mean and the other side leave of each cell: as just received, or as kept and then shifted."""
@@ -61,10 +60,10 @@ class _Side:
         owner_bias = np.bincount(owner, rest * totals) / (np.bincount(owner, rest * home.n) + self.owner_lam)
         return owner_bias, absorbed * (totals / home.n - owner_bias[owner])
 
-    def effects(self, home: Home, shift: float | None = None) -> np.ndarray:
-        """What this side adds to the prediction of a rating in each cell."""
+    def effects(self, home: Home, error: float, shift: float | None = None) -> np.ndarray:
+        """What this side adds to the prediction of a rating in each cell. Its rounding fades with the ``error``."""
         owner_bias, cell_bias = self.solve(home, self.totals(home, shift))
-        step = 2.0 ** (math.frexp(self.tolerance)[1] - 1 - SPARE_BITS)
+        step = 2.0 ** (math.frexp(error)[1] - 1 - SPARE_BITS)
         return np.rint((owner_bias[_owner_numbers(home)] + cell_bias) / step) * step
 
     def review(self, home: Home, shift: float) -> pa.Table:
@@ -124,8 +123,8 @@ def solve_jointly(
     else:
         blocks = fit.blocks()
 
-    item_side = _Side(fit.mean, penalties.item, penalties.item_year, tolerance)
-    user_side = _Side(fit.mean, penalties.user, penalties.user_genre, tolerance)
+    item_side = _Side(fit.mean, penalties.item, penalties.item_year)
+    user_side = _Side(fit.mean, penalties.user, penalties.user_genre)
     items, users = _alternate(blocks, item_side, user_side, tolerance, max_iterations, on_iteration)
 
     is_owner = F.col("cell") == NO_CELL
@@ -155,10 +154,10 @@ def _alternate(
     penalties = penalties.union(blocks.visit(USERS, None, user_side.penalty, "penalty double"))
     spark, total_penalty = penalties.sparkSession, penalties.selectExpr("sum(penalty)").first()[0]
 
-    scratch, kept, shift = ScratchFolder(spark), None, 0.0
+    scratch, kept, shift, remaining = ScratchFolder(spark), None, 0.0, 1.0
     for iteration in range(1, max_iterations + 1):
-        to_users = blocks.send(ITEMS, kept, partial(item_side.effects, shift=shift))
-        to_items = blocks.send(USERS, to_users, user_side.effects)
+        to_users = blocks.send(ITEMS, kept, partial(item_side.effects, error=remaining, shift=shift))
+        to_items = blocks.send(USERS, to_users, partial(user_side.effects, error=remaining))
         inbox = to_items if kept is None else to_items.union(kept)
         next_scratch, schema = ScratchFolder(spark), f"{PACKET_SCHEMA}, move double, imbalance double"
         reviews = next_scratch.store(blocks.visit(ITEMS, inbox, partial(item_side.review, shift=shift), schema))

@@ -29,7 +29,9 @@ PACKET_SCHEMA = "block long, kind long, source long, data binary"
 # A matrix after its destination, kind and source.
 Packet = tuple[int, int, int, np.ndarray]
 
-_HEADER = struct.Struct("<II?")
+# Height, width, whether the numbers are integers, and else the power of two that they are counted in, if any.
+_HEADER = struct.Struct("<II?h")
+_NO_UNIT = -(1 << 15)
 
 
 def block_count(spark: SparkSession, n_rows: int) -> int:
@@ -126,11 +128,27 @@ def packed(packets: Iterable[Packet]) -> pa.Table:
 
 def _compressed(matrix: np.ndarray) -> bytes:
     """Lossless. Bytes of equal significance are put together, and leading integers become their differences."""
-    integers = matrix.dtype == np.int64
+    integers, unit = matrix.dtype == np.int64, _NO_UNIT
     if integers:
         matrix = np.vstack([np.diff(matrix[0], prepend=0), matrix[1:]])
+    elif counted := _counted(matrix):
+        matrix, unit = counted
     planes = matrix.flatten().view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
-    return _HEADER.pack(*matrix.shape, integers) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return _HEADER.pack(*matrix.shape, integers, unit) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, int] | None:
+    """Rounded doubles as multiples of a power of two, with the sign in the last bit. They then need no exponents."""
+    largest = np.abs(values).max(initial=0)
+    if not 0 < largest < np.inf:
+        return None
+    unit = math.frexp(largest)[1] - 52
+    counts = np.ldexp(np.abs(values), -unit).astype(np.int64)
+    if not np.array_equal(np.ldexp(counts, unit), np.abs(values)):
+        return None
+    used = int(np.bitwise_or.reduce(counts, axis=None))
+    spare = (used & -used).bit_length() - 1
+    return counts >> spare << 1 | np.signbit(values), unit + spare
 
 
 def unpacked(packets: pa.Table, kind: int | None = None) -> Iterator[np.ndarray]:
@@ -138,9 +156,11 @@ def unpacked(packets: pa.Table, kind: int | None = None) -> Iterator[np.ndarray]
     order = np.argsort(packets["source"].to_numpy())
     for position in order if kind is None else order[packets["kind"].to_numpy()[order] == kind]:
         data = packets["data"][position].as_buffer()
-        height, width, integers = _HEADER.unpack_from(data)
+        height, width, integers, unit = _HEADER.unpack_from(data)
         planes = np.frombuffer(pa.decompress(data[_HEADER.size :], 8 * height * width, "zstd"), np.uint8)
         matrix = planes.reshape(height, 8, width).transpose(0, 2, 1).flatten().view(np.int64).reshape(height, width)
         if integers:
             matrix[0] = np.cumsum(matrix[0])
+        elif unit != _NO_UNIT:
+            matrix = np.ldexp(matrix >> 1, unit) * (1 - 2 * (matrix & 1))
         yield matrix if integers else matrix.view(np.float64)

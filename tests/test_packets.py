@@ -61,3 +61,11 @@ def test_the_joint_fit_is_the_same_with_more_blocks_than_ids(spark, monkeypatch)
     in_one_block = solution()
     monkeypatch.setattr("halfstar.operators.packets.MAX_BLOCK_ROWS", 1)
     assert_same_table(solution(), in_one_block)
+
+
+def test_rounded_doubles_cost_little_more_than_their_digits_and_lose_no_bit():
+    rounded = np.rint(np.random.default_rng(0).normal(0, 0.3, (1, 10_000)) * 2**30) / 2**30
+    edges = [[-0.0, 0.0, 1.5], [5e-324, -1e-323], [1e308, 5e-324], [np.inf, 1.0], [0.0], [1.0, 1 + 2**-52], []]
+    for sent in [rounded, *(np.array([values], float) for values in edges)]:
+        assert next(unpacked(packed([(0, 0, 0, sent)]))).tobytes() == sent.tobytes()
+    assert len(packed([(0, 0, 0, rounded)])["data"][0].as_py()) < 4.1 * rounded.size
