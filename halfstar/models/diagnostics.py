@@ -10,9 +10,10 @@ from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COL
 from halfstar.models.fitting import BiasFit, count_column
 from halfstar.models.terms import FINAL, ITEM, PLAIN, TERMS, USER, USER_GENRE, Chain, Term
 from halfstar.operators.grouping import aggregate_by_each, in_bounded_tasks
-from halfstar.operators.lookup import lookup, sized
+from halfstar.operators.lookup import HotKeys, lookup, sized
 from halfstar.operators.splits import label_splits
 from halfstar.operators.summaries import MIN_GENRE_COUNT, supported_items
+from halfstar.sources.scratch import materialize
 
 # A prediction this close below a half star is in that half star's band.
 BAND_TOLERANCE = 1e-9
@@ -86,16 +87,16 @@ def ranking_quality(
     Returns ``cutoff, n_users, hit_rate, precision, recall``, averaged over the users who have both recommendations
     and a liked item. Each weighs the same, so one busy account cannot decide the result.
     """
-    pair = ["user_id", "item_id"]
-    liked = holdout.where(F.col("rating") >= liked_from).select(*pair, F.lit(True).alias("liked"))
-    pairs = liked.unionByName(recommendations.select(*pair, "rank"), allowMissingColumns=True).groupBy(pair)
-    hits = [F.count_if(F.col("liked") & (F.col("rank") <= cutoff)) for cutoff in cutoffs]
-    users = (
-        pairs.agg(F.max("liked").alias("liked"), F.min("rank").alias("rank"))
-        .groupBy("user_id")
-        .agg(F.count("liked").alias("n_liked"), F.count("rank").alias("n_recommended"), F.array(*hits).alias("hits"))
-        .where("n_liked > 0 AND n_recommended > 0")
-    )
+    # As a struct, a null id matches itself.
+    user = F.struct("user_id").alias("user")
+    entry = F.struct(F.col("item_id").alias("item"), "rank")
+    lists = recommendations.dropna(subset="rank").groupBy("user_id").agg(F.collect_list(entry).alias("list"))
+    liked = holdout.where(F.col("rating") >= liked_from).select(user, "item_id")
+    with_lists = lookup(liked.distinct(), materialize(lists.select(user, "list")), ["user"], HotKeys(liked))
+    rank = F.expr("array_min(filter(list, entry -> entry.item <=> item_id).rank)")
+    hits = [F.count_if(F.col("rank") <= cutoff) for cutoff in cutoffs]
+    ranked = with_lists.where(F.isnotnull("list")).select("user", rank.alias("rank"))
+    users = ranked.groupBy("user").agg(F.count("*").alias("n_liked"), F.array(*hits).alias("hits"))
     by_cutoff = F.explode(F.map_from_arrays(F.lit(list(cutoffs)), "hits")).alias("cutoff", "n_hits")
     return (
         users.select("n_liked", by_cutoff)

@@ -24,7 +24,7 @@ from halfstar.functions.ratings import genre_key
 from halfstar.models.bias_model import BiasModel
 from halfstar.models.terms import ITEM, ITEM_YEAR, TERMS, USER, USER_GENRE
 from halfstar.operators.lookup import HotKeys, lookup, sift, sized
-from halfstar.operators.ranking import best_first, number_rows, top_per_group
+from halfstar.operators.ranking import best_first, number_rows
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -80,13 +80,17 @@ def recommend(
         pairs = materialize(free.drop("taste").join(sized(rivals), "position"))
         touched = fronts.unionByName(_deeper_shelves(ratings, items, pairs), allowMissingColumns=True)
         challengers = _unrated(pairs, materialize(sift(touched, pairs, "user_id")[0]))
-        candidates = candidates.unionByName(challengers.select("user_id", "item_id", pred)).distinct()
-    ranked = top_per_group(candidates, ["user_id"], best_first("pred", "item_id"), k)
-    return ranked.select("user_id", "rank", "item_id", "pred")
+        candidates = candidates.unionByName(challengers.select("user_id", "item_id", pred))
+    # A rival can be a candidate already. Its copies share a dense rank, so they can be merged after the limit.
+    rank = F.dense_rank().over(Window.partitionBy("user_id").orderBy(*best_first("pred", "item_id")))
+    return candidates.select("user_id", rank.alias("rank"), "item_id", "pred").where(F.col("rank") <= k).distinct()
 
 
 def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) -> tuple[DataFrame, DataFrame]:
-    """Items with a ``position`` by genre and score, a shelf's ``tier`` and ``slot``, and their genre; and genres."""
+    """Items with a ``position`` by genre and score, a shelf's ``tier`` and ``slot``, and their genre; and genres.
+
+    A genre's ``top`` is the score of its first item.
+    """
     item_years = model.table(ITEM_YEAR)
     chosen_year = item_years.agg(F.max("year_rated")).scalar() if year is None else F.lit(year)
     in_year = item_years.where(F.col("year_rated") == chosen_year).selectExpr("item_id", "bias AS year_bias")
@@ -104,9 +108,9 @@ def _sort_catalogue(model: BiasModel, catalogue: DataFrame, year: int | None) ->
         F.min_by("score", "position").alias("score"),
         F.min_by("item_id", "position").alias("item_id"),
     )
-    genres = number_rows(genres, order, "genre_rank", n_items).select("genres", *GENRE)
+    genres = number_rows(genres, order, "genre_rank", n_items).select("genres", *GENRE, F.col("score").alias("top"))
     shelving = [f"(position - start) div {SHELF_SIZE} AS tier", f"int((position - start) % {SHELF_SIZE}) AS slot"]
-    return materialize(lookup(items, genres, ["genres"]).drop("genres").selectExpr("*", *shelving)), genres
+    return materialize(lookup(items, genres.drop("top"), ["genres"]).drop("genres").selectExpr("*", *shelving)), genres
 
 
 def _at_positions(items: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def _first_shelves(model: BiasModel, ratings: DataFrame, items: DataFrame, genre
     """Per user and genre, the mask ``taken`` of its first shelf and the user's ``taste``, if there is either."""
     shelved = materialize(items.where("tier = 0"))
     rated = _rated_slots(sift(ratings.select("user_id", "item_id"), shelved, "item_id")[0], shelved)
-    tastes = lookup(model.table(USER_GENRE), genres, ["genres"]).dropna()
+    tastes = lookup(model.table(USER_GENRE), genres.drop("top"), ["genres"]).dropna()
     return materialize(
         rated.selectExpr("*", "NULL AS taste")
         .unionByName(tastes.selectExpr("user_id", *GENRE, "0 AS tier", "0 AS taken", "bias AS taste"))
@@ -154,16 +158,30 @@ def _offered_shelves(
 
     shelf = f"start + (tier + step) * {SHELF_SIZE} AS shelf"
     length = f"least(size - (tier + step) * {SHELF_SIZE}, {SHELF_SIZE}) AS length"
-    return (
+    offers = (
         fronts.unionByName(leading)
         .unionByName(deeper if span > 1 else deeper.dropna(subset="taste"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
-        .selectExpr("user_id", shelf, length, "if(step = 0, taken, 0) AS taken", "taste")
-        .groupBy("user_id", "shelf", "length")
+        .withColumn("block", F.expr(f"genre_rank div {GENRE_BLOCK}"))
+        .selectExpr("user_id", "block", shelf, length, "if(step = 0, taken, 0) AS taken", "taste")
+        .repartition("user_id", "block")
+        .groupBy("user_id", "block", "shelf", "length")
         .agg(F.bit_or("taken").alias("taken"), F.zeroifnull(F.max("taste")).alias("taste"))
         .withColumn("position", F.expr("shelf + bit_count(taken & ~(taken + 1))"))
         .where("position < shelf + length")
     )
+    return _contending(offers, genres, k).drop("block")
+
+
+def _contending(offers: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """Drop a first shelf if even its genre's best item is clearly behind ``k`` such items that the user can get."""
+    tops = lookup(offers, genres.selectExpr("start AS shelf", "top"), ["shelf"])
+    bounded = tops.withColumn("at_most", F.col("taste") + F.col("top"))
+    exact = F.when(F.col("position") == F.col("shelf"), F.col("at_most"))
+    in_order = Window.partitionBy("user_id", "block").orderBy(exact.desc())
+    bar = F.nth_value(exact, k).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    behind = bounded.withColumn("behind", bar - F.col("at_most") > 2 * TIE_WIDTH)
+    return behind.where("behind IS NOT TRUE").select(offers.columns)
 
 
 def _leading_genres(fronts: DataFrame, users: DataFrame, genres: DataFrame, k: int) -> DataFrame:

@@ -5,8 +5,10 @@ import pytest
 from halfstar.errors import DataCheckError
 from halfstar.models import recommend as recommending
 from halfstar.models.bias_model import BiasModel, table_schema
+from halfstar.models.fitting import BiasFit
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE, Term
 from halfstar.session import local_table
+from halfstar.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_of
 from tests.samples import catalogue_frame, ratings_frame
 
@@ -100,3 +102,10 @@ def test_a_model_with_other_terms_is_refused(spark):
     model = model_of(spark, {Term("genre", ("genres",)): {"Drama": 1.0}})
     with pytest.raises(DataCheckError, match="standard"):
         recommending.recommend(model, ratings_frame(spark, []), catalogue_frame(spark))
+
+
+def test_shelves_that_cannot_reach_a_list_are_not_stored(spark, medium_dir, monkeypatch):
+    data, offers, offered = Dataset(spark, medium_dir), [], recommending._offered_shelves
+    monkeypatch.setattr(recommending, "_offered_shelves", lambda *given: offers.append(offered(*given)) or offers[-1])
+    n_listed = recommending.recommend(BiasFit(data.train, data.catalogue).model(), data.train, data.catalogue).count()
+    assert offers[0].count() < 1.5 * n_listed
