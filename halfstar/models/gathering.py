@@ -5,16 +5,18 @@ block for the item and item-year terms, and on to their user's block for the oth
 over all blocks, each of which gets a copy of its rows in the tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import NO_GENRES, genre_key, utc_year
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER_GENRE, Term
+from halfstar.operators.cleaning import with_catalogue
 from halfstar.operators.lookup import MIN_SAMPLED_ROWS, SAMPLE_FRACTION, lookup
 from halfstar.operators.packets import (
     BUSY_FILL,
@@ -28,8 +30,9 @@ from halfstar.operators.packets import (
     packed,
     unpacked,
 )
-from halfstar.session import broadcast_limit, local_table
+from halfstar.session import broadcast_limit, local_table, size_in_bytes
 from halfstar.sources.scratch import materialize
+from halfstar.sources.sizes import decoded_bytes
 
 # About what the tables that ratings are joined to take in memory, per training rating.
 TABLE_BYTES_PER_RATING = 8
@@ -107,6 +110,44 @@ def gather(
     return moving.withColumn("rating", F.when(F.col("has_rating") == 1, F.col("rating"))).drop("has_rating")
 
 
+def gather_catalogue(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``with_catalogue``, in packets if the ratings are all longs and doubles and the catalogue is beyond broadcasting.
+
+    The rows then come sorted by item, which makes their titles and genres cheap to store.
+    """
+    listed, types = catalogue.select("item_id", "title", "genres"), dict(ratings.dtypes)
+    limit = broadcast_limit(ratings.sparkSession)
+    is_small = size_in_bytes(listed) <= limit and decoded_bytes(listed) <= limit
+    numeric = set(types.values()) <= {"bigint", "double"} and listed.dtypes[0][1] == "bigint"
+    if is_small or not numeric or not suits_packets(ratings, size := ratings.count()):
+        return with_catalogue(ratings, catalogue)
+    count = block_count(ratings.sparkSession, size)
+    busy = _busy_ids(ratings, BUSY_FILL * size / count)["item_id"]
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["item_id"].to_numpy()
+            is_busy = np.isin(ids, busy)
+            rows = np.r_[np.flatnonzero(~is_busy), np.repeat(np.flatnonzero(is_busy), count)]
+            blocks = np.r_[home_of(ids[~is_busy], count), np.tile(np.arange(count), is_busy.sum())]
+            yield batch.take(rows).append_column("block", blocks)
+
+    def at_items(inbox: pa.Table, items: pa.Table) -> pa.Table:
+        rows = np.hstack([np.empty((2 * len(types), 0), np.int64), *unpacked(inbox)])
+        rows = rows[:, np.argsort(rows[list(types).index("item_id")], kind="stable")]
+        parts = zip(types.items(), rows, rows[len(types) :])
+        columns = {name: pa.array(_typed(bits, kind), mask=nulls == 1) for (name, kind), bits, nulls in parts}
+        found = items.take(pc.index_in(columns["item_id"], items["item_id"]))
+        return pa.table(columns | {name: found[name] for name in ("title", "genres")})
+
+    values = [F.coalesce(F.col(name), F.lit(0)).alias(name) for name in types]
+    numbers = ratings.select(*values, *[F.isnull(name).cast("long").alias(f"no_{name}") for name in types])
+    packets = deal(numbers, "item_id", count, _RATINGS, spread=busy)
+    dealt = listed.dropna(subset="item_id").mapInArrow(to_blocks, f"{listed.schema.toDDL()}, block long")
+    schema = ", ".join(map(" ".join, [*ratings.dtypes, *listed.dtypes[1:]]))
+    return by_block(packets, count).cogroup(by_block(dealt, count)).applyInArrow(at_items, schema)
+
+
 def _busy_ids(ratings: DataFrame, least_rows: float) -> dict[str, np.ndarray]:
     """A few ids per block at most. The sample only decides where rows are sent, never which rows match."""
     ids = ratings.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(F.array(*_OWNERS)).alias("side", "id")).dropna()

@@ -14,9 +14,9 @@ from halfstar.errors import MissingOutputError
 from halfstar.functions.ratings import genre_key
 from halfstar.models.evaluation import TERM_NAMES, TIE_TOLERANCE, score_chains
 from halfstar.models.fitting import BiasFit
+from halfstar.models.gathering import gather_catalogue
 from halfstar.models.storage import load_model, save_model
 from halfstar.models.terms import PLAIN, nested
-from halfstar.operators.cleaning import with_catalogue
 from halfstar.operators.splits import label_splits
 from halfstar.operators.summaries import (
     POPULAR_GENRE_COUNT,
@@ -39,7 +39,9 @@ def save_run(train: DataFrame, test: DataFrame, catalogue: DataFrame, output: Lo
     """Fit the plain model on valid training ratings, and save it together with both tables and its test scores."""
     spark, run_id = train.sparkSession, uuid.uuid4().hex
     folder = Folder(spark, output)
-    splits = with_catalogue(label_splits(train=train, test=test), catalogue)
+    stacked, is_test = label_splits(train=train, test=test), F.col("split") == "test"
+    numbered = gather_catalogue(stacked.withColumn("split", is_test.cast("long")), catalogue)
+    splits = numbered.withColumn("split", F.when(F.col("split") == 1, "test").otherwise("train"))
     StoredTable(spark, folder / "splits").replace(splits, partition_by=["split"], label=run_id)
     with scratch_scope(spark):
         fit = BiasFit(train, catalogue)

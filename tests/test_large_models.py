@@ -3,8 +3,10 @@
 import pytest
 
 from halfstar.models.fitting import BiasFit
+from halfstar.models.gathering import gather_catalogue
 from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
 from halfstar.models.tuning import tune_by_descent
+from halfstar.operators.cleaning import with_catalogue
 from halfstar.queries import accuracy, learning, reporting, serving, splitting, tuning
 from halfstar.session import setting
 from halfstar.sources.dataset import Dataset
@@ -52,3 +54,14 @@ def test_descent_does_not_shuffle_the_ratings_for_every_trial(spark, medium_dir)
         assert rows_shuffled(spark, descend) < 5 * data.train.count()
     descend()
     assert found[0] == found[1]._replace(rmse=pytest.approx(found[1].rmse, abs=1e-12))
+
+
+def test_a_large_catalogue_is_gathered_as_it_is_joined_without_shuffling_rating_rows(spark, odd, monkeypatch):
+    rows, found = odd.table("ratings"), []
+    monkeypatch.setattr("halfstar.models.gathering.broadcast_limit", lambda _: 0)
+    monkeypatch.setattr("halfstar.models.gathering.SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("halfstar.models.gathering.BUSY_FILL", 0.02)
+    monkeypatch.setattr("halfstar.operators.packets.MAX_BLOCK_ROWS", rows.count() // 3)
+    gathered = gather_catalogue(rows, odd.catalogue)
+    assert rows_shuffled(spark, lambda: found.append(gathered.toArrow())) < rows.count() / 2
+    assert_same_table(found[0], with_catalogue(rows, odd.catalogue))
