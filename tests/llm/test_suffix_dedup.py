@@ -13,7 +13,8 @@ from halfstar.llm.induced_sorting import SEPARATOR, sorted_suffixes
 from halfstar.llm.queries import deduplicated_bytes
 from halfstar.llm.spill import PageStore, PriorityQueue
 from halfstar.llm.suffix_dedup import RepeatSearch, remove_repeated_bytes
-from tests.comparison import rows_of
+from halfstar.session import setting
+from tests.comparison import rows_of, stages_of
 from tests.llm.samples import docs_frame, odd_rows, prose, read_rows, texts_by_id
 
 
@@ -91,6 +92,24 @@ def test_a_crowded_anchor_is_sharded_again_and_nothing_is_lost(spark, monkeypatc
     assert rows_of(found.drop("text")) == list(brute_force(rows, 40)) and anchors[:2] == [10, 25]
 
 
+def test_searching_a_crowd_again_does_not_cost_a_task_per_shuffle_partition(spark):
+    # Near copies of a made-up line, which take more than one search.
+    rng, line, found = random.Random(0), "all rights reserved, made up", []
+    rows = [(n, f"{prose(rng.randrange(150), 4)}{line}{prose(rng.randrange(150), 4)}") for n in range(200)]
+    n_partitions = 20 * spark.sparkContext.defaultParallelism
+
+    def search():
+        found.extend(rows_of(remove_repeated_bytes(docs_frame(spark, rows), 40, shard_bytes=3000).drop("text")))
+
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(n_partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        stages = stages_of(spark, search)
+    assert found == list(brute_force(rows, 40))
+    assert not [stage for stage in stages if stage.outputRecords() and stage.numCompleteTasks() >= n_partitions]
+
+
 def test_texts_that_share_only_a_short_line_are_not_sorted(spark, monkeypatch):
     # Random bytes around a made-up line that is longer than an anchor, and two texts that do share a window.
     rng, sizes, search = random.Random(0), [], RepeatSearch._sorted_shards
