@@ -4,14 +4,17 @@ A rating links an item's *cell* (its year) to a user's (a supported genre string
 value for each cell of one side, sum it over the ratings of each cell of the other. A join and an aggregate would do
 that by shuffling each rating twice, keys and all. Here, as in blocked matrix factorisation, the keys travel once:
 
-- The links are dealt by item into blocks of bounded size. Those of a busy item are spread over all blocks.
-- The cells of one *owner*, an item or a user, share a *home* block. It records which blocks use which cells.
+- The links are dealt by item into *strips*. Those of a busy item are spread over all strips. A strip is cut by user
+  into *tiles* of a block's size, and a task unpacks one tile at a time.
+- The cells of one *owner*, an item or a user, share a *home* block. It records which strips use which cells.
 - Both are stored in buckets and stay in place. A step shuffles only *packets* of bare numbers in the recorded order:
   from the homes to the links, where they are summed, and on to the homes of the other side.
 
-A busy user thus costs a home one number per cell and block, however many ratings there are.
+A user thus costs a step one number per cell and strip, however many ratings there are. More ratings make more tiles
+and not more strips, so the traffic stays in proportion to them. Only full strips multiply, up to a number per rating.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -40,7 +43,11 @@ from halfstar.sources.scratch import ScratchFolder
 # The cell number of ratings that have no bias below their item or user.
 NO_CELL = -1
 
+# A task holds the packets of a whole strip, and the cells of its items.
+MAX_TILES = 8
+
 # The two sides, and what else a packet can hold: links, rows dealt by their owner, or values in the recorded order.
+# Values that are sent in several passes take the kinds from ``_VALUES`` on.
 ITEMS, USERS, _LINKS, _ROWS, _VALUES = range(5)
 
 
@@ -54,12 +61,13 @@ class Home:
 
     def received(self) -> np.ndarray:
         """For each value that the other side sent, its sum over each cell's ratings."""
-        sums, routes = None, np.split(self._route, self._peers[1, 1:])
-        for route, values in zip(routes, unpacked(self._inbox, _VALUES), strict=True):
-            if sums is None:
-                sums = np.zeros((len(values), len(self.n)))
-            sums[:, route] += values
-        return sums
+        sums, routes, kinds = {}, np.split(self._route, self._peers[1, 1:]), np.unique(self._inbox["kind"])
+        for kind in kinds[kinds >= _VALUES]:
+            for route, values in zip(routes, unpacked(self._inbox, kind), strict=True):
+                if kind not in sums:
+                    sums[kind] = np.zeros((len(values), len(self.n)))
+                sums[kind][:, route] += values
+        return np.vstack(list(sums.values()))
 
     def dealt(self, by_cell: bool = False) -> np.ndarray:
         """Each cell's values in a table that went through ``deal``, and has a row for every owner or every cell."""
@@ -83,13 +91,16 @@ class RatingBlocks:
     """The layout of about ``n_ratings`` rows of ``user_id, item_id, year_rated, rating``, whose keys are integers.
 
     ``items`` has each ``item_id`` with its number of ratings ``n``. Users get a cell for each of the ``supported``
-    values of its ``genres``, numbered by a ``genre_id``. Everything is stored in ``folder``.
+    values of its ``genres``, numbered by a ``genre_id``. Everything is stored in ``folder``. A strip has ``n_tiles``.
     """
 
     def __init__(
         self, ratings: DataFrame, n_ratings: int, items: DataFrame, supported: DataFrame | None, folder: ScratchFolder
     ):
-        self._count = count = block_count(folder.spark, n_ratings)
+        n_strips = block_count(folder.spark, n_ratings, MAX_TILES)
+        self.n_tiles = math.ceil(block_count(folder.spark, n_ratings) / n_strips)
+        # As a multiple of the tiles, this puts all users of a home in the same one.
+        self._count = count = n_strips * self.n_tiles
         items = items.dropna(subset="n")
         if supported is None:
             items = items.withColumn("genre_id", F.lit(NO_CELL))
@@ -97,13 +108,14 @@ class RatingBlocks:
             numbered = supported.select("genres", F.monotonically_increasing_id().alias("genre_id"))
             self._genre_ids = folder.store(numbered)
             items = lookup(items, self._genre_ids, ["genres"]).fillna(NO_CELL, "genre_id")
-        busy_items = items.where(F.col("n") > BUSY_FILL * n_ratings / count).select("item_id", "genre_id")
+        busy_items = items.where(F.col("n") > BUSY_FILL * n_ratings / n_strips).select("item_id", "genre_id")
         busy = np.array(busy_items.collect(), np.int64).reshape(-1, 2).T
 
         numbers = _numbers(ratings, ["user_id", "item_id", "year_rated"], ["rating"])
-        genres = deal(_numbers(items, ["item_id", "genre_id"], []), "item_id", count, _ROWS)
-        blocks = by_block(deal(numbers, "item_id", count, _LINKS, spread=busy[0]).union(genres), count)
-        linked = blocks.applyInArrow(lambda inbox: packed(_link(inbox, busy, count)), PACKET_SCHEMA)
+        genres = deal(_numbers(items, ["item_id", "genre_id"], []), "item_id", n_strips, _ROWS)
+        tiles = deal(numbers, "item_id", n_strips, _LINKS, spread=busy[0], n_parts=self.n_tiles)
+        strips = by_block(tiles.union(genres), count)
+        linked = strips.applyInArrow(lambda inbox: packed(_link(inbox, busy, count)), PACKET_SCHEMA)
         linked = folder.store_bucketed(linked, count, "block")
         cells = by_block(linked.where(F.col("kind") != _LINKS), count)
         homes = cells.applyInArrow(lambda inbox: packed(_settle(inbox)), PACKET_SCHEMA)
@@ -122,10 +134,19 @@ class RatingBlocks:
         packets = self._homes.limit(0) if packets is None else packets
         return self._meet(self._homes.where(F.col("kind") == side), packets, at_home, schema)
 
-    def send(self, side: int, packets: DataFrame | None, values_of: Callable[[Home], np.ndarray]) -> DataFrame:
-        """Take values for the cells of a side, and return the packets from which the other side gets their sums."""
+    def send(
+        self, side: int, packets: DataFrame | None, values_of: Callable[[Home], np.ndarray], n_pass: int = 0
+    ) -> DataFrame:
+        """Take values for the cells of a side, and return the packets from which the other side gets their sums.
+
+        The packets of several passes can be united, and are then received in the order of ``n_pass``.
+        """
+
+        def cross(links: pa.Table, inbox: pa.Table) -> pa.Table:
+            return packed(_cross(links, inbox, side, _VALUES + n_pass))
+
         sent = self.visit(side, packets, lambda home: home.send(values_of(home)), PACKET_SCHEMA)
-        return self._meet(self._links, sent, lambda links, inbox: packed(_cross(links, inbox, side)), PACKET_SCHEMA)
+        return self._meet(self._links, sent, cross, PACKET_SCHEMA)
 
     def with_genres(self, cells: DataFrame) -> DataFrame:
         """Replace ``genre_id`` by ``genres``."""
@@ -141,25 +162,44 @@ def _numbers(table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
 
 
 def _link(inbox: pa.Table, busy: np.ndarray, count: int) -> Iterator[Packet]:
-    """Number the cells of a block's ratings. The links and each side's homes stay here, and the cells go home."""
-    block, parts = inbox["block"][0].as_py(), list(unpacked(inbox, _LINKS))
-    if not parts:
+    """Number the cells of a strip's ratings. The links and each side's homes stay here, and the cells go home."""
+    strip, rated = inbox["block"][0].as_py(), inbox.filter(inbox["kind"].to_numpy() == _LINKS)
+    if not len(rated):
         return
-    user, item, year, rating = np.hstack(parts)
-    genres = np.hstack([busy, *unpacked(inbox, _ROWS)])
-    slots = {}
-    for side, owner, cell in ((ITEMS, item, year), (USERS, user, genres[1, find(genres[:1], item[None])])):
-        home = home_of(owner, count)
-        firsts, slots[side] = distinct(home, owner, cell)
-        n, total = np.bincount(slots[side]), np.bincount(slots[side], rating.view(np.float64))
-        homes = runs(home[firsts])
-        yield from cut(np.stack([owner[firsts], cell[firsts], n, total.view(np.int64)]), homes, side, block)
-        yield block, _LINKS, side, homes
-    yield block, _LINKS, _LINKS, np.stack([slots[USERS], slots[ITEMS]])[:, np.argsort(slots[USERS])]
+    genres, sources = np.hstack([busy, *unpacked(inbox, _ROWS)]), rated["source"].to_numpy()
+    tiles, item_cells, n_item_cells = [], [], 0
+    for tile in np.unique(sources):
+        user, item, year, rating = np.hstack(list(unpacked(rated.filter(sources == tile))))
+        genre, ones = genres[1, find(genres[:1], item[None])], np.ones_like(user)
+        cells, homes, users = _merged(user, genre, ones, rating, count)
+        yield from cut(cells, homes, USERS, strip)
+        own_cells, _, items = _merged(item, year, ones, rating, count)
+        tiles.append((homes, np.stack([users, items + n_item_cells]).astype(np.int32)[:, np.argsort(users)]))
+        item_cells.append(own_cells)
+        n_item_cells += own_cells.shape[1]
+
+    item_cells = np.hstack(item_cells)
+    cells, homes, places = _merged(*item_cells, count)
+    yield from cut(cells, homes, ITEMS, strip)
+    yield strip, _LINKS, 0, homes
+    yield strip, _LINKS, 1, np.array([[cells.shape[1]]])
+    for number, (*of_users, (users, items)) in enumerate(tiles, 1):
+        matrices = [*of_users, np.stack([users, places[items]])]
+        yield from ((strip, _LINKS, at, matrix) for at, matrix in enumerate(matrices, number * len(matrices)))
+
+
+def _merged(
+    owner: np.ndarray, cell: np.ndarray, n: np.ndarray, total: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells with their sums in the order of their homes, the ``runs`` of those, and each entry's cell."""
+    home = home_of(owner, count)
+    firsts, places = distinct(home, owner, cell)
+    n, total = np.bincount(places, n).astype(np.int64), np.bincount(places, total.view(np.float64))
+    return np.stack([owner[firsts], cell[firsts], n, total.view(np.int64)]), runs(home[firsts]), places
 
 
 def _settle(inbox: pa.Table) -> Iterator[Packet]:
-    """Per side, what makes a ``Home``: its cells, those that each block uses, and where each block's list starts."""
+    """Per side, what makes a ``Home``: its cells, those that each strip uses, and where each strip's list starts."""
     block = inbox["block"][0].as_py()
     for side in (ITEMS, USERS):
         if parts := list(unpacked(inbox, side)):
@@ -173,9 +213,17 @@ def _settle(inbox: pa.Table) -> Iterator[Packet]:
                 yield block, side, position, matrix
 
 
-def _cross(links: pa.Table, inbox: pa.Table, side: int) -> Iterator[Packet]:
-    """Sum the values of one side's cells over a block's links, for each cell of the other side."""
-    item_homes, user_homes, (users, items) = unpacked(links)
-    origins, targets, homes = (items, users, user_homes) if side == ITEMS else (users, items, item_homes)
-    sums = np.stack([np.bincount(targets, values[origins]) for values in np.hstack(list(unpacked(inbox)))])
-    return cut(sums, homes, _VALUES, links["block"][0].as_py())
+def _cross(links: pa.Table, inbox: pa.Table, side: int, kind: int) -> Iterator[Packet]:
+    """Sum the values of one side's cells over a strip's links, for each cell of the other side."""
+    strip, stored = links["block"][0].as_py(), unpacked(links)
+    item_homes, n_items, tiles = next(stored), next(stored).item(), zip(stored, stored)
+    if side == ITEMS:
+        values = np.hstack(list(unpacked(inbox)))
+        for homes, (users, items) in tiles:
+            yield from cut(np.stack([np.bincount(users, line[items]) for line in values]), homes, kind, strip)
+    else:
+        sums = 0
+        for homes, (users, items) in tiles:
+            values = np.hstack(list(unpacked(inbox.filter(np.isin(inbox["source"], homes[0])))))
+            sums += np.stack([np.bincount(items, line[users], n_items) for line in values])
+        yield from cut(sums, item_homes, kind, strip)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import copy
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -248,8 +249,12 @@ class BiasFit:
         """``_sum_residuals`` without moving a rating. Given the table of ``parents``, those are subtracted too."""
         blocks, by_cell, has_parents = self.blocks(term), len(on) > 1, parents is not None
         origin, target = (USERS, ITEMS) if term == ITEM_YEAR else (ITEMS, USERS)
-        expected = blocks.deal(side.selectExpr(*on, *self._expected(term, recipes)), on)
-        packets = blocks.send(origin, expected, lambda home: home.dealt(by_cell))
+        # A strip may hold no more sums than a block, so one of many tiles takes them a few at a time.
+        formulas, width, passes = self._expected(term, recipes), max(1, MAX_BLOCK_SUMS // blocks.n_tiles), []
+        for first in range(0, len(formulas), width):
+            expected = blocks.deal(side.selectExpr(*on, *formulas[first : first + width]), on)
+            passes.append(blocks.send(origin, expected, lambda home: home.dealt(by_cell), len(passes)))
+        packets = reduce(lambda earlier, later: earlier.union(later), passes)
         if has_parents:
             biases = [f"{_parent_sql(term, against)} AS {column}" for column, against in recipes.items()]
             packets = packets.union(blocks.deal(parents.selectExpr(*term.parent.keys, *biases), term.parent.keys))

@@ -34,10 +34,13 @@ _HEADER = struct.Struct("<II?h")
 _NO_UNIT = -(1 << 15)
 
 
-def block_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough blocks to bound their size, and to occupy the cluster if that leaves them worth a task."""
+def block_count(spark: SparkSession, n_rows: int, n_parts: int = 1) -> int:
+    """Enough blocks to bound their size, and to occupy the cluster if that leaves them worth a task.
+
+    A block that is worked on a part at a time may be ``n_parts`` times as large.
+    """
     for_cores = min(2 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_BLOCK_ROWS))
-    return max(math.ceil(n_rows / MAX_BLOCK_ROWS), for_cores, 1)
+    return max(math.ceil(n_rows / (n_parts * MAX_BLOCK_ROWS)), for_cores, 1)
 
 
 def by_block(packets: DataFrame, count: int) -> GroupedData:
@@ -46,11 +49,18 @@ def by_block(packets: DataFrame, count: int) -> GroupedData:
 
 
 def deal(
-    table: DataFrame, key: str, count: int, kind: int, spread: Iterable[int] = (), copied: Iterable[int] = ()
+    table: DataFrame,
+    key: str,
+    count: int,
+    kind: int,
+    spread: Iterable[int] = (),
+    copied: Iterable[int] = (),
+    n_parts: int = 1,
 ) -> DataFrame:
     """Packets that take each row of never-null longs and doubles to the home block of its ``key``.
 
     Rows with a key in ``spread`` are divided among all blocks instead, and those in ``copied`` go to every block.
+    The others are packed apart by the home of their first column among ``n_parts``, which is their packet's source.
     """
     ship_library(table.sparkSession.sparkContext)
     line, spread, copied = table.columns.index(key), np.fromiter(spread, np.int64), np.fromiter(copied, np.int64)
@@ -61,8 +71,10 @@ def deal(
         rows, copies = rows[:, ~is_copied], rows[:, is_copied]
         anywhere = np.bitwise_xor.reduce(rows) + TaskContext.get().partitionId()
         blocks = home_of(np.where(np.isin(rows[line], spread), anywhere, rows[line]), count)
+        dealt = addressed(rows, blocks * n_parts + home_of(rows[0], n_parts), kind)
+        in_parts = [(place // n_parts, kind, place % n_parts, part) for place, *_, part in dealt]
         everywhere = [(block, kind, 0, copies) for block in range(count) if copies.size]
-        return packed([*addressed(rows, blocks, kind), *everywhere]).to_batches()
+        return packed([*in_parts, *everywhere]).to_batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0

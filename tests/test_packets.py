@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
+from halfstar.models.blocks import ITEMS, USERS, RatingBlocks
 from halfstar.models.fitting import BiasFit
 from halfstar.models.joint import solve_jointly
-from halfstar.models.terms import FINAL
+from halfstar.models.terms import FINAL, Shrinkage, bias_chain
 from halfstar.operators.packets import deal, packed, unpacked
 from halfstar.sources.scratch import ScratchFolder
 from tests.comparison import assert_same_table, rows_shuffled
@@ -63,6 +64,38 @@ def test_the_joint_fit_is_the_same_with_more_blocks_than_ids(spark, monkeypatch)
     assert_same_table(solution(), in_one_block)
 
 
+def test_a_step_sends_no_more_numbers_per_rating_as_the_ratings_grow(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.packets.MAX_BLOCK_ROWS", 2000)
+
+    def numbers_sent(n_ratings):
+        keys = "id div 40 AS user_id", f"pmod(hash(id), {n_ratings // 20}) AS item_id"
+        ratings = spark.range(n_ratings).selectExpr(*keys, "2000 AS year_rated", "3D AS rating")
+        items = ratings.groupBy("item_id").count().toDF("item_id", "n")
+        blocks = RatingBlocks(ratings, n_ratings, items, None, ScratchFolder(spark))
+        steps = [blocks.send(side, None, lambda home: np.ones(len(home.n))).toArrow() for side in (ITEMS, USERS)]
+        assert [sum(sums.sum() for sums in unpacked(step)) for step in steps] == [n_ratings] * 2
+        return sum(sums.size for step in steps for sums in unpacked(step))
+
+    assert numbers_sent(16_000) <= 8 * numbers_sent(2000)
+
+
+def test_strips_of_several_tiles_fit_many_sums_in_passes_as_the_joins_do(spark, odd, monkeypatch):
+    chains = [bias_chain(Shrinkage(item=lam), shrunk_throughout=True) for lam in (1, 2, 3)]
+
+    def tables(fit):
+        return [fit.estimates(**dict(zip("abc", biases))).toArrow() for biases in zip(*chains)]
+
+    joined = BiasFit(odd.train, odd.catalogue, min_genre_count=20)
+    expected = tables(joined)
+    monkeypatch.setattr("halfstar.models.gathering.TABLE_BYTES_PER_RATING", 1 << 30)
+    monkeypatch.setattr("halfstar.models.blocks.BUSY_FILL", 0.02)
+    monkeypatch.setattr("halfstar.operators.packets.MAX_BLOCK_ROWS", joined.n_train // 11)
+    fit = BiasFit(odd.train, odd.catalogue, min_genre_count=20)
+    assert fit.is_large and fit.blocks().n_tiles == 6
+    for found, table in zip(tables(fit), expected, strict=True):
+        assert_same_table(found, table)
+
+
 def test_rounded_doubles_cost_little_more_than_their_digits_and_lose_no_bit():
     rounded = np.rint(np.random.default_rng(0).normal(0, 0.3, (1, 10_000)) * 2**30) / 2**30
     edges = [[-0.0, 0.0, 1.5], [5e-324, -1e-323], [1e308, 5e-324], [np.inf, 1.0], [0.0], [1.0, 1 + 2**-52], []]
