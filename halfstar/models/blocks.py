@@ -59,9 +59,9 @@ class Home:
         (self.owner, self.cell, self.n, total), (self._route,), self._peers = unpacked(stored)
         self.total = total.view(np.float64)
 
-    def received(self) -> np.ndarray:
-        """For each value that the other side sent, its sum over each cell's ratings."""
-        sums, routes, kinds = {}, np.split(self._route, self._peers[1, 1:]), np.unique(self._inbox["kind"])
+    def received(self, by_owner: bool = False) -> np.ndarray:
+        """For each value that the other side sent, its sum over each cell's ratings, or each owner's in its first."""
+        sums, routes, kinds = {}, self._routes(by_owner), np.unique(self._inbox["kind"])
         for kind in kinds[kinds >= _VALUES]:
             for route, values in zip(routes, unpacked(self._inbox, kind), strict=True):
                 if kind not in sums:
@@ -82,9 +82,17 @@ class Home:
         """The values of such a packet, or 0 if there is none."""
         return sum(values for (values,) in unpacked(self._inbox, _ROWS))
 
-    def send(self, values: np.ndarray) -> pa.Table:
-        values, routes = np.atleast_2d(values), zip(self._peers[0], np.split(self._route, self._peers[1, 1:]))
-        return packed((block, _VALUES, self._block, values[:, route]) for block, route in routes)
+    def send(self, values: np.ndarray, by_owner: bool = False) -> pa.Table:
+        values, routes = np.atleast_2d(values), zip(self._peers[0], self._routes(by_owner))
+        return packed((strip, _VALUES, self._block, values[:, route]) for strip, route in routes)
+
+    def _routes(self, by_owner: bool) -> list[np.ndarray]:
+        """The cells that each strip uses, or the first cell of each owner that it uses."""
+        routes = np.split(self._route, self._peers[1, 1:])
+        if not by_owner:
+            return routes
+        firsts = np.searchsorted(self.owner, self.owner)
+        return [runs(firsts[route])[0] for route in routes]
 
 
 class RatingBlocks:
@@ -135,17 +143,24 @@ class RatingBlocks:
         return self._meet(self._homes.where(F.col("kind") == side), packets, at_home, schema)
 
     def send(
-        self, side: int, packets: DataFrame | None, values_of: Callable[[Home], np.ndarray], n_pass: int = 0
+        self,
+        side: int,
+        packets: DataFrame | None,
+        values_of: Callable[[Home], np.ndarray],
+        n_pass: int = 0,
+        by_user: bool = False,
     ) -> DataFrame:
         """Take values for the cells of a side, and return the packets from which the other side gets their sums.
 
-        The packets of several passes can be united, and are then received in the order of ``n_pass``.
+        The packets of several passes can be united, and are then received in the order of ``n_pass``. With ``by_user``
+        the cells of a user count as one: the first one's values are sent, and sums must be received ``by_owner``.
         """
+        by_owner = by_user and side == USERS
 
         def cross(links: pa.Table, inbox: pa.Table) -> pa.Table:
-            return packed(_cross(links, inbox, side, _VALUES + n_pass))
+            return packed(_cross(links, inbox, side, _VALUES + n_pass, by_user))
 
-        sent = self.visit(side, packets, lambda home: home.send(values_of(home)), PACKET_SCHEMA)
+        sent = self.visit(side, packets, lambda home: home.send(values_of(home), by_owner), PACKET_SCHEMA)
         return self._meet(self._links, sent, cross, PACKET_SCHEMA)
 
     def with_genres(self, cells: DataFrame) -> DataFrame:
@@ -174,7 +189,9 @@ def _link(inbox: pa.Table, busy: np.ndarray, count: int) -> Iterator[Packet]:
         cells, homes, users = _merged(user, genre, ones, rating, count)
         yield from cut(cells, homes, USERS, strip)
         own_cells, _, items = _merged(item, year, ones, rating, count)
-        tiles.append((homes, np.stack([users, items + n_item_cells]).astype(np.int32)[:, np.argsort(users)]))
+        owners = np.r_[0, np.cumsum(cells[0, 1:] != cells[0, :-1])]
+        links = np.stack([users, items + n_item_cells]).astype(np.int32)[:, np.argsort(users)]
+        tiles.append((homes, owners[None], links))
         item_cells.append(own_cells)
         n_item_cells += own_cells.shape[1]
 
@@ -213,17 +230,23 @@ def _settle(inbox: pa.Table) -> Iterator[Packet]:
                 yield block, side, position, matrix
 
 
-def _cross(links: pa.Table, inbox: pa.Table, side: int, kind: int) -> Iterator[Packet]:
+def _cross(links: pa.Table, inbox: pa.Table, side: int, kind: int, by_user: bool) -> Iterator[Packet]:
     """Sum the values of one side's cells over a strip's links, for each cell of the other side."""
     strip, stored = links["block"][0].as_py(), unpacked(links)
-    item_homes, n_items, tiles = next(stored), next(stored).item(), zip(stored, stored)
+    item_homes, n_items, tiles = next(stored), next(stored).item(), _tiles(stored, by_user)
     if side == ITEMS:
         values = np.hstack(list(unpacked(inbox)))
-        for homes, (users, items) in tiles:
+        for homes, users, items in tiles:
             yield from cut(np.stack([np.bincount(users, line[items]) for line in values]), homes, kind, strip)
     else:
         sums = 0
-        for homes, (users, items) in tiles:
+        for homes, users, items in tiles:
             values = np.hstack(list(unpacked(inbox.filter(np.isin(inbox["source"], homes[0])))))
             sums += np.stack([np.bincount(items, line[users], n_items) for line in values])
         yield from cut(sums, item_homes, kind, strip)
+
+
+def _tiles(stored: Iterator[np.ndarray], by_user: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile's ``runs`` of user homes, and its links' ends: the user or their cell, and the item's cell."""
+    for homes, (owners,), (users, items) in zip(stored, stored, stored):
+        yield (np.stack([homes[0], owners[homes[1]]]), owners[users], items) if by_user else (homes, users, items)

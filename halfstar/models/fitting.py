@@ -249,11 +249,12 @@ class BiasFit:
         """``_sum_residuals`` without moving a rating. Given the table of ``parents``, those are subtracted too."""
         blocks, by_cell, has_parents = self.blocks(term), len(on) > 1, parents is not None
         origin, target = (USERS, ITEMS) if term == ITEM_YEAR else (ITEMS, USERS)
+        by_user = term != USER_GENRE
         # A strip may hold no more sums than a block, so one of many tiles takes them a few at a time.
         formulas, width, passes = self._expected(term, recipes), max(1, MAX_BLOCK_SUMS // blocks.n_tiles), []
         for first in range(0, len(formulas), width):
             expected = blocks.deal(side.selectExpr(*on, *formulas[first : first + width]), on)
-            passes.append(blocks.send(origin, expected, lambda home: home.dealt(by_cell), len(passes)))
+            passes.append(blocks.send(origin, expected, lambda home: home.dealt(by_cell), len(passes), by_user))
         packets = reduce(lambda earlier, later: earlier.union(later), passes)
         if has_parents:
             biases = [f"{_parent_sql(term, against)} AS {column}" for column, against in recipes.items()]
@@ -262,7 +263,7 @@ class BiasFit:
         kinds = dict.fromkeys(integers, "long") | dict.fromkeys(recipes, "double")
 
         def sum_cells(home: Home) -> pa.Table:
-            sums = home.total - home.received()
+            sums = home.total - home.received(by_owner=term == USER)
             if has_parents:
                 sums -= home.n * home.dealt()
             if term.parent:

@@ -4,13 +4,13 @@ import pytest
 
 from halfstar.models.fitting import BiasFit
 from halfstar.models.gathering import gather_catalogue
-from halfstar.models.terms import ITEM, ITEM_YEAR, USER, USER_GENRE
+from halfstar.models.terms import FINAL, ITEM, ITEM_YEAR, USER, USER_GENRE
 from halfstar.models.tuning import tune_by_descent
 from halfstar.operators.cleaning import with_catalogue
 from halfstar.queries import accuracy, learning, reporting, serving, splitting, tuning
 from halfstar.session import setting
 from halfstar.sources.dataset import Dataset
-from tests.comparison import assert_same_table, rows_shuffled, run_sql
+from tests.comparison import assert_same_table, bytes_shuffled, rows_shuffled, run_sql
 
 # Enough for the genre strings, but for no table of users or items.
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold", "24k"
@@ -56,6 +56,20 @@ def test_descent_does_not_shuffle_the_ratings_for_every_trial(spark, medium_dir)
     assert found[0] == found[1]._replace(rmse=pytest.approx(found[1].rmse, abs=1e-12))
 
 
+def test_the_user_and_item_year_terms_do_not_pay_for_the_genres_that_users_rate(spark):
+    keys = "id div 400 AS user_id", "pmod(xxhash64(id), 1000) AS item_id"
+    train = spark.range(60_000).selectExpr(*keys, "1 + pmod(hash(id), 9) / 2 AS rating", "1000000000L AS ts")
+
+    def shuffled(n_genres):
+        catalogue = spark.range(1000).selectExpr("id AS item_id", f"string(1 + id % {n_genres}) AS genres")
+        fit = BiasFit(train, catalogue, min_genre_count=1)
+        assert fit.is_large and fit.blocks()
+        return bytes_shuffled(spark, lambda: fit.model(FINAL[:3]))
+
+    with setting(spark, BROADCAST_LIMIT[0], "200k"):
+        assert shuffled(250) < 1.5 * shuffled(1)
+
+
 def test_a_large_catalogue_is_gathered_as_it_is_joined_without_shuffling_rating_rows(spark, odd, monkeypatch):
     rows, found = odd.table("ratings"), []
     monkeypatch.setattr("halfstar.models.gathering.broadcast_limit", lambda _: 0)
